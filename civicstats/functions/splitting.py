@@ -18,7 +18,6 @@ CHUNK_OVERLAP = 50
 _PIECES = pa.struct([("pieces", pa.list_(pa.string())), ("starts", pa.list_(pa.int32()))])
 _SPACE, _INK = f"[{WHITE_SPACE}]", f"[^{WHITE_SPACE}]"
 _NEXT_INK = re.compile(_INK)
-_WORD_BREAK = re.compile("[ \r\n]")
 _RESTART = re.compile(f"(?<=[{WHITE_SPACE}。！？]){_INK}")
 
 # Each pattern matches up to the last break of its kind, and group 1 is where a piece would end.
@@ -94,8 +93,10 @@ def _best_cut(text: str, fresh: int, limit: int) -> int:
         (_OTHER_SPACE, fresh),
         (_UNSPACED_SENTENCE_END, fresh),
     )
+    # White space is trimmed from a piece's end, so a break in the white space past the limit serves too.
+    reach = _NEXT_INK.search(text, limit).end()
     for pattern, earliest in choices:
-        if found := pattern.match(text, earliest, limit + 1):
+        if found := pattern.match(text, earliest, reach):
             return found.start(1)
     return limit
 

@@ -33,12 +33,7 @@ NO_MATCH = -np.inf
 
 
 def best_matches(
-    questions: DataFrame,
-    chunks: DataFrame,
-    group: Sequence[str],
-    hit: Sequence[str],
-    scorer: Scorer,
-    max_block_rows: int = MAX_BLOCK_ROWS,
+    questions: DataFrame, chunks: DataFrame, group: Sequence[str], hit: Sequence[str], scorer: Scorer
 ) -> DataFrame:
     """Each question's ``max_results`` best chunks among those of its group, or groups if it has several rows.
 
@@ -47,7 +42,7 @@ def best_matches(
     match only chunks whose ``chunk_index`` is at most that. Adds ``hit_rank`` and ``score``.
     """
     group, hit = list(group), list(hit)
-    grid = _grid(questions, chunks, group, max_block_rows)
+    grid = _grid(questions, chunks, group)
     questions = _into_tiles(questions, grid, group, "question_block", ["question_id"], "chunk_block")
     chunks = _into_tiles(chunks, grid, group, "chunk_block", hit, "question_block")
     schema = StructType([*questions.select("question_id", "max_results").schema, *chunks.select(hit).schema])
@@ -95,13 +90,13 @@ def bigram_scorer(chunk_texts: pa.ChunkedArray) -> Callable[[pa.ChunkedArray], n
     return score
 
 
-def _grid(questions: DataFrame, chunks: DataFrame, group: list[str], max_block_rows: int) -> DataFrame:
+def _grid(questions: DataFrame, chunks: DataFrame, group: list[str]) -> DataFrame:
     """The number of question and chunk blocks of the groups that need more than one tile."""
     # Enough blocks to keep every core busy on one large group, but none too small or too large.
     side = math.isqrt(2 * questions.sparkSession.sparkContext.defaultParallelism)
 
     def blocks(rows: Column) -> Column:
-        return F.greatest(F.ceil(rows / max_block_rows), F.least(F.ceil(rows / MIN_BLOCK_ROWS), F.lit(side))).cast("int")
+        return F.greatest(F.ceil(rows / MAX_BLOCK_ROWS), F.least(F.ceil(rows / MIN_BLOCK_ROWS), F.lit(side))).cast("int")
 
     is_question = F.col("is_question")
     both = questions.select(*group, F.lit(True).alias("is_question")).union(chunks.select(*group, F.lit(False)))

@@ -22,7 +22,9 @@ from civicstats.operators.documents import (
     split_naturally,
 )
 from civicstats.operators.embedding import Embedder, bigram_embedder
+from civicstats.operators.layout import to_markdown
 from civicstats.operators.ranking import latest_by_id, latest_per_key
+from civicstats.sources.pdf import RunReader, read_runs, text_layer
 from civicstats.sources.spark_catalog import store_database
 from civicstats.sources.stage import land_files, open_staged
 from civicstats.sources.store import Store
@@ -32,6 +34,7 @@ __all__ = [
     "document_search_build",
     "staged_file_listing",
     "document_text_extract",
+    "pdf_layout_extract",
     "document_rechunk",
     "document_chunks_fixed",
 ]
@@ -111,6 +114,21 @@ def document_text_extract(
     return parsed.select(*FILE_KEY, "file_name", "status", "full_text", "total_chars", preview, "parsed_at")
 
 
+def pdf_layout_extract(
+    spark: SparkSession, data_dir: str, *, reader: RunReader = text_layer, ocr: RunReader | None = None
+) -> DataFrame:
+    """The text of each current PDF file as Markdown that keeps its headings, paragraphs and tables.
+
+    Files in which the ``reader`` finds no text, such as scans, go to ``ocr`` if the caller has supplied a
+    character recogniser. Those that still give none have the status ``NO_TEXT``.
+    """
+    uploads = read_table(spark, data_dir, "staged_documents").where(file_extension() == "pdf")
+    runs = read_runs(F.col("content"), [reader, ocr] if ocr else [reader]).alias("runs")
+    key = [*FILE_KEY, "upload_id"]
+    laid_out = to_markdown(latest_by_id(uploads, FILE_KEY, "upload_id").select(*key, runs), key)
+    return laid_out.withColumn("status", F.when(F.col("markdown").isNull(), "NO_TEXT").otherwise("OK"))
+
+
 def document_rechunk(
     spark: SparkSession, data_dir: str, *, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP
 ) -> DataFrame:

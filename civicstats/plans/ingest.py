@@ -121,12 +121,21 @@ def portal_ingest(
     tables = RawTables(store, TABLE_KEY, encodings)
     resources = _named_resources(spark, data_dir)
     audited = _audit(store, data_dir, resources, fetcher, tables.load)
+    is_ok = F.col("ingest_status") == "OK"
+    is_nameless = is_ok & (F.col("table_name") == "")
     message = (
         F.when(F.col("ingest_status") == "NOT_RUN", "")
-        .when(F.col("ingest_status") == "OK", F.col("resource_name"))
+        .when(is_nameless, "neither the resource nor its package gives a table name")
+        .when(is_ok, F.col("resource_name"))
         .otherwise(F.coalesce("message", response_problem()))
     )
-    audited = audited.withColumn("ingest_message", message.substr(1, MAX_MESSAGE))
+    audited = audited.withColumns(
+        {
+            "ingest_status": F.when(is_nameless, "ERROR").otherwise(F.col("ingest_status")),
+            "row_count": F.when(is_nameless, 0).otherwise(F.col("row_count")),
+            "ingest_message": message.substr(1, MAX_MESSAGE),
+        }
+    )
     catalog = store.replace("dataset_catalog", audited.select(*CATALOG_COLUMNS, *FILE_ID, "header", "content_hash"))
     tables.publish(latest_per_key(catalog.where(F.col("ingest_status") == "OK"), TABLE_KEY, *LISTING_ORDER))
     store.replace("ingest_totals", catalog.agg(*_status_totals(F.lit(1))), file_format="json")
@@ -141,10 +150,7 @@ def ingest_summary(spark: SparkSession, data_dir: str, *, store_dir: str | None
     store = Store(spark, store_dir)
     resources = manifest.csv_resources(read_table(spark, data_dir, "portal_pages"))
     audited = _audit(store, data_dir, resources, None, lambda files: repair_counts(parse_files(files), "fetch_id"))
-    rollup = audited.groupBy("org_code", "ingest_status").agg(
-        F.count("*").alias("resources"), F.sum("row_count").alias("total_rows")
-    )
-    rollup = store.replace("ingest_summary", rollup)
+    rollup = store.replace("ingest_summary", status_rollup(audited))
     totals = rollup.groupBy("org_code").agg(*_status_totals(F.col("resources")))
     store.replace("ingest_totals_by_org", totals, file_format="json")
     return rollup
@@ -176,6 +182,13 @@ def portal_ingest_rerun(spark: SparkSession, data_dir: str, *, store_dir: str |
     return changes.select("url", outcome.alias("outcome"), "fetch_id", "row_count")
 
 
+def status_rollup(catalog: DataFrame) -> DataFrame:
+    """The resources and rows of an audit catalog per organisation and ingest status."""
+    return catalog.groupBy("org_code", "ingest_status").agg(
+        F.count("*").alias("resources"), F.sum("row_count").alias("total_rows")
+    )
+
+
 def load_by_url(tables: RawTables, responses: DataFrame) -> DataFrame:
     """Load responses into one table per ``url``, and return each with its ``failure``, null for a good one.
 

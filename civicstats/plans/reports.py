@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicstats.functions.numbers import percent
+from civicstats.functions.numbers import as_whole, percent
 from civicstats.functions.periods import in_years, is_month
 from civicstats.operators.measures import roll_up, selected_rows, side_by_side
 from civicstats.operators.ranking import first_rows, number_rows
 from civicstats.plans import series
-from civicstats.plans.series import ORG_MONTH, ORG_YEAR, RECENT_MONTHS, monthly_rows, statistics, yearly_rows
+from civicstats.plans.series import ORG_MONTH, ORG_YEAR, RECENT_MONTHS, monthly_rows, yearly_rows
 from civicstats.sources.tables import read_table
 
 __all__ = [
@@ -27,8 +28,10 @@ __all__ = [
     "spending_monthly",
 ]
 
+RECENT_ROWS = 24
 
-def recent_indicators(spark: SparkSession, data_dir: str, *, limit: int = RECENT_MONTHS) -> DataFrame:
+
+def recent_indicators(spark: SparkSession, data_dir: str, *, limit: int = RECENT_ROWS) -> DataFrame:
     """The latest monthly figures of total population, total tram riders and the job openings ratio.
 
     The limit counts published rows, so a month that was delivered twice takes two places.
@@ -42,17 +45,10 @@ def recent_indicators(spark: SparkSession, data_dir: str, *, limit: int = RECENT
     )
 
 
-def population_by_sex_recent(spark: SparkSession, data_dir: str, *, limit: int = 24) -> DataFrame:
+def population_by_sex_recent(spark: SparkSession, data_dir: str, *, limit: int = RECENT_ROWS) -> DataFrame:
     """Each organisation's latest population rows by month and sex; 24 rows are usually eight months."""
-    people = (
-        statistics(spark, data_dir)
-        .where((F.col("series") == "population") & is_month())
-        .withColumnsRenamed({"member1": "sex", "value1_whole": "people"})
-    )
-    newest = [F.desc("stat_month"), F.asc_nulls_last("sex"), F.desc("people")]
-    return first_rows(people, ["org_code"], newest, limit, "recency").select(
-        "org_code", "recency", "stat_month", "sex", "people"
-    )
+    rows = read_table(spark, data_dir, "stat_rows").where(F.col("series") == "population")
+    return latest_population_rows(rows, ["org_code"], limit)
 
 
 def population_one_year(spark: SparkSession, data_dir: str, *, year: int = 2023, limit: int = 12) -> DataFrame:
@@ -109,3 +105,10 @@ def spending_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Household spending per month and major category."""
     by = [*ORG_MONTH, F.col("member1").alias("category")]
     return roll_up(monthly_rows(spark, data_dir), by, yen=series.SPENDING)
+
+
+def latest_population_rows(rows: DataFrame, source: Sequence[str], limit: int = RECENT_ROWS) -> DataFrame:
+    """The newest population rows of each source, by month and sex."""
+    people = rows.where(is_month()).withColumns({"sex": F.col("member1"), "people": as_whole(F.col("value1"))})
+    newest = [F.desc("stat_month"), F.asc_nulls_last("sex"), F.desc("people")]
+    return first_rows(people, source, newest, limit, "recency").select(*source, "recency", "stat_month", "sex", "people")

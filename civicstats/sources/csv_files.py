@@ -132,6 +132,15 @@ def is_blank_record(cells: str) -> Column:
     return is_blank(F.concat_ws("", cells))
 
 
+def split_records(text: str) -> Iterator[list[str]]:
+    """RFC 4180 records that end in LF or CRLF. An empty line is one empty cell; a lone CR is plain text."""
+    csv.field_size_limit(2**31 - 1)
+    if text.count("\r") == text.count("\r\n"):
+        return (record or [""] for record in csv.reader(io.StringIO(text)))
+    hidden = text.replace("\r", _HIDDEN_RETURN).replace(_HIDDEN_RETURN + "\n", "\r\n")
+    return ([cell.replace(_HIDDEN_RETURN, "\r") for cell in record] for record in split_records(hidden))
+
+
 def _verdict() -> Column:
     def verdict(status: str, message: str) -> Column:
         return F.struct(F.lit(status).alias("status"), F.lit(message).alias("message"))
@@ -153,20 +162,11 @@ def _readings(content: bytes | None, encodings: Sequence[str]) -> Iterator[tuple
             continue
 
 
-def _records(text: str) -> Iterator[list[str]]:
-    """RFC 4180 records that end in LF or CRLF. An empty line is one empty cell; a lone CR is plain text."""
-    csv.field_size_limit(2**31 - 1)
-    if text.count("\r") == text.count("\r\n"):
-        return (record or [""] for record in csv.reader(io.StringIO(text)))
-    hidden = text.replace("\r", _HIDDEN_RETURN).replace(_HIDDEN_RETURN + "\n", "\r\n")
-    return ([cell.replace(_HIDDEN_RETURN, "\r") for cell in record] for record in _records(hidden))
-
-
 def _blocks(content: bytes | None, encodings: Sequence[str], mentioning: Sequence[str]) -> Iterator[dict]:
     encoding, text = next(_readings(content, encodings), (None, ""))
     if not all(word in text for word in mentioning):
         return
-    records = _records(text)
+    records = split_records(text)
     header, first_row = next(records, None), 1
     while (block := list(islice(records, BLOCK_RECORDS))) or first_row == 1:
         yield {"encoding": encoding, "header": header, "first_row": first_row, "records": block}

@@ -1,0 +1,28 @@
+"""Single CSV files that are too large for one task to hold."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from civicstats.functions.text import WHITE_SPACE, is_blank
+from civicstats.sources.csv_files import BYTE_ORDER_MARK
+
+# The JVM's own "cp932" and "Shift_JIS" are other code pages, which corrupt characters such as ① and ～.
+JVM_CHARSETS = {"cp932": "windows-31j"}
+
+
+def read_large_csv(spark: SparkSession, path: str, encoding: str = "utf-8", multi_line: bool = False) -> DataFrame:
+    """Read one file with Spark's splittable reader into string columns under its stripped headers.
+
+    Records are cut or padded with ``''`` to the header's width and dropped if they are then blank. With
+    ``multi_line``, quoted cells may hold line breaks, but the file can no longer be split over tasks.
+    CP932 needs the session setting ``spark.sql.legacy.javaCharsets=true``.
+    """
+    options = {"encoding": JVM_CHARSETS.get(encoding, encoding), "escape": '"', "multiLine": multi_line}
+    unnamed = spark.read.csv(path, **options)
+    header = [(name or "").removeprefix(BYTE_ORDER_MARK).strip(WHITE_SPACE) for name in unnamed.first() or [""]]
+    if "" in header or len(set(header)) < len(header):
+        raise ValueError(f"{path} has a blank or repeated header: {header}")
+    rows = spark.read.csv(path, unnamed.schema, header=True, **options).fillna("")
+    return rows.where(~is_blank(F.concat(*rows.columns))).toDF(*header)

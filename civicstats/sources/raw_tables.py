@@ -72,9 +72,9 @@ class RawTables:
         """One row per table: its key and the ``FILE_FACTS`` of the file it holds."""
         return self._directory.read().drop("revision")
 
-    def rows(self, tables: DataFrame | None = None) -> DataFrame:
+    def rows(self, tables: DataFrame | None = None, with_header: bool = False) -> DataFrame:
         """The ``row_no`` and ``cells`` of all tables, or of some entries of the directory, for work in bulk."""
-        cells = self.store.read(ROWS).where(F.col("row_no") > 0).drop("file")
+        cells = self.store.read(ROWS).where(F.col("row_no") >= (0 if with_header else 1)).drop("file")
         return cells.join(self.directory() if tables is None else tables, FILE_ID)
 
     def read(self, *name: str) -> DataFrame:

@@ -64,7 +64,7 @@ class Store:
             }
         return {name: write.result() for name, write in writes.items()}
 
-    def append(self, name: str, rows: DataFrame, *, tag: str = "") -> DataFrame | None:
+    def append(self, name: str, rows: DataFrame, *, tag: str = "") -> DataFrame:
         """Add rows and return them as read back.
 
         A write that repeats the ``tag`` of the one before is a replay: what that one stored is returned.
@@ -92,6 +92,10 @@ class Store:
         """Whether any write of the table has finished."""
         return bool(self.live_folders(name))
 
+    def is_fragmented(self, name: str) -> bool:
+        """Whether the table has been appended to so often that it is worth rewriting as one folder."""
+        return len(self.live_folders(name)) > MAX_APPENDS
+
     def next_number(self, name: str) -> int:
         """A number above that of every earlier write of the table."""
         return max((folder.number for folder in self._folders(name)), default=0) + 1
@@ -102,6 +106,10 @@ class Store:
         self._files.mkdirs(path)
         return path.toUri().toASCIIString()
 
+    def has_folder(self, folder: str) -> bool:
+        """Whether a folder exists under the root."""
+        return self._files.exists(self._path(f"{self.root}/{folder}"))
+
     def live_folders(self, name: str) -> list[Folder]:
         """The folders that make up the table, oldest first."""
         live = []
@@ -164,7 +172,7 @@ class MergedTable:
     def merge(self, rows: DataFrame, *, tag: str = "") -> None:
         """Merge a batch into the table. See :meth:`Store.append` for the tag."""
         self.store.append(self.name, self.fold(rows), tag=tag)
-        if len(self.store.live_folders(self.name)) > MAX_APPENDS:
+        if self.store.is_fragmented(self.name):
             self.compact()
 
     def read(self) -> DataFrame:

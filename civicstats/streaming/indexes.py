@@ -14,13 +14,13 @@ from civicstats.operators.embedding import Embedder, bigram_embedder
 from civicstats.operators.joins import lookup
 from civicstats.operators.ranking import latest_per_key
 from civicstats.plans.search import ATTRIBUTES, CHUNK_KEY, chunk_states
-from civicstats.sources.store import MAX_APPENDS, MergedTable, Store
+from civicstats.sources.store import MergedTable, Store
 from civicstats.streaming.runner import BATCH_BYTES, start_stream
 
 __all__ = ["document_index_stream", "search_index_stream"]
 
 REFRESH_LAG = "1 day"
-TEXTS, CHUNKS = "uploaded_texts", "uploaded_chunks"
+TEXTS, CHUNKS, FILES = "uploaded_texts", "uploaded_chunks", "indexed_files"
 
 
 def document_index_stream(
@@ -31,7 +31,7 @@ def document_index_stream(
     start_document_index(store, data_dir, lag=None, batch_bytes=batch_bytes).awaitTermination()
     sizes = store.read(CHUNKS).groupBy("upload_id")
     sizes = sizes.agg(F.count("*").alias("chunk_count"), F.sum(F.length("chunk_text")).alias("indexed_chars"))
-    files = _indexed_files(store).join(sizes, "upload_id", "left").fillna(0, ["chunk_count", "indexed_chars"])
+    files = _indexed_files(store).read().join(sizes, "upload_id", "left").fillna(0, ["chunk_count", "indexed_chars"])
     return files.select(*FILE_KEY, "upload_id", "status", "chunk_count", "indexed_chars")
 
 
@@ -48,23 +48,24 @@ def start_document_index(
 
     def index(uploads: DataFrame, tag: str) -> None:
         known = uploads.select(*FILE_KEY, "upload_id")
-        if store.has(TEXTS):
-            known = known.union(store.read(TEXTS).select(known.columns))
+        if store.has(FILES):
+            known = known.union(store.read(FILES).select(known.columns))
         # An upload that a later one has already overtaken is not worth extracting.
         newest = known.groupBy(FILE_KEY).agg(F.max("upload_id").alias("upload_id"))
         texts = store.append(TEXTS, extract_text(uploads.join(newest, "upload_id", "left_semi"), extractors), tag=tag)
         chunks = chunk_table(texts, fixed_windows).hint("rebalance")
         store.append(CHUNKS, chunks.withColumn("embedding", embedder(F.col("chunk_text"))), tag=tag)
-        if len(store.live_folders(TEXTS)) > MAX_APPENDS:
-            store.replace(CHUNKS, document_index(store))
-            store.replace(TEXTS, _indexed_files(store))
+        # Only this last write switches readers from a file's old chunks to its new ones.
+        _indexed_files(store).merge(texts.drop("full_text"), tag=tag)
+        for name in filter(store.is_fragmented, (TEXTS, CHUNKS)):
+            store.replace(name, _of_current_uploads(store, name))
 
     return start_stream(store, data_dir, "staged_documents", index, lag, batch_bytes)
 
 
 def document_index(store: Store) -> DataFrame:
     """The embedded chunks of each file's latest upload."""
-    return lookup(store.read(CHUNKS), _indexed_files(store).select("upload_id"), "upload_id", "left_semi")
+    return _of_current_uploads(store, CHUNKS)
 
 
 def search_index_stream(
@@ -94,5 +95,10 @@ def _chunk_states(store: Store) -> MergedTable:
     return MergedTable(store, "chunk_states", chunk_states)
 
 
-def _indexed_files(store: Store) -> DataFrame:
-    return latest_per_key(store.read(TEXTS), FILE_KEY, "upload_id")
+def _indexed_files(store: Store) -> MergedTable:
+    return MergedTable(store, FILES, lambda files: latest_per_key(files, FILE_KEY, "upload_id"))
+
+
+def _of_current_uploads(store: Store, name: str) -> DataFrame:
+    current = _indexed_files(store).read().select("upload_id")
+    return lookup(store.read(name), current, "upload_id", "left_semi")

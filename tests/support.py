@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -44,6 +46,13 @@ def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row.values()) for row in rows_of(frame.select(*columns or "*"))), key=_sort_key)
 
 
+def executed_plan(frame: DataFrame) -> str:
+    """The physical plan as text; after an action, as adaptive execution has rewritten it."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
 def run_sql(sql: str, data_dir: str) -> list[dict]:
     """Run DuckDB SQL over the input tables of a folder."""
     with duckdb.connect() as connection:
