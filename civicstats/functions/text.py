@@ -19,7 +19,10 @@ def strip(text: Column | str) -> Column:
 
 def is_blank(text: Column | str) -> Column:
     """True for null and for texts of nothing but white space; never null itself."""
-    return ~F.coalesce(F.rlike(text, F.lit(r"(?U)\S")), F.lit(False))
+    text = F.col(text) if isinstance(text, str) else text
+    # Most texts start with printable ASCII or a character beyond the last space, and need no pattern.
+    starts_with_ink = text.between("!", "~") | (text >= chr(ord(WHITE_SPACE[-1]) + 1))
+    return ~F.coalesce(starts_with_ink | text.rlike(r"(?U)\S"), F.lit(False))
 
 
 def squeeze(text: Column | str) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicstats.functions.vectors import as_lists, unit_rows
-from civicstats.operators.nearest import SCORES_PER_STEP, best_matches, cosine_scorer
+from civicstats.operators.nearest import SCORES_PER_STEP, best_matches, cosine_scorer, tile_grid
 from civicstats.operators.ranking import first_rows
 from civicstats.sources.scratch import materialize
 
@@ -99,7 +99,8 @@ def approximate_matches(
         questions = questions.withColumn("cell", F.explode(_cells_to_visit(chunks, cells.anchors, sizes, probes, limit)))
     features = F.col("embedding").alias("features")
     asked = questions.select("cell", "question_id", F.lit(limit).alias("max_results"), features)
-    return best_matches(asked, chunks.select("cell", *hit, features), ["cell"], hit, cosine_scorer)
+    grid = tile_grid(questions.select("cell"), chunks.select("cell"))
+    return best_matches(asked, chunks.select("cell", *hit, features), grid, hit, cosine_scorer)
 
 
 def _nearest(points: np.ndarray, anchors: np.ndarray, n: int = 1) -> np.ndarray:

@@ -57,7 +57,8 @@ def bigram_frequencies(texts: DataFrame, column: str) -> DataFrame:
             totals[ALL_TEXTS] += len(batch)
             for step in _steps(batch["text"]):
                 owners, buckets = _buckets(step)
-                present = np.unique(owners << BUCKET_BITS | buckets) % ALL_TEXTS
+                pairs = np.sort(owners << BUCKET_BITS | buckets)
+                present = pairs[np.diff(pairs, prepend=-1) > 0] % ALL_TEXTS
                 totals += np.bincount(present, minlength=len(totals))
         used = np.flatnonzero(totals)
         yield pa.record_batch({"bucket": used, "texts": totals[used]})

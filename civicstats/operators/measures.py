@@ -11,7 +11,7 @@ from __future__ import annotations
 import operator
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import cache, cached_property, reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -62,6 +62,7 @@ class Measure:
     how: Literal["sum", "mean", "max", "rows"] = "sum"
     default: int | None = None
 
+    @cached_property
     def selects(self) -> Column:
         """Whether a row belongs to the figure."""
         condition = F.col("series") == self.series
@@ -75,57 +76,53 @@ class Measure:
 
     def value(self) -> Column:
         """A row's value if it belongs to the figure, else null."""
-        return F.when(self.selects(), F.col(f"{self.slot}_{self.number}"))
+        return F.when(self.selects, F.col(f"{self.slot}_{self.number}"))
 
     def aggregate(self) -> Column:
         """The figure over a group of rows."""
         if self.how == "rows":
-            return F.count_if(self.selects())
+            return F.count_if(self.selects)
         figure = F.max(self.value()) if self.how == "max" else F.sum(self.value())
         if self.how == "mean":
-            figure = F.try_divide(figure, F.sum(F.when(self.selects(), F.col(f"{self.slot}_count"))))
+            figure = F.try_divide(figure, F.sum(F.when(self.selects, F.col(f"{self.slot}_count"))))
         return figure if self.default is None else F.coalesce(figure, F.lit(self.default))
 
 
 def selected_rows(rows: DataFrame, measures: Iterable[Measure]) -> DataFrame:
     """The rows that belong to any of the measures."""
-    return rows.where(reduce(operator.or_, (measure.selects() for measure in measures)))
+    return rows.where(reduce(operator.or_, (measure.selects for measure in measures)))
 
 
 def roll_up(rows: DataFrame, by: Sequence[Column | str], **measures: Measure) -> DataFrame:
     """The measures, under their keyword names, for every group with a row that one of them selects."""
-    return _aggregate(selected_rows(rows, measures.values()), by, measures)
+    return side_by_side(selected_rows(rows, measures.values()), by, **measures)
 
 
 def side_by_side(
     rows: DataFrame, by: Sequence[Column | str], *, anchor: str | None = None, **measures: Measure
 ) -> DataFrame:
-    """The measures for every group with any row of their series, like a full outer join of aggregates.
+    """The measures for every group of the rows, like a full outer join of each series' own aggregate.
 
     With an ``anchor`` series it is like a left join: only the groups in which that series has rows.
     """
-    rows = rows.where(F.col("series").isin(sorted({measure.series for measure in measures.values()})))
     if anchor is None:
-        return _aggregate(rows, by, measures)
-    figures = _aggregate(rows, by, {**measures, "_anchor_rows": Measure(anchor, how="rows")})
+        return rows.groupBy(*by).agg(*(measure.aggregate().alias(name) for name, measure in measures.items()))
+    figures = side_by_side(rows, by, _anchor_rows=Measure(anchor, how="rows"), **measures)
     return figures.where(F.col("_anchor_rows") > 0).drop("_anchor_rows")
 
 
-def row_joined(rows: DataFrame, by: Sequence[str], left: str, right: str, **measures: Measure) -> DataFrame:
-    """The measures as they come out when ``left`` is left-joined to ``right`` row by row and then summed.
+def row_joined(rows: DataFrame, by: Sequence[str], *, anchor: str, **measures: Measure) -> DataFrame:
+    """The measures of two series as they come out when ``anchor`` is left-joined to the other row by row.
 
     Such a join repeats every row once per partner, so each sum is the plain one times the other side's
     row count, and no pair has to be formed. The plain figure is returned too, as ``<name>_once``, and
     the number of pairs as ``joined_rows``.
     """
-    counts = {"_left_rows": Measure(left, how="rows"), "_right_rows": Measure(right, how="rows")}
-    repeats = {left: F.greatest("_right_rows", F.lit(1)), right: F.col("_left_rows")}
-    columns = [(repeats[left] * repeats[right]).alias("joined_rows")]
+    (other,) = {measure.series for measure in measures.values()} - {anchor}
+    counts = {"_left_rows": Measure(anchor, how="rows"), "_right_rows": Measure(other, how="rows")}
+    repeats = {anchor: F.greatest("_right_rows", F.lit(1)), other: F.col("_left_rows")}
+    columns = [(repeats[anchor] * repeats[other]).alias("joined_rows")]
     for name, measure in measures.items():
         joined = F.col(name) * repeats[measure.series] if measure.how in ("sum", "rows") else F.col(name)
         columns += [joined.alias(name), F.col(name).alias(f"{name}_once")]
-    return side_by_side(rows, by, anchor=left, **measures, **counts).select(*by, *columns)
-
-
-def _aggregate(rows: DataFrame, by: Sequence[Column | str], measures: dict[str, Measure]) -> DataFrame:
-    return rows.groupBy(*by).agg(*(measure.aggregate().alias(name) for name, measure in measures.items()))
+    return side_by_side(rows, by, anchor=anchor, **measures, **counts).select(*by, *columns)

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from civicstats.functions.vectors import bigram_codes, unit_rows
 from civicstats.operators.joins import broadcast_if_small
+from civicstats.operators.partitioning import repartition_for_compute
 
 # Given the chunks' ``features``, a function from some questions' ``features`` to a matrix of scores.
 Scorer = Callable[[pa.ChunkedArray], Callable[[pa.ChunkedArray], np.ndarray]]
@@ -32,17 +33,37 @@ SCORE_SCALE = 10**9
 NO_MATCH = -np.inf
 
 
+def tile_grid(question_groups: DataFrame, chunk_groups: DataFrame) -> DataFrame:
+    """The number of question and chunk blocks of the groups that need more than one tile.
+
+    Each side is given as just its group columns. Surplus rows do no harm, so the sizes can be taken
+    cheaply from the raw tables, before duplicates and old versions are removed.
+    """
+    # Enough blocks to keep every core busy on one large group, but none too small or too large.
+    side = math.isqrt(2 * question_groups.sparkSession.sparkContext.defaultParallelism)
+
+    def blocks(is_counted: Column) -> Column:
+        rows = F.count_if(is_counted)
+        return F.greatest(F.ceil(rows / MAX_BLOCK_ROWS), F.least(F.ceil(rows / MIN_BLOCK_ROWS), F.lit(side)))
+
+    both = question_groups.withColumn("asks", F.lit(True)).union(chunk_groups.withColumn("asks", F.lit(False)))
+    sizes = both.groupBy(question_groups.columns).agg(
+        blocks(F.col("asks")).alias("question_blocks"), blocks(~F.col("asks")).alias("chunk_blocks")
+    )
+    return broadcast_if_small(sizes.where(F.greatest("question_blocks", "chunk_blocks") > 1))
+
+
 def best_matches(
-    questions: DataFrame, chunks: DataFrame, group: Sequence[str], hit: Sequence[str], scorer: Scorer
+    questions: DataFrame, chunks: DataFrame, grid: DataFrame, hit: Sequence[str], scorer: Scorer
 ) -> DataFrame:
     """Each question's ``max_results`` best chunks among those of its group, or groups if it has several rows.
 
-    ``questions`` has ``question_id``, ``max_results`` and ``features``; ``chunks`` has ``features`` and the
-    ``hit`` columns, which are returned and break ties. If questions have a ``max_chunk_index``, they
-    match only chunks whose ``chunk_index`` is at most that. Adds ``hit_rank`` and ``score``.
+    Both sides have the group columns of the :func:`tile_grid` and ``features`` for the scorer. Questions have
+    ``question_id`` and ``max_results``; chunks have the ``hit`` columns, which are returned and break ties.
+    Questions with a ``max_chunk_index`` match only chunks whose ``chunk_index`` is at most that.
+    Adds ``hit_rank`` and ``score``.
     """
-    group, hit = list(group), list(hit)
-    grid = _grid(questions, chunks, group)
+    group, hit = grid.drop("question_blocks", "chunk_blocks").columns, list(hit)
     questions = _into_tiles(questions, grid, group, "question_block", ["question_id"], "chunk_block")
     chunks = _into_tiles(chunks, grid, group, "chunk_block", hit, "question_block")
     schema = StructType([*questions.select("question_id", "max_results").schema, *chunks.select(hit).schema])
@@ -58,7 +79,8 @@ def best_matches(
         return pa.table([*columns, *offered.select(hit).take(chunk).columns, score, rounded], schema=arrow_schema)
 
     tile = [*group, "question_block", "chunk_block"]
-    hits = questions.groupBy(tile).cogroup(chunks.groupBy(tile)).applyInArrow(search_tile, schema)
+    questions, chunks = (repartition_for_compute(side, *tile).groupBy(tile) for side in (questions, chunks))
+    hits = questions.cogroup(chunks).applyInArrow(search_tile, schema)
     rank = F.row_number().over(Window.partitionBy("question_id").orderBy(F.desc("rounded"), *hit))
     ranked = hits.withColumn("hit_rank", rank).where(F.col("hit_rank") <= F.col("max_results"))
     return ranked.select("question_id", "hit_rank", *hit, "score")
@@ -90,22 +112,6 @@ def bigram_scorer(chunk_texts: pa.ChunkedArray) -> Callable[[pa.ChunkedArray], n
     return score
 
 
-def _grid(questions: DataFrame, chunks: DataFrame, group: list[str]) -> DataFrame:
-    """The number of question and chunk blocks of the groups that need more than one tile."""
-    # Enough blocks to keep every core busy on one large group, but none too small or too large.
-    side = math.isqrt(2 * questions.sparkSession.sparkContext.defaultParallelism)
-
-    def blocks(rows: Column) -> Column:
-        return F.greatest(F.ceil(rows / MAX_BLOCK_ROWS), F.least(F.ceil(rows / MIN_BLOCK_ROWS), F.lit(side))).cast("int")
-
-    is_question = F.col("is_question")
-    both = questions.select(*group, F.lit(True).alias("is_question")).union(chunks.select(*group, F.lit(False)))
-    sizes = both.groupBy(group).agg(
-        blocks(F.count_if(is_question)).alias("question_blocks"), blocks(F.count_if(~is_question)).alias("chunk_blocks")
-    )
-    return broadcast_if_small(sizes.where(F.greatest("question_blocks", "chunk_blocks") > 1))
-
-
 def _into_tiles(rows: DataFrame, grid: DataFrame, group: list[str], own: str, key: list[str], other: str) -> DataFrame:
     """Put each row in one block of its ``own`` side, and repeat it for every block of the ``other``."""
     own_blocks, other_blocks = (F.coalesce(f"{side}s", F.lit(1)) for side in (own, other))
@@ -114,7 +120,7 @@ def _into_tiles(rows: DataFrame, grid: DataFrame, group: list[str], own: str, ke
         .where(other_blocks > 0)
         .select(
             *rows.columns,
-            F.pmod(F.xxhash64(*key), own_blocks).cast("int").alias(own),
+            F.pmod(F.xxhash64(*key), own_blocks).alias(own),
             F.explode(F.sequence(F.lit(0), other_blocks - 1)).alias(other),
         )
     )

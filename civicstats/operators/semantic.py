@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +22,10 @@ def per_series(rows: DataFrame, records: Mapping[str, list[dict]], fields: str)
     return rows.where(F.col("series").isin(list(records))).select("*", F.inline(by_series[F.col("series")]))
 
 
-def slot_cell(slots: Sequence[str] = SLOTS) -> Column:
+def slot_cell(slots: Collection[str | None]) -> Column:
     """The cell of the column that the ``slot`` column names; null unless that is one of ``slots``."""
-    return F.coalesce(*(F.when(F.col("slot") == name, F.col(name)) for name in slots))
+    cases = " ".join(f"WHEN '{name}' THEN {name}" for name in SLOTS if name in slots)
+    return F.expr(f"CASE slot {cases} END") if cases else F.lit(None).cast("string")
 
 
 def cell_state(cell: Column) -> Column:
@@ -46,7 +47,8 @@ def fact_cells(rows: DataFrame, facts: Sequence[Entry]) -> DataFrame:
     cells = per_series(rows, records, "fact: string, slot: string, is_whole: boolean, is_mean: boolean")
     cell = F.col("cell")
     value = F.when(F.col("is_whole"), as_whole(cell).cast("double")).otherwise(as_real(cell))
-    return cells.withColumn("cell", slot_cell()).withColumn("fact_value", value).drop("slot")
+    cells = cells.withColumn("cell", slot_cell({fact.slot for fact in facts})).drop("slot")
+    return cells.withColumn("fact_value", value)
 
 
 def is_total(dimensions: Sequence[Entry]) -> Column:

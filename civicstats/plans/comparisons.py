@@ -50,8 +50,9 @@ _WASTE = {"people": replace(series.POPULATION, default=0), "tonnes": replace(ser
 
 def museum_zoo_monthly(spark: SparkSession, data_dir: str, *, months: int = RECENT_MONTHS) -> DataFrame:
     """Museum and zoo visitors in the museum's latest months. A repeated zoo month counts once."""
+    rows = monthly_rows(spark, data_dir, "museum", "zoo")
     visitors = side_by_side(
-        monthly_rows(spark, data_dir),
+        rows,
         ORG_MONTH,
         anchor="museum",
         museum_visitors=series.MUSEUM_VISITORS,
@@ -62,36 +63,42 @@ def museum_zoo_monthly(spark: SparkSession, data_dir: str, *, months: int = RECE
 
 def museum_zoo_annual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Museum and zoo visitors per fiscal year, over the months that the museum reports."""
+    rows = monthly_rows(spark, data_dir, "museum", "zoo")
     visitors = {"museum_visitors": series.MUSEUM_VISITORS, "zoo_visitors": series.ZOO_VISITORS}
-    return sum_years(side_by_side(monthly_rows(spark, data_dir), ORG_MONTH, anchor="museum", **visitors), *visitors)
+    return sum_years(side_by_side(rows, ORG_MONTH, anchor="museum", **visitors), *visitors)
 
 
 def museum_zoo_annual_row_joined(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly museum and zoo visitors as a row-by-row join gives them, museum total rows included."""
+    rows = monthly_rows(spark, data_dir, "museum", "zoo")
     visitors = {"museum_visitors": Measure("museum"), "zoo_visitors": series.ZOO_VISITORS}
-    return sum_years(row_joined(monthly_rows(spark, data_dir), ORG_MONTH, "museum", "zoo", **visitors), *visitors)
+    return sum_years(row_joined(rows, ORG_MONTH, anchor="museum", **visitors), *visitors)
 
 
 def population_vitals(spark: SparkSession, data_dir: str, *, months: int = RECENT_MONTHS) -> DataFrame:
     """Population, births, deaths and the change since the previous reported month, for the latest months."""
-    monthly = side_by_side(monthly_rows(spark, data_dir), ORG_MONTH, anchor="population", **_VITALS)
+    rows = monthly_rows(spark, data_dir, "population", "vitals")
+    monthly = side_by_side(rows, ORG_MONTH, anchor="population", **_VITALS)
     return _with_population_change(monthly, months)
 
 
 def population_vitals_row_joined(spark: SparkSession, data_dir: str, *, months: int = RECENT_MONTHS) -> DataFrame:
     """Population, births and deaths as a row-by-row join gives them: once per population row."""
-    monthly = row_joined(monthly_rows(spark, data_dir), ORG_MONTH, "population", "vitals", **_VITALS)
+    rows = monthly_rows(spark, data_dir, "population", "vitals")
+    monthly = row_joined(rows, ORG_MONTH, anchor="population", **_VITALS)
     return _with_population_change(monthly, months)
 
 
 def tram_vs_airport(spark: SparkSession, data_dir: str, *, months: int = RECENT_MONTHS) -> DataFrame:
     """Tram riders and airport passengers, departing plus arriving, in the tram's latest months."""
-    return latest_months(side_by_side(monthly_rows(spark, data_dir), ORG_MONTH, anchor="tram", **_TRAVEL), months)
+    rows = monthly_rows(spark, data_dir, "tram", "airport")
+    return latest_months(side_by_side(rows, ORG_MONTH, anchor="tram", **_TRAVEL), months)
 
 
 def tram_vs_airport_row_joined(spark: SparkSession, data_dir: str, *, months: int = RECENT_MONTHS) -> DataFrame:
     """Tram riders and airport passengers as a row-by-row join gives them: usually doubled and tripled."""
-    monthly = row_joined(monthly_rows(spark, data_dir), ORG_MONTH, "tram", "airport", **_TRAVEL)
+    rows = monthly_rows(spark, data_dir, "tram", "airport")
+    monthly = row_joined(rows, ORG_MONTH, anchor="tram", **_TRAVEL)
     return latest_months(monthly.select(*ORG_MONTH, *_TRAVEL), months)
 
 
@@ -100,8 +107,9 @@ def fire_vs_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A month's fires are its published total, or the sum of all kinds where it has no total row.
     """
+    rows = monthly_rows(spark, data_dir, "fire", "accidents")
     monthly = side_by_side(
-        monthly_rows(spark, data_dir),
+        rows,
         ORG_MONTH,
         anchor="fire",
         total_rows=Measure("fire", member1=series.ALL_FIRES, how="rows"),
@@ -119,7 +127,8 @@ def fire_vs_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fire_vs_accidents_row_joined(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly fires and road accidents as a row-by-row join gives them, from fire total rows only."""
-    return sum_years(row_joined(monthly_rows(spark, data_dir), ORG_MONTH, "fire", "accidents", **_SAFETY), *_SAFETY)
+    rows = monthly_rows(spark, data_dir, "fire", "accidents")
+    return sum_years(row_joined(rows, ORG_MONTH, anchor="fire", **_SAFETY), *_SAFETY)
 
 
 def population_vs_waste(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,8 +137,9 @@ def population_vs_waste(spark: SparkSession, data_dir: str) -> DataFrame:
     Waste is published by fiscal year, so the two are matched on the month alone; matching the year
     labels too would lose January to March.
     """
+    rows = monthly_rows(spark, data_dir, "population", "waste")
     population_rows = Measure("population", how="rows")
-    monthly = side_by_side(monthly_rows(spark, data_dir), ORG_MONTH, population_rows=population_rows, **_WASTE)
+    monthly = side_by_side(rows, ORG_MONTH, population_rows=population_rows, **_WASTE)
     # An organisation is down to one row per month here, and one shuffle serves both remaining steps.
     aligned = monthly.repartition("org_code").withColumn(
         "tonnes", F.sum("tonnes").over(Window.partitionBy("org_code", "stat_month"))
@@ -139,7 +149,8 @@ def population_vs_waste(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def population_vs_waste_row_joined(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population and waste as a row-by-row join gives them when it equates calendar and fiscal years."""
-    monthly = row_joined(monthly_rows(spark, data_dir), ORG_MONTH, "population", "waste", **_WASTE)
+    rows = monthly_rows(spark, data_dir, "population", "waste")
+    monthly = row_joined(rows, ORG_MONTH, anchor="population", **_WASTE)
     return _yearly_population_and_waste(monthly)
 
 
@@ -192,7 +203,7 @@ def _yearly_population_and_waste(monthly: DataFrame) -> DataFrame:
 
 def _population_and_riders(spark: SparkSession, data_dir: str) -> DataFrame:
     monthly = roll_up(
-        statistics(spark, data_dir).where(is_month()),
+        statistics(spark, data_dir, "population", "tram").where(is_month()),
         ["org_code", "stat_month"],
         population=_VITALS["population"],
         riders=series.TRAM_RIDERS,

@@ -11,6 +11,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from civicstats.functions.numbers import as_exact, as_real
 from civicstats.functions.periods import in_years
 from civicstats.operators.joins import lookup
 from civicstats.operators.measures import Measure, roll_up, side_by_side
@@ -61,8 +62,13 @@ def dashboard_refresh(
     """Replace all dashboard datasets for a range of years and return one headline figure per series and year."""
     store = Store(spark, store_dir)
     rows = _rows(spark, data_dir, start, end)
-    additive = ["value1_whole", "value1_real", "value1_exact", "value1_count", "value2_whole"]
-    rollup = rows.groupBy(*ORG_YEAR, "series", "member1", "member2").agg(*(F.sum(name).alias(name) for name in additive))
+    # Only waste has fractions, and reading a cell as a decimal is the dearest step of the scan.
+    tonnes = F.when(F.col("series") == "waste", F.col("value1"))
+    rollup = rows.groupBy(*ORG_YEAR, "series", "member1", "member2").agg(
+        *(F.sum(name).alias(name) for name in ("value1_whole", "value1_count", "value2_whole")),
+        F.sum(as_real(tonnes)).alias("value1_real"),
+        F.sum(as_exact(tonnes)).alias("value1_exact"),
+    )
     rollup = store.replace("dash_rollup", rollup.sortWithinPartitions("series"))
     datasets = {
         "dash_headlines": _headlines(rollup),
@@ -159,7 +165,7 @@ def _headlines(rows: DataFrame) -> DataFrame:
 
 def _demography(rows: DataFrame) -> DataFrame:
     return side_by_side(
-        rows,
+        rows.where(F.col("series").isin("population", "vitals", "migration")),
         ORG_YEAR,
         mean_total=_MEAN_POPULATION,
         mean_male=replace(_MEAN_POPULATION, member1=series.MALE),
@@ -174,7 +180,7 @@ def _demography(rows: DataFrame) -> DataFrame:
 def _transport(rows: DataFrame) -> DataFrame:
     averaged = {"avg_monthly_riders": series.TRAM_RIDERS, "avg_monthly_revenue": series.TRAM_REVENUE}
     yearly = side_by_side(
-        rows,
+        rows.where(F.col("series").isin("tram", "airport")),
         ORG_YEAR,
         **averaged,
         pass_riders=series.PASS_RIDERS,
@@ -197,7 +203,7 @@ def _accidents(rows: DataFrame) -> DataFrame:
 
 def _culture(rows: DataFrame) -> DataFrame:
     return side_by_side(
-        rows,
+        rows.where(F.col("series").isin("museum", "zoo", "art_museum")),
         ORG_YEAR,
         museum_visitors=series.MUSEUM_VISITORS,
         zoo_visitors=series.ZOO_VISITORS,
@@ -226,7 +232,7 @@ def _employment(rows: DataFrame) -> DataFrame:
 
 
 def _spending_top(rows: DataFrame) -> DataFrame:
-    spending = rows.where(series.SPENDING.selects()).withColumnRenamed("member1", "category")
+    spending = rows.where(series.SPENDING.selects).withColumnRenamed("member1", "category")
     sums = spending.groupingSets([[*ORG_YEAR, "category"], ORG_YEAR], *ORG_YEAR, "category").agg(
         F.sum("value1_whole").alias("yen"), (F.grouping("category") == 1).alias("is_total")
     )

@@ -23,6 +23,7 @@ from civicstats.operators.documents import (
 )
 from civicstats.operators.embedding import Embedder, bigram_embedder
 from civicstats.operators.layout import to_markdown
+from civicstats.operators.partitioning import spread
 from civicstats.operators.ranking import latest_by_id, latest_per_key
 from civicstats.sources.pdf import RunReader, read_runs, text_layer
 from civicstats.sources.spark_catalog import store_database
@@ -133,7 +134,7 @@ def document_rechunk(
     spark: SparkSession, data_dir: str, *, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP
 ) -> DataFrame:
     """Split the stored texts of the ``documents`` table at natural breaks, without extracting them again."""
-    texts = read_table(spark, data_dir, "documents")
+    texts = spread(read_table(spark, data_dir, "documents"), "doc_id")
     split = texts.withColumn("split", natural_pieces(F.col("text"), size, overlap))
     return split.select("doc_id", F.length("text").cast("long").alias("total_chars"), "split.*")
 
@@ -154,7 +155,7 @@ def parsed_documents(store: Store, files: DataFrame, extractors: Mapping[str, Ex
     store.make_folder("parsed_documents")
     spark.catalog.refreshTable(name)
     stored = spark.table(name)
-    is_first_run = not stored.inputFiles()
+    is_first_run = stored.isEmpty()
     if is_first_run:
         new = extract_text(files, extractors)
     else:

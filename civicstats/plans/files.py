@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from civicstats.functions.numbers import as_whole
 from civicstats.functions.periods import is_year
 from civicstats.operators.measures import roll_up, with_numbers
+from civicstats.operators.partitioning import spread
 from civicstats.operators.ranking import first_rows, latest_by_id
 from civicstats.plans import series
 from civicstats.sources import csv_files
@@ -39,13 +40,13 @@ def csv_decode(spark: SparkSession, data_dir: str, *, encodings: Sequence[str] =
 
 def csv_rows_repaired(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every download as rows: the stripped header as row 0, then its non-blank records at the header's width."""
-    blocks = parse_files(_successful(spark, data_dir)).where(F.col("header").isNotNull())
+    blocks = parse_files(spread(_successful(spark, data_dir), "fetch_id")).where(F.col("header").isNotNull())
     return csv_files.repaired_rows(blocks, "fetch_id", with_header=True)
 
 
 def csv_repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each download would load, and how many of its records would be dropped, padded or cut."""
-    return csv_files.repair_counts(parse_files(_successful(spark, data_dir)), "fetch_id")
+    return csv_files.repair_counts(parse_files(spread(_successful(spark, data_dir), "fetch_id")), "fetch_id")
 
 
 def population_files_load(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:

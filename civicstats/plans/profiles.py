@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from civicstats.operators import profiling
 from civicstats.operators.joins import lookup
 from civicstats.operators.measures import SLOTS, VALUE_SLOTS
+from civicstats.operators.partitioning import spread
 from civicstats.operators.ranking import first_rows
 from civicstats.operators.semantic import per_series
 from civicstats.plans.files import current_downloads
@@ -110,5 +111,6 @@ def _sketched(slot: str) -> Column:
 
 
 def _download_cells(spark: SparkSession, data_dir: str, table: list[str]) -> DataFrame:
-    blocks = parse_files(current_downloads(spark, data_dir).select(*table, "content")).where(F.size("records") > 0)
+    files = spread(current_downloads(spark, data_dir), "fetch_id").select(*table, "content")
+    blocks = parse_files(files).where(F.size("records") > 0)
     return profiling.count_cells(repaired_rows(blocks, *table, "header", with_header=True), table)

@@ -142,8 +142,7 @@ def totals_vs_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     other_member = F.when(marked_in_first, F.col("member2")).otherwise(F.col("member1"))
     value = F.col("value1_whole")
     return (
-        monthly_rows(spark, data_dir)
-        .where(F.col("series").isin(*TOTAL_ROWS))
+        monthly_rows(spark, data_dir, *TOTAL_ROWS)
         .withColumn("is_total", is_total)
         .groupBy("org_code", "series", "stat_year", "stat_month", other_member.alias("other_member"))
         .agg(
@@ -158,10 +157,9 @@ def totals_vs_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far joining fire and accident rows month by month, before summing, inflates the yearly figures."""
     monthly = row_joined(
-        monthly_rows(spark, data_dir),
+        monthly_rows(spark, data_dir, "fire", "accidents"),
         ORG_MONTH,
-        "fire",
-        "accidents",
+        anchor="fire",
         fires=Measure("fire", member1=series.ALL_FIRES, default=0),
         accidents=replace(series.ACCIDENTS, default=0),
     )

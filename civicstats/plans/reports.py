@@ -38,7 +38,8 @@ def recent_indicators(spark: SparkSession, data_dir: str, *, limit: int = RECENT
     """
     indicators = [series.POPULATION, series.TRAM_RIDERS, series.OPENINGS_RATIO]
     amount = F.coalesce(*(indicator.value().cast("double") for indicator in indicators))
-    figures = selected_rows(monthly_rows(spark, data_dir), indicators).withColumn("amount", amount)
+    rows = monthly_rows(spark, data_dir, "population", "tram", "jobs")
+    figures = selected_rows(rows, indicators).withColumn("amount", amount)
     newest = [F.desc("stat_year"), F.desc("stat_month"), F.desc("amount")]
     return first_rows(figures, ["org_code", "series"], newest, limit, "recency").select(
         "org_code", "series", "recency", "stat_year", "stat_month", "amount"
@@ -65,7 +66,8 @@ def population_one_year(spark: SparkSession, data_dir: str, *, year: int = 2023,
 
 def tram_annual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tram riders and fare revenue per fiscal year, from the published total rows."""
-    return roll_up(yearly_rows(spark, data_dir), ORG_YEAR, riders=series.TRAM_RIDERS, revenue=series.TRAM_REVENUE)
+    rows = yearly_rows(spark, data_dir, "tram")
+    return roll_up(rows, ORG_YEAR, riders=series.TRAM_RIDERS, revenue=series.TRAM_REVENUE)
 
 
 def tram_pass_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +76,7 @@ def tram_pass_share(spark: SparkSession, data_dir: str) -> DataFrame:
     The divisor is the published total, not the sum of the parts, so the share can exceed 100.
     """
     riders = side_by_side(
-        yearly_rows(spark, data_dir),
+        yearly_rows(spark, data_dir, "tram"),
         ORG_YEAR,
         pass_riders=replace(series.PASS_RIDERS, default=0),
         non_pass_riders=replace(series.NON_PASS_RIDERS, default=0),
@@ -85,26 +87,27 @@ def tram_pass_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fire_annual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fire cases and damage per year over all kinds of fire, with or without published total rows."""
-    return roll_up(yearly_rows(spark, data_dir), ORG_YEAR, fire_cases=series.FIRE_CASES, fire_damage=series.FIRE_DAMAGE)
+    rows = yearly_rows(spark, data_dir, "fire")
+    return roll_up(rows, ORG_YEAR, fire_cases=series.FIRE_CASES, fire_damage=series.FIRE_DAMAGE)
 
 
 def waste_recent(spark: SparkSession, data_dir: str, *, months: int = RECENT_MONTHS) -> DataFrame:
     """Tonnes of waste collected in each organisation's latest months."""
-    tonnes = roll_up(monthly_rows(spark, data_dir), ORG_MONTH, tonnes=series.WASTE_COLLECTED)
+    tonnes = roll_up(monthly_rows(spark, data_dir, "waste"), ORG_MONTH, tonnes=series.WASTE_COLLECTED)
     return series.latest_months(tonnes, months)
 
 
 def spending_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Household spending per year and major category, ranked from the largest."""
     by = [*ORG_YEAR, F.col("member1").alias("category")]
-    spending = roll_up(yearly_rows(spark, data_dir), by, yen=series.SPENDING)
+    spending = roll_up(yearly_rows(spark, data_dir, "spending"), by, yen=series.SPENDING)
     return number_rows(spending, ORG_YEAR, [F.desc("yen"), F.asc_nulls_last("category")], "spend_rank")
 
 
 def spending_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Household spending per month and major category."""
     by = [*ORG_MONTH, F.col("member1").alias("category")]
-    return roll_up(monthly_rows(spark, data_dir), by, yen=series.SPENDING)
+    return roll_up(monthly_rows(spark, data_dir, "spending"), by, yen=series.SPENDING)
 
 
 def latest_population_rows(rows: DataFrame, source: Sequence[str], limit: int = RECENT_ROWS) -> DataFrame:

@@ -16,8 +16,9 @@ from civicstats.functions.vectors import EMBEDDING_SIZE, as_lists, embedding_pro
 from civicstats.operators.cells import Cells, approximate_matches, fit_cells, with_cell
 from civicstats.operators.embedding import Embedder, bigram_embedder, bigram_frequencies
 from civicstats.operators.joins import lookup
-from civicstats.operators.nearest import best_matches, bigram_scorer, cosine_scorer
-from civicstats.operators.ranking import latest_per_key
+from civicstats.operators.nearest import best_matches, bigram_scorer, cosine_scorer, tile_grid
+from civicstats.operators.ranking import first_rows, latest_per_key
+from civicstats.sources.scratch import materialize
 from civicstats.sources.store import MergedTable, Store
 from civicstats.sources.tables import read_table
 
@@ -35,15 +36,15 @@ __all__ = [
 
 CHUNK_KEY = ["org_code", "chunk_id"]
 ATTRIBUTES = ["file_name", "chunk_index"]
+SHOWN = ["file_name", "chunk_text"]
 DEFAULT_RESULTS = 5
 PREVIEW_LENGTH = 150
 
 
 def chunk_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each organisation's number of chunks and files, their lengths, and a preview of its first chunk."""
-    chunks = current_chunks(spark, data_dir).withColumns(
-        {"chars": F.length("chunk_text"), "preview": F.substring("chunk_text", 1, PREVIEW_LENGTH)}
-    )
+    measured = {"chars": F.length("chunk_text"), "preview": F.substring("chunk_text", 1, PREVIEW_LENGTH)}
+    chunks = current_chunks(read_table(spark, data_dir, "chunk_changes").withColumns(measured))
     return chunks.groupBy("org_code").agg(
         F.count("*").alias("chunk_count"),
         F.count_distinct("file_name").alias("file_count"),
@@ -63,7 +64,7 @@ def chunk_text_embed(
     space later, use ``bigram_embedder(store.read("bigram_frequencies"))``.
     """
     store = Store(spark, store_dir)
-    chunks = current_chunks(spark, data_dir)
+    chunks = current_chunks(read_table(spark, data_dir, "chunk_changes"))
     if embedder is None:
         embedder = bigram_embedder(store.replace("bigram_frequencies", bigram_frequencies(chunks, "chunk_text")))
     vectors = chunks.select(*CHUNK_KEY, *ATTRIBUTES, embedder(F.col("chunk_text")).alias("text_vector"))
@@ -72,7 +73,7 @@ def chunk_text_embed(
 
 def search_index_build(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Replace ``search_index`` by the chunks with their unit vectors; the rest go to ``unusable_chunks``."""
-    chunks = current_chunks(spark, data_dir).withColumn("reason", embedding_problem())
+    chunks = current_chunks(read_table(spark, data_dir, "chunk_changes")).withColumn("reason", embedding_problem())
     unit = F.transform("embedding", lambda x: (x / F.col("length")).cast("float")).alias("unit_vector")
     usable = chunks.where(F.col("reason").isNull()).withColumn("length", norm("embedding"))
     tables = {
@@ -97,15 +98,16 @@ def search_index_refresh(
     store, embedder = Store(spark, store_dir), embedder or bigram_embedder()
     changes = read_table(spark, data_dir, "chunk_changes")
     if not store.has("text_index"):
-        earlier = _present(chunk_states(changes.where(F.col("changed_at") < F.lit(since).cast("timestamp_ntz"))))
+        earlier = current_chunks(changes.where(F.col("changed_at") < F.lit(since).cast("timestamp_ntz")))
         store.append("text_index", _index_entries(store, earlier, embedder(F.col("chunk_text"))))
-    return refresh_index(store, _present(chunk_states(changes)), embedder)
+    return refresh_index(store, current_chunks(changes), embedder)
 
 
 def search_index_cells(spark: SparkSession, data_dir: str, *, k: int = 16, store_dir: str | None = None) -> DataFrame:
     """Group all chunks into ``k`` cells of similar meaning, stored as ``cell_centres`` and ``chunk_cells``."""
     store = Store(spark, store_dir)
-    vectors = store.replace("chunk_embeddings", _searchable(current_chunks(spark, data_dir)).select(*CHUNK_KEY, "embedding"))
+    vectors = _chunk_vectors(read_table(spark, data_dir, "chunk_changes")).select(*CHUNK_KEY, "embedding")
+    vectors = materialize(vectors, "vectors")
     nothing = np.zeros((0, EMBEDDING_SIZE))
     cells = fit_cells(vectors, k) or Cells(nothing, nothing, np.zeros(0, np.int64))
     centres = {"cell": np.arange(len(cells.sizes), dtype=np.int32), "chunks": cells.sizes, "centre": as_lists(cells.centres)}
@@ -118,29 +120,31 @@ def search_index_cells(spark: SparkSession, data_dir: str, *, k: int = 16, store
 
 def chunk_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chunks nearest in meaning to each question, among its own organisation's documents."""
-    chunks = _searchable(current_chunks(spark, data_dir))
-    asked = _vector_questions(spark, data_dir).select("org_code", "question_id", "max_results", "features")
-    offered = chunks.select("org_code", "chunk_id", "change_id", "features")
-    hits = best_matches(asked, offered, ["org_code"], ["chunk_id", "change_id"], cosine_scorer)
-    # The texts stay out of the search and are fetched for the hits alone.
-    return lookup(hits, chunks.select("change_id", "file_name", "chunk_text"), "change_id", "inner").select(
-        "question_id", "hit_rank", "chunk_id", "file_name", "chunk_text", "score"
+    questions, changes = _questions_and_changes(spark, data_dir)
+    hit = ["chunk_id", "change_id"]
+    hits = best_matches(
+        _vector_questions(questions).select("org_code", "question_id", "max_results", "features"),
+        _chunk_vectors(changes).select("org_code", *hit, "features"),
+        tile_grid(questions.select("org_code"), changes.select("org_code")),
+        hit,
+        cosine_scorer,
     )
+    return with_chunk_text(hits, changes).select("question_id", "hit_rank", "chunk_id", *SHOWN, "score")
 
 
 def chunk_search_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest chunks among those that meet a question's file and position filters."""
-    filters = ["file_filter", "max_chunk_index"]
-    # A scope is [file] or, for a whole organisation, []. A question meets only the chunks of its scope.
-    asked = _vector_questions(spark, data_dir).dropna(how="all", subset=filters)
-    asked = asked.withColumn("scope", F.array_compact(F.array("file_filter")))
-    scopes = F.array(F.array("file_name"), F.array().cast("array<string>"))
-    offered = _searchable(current_chunks(spark, data_dir)).withColumn("scope", F.explode(scopes))
+    questions, changes = _questions_and_changes(spark, data_dir)
+    # A question meets only the chunks of its scope: one file or, under the empty scope, its whole organisation.
+    questions = questions.dropna(how="all", subset=["file_filter", "max_chunk_index"])
+    questions = questions.withColumn("scope", F.coalesce(F.concat(F.lit("file:"), "file_filter"), F.lit("")))
+    scopes = F.explode(F.array(F.concat(F.lit("file:"), "file_name"), F.lit(""))).alias("scope")
     group, hit = ["org_code", "scope"], ["chunk_id", *ATTRIBUTES]
+    offered = _chunk_vectors(changes).select("org_code", scopes, *hit, "features")
     return best_matches(
-        asked.select(*group, "question_id", "max_results", "max_chunk_index", "features"),
-        lookup(offered.select(*group, *hit, "features"), asked.select(group).distinct(), group, "left_semi"),
-        group,
+        _vector_questions(questions).select(*group, "question_id", "max_results", "max_chunk_index", "features"),
+        lookup(offered, questions.select(group).distinct(), group, "left_semi"),
+        tile_grid(questions.select(group), changes.select("org_code", scopes)),
         hit,
         cosine_scorer,
     )
@@ -148,15 +152,16 @@ def chunk_search_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chunk_search_lexical(spark: SparkSession, data_dir: str, *, limit: int = DEFAULT_RESULTS) -> DataFrame:
     """The chunks closest in wording to each question. It needs no model and suits text without spaces."""
-    return wording_matches(distinct_questions(spark, data_dir), current_chunks(spark, data_dir), ["file_name"], limit)
+    return wording_matches(*_questions_and_changes(spark, data_dir), "file_name", limit)
 
 
 def chunk_search_approx(
     spark: SparkSession, data_dir: str, *, limit: int = DEFAULT_RESULTS, recall: float = 0.97, k: int | None = None
 ) -> DataFrame:
     """Search the documents of all organisations for every question, trading a little recall for speed."""
-    questions, chunks = _searchable(distinct_questions(spark, data_dir)), _searchable(current_chunks(spark, data_dir))
-    return approximate_matches(questions, chunks, CHUNK_KEY, limit, recall, k)
+    questions, changes = _questions_and_changes(spark, data_dir)
+    questions = distinct_questions(_searchable(questions))
+    return approximate_matches(questions, _chunk_vectors(changes), CHUNK_KEY, limit, recall, k)
 
 
 def chunk_states(changes: DataFrame) -> DataFrame:
@@ -164,29 +169,37 @@ def chunk_states(changes: DataFrame) -> DataFrame:
     return latest_per_key(changes, CHUNK_KEY, "change_id")
 
 
-def current_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chunks that exist after all changes."""
-    return _present(chunk_states(read_table(spark, data_dir, "chunk_changes")))
+def current_chunks(changes: DataFrame) -> DataFrame:
+    """The chunks that exist after all the changes."""
+    # Noted before the shuffle, so that a query which does not need the texts does not move them.
+    states = chunk_states(changes.withColumn("is_present", F.col("chunk_text").isNotNull()))
+    return states.where("is_present").drop("is_present")
 
 
-def distinct_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users' questions, without those delivered twice."""
-    return latest_per_key(read_table(spark, data_dir, "user_questions"), ["question_id"], "asked_at")
+def distinct_questions(questions: DataFrame) -> DataFrame:
+    """The questions without the copies of those that were delivered twice."""
+    return first_rows(questions, ["question_id"], ["question_id"], 1)
 
 
-def wording_matches(questions: DataFrame, chunks: DataFrame, columns: list[str], limit: int) -> DataFrame:
-    """The ``chunk_id`` and other ``columns`` of the chunks that share most bigrams with each question."""
-    hit = ["chunk_id", *columns]
-    asked = questions.where(F.col("question").isNotNull()).select(
+def wording_matches(questions: DataFrame, changes: DataFrame, column: str, limit: int) -> DataFrame:
+    """The ``chunk_id`` and one more ``column`` of the current chunks closest in bigrams to each question."""
+    hit = ["chunk_id", column]
+    asked = distinct_questions(questions.where(F.col("question").isNotNull())).select(
         "org_code", "question_id", F.lit(limit).alias("max_results"), squeeze("question").alias("features")
     )
-    offered = chunks.select("org_code", *hit, squeeze("chunk_text").alias("features"))
-    return best_matches(asked, offered, ["org_code"], hit, bigram_scorer)
+    offered = current_chunks(changes).select("org_code", *hit, squeeze("chunk_text").alias("features"))
+    grid = tile_grid(questions.select("org_code"), changes.select("org_code"))
+    return best_matches(asked, offered, grid, hit, bigram_scorer)
+
+
+def with_chunk_text(hits: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add the file name and text of each hit's ``change_id``. The texts stay out of the search itself."""
+    return lookup(hits, changes.select("change_id", *SHOWN).distinct(), "change_id", "inner")
 
 
 def text_index(store: Store) -> DataFrame:
     """The chunks of the stored ``text_index`` with their embeddings."""
-    return _present(_text_index(store).read()).drop("revision")
+    return _text_index(store).read().where(F.col("chunk_text").isNotNull()).drop("revision")
 
 
 def refresh_index(store: Store, chunks: DataFrame, embedder: Embedder) -> DataFrame:
@@ -211,7 +224,7 @@ def refresh_index(store: Store, chunks: DataFrame, embedder: Embedder) -> DataFr
     vector = F.when(is_kept, F.col("embedding")).when(
         F.col("action") != "removed", embedder(F.when(~is_kept, F.col("chunk_text")))
     )
-    _text_index(store).merge(_index_entries(store, differing, vector))
+    _text_index(store).merge(_index_entries(store, differing, vector), folded=True)
     return both.withColumn("shown", F.coalesce("new", "old")).select(*CHUNK_KEY, "action", "shown.*")
 
 
@@ -224,14 +237,18 @@ def _index_entries(store: Store, chunks: DataFrame, vector: Column) -> DataFrame
     return chunks.select(*CHUNK_KEY, *ATTRIBUTES, "chunk_text", vector.alias("embedding"), revision)
 
 
-def _present(states: DataFrame) -> DataFrame:
-    return states.where(F.col("chunk_text").isNotNull())
+def _questions_and_changes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "user_questions"), read_table(spark, data_dir, "chunk_changes")
 
 
 def _searchable(rows: DataFrame) -> DataFrame:
     return rows.where(embedding_problem().isNull()).withColumn("features", F.col("embedding"))
 
 
-def _vector_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    questions = _searchable(distinct_questions(spark, data_dir)).fillna(DEFAULT_RESULTS, ["max_results"])
-    return questions.where(F.col("max_results") > 0)
+def _chunk_vectors(changes: DataFrame) -> DataFrame:
+    return _searchable(current_chunks(changes))
+
+
+def _vector_questions(questions: DataFrame) -> DataFrame:
+    questions = _searchable(questions).fillna(DEFAULT_RESULTS, ["max_results"])
+    return distinct_questions(questions.where(F.col("max_results") > 0))

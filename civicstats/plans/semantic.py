@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from civicstats.functions.json_text import constant
 from civicstats.functions.periods import is_month, is_year
 from civicstats.operators.joins import lookup
-from civicstats.operators.measures import LABEL_SLOTS, SLOTS, Measure, roll_up, side_by_side
+from civicstats.operators.measures import LABEL_SLOTS, SLOTS, roll_up, side_by_side
 from civicstats.operators.semantic import MEMBER_SLOTS, cell_state, fact_cells, is_total, query_metrics, typed_view
 from civicstats.plans import series
 from civicstats.plans.series import ORG_MONTH, ORG_YEAR, monthly_rows, statistics, yearly_rows
@@ -95,7 +96,7 @@ def yearly_facts(rows: DataFrame, model: SemanticModel) -> DataFrame:
 def model_metrics_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's six metrics, from four series, side by side per labelled year."""
     return side_by_side(
-        yearly_rows(spark, data_dir),
+        yearly_rows(spark, data_dir, "tram_ops", "zoo", "fire", "water"),
         ORG_YEAR,
         tram_distance=series.TRAM_DISTANCE,
         zoo_open_days=series.ZOO_OPEN_DAYS,
@@ -109,7 +110,7 @@ def model_metrics_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
 def filtered_metrics_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, the metrics that need a total-row or unit filter so that nothing is counted twice."""
     return side_by_side(
-        statistics(spark, data_dir).where(is_month()),
+        statistics(spark, data_dir, "population", "tram", "museum", "jobs").where(is_month()),
         ["org_code", "stat_month"],
         total_population=series.POPULATION,
         tram_riders=series.TRAM_RIDERS,
@@ -121,14 +122,16 @@ def filtered_metrics_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def museum_zoo_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every museum row with its month's zoo figures. A repeated zoo month never multiplies museum rows."""
-    rows = monthly_rows(spark, data_dir)
-    museum = rows.where(F.col("series") == "museum").select(
+    museum = monthly_rows(spark, data_dir, "museum").select(
         *ORG_MONTH,
         F.col("member1").alias("exhibit_class"),
         F.col("member2").alias("age_group"),
         F.col("value1_whole").alias("museum_visitors"),
     )
     zoo = roll_up(
-        rows, ORG_MONTH, zoo_open_days=Measure("zoo", how="max"), zoo_visitors=Measure("zoo", "value2", how="max")
+        monthly_rows(spark, data_dir, "zoo"),
+        ORG_MONTH,
+        zoo_open_days=replace(series.ZOO_OPEN_DAYS, how="max"),
+        zoo_visitors=replace(series.ZOO_VISITORS, how="max"),
     )
     return lookup(museum, zoo, ORG_MONTH, "inner")

@@ -61,19 +61,23 @@ WASTE_COLLECTED = Measure("waste", member1=COLLECTED, number="real")
 WATER_VOLUME = Measure("water", "value2")
 
 
-def statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All statistical rows, ready for measures."""
-    return with_numbers(read_table(spark, data_dir, "stat_rows"))
+def statistics(spark: SparkSession, data_dir: str, *series: str) -> DataFrame:
+    """The rows of the named series, or of all, ready for measures.
 
+    Spark tests conditions in the order given, so naming the series here spares the others every later test.
+    """
+    rows = read_table(spark, data_dir, "stat_rows")
+    return with_numbers(rows.where(F.col("series").isin(*series)) if series else rows)
 
-def yearly_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def yearly_rows(spark: SparkSession, data_dir: str, *series: str) -> DataFrame:
     """The rows with a well-formed year. Footnotes that publishers put in that column drop out."""
-    return statistics(spark, data_dir).where(is_year())
+    return statistics(spark, data_dir, *series).where(is_year())
 
 
-def monthly_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_rows(spark: SparkSession, data_dir: str, *series: str) -> DataFrame:
     """The rows with a well-formed year and month."""
-    return statistics(spark, data_dir).where(is_year() & is_month())
+    return statistics(spark, data_dir, *series).where(is_year() & is_month())
 
 
 def latest_months(monthly: DataFrame, months: int, rank: str | None = None) -> DataFrame:

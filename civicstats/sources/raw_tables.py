@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicstats.operators.partitioning import spread
 from civicstats.operators.ranking import latest_per_key
 from civicstats.sources.csv_files import ENCODINGS, parse_files, repaired_rows
 from civicstats.sources.store import MergedTable, Store
@@ -46,7 +47,7 @@ class RawTables:
         new = responses.select("fetch_id", F.sha2("content", 256).alias("content_hash"), "content")
         if self.store.has(FILES):
             new = new.join(self.store.read(FILES), "fetch_id", "left_anti")
-        blocks = parse_files(new, self.encodings, mentioning)
+        blocks = parse_files(spread(new, "fetch_id"), self.encodings, mentioning)
         blocks = blocks.withColumn("records", F.when(F.col("status") == "OK", F.col("records")).otherwise(F.array()))
         is_header = F.col("row_no") == 0
         # The verdict rides along on row 0, so that one parse serves both the rows and the file list.

@@ -73,12 +73,12 @@ class Store:
             raise ValueError(f"A tag holds only letters, digits and underscores: {tag!r}")
         live = self.live_folders(name)
         if tag and live and live[-1].tag == tag:
-            return self.spark.read.schema(rows.schema).parquet(live[-1].path)
+            return self.read(name, live[-1:])
         return self._write(name, rows, "append", tag, (), "parquet")
 
-    def read(self, name: str) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned DataFrame."""
-        paths = [folder.path for folder in self.live_folders(name)]
+    def read(self, name: str, folders: Sequence[Folder] = ()) -> DataFrame:
+        """The table as it is now, or some of its folders. Later writes do not change the returned DataFrame."""
+        paths = [folder.path for folder in folders or self.live_folders(name)]
         if not paths:
             raise LookupError(f"No table {name!r} in {self.root}")
         marker = self._files.open(self._path(paths[-1], MARKER))
@@ -169,16 +169,16 @@ class MergedTable:
         self.name = name
         self.fold = fold
 
-    def merge(self, rows: DataFrame, *, tag: str = "") -> None:
-        """Merge a batch into the table. See :meth:`Store.append` for the tag."""
-        self.store.append(self.name, self.fold(rows), tag=tag)
+    def merge(self, rows: DataFrame, *, tag: str = "", folded: bool = False) -> None:
+        """Merge in a batch, which is ``folded`` if it has one row per key. See :meth:`Store.append` for the tag."""
+        self.store.append(self.name, rows if folded else self.fold(rows), tag=tag)
         if self.store.is_fragmented(self.name):
             self.compact()
 
     def read(self) -> DataFrame:
         """One current row per key."""
-        rows = self.store.read(self.name)
-        folders = {path.rpartition("/")[0] for path in rows.inputFiles()}
+        folders = self.store.live_folders(self.name)
+        rows = self.store.read(self.name, folders)
         return self.fold(rows) if len(folders) > 1 else rows
 
     def compact(self) -> DataFrame:

@@ -56,7 +56,7 @@ def start_document_index(
         chunks = chunk_table(texts, fixed_windows).hint("rebalance")
         store.append(CHUNKS, chunks.withColumn("embedding", embedder(F.col("chunk_text"))), tag=tag)
         # Only this last write switches readers from a file's old chunks to its new ones.
-        _indexed_files(store).merge(texts.drop("full_text"), tag=tag)
+        _indexed_files(store).merge(texts.drop("full_text"), tag=tag, folded=True)
         for name in filter(store.is_fragmented, (TEXTS, CHUNKS)):
             store.replace(name, _of_current_uploads(store, name))
 
