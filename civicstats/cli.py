@@ -52,6 +52,6 @@ def _parser() -> argparse.ArgumentParser:
                 command.add_argument(flag, action="store_true")
             elif isinstance(default, (int, float, str)):
                 command.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
-            elif isinstance(default, tuple):
+            elif isinstance(default, tuple) and default:
                 command.add_argument(flag, nargs="+", default=default, help="default: " + " ".join(default))
     return parser

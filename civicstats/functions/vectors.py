@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 EMBEDDING_SIZE = 64
 
 
-def embedding_problem(vector: str = "embedding", size: int = EMBEDDING_SIZE) -> Column:
-    """Why a vector cannot be searched, or null if it has ``size`` finite numbers that are not all zero."""
+def embedding_problem(vector: str = "embedding", size: int | None = EMBEDDING_SIZE) -> Column:
+    """Why a vector cannot be searched, or null if its numbers are finite, not all zero and ``size``, if given."""
     # NaN sorts above infinity in Spark, and array_contains is null for a missing value beside a null element.
     largest = F.greatest(F.abs(F.array_max(vector)), F.abs(F.array_min(vector)))
     has_null = F.array_contains(vector, F.lit(float("nan")).cast("float")).isNull()
     return (
         F.when(F.col(vector).isNull(), "missing")
-        .when(F.size(vector) != size, "wrong size")
+        .when(F.size(vector) == 0 if size is None else F.size(vector) != size, "wrong size")
         .when(has_null | (largest >= float("inf")), "not finite")
         .when(largest == 0, "all zero")
     )

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicstats.functions.vectors import as_lists, unit_rows
-from civicstats.operators.nearest import SCORES_PER_STEP, best_matches, cosine_scorer, tile_grid
+from civicstats.operators.nearest import SCORE_DECIMALS, SCORES_PER_STEP, best_matches, cosine_scorer, tile_grid
 from civicstats.operators.ranking import first_rows
 from civicstats.sources.scratch import materialize
 
@@ -81,7 +81,9 @@ def approximate_matches(
     its nearest cells (Jégou et al., TPAMI 2011). How many is not fixed but measured: the fewest that
     find the share ``recall`` of the true neighbours of some trial questions.
     """
-    chunks = materialize(chunks.select(*hit, "embedding"), "vectors")
+    # Of chunks with the same vector, no question needs more than ``limit``; the rest would only swell a cell.
+    copies = chunks.select(*hit, "embedding", F.xxhash64("embedding").alias("hash"))
+    chunks = materialize(first_rows(copies, ["hash", "embedding"], hit, limit).drop("hash"), "vectors")
     total = chunks.count()
     if k is None:
         k = min(math.isqrt(total), MAX_CELLS) if total >= MIN_CHUNKS_FOR_CELLS else 1
@@ -92,15 +94,13 @@ def approximate_matches(
         training = materialize(chunks.sample(share, seed=0), "training") if share < 0.5 else chunks
         cells = fit_cells(training, k, TRAINING_PASSES)
         chunks = materialize(with_cell(chunks, cells).drop("distance"), "cells")
-        sizes = np.zeros(len(cells.anchors), np.int64)
-        counted = chunks.groupBy("cell").count().toArrow()
-        sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
         probes = _probes_for_recall(questions, chunks, cells.anchors, limit, recall)
-        questions = questions.withColumn("cell", F.explode(_cells_to_visit(chunks, cells.anchors, sizes, probes, limit)))
+        questions = questions.withColumn("cell", F.explode(_cells_to_visit(chunks, cells.anchors, probes, limit)))
     features = F.col("embedding").alias("features")
     asked = questions.select("cell", "question_id", F.lit(limit).alias("max_results"), features)
     grid = tile_grid(questions.select("cell"), chunks.select("cell"))
-    return best_matches(asked, chunks.select("cell", *hit, features), grid, hit, cosine_scorer)
+    hits = best_matches(asked, chunks.select("cell", *hit, features), grid, hit, cosine_scorer)
+    return hits.withColumn("score", F.round("score", SCORE_DECIMALS))
 
 
 def _nearest(points: np.ndarray, anchors: np.ndarray, n: int = 1) -> np.ndarray:
@@ -203,10 +203,11 @@ def _probes_for_recall(questions: DataFrame, chunks: DataFrame, anchors: np.ndar
     return int(np.quantile(depths, recall, method="higher")) + 1
 
 
-def _cells_to_visit(chunks: DataFrame, anchors: np.ndarray, sizes: np.ndarray, probes: int, limit: int) -> Column:
+def _cells_to_visit(chunks: DataFrame, anchors: np.ndarray, probes: int, limit: int) -> Column:
     """A question's nearest cells; more than ``probes`` where those hold fewer than ``limit`` chunks."""
-    used = np.flatnonzero(sizes).astype(np.int32)
-    shared = chunks.sparkSession.sparkContext.broadcast((used, anchors[used], sizes[used]))
+    counted = chunks.groupBy("cell").count().toArrow().sort_by("cell")
+    used = counted["cell"].to_numpy()
+    shared = chunks.sparkSession.sparkContext.broadcast((used, anchors[used], counted["count"].to_numpy()))
 
     @F.arrow_udf("array<int>")
     def visit(embeddings: pa.Array) -> pa.Array:

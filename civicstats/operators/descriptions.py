@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from civicstats.functions.guarded import guarded_text_udf
 from civicstats.functions.json_text import parse_object
+from civicstats.functions.planning import computed_once
 from civicstats.functions.text import is_blank
 from civicstats.operators.joins import lookup
 from civicstats.operators.ranking import latest_per_key
@@ -37,7 +38,8 @@ COLUMN_KEY = ["table_id", "column_key"]
 
 def documentable(tables: DataFrame) -> DataFrame:
     """The objects that take comments: base tables and views outside the system schema."""
-    return tables.where(F.col("table_type").isin("BASE TABLE", "VIEW") & (F.col("table_schema") != "INFORMATION_SCHEMA"))
+    is_system = F.col("table_schema") == "INFORMATION_SCHEMA"
+    return tables.where(F.col("table_type").isin("BASE TABLE", "VIEW") & ~is_system)
 
 
 def comment_gaps(objects: DataFrame, columns: DataFrame) -> DataFrame:
@@ -57,7 +59,7 @@ def with_column_key(columns: DataFrame, name: str = "column_name") -> DataFrame:
 
 def parse_replies(replies: DataFrame) -> DataFrame:
     """Add the reply as the struct ``parsed``, which is null unless it is one valid JSON object."""
-    return replies.withColumn("parsed", parse_object("reply", REPLY_SCHEMA))
+    return replies.withColumn("parsed", computed_once(parse_object("reply", REPLY_SCHEMA)))
 
 
 def column_entries(parsed: DataFrame, *keep: str) -> DataFrame:
@@ -99,17 +101,17 @@ def describe_objects(
     objects = documentable(tables)
     objects = objects.withColumn("has_gap", F.lit(True)) if overwrite else comment_gaps(objects, columns)
     pending = objects.where("has_gap").select(*tables.columns)
-    replies = describer(pending, columns.join(pending, "table_id", "left_semi")).select("table_id", "reply")
+    replies = describer(pending, lookup(columns, pending, "table_id", "left_semi")).select("table_id", "reply")
     status = F.when(~F.col("has_gap"), "skipped").when(F.col("parsed").isNull(), "error").otherwise("ok")
     described = objects.join(parse_replies(replies), "table_id", "left").withColumn("status", status)
     # Replies can be costly and differ from call to call, so everything below works from the stored ones.
     described = store.replace("description_replies", described.select(*tables.columns, "status", "reply", "parsed"))
 
-    columns = with_column_key(columns.join(described, "table_id", "left_semi"))
-    proposals = column_proposals(described)
+    columns, proposals = with_column_key(columns), column_proposals(described)
+    proposed = lookup(lookup(columns, described, "table_id", "left_semi"), proposals, COLUMN_KEY, costly=True)
     written = store.replace_all(
         {
-            "comments": _merged_comments(described, lookup(columns, proposals, COLUMN_KEY), translator, overwrite),
+            "comments": _merged_comments(described, proposed, translator, overwrite),
             "description_report": _report(described, proposals.join(columns, COLUMN_KEY, "left_anti")),
         }
     )
@@ -189,7 +191,8 @@ def no_translator(texts: DataFrame) -> DataFrame:
 
 def _with_entries(objects: DataFrame, columns: DataFrame) -> DataFrame:
     entry = F.struct(F.col("column_name").alias("name"), "description").alias("entry")
-    lists = columns.groupBy("table_id").agg(F.sort_array(F.collect_list(F.struct("ordinal_position", entry))).alias("list"))
+    in_order = F.sort_array(F.collect_list(F.struct("ordinal_position", entry)))
+    lists = columns.groupBy("table_id").agg(in_order.alias("list"))
     return objects.join(lists, "table_id", "left").withColumn("entries", F.coalesce("list.entry", F.array()))
 
 
@@ -209,7 +212,7 @@ def _merged_comments(described: DataFrame, columns: DataFrame, translator: Trans
     targets = own.unionByName(columns.withColumnRenamed("column_comment", "comment").select(own.columns))
     targets = targets.withColumn("source_text", F.when(takes_proposal("comment", overwrite), F.col("proposal")))
     translated = translations(targets.select("source_text").distinct(), translator)
-    return lookup(targets, translated, "source_text").select(
+    return lookup(targets, translated, "source_text", costly=True).select(
         "table_id",
         "ordinal_position",
         "column_name",

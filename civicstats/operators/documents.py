@@ -7,17 +7,20 @@ A *splitter* is a function from a text column to an array of pieces.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicstats.functions.splitting import natural_pieces
+from civicstats.operators.layout import to_markdown
+from civicstats.sources.pdf import RunReader, read_runs
 
 Extractor = Callable[[Column], Column]
 Splitter = Callable[[Column], Column]
 
 FILE_KEY = ["org_code", "file_path"]
+UPLOAD = [*FILE_KEY, "upload_id"]
 MIN_CHUNK_LENGTH = 30
 
 _EXTENSION = r"\.([A-Za-z0-9]+)\z"
@@ -38,22 +41,31 @@ def file_extension() -> Column:
     return F.lower(F.regexp_extract("file_path", _EXTENSION, 1))
 
 
-def extract_text(files: DataFrame, extractors: Mapping[str, Extractor] = TEXT_EXTRACTORS) -> DataFrame:
+def extract_text(
+    files: DataFrame, extractors: Mapping[str, Extractor] = TEXT_EXTRACTORS, pdf_readers: Sequence[RunReader] = ()
+) -> DataFrame:
     """Each upload's ``file_name``, ``full_text`` and ``status``, using the extractor for its extension.
 
-    The status is ``UNSUPPORTED`` without an extractor, ``ERROR`` if it fails, and otherwise ``OK``.
+    The status is ``UNSUPPORTED`` without an extractor, ``ERROR`` if it fails, and otherwise ``OK``. Given
+    ``pdf_readers``, the text of a PDF file is the Markdown of :func:`pdf_markdown`.
     """
     extension = F.col("extension")
+    files = files.withColumn("extension", file_extension())
     # Spark runs a Python extractor on every row, so each is handed only the contents meant for it.
     texts = [extract(F.when(extension == kind, F.col("content"))) for kind, extract in extractors.items()]
-    status = (
-        F.when(~extension.isin(list(extractors)), "UNSUPPORTED")
-        .when(F.col("full_text").isNull(), "ERROR")
-        .otherwise("OK")
-    )
-    extracted = files.withColumn("extension", file_extension()).withColumn("full_text", F.coalesce(*texts))
+    extracted = files.select(*UPLOAD, "extension", F.coalesce(*texts, F.lit(None).cast("string")).alias("full_text"))
+    if pdf_readers:
+        laid_out = pdf_markdown(files.where(extension == "pdf"), pdf_readers)
+        extracted = extracted.where(extension != "pdf").union(laid_out.select(*UPLOAD, F.lit("pdf"), "markdown"))
+    supported = [*extractors, "pdf"] if pdf_readers else list(extractors)
+    status = F.when(~extension.isin(supported), "UNSUPPORTED").when(F.isnull("full_text"), "ERROR").otherwise("OK")
     file_name = F.regexp_replace("file_path", _EXTENSION, "").alias("file_name")
-    return extracted.select(*FILE_KEY, "upload_id", file_name, status.alias("status"), "full_text")
+    return extracted.select(*UPLOAD, file_name, status.alias("status"), "full_text")
+
+
+def pdf_markdown(files: DataFrame, readers: Sequence[RunReader]) -> DataFrame:
+    """Each uploaded PDF file as ``markdown``, null if none of the readers finds text in it."""
+    return to_markdown(files.select(*UPLOAD, read_runs(F.col("content"), readers).alias("runs")), UPLOAD)
 
 
 def split_naturally(text: Column) -> Column:
@@ -61,7 +73,9 @@ def split_naturally(text: Column) -> Column:
     return natural_pieces(text)["pieces"]
 
 
-def chunk_table(parsed: DataFrame, splitter: Splitter = split_naturally, min_length: int = MIN_CHUNK_LENGTH) -> DataFrame:
+def chunk_table(
+    parsed: DataFrame, splitter: Splitter = split_naturally, min_length: int = MIN_CHUNK_LENGTH
+) -> DataFrame:
     """One row per piece of each text that is longer than ``min_length`` without its outer spaces.
 
     Pieces are numbered before the short ones are dropped, so an id does not depend on that limit.
@@ -69,7 +83,7 @@ def chunk_table(parsed: DataFrame, splitter: Splitter = split_naturally, min_len
     pieces = F.posexplode(splitter(F.col("full_text"))).alias("chunk_index", "chunk_text")
     chunk_id = F.format_string("%s_%04d", "file_name", "chunk_index").alias("chunk_id")
     return (
-        parsed.select(*FILE_KEY, "upload_id", "file_name", pieces)
+        parsed.select(*UPLOAD, "file_name", pieces)
         .where(F.length(F.trim("chunk_text")) > min_length)
-        .select(*FILE_KEY, "upload_id", "chunk_index", "file_name", chunk_id, "chunk_text")
+        .select(*UPLOAD, "chunk_index", "file_name", chunk_id, "chunk_text")
     )

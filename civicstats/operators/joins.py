@@ -4,28 +4,67 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicstats.operators.partitioning import input_bytes
+from civicstats.sources.scratch import materialize
+
 BROADCAST_ROWS = 100_000
+# A side is small if all its input files together are within this multiple of Spark's broadcast threshold.
+SMALL_INPUT_FACTOR = 8
+KEY_BUCKETS = 2**16
+# A bucket is hot above this multiple of the mean, and is then dealt out in shares of that size.
+HOT_FACTOR = 4
+MIN_ROWS_PER_SALT = 200
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows to a derived table that has one row per key and may be of any size.
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "left", costly: bool = False
+) -> DataFrame:
+    """A left, inner or semi join of rows to a table with few rows per key, salting the keys that are hot.
 
-    Adaptive execution broadcasts the table if it turns out small, and otherwise splits the partition of
-    a hot key over many tasks. It only splits when both sides come straight from a shuffle, which a table
-    just aggregated on the same key does not. Joining on the key's hash as well brings that shuffle about,
-    and makes the join's sorts cheaper. The key columns must have the same types on both sides.
+    If either side is small, Spark is left to broadcast it by its measured size. Otherwise one pass over
+    the key columns finds the hot keys; rows that are ``costly`` to compute are stored before that pass.
+    The key columns must have the same types on both sides.
     """
     key = [key] if isinstance(key, str) else list(key)
-    left, right = (side.withColumn("_key_hash", F.xxhash64(*key)) for side in (rows, table))
-    return left.join(right, ["_key_hash", *key], how).drop("_key_hash")
+    small = SMALL_INPUT_FACTOR * rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if input_bytes(table) <= small or input_bytes(rows) <= small:
+        return rows.join(table, key, how)
+    rows = materialize(rows, "lookup") if costly else rows
+    hot = _hot_buckets(rows, key)
+    if hot is None:
+        return rows.join(table, key, how)
+
+    left, right = (side.join(hot, _bucket(key) == F.col("_bucket"), "left") for side in (rows, table))
+    # The partition number parts identical rows, and unlike a random salt it is the same when a task is rerun.
+    salt = F.coalesce(F.pmod(F.hash(F.spark_partition_id(), *rows.columns), "_salts"), F.lit(0))
+    every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
+    left = left.select(*rows.columns, salt.alias("_salt"))
+    right = right.select(*table.columns, every_salt.alias("_salt"))
+    return left.join(right, [*key, "_salt"], how).drop("_salt")
 
 
 def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a table of narrow rows for broadcast if it has at most ``max_rows``; else leave it to a shuffle."""
     head = table.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows:
+        # Adaptive execution splits a hot key only if both sides of the join come straight from a shuffle.
         return table.hint("rebalance")
     return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
+
+
+def _bucket(key: list[str]) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(KEY_BUCKETS)).cast("int")
+
+
+def _hot_buckets(rows: DataFrame, key: list[str]) -> DataFrame | None:
+    """The hot hash buckets of keys and into how many parts each is cut; at most ``KEY_BUCKETS`` rows."""
+    counted = rows.groupBy(_bucket(key).alias("bucket")).count().toArrow()
+    sizes = counted["count"].to_numpy()
+    salts = np.ceil(sizes / max(HOT_FACTOR * sizes.sum() / KEY_BUCKETS, MIN_ROWS_PER_SALT)).astype(np.int32)
+    hot = pa.table({"_bucket": counted["bucket"], "_salts": salts}).filter(pa.array(salts > 1))
+    return F.broadcast(rows.sparkSession.createDataFrame(hot)) if len(hot) else None

@@ -38,9 +38,10 @@ def to_markdown(documents: DataFrame, key: Sequence[str]) -> DataFrame:
     placed = F.struct("page", -F.col("y"), F.concat(lead, F.when(kind == "table", row).otherwise(prose)).alias("text"))
     has_text = F.col("page").isNotNull()
     text = F.array_join(F.sort_array(F.collect_list(F.when(has_text, placed)))["text"], "")
+    blocks = {f"{name}s": has_text & opens & (kind == name) for name in ("heading", "paragraph", "table")}
     return lines.groupBy(*key).agg(
         F.coalesce(F.max("page"), F.lit(0)).alias("pages"),
-        *(F.count_if(has_text & opens & (kind == name)).alias(f"{name}s") for name in ("heading", "paragraph", "table")),
+        *(F.count_if(starts).alias(name) for name, starts in blocks.items()),
         F.nullif(F.substr(text, F.lit(3)), F.lit("")).alias("markdown"),
     )
 

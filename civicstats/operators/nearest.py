@@ -28,8 +28,9 @@ Scorer = Callable[[pa.ChunkedArray], Callable[[pa.ChunkedArray], np.ndarray]]
 MIN_BLOCK_ROWS = 2_000
 MAX_BLOCK_ROWS = 30_000
 SCORES_PER_STEP = 2_000_000
-# Scores are ranked at nine decimals, so that rounding noise does not decide between equal chunks.
-SCORE_SCALE = 10**9
+# Scores are ranked at this many decimals, so that rounding noise does not decide between equal chunks.
+SCORE_DECIMALS = 9
+SCORE_SCALE = 10**SCORE_DECIMALS
 NO_MATCH = -np.inf
 
 

@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame
 
 # Below the lower size a shuffle costs more than it saves. Above the upper one, per core, a scan has enough splits.
 MIN_SPREAD_BYTES = 2**19
-SPLIT_BYTES = 2**24
+SPLIT_BYTES = 2**22
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all the files that a DataFrame reads. No job is run to find it."""
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(scans.apply(index).stats().sizeInBytes()) for index in range(scans.size()))
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Deal a small input out to all cores, because Spark would read it in a task or two. A large one stays put."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = max(int(scans.apply(index).stats().sizeInBytes()) for index in range(scans.size()))
-    return rows.repartition(cores, key) if MIN_SPREAD_BYTES < size < cores * SPLIT_BYTES else rows
+    return rows.repartition(cores, key) if MIN_SPREAD_BYTES < input_bytes(rows) < cores * SPLIT_BYTES else rows
 
 
 def repartition_for_compute(rows: DataFrame, *key: str) -> DataFrame:

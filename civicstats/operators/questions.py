@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicstats.functions.json_text import constant
+from civicstats.functions.planning import computed_once
 from civicstats.functions.text import bigrams, squeeze
 from civicstats.sources.model import Entry
 
@@ -19,16 +20,15 @@ def tag_synonyms(questions: DataFrame, entries: Sequence[Entry]) -> DataFrame:
     """
     fields = ("entry_name", "entry_kind", "series")
     records = [
-        {**{field: getattr(entry, field) for field in fields}, "synonym": synonym}
+        {**{field: getattr(entry, field) for field in fields}, "synonym": synonym, "needle": synonym.lower()}
         for entry in entries
         for synonym in entry.synonyms or ()
         if synonym
     ]
-    synonyms = constant(records, "array<struct<entry_name: string, entry_kind: string, series: string, synonym: string>>")
-    # Both are bounded by the model's checked size. A synonym that entries share is looked for only once.
-    synonyms = questions.sparkSession.tvf.inline(synonyms).withColumn("needle", F.lower("synonym"))
-    needles = constant(sorted({record["synonym"].lower() for record in records}), "array<string>")
-    texts = questions.select("question_id", F.explode(F.array(F.lower("question"))).alias("text"))
+    synonyms = _model_table(questions, records, *fields, "synonym", "needle")
+    # A synonym that several entries share is looked for only once.
+    needles = constant(sorted({record["needle"] for record in records}), "array<string>")
+    texts = questions.select("question_id", computed_once(F.lower("question")).alias("text"))
     found = texts.select("question_id", F.explode(F.filter(needles, F.col("text").contains)).alias("needle"))
     longest = F.min(F.struct(-F.length("synonym"), "synonym"))["synonym"].alias("synonym")
     return found.join(F.broadcast(synonyms), "needle").groupBy("question_id", *fields).agg(longest)
@@ -40,9 +40,8 @@ def match_verified(questions: DataFrame, verified: Sequence[Entry]) -> DataFrame
     A question that shares no bigram with any gets null and 0.
     """
     records = [{"verified_query": entry.entry_name, "wording": entry.description} for entry in verified]
-    known = questions.sparkSession.tvf.inline(constant(records, "array<struct<verified_query: string, wording: string>>"))
+    known = _model_table(questions, records, "verified_query", "wording")
     known = _bigram_rows(known, "verified_query", "wording", "known_size")
-    # The verified queries are part of the model, whose size is checked.
     shared = _bigram_rows(questions, "question_id", "question", "size").join(F.broadcast(known), "bigram", "left")
     overlap = F.count("verified_query")
     scored = shared.groupBy("question_id", "verified_query", "size", "known_size").agg(
@@ -58,6 +57,12 @@ def mentioned_year(question: str = "question") -> Column:
     return F.regexp_substr(narrow, F.lit("(?<![0-9])(?:19|20)[0-9]{2}(?![0-9])"))
 
 
+def _model_table(questions: DataFrame, records: list[dict], *columns: str) -> DataFrame:
+    """Texts from the semantic model as a table. It may be broadcast, since the model's size was checked."""
+    fields = ", ".join(f"{column}: string" for column in columns)
+    return questions.sparkSession.tvf.inline(constant(records, f"array<struct<{fields}>>"))
+
+
 def _bigram_rows(rows: DataFrame, key: str, text: str, size: str) -> DataFrame:
     sets = rows.select(key, F.array_distinct(bigrams(squeeze(text))).alias("bigrams"))
     return sets.select(key, F.size("bigrams").alias(size), F.explode_outer("bigrams").alias("bigram"))

@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicstats.operators.joins import lookup
 from civicstats.sources.scratch import materialize
 
 MAX_REDIRECTS = 30
@@ -28,7 +29,7 @@ def resolve_urls(urls: DataFrame, responses: DataFrame, follows: Column | None =
     links = answers.where(F.col("redirect_to").isNotNull())
     links = links if follows is None else links.where(follows)
     walked = follow_links(urls, links.select("url", F.col("redirect_to").alias("final_url")), MAX_REDIRECTS)
-    return walked.join(answers.withColumnRenamed("url", "final_url"), "final_url", "left")
+    return lookup(walked, answers.withColumnRenamed("url", "final_url"), "final_url", costly=True)
 
 
 def follow_links(urls: DataFrame, links: DataFrame, limit: int) -> DataFrame:
@@ -51,6 +52,6 @@ def is_on_hosts(url: str, hosts: Sequence[str]) -> Column:
 
 def _advance(walks: DataFrame, onward: DataFrame) -> DataFrame:
     """Continue each walk with the onward walk that starts where it ends, if there is one."""
-    return walks.join(onward.toDF("final_url", "next_url", "next_redirects"), "final_url", "left").selectExpr(
+    return lookup(walks, onward.toDF("final_url", "next_url", "next_redirects"), "final_url", costly=True).selectExpr(
         "url", "coalesce(next_url, final_url) AS final_url", "redirects + coalesce(next_redirects, 0) AS redirects"
     )

@@ -32,7 +32,8 @@ def train_router(labelled: DataFrame) -> DataFrame:
 def route(questions: DataFrame, model: DataFrame, *keep: str) -> DataFrame:
     """Each ``question_id`` with the ``keep`` columns and the ``predicted_tool``, which is never null."""
     is_prior = F.col("feature") == ANY_QUESTION
-    totals = model.where(~is_prior).agg(F.count("*").alias("features"), *(F.sum(tool).alias(tool) for tool in TOOLS)).first()
+    sums = (F.sum(tool).alias(tool) for tool in TOOLS)
+    totals = model.where(~is_prior).agg(F.count("*").alias("features"), *sums).first()
     weights = []
     for tool in TOOLS:
         log_total = math.log((totals[tool] or 0) + SMOOTHING * (totals["features"] + 1))
@@ -42,7 +43,7 @@ def route(questions: DataFrame, model: DataFrame, *keep: str) -> DataFrame:
         F.broadcast(model.select("feature", *weights)), "feature", "left"
     )
     options = [
-        F.struct(F.sum(tool).alias("score"), F.lit(-position).alias("preference"), F.lit(tool).alias("tool"))
+        F.struct(F.sum(tool).alias("score"), F.lit(-position).alias("priority"), F.lit(tool).alias("tool"))
         for position, tool in enumerate(TOOLS)
     ]
     return weighted.groupBy("question_id", *keep).agg(F.greatest(*options)["tool"].alias("predicted_tool"))

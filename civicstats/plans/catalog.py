@@ -6,7 +6,7 @@ import hashlib
 import re
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicstats.functions.json_text import constant
@@ -115,14 +115,9 @@ def generate_descriptions(
     """
     tables, columns = _metadata(spark, data_dir)
     pending = materialize(_undocumented(tables, columns).select(*tables.columns), "pending")
-    columns = columns.join(pending, "table_id", "left_semi")
+    columns = lookup(columns, pending, "table_id", "left_semi")
     replies = Store(spark, store_dir).replace("drafted_replies", describer(pending, columns))
 
-    def targets(rows: DataFrame, target: str, position, name: str) -> DataFrame:
-        return rows.select(
-            "table_id", F.lit(target).alias("target"), position.alias("ordinal_position"), F.col(name).alias("target_name")
-        )
-
     lists = F.create_map(F.lit("table"), F.slice("parsed.TABLE", 1, 1), F.lit("column"), "parsed.COLUMNS")
     entries = descriptions.parse_replies(replies).select("table_id", F.explode(lists).alias("target", "entries"))
     entries = entries.select("*", F.posexplode("entries").alias("entry_pos", "entry"))
@@ -133,12 +128,14 @@ def generate_descriptions(
         .groupBy("table_id", "target", F.when(is_column, F.col("entry.name")).otherwise("").alias("name"))
         .agg(F.max_by("entry.description", "entry_pos").alias("draft"))
     )
-    wanted = targets(pending, "table", F.lit(0), "table_name").unionByName(
-        targets(columns, "column", F.col("ordinal_position"), "column_name")
+    targets = (
+        pending.select("table_id", F.lit("table"), F.lit(0), "table_name")
+        .union(columns.select("table_id", F.lit("column"), "ordinal_position", "column_name"))
+        .toDF("table_id", "target", "ordinal_position", "target_name")
     )
-    named = wanted.withColumn("name", F.when(is_column, F.col("target_name")).otherwise(""))
-    description = F.coalesce("draft", F.format_string("%s is not described yet.", "target_name"))
-    return lookup(named, drafts, ["table_id", "target", "name"]).select(*wanted.columns, description.alias("description"))
+    named = targets.withColumn("name", F.when(is_column, F.col("target_name")).otherwise(""))
+    description = F.coalesce("draft", F.format_string("%s is not described yet.", "target_name")).alias("description")
+    return lookup(named, drafts, ["table_id", "target", "name"]).select(*targets.columns, description)
 
 
 def validate_descriptions(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
@@ -151,13 +148,14 @@ def validate_descriptions(spark: SparkSession, data_dir: str, *, store_dir: str
     replies = descriptions.parse_replies(read_table(spark, data_dir, "description_replies"))
     names = with_column_key(columns).groupBy(*COLUMN_KEY)
     names = names.agg(F.max_by("column_name", "ordinal_position").alias("column_name"))
-    entries = descriptions.column_entries(replies, "reply_id").join(tables, "table_id", "left")
+    entries = descriptions.column_entries(replies, "reply_id")
+    entries = lookup(entries, tables.select("table_id", "table_name"), "table_id", costly=True)
     verdict = (
         F.when(F.col("table_name").isNull(), "unknown_table")
         .when(F.col("column_name").isNull(), "unknown_column")
         .otherwise("accepted")
     )
-    checked = lookup(entries, names, COLUMN_KEY).select(
+    checked = lookup(entries, names, COLUMN_KEY, costly=True).select(
         "reply_id",
         "entry_pos",
         "table_id",
@@ -180,7 +178,7 @@ def translate_descriptions(spark: SparkSession, data_dir: str, *, translator: Tr
     replies = descriptions.parse_replies(read_table(spark, data_dir, "description_replies"))
     lists = replies.select(F.explode(F.array("parsed.TABLE", "parsed.COLUMNS")).alias("entries"))
     texts = lists.select(F.explode("entries.description").alias("source_text")).dropna()
-    texts = texts.groupBy("source_text").agg(F.count("*").alias("uses"))
+    texts = materialize(texts.groupBy("source_text").agg(F.count("*").alias("uses")), "texts")
     translated = descriptions.translations(texts, translator or _memory(spark, data_dir))
     outcome = (
         F.when(is_blank("source_text"), "blank")
@@ -199,16 +197,16 @@ def merge_comments(spark: SparkSession, data_dir: str, *, store_dir: str | None
     """
     store = Store(spark, store_dir)
     tables, columns = _metadata(spark, data_dir)
-    existing = store.replace("column_comments", columns.join(documentable(tables), "table_id", "left_semi"))
+    existing = store.replace("column_comments", lookup(columns, documentable(tables), "table_id", "left_semi"))
     replies = latest_per_key(read_table(spark, data_dir, "description_replies"), ["table_id"], "reply_id")
     proposals = descriptions.column_proposals(descriptions.parse_replies(replies))
 
-    def merged(overwrite: bool):
-        return F.when(descriptions.takes_proposal("old_comment", overwrite), F.col("proposal")).otherwise(
-            F.col("old_comment")
-        )
+    def merged(overwrite: bool) -> Column:
+        taken = F.when(descriptions.takes_proposal("old_comment", overwrite), F.col("proposal"))
+        return F.coalesce(taken, "old_comment")
 
-    proposed = lookup(with_column_key(existing), proposals, COLUMN_KEY).withColumn("old_comment", F.col("column_comment"))
+    proposed = lookup(with_column_key(existing), proposals, COLUMN_KEY)
+    proposed = proposed.withColumnRenamed("column_comment", "old_comment")
     filled = proposed.withColumn("column_comment", merged(False)).select(*columns.columns, "old_comment", "proposal")
     return store.replace("column_comments", filled).select(
         "table_id",
@@ -227,12 +225,12 @@ def catalog_comments_apply(spark: SparkSession, data_dir: str, *, store_dir: str
     """
     store = Store(spark, store_dir)
     model = read_model(spark, data_dir)
-    table_entries, field_entries = model.by_series("table"), model.by_series("dimension", "fact")
-    database, saved = save_series_tables(store, read_table(spark, data_dir, "stat_rows"), list(table_entries))
+    field_entries = model.by_series("dimension", "fact")
+    database, saved = save_series_tables(store, read_table(spark, data_dir, "stat_rows"), list(model.by_series("table")))
 
     comments = []
     for table, name in saved.items():
-        texts = {None: table_entries[name][0].description}
+        texts = {None: model.table_description(name)}
         for entry in field_entries.get(name, []):
             if entry.slot in ("org_code", *SLOTS):
                 texts.setdefault(entry.slot, entry.description)
@@ -256,16 +254,17 @@ def save_series_tables(store: Store, rows: DataFrame, names: list[str]) -> tuple
     One write lays out a folder per series, and the tables are then declared over those folders.
     """
     tables = {name: _table_name(name) for name in names}
-    table = constant(tables, "map<string, string>")[F.col("series")].alias("table")
-    store.replace("series_rows", rows.where(F.col("series").isin(names)).select("org_code", *SLOTS, table), partition_by=["table"])
-    folders = store.partition_folders("series_rows")
-    database = store_database(store)
+    home = constant(tables, "map<string, string>")[F.col("series")].alias("table")
+    rows = rows.where(F.col("series").isin(names)).select("org_code", *SLOTS, home)
+    store.replace("series_rows", rows, partition_by=["table"])
+    spark, database, folders = store.spark, store_database(store), store.partition_folders("series_rows")
     columns = ", ".join(f"{column} STRING" for column in ("org_code", *SLOTS))
     for table, folder in folders.items():
         name = quoted(database, table)
-        # The table is external, so dropping it forgets its old comments and location but removes no file.
-        store.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        store.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION :path", {"path": folder})
+        if spark.catalog.tableExists(name):
+            spark.sql(f"ALTER TABLE {name} SET LOCATION :path", {"path": folder})
+        else:
+            spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION :path", {"path": folder})
     return database, {table: name for name, table in tables.items() if table in folders}
 
 

@@ -170,8 +170,9 @@ def population_tram_fiscal(spark: SparkSession, data_dir: str, *, first_month: i
 
 def population_tram_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely monthly tram use follows population: Pearson's coefficient, null if either is constant."""
-    # Spark's own corr raises a division error on a constant series in ANSI mode.
-    spread = F.stddev_pop("population") * F.stddev_pop("riders")
+    # On a constant series Spark's own corr raises a division error, or divides by mere rounding noise.
+    both_vary = (F.min("population") < F.max("population")) & (F.min("riders") < F.max("riders"))
+    spread = F.when(both_vary, F.stddev_pop("population") * F.stddev_pop("riders"))
     return (
         _population_and_riders(spark, data_dir)
         .groupBy("org_code")

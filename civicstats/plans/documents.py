@@ -10,7 +10,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicstats.functions.planning import computed_once
 from civicstats.functions.splitting import CHUNK_OVERLAP, CHUNK_SIZE, fixed_windows, natural_pieces
+from civicstats.functions.vectors import embedding_problem
 from civicstats.operators.documents import (
     FILE_KEY,
     TEXT_EXTRACTORS,
@@ -19,20 +21,24 @@ from civicstats.operators.documents import (
     chunk_table,
     extract_text,
     file_extension,
+    pdf_markdown,
     split_naturally,
 )
 from civicstats.operators.embedding import Embedder, bigram_embedder
-from civicstats.operators.layout import to_markdown
+from civicstats.operators.joins import lookup
+from civicstats.operators.nearest import best_matches, cosine_scorer, tile_grid
 from civicstats.operators.partitioning import spread
 from civicstats.operators.ranking import latest_by_id, latest_per_key
-from civicstats.sources.pdf import RunReader, read_runs, text_layer
+from civicstats.plans.search import wanting_results
+from civicstats.sources.pdf import RunReader, text_layer
 from civicstats.sources.spark_catalog import store_database
-from civicstats.sources.stage import land_files, open_staged
+from civicstats.sources.stage import land_files, list_staged
 from civicstats.sources.store import Store
 from civicstats.sources.tables import read_table
 
 __all__ = [
     "document_search_build",
+    "document_search",
     "staged_file_listing",
     "document_text_extract",
     "pdf_layout_extract",
@@ -63,6 +69,7 @@ def document_search_build(
     data_dir: str,
     *,
     extractors: Mapping[str, Extractor] = TEXT_EXTRACTORS,
+    pdf_readers: Sequence[RunReader] = (),
     splitter: Splitter = split_naturally,
     embedder: Embedder | None = None,
     store_dir: str | None = None,
@@ -73,7 +80,7 @@ def document_search_build(
     splitter or embedder, reuses the stored text.
     """
     store = Store(spark, store_dir)
-    parsed = parsed_documents(store, _current_files(spark, data_dir), extractors)
+    parsed = parsed_documents(store, _current_files(spark, data_dir), extractors, pdf_readers)
     # The rebalance spreads the chunks of a very long document, so that no one task embeds them all.
     chunks = store.replace("document_chunks", chunk_table(parsed, splitter).hint("rebalance"))
     vector = (embedder or bigram_embedder())(F.col("chunk_text"))
@@ -87,18 +94,22 @@ def document_search_build(
     )
 
 
+def document_search(
+    spark: SparkSession, data_dir: str, *, embedder: Embedder | None = None, store_dir: str | None = None
+) -> DataFrame:
+    """Index the uploaded documents, PDF files included, and find the passages nearest to each question's text."""
+    store, embedder = Store(spark, store_dir), embedder or bigram_embedder()
+    document_search_build(spark, data_dir, pdf_readers=[text_layer], embedder=embedder, store_dir=store.root)
+    return search_documents(store.read("document_index"), read_table(spark, data_dir, "user_questions"), embedder)
+
+
 def staged_file_listing(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Put the current files into a stage folder, then list its documents with their size and checksum."""
     uploads = read_table(spark, data_dir, "staged_documents")
     history = uploads.groupBy(FILE_KEY).agg(F.max("upload_id").alias("upload_id"), F.count("*").alias("uploads"))
     folder, manifest = land_files(Store(spark, store_dir), uploads.join(history.drop(*FILE_KEY), "upload_id"))
-    return open_staged(folder, manifest, DOCUMENT_EXTENSIONS).select(
-        *FILE_KEY,
-        file_extension().alias("extension"),
-        F.length("content").cast("long").alias("size_bytes"),
-        F.md5("content").alias("content_md5"),
-        "upload_id",
-        "uploads",
+    return list_staged(folder, manifest, DOCUMENT_EXTENSIONS).select(
+        *FILE_KEY, file_extension().alias("extension"), "size_bytes", "content_md5", "upload_id", "uploads"
     )
 
 
@@ -107,10 +118,11 @@ def document_text_extract(
     data_dir: str,
     *,
     extractors: Mapping[str, Extractor] = TEXT_EXTRACTORS,
+    pdf_readers: Sequence[RunReader] = (),
     store_dir: str | None = None,
 ) -> DataFrame:
     """Extract and store each file's full text once, and return it with its length and a preview."""
-    parsed = parsed_documents(Store(spark, store_dir), _current_files(spark, data_dir), extractors)
+    parsed = parsed_documents(Store(spark, store_dir), _current_files(spark, data_dir), extractors, pdf_readers)
     preview = F.substring("full_text", 1, PREVIEW_LENGTH).alias("text_preview")
     return parsed.select(*FILE_KEY, "file_name", "status", "full_text", "total_chars", preview, "parsed_at")
 
@@ -124,9 +136,7 @@ def pdf_layout_extract(
     character recogniser. Those that still give none have the status ``NO_TEXT``.
     """
     uploads = read_table(spark, data_dir, "staged_documents").where(file_extension() == "pdf")
-    runs = read_runs(F.col("content"), [reader, ocr] if ocr else [reader]).alias("runs")
-    key = [*FILE_KEY, "upload_id"]
-    laid_out = to_markdown(latest_by_id(uploads, FILE_KEY, "upload_id").select(*key, runs), key)
+    laid_out = pdf_markdown(latest_by_id(uploads, FILE_KEY, "upload_id"), [reader, ocr] if ocr else [reader])
     return laid_out.withColumn("status", F.when(F.col("markdown").isNull(), "NO_TEXT").otherwise("OK"))
 
 
@@ -145,7 +155,9 @@ def document_chunks_fixed(spark: SparkSession, data_dir: str, *, store_dir: str
     return Store(spark, store_dir).replace("document_chunks", chunks).drop("upload_id")
 
 
-def parsed_documents(store: Store, files: DataFrame, extractors: Mapping[str, Extractor] = TEXT_EXTRACTORS) -> DataFrame:
+def parsed_documents(
+    store: Store, files: DataFrame, extractors: Mapping[str, Extractor], pdf_readers: Sequence[RunReader]
+) -> DataFrame:
     """Append the text of new files to the catalog table ``parsed_documents``; return each path's current row.
 
     A file that gave no text before is tried again, since the extractors may have changed.
@@ -157,14 +169,35 @@ def parsed_documents(store: Store, files: DataFrame, extractors: Mapping[str, Ex
     stored = spark.table(name)
     is_first_run = stored.isEmpty()
     if is_first_run:
-        new = extract_text(files, extractors)
+        new = extract_text(files, extractors, pdf_readers)
     else:
         pending = files.join(stored.where(F.col("status") == "OK"), "upload_id", "left_anti")
-        new = extract_text(pending, extractors).join(stored, ["upload_id", "status"], "left_anti")
+        new = extract_text(pending, extractors, pdf_readers).join(stored, ["upload_id", "status"], "left_anti")
     spark.sql(f"INSERT INTO {name} BY NAME SELECT * FROM {{new}}", new=new)
     parsed = spark.table(name).withColumn("total_chars", F.length("full_text").cast("long"))
     return parsed if is_first_run else latest_per_key(parsed, FILE_KEY, "upload_id", "parsed_at")
 
 
+def search_documents(index: DataFrame, questions: DataFrame, embedder: Embedder) -> DataFrame:
+    """Each ``question``'s ``max_results`` nearest chunks in its organisation's part of a document index.
+
+    The embedder must be the one that built the index.
+    """
+    hit = ["upload_id", "chunk_index"]
+    asked = wanting_results(questions).withColumn("features", computed_once(embedder(F.col("question"))))
+    offered = index.withColumnRenamed("embedding", "features")
+    is_usable = embedding_problem("features", size=None).isNull()
+    hits = best_matches(
+        asked.where(is_usable).select("org_code", "question_id", "max_results", "features"),
+        offered.where(is_usable).select("org_code", *hit, "features"),
+        tile_grid(questions.select("org_code"), index.select("org_code")),
+        hit,
+        cosine_scorer,
+    )
+    shown = ["file_path", "chunk_id", "chunk_text"]
+    passages = lookup(hits, index.select(*hit, *shown), hit, "inner", costly=True)
+    return passages.select("question_id", "hit_rank", *shown, "score")
+
+
 def _current_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_by_id(read_table(spark, data_dir, "staged_documents"), FILE_KEY, "upload_id")

@@ -12,14 +12,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicstats.functions.json_text import constant
 from civicstats.functions.text import is_blank
 from civicstats.operators.joins import lookup
+from civicstats.operators.measures import SLOTS
+from civicstats.operators.partitioning import spread
 from civicstats.operators.ranking import latest_per_key
 from civicstats.operators.redirects import is_on_hosts, resolve_urls
 from civicstats.sources import manifest
 from civicstats.sources.csv_files import ENCODINGS, parse_files, repair_counts
 from civicstats.sources.manifest import LISTING_ORDER, RESOURCE_TEXTS
-from civicstats.sources.raw_tables import FILE_ID, RawTables
+from civicstats.sources.model import read_model
+from civicstats.sources.raw_tables import FILE_FACTS, FILE_ID, RawTables
 from civicstats.sources.scratch import materialize
 from civicstats.sources.store import Store
 from civicstats.sources.tables import read_table
@@ -31,6 +35,7 @@ __all__ = [
     "resource_table_names",
     "resource_fetch",
     "ingest_summary",
+    "portal_series_rows",
 ]
 
 Fetcher = Callable[[DataFrame], DataFrame]
@@ -64,7 +69,7 @@ def resource_table_names(spark: SparkSession, data_dir: str) -> DataFrame:
     named = _named_resources(spark, data_dir)
     position = F.struct(*LISTING_ORDER)
     claims = named.groupBy(*TABLE_KEY).agg(F.count("*").alias("claimants"), F.max(position).alias("last"))
-    return lookup(named, claims, TABLE_KEY).select(
+    return lookup(named, claims, TABLE_KEY, costly=True).select(
         *LISTING_ORDER, "org_code", "name_rule", "table_name", "claimants", (position == F.col("last")).alias("is_last")
     )
 
@@ -94,10 +99,10 @@ def resource_fetch(
     )
     resolved = resolve_urls(urls, responses, follows=is_on_hosts("url", hosts) & status.isNotNull())
     outcomes = store.replace("fetch_outcomes", resolved.withColumn("outcome", outcome))
-    fetched = responses.join(outcomes.where(F.col("outcome") == "ok"), "fetch_id", "left_semi")
+    fetched = _reached(responses, outcomes.where(F.col("outcome") == "ok"))
     size = F.length("content").cast("long").alias("content_bytes")
     files = store.replace("fetched_files", fetched.select("fetch_id", F.col("url").alias("final_url"), size, "content"))
-    return outcomes.join(files.select("final_url", "content_bytes"), "final_url", "left").select(
+    return lookup(outcomes, files.select("final_url", "content_bytes"), "final_url").select(
         "url", "outcome", "final_url", "redirects", "content_bytes"
     )
 
@@ -127,7 +132,7 @@ def portal_ingest(
         F.when(F.col("ingest_status") == "NOT_RUN", "")
         .when(is_nameless, "neither the resource nor its package gives a table name")
         .when(is_ok, F.col("resource_name"))
-        .otherwise(F.coalesce("message", response_problem()))
+        .otherwise(F.coalesce("message", _response_problem()))
     )
     audited = audited.withColumns(
         {
@@ -149,7 +154,11 @@ def ingest_summary(spark: SparkSession, data_dir: str, *, store_dir: str | None
     """
     store = Store(spark, store_dir)
     resources = manifest.csv_resources(read_table(spark, data_dir, "portal_pages"))
-    audited = _audit(store, data_dir, resources, None, lambda files: repair_counts(parse_files(files), "fetch_id"))
+
+    def count_rows(files: DataFrame) -> DataFrame:
+        return repair_counts(parse_files(spread(files, "fetch_id")), "fetch_id")
+
+    audited = _audit(store, data_dir, resources, None, count_rows)
     rollup = store.replace("ingest_summary", status_rollup(audited))
     totals = rollup.groupBy("org_code").agg(*_status_totals(F.col("resources")))
     store.replace("ingest_totals_by_org", totals, file_format="json")
@@ -166,7 +175,8 @@ def portal_ingest_rerun(spark: SparkSession, data_dir: str, *, store_dir: str |
     history = responses.groupBy("url").agg(F.min("fetch_id").alias("first_id"), F.max("fetch_id").alias("latest_id"))
 
     def load(fetch_id: str) -> DataFrame:
-        load_by_url(tables, responses.join(history.select(F.col(fetch_id).alias("fetch_id")), "fetch_id", "left_semi"))
+        seen = responses.join(history.select(F.col(fetch_id).alias("fetch_id")), "fetch_id", "left_semi")
+        publish_newest(tables, load_responses(tables, seen))
         return tables.directory()
 
     before = load("first_id").select("url", F.col("content_hash").alias("hash_before"))
@@ -182,6 +192,31 @@ def portal_ingest_rerun(spark: SparkSession, data_dir: str, *, store_dir: str |
     return changes.select("url", outcome.alias("outcome"), "fetch_id", "row_count")
 
 
+def portal_series_rows(
+    spark: SparkSession, data_dir: str, *, fetcher: Fetcher | None = None, store_dir: str | None = None
+) -> DataFrame:
+    """Ingest the portal and stack the tables that the semantic model names in the layout of ``stat_rows``.
+
+    Saved as that table, the result is what the reports and the dashboard run on. Cells are picked by the
+    headers that the model gives; a column that a file lacks is null.
+    """
+    store, model = Store(spark, store_dir), read_model(spark, data_dir)
+    portal_ingest(spark, data_dir, fetcher=fetcher, store_dir=store.root)
+    fields = model.by_series("dimension", "fact")
+    headers = {name: {entry.slot: entry.source_name for entry in entries} for name, entries in fields.items()}
+    layouts = {
+        table: [{"series": name, "wanted": [headers.get(name, {}).get(slot) for slot in SLOTS]} for name in names]
+        for table, names in model.series_by_table().items()
+    }
+    layout = constant(layouts, "map<string, array<struct<series: string, wanted: array<string>>>>")[F.col("table_name")]
+    positions = F.transform("wanted", lambda header: (F.array_position("header", header) - 1).cast("int"))
+    tables = RawTables(store, TABLE_KEY)
+    entries = tables.directory().select("*", F.inline(layout)).withColumn("positions", positions)
+    cells = (F.get("cells", F.col("positions")[index]).alias(slot) for index, slot in enumerate(SLOTS))
+    rows = tables.rows(entries).select("org_code", "series", *cells, F.localtimestamp().alias("loaded_at"))
+    return store.replace("stat_rows", rows)
+
+
 def status_rollup(catalog: DataFrame) -> DataFrame:
     """The resources and rows of an audit catalog per organisation and ingest status."""
     return catalog.groupBy("org_code", "ingest_status").agg(
@@ -189,19 +224,20 @@ def status_rollup(catalog: DataFrame) -> DataFrame:
     )
 
 
-def load_by_url(tables: RawTables, responses: DataFrame) -> DataFrame:
-    """Load responses into one table per ``url``, and return each with its ``failure``, null for a good one.
-
-    A table ends up with its newest good response in whatever order they are loaded.
-    """
+def load_responses(tables: RawTables, responses: DataFrame) -> DataFrame:
+    """Load the files of the responses, and return each with its file's facts and its ``failure``, if it has one."""
     files = tables.load(responses.where(F.col("http_status") == 200))
-    judged = responses.select("url", "fetch_id", "http_status", "redirect_to").join(files, "fetch_id", "left")
-    tables.publish(judged.where(F.col("status") == "OK"), revision=F.col("fetch_id"))
-    failure = F.when(~F.col("status").eqNullSafe("OK"), F.coalesce("message", response_problem()))
-    return judged.select("url", "fetch_id", failure.alias("failure"))
+    examined = responses.select("url", "fetch_id", "http_status", "redirect_to").join(files, "fetch_id", "left")
+    failure = F.when(~F.col("status").eqNullSafe("OK"), F.coalesce("message", _response_problem()))
+    return examined.select("url", *FILE_FACTS, failure.alias("failure"))
+
 
+def publish_newest(tables: RawTables, loaded: DataFrame) -> None:
+    """Give each ``url``'s table its newest good response, in whatever order the responses were loaded."""
+    tables.publish(loaded.where(F.col("failure").isNull()), revision=F.col("fetch_id"))
 
-def response_problem() -> Column:
+
+def _response_problem() -> Column:
     """Why a response that is not a plain success has no file, in words."""
     return (
         F.when(F.col("redirect_to").isNotNull(), "too many redirects")
@@ -225,6 +261,11 @@ def _responses(store: Store, data_dir: str, urls: DataFrame, fetcher: Fetcher |
     return store.read("downloads")
 
 
+def _reached(responses: DataFrame, resolved: DataFrame) -> DataFrame:
+    """The responses at which some url ended."""
+    return responses.join(resolved.select("fetch_id").distinct(), "fetch_id", "left_semi")
+
+
 def _audit(
     store: Store,
     data_dir: str,
@@ -239,10 +280,10 @@ def _audit(
     urls = manifest.resource_urls(resources)
     responses = _responses(store, data_dir, urls, fetcher)
     resolved = materialize(resolve_urls(urls, responses), "resolved")
-    wanted = responses.join(resolved.where(F.col("http_status") == 200), "fetch_id", "left_semi")
+    wanted = _reached(responses, resolved.where(F.col("http_status") == 200))
     files = examine(wanted.select("fetch_id", "content"))
     status = F.when(F.col("url") == "", "NOT_RUN").otherwise(F.coalesce("status", F.lit("ERROR")))
-    return lookup(resources.join(resolved, "url", "left"), files, "fetch_id").withColumns(
+    return lookup(resources, lookup(resolved, files, "fetch_id"), "url", costly=True).withColumns(
         {"ingest_status": status, "row_count": F.coalesce("row_count", F.lit(0))}
     )
 

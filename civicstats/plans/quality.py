@@ -49,10 +49,12 @@ def semantic_model_validate(spark: SparkSession, data_dir: str, *, schema: str =
     )
     wanted = sorted({field["column_name"] for field in fields} - {None})
     columns = read_table(spark, data_dir, "catalog_columns").where(F.col("column_name").isin(wanted))
+    columns = columns.groupBy("table_id").agg(F.collect_set("column_name").alias("names"))
     column = F.when(F.col("column_name").isNotNull(), F.struct("series", "column_name"))
-    # Both sets hold names from the model only, so they stay small however many tables a database has.
+    # The sets hold names from the model only, so they stay small however many tables a database has.
     found = (
         tables.join(columns, "table_id", "left")
+        .withColumn("column_name", F.explode_outer("names"))
         .groupBy("org_code")
         .agg(F.collect_set("series").alias("tables"), F.collect_set(column).alias("columns"))
     )

@@ -114,4 +114,5 @@ def latest_population_rows(rows: DataFrame, source: Sequence[str], limit: int =
     """The newest population rows of each source, by month and sex."""
     people = rows.where(is_month()).withColumns({"sex": F.col("member1"), "people": as_whole(F.col("value1"))})
     newest = [F.desc("stat_month"), F.asc_nulls_last("sex"), F.desc("people")]
-    return first_rows(people, source, newest, limit, "recency").select(*source, "recency", "stat_month", "sex", "people")
+    latest = first_rows(people, source, newest, limit, "recency")
+    return latest.select(*source, "recency", "stat_month", "sex", "people")

@@ -110,10 +110,11 @@ def search_index_cells(spark: SparkSession, data_dir: str, *, k: int = 16, store
     vectors = materialize(vectors, "vectors")
     nothing = np.zeros((0, EMBEDDING_SIZE))
     cells = fit_cells(vectors, k) or Cells(nothing, nothing, np.zeros(0, np.int64))
-    centres = {"cell": np.arange(len(cells.sizes), dtype=np.int32), "chunks": cells.sizes, "centre": as_lists(cells.centres)}
+    used = np.flatnonzero(cells.sizes).astype(np.int32)
+    centres = pa.table({"cell": used, "chunks": cells.sizes[used], "centre": as_lists(cells.centres[used])})
     tables = {
         "chunk_cells": with_cell(vectors, cells).drop("embedding"),
-        "cell_centres": spark.createDataFrame(pa.table(centres)).where(F.col("chunks") > 0).coalesce(1),
+        "cell_centres": spark.createDataFrame(centres),
     }
     return store.replace_all(tables)["chunk_cells"]
 
@@ -143,7 +144,7 @@ def chunk_search_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
     offered = _chunk_vectors(changes).select("org_code", scopes, *hit, "features")
     return best_matches(
         _vector_questions(questions).select(*group, "question_id", "max_results", "max_chunk_index", "features"),
-        lookup(offered, questions.select(group).distinct(), group, "left_semi"),
+        lookup(offered, questions.select(group).distinct(), group, "left_semi", costly=True),
         tile_grid(questions.select(group), changes.select("org_code", scopes)),
         hit,
         cosine_scorer,
@@ -181,6 +182,11 @@ def distinct_questions(questions: DataFrame) -> DataFrame:
     return first_rows(questions, ["question_id"], ["question_id"], 1)
 
 
+def wanting_results(questions: DataFrame) -> DataFrame:
+    """The distinct questions that ask for at least one result, with ``max_results`` filled in."""
+    return distinct_questions(questions.fillna(DEFAULT_RESULTS, ["max_results"]).where(F.col("max_results") > 0))
+
+
 def wording_matches(questions: DataFrame, changes: DataFrame, column: str, limit: int) -> DataFrame:
     """The ``chunk_id`` and one more ``column`` of the current chunks closest in bigrams to each question."""
     hit = ["chunk_id", column]
@@ -194,7 +200,7 @@ def wording_matches(questions: DataFrame, changes: DataFrame, column: str, limit
 
 def with_chunk_text(hits: DataFrame, changes: DataFrame) -> DataFrame:
     """Add the file name and text of each hit's ``change_id``. The texts stay out of the search itself."""
-    return lookup(hits, changes.select("change_id", *SHOWN).distinct(), "change_id", "inner")
+    return lookup(hits, changes.select("change_id", *SHOWN).distinct(), "change_id", "inner", costly=True)
 
 
 def text_index(store: Store) -> DataFrame:
@@ -250,5 +256,4 @@ def _chunk_vectors(changes: DataFrame) -> DataFrame:
 
 
 def _vector_questions(questions: DataFrame) -> DataFrame:
-    questions = _searchable(questions).fillna(DEFAULT_RESULTS, ["max_results"])
-    return distinct_questions(questions.where(F.col("max_results") > 0))
+    return wanting_results(_searchable(questions))

@@ -38,23 +38,22 @@ def semantic_layer_build(spark: SparkSession, data_dir: str, *, store_dir: str |
     """
     store = Store(spark, store_dir)
     model = read_model(spark, data_dir)
+    modelled = list(model.by_series("dimension", "fact"))
     # One pass sorts the rows into a folder per series, so that each table's write reads only its own.
-    rows = read_table(spark, data_dir, "stat_rows").select("org_code", *SLOTS, "series")
-    rows = materialize(rows, "series", partition_by=["series"])
+    folder = F.array_position(constant(modelled, "array<string>"), F.col("series")).alias("folder")
+    rows = read_table(spark, data_dir, "stat_rows").where(F.col("series").isin(modelled))
+    rows = materialize(rows.select("org_code", "series", *SLOTS, folder), "series", partition_by=["folder"])
     cells = fact_cells(rows, model.of_kind("fact")).withColumn("cell_state", cell_state(F.col("cell")))
     labels = ["org_code", "series", *LABEL_SLOTS, "fact"]
 
-    names = {name: f"typed_{quote(name, safe='')}" for name in model.by_series("dimension", "fact")}
-    descriptions = {name: tables[0].description for name, tables in model.by_series("table").items()}
-    listing = [{"series": name, "table": table, "description": descriptions.get(name)} for name, table in names.items()]
+    tables = {"rejected_cells": cells.where(F.col("cell_state") == "rejected").select(*labels, "cell")}
+    listing = []
+    for position, name in enumerate(modelled, 1):
+        table = f"typed_{quote(name, safe='')}"
+        tables[table] = typed_view(rows.where(F.col("folder") == position), model, name)
+        listing.append({"series": name, "table": table, "description": model.table_description(name)})
     listing = constant(listing, "array<struct<series: string, table: string, description: string>>")
-    store.replace_all(
-        {
-            "rejected_cells": cells.where(F.col("cell_state") == "rejected").select(*labels, "cell"),
-            **{table: typed_view(rows, model, name) for name, table in names.items()},
-            "typed_tables": spark.tvf.inline(listing),
-        }
-    )
+    store.replace_all({**tables, "typed_tables": spark.tvf.inline(listing)})
     return cells.select(*labels, "fact_value", "cell_state", is_total(model.of_kind("dimension")).alias("is_total"))
 
 

@@ -128,8 +128,8 @@ def repair_counts(blocks: DataFrame, file_id: str) -> DataFrame:
 
 
 def is_blank_record(cells: str) -> Column:
-    """Whether all cells of a record are empty or white space."""
-    return is_blank(F.concat_ws("", cells))
+    """Whether all cells of a record are empty or white space. The first cell usually settles it."""
+    return is_blank(F.get(cells, 0)) & is_blank(F.concat_ws("", cells))
 
 
 def split_records(text: str) -> Iterator[list[str]]:

@@ -86,7 +86,7 @@ class HttpFetcher(NamedTuple):
 
         # The first page tells how many packages there are; all further pages can then be fetched at once.
         first = fetch(organisations.select("org_code", F.lit(0).alias("start")).distinct())
-        counts = first.select("org_code", parse_object("body", "result struct<count: int>")["result"]["count"].alias("n"))
+        counts = first.withColumn("n", parse_object("body", "result struct<count: int>")["result"]["count"])
         starts = F.explode(F.sequence(F.lit(page_size), F.col("n") - 1, F.lit(page_size))).alias("start")
         pages = first.unionByName(fetch(counts.where(F.col("n") > page_size).select("org_code", starts)))
         return number_rows(pages.withColumn("portal", F.lit(api_url)), ["portal"], ["org_code", "start"], "n").select(

@@ -56,6 +56,10 @@ class SemanticModel:
                 grouped.setdefault(entry.series, []).append(entry)
         return grouped
 
+    def table_description(self, series: str | None) -> str | None:
+        """What the model says of a series as a whole."""
+        return next((entry.description for entry in self.of_kind("table") if entry.series == series), None)
+
     def series_by_table(self) -> dict[str, list[str]]:
         """For each warehouse table that the model names, the series it holds."""
         held: dict[str, set[str]] = {}

@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicstats.operators.joins import lookup
 from civicstats.operators.partitioning import spread
 from civicstats.operators.ranking import latest_per_key
 from civicstats.sources.csv_files import ENCODINGS, parse_files, repaired_rows
@@ -76,7 +77,7 @@ class RawTables:
     def rows(self, tables: DataFrame | None = None, with_header: bool = False) -> DataFrame:
         """The ``row_no`` and ``cells`` of all tables, or of some entries of the directory, for work in bulk."""
         cells = self.store.read(ROWS).where(F.col("row_no") >= (0 if with_header else 1)).drop("file")
-        return cells.join(self.directory() if tables is None else tables, FILE_ID)
+        return lookup(cells, self.directory() if tables is None else tables, FILE_ID, "inner")
 
     def read(self, *name: str) -> DataFrame:
         """One table, with a string column for each of its original headers."""

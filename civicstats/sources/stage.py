@@ -55,11 +55,18 @@ def land_files(store: Store, files: DataFrame) -> tuple[str, DataFrame]:
     return f"{store.root}/{folder}", store.replace(MANIFEST, named.mapInArrow(land, named.drop("content").schema))
 
 
-def open_staged(folder: str, manifest: DataFrame, extensions: list[str]) -> DataFrame:
-    """The manifest rows with one of the extensions, each with its ``content`` as read from the folder."""
+def list_staged(folder: str, manifest: DataFrame, extensions: list[str]) -> DataFrame:
+    """The manifest rows with one of the extensions, with the size and checksum of the file in the folder.
+
+    The query fails if a file has gone missing. Empty files, which the scan passes over, are known from
+    the manifest.
+    """
     found = scan_files(manifest.sparkSession, folder, "*.{" + ",".join(extensions) + "}").select(
-        F.substring_index("path", "/", -2).alias("staged_name"), "content"
+        F.substring_index("path", "/", -2).alias("staged_name"),
+        F.col("length").alias("size_bytes"),
+        F.md5("content").alias("content_md5"),
     )
-    lost = F.raise_error(F.concat(F.lit("Missing from the stage: "), "staged_name")).cast("binary")
+    lost = F.raise_error(F.concat(F.lit("Missing from the stage: "), "staged_name")).cast("string")
+    checksum = F.coalesce("content_md5", F.when(F.col("is_empty"), F.md5(F.lit(b""))).otherwise(lost))
     listed = manifest.where(file_extension().isin(extensions)).join(found, "staged_name", "left")
-    return listed.withColumn("content", F.coalesce("content", F.when(F.col("is_empty"), F.lit(b"")).otherwise(lost)))
+    return listed.withColumn("content_md5", checksum).fillna(0, ["size_bytes"])

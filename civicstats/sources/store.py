@@ -43,9 +43,10 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = str(root).rstrip("/") if root else scratch_path(spark, "store")
         self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        folder = self._path(str(root) if root else scratch_path(spark, "store"))
+        self._files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.root = self._files.makeQualified(folder).toString()
 
     def replace(
         self, name: str, rows: DataFrame, *, partition_by: Sequence[str] = (), file_format: str = "parquet"
@@ -102,7 +103,7 @@ class Store:
 
     def make_folder(self, folder: str) -> str:
         """Create a folder under the root and return its full URI, for code that writes without Spark."""
-        path = self._files.makeQualified(self._path(f"{self.root}/{folder}"))
+        path = self._path(f"{self.root}/{folder}")
         self._files.mkdirs(path)
         return path.toUri().toASCIIString()
 

@@ -81,8 +81,11 @@ def start_search_index(
     store: Store, data_dir: str, lag: str | None = REFRESH_LAG, batch_bytes: int = BATCH_BYTES
 ) -> StreamingQuery:
     """Apply new chunk changes at least once per ``lag``. Read the result with :func:`search_index`."""
-    states = _chunk_states(store)
-    return start_stream(store, data_dir, "chunk_changes", lambda rows, tag: states.merge(rows, tag=tag), lag, batch_bytes)
+
+    def apply(changes: DataFrame, tag: str) -> None:
+        _chunk_states(store).merge(changes, tag=tag)
+
+    return start_stream(store, data_dir, "chunk_changes", apply, lag, batch_bytes)
 
 
 def search_index(store: Store) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from civicstats.plans.ingest import load_by_url
+from civicstats.plans.ingest import load_responses, publish_newest
 from civicstats.sources.raw_tables import RawTables
 from civicstats.sources.store import Store
 from civicstats.streaming.runner import BATCH_BYTES, start_stream
@@ -21,7 +21,8 @@ def portal_ingest_stream(
     store = Store(spark, store_dir)
     start_portal_ingest(store, data_dir, interval=None, batch_bytes=batch_bytes).awaitTermination()
     log = store.read("response_log").groupBy("url")
-    tables = RawTables(store, ["url"]).directory().select("url", "fetch_id", F.col("header").alias("headers"), "row_count")
+    directory = RawTables(store, ["url"]).directory()
+    tables = directory.select("url", "fetch_id", F.col("header").alias("headers"), "row_count")
     return log.agg(F.count("*").alias("responses"), F.count("failure").alias("failures")).join(tables, "url", "left")
 
 
@@ -32,6 +33,7 @@ def start_portal_ingest(
     tables = RawTables(store, ["url"])
 
     def load(responses: DataFrame, tag: str) -> None:
-        store.append("response_log", load_by_url(tables, responses.where(F.col("redirect_to").isNull())), tag=tag)
+        loaded = load_responses(tables, responses.where(F.col("redirect_to").isNull()))
+        publish_newest(tables, store.append("response_log", loaded, tag=tag))
 
     return start_stream(store, data_dir, "portal_downloads", load, interval, batch_bytes)

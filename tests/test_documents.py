@@ -13,7 +13,7 @@ from civicstats.operators.documents import TEXT_EXTRACTORS, chunk_table
 from civicstats.plain_sql import duckdb_sql
 from civicstats.plans import documents
 from civicstats.sources.spark_catalog import store_database
-from civicstats.sources.stage import land_files, open_staged
+from civicstats.sources.stage import land_files, list_staged
 from civicstats.sources.tables import read_table
 from tests.brute_force import check_pieces
 from tests.support import assert_same_rows, read_rows, rows_of, run_sql, tuples, write_table
@@ -126,7 +126,7 @@ def test_staged_files_stay_inside_the_stage_and_a_lost_one_is_noticed(spark, tmp
     folder, manifest = land_files(store, uploads)
     assert [path.read_bytes() for path in Path(folder).rglob("*.md")] == [b"text"]
     with pytest.raises(PySparkException, match="Missing from the stage"):
-        open_staged(folder, manifest.withColumn("staged_name", F.lit("0/2.md")), ["md"]).collect()
+        list_staged(folder, manifest.withColumn("staged_name", F.lit("0/2.md")), ["md"]).collect()
 
 
 def test_pdf_layout_becomes_markdown(spark, tmp_path):

@@ -5,12 +5,15 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from civicstats.cli import jobs
+from civicstats.operators import joins
 from civicstats.operators.joins import broadcast_if_small, lookup
 from civicstats.operators.ranking import first_rows, number_rows
+from civicstats.plain_sql import duckdb_sql
 from civicstats.plans import comparisons, dashboard, reports
-from tests.support import executed_plan, tuples
+from tests.support import assert_same_rows, executed_plan, rows_of, run_sql, tuples
 
-SINGLE_PASS = {*reports.__all__, *comparisons.__all__, *dashboard.__all__} - {"spending_by_category", "dashboard_refresh"}
+REPORTS = {*reports.__all__, *comparisons.__all__, *dashboard.__all__}
+SINGLE_PASS = REPORTS - {"spending_by_category", "dashboard_refresh"}
 
 
 def final_plan(frame):
@@ -40,18 +43,23 @@ def test_a_group_limit_runs_before_the_shuffle(skewed):
     assert "WindowGroupLimit" in plan.partition("Exchange")[2]
 
 
-def test_a_lookup_splits_a_hot_key_when_it_cannot_broadcast(skewed, configure):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.shuffle.partitions": "32",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
-    )
-    joined = lookup(skewed, skewed.groupBy("key").count(), "key")
-    assert "skew=true" in final_plan(joined)
-    assert joined.count() == skewed.count()
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
+def test_a_lookup_salts_a_hot_key_when_it_cannot_broadcast(skewed, configure, how):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    rows = skewed.withColumn("key", F.nullif("key", F.lit(1)))
+    table = rows.groupBy("key").count().where("key IS NULL OR key < 400")
+    joined = lookup(rows, table, "key", how)
+    assert tuples(joined) == tuples(rows.join(table, "key", how))
+    per_task = joined.rdd.glom().map(len).collect()
+    assert max(per_task) < 0.2 * sum(per_task)
+
+
+@pytest.mark.parametrize("name", ["resource_fetch", "model_key_check", "describe_database", "chunk_search"])
+def test_salting_changes_no_result(spark, odd_dir, configure, monkeypatch, name):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "MIN_ROWS_PER_SALT", 1)
+    monkeypatch.setattr(joins, "HOT_FACTOR", 1)
+    assert_same_rows(rows_of(jobs()[name](spark, odd_dir)), run_sql(duckdb_sql(name), odd_dir))
 
 
 def test_only_a_small_table_is_broadcast(spark, skewed, configure):

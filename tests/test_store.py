@@ -44,7 +44,7 @@ def test_replayed_batches_count_once_also_across_a_compaction(spark, store):
 
 def test_scratch_space_is_the_folder_that_the_session_names(spark):
     folder = spark.conf.get("spark.checkpoint.dir")
-    assert Store(spark).root.startswith(folder)
+    assert Store(spark).root.startswith(f"file:{folder}")
     assert all(folder in path for path in scratch.materialize(spark.range(3), "numbers").inputFiles())
 
 
