@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from civicstats.functions.json_text import constant
 from civicstats.functions.planning import computed_once
 from civicstats.functions.text import bigrams, squeeze
-from civicstats.sources.model import Entry
+from civicstats.sources.model import Entry, text_table
 
 
 def tag_synonyms(questions: DataFrame, entries: Sequence[Entry]) -> DataFrame:
@@ -25,7 +25,7 @@ def tag_synonyms(questions: DataFrame, entries: Sequence[Entry]) -> DataFrame:
         for synonym in entry.synonyms or ()
         if synonym
     ]
-    synonyms = _model_table(questions, records, *fields, "synonym", "needle")
+    synonyms = text_table(questions.sparkSession, records, *fields, "synonym", "needle")
     # A synonym that several entries share is looked for only once.
     needles = constant(sorted({record["needle"] for record in records}), "array<string>")
     texts = questions.select("question_id", computed_once(F.lower("question")).alias("text"))
@@ -40,7 +40,7 @@ def match_verified(questions: DataFrame, verified: Sequence[Entry]) -> DataFrame
     A question that shares no bigram with any gets null and 0.
     """
     records = [{"verified_query": entry.entry_name, "wording": entry.description} for entry in verified]
-    known = _model_table(questions, records, "verified_query", "wording")
+    known = text_table(questions.sparkSession, records, "verified_query", "wording")
     known = _bigram_rows(known, "verified_query", "wording", "known_size")
     shared = _bigram_rows(questions, "question_id", "question", "size").join(F.broadcast(known), "bigram", "left")
     overlap = F.count("verified_query")
@@ -57,12 +57,6 @@ def mentioned_year(question: str = "question") -> Column:
     return F.regexp_substr(narrow, F.lit("(?<![0-9])(?:19|20)[0-9]{2}(?![0-9])"))
 
 
-def _model_table(questions: DataFrame, records: list[dict], *columns: str) -> DataFrame:
-    """Texts from the semantic model as a table. It may be broadcast, since the model's size was checked."""
-    fields = ", ".join(f"{column}: string" for column in columns)
-    return questions.sparkSession.tvf.inline(constant(records, f"array<struct<{fields}>>"))
-
-
 def _bigram_rows(rows: DataFrame, key: str, text: str, size: str) -> DataFrame:
     sets = rows.select(key, F.array_distinct(bigrams(squeeze(text))).alias("bigrams"))
     return sets.select(key, F.size("bigrams").alias(size), F.explode_outer("bigrams").alias("bigram"))

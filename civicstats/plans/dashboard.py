@@ -18,6 +18,7 @@ from civicstats.operators.measures import Measure, roll_up, side_by_side
 from civicstats.operators.ranking import first_rows
 from civicstats.plans import series
 from civicstats.plans.series import MONTHS_PER_YEAR, ORG_YEAR, statistics
+from civicstats.sources.concurrency import for_each
 from civicstats.sources.store import Store
 
 __all__ = [
@@ -71,21 +72,22 @@ def dashboard_refresh(
     )
     rollup = store.replace("dash_rollup", rollup.sortWithinPartitions("series"))
     datasets = {
-        "dash_headlines": _headlines(rollup),
-        "dash_demography": _demography(rollup),
-        "dash_transport": _transport(rollup),
-        "dash_fire": _fire(rollup),
-        "dash_accidents": _accidents(rollup),
-        "dash_culture": _culture(rollup),
-        "dash_museum_vs_zoo": _museum_vs_zoo(rollup),
-        "dash_employment": _employment(rows),
-        "dash_spending_top": _spending_top(rollup),
-        "dash_spending_total": _spending_total(rollup),
-        "dash_waste": _waste(rollup),
-        "dash_waste_top": _waste_top(rollup),
-        "dash_water": _water(rollup),
+        "dash_headlines": _headlines,
+        "dash_demography": _demography,
+        "dash_transport": _transport,
+        "dash_fire": _fire,
+        "dash_accidents": _accidents,
+        "dash_culture": _culture,
+        "dash_museum_vs_zoo": _museum_vs_zoo,
+        "dash_employment": lambda _: _employment(rows),
+        "dash_spending_top": _spending_top,
+        "dash_spending_total": _spending_total,
+        "dash_waste": _waste,
+        "dash_waste_top": _waste_top,
+        "dash_water": _water,
     }
-    return store.replace_all(datasets)["dash_headlines"]
+    written = for_each(spark, datasets, lambda name: store.replace(name, datasets[name](rollup)))
+    return written["dash_headlines"]
 
 
 def dash_demography(spark: SparkSession, data_dir: str, *, start: int = START_YEAR, end: int = END_YEAR) -> DataFrame:

@@ -72,7 +72,7 @@ def tram_report_from_files(
     files = tables.load(_successful(spark, data_dir), mentioning=list(TRAM_HEADERS))
     owners = read_table(spark, data_dir, "portal_downloads").select("fetch_id", "org_code")
     tram_files = files.where((F.col("status") == "OK") & has_headers(TRAM_HEADERS)).join(owners, "fetch_id")
-    tables.publish(tram_files, revision=F.col("fetch_id"))
+    tables.publish_newest(tram_files)
     return tram_report(stored_series(tables, tables.directory(), TRAM_HEADERS), ["org_code"], years)
 
 

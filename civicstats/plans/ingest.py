@@ -176,7 +176,7 @@ def portal_ingest_rerun(spark: SparkSession, data_dir: str, *, store_dir: str |
 
     def load(fetch_id: str) -> DataFrame:
         seen = responses.join(history.select(F.col(fetch_id).alias("fetch_id")), "fetch_id", "left_semi")
-        publish_newest(tables, load_responses(tables, seen))
+        tables.publish_newest(load_responses(tables, seen).where(F.col("failure").isNull()))
         return tables.directory()
 
     before = load("first_id").select("url", F.col("content_hash").alias("hash_before"))
@@ -214,7 +214,7 @@ def portal_series_rows(
     entries = tables.directory().select("*", F.inline(layout)).withColumn("positions", positions)
     cells = (F.get("cells", F.col("positions")[index]).alias(slot) for index, slot in enumerate(SLOTS))
     rows = tables.rows(entries).select("org_code", "series", *cells, F.localtimestamp().alias("loaded_at"))
-    return store.replace("stat_rows", rows)
+    return store.replace("stat_rows", rows, partition_by=["series"]).select(rows.columns)
 
 
 def status_rollup(catalog: DataFrame) -> DataFrame:
@@ -232,11 +232,6 @@ def load_responses(tables: RawTables, responses: DataFrame) -> DataFrame:
     return examined.select("url", *FILE_FACTS, failure.alias("failure"))
 
 
-def publish_newest(tables: RawTables, loaded: DataFrame) -> None:
-    """Give each ``url``'s table its newest good response, in whatever order the responses were loaded."""
-    tables.publish(loaded.where(F.col("failure").isNull()), revision=F.col("fetch_id"))
-
-
 def _response_problem() -> Column:
     """Why a response that is not a plain success has no file, in words."""
     return (

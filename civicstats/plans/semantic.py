@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,8 @@ from civicstats.operators.measures import LABEL_SLOTS, SLOTS, roll_up, side_by_s
 from civicstats.operators.semantic import MEMBER_SLOTS, cell_state, fact_cells, is_total, query_metrics, typed_view
 from civicstats.plans import series
 from civicstats.plans.series import ORG_MONTH, ORG_YEAR, monthly_rows, statistics, yearly_rows
-from civicstats.sources.model import SemanticModel, read_model
+from civicstats.sources.concurrency import for_each
+from civicstats.sources.model import SemanticModel, read_model, text_table
 from civicstats.sources.scratch import materialize
 from civicstats.sources.store import Store
 from civicstats.sources.tables import read_table
@@ -46,14 +48,14 @@ def semantic_layer_build(spark: SparkSession, data_dir: str, *, store_dir: str |
     cells = fact_cells(rows, model.of_kind("fact")).withColumn("cell_state", cell_state(F.col("cell")))
     labels = ["org_code", "series", *LABEL_SLOTS, "fact"]
 
-    tables = {"rejected_cells": cells.where(F.col("cell_state") == "rejected").select(*labels, "cell")}
+    tables = {"rejected_cells": lambda: cells.where(F.col("cell_state") == "rejected").select(*labels, "cell")}
     listing = []
     for position, name in enumerate(modelled, 1):
         table = f"typed_{quote(name, safe='')}"
-        tables[table] = typed_view(rows.where(F.col("folder") == position), model, name)
+        tables[table] = partial(typed_view, rows.where(f"folder = {position}"), model, name)
         listing.append({"series": name, "table": table, "description": model.table_description(name)})
-    listing = constant(listing, "array<struct<series: string, table: string, description: string>>")
-    store.replace_all({**tables, "typed_tables": spark.tvf.inline(listing)})
+    tables["typed_tables"] = partial(text_table, spark, listing, "series", "table", "description")
+    for_each(spark, tables, lambda name: store.replace(name, tables[name]()))
     return cells.select(*labels, "fact_value", "cell_state", is_total(model.of_kind("dimension")).alias("is_total"))
 
 

@@ -6,7 +6,9 @@ LEFT JOIN (
     SELECT table_id, list(column_name ORDER BY ordinal_position) AS names FROM catalog_columns GROUP BY ALL
 ) USING (table_id)
 LEFT JOIN (
-    SELECT table_id, list({'column_key': column_key, 'column_comment': coalesce(column_comment, '')} ORDER BY column_key) AS by_key
+    SELECT table_id,
+           list({'column_key': column_key, 'column_comment': coalesce(column_comment, '')}
+                ORDER BY column_key) AS by_key
     FROM (FROM $keyed_columns QUALIFY ordinal_position = max(ordinal_position) OVER (PARTITION BY table_id, column_key))
     GROUP BY ALL
 ) USING (table_id)

@@ -13,7 +13,8 @@ FROM $documentable_objects AS object
 LEFT JOIN (SELECT table_id, true AS has_gap FROM $undocumented_objects) USING (table_id)
 LEFT JOIN (FROM $readable_replies WHERE is_latest) USING (table_id)
 LEFT JOIN (
-    SELECT table_id, count(*) AS filled FROM columns JOIN proposals USING (table_id, column_key) WHERE is_blank GROUP BY ALL
+    SELECT table_id, count(*) AS filled
+    FROM columns JOIN proposals USING (table_id, column_key) WHERE is_blank GROUP BY ALL
 ) USING (table_id)
 LEFT JOIN (
     SELECT table_id, sum(entries) AS invented FROM proposals ANTI JOIN columns USING (table_id, column_key) GROUP BY ALL

@@ -1,5 +1,8 @@
 -- Each file's latest upload, with its text if it is a text file in valid UTF-8.
-SELECT *, CASE WHEN extension NOT IN ('md', 'txt') THEN 'UNSUPPORTED' WHEN full_text IS NULL THEN 'ERROR' ELSE 'OK' END AS status
+SELECT *,
+       CASE WHEN extension NOT IN ('md', 'txt') THEN 'UNSUPPORTED'
+            WHEN full_text IS NULL THEN 'ERROR'
+            ELSE 'OK' END AS status
 FROM (
     SELECT *, count(*) OVER same_file AS uploads,
            lower(regexp_extract(file_path, '[.]([A-Za-z0-9]+)$', 1)) AS extension,

@@ -1,8 +1,5 @@
 -- Every question with a usable embedding against every searchable chunk of its organisation.
-WITH questions AS MATERIALIZED (
-    SELECT DISTINCT ON (question_id) * FROM user_questions
-    WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64 AND list_max([abs(x) FOR x IN embedding]) > 0
-), chunks AS MATERIALIZED $searchable_chunks
+WITH questions AS MATERIALIZED $searchable_questions, chunks AS MATERIALIZED $searchable_chunks
 SELECT question_id, coalesce(max_results, 5) AS wanted, file_filter, max_chunk_index,
        chunk_id, file_name, chunk_index, chunk_text,
        list_cosine_similarity(questions.embedding::DOUBLE[], chunks.embedding::DOUBLE[]) AS score

@@ -14,6 +14,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 partitions Spark otherwise reports only an average block size, which hides skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A job of many small steps, or a stream that repeats them, outgrows the default of 100 compiled classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a writer per series open at once, a write that is partitioned by series needs no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

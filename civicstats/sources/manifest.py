@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from civicstats.functions.json_text import is_json_object, parse_object
 from civicstats.functions.text import strip
-from civicstats.operators.joins import broadcast_if_small
+from civicstats.operators.joins import lookup
 
 LISTING_SCHEMA = """
     result struct<results: array<struct<
@@ -65,12 +65,12 @@ def with_table_names(resources: DataFrame, name_map: DataFrame) -> DataFrame:
     base = strip(F.regexp_replace("resource_name", r"(?i)\.csv\z", ""))
     code = F.upper(F.regexp_substr(base, F.lit(r"\A[A-Za-z0-9]+(?=_)")))
     keyed = resources.withColumn("_code", code).withColumn("name_key", F.coalesce("_code", base))
-    mapping = broadcast_if_small(name_map.select("name_key", F.col("table_name").alias("_mapped")))
+    mapping = name_map.select("name_key", F.col("table_name").alias("_mapped"))
 
     identifier = F.regexp_replace(F.upper("package_name"), "[^A-Z0-9_]", "_").substr(1, MAX_PACKAGE_TABLE_NAME)
     from_package = F.regexp_replace(F.rtrim(identifier, F.lit("_")), r"\A(?=[0-9])", "T_")
     rule = F.when(F.col("_code").isNotNull(), "code").when(F.col("_mapped").isNotNull(), "name").otherwise("package")
-    return keyed.join(mapping, "name_key", "left").select(
+    return lookup(keyed, mapping, "name_key", costly=True).select(
         *resources.columns, rule.alias("name_rule"), F.coalesce("_mapped", "_code", from_package).alias("table_name")
     )
 

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from civicstats.functions.json_text import constant
 from civicstats.sources.tables import read_table
 
 MAX_ENTRIES = 10_000
@@ -75,3 +76,9 @@ def read_model(spark: SparkSession, data_dir: str) -> SemanticModel:
     if len(rows) > MAX_ENTRIES:
         raise ValueError(f"The semantic model has more than {MAX_ENTRIES} entries; split it by subject.")
     return SemanticModel(tuple(Entry(**row.asDict()) for row in rows))
+
+
+def text_table(spark: SparkSession, records: list[dict], *columns: str) -> DataFrame:
+    """Texts taken from the model as a table. It may be broadcast, since the model's size was checked."""
+    fields = ", ".join(f"{column}: string" for column in columns)
+    return spark.tvf.inline(constant(records, f"array<struct<{fields}>>"))

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicstats.operators.joins import lookup
@@ -32,7 +32,10 @@ FILE_FACTS = [*FILE_ID, "header", "row_count", "content_hash"]
 
 
 class RawTables:
-    """The raw tables of a store, each named by its values of the ``key`` columns."""
+    """The raw tables of a store, each named by its values of the ``key`` columns.
+
+    A store keeps to one key, and to one of :meth:`publish` and :meth:`publish_newest`.
+    """
 
     def __init__(self, store: Store, key: Sequence[str], encodings: Sequence[str] = ENCODINGS):
         self.store = store
@@ -61,14 +64,14 @@ class RawTables:
         self.store.append(FILES, rows.where(is_header).select(*FILE_ID, "file.*").join(counts, "fetch_id"))
         return self.store.read(FILES)
 
-    def publish(self, tables: DataFrame, revision: Column | None = None) -> None:
-        """Point tables at loaded files and leave all others as they are.
+    def publish(self, tables: DataFrame) -> None:
+        """Point tables at loaded files, one file each, and leave all others as they are."""
+        revision = F.lit(self.store.next_number(DIRECTORY)).cast("long").alias("revision")
+        self._directory.merge(tables.select(*self.key, *FILE_FACTS, revision), folded=True)
 
-        Of all the entries a table was ever given, the one with the highest ``revision`` counts. By
-        default that is the one published last.
-        """
-        revision = F.lit(self.store.next_number(DIRECTORY)) if revision is None else revision
-        self._directory.merge(tables.select(*self.key, *FILE_FACTS, revision.cast("long").alias("revision")))
+    def publish_newest(self, candidates: DataFrame) -> None:
+        """Offer loaded files to tables. Each keeps the highest ``fetch_id`` it was ever offered, in any order."""
+        self._directory.merge(candidates.select(*self.key, *FILE_FACTS, F.col("fetch_id").alias("revision")))
 
     def directory(self) -> DataFrame:
         """One row per table: its key and the ``FILE_FACTS`` of the file it holds."""

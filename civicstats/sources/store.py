@@ -13,17 +13,15 @@ import json
 import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from civicstats.sources.concurrency import for_each
 from civicstats.sources.scratch import scratch_path
 
 MARKER = "_committed.json"
-CONCURRENT_WRITES = 8
 MAX_APPENDS = 16
 
 _FOLDER_NAME = re.compile(r"(\d+)-(replace|append)-(\w*)-[0-9a-f]+")
@@ -57,13 +55,8 @@ class Store:
         return self._write(name, rows, "replace", live[-1].tag if live else "", partition_by, file_format)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Replace several independent tables side by side, so that small ones do not leave cores idle."""
-        with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-            writes = {
-                name: pool.submit(inheritable_thread_target(self.spark)(self.replace), name, rows)
-                for name, rows in tables.items()
-            }
-        return {name: write.result() for name, write in writes.items()}
+        """Replace several independent tables side by side."""
+        return for_each(self.spark, tables, lambda name: self.replace(name, tables[name]))
 
     def append(self, name: str, rows: DataFrame, *, tag: str = "") -> DataFrame:
         """Add rows and return them as read back.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from civicstats.plans.ingest import load_responses, publish_newest
+from civicstats.plans.ingest import load_responses
 from civicstats.sources.raw_tables import RawTables
 from civicstats.sources.store import Store
 from civicstats.streaming.runner import BATCH_BYTES, start_stream
@@ -34,6 +34,6 @@ def start_portal_ingest(
 
     def load(responses: DataFrame, tag: str) -> None:
         loaded = load_responses(tables, responses.where(F.col("redirect_to").isNull()))
-        publish_newest(tables, store.append("response_log", loaded, tag=tag))
+        tables.publish_newest(store.append("response_log", loaded, tag=tag).where(F.col("failure").isNull()))
 
     return start_stream(store, data_dir, "portal_downloads", load, interval, batch_bytes)

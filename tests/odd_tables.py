@@ -77,7 +77,10 @@ def write_odd_tables(folder: Path, seed: int = 0) -> str:
         "semantic_model": _semantic_model(),
         "portal_pages": pages,
         "portal_downloads": downloads,
-        "table_name_map": [{"name_key": "A100", "table_name": "A100_RIDERS"}, {"name_key": "駐輪場", "table_name": "PARKS"}],
+        "table_name_map": [
+            {"name_key": "A100", "table_name": "A100_RIDERS"},
+            {"name_key": "駐輪場", "table_name": "PARKS"},
+        ],
         "catalog_tables": catalog_tables,
         "catalog_columns": catalog_columns,
         "description_replies": replies,
@@ -124,11 +127,9 @@ def _stat_rows(random: Random) -> list[dict]:
                 "loaded_at": random.choice([datetime(2019, 12, 31), datetime(2020, 1, 1), datetime(2022, 5, 5)]),
             }
         )
-    constant = [("population", "2020-01", "5"), ("population", "2020-02", "5"), ("tram", "2020-01", "1"), ("tram", "2020-02", "2")]
-    rows += [
-        {"org_code": "flat", "series": series, "stat_year": "2020", "stat_month": month, "member1": "総数", "value1": value}
-        for series, month, value in constant
-    ]
+    for month in (1, 2):
+        flat = {"org_code": "flat", "stat_year": "2020", "stat_month": f"2020-0{month}", "member1": "総数"}
+        rows += [{**flat, "series": "population", "value1": "5"}, {**flat, "series": "tram", "value1": str(month)}]
     return rows + random.sample(rows, 300)
 
 
@@ -156,7 +157,9 @@ def _semantic_model() -> list[dict]:
             synonyms=["", None, "男女"],
             description="It's \"sex\".",
         ),
-        entry("population.people", "fact", "population", "value1", data_type="int", synonyms=["人口"], source_name="Name"),
+        entry(
+            "population.people", "fact", "population", "value1", data_type="int", synonyms=["人口"], source_name="Name"
+        ),
         entry("population.twin", "fact", "population", "value1", default_agg="avg", description="loses to people"),
         entry("tram.ticket", "dimension", "tram", "member1", members=[], total_member="総数"),
         entry("tram.unused", "dimension", "tram", "member2", members=["x"]),
@@ -166,7 +169,9 @@ def _semantic_model() -> list[dict]:
         entry("vitals.kind", "dimension", "vitals", "member1", members=["出生", "死亡"]),
         entry("vitals.sex", "dimension", "vitals", "member2", total_member="総数"),
         entry("vitals.people", "fact", "vitals", "value1", data_type="int"),
-        entry("zoo.mean", "fact", "zoo", "value3", data_type="float", default_agg="avg", synonyms=["zoo", "Zoo", "利用者"]),
+        entry(
+            "zoo.mean", "fact", "zoo", "value3", data_type="float", default_agg="avg", synonyms=["zoo", "Zoo", "利用者"]
+        ),
         entry("zoo.year", "fact", "zoo", "stat_year", data_type="int"),
         entry("odd.amount", "fact", "Odd series/1", "value2", description="amount"),
         entry("stray", "fact", None, "value1", synonyms=["😀"]),
@@ -206,13 +211,15 @@ def _portal(random: Random) -> tuple[list[dict], list[dict]]:
     answer(f"{HOST}/moved", 200, b"old\n1\n")
     answer(f"{HOST}/moved", 301, None, f"{HOST}/hop0")
 
-    names = [None, "", "a100_月次.CSV", " A100_x.csv", "B200_x.csv", "2024_list.csv", "駐輪場 .csv", "駐輪場.csv ", "A100", "_x.csv"]
+    names = [None, "", "a100_月次.CSV", " A100_x.csv", "B200_x.csv", "2024_list.csv"]
+    names += ["駐輪場 .csv", "駐輪場.csv ", "A100", "_x.csv"]
     packages = [None, "", "一覧", "123_open-data", "x" * 29 + "-y", "a😀b"]
     resources = [
         {"id": str(number), "name": random.choice(names), "format": random.choice(["CSV", "csv"]), "url": url}
         for number, url in enumerate([*dict.fromkeys(urls), f" {HOST}/hop0\n", f"{HOST}/hop0"])
     ]
-    resources += [{"format": kind, "url": f"{HOST}/hop0"} for kind in ("XLSX", " CSV", "CSV\n", None, "Csv")] + [None, {}]
+    resources += [{"format": kind, "url": f"{HOST}/hop0"} for kind in ("XLSX", " CSV", "CSV\n", None, "Csv")]
+    resources += [None, {}]
     random.shuffle(resources)
     bodies = [None, "", "[]", "null", "<html></html>", '{"success": false}', '{"result": {"results": []}}']
     for start in range(0, len(resources), 12):
@@ -253,27 +260,32 @@ def _catalog(random: Random) -> tuple[list[dict], list[dict], list[dict]]:
 
     def reply() -> str | None:
         def entries(count: int) -> list:
-            made = [{"name": random.choice([*names, "É", "name", "ghost", None]), "description": random.choice(texts)} for _ in range(count)]
+            proposed = [*names, "É", "name", "ghost", None]
+            made = [{"name": random.choice(proposed), "description": random.choice(texts)} for _ in range(count)]
             return made + random.choice([[], [], [None], [{}]])
 
         whole = json.dumps({"TABLE": entries(random.randrange(3)), "COLUMNS": entries(random.randrange(9))})
         broken = [None, "Sorry.", whole[:-1], whole + " Done!", f"[{whole}]", "{}", "null", '{"COLUMNS": "none"}']
         return whole if random.random() < 0.75 else random.choice(broken)
 
-    return tables, columns, [{"reply_id": number, "table_id": random.randrange(98), "reply": reply()} for number in range(220)]
+    replies = [{"reply_id": number, "table_id": random.randrange(98), "reply": reply()} for number in range(220)]
+    return tables, columns, replies
 
 
 def _texts(random: Random) -> list[str]:
-    parts = ["# 見出し\n", "\n\n## Part\n", "文です。", "A sentence. ", "word ", "\r\n", "😀", "e\N{COMBINING ACUTE ACCENT}", WIDE_SPACE]
+    parts = ["# 見出し\n", "\n\n## Part\n", "文です。", "A sentence. ", "word ", "\r\n"]
+    parts += ["😀", "e\N{COMBINING ACUTE ACCENT}", WIDE_SPACE]
     mixed = ["".join(random.choices(parts, [random.random() ** 3 for _ in parts], k=700)) for _ in range(8)]
     sized = ["x" * size for size in (1, 30, 31, 450, 500, 501, 950, 951, 1_000)]
-    return [*mixed, *sized, "", " \n" * 400, "😀" * 981, "a" * 440 + " " * 600 + "b" * 40, " " * 300 + "y" * 500 + "\n" * 9]
+    spaced = ["a" * 440 + " " * 600 + "b" * 40, " " * 300 + "y" * 500 + "\n" * 9]
+    return [*mixed, *sized, "", " \n" * 400, "😀" * 981, *spaced]
 
 
 def _uploads(random: Random) -> list[dict]:
     contents = [text.encode() for text in _texts(random)]
-    contents += [BYTE_ORDER_MARK * 2 + b"z" * 40, BYTE_ORDER_MARK, b"ok \xff" * 20, b"\xed\xa0\x80" * 20, b"%PDF-1.4 broken"]
-    files = [(f"folder {number}/文書.v2.{random.choice(['md', 'TXT'])}", content) for number, content in enumerate(contents)]
+    contents += [BYTE_ORDER_MARK * 2 + b"z" * 40, BYTE_ORDER_MARK]
+    contents += [b"ok \xff" * 20, b"\xed\xa0\x80" * 20, b"%PDF-1.4 broken"]
+    files = [(f"folder {n}/文書.v2.{random.choice(['md', 'TXT'])}", content) for n, content in enumerate(contents)]
     paths = ["a.md", "A.md", "a.txt", "a.pdf", "_b.PDF", ".md", "md", "../c.md", "d.md\n", "e.docx", "f:*?[.txt"]
     files += [(random.choice(paths), random.choice(contents)) for _ in range(60)]
     return [

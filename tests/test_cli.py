@@ -7,7 +7,8 @@ from tests.support import tuples
 
 def test_a_job_runs_with_its_options_and_writes_its_result(spark, sample_dir, tmp_path):
     cli.main(["dash_waste", sample_dir, "--start", "2018", "--end", "2019", "--output", str(tmp_path / "result")])
-    assert tuples(spark.read.parquet(str(tmp_path / "result"))) == tuples(dash_waste(spark, sample_dir, start=2018, end=2019))
+    written = spark.read.parquet(str(tmp_path / "result"))
+    assert tuples(written) == tuples(dash_waste(spark, sample_dir, start=2018, end=2019))
 
 
 def test_the_help_lists_every_job(capsys):

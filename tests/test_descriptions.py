@@ -8,7 +8,7 @@ from civicstats.plain_sql import duckdb_sql
 from civicstats.plans import catalog
 from civicstats.sources.spark_catalog import apply_comments, store_database
 from tests.brute_force import SPACES
-from tests.support import read_rows, rows_of, run_sql, tuples, write_table
+from tests.support import read_rows, run_sql, tuples, write_table
 
 
 @pytest.fixture
@@ -40,7 +40,12 @@ def test_supplied_models_fill_only_the_gaps_and_may_fail(spark, small_catalog, s
             store_dir=store.root,
         )
 
-    expected = [(1, "skipped", 0, 0, 0, "kept"), (2, "ok", 0, 2, 1, "kept"), (3, "error", 0, 0, 0, None), (4, "ok", 1, 0, 1, "表")]
+    expected = [
+        (1, "skipped", 0, 0, 0, "kept"),
+        (2, "ok", 0, 2, 1, "kept"),
+        (3, "error", 0, 0, 0, None),
+        (4, "ok", 1, 0, 1, "表"),
+    ]
     assert tuples(run()) == expected == tuples(run())
     assert tuples(store.read("comments").where("table_id = 2"), "ordinal_position", "comment") == [
         (0, "kept"),
@@ -49,7 +54,8 @@ def test_supplied_models_fill_only_the_gaps_and_may_fail(spark, small_catalog, s
         (3, "about C"),
     ]
     assert tuples(store.read("description_replies").dropna(subset="reply"), "table_id") == [(2,), (4,)]
-    assert tuples(store.read("description_report"), "table_id", "level") == [(2, "warning"), (3, "error"), (4, "warning")]
+    report = tuples(store.read("description_report"), "table_id", "level")
+    assert report == [(2, "warning"), (3, "error"), (4, "warning")]
 
 
 def test_overwriting_stores_the_translated_proposals(spark, odd_dir, store):
@@ -91,7 +97,8 @@ def test_drafts_cover_exactly_the_objects_with_gaps(spark, data_dir, store):
 
 def test_a_describer_can_neither_invent_nor_lose_a_column(spark, small_catalog):
     reply = json.dumps({"COLUMNS": [{"name": "b", "description": "about b"}, {"name": "ghost", "description": "boo"}]})
-    drafts = catalog.generate_descriptions(spark, small_catalog, describer=descriptions.model_describer(lambda _: reply))
+    describer = descriptions.model_describer(lambda _: reply)
+    drafts = catalog.generate_descriptions(spark, small_catalog, describer=describer)
     found = dict(tuples(drafts.where("table_id = 2"), "target_name", "description"))
     assert found == {"b": "about b", **{name: f"{name} is not described yet." for name in ("GAPS", "a", "c")}}
 
@@ -117,22 +124,33 @@ def test_model_comments_are_read_back_from_the_catalog(spark, data_dir, store):
     rows = read_rows(data_dir, "stat_rows")
     columns = ["org_code", "stat_year", "stat_month", "member1", "member2", "value1", "value2", "value3"]
     expected = []
-    for series in {entry["series"] for entry in entries if entry["entry_kind"] == "table"} & {row["series"] for row in rows}:
+    modelled = {entry["series"] for entry in entries if entry["entry_kind"] == "table"}
+    for series in modelled & {row["series"] for row in rows}:
         own = [entry for entry in entries if entry["series"] == series]
         for position, column in enumerate([None, *columns]):
             kinds = ("dimension", "fact") if column else ("table",)
-            texts = [entry["description"] for entry in own if entry["entry_kind"] in kinds and column in (None, entry["slot"])]
-            expected.append((series, position, column, texts and texts[0] or None))
+            fitting = [entry for entry in own if entry["entry_kind"] in kinds and column in (None, entry["slot"])]
+            text = fitting[0]["description"] if fitting else None
+            expected.append((series, position, column, text or None))
     assert tuples(catalog.catalog_comments_apply(spark, data_dir, store_dir=store.root)) == sorted(expected)
     saved = tuples(spark.table(f"{store_database(store)}.population"))
     assert saved == tuples(spark.read.parquet(f"{data_dir}/stat_rows.parquet").where("series = 'population'"), *columns)
 
 
+def test_saving_the_series_again_replaces_their_rows(spark, tmp_path, store):
+    write_table(tmp_path, "semantic_model", [{"entry_name": "zoo", "entry_kind": "table", "series": "zoo"}])
+    for value in ("old", "new"):
+        folder = write_table(tmp_path, "stat_rows", [{"series": "zoo", "value1": value}])
+        catalog.catalog_comments_apply(spark, folder, store_dir=store.root)
+        assert tuples(spark.table(f"{store_database(store)}.zoo"), "value1") == [(value,)]
+
+
 def test_a_refused_comment_stops_no_other(spark, store):
     database = store_database(store)
     spark.range(1).write.saveAsTable(f"{database}.numbers")
     comments = [("missing", None, "x"), ("numbers", "missing", "x"), ("numbers", "id", "it's")]
-    assert tuples(apply_comments(spark, database, comments), "table_name", "level") == [("missing", "error"), ("numbers", "warning")]
+    problems = apply_comments(spark, database, comments)
+    assert tuples(problems, "table_name", "level") == [("missing", "error"), ("numbers", "warning")]
     assert spark.catalog.listColumns(f"{database}.numbers")[0].description == "it's"
 
 
@@ -148,7 +166,7 @@ def test_documenting_a_database_of_the_spark_catalog(spark, store):
     assert "最小は0、最大は2。" in spark.catalog.listColumns(f"{database}.`2024`")[1].description
     assert spark.catalog.listColumns(f"{database}.unused")[0].description == "kept"
 
-    again = rows_of(catalog.document_database(spark, database))
-    assert {row["table_name"]: row["status"] for row in again} == {"2024": "skipped", "unused": "skipped", "years": "ok"}
+    again = catalog.document_database(spark, database)
+    assert dict(tuples(again, "table_name", "status")) == {"2024": "skipped", "unused": "skipped", "years": "ok"}
     catalog.document_database(spark, database, overwrite=True)
     assert spark.catalog.listColumns(f"{database}.unused")[0].description == "Column a holds a value as published."

@@ -1,6 +1,8 @@
 import zlib
+from collections import defaultdict
 from pathlib import Path
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,7 +11,8 @@ from pyspark.sql import functions as F
 
 from civicstats.functions.guarded import guarded_text_udf
 from civicstats.functions.splitting import fixed_windows, piece_bounds
-from civicstats.operators.documents import TEXT_EXTRACTORS, chunk_table
+from civicstats.operators.documents import TEXT_EXTRACTORS, UPLOAD, chunk_table
+from civicstats.operators.embedding import bigram_embedder
 from civicstats.plain_sql import duckdb_sql
 from civicstats.plans import documents
 from civicstats.sources.spark_catalog import store_database
@@ -19,7 +22,10 @@ from tests.brute_force import check_pieces
 from tests.support import assert_same_rows, read_rows, rows_of, run_sql, tuples, write_table
 
 FRAGMENTS = ["x", "語", "😀", " ", "\n", "\r\n", "\n\n", "\n# ", "#", "。", ". ", "\t", "\N{IDEOGRAPHIC SPACE}"]
-texts = st.lists(st.builds(str.__mul__, st.sampled_from(FRAGMENTS), st.sampled_from([1, 1, 2, 7, 19, 39, 60]))).map("".join)
+BREAKS = [("\n## ", "\n\n"), ("\n\n", "\n"), ("\n", ". "), (". ", " "), ("。", "、")]
+
+repeats = st.builds(str.__mul__, st.sampled_from(FRAGMENTS), st.sampled_from([1, 1, 2, 7, 19, 39, 60]))
+texts = st.lists(repeats).map("".join)
 
 
 def pieces(text, *sizes):
@@ -46,7 +52,7 @@ def test_a_text_without_breaks_is_cut_into_overlapping_windows():
     assert [len(piece) for piece in pieces("x" * 1_000)] == [500, 500, 100]
 
 
-@pytest.mark.parametrize(("better", "worse"), [("\n## ", "\n\n"), ("\n\n", "\n"), ("\n", ". "), (". ", " "), ("。", "、")])
+@pytest.mark.parametrize(("better", "worse"), BREAKS)
 def test_the_stronger_break_is_preferred(better, worse):
     text = "a" * 200 + better + "b" * 200 + worse + "c" * 200
     assert pieces(text)[0] == "a" * 200 + better.strip("\n# ")
@@ -64,7 +70,7 @@ def test_stored_texts_are_rechunked(spark, data_dir):
 
 def test_chunks_are_numbered_before_the_short_ones_are_dropped(spark):
     text = "|".join(["a" * 31, " " + "b" * 30 + " ", *[""] * 9_998, "c" * 31])
-    parsed = spark.createDataFrame([("A", "f.md", 1, "f", text)], ["org_code", "file_path", "upload_id", "file_name", "full_text"])
+    parsed = spark.createDataFrame([("A", "f.md", 1, "f", text)], [*UPLOAD, "file_name", "full_text"])
     assert tuples(chunk_table(parsed, lambda text: F.split(text, r"\|")), "chunk_id") == [("f_0000",), ("f_10000",)]
 
 
@@ -79,7 +85,8 @@ def test_text_extraction(spark, data_dir, store):
     assert tuples(documents.document_text_extract(spark, data_dir, store_dir=store.root)) == first
     table = f"{store_database(store)}.parsed_documents"
     assert spark.table(table).count() == len(first)
-    assert spark.catalog.getTable(table).description and all(column.description for column in spark.catalog.listColumns(table))
+    assert spark.catalog.getTable(table).description
+    assert all(column.description for column in spark.catalog.listColumns(table))
 
 
 def test_the_index_holds_every_long_enough_piece(spark, data_dir, store):
@@ -101,7 +108,8 @@ def test_the_index_holds_every_long_enough_piece(spark, data_dir, store):
 
 def test_a_rebuild_extracts_only_what_it_has_no_text_for(spark, tmp_path, store):
     # The contents are made up; "broken.pdf" is deliberately not decodable.
-    files = [(1, "kept.md", b"k" * 40), (2, "edited.md", b"e" * 900), (3, "good.pdf", b"p" * 40), (4, "broken.pdf", b"\xff")]
+    files = [(1, "kept.md", b"k" * 40), (2, "edited.md", b"e" * 900)]
+    files += [(3, "good.pdf", b"p" * 40), (4, "broken.pdf", b"\xff")]
     documents.document_search_build(spark, write_uploads(tmp_path, *files), store_dir=store.root)
     shouting = guarded_text_udf(lambda content: content.decode().upper())
     rebuilt = documents.document_search_build(
@@ -121,10 +129,33 @@ def test_a_rebuild_extracts_only_what_it_has_no_text_for(spark, tmp_path, store)
     assert tuples(store.read("document_index"), "embedding") == [([35.0],), ([40.0],), ([40.0],)]
 
 
+def test_searching_the_built_index_finds_the_nearest_chunks(spark, data_dir, store):
+    found = tuples(documents.document_search(spark, data_dir, store_dir=store.root), "question_id", "hit_rank", "score")
+    index = defaultdict(list)
+    for org, vector in tuples(store.read("document_index"), "org_code", "embedding"):
+        index[org] += [vector] if any(vector) else []
+    questions = read_table(spark, data_dir, "user_questions").dropDuplicates(["question_id"]).fillna(5, ["max_results"])
+    questions = questions.withColumn("vector", bigram_embedder()(F.col("question")))
+    expected = []
+    for question_id, org, limit, vector in tuples(questions, "question_id", "org_code", "max_results", "vector"):
+        scores = sorted(np.array(index[org]) @ vector, reverse=True) if index[org] and any(vector) else []
+        expected += [(question_id, rank, score) for rank, score in enumerate(scores, 1) if rank <= limit]
+    assert expected and np.allclose(found, expected, atol=1e-6)
+
+
+def test_a_question_is_answered_from_a_pdf(spark, tmp_path):
+    page = b"BT /F1 9 Tf (Nursery places will double within the next five years.) Tj ET"
+    write_uploads(tmp_path, (1, "plan.pdf", pdf(page)), (2, "roads.md", b"Two bridges and a road are due for repair."))
+    # The question is made up for the test.
+    question = {"question_id": 1, "question": "nursery places", "max_results": 1}
+    hits = documents.document_search(spark, write_table(tmp_path, "user_questions", [question]))
+    assert tuples(hits, "file_path", "chunk_id") == [("plan.pdf", "plan_0000")]
+
+
 def test_staged_files_stay_inside_the_stage_and_a_lost_one_is_noticed(spark, tmp_path, store):
     uploads = read_table(spark, write_uploads(tmp_path, (1, "../../x.MD", b"text")), "staged_documents")
     folder, manifest = land_files(store, uploads)
-    assert [path.read_bytes() for path in Path(folder).rglob("*.md")] == [b"text"]
+    assert [path.read_bytes() for path in Path(folder.removeprefix("file:")).rglob("*.md")] == [b"text"]
     with pytest.raises(PySparkException, match="Missing from the stage"):
         list_staged(folder, manifest.withColumn("staged_name", F.lit("0/2.md")), ["md"]).collect()
 
@@ -136,15 +167,16 @@ def test_pdf_layout_becomes_markdown(spark, tmp_path):
     cells = [(50, 700, "Ward"), (200, 700, "Visits"), (50, 670, "North"), (200, 670, "1|2")]
     second = b"BT /F1 14 Tf 50 800 Td (Figures) Tj /F1 10 Tf 0 -30 Td <436166e9> Tj 0 -30 Td (Another paragraph.) Tj "
     second += b" ".join(b"1 0 0 1 %d %d Tm (%s) Tj" % (x, y, text.encode()) for x, y, text in reversed(cells)) + b" ET"
-    files = [(1, "report.PDF", pdf(first, zlib.compress(second))), (2, "scan.pdf", pdf(b"image")), (3, "bad.pdf", pdf(b"BT Tf"))]
-    folder = write_uploads(tmp_path, *files, (4, "note.md", b"not a PDF"))
+    files = [(1, "report.PDF", pdf(first, zlib.compress(second))), (2, "scan.pdf", pdf(b"image"))]
+    folder = write_uploads(tmp_path, *files, (3, "bad.pdf", pdf(b"BT Tf")), (4, "note.md", b"not a PDF"))
 
     markdown = (
         "# Annual report\n\nThe first line (of two) is here\nand the second follows.\n\n## Figures\n\nCafé\n\n"
         "Another paragraph.\n\n| Ward | Visits |\n|---|---|\n| North | 1\\|2 |"
     )
     found = tuples(documents.pdf_layout_extract(spark, folder).drop("org_code", "file_path"))
-    assert found == [(1, 2, 2, 3, 1, markdown, "OK"), (2, 0, 0, 0, 0, None, "NO_TEXT"), (3, 0, 0, 0, 0, None, "NO_TEXT")]
+    nothing = (0, 0, 0, 0, None, "NO_TEXT")
+    assert found == [(1, 2, 2, 3, 1, markdown, "OK"), (2, *nothing), (3, *nothing)]
     recognised = documents.pdf_layout_extract(spark, folder, ocr=lambda content: [(1, 0.0, 0.0, 10.0, "seen")])
     assert tuples(recognised, "upload_id", "markdown") == [(1, markdown), (2, "seen"), (3, "seen")]
 

@@ -47,7 +47,8 @@ def test_only_one_whole_object_is_a_json_object(spark):
         except (TypeError, ValueError):
             return False
 
-    values = ["{}", ' {"a": [1, {"b": null}]}\n', '{"a":1,"a":2}', "{} x", "{}}", "{}]", "{},{}", "{}{}", '{"a":', "[{}]"]
+    values = ["{}", ' {"a": [1, {"b": null}]}\n', '{"a":1,"a":2}', "{} x", "{}}", "{}]", "{},{}", "{}{}"]
+    values += ['{"a":', "[{}]"]
     values += ["{'a':1}", '{"a":NaN}', '{"a":"\n"}', '{"a":"\\q"}', '{"a":1,}', '{"a":01}', "null", "3", "", None]
     assert evaluate(spark, values, json_text.is_json_object("x")) == [(is_object(value),) for value in values]
 

@@ -5,13 +5,14 @@ from urllib.parse import parse_qs, urlsplit
 import pytest
 
 from civicstats.plain_sql import duckdb_sql
-from civicstats.plans import full_run, ingest
+from civicstats.plans import full_run, ingest, reports
 from civicstats.sources.http import HttpFetcher, Response
 from civicstats.sources.manifest import listed_resources
 from civicstats.sources.raw_tables import RawTables
+from civicstats.sources.tables import read_table
 from tests.brute_force import SPACES, CsvFile, latest
 from tests.odd_tables import HOST
-from tests.support import assert_same_rows, read_rows, rows_of, run_sql, tuples, write_table
+from tests.support import assert_same_rows, executed_plan, read_rows, rows_of, run_sql, tuples, write_table
 
 POSITION = ("page_id", "package_pos", "resource_pos")
 
@@ -20,7 +21,8 @@ def listed_files(data_dir):
     """Each CSV resource in listing order, with its table name and the file its url leads to, if it has one."""
     answers = latest(read_rows(data_dir, "portal_downloads"), "fetch_id", "url")
     resources = latest(run_sql(duckdb_sql("manifest_resources"), data_dir), "page_id", *POSITION)
-    for position, named in sorted(latest(run_sql(duckdb_sql("resource_table_names"), data_dir), "page_id", *POSITION).items()):
+    names = latest(run_sql(duckdb_sql("resource_table_names"), data_dir), "page_id", *POSITION)
+    for position, named in sorted(names.items()):
         url = (resources[position]["resource_url"] or "").strip(SPACES)
         answer = answers.get((url,))
         for _ in range(30):
@@ -47,13 +49,16 @@ def test_ingest_catalog_and_tables(spark, data_dir, store):
     catalog = ingest.portal_ingest(spark, data_dir, store_dir=store.root)
     expected, kept = [], {}
     for resource, file in listed_files(data_dir):
-        status = "NOT_RUN" if not file else "ERROR" if file.status == "OK" and not resource["table_name"] else file.status
+        status = file.status if file else "NOT_RUN"
+        if status == "OK" and not resource["table_name"]:
+            status = "ERROR"
         copied = {name: "" if resource[name] is None else resource[name] for name in catalog.columns[:-3]}
         expected.append({**copied, "ingest_status": status, "row_count": len(file.rows) if status == "OK" else 0})
         if status == "OK":
             kept[resource["org_code"], resource["table_name"]] = file
     assert_same_rows(rows_of(catalog.drop("ingest_message")), expected)
-    assert all(0 < len(message) <= 500 for (message,) in tuples(catalog.where("ingest_status = 'ERROR'"), "ingest_message"))
+    errors = tuples(catalog.where("ingest_status = 'ERROR'"), "ingest_message")
+    assert all(0 < len(message) <= 500 for (message,) in errors)
 
     tables = RawTables(store, ingest.TABLE_KEY)
     stored = [(*name, row_no, file.header, cells) for name, file in kept.items() for row_no, cells in file.rows.items()]
@@ -130,6 +135,19 @@ def test_a_stopped_load_leaves_the_old_tables_and_can_be_restarted(spark, tmp_pa
         tables.read("A", "Z")
 
 
+def test_the_reports_run_on_freshly_ingested_files(spark, sample_dir, tmp_path):
+    tram = "乗車人数【人】,備考,総数/定期/定期外,年度\n70,,総数,2020\n30,x,定期,2020\n5,,総数,2020\n".encode("cp932")
+    folder = write_portal(tmp_path, ["S201_.csv", "S999_.csv"], [(0, tram), (1, tram)])
+    for table in ("semantic_model", "table_name_map"):
+        write_table(tmp_path, table, read_rows(sample_dir, table))
+    rows = ingest.portal_series_rows(spark, folder)
+    assert rows.dtypes == read_table(spark, sample_dir, "stat_rows").dtypes and rows.count() == 3
+    rows.write.partitionBy("series").parquet(f"{folder}/stat_rows.parquet")
+    report = reports.tram_annual(spark, folder)
+    assert "series" in executed_plan(report).partition("PartitionFilters: [")[2].partition("]")[0]
+    assert tuples(report) == [("A", "2020", 75, None)]
+
+
 def test_unreadable_pages_are_set_aside(spark, odd_dir, store):
     ingest.manifest_resources(spark, odd_dir, store_dir=store.root)
     reasons = Counter(reason for (reason,) in tuples(store.read("unreadable_pages"), "reason"))
@@ -197,5 +215,6 @@ def test_a_full_run_resumes_after_its_last_finished_stage(spark, sample_dir, sto
 
 
 def test_a_full_run_can_describe_from_the_rows(spark, odd_dir):
-    summary = tuples(full_run.portal_full_run(spark, odd_dir, use_data=True), "described_columns", "row_count", "table_comment")
+    run = full_run.portal_full_run(spark, odd_dir, use_data=True)
+    summary = tuples(run, "described_columns", "row_count", "table_comment")
     assert summary and all(comment.startswith(f"{columns}列、{rows}行の表。") for columns, rows, comment in summary)

@@ -30,7 +30,8 @@ def test_every_question_is_routed_by_its_text_alone(spark, data_dir):
 
 
 def test_routing_is_accurate_on_later_questions_without_seeing_their_labels(spark, sample_dir, tmp_path, store):
-    routed = dict(tuples(questions.question_tool_routing(spark, sample_dir, store_dir=store.root), "question_id", "predicted_tool"))
+    result = questions.question_tool_routing(spark, sample_dir, store_dir=store.root)
+    routed = dict(tuples(result, "question_id", "predicted_tool"))
     later = [question for question in asked(sample_dir) if is_labelled(question) and question["asked_at"] >= CUTOFF]
     accuracy = sum(routed[question["question_id"]] == question["tool_label"] for question in later) / len(later)
     assert accuracy >= 0.85
@@ -57,16 +58,17 @@ def test_answers_come_from_the_organisations_own_figures_and_documents(spark, sa
     texts = ["２０１９年の路面電車の利用者は？", "路面電車の利用者の推移", "保育所の計画", "2019年の人口", None]
     write_table(tmp_path, "user_questions", [{"question_id": n, "question": text} for n, text in enumerate(texts)])
     write_table(tmp_path, "semantic_model", read_rows(sample_dir, "semantic_model"))
-    figures = [("A", "tram", year, "05", ticket, riders) for year in range(2018, 2022) for ticket, riders in (("総数", year), ("定期", 1))]
-    figures += [("A", "airport", 2019, "05", "乗客", 9), ("B", "tram", 2019, "05", "総数", 7)]
-    figures += [("A", "population", 2019, "05", "総数", 100), ("A", "population", 2019, "06", "総数", 110)]
-    rows = [
-        {"org_code": org, "series": series, "stat_year": str(year), "stat_month": f"{year}-{month}", "member1": label, "value1": str(value)}
-        for org, series, year, month, label, value in figures
+    figures = [("A", "tram", str(year), f"{year}-05", "総数", str(year)) for year in range(2018, 2022)] + [
+        ("A", "tram", "2019", "2019-05", "定期", "1"),
+        ("A", "airport", "2019", "2019-05", "乗客", "9"),
+        ("B", "tram", "2019", "2019-05", "総数", "7"),
+        ("A", "population", "2019", "2019-05", "総数", "100"),
+        ("A", "population", "2019", "2019-06", "総数", "110"),
     ]
-    write_table(tmp_path, "stat_rows", rows)
-    chunks = [("A", "保育所を増やす。"), ("A", "道路を直す。"), ("B", "保育所の計画")]
-    rows = [{"change_id": n, "org_code": org, "chunk_id": f"c{n}", "chunk_text": text} for n, (org, text) in enumerate(chunks)]
+    names = ("org_code", "series", "stat_year", "stat_month", "member1", "value1")
+    write_table(tmp_path, "stat_rows", [dict(zip(names, figure)) for figure in figures])
+    chunks = [(0, "A", "c0", "保育所を増やす。"), (1, "A", "c1", "道路を直す。"), (2, "B", "c2", "保育所の計画")]
+    rows = [dict(zip(("change_id", "org_code", "chunk_id", "chunk_text"), chunk)) for chunk in chunks]
     answers = questions.answer_questions(spark, write_table(tmp_path, "chunk_changes", rows))
     assert tuples(answers, "question_id", "kind", "source", "amount") == [
         (0, "figure", "tram.riders", 2019.0),

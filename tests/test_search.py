@@ -19,13 +19,17 @@ def unit(vectors):
 
 
 def searchable(data_dir):
-    return {(row["org_code"], row["chunk_id"]): unit(row["embedding"]) for row in run_sql(duckdb_sql("searchable_chunks"), data_dir)}
+    chunks = run_sql(duckdb_sql("searchable_chunks"), data_dir)
+    return {(row["org_code"], row["chunk_id"]): unit(row["embedding"]) for row in chunks}
 
 
 def write_vectors(folder, chunks, questions=()):
-    write_table(folder, "user_questions", [{"question_id": n, "embedding": list(vector)} for n, vector in enumerate(questions)])
-    fields = {"file_name": "f", "chunk_index": 0, "chunk_text": "text"}
-    rows = [{"change_id": n, "chunk_id": str(n), "embedding": list(vector), **fields} for n, vector in enumerate(chunks)]
+    rows = [{"question_id": n, "embedding": list(vector)} for n, vector in enumerate(questions)]
+    write_table(folder, "user_questions", rows)
+    rows = [
+        {"change_id": n, "chunk_id": str(n), "chunk_text": "text", "embedding": list(vector)}
+        for n, vector in enumerate(chunks)
+    ]
     return write_table(folder, "chunk_changes", rows)
 
 
@@ -47,8 +51,8 @@ def test_a_refresh_embeds_only_new_texts_and_survives_a_stop(spark, tmp_path, st
     before = [("kept", "a", 0), ("moved", "b", 0), ("edited", "c", 0), ("removed", "d", 0)]
     after = [("moved", "b", 1), ("edited", "C", 0), ("removed", None, 0), ("added", "e", 0)]
     changes = [
-        {"change_id": n, "chunk_id": name, "chunk_text": text, "chunk_index": index, "changed_at": datetime(2024, 5 + n, 1)}
-        for n, (name, text, index) in enumerate(before + after)
+        {"change_id": n, "chunk_id": name, "chunk_text": text, "chunk_index": index, "changed_at": datetime(2024, n, 1)}
+        for n, (name, text, index) in enumerate(before + after, 5)
     ]
 
     def refresh(changes, run):
@@ -75,14 +79,16 @@ def test_a_refresh_embeds_only_new_texts_and_survives_a_stop(spark, tmp_path, st
 
 
 def test_text_vectors_are_unit_length_and_reproducible(spark, data_dir, store):
-    chunks = {(row["org_code"], row["chunk_id"]): row["chunk_text"] for row in run_sql(duckdb_sql("current_chunks"), data_dir)}
+    current = run_sql(duckdb_sql("current_chunks"), data_dir)
+    chunks = {(row["org_code"], row["chunk_id"]): row["chunk_text"] for row in current}
     found = tuples(search.chunk_text_embed(spark, data_dir, store_dir=store.root))
     assert [row[:2] for row in found] == sorted(chunks)
     texts = spark.createDataFrame([(text,) for text in set(chunks.values())], "text string")
     later = dict(tuples(texts.withColumn("vector", bigram_embedder(store.read("bigram_frequencies"))(F.col("text")))))
     for *key, vector in found:
         text = chunks[tuple(key)]
-        assert np.linalg.norm(vector) == pytest.approx(sum(letter not in SPACES for letter in text) >= 2 and 1 or 0, abs=1e-5)
+        has_bigram = sum(letter not in SPACES for letter in text) >= 2
+        assert np.linalg.norm(vector) == pytest.approx(float(has_bigram), abs=1e-5)
         assert vector == later[text]
 
 
@@ -124,8 +130,8 @@ def test_cells_of_few_repeated_or_shapeless_vectors(spark, tmp_path, store, dist
 def check_recall(spark, data_dir, k):
     chunks = searchable(data_dir)
     matrix = np.array(list(chunks.values()))
-    usable = duckdb_sql("searchable_chunks").rpartition("WHERE")[2]
-    questions = {row["question_id"]: unit(row["embedding"]) for row in run_sql(f"FROM user_questions WHERE {usable}", data_dir)}
+    usable = run_sql(duckdb_sql("searchable_questions"), data_dir)
+    questions = {row["question_id"]: unit(row["embedding"]) for row in usable}
     found, good = defaultdict(list), []
     for question, *hit in tuples(search.chunk_search_approx(spark, data_dir, k=k)):
         found[question].append(hit)

@@ -33,8 +33,21 @@ def test_the_change_reaches_across_gaps_and_beyond_the_limit(spark, tmp_path):
     months = [("2020-01", 100), ("2020-02", 103), ("2020-04", 101)]
     folder = write_series(tmp_path, *(("population", 2020, month, "総数", people) for month, people in months))
     changes = [("2020-01", None), ("2020-02", 3), ("2020-04", -2)]
-    assert tuples(comparisons.population_vitals(spark, folder), "stat_month", "population_change") == changes
-    assert tuples(comparisons.population_vitals(spark, folder, months=2), "stat_month", "population_change") == changes[1:]
+    for limit in (24, 2):
+        report = comparisons.population_vitals(spark, folder, months=limit)
+        assert tuples(report, "stat_month", "population_change") == changes[-limit:]
+
+
+def test_a_constant_population_has_no_correlation_however_it_is_partitioned(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [
+        {"org_code": str(org), "series": series, "stat_month": f"{year}-01", "member1": "総数", "value1": str(value)}
+        for org in range(60)
+        for year in range(1900, 2000)
+        for series, value in (("population", 738_865 + 7 * org), ("tram", year))
+    ]
+    report = comparisons.population_tram_correlation(spark, write_table(tmp_path, "stat_rows", rows))
+    assert tuples(report, "correlation") == [(None,)] * 60
 
 
 def test_a_partial_year_and_a_month_of_the_previous_fiscal_year(spark, tmp_path):
@@ -85,7 +98,8 @@ def test_the_semantic_layer_has_typed_and_commented_tables(spark, sample_dir, od
     assert "乗車人数" in tram.schema["riders"].metadata["comment"]
     assert store.read("typed_tables").dropna().count() == 14
     rejected = f"SELECT org_code, fact, cell FROM ({duckdb_sql('fact_cells')}) WHERE cell_state = 'rejected'"
-    assert_same_rows(rows_of(store.read("rejected_cells").select("org_code", "fact", "cell")), run_sql(rejected, sample_dir))
+    set_aside = store.read("rejected_cells").select("org_code", "fact", "cell")
+    assert_same_rows(rows_of(set_aside), run_sql(rejected, sample_dir))
 
 
 def test_a_refresh_replaces_every_dashboard_dataset(spark, data_dir, store):
@@ -118,4 +132,5 @@ def test_sketched_profiles_stay_within_their_error(spark, data_dir):
         assert abs(row["approx_distinct"] - len(set(cells))) <= max(2, 0.05 * len(set(cells)))
         for share, value in ((0.5, row["median_value"]), (0.95, row["p95_value"])):
             assert value in values
-            assert bisect_left(values, value) / len(values) - 0.01 <= share <= bisect_right(values, value) / len(values) + 0.01
+            assert bisect_left(values, value) / len(values) <= share + 0.01
+            assert bisect_right(values, value) / len(values) >= share - 0.01

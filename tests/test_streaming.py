@@ -77,13 +77,14 @@ def test_document_index(interrupted, odd_dir, store, stop):
     assert_same_rows(rows_of(index), run_sql(duckdb_sql("document_chunks_fixed"), odd_dir))
 
 
-@pytest.mark.parametrize("stop", ["raw_files", "response_log"])
+@pytest.mark.parametrize("stop", ["raw_files", "response_log", "raw_tables"])
 def test_portal_ingest(interrupted, odd_dir, store, stop):
     expected = list(current_tables(odd_dir))
     assert tuples(interrupted(portal.portal_ingest_stream, "portal_downloads", stop)) == expected
     stored = dict(tuples(RawTables(store, ["url"]).rows().groupBy("url").count()))
     assert stored == {url: rows for url, *_, rows in expected if rows}
-    assert {("HTTP status 404",), ("no answer",), ("a header is repeated",)} <= set(tuples(store.read("response_log"), "failure"))
+    reasons = {reason for (reason,) in tuples(store.read("response_log"), "failure")}
+    assert {"HTTP status 404", "no answer", "a header is repeated"} <= reasons
 
 
 def test_portal_ingest_of_the_sample(spark, sample_dir):
@@ -92,7 +93,8 @@ def test_portal_ingest_of_the_sample(spark, sample_dir):
 
 def test_a_running_stream_picks_up_later_uploads(spark, tmp_path, store):
     def upload(number, content):
-        return write_table(tmp_path, "staged_documents", [{"upload_id": number, "file_path": "a.md", "content": content}], number)
+        row = {"upload_id": number, "file_path": "a.md", "content": content}
+        return write_table(tmp_path, "staged_documents", [row], number)
 
     query = indexes.start_document_index(store, upload(1, b"x" * 900), lag="1 second")
     try:
