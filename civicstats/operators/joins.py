@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicstats.operators.partitioning import input_bytes
@@ -31,7 +31,7 @@ def lookup(
     The key columns must have the same types on both sides.
     """
     key = [key] if isinstance(key, str) else list(key)
-    small = SMALL_INPUT_FACTOR * rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    small = SMALL_INPUT_FACTOR * broadcast_threshold(rows.sparkSession)
     if input_bytes(table) <= small or input_bytes(rows) <= small:
         return rows.join(table, key, how)
     rows = materialize(rows, "lookup") if costly else rows
@@ -57,6 +57,11 @@ def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> Data
     return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
 
 
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The size in bytes up to which Spark broadcasts a join side of its own accord; negative if it never does."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def _bucket(key: list[str]) -> Column:
     return F.pmod(F.xxhash64(*key), F.lit(KEY_BUCKETS)).cast("int")
 

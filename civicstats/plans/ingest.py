@@ -2,7 +2,8 @@
 
 By default the ``portal_downloads`` table of recorded responses stands in for the network. A ``fetcher``
 replaces it: a function from a DataFrame of ``url`` to one of responses with ``url``, ``http_status``,
-``redirect_to`` and ``content``, such as :class:`civicstats.sources.http.HttpFetcher`.
+``redirect_to`` and ``content``, such as :class:`civicstats.sources.http.HttpFetcher`. Its responses are
+kept in the store, and later jobs on that store use them without downloading again.
 """
 
 from __future__ import annotations
@@ -202,10 +203,8 @@ def portal_series_rows(
     """
     store, model = Store(spark, store_dir), read_model(spark, data_dir)
     portal_ingest(spark, data_dir, fetcher=fetcher, store_dir=store.root)
-    fields = model.by_series("dimension", "fact")
-    headers = {name: {entry.slot: entry.source_name for entry in entries} for name, entries in fields.items()}
     layouts = {
-        table: [{"series": name, "wanted": [headers.get(name, {}).get(slot) for slot in SLOTS]} for name in names]
+        table: [{"series": name, "wanted": [model.header(name, slot) for slot in SLOTS]} for name in names]
         for table, names in model.series_by_table().items()
     }
     layout = constant(layouts, "map<string, array<struct<series: string, wanted: array<string>>>>")[F.col("table_name")]
@@ -247,13 +246,12 @@ def _named_resources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _responses(store: Store, data_dir: str, urls: DataFrame, fetcher: Fetcher | None) -> DataFrame:
-    """The recorded responses. Those of a fetcher are stored first, so that no later step downloads again."""
-    if fetcher is None:
-        return read_table(store.spark, data_dir, "portal_downloads")
-    last_id = store.read("downloads").agg(F.max("fetch_id")).first()[0] if store.has("downloads") else None
-    fetch_id = F.monotonically_increasing_id() + (last_id or 0) + 1
-    store.append("downloads", fetcher(urls).withColumns({"fetch_id": fetch_id, "fetched_at": F.localtimestamp()}))
-    return store.read("downloads")
+    """The responses to work from: those that fetchers have added to the store, or else the recorded ones."""
+    if fetcher is not None:
+        last_id = store.read("downloads").agg(F.max("fetch_id")).first()[0] if store.has("downloads") else None
+        fetch_id = F.monotonically_increasing_id() + (last_id or 0) + 1
+        store.append("downloads", fetcher(urls).withColumns({"fetch_id": fetch_id, "fetched_at": F.localtimestamp()}))
+    return store.read("downloads") if store.has("downloads") else read_table(store.spark, data_dir, "portal_downloads")
 
 
 def _reached(responses: DataFrame, resolved: DataFrame) -> DataFrame:

@@ -18,8 +18,9 @@ from civicstats.operators.embedding import Embedder, bigram_embedder, bigram_fre
 from civicstats.operators.joins import lookup
 from civicstats.operators.nearest import best_matches, bigram_scorer, cosine_scorer, tile_grid
 from civicstats.operators.ranking import first_rows, latest_per_key
+from civicstats.sources.merged import MergedTable
 from civicstats.sources.scratch import materialize
-from civicstats.sources.store import MergedTable, Store
+from civicstats.sources.store import Store
 from civicstats.sources.tables import read_table
 
 __all__ = [
@@ -165,16 +166,11 @@ def chunk_search_approx(
     return approximate_matches(questions, _chunk_vectors(changes), CHUNK_KEY, limit, recall, k)
 
 
-def chunk_states(changes: DataFrame) -> DataFrame:
-    """Each chunk's latest change, removals included."""
-    return latest_per_key(changes, CHUNK_KEY, "change_id")
-
-
 def current_chunks(changes: DataFrame) -> DataFrame:
     """The chunks that exist after all the changes."""
     # Noted before the shuffle, so that a query which does not need the texts does not move them.
-    states = chunk_states(changes.withColumn("is_present", F.col("chunk_text").isNotNull()))
-    return states.where("is_present").drop("is_present")
+    changes = changes.withColumn("is_present", F.col("chunk_text").isNotNull())
+    return latest_per_key(changes, CHUNK_KEY, "change_id").where("is_present").drop("is_present")
 
 
 def distinct_questions(questions: DataFrame) -> DataFrame:
@@ -235,7 +231,7 @@ def refresh_index(store: Store, chunks: DataFrame, embedder: Embedder) -> DataFr
 
 
 def _text_index(store: Store) -> MergedTable:
-    return MergedTable(store, "text_index", lambda entries: latest_per_key(entries, CHUNK_KEY, "revision"))
+    return MergedTable.of_latest(store, "text_index", CHUNK_KEY, "revision")
 
 
 def _index_entries(store: Store, chunks: DataFrame, vector: Column) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from civicstats.functions.json_text import constant
 from civicstats.functions.periods import is_month, is_year
+from civicstats.functions.text import quoted
 from civicstats.operators.joins import lookup
 from civicstats.operators.measures import LABEL_SLOTS, SLOTS, roll_up, side_by_side
 from civicstats.operators.semantic import MEMBER_SLOTS, cell_state, fact_cells, is_total, query_metrics, typed_view
@@ -59,6 +60,20 @@ def semantic_layer_build(spark: SparkSession, data_dir: str, *, store_dir: str |
     return cells.select(*labels, "fact_value", "cell_state", is_total(model.of_kind("dimension")).alias("is_total"))
 
 
+def create_published_views(spark: SparkSession, data_dir: str, org_code: str) -> list[str]:
+    """Offer one organisation's series to SQL as temporary views, and return their names.
+
+    The views have the warehouse table names and the original headers, with every cell as text, so that
+    SQL written for the loaded tables runs on them.
+    """
+    model = read_model(spark, data_dir)
+    rows = read_table(spark, data_dir, "stat_rows").where(F.col("org_code") == org_code)
+    for table, (name, *_) in model.series_by_table().items():
+        columns = [F.col(slot).alias(header) for slot in SLOTS if (header := model.header(name, slot))]
+        rows.where(F.col("series") == name).select(columns).createOrReplaceTempView(quoted(table))
+    return list(model.series_by_table())
+
+
 def facts_default_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every modelled fact per year and pair of labels, summed or averaged as the model declares."""
     rows = read_table(spark, data_dir, "stat_rows").where(is_year())

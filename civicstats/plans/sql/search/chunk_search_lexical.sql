@@ -5,7 +5,8 @@ WITH asked AS (
            sqrt(sum(count(*) * count(*)) OVER (PARTITION BY org_code, chunk_id)) AS size
     FROM (
         SELECT org_code, chunk_id, file_name, unnest([wording[i:i + 1] FOR i IN range(1, length(wording))]) AS bigram
-        FROM (SELECT *, regexp_replace(lower(chunk_text), '[\t-\r\x{85}\p{Z}]', '', 'g') AS wording FROM $current_chunks)
+        FROM (SELECT *, regexp_replace(lower(chunk_text), '[\t-\r\x{85}\p{Z}]', '', 'g') AS wording
+              FROM $current_chunks)
     )
     GROUP BY org_code, chunk_id, file_name, bigram
 )

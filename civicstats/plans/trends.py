@@ -9,7 +9,8 @@ from civicstats.functions.numbers import as_exact
 from civicstats.functions.periods import is_month, month_number
 from civicstats.operators.measures import LABEL_SLOTS, VALUE_SLOTS
 from civicstats.plans.series import LINE, MONTHS_PER_YEAR, statistics
-from civicstats.sources.store import MergedTable, Store
+from civicstats.sources.merged import MergedTable
+from civicstats.sources.store import Store
 from civicstats.sources.tables import read_table
 
 __all__ = ["series_period_change", "series_trend", "series_corrections_upsert"]
@@ -57,7 +58,7 @@ def series_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_rows(store: Store) -> MergedTable:
     """The stored table of one current row per key, with the time at which the key was first loaded."""
-    return MergedTable(store, "current_rows", _newest_rows)
+    return MergedTable(store, "current_rows", ROW_KEY, _newest_rows)
 
 
 def merge_rows(store: Store, rows: DataFrame) -> None:

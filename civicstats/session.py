@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when the next step then needs a shuffle of its own.
@@ -18,6 +19,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # With a writer per series open at once, a write that is partitioned by series needs no sort.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # No job adds classes of its own, and a class loader per session slows the compiling of generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

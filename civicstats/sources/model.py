@@ -61,6 +61,11 @@ class SemanticModel:
         """What the model says of a series as a whole."""
         return next((entry.description for entry in self.of_kind("table") if entry.series == series), None)
 
+    def header(self, series: str, slot: str) -> str | None:
+        """The header under which a series publishes the column that the model keeps in ``slot``."""
+        fields = self.of_kind("dimension", "fact")
+        return next((entry.source_name for entry in fields if (entry.series, entry.slot) == (series, slot)), None)
+
     def series_by_table(self) -> dict[str, list[str]]:
         """For each warehouse table that the model names, the series it holds."""
         held: dict[str, set[str]] = {}

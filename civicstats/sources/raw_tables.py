@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from civicstats.operators.joins import lookup
 from civicstats.operators.partitioning import spread
-from civicstats.operators.ranking import latest_per_key
 from civicstats.sources.csv_files import ENCODINGS, parse_files, repaired_rows
-from civicstats.sources.store import MergedTable, Store
+from civicstats.sources.merged import MergedTable
+from civicstats.sources.store import Store
 
 ROWS, FILES, DIRECTORY = "raw_rows", "raw_files", "raw_tables"
 FILE_ID = ["fetch_id", "load_no"]
@@ -41,7 +41,7 @@ class RawTables:
         self.store = store
         self.key = list(key)
         self.encodings = encodings
-        self._directory = MergedTable(store, DIRECTORY, lambda entries: latest_per_key(entries, key, "revision"))
+        self._directory = MergedTable.of_latest(store, DIRECTORY, key, "revision")
 
     def load(self, responses: DataFrame, mentioning: Sequence[str] = ()) -> DataFrame:
         """Parse and store the responses that are not stored yet, and return all of ``raw_files``.

@@ -12,9 +12,9 @@ from civicstats.functions.splitting import fixed_windows
 from civicstats.operators.documents import FILE_KEY, TEXT_EXTRACTORS, Extractor, chunk_table, extract_text
 from civicstats.operators.embedding import Embedder, bigram_embedder
 from civicstats.operators.joins import lookup
-from civicstats.operators.ranking import latest_per_key
-from civicstats.plans.search import ATTRIBUTES, CHUNK_KEY, chunk_states
-from civicstats.sources.store import MergedTable, Store
+from civicstats.plans.search import ATTRIBUTES, CHUNK_KEY
+from civicstats.sources.merged import MergedTable
+from civicstats.sources.store import Store
 from civicstats.streaming.runner import BATCH_BYTES, start_stream
 
 __all__ = ["document_index_stream", "search_index_stream"]
@@ -95,11 +95,11 @@ def search_index(store: Store) -> DataFrame:
 
 def _chunk_states(store: Store) -> MergedTable:
     # Removals stay in the table, so that an older change that comes late cannot bring a chunk back.
-    return MergedTable(store, "chunk_states", chunk_states)
+    return MergedTable.of_latest(store, "chunk_states", CHUNK_KEY, "change_id")
 
 
 def _indexed_files(store: Store) -> MergedTable:
-    return MergedTable(store, FILES, lambda files: latest_per_key(files, FILE_KEY, "upload_id"))
+    return MergedTable.of_latest(store, FILES, FILE_KEY, "upload_id")
 
 
 def _of_current_uploads(store: Store, name: str) -> DataFrame:

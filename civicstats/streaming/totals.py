@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from civicstats.functions.numbers import as_real
 from civicstats.functions.periods import is_year
-from civicstats.sources.store import MergedTable, Store
+from civicstats.sources.merged import MergedTable
+from civicstats.sources.store import Store
 from civicstats.streaming.runner import BATCH_BYTES, start_stream
 
 __all__ = ["yearly_totals_stream"]
@@ -40,7 +41,7 @@ def start_yearly_totals(
 
 def yearly_totals(store: Store) -> MergedTable:
     """The stored sums."""
-    return MergedTable(store, "yearly_totals", _add_up)
+    return MergedTable(store, "yearly_totals", TOTAL_KEY, _add_up)
 
 
 def _add_up(partial: DataFrame) -> DataFrame:

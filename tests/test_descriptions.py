@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from civicstats.operators import descriptions
 from civicstats.plain_sql import duckdb_sql
-from civicstats.plans import catalog
+from civicstats.plans import catalog, live_catalog
 from civicstats.sources.spark_catalog import apply_comments, store_database
 from tests.brute_force import SPACES
 from tests.support import read_rows, run_sql, tuples, write_table
@@ -132,7 +132,7 @@ def test_model_comments_are_read_back_from_the_catalog(spark, data_dir, store):
             fitting = [entry for entry in own if entry["entry_kind"] in kinds and column in (None, entry["slot"])]
             text = fitting[0]["description"] if fitting else None
             expected.append((series, position, column, text or None))
-    assert tuples(catalog.catalog_comments_apply(spark, data_dir, store_dir=store.root)) == sorted(expected)
+    assert tuples(live_catalog.catalog_comments_apply(spark, data_dir, store_dir=store.root)) == sorted(expected)
     saved = tuples(spark.table(f"{store_database(store)}.population"))
     assert saved == tuples(spark.read.parquet(f"{data_dir}/stat_rows.parquet").where("series = 'population'"), *columns)
 
@@ -141,7 +141,7 @@ def test_saving_the_series_again_replaces_their_rows(spark, tmp_path, store):
     write_table(tmp_path, "semantic_model", [{"entry_name": "zoo", "entry_kind": "table", "series": "zoo"}])
     for value in ("old", "new"):
         folder = write_table(tmp_path, "stat_rows", [{"series": "zoo", "value1": value}])
-        catalog.catalog_comments_apply(spark, folder, store_dir=store.root)
+        live_catalog.catalog_comments_apply(spark, folder, store_dir=store.root)
         assert tuples(spark.table(f"{store_database(store)}.zoo"), "value1") == [(value,)]
 
 
@@ -159,14 +159,14 @@ def test_documenting_a_database_of_the_spark_catalog(spark, store):
     spark.sql(f"CREATE TABLE {database}.`2024` USING parquet AS SELECT '2020' AS `年度`, id AS `人数【人】` FROM range(3)")
     spark.sql(f"CREATE TABLE {database}.unused (a STRING COMMENT 'kept', b STRING) USING parquet")
     spark.sql(f"CREATE VIEW {database}.years AS SELECT `年度` FROM {database}.`2024`")
-    outcomes = catalog.document_database(spark, database, use_data=True)
+    outcomes = live_catalog.document_database(spark, database, use_data=True)
     counts = ("table_name", "tbl_updated", "cols_updated", "refused")
     assert tuples(outcomes, *counts) == [("2024", 1, 2, 0), ("unused", 1, 1, 0), ("years", 1, 1, 1)]
     assert spark.catalog.getTable(f"{database}.years").description.startswith("1列、3行の表。")
     assert "最小は0、最大は2。" in spark.catalog.listColumns(f"{database}.`2024`")[1].description
     assert spark.catalog.listColumns(f"{database}.unused")[0].description == "kept"
 
-    again = catalog.document_database(spark, database)
+    again = live_catalog.document_database(spark, database)
     assert dict(tuples(again, "table_name", "status")) == {"2024": "skipped", "unused": "skipped", "years": "ok"}
-    catalog.document_database(spark, database, overwrite=True)
+    live_catalog.document_database(spark, database, overwrite=True)
     assert spark.catalog.listColumns(f"{database}.unused")[0].description == "Column a holds a value as published."

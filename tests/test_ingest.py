@@ -1,12 +1,16 @@
+import email
+import io
 import json
 from collections import Counter, defaultdict
 from urllib.parse import parse_qs, urlsplit
+from urllib.request import HTTPSHandler
+from urllib.response import addinfourl
 
 import pytest
 
 from civicstats.plain_sql import duckdb_sql
 from civicstats.plans import full_run, ingest, reports
-from civicstats.sources.http import HttpFetcher, Response
+from civicstats.sources.http import HttpFetcher, Response, http_get
 from civicstats.sources.manifest import listed_resources
 from civicstats.sources.raw_tables import RawTables
 from civicstats.sources.tables import read_table
@@ -174,10 +178,20 @@ def test_fetching_through_a_supplied_transport(spark, tmp_path, store):
         ("http_error", 0, None),
     ]
     assert tuples(store.read("fetched_files"), "final_url", "content") == [(f"{HOST}/file", b"a\n1\n")]
-    ingest.portal_ingest(spark, folder, fetcher=fetcher, store_dir=store.root)
+    ingest.portal_ingest(spark, folder, store_dir=store.root)
     assert tuples(RawTables(store, ingest.TABLE_KEY).read("A", "T0")) == [("1",)]
 
 
+@pytest.mark.parametrize(("status", "redirect_to"), [(200, None), (302, f"{HOST}/next"), (404, None)])
+def test_a_request_reports_its_status_and_does_not_follow_a_redirect(monkeypatch, status, redirect_to):
+    def answer(handler, request):
+        headers = email.message_from_string("Location: /next")
+        return addinfourl(io.BytesIO(request.full_url.encode()), headers, request.full_url, status)
+
+    monkeypatch.setattr(HTTPSHandler, "https_open", answer)
+    assert http_get(f"{HOST}/表 1.csv", 1) == (status, redirect_to, f"{HOST}/%E8%A1%A8%201.csv".encode())
+
+
 def test_a_live_listing_reads_every_page(spark):
     def get(url, timeout):
         query = {name: values[0] for name, values in parse_qs(urlsplit(url).query).items()}

@@ -102,6 +102,15 @@ def test_the_semantic_layer_has_typed_and_commented_tables(spark, sample_dir, od
     assert_same_rows(rows_of(set_aside), run_sql(rejected, sample_dir))
 
 
+def test_sql_for_the_loaded_tables_runs_on_the_published_views(spark, tmp_path, sample_dir, configure):
+    configure({"spark.sql.ansi.doubleQuotedIdentifiers": "true"})
+    write_table(tmp_path, "semantic_model", read_rows(sample_dir, "semantic_model"))
+    folder = write_series(tmp_path, ("tram", 2020, "2020-05", "総数", 100), ("tram", 2020, "2020-05", "定期", 40))
+    assert len(semantic.create_published_views(spark, folder, "A")) == 14
+    query = """SELECT "月次", "乗車人数【人】"::INT FROM S201_TRAM_USE WHERE "総数/定期/定期外" <> '総数'"""
+    assert tuples(spark.sql(query)) == [("2020-05", 40)]
+
+
 def test_a_refresh_replaces_every_dashboard_dataset(spark, data_dir, store):
     narrow = dashboard.dashboard_refresh(spark, data_dir, start=2020, end=2020, store_dir=store.root)
     assert set(tuples(narrow, "stat_year")) == {("2020",)}

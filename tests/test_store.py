@@ -5,8 +5,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from civicstats.sources import scratch
-from civicstats.sources.store import MAX_APPENDS, MergedTable, Store
-from tests.support import tuples
+from civicstats.sources.merged import MergedTable
+from civicstats.sources.store import MAX_APPENDS, Store
+from tests.support import executed_plan, tuples
+
+
+@pytest.fixture
+def sums(store):
+    return MergedTable(store, "sums", ["key"], lambda rows: rows.groupBy("key").agg(F.sum("amount").alias("amount")))
 
 
 def test_a_table_is_its_last_replacement_and_the_appends_after_it(spark, store):
@@ -32,8 +38,7 @@ def test_a_missing_table(store):
         store.read("nothing")
 
 
-def test_replayed_batches_count_once_also_across_a_compaction(spark, store):
-    sums = MergedTable(store, "sums", lambda rows: rows.groupBy("key").agg(F.sum("amount").alias("amount")))
+def test_replayed_batches_count_once_also_across_a_compaction(spark, store, sums):
     batch = spark.range(1, numPartitions=1).select(F.lit("k").alias("key"), F.lit(1).alias("amount"))
     for number in range(MAX_APPENDS + 2):
         sums.merge(batch, tag=f"batch{number}")
@@ -42,6 +47,15 @@ def test_replayed_batches_count_once_also_across_a_compaction(spark, store):
     assert len(store.live_folders("sums")) == 2
 
 
+def test_a_small_change_is_folded_only_with_the_keys_it_touches(spark, sums):
+    rows = spark.range(50_000).select(F.nullif("id", F.lit(0)).alias("key"), F.lit(1).alias("amount"))
+    sums.merge(rows)
+    sums.merge(spark.createDataFrame([(None, 1), (7, 2), (-1, 5)], "key long, amount int"))
+    current = sums.read()
+    assert "LeftAnti" in executed_plan(current)
+    assert tuples(current.where("amount > 1")) == [(None, 2), (-1, 5), (7, 3)] and current.count() == 50_001
+
+
 def test_scratch_space_is_the_folder_that_the_session_names(spark):
     folder = spark.conf.get("spark.checkpoint.dir")
     assert Store(spark).root.startswith(f"file:{folder}")

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from civicstats.plain_sql import duckdb_sql
 from civicstats.sources import store as store_module
+from civicstats.sources.merged import MergedTable
 from civicstats.sources.raw_tables import RawTables
 from civicstats.streaming import indexes, portal, totals
 from tests.brute_force import CsvFile
@@ -50,14 +51,14 @@ def test_yearly_totals(interrupted, odd_dir):
 
 
 def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, odd_dir, store, monkeypatch):
-    merge = store_module.MergedTable.merge
+    merge = MergedTable.merge
 
     def merge_and_die(*arguments, **options):
         merge(*arguments, **options)
         raise RuntimeError("stopped midway")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(store_module.MergedTable, "merge", merge_and_die)
+        patch.setattr(MergedTable, "merge", merge_and_die)
         totals.yearly_totals_stream(spark, odd_dir, store_dir=store.root)
     result = totals.yearly_totals_stream(spark, odd_dir, store_dir=store.root)
     assert_same_rows(rows_of(result), run_sql(duckdb_sql("yearly_totals_stream"), odd_dir))
