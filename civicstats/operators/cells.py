@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicstats.functions.scoring import SCORE_DECIMALS, cosine_scorer, in_steps
 from civicstats.functions.vectors import as_lists, unit_rows
-from civicstats.operators.nearest import SCORE_DECIMALS, SCORES_PER_STEP, best_matches, cosine_scorer, tile_grid
+from civicstats.operators.nearest import best_matches, tile_grid
 from civicstats.operators.ranking import first_rows
 from civicstats.sources.scratch import materialize
 
@@ -107,7 +108,7 @@ def _nearest(points: np.ndarray, anchors: np.ndarray, n: int = 1) -> np.ndarray:
     """The positions of each point's ``n`` nearest anchors, in no order."""
     half_squares = (anchors**2).sum(axis=1) / 2
     nearest = []
-    for step in np.array_split(points, math.ceil(len(points) * len(anchors) / SCORES_PER_STEP)):
+    for step in in_steps(points, len(anchors)):
         remoteness = half_squares - step @ anchors.T
         nearest.append(remoteness.argmin(axis=1)[:, None] if n == 1 else remoteness.argpartition(n - 1)[:, :n])
     return np.concatenate(nearest).astype(np.int32)

@@ -9,29 +9,21 @@ question's tiles are then merged. The result is exact.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from civicstats.functions.vectors import bigram_codes, unit_rows
+from civicstats.functions.scoring import NO_MATCH, Scorer, best_of_rows
 from civicstats.operators.joins import broadcast_if_small
-from civicstats.operators.partitioning import repartition_for_compute
-
-# Given the chunks' ``features``, a function from some questions' ``features`` to a matrix of scores.
-Scorer = Callable[[pa.ChunkedArray], Callable[[pa.ChunkedArray], np.ndarray]]
+from civicstats.operators.partitioning import task_count
 
 MIN_BLOCK_ROWS = 2_000
-MAX_BLOCK_ROWS = 30_000
-SCORES_PER_STEP = 2_000_000
-# Scores are ranked at this many decimals, so that rounding noise does not decide between equal chunks.
-SCORE_DECIMALS = 9
-SCORE_SCALE = 10**SCORE_DECIMALS
-NO_MATCH = -np.inf
+MAX_BLOCK_ROWS = 50_000
 
 
 def tile_grid(question_groups: DataFrame, chunk_groups: DataFrame) -> DataFrame:
@@ -64,100 +56,55 @@ def best_matches(
     Questions with a ``max_chunk_index`` match only chunks whose ``chunk_index`` is at most that.
     Adds ``hit_rank`` and ``score``.
     """
-    group, hit = grid.drop("question_blocks", "chunk_blocks").columns, list(hit)
-    questions = _into_tiles(questions, grid, group, "question_block", ["question_id"], "chunk_block")
-    chunks = _into_tiles(chunks, grid, group, "chunk_block", hit, "question_block")
+    hit = list(hit)
     schema = StructType([*questions.select("question_id", "max_results").schema, *chunks.select(hit).schema])
     schema = schema.add("score", "double").add("rounded", "long").toNullable()
     arrow_schema = to_arrow_schema(schema)
 
     def search_tile(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        if not (len(asked) and len(offered)):
-            return arrow_schema.empty_table()
         offered = offered.sort_by([(name, "ascending") for name in hit])
-        question, chunk, score, rounded = _search(asked, offered, scorer)
+        found = list(_search(asked, offered, scorer)) if len(asked) and len(offered) else []
+        if not found:
+            return arrow_schema.empty_table()
+        question, chunk, score, rounded = map(np.concatenate, zip(*found))
         columns = asked.select(["question_id", "max_results"]).take(question).columns
         return pa.table([*columns, *offered.select(hit).take(chunk).columns, score, rounded], schema=arrow_schema)
 
-    tile = [*group, "question_block", "chunk_block"]
-    questions, chunks = (repartition_for_compute(side, *tile).groupBy(tile) for side in (questions, chunks))
-    hits = questions.cogroup(chunks).applyInArrow(search_tile, schema)
+    question_tiles = _into_tiles(questions, grid, "question_block", ["question_id"], "chunk_block")
+    chunk_tiles = _into_tiles(chunks, grid, "chunk_block", hit, "question_block")
+    hits = question_tiles.cogroup(chunk_tiles).applyInArrow(search_tile, schema)
     rank = F.row_number().over(Window.partitionBy("question_id").orderBy(F.desc("rounded"), *hit))
     ranked = hits.withColumn("hit_rank", rank).where(F.col("hit_rank") <= F.col("max_results"))
     return ranked.select("question_id", "hit_rank", *hit, "score")
 
 
-def cosine_scorer(chunk_vectors: pa.ChunkedArray) -> Callable[[pa.ChunkedArray], np.ndarray]:
-    """Score usable embeddings by their cosine similarity, in double precision."""
-    chunks = unit_rows(chunk_vectors)
-    return lambda question_vectors: unit_rows(question_vectors) @ chunks.T
-
-
-def bigram_scorer(chunk_texts: pa.ChunkedArray) -> Callable[[pa.ChunkedArray], np.ndarray]:
-    """Score texts by the cosine of their bigram counts. Texts that share no bigram do not match."""
-    chunk_of, code_of, count_of, chunk_lengths = _bigram_counts(chunk_texts.to_pylist())
-
-    def score(question_texts: pa.ChunkedArray) -> np.ndarray:
-        distinct = question_texts.combine_chunks().dictionary_encode()
-        question, code, count, lengths = _bigram_counts(distinct.dictionary.to_pylist())
-        # The chunk entries are sorted by bigram, so each of a question's bigrams is one slice of them.
-        starts, ends = np.searchsorted(code_of, code, "left"), np.searchsorted(code_of, code, "right")
-        products = np.zeros((len(lengths), len(chunk_lengths)))
-        for term in np.flatnonzero(starts < ends):
-            shared = slice(starts[term], ends[term])
-            products[question[term], chunk_of[shared]] += count[term] * count_of[shared]
-        scores = np.full_like(products, NO_MATCH)
-        np.divide(products, np.outer(lengths, chunk_lengths), out=scores, where=products > 0)
-        return scores[distinct.indices.to_numpy()]
-
-    return score
-
-
-def _into_tiles(rows: DataFrame, grid: DataFrame, group: list[str], own: str, key: list[str], other: str) -> DataFrame:
+def _into_tiles(rows: DataFrame, grid: DataFrame, own: str, key: list[str], other: str) -> GroupedData:
     """Put each row in one block of its ``own`` side, and repeat it for every block of the ``other``."""
-    own_blocks, other_blocks = (F.coalesce(f"{side}s", F.lit(1)) for side in (own, other))
-    return (
-        rows.join(grid, group, "left")
-        .where(other_blocks > 0)
-        .select(
-            *rows.columns,
-            F.pmod(F.xxhash64(*key), own_blocks).alias(own),
-            F.explode(F.sequence(F.lit(0), other_blocks - 1)).alias(other),
-        )
+    group = grid.drop("question_blocks", "chunk_blocks").columns
+    sized = rows.join(grid, group, "left").fillna(1, ["question_blocks", "chunk_blocks"])
+    tiled = sized.where(F.col(f"{other}s") > 0).select(
+        "*",
+        F.pmod(F.xxhash64(*key), f"{own}s").alias(own),
+        F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
     )
+    # A group's tiles are few and heavy. They go to the tasks in turn, where hashing would pile some of them up.
+    tasks = task_count(rows.sparkSession)
+    turn = F.hash(*group) + F.col("question_block") * F.col("chunk_blocks") + F.col("chunk_block")
+    tiled = tiled.select(*rows.columns, own, other, F.pmod(turn, F.lit(tasks)).cast("int").alias("task"))
+    return tiled.repartitionById(tasks, "task").groupBy("task", *group, "question_block", "chunk_block")
 
 
-def _search(asked: pa.Table, offered: pa.Table, scorer: Scorer) -> list[np.ndarray]:
+def _search(asked: pa.Table, offered: pa.Table, scorer: Scorer) -> Iterator[tuple[np.ndarray, ...]]:
     """The positions of the questions and chunks of a tile's best matches, with their plain and rounded scores."""
-    score = scorer(offered["features"])
-    step = max(1, SCORES_PER_STEP // len(offered))
-    found = []
-    for start in range(0, len(asked), step):
-        batch = asked.slice(start, step)
-        scores = score(batch["features"])
-        if "max_chunk_index" in batch.column_names:
-            # A null limit becomes NaN, which no index exceeds.
-            scores[offered["chunk_index"].to_numpy() > batch["max_chunk_index"].to_numpy()[:, None]] = NO_MATCH
-        question, chunk, rounded = _top(scores, batch["max_results"].to_numpy())
-        found.append((question + start, chunk, scores[question, chunk], rounded))
-    return [np.concatenate(column) for column in zip(*found)]
-
-
-def _top(scores: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, column and rounded score of each row's best ``limits`` scores; ties go to the lower column."""
-    # The least of the maxima of k column ranges cannot exceed the k-th best, so few scores need sorting.
-    ranges = np.linspace(0, scores.shape[1], min(limits.max(), scores.shape[1]), endpoint=False).astype(int)
-    floor = np.maximum.reduceat(scores, ranges, axis=1).min(axis=1, keepdims=True)
-    row, column = np.nonzero(scores > floor - 2 / SCORE_SCALE)
-    rounded = np.floor(scores[row, column] * SCORE_SCALE + 0.5).astype(np.int64)
-    order = np.argsort(row * (4 * SCORE_SCALE) - rounded, kind="stable")
-    kept = order[np.arange(len(row)) - np.searchsorted(row, row) < limits[row]]
-    return row[kept], column[kept], rounded[kept]
-
-
-def _bigram_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text, bigram and count of each text's distinct bigrams, sorted by bigram, and each text's vector length."""
-    owners, codes = bigram_codes(texts)
-    pairs, counts = np.unique(codes * len(texts) + owners, return_counts=True)
-    codes, owners = np.divmod(pairs, len(texts))
-    return owners, codes, counts.astype(np.float64), np.sqrt(np.bincount(owners, counts**2, len(texts)))
+    limits = asked["max_results"].to_numpy()
+    is_filtered = "max_chunk_index" in asked.column_names
+    if is_filtered:
+        # A null limit becomes NaN, which no index exceeds.
+        indexes, max_indexes = offered["chunk_index"].to_numpy(), asked["max_chunk_index"].to_numpy()
+    # A filter may rule out the best chunks, so the scorer must not then leave out any.
+    wanted = len(offered) if is_filtered else limits.max()
+    for rows, columns, scores in scorer(asked["features"], offered["features"], wanted):
+        if is_filtered:
+            scores[indexes[columns] > max_indexes[rows, None]] = NO_MATCH
+        row, column, rounded = best_of_rows(scores, limits[rows])
+        yield rows[row], columns[column], scores[row, column], rounded

@@ -21,8 +21,6 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(cores, key) if MIN_SPREAD_BYTES < input_bytes(rows) < cores * SPLIT_BYTES else rows
 
 
-def repartition_for_compute(rows: DataFrame, *key: str) -> DataFrame:
-    """Shuffle by a key into a number of tasks that adaptive execution does not reduce for holding few bytes."""
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *key)
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a shuffle should feed: the session's setting, and at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicstats.functions.planning import computed_once
+from civicstats.functions.scoring import cosine_scorer
 from civicstats.functions.splitting import CHUNK_OVERLAP, CHUNK_SIZE, fixed_windows, natural_pieces
 from civicstats.functions.vectors import embedding_problem
 from civicstats.operators.documents import (
@@ -26,7 +27,7 @@ from civicstats.operators.documents import (
 )
 from civicstats.operators.embedding import Embedder, bigram_embedder
 from civicstats.operators.joins import lookup
-from civicstats.operators.nearest import best_matches, cosine_scorer, tile_grid
+from civicstats.operators.nearest import best_matches, tile_grid
 from civicstats.operators.partitioning import spread
 from civicstats.operators.ranking import latest_by_id, latest_per_key
 from civicstats.plans.search import wanting_results

@@ -11,12 +11,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicstats.functions.scoring import bigram_scorer, cosine_scorer
 from civicstats.functions.text import squeeze
 from civicstats.functions.vectors import EMBEDDING_SIZE, as_lists, embedding_problem, norm
 from civicstats.operators.cells import Cells, approximate_matches, fit_cells, with_cell
 from civicstats.operators.embedding import Embedder, bigram_embedder, bigram_frequencies
 from civicstats.operators.joins import lookup
-from civicstats.operators.nearest import best_matches, bigram_scorer, cosine_scorer, tile_grid
+from civicstats.operators.nearest import best_matches, tile_grid
 from civicstats.operators.ranking import first_rows, latest_per_key
 from civicstats.sources.merged import MergedTable
 from civicstats.sources.scratch import materialize

@@ -5,6 +5,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from civicstats.functions import scoring
+from civicstats.functions.vectors import as_lists
 from civicstats.operators import nearest
 from civicstats.operators.embedding import bigram_embedder
 from civicstats.plain_sql import duckdb_sql
@@ -36,10 +38,24 @@ def write_vectors(folder, chunks, questions=()):
 @pytest.mark.parametrize("name", ["chunk_search", "chunk_search_filtered", "chunk_search_lexical"])
 def test_cutting_a_group_into_tiles_changes_no_result(spark, odd_dir, monkeypatch, name):
     monkeypatch.setattr(nearest, "MAX_BLOCK_ROWS", 7)
-    monkeypatch.setattr(nearest, "SCORES_PER_STEP", 20)
+    monkeypatch.setattr(scoring, "SCORES_PER_STEP", 20)
     assert_same_rows(rows_of(getattr(search, name)(spark, odd_dir)), run_sql(duckdb_sql(name), odd_dir))
 
 
+@pytest.mark.parametrize(("size", "noise", "most_scored"), [(64, 0.3, 0.2), (64, 0, 0.2), (64, 9, 1), (2, 1, 0.3)])
+def test_pruning_scores_fewer_pairs_and_changes_no_result(size, noise, most_scored):
+    random = np.random.default_rng(3)
+    subjects = random.normal(size=(20, size))
+    questions, chunks = (random.choice(subjects, n) + noise * random.normal(size=(n, size)) for n in (5_000, 2_000))
+    expected = np.argsort(-np.round(unit(questions) @ unit(chunks).T, 9), kind="stable")[:, :3]
+    found, scored = np.full_like(expected, -1), 0
+    for rows, columns, scores in scoring.cosine_scorer(as_lists(questions), as_lists(chunks), 3):
+        found[rows] = columns[scoring.best_of_rows(scores, np.full(len(rows), 3))[1]].reshape(-1, 3)
+        scored += scores.size
+    assert np.array_equal(found, expected)
+    assert scored <= most_scored * len(questions) * len(chunks)
+
+
 def test_unusable_embeddings_are_set_aside_with_the_reason(spark, odd_dir, store):
     index = search.search_index_build(spark, odd_dir, store_dir=store.root)
     reasons = Counter(reason for (reason,) in tuples(store.read("unusable_chunks"), "reason"))
