@@ -100,7 +100,8 @@ def resource_fetch(
     )
     resolved = resolve_urls(urls, responses, follows=is_on_hosts("url", hosts) & status.isNotNull())
     outcomes = store.replace("fetch_outcomes", resolved.withColumn("outcome", outcome))
-    fetched = _reached(responses, outcomes.where(F.col("outcome") == "ok"))
+    reached = outcomes.where(F.col("outcome") == "ok").select("fetch_id").distinct()
+    fetched = responses.join(reached, "fetch_id", "left_semi")
     size = F.length("content").cast("long").alias("content_bytes")
     files = store.replace("fetched_files", fetched.select("fetch_id", F.col("url").alias("final_url"), size, "content"))
     return lookup(outcomes, files.select("final_url", "content_bytes"), "final_url").select(
@@ -156,7 +157,8 @@ def ingest_summary(spark: SparkSession, data_dir: str, *, store_dir: str | None
     store = Store(spark, store_dir)
     resources = manifest.csv_resources(read_table(spark, data_dir, "portal_pages"))
 
-    def count_rows(files: DataFrame) -> DataFrame:
+    def count_rows(contents: DataFrame, reached: DataFrame) -> DataFrame:
+        files = contents.join(reached, "fetch_id", "left_semi")
         return repair_counts(parse_files(spread(files, "fetch_id")), "fetch_id")
 
     audited = _audit(store, data_dir, resources, None, count_rows)
@@ -176,8 +178,9 @@ def portal_ingest_rerun(spark: SparkSession, data_dir: str, *, store_dir: str |
     history = responses.groupBy("url").agg(F.min("fetch_id").alias("first_id"), F.max("fetch_id").alias("latest_id"))
 
     def load(fetch_id: str) -> DataFrame:
-        seen = responses.join(history.select(F.col(fetch_id).alias("fetch_id")), "fetch_id", "left_semi")
-        tables.publish_newest(load_responses(tables, seen).where(F.col("failure").isNull()))
+        seen = history.select("url", F.col(fetch_id).alias("fetch_id"))
+        files = tables.load(responses.where(F.col("http_status") == 200), seen)
+        tables.publish_newest(seen.join(files.where(F.col("status") == "OK"), "fetch_id"))
         return tables.directory()
 
     before = load("first_id").select("url", F.col("content_hash").alias("hash_before"))
@@ -254,27 +257,22 @@ def _responses(store: Store, data_dir: str, urls: DataFrame, fetcher: Fetcher |
     return store.read("downloads") if store.has("downloads") else read_table(store.spark, data_dir, "portal_downloads")
 
 
-def _reached(responses: DataFrame, resolved: DataFrame) -> DataFrame:
-    """The responses at which some url ended."""
-    return responses.join(resolved.select("fetch_id").distinct(), "fetch_id", "left_semi")
-
-
 def _audit(
     store: Store,
     data_dir: str,
     resources: DataFrame,
     fetcher: Fetcher | None,
-    examine: Callable[[DataFrame], DataFrame],
+    examine: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
     """Add ``ingest_status``, ``row_count`` and whatever else ``examine`` finds out about each resource's file.
 
-    A file is examined once, however many resources and redirects lead to it.
+    It is given the contents and the ids of those reached: each once, however many links lead there.
     """
     urls = manifest.resource_urls(resources)
     responses = _responses(store, data_dir, urls, fetcher)
     resolved = materialize(resolve_urls(urls, responses), "resolved")
-    wanted = _reached(responses, resolved.where(F.col("http_status") == 200))
-    files = examine(wanted.select("fetch_id", "content"))
+    reached = resolved.where(F.col("http_status") == 200).select("fetch_id").distinct()
+    files = examine(responses.select("fetch_id", "content"), reached)
     status = F.when(F.col("url") == "", "NOT_RUN").otherwise(F.coalesce("status", F.lit("ERROR")))
     return lookup(resources, lookup(resolved, files, "fetch_id"), "url", costly=True).withColumns(
         {"ingest_status": status, "row_count": F.coalesce("row_count", F.lit(0))}

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicstats.functions.planning import computed_once
 from civicstats.functions.scoring import bigram_scorer, cosine_scorer
 from civicstats.functions.text import squeeze
 from civicstats.functions.vectors import EMBEDDING_SIZE, as_lists, embedding_problem, norm
@@ -74,15 +75,16 @@ def chunk_text_embed(
 
 
 def search_index_build(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Replace ``search_index`` by the chunks with their unit vectors; the rest go to ``unusable_chunks``."""
-    chunks = current_chunks(read_table(spark, data_dir, "chunk_changes")).withColumn("reason", embedding_problem())
+    """Replace ``search_index`` by the chunks with their unit vectors; ``unusable_chunks`` lists the rest."""
+    changes = read_table(spark, data_dir, "chunk_changes")
+    chunks = current_chunks(changes.withColumn("reason", embedding_problem()))
+    usable = chunks.where(F.col("reason").isNull()).withColumn("length", computed_once(norm("embedding")))
     unit = F.transform("embedding", lambda x: (x / F.col("length")).cast("float")).alias("unit_vector")
-    usable = chunks.where(F.col("reason").isNull()).withColumn("length", norm("embedding"))
     tables = {
-        "search_index": usable.select(*CHUNK_KEY, *ATTRIBUTES, "chunk_text", "length", unit),
-        "unusable_chunks": chunks.where(F.col("reason").isNotNull()),
+        "search_index": usable.select(*CHUNK_KEY, *ATTRIBUTES, "chunk_text", unit),
+        "unusable_chunks": chunks.where(F.col("reason").isNotNull()).drop("chunk_text", "embedding"),
     }
-    return Store(spark, store_dir).replace_all(tables)["search_index"].drop("length")
+    return Store(spark, store_dir).replace_all(tables)["search_index"]
 
 
 def search_index_refresh(
@@ -101,7 +103,7 @@ def search_index_refresh(
     changes = read_table(spark, data_dir, "chunk_changes")
     if not store.has("text_index"):
         earlier = current_chunks(changes.where(F.col("changed_at") < F.lit(since).cast("timestamp_ntz")))
-        store.append("text_index", _index_entries(store, earlier, embedder(F.col("chunk_text"))))
+        _merge_entries(store, _embedded(earlier, embedder))
     return refresh_index(store, current_chunks(changes), embedder)
 
 
@@ -206,38 +208,42 @@ def text_index(store: Store) -> DataFrame:
 
 
 def refresh_index(store: Store, chunks: DataFrame, embedder: Embedder) -> DataFrame:
-    """Merge the difference between ``chunks`` and the stored ``text_index`` into it, and return that difference.
+    """Merge the difference between ``chunks`` and the stored ``text_index`` into it; return each chunk's action.
 
     Only new and edited texts are embedded. Only what differs is written, in one step that happens whole or
     not at all.
     """
-    described = [*ATTRIBUTES, "chunk_text"]
-    old = text_index(store).select(*CHUNK_KEY, F.struct(described).alias("old"), "embedding")
-    both = chunks.select(*CHUNK_KEY, F.struct(described).alias("new")).join(old, CHUNK_KEY, "full")
+    described, index = [*ATTRIBUTES, "chunk_text"], text_index(store)
+    old = index.select(*CHUNK_KEY, F.struct(described).alias("old"))
     action = (
         F.when(F.col("old").isNull(), "added")
         .when(F.col("new").isNull(), "removed")
         .when(F.col("old.chunk_text") != F.col("new.chunk_text"), "changed")
         .otherwise("kept")
     )
-    both = both.withColumn("action", action)
-    differing = both.where(~F.col("old").eqNullSafe(F.col("new"))).select(*CHUNK_KEY, "new.*", "action", "embedding")
-    # The embedder is shown null in place of a text that it has embedded before.
-    is_kept = F.col("action") == "kept"
-    vector = F.when(is_kept, F.col("embedding")).when(
-        F.col("action") != "removed", embedder(F.when(~is_kept, F.col("chunk_text")))
-    )
-    _text_index(store).merge(_index_entries(store, differing, vector), folded=True)
-    return both.withColumn("shown", F.coalesce("new", "old")).select(*CHUNK_KEY, "action", "shown.*")
+    compared = chunks.select(*CHUNK_KEY, F.struct(described).alias("new")).join(old, CHUNK_KEY, "full")
+    compared = compared.withColumn("action", action)
+    differing = compared.where(~F.col("old").eqNullSafe(F.col("new"))).select(*CHUNK_KEY, "new.*", "action")
+    differing = materialize(differing, "differences")
+
+    embedded = _embedded(differing.where(F.col("action").isin("added", "changed")), embedder)
+    moved = differing.where(F.col("action") == "kept").join(index.select(*CHUNK_KEY, "embedding"), CHUNK_KEY)
+    removed = differing.where(F.col("action") == "removed")
+    _merge_entries(store, embedded.unionByName(moved).unionByName(removed, allowMissingColumns=True))
+    return compared.withColumn("shown", F.coalesce("new", "old")).select(*CHUNK_KEY, "action", "shown.*")
 
 
 def _text_index(store: Store) -> MergedTable:
     return MergedTable.of_latest(store, "text_index", CHUNK_KEY, "revision")
 
 
-def _index_entries(store: Store, chunks: DataFrame, vector: Column) -> DataFrame:
+def _embedded(chunks: DataFrame, embedder: Embedder) -> DataFrame:
+    return chunks.withColumn("embedding", embedder(F.col("chunk_text")))
+
+
+def _merge_entries(store: Store, entries: DataFrame) -> None:
     revision = F.lit(store.next_number("text_index")).alias("revision")
-    return chunks.select(*CHUNK_KEY, *ATTRIBUTES, "chunk_text", vector.alias("embedding"), revision)
+    _text_index(store).merge(entries.select(*CHUNK_KEY, *ATTRIBUTES, "chunk_text", "embedding", revision), folded=True)
 
 
 def _questions_and_changes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

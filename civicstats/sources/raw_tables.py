@@ -24,6 +24,7 @@ from civicstats.operators.joins import lookup
 from civicstats.operators.partitioning import spread
 from civicstats.sources.csv_files import ENCODINGS, parse_files, repaired_rows
 from civicstats.sources.merged import MergedTable
+from civicstats.sources.scratch import materialize
 from civicstats.sources.store import Store
 
 ROWS, FILES, DIRECTORY = "raw_rows", "raw_files", "raw_tables"
@@ -43,14 +44,18 @@ class RawTables:
         self.encodings = encodings
         self._directory = MergedTable.of_latest(store, DIRECTORY, key, "revision")
 
-    def load(self, responses: DataFrame, mentioning: Sequence[str] = ()) -> DataFrame:
+    def load(self, responses: DataFrame, wanted: DataFrame | None = None, mentioning: Sequence[str] = ()) -> DataFrame:
         """Parse and store the responses that are not stored yet, and return all of ``raw_files``.
 
-        Only a good file has rows beyond its header. For ``mentioning``, see ``parse_files``.
+        ``wanted`` narrows the responses down to its distinct values of ``fetch_id``. Only a good file has
+        rows beyond its header. For ``mentioning``, see ``parse_files``.
         """
-        new = responses.select("fetch_id", F.sha2("content", 256).alias("content_hash"), "content")
         if self.store.has(FILES):
-            new = new.join(self.store.read(FILES), "fetch_id", "left_anti")
+            # Once the few new ids are on disk, Spark picks their contents out of the history without a shuffle.
+            ids = (responses if wanted is None else wanted).select("fetch_id")
+            wanted = materialize(ids.join(self.store.read(FILES), "fetch_id", "left_anti"), "new")
+        new = responses if wanted is None else responses.join(wanted, "fetch_id", "left_semi")
+        new = new.select("fetch_id", F.sha2("content", 256).alias("content_hash"), "content")
         blocks = parse_files(spread(new, "fetch_id"), self.encodings, mentioning)
         blocks = blocks.withColumn("records", F.when(F.col("status") == "OK", F.col("records")).otherwise(F.array()))
         is_header = F.col("row_no") == 0
@@ -62,6 +67,7 @@ class RawTables:
         rows = self.store.append(ROWS, rows)
         counts = rows.groupBy("fetch_id").agg((F.count("*") - 1).alias("row_count"))
         self.store.append(FILES, rows.where(is_header).select(*FILE_ID, "file.*").join(counts, "fetch_id"))
+        self.store.defragment(FILES)
         return self.store.read(FILES)
 
     def publish(self, tables: DataFrame) -> None:

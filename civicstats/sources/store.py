@@ -65,8 +65,7 @@ class Store:
         """
         if not re.fullmatch(r"\w*", tag):
             raise ValueError(f"A tag holds only letters, digits and underscores: {tag!r}")
-        live = self.live_folders(name)
-        if tag and live and live[-1].tag == tag:
+        if tag and (live := self.live_folders(name)) and live[-1].tag == tag:
             return self.read(name, live[-1:])
         return self._write(name, rows, "append", tag, (), "parquet")
 
@@ -90,6 +89,11 @@ class Store:
         """Whether the table has been appended to so often that it is worth rewriting as one folder."""
         return len(self.live_folders(name)) > MAX_APPENDS
 
+    def defragment(self, name: str) -> None:
+        """Rewrite a fragmented table as one folder with the same rows."""
+        if self.is_fragmented(name):
+            self.replace(name, self.read(name))
+
     def next_number(self, name: str) -> int:
         """A number above that of every earlier write of the table."""
         return max((folder.number for folder in self._folders(name)), default=0) + 1

@@ -35,5 +35,6 @@ def start_portal_ingest(
     def load(responses: DataFrame, tag: str) -> None:
         loaded = load_responses(tables, responses.where(F.col("redirect_to").isNull()))
         tables.publish_newest(store.append("response_log", loaded, tag=tag).where(F.col("failure").isNull()))
+        store.defragment("response_log")
 
     return start_stream(store, data_dir, "portal_downloads", load, interval, batch_bytes)

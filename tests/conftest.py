@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -43,6 +44,18 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def in_background(request):
+    """A function that starts ``work(name)`` for the ``name`` of every selected test of the module.
+
+    On small tables a job mostly waits for its planning, so running several at once saves minutes.
+    """
+    names = dict.fromkeys(item.callspec.params["name"] for item in request.session.items if item.path == request.path)
+    pool = ThreadPoolExecutor(4)
+    yield lambda work: {name: pool.submit(work, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import io
 import math
+from collections import Counter
 from collections.abc import Iterable, Mapping
-from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -48,9 +47,7 @@ def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def executed_plan(frame: DataFrame) -> str:
     """The physical plan as text; after an action, as adaptive execution has rewritten it."""
-    with redirect_stdout(io.StringIO()) as text:
-        frame.explain()
-    return text.getvalue()
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 def run_sql(sql: str, data_dir: str) -> list[dict]:
@@ -66,10 +63,21 @@ def run_sql(sql: str, data_dir: str) -> list[dict]:
 
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     """The same rows in any order; floating-point numbers need only be close."""
-    actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
-    for got, wanted in zip(actual, expected):
-        assert _is_close(got, wanted), f"{got} != {wanted} (of {len(actual)} and {len(expected)} rows)"
-    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+    sizes = f"{len(actual)} rows for {len(expected)}"
+    for got, wanted in zip(_unmatched(actual, expected), _unmatched(expected, actual)):
+        assert _is_close(got, wanted), f"{got} != {wanted} ({sizes})"
+    assert len(actual) == len(expected), sizes
+
+
+def _unmatched(rows: list[dict], others: list[dict]) -> list[dict]:
+    """The rows, sorted, that have no identical partner among the others."""
+    partners, left = Counter(repr(sorted(row.items())) for row in others), []
+    for row in rows:
+        text = repr(sorted(row.items()))
+        partners[text] -= 1
+        if partners[text] < 0:
+            left.append(row)
+    return sorted(left, key=_sort_key)
 
 
 def _sort_key(value: object) -> tuple:

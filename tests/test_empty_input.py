@@ -8,16 +8,20 @@ from tests.support import executed_plan, write_table
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
-    for name in SCHEMAS:
-        write_table(folder, name, [])
-    return str(folder)
+def results(spark, tmp_path_factory, in_background):
+    folder, available = tmp_path_factory.mktemp("empty"), jobs()
+    for table in SCHEMAS:
+        write_table(folder, table, [])
+
+    def run(name):
+        result = available[name](spark, str(folder))
+        return executed_plan(result), result.collect()
+
+    return in_background(run)
 
 
 @pytest.mark.parametrize("name", jobs())
-def test_job_returns_no_rows(spark, empty_dir, name):
-    result = jobs()[name](spark, empty_dir)
-    plan = executed_plan(result)
+def test_job_returns_no_rows(results, name):
+    plan, rows = results[name].result()
     assert not any(node in plan for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
-    assert result.collect() == []
+    assert rows == []
