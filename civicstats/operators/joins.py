@@ -6,15 +6,13 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicstats.operators.partitioning import input_bytes
+from civicstats.operators.partitioning import is_small
 from civicstats.sources.scratch import materialize
 
 BROADCAST_ROWS = 100_000
-# A side is small if all its input files together are within this multiple of Spark's broadcast threshold.
-SMALL_INPUT_FACTOR = 8
 KEY_BUCKETS = 2**16
 # A bucket is hot above this multiple of the mean, and is then dealt out in shares of that size.
 HOT_FACTOR = 4
@@ -26,13 +24,12 @@ def lookup(
 ) -> DataFrame:
     """A left, inner or semi join of rows to a table with few rows per key, salting the keys that are hot.
 
-    If either side is small, Spark is left to broadcast it by its measured size. Otherwise one pass over
-    the key columns finds the hot keys; rows that are ``costly`` to compute are stored before that pass.
-    The key columns must have the same types on both sides.
+    If either side is small, the join is left to Spark, which broadcasts by measured size. Otherwise one
+    pass over the key columns finds the hot keys; rows that are ``costly`` to compute are stored
+    before that pass. The key columns must have the same types on both sides.
     """
     key = [key] if isinstance(key, str) else list(key)
-    small = SMALL_INPUT_FACTOR * broadcast_threshold(rows.sparkSession)
-    if input_bytes(table) <= small or input_bytes(rows) <= small:
+    if is_small(table) or is_small(rows):
         return rows.join(table, key, how)
     rows = materialize(rows, "lookup") if costly else rows
     hot = _hot_buckets(rows, key)
@@ -57,11 +54,6 @@ def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> Data
     return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
 
 
-def broadcast_threshold(spark: SparkSession) -> int:
-    """The size in bytes up to which Spark broadcasts a join side of its own accord; negative if it never does."""
-    return spark._jconf.autoBroadcastJoinThreshold()
-
-
 def _bucket(key: list[str]) -> Column:
     return F.pmod(F.xxhash64(*key), F.lit(KEY_BUCKETS)).cast("int")
 

@@ -70,15 +70,16 @@ def best_matches(
         columns = asked.select(["question_id", "max_results"]).take(question).columns
         return pa.table([*columns, *offered.select(hit).take(chunk).columns, score, rounded], schema=arrow_schema)
 
-    question_tiles = _into_tiles(questions, grid, "question_block", ["question_id"], "chunk_block")
-    chunk_tiles = _into_tiles(chunks, grid, "chunk_block", hit, "question_block")
+    tasks = task_count(questions, chunks)
+    question_tiles = _into_tiles(questions, grid, tasks, "question_block", ["question_id"], "chunk_block")
+    chunk_tiles = _into_tiles(chunks, grid, tasks, "chunk_block", hit, "question_block")
     hits = question_tiles.cogroup(chunk_tiles).applyInArrow(search_tile, schema)
     rank = F.row_number().over(Window.partitionBy("question_id").orderBy(F.desc("rounded"), *hit))
     ranked = hits.withColumn("hit_rank", rank).where(F.col("hit_rank") <= F.col("max_results"))
     return ranked.select("question_id", "hit_rank", *hit, "score")
 
 
-def _into_tiles(rows: DataFrame, grid: DataFrame, own: str, key: list[str], other: str) -> GroupedData:
+def _into_tiles(rows: DataFrame, grid: DataFrame, tasks: int, own: str, key: list[str], other: str) -> GroupedData:
     """Put each row in one block of its ``own`` side, and repeat it for every block of the ``other``."""
     group = grid.drop("question_blocks", "chunk_blocks").columns
     sized = rows.join(grid, group, "left").fillna(1, ["question_blocks", "chunk_blocks"])
@@ -88,7 +89,6 @@ def _into_tiles(rows: DataFrame, grid: DataFrame, own: str, key: list[str], othe
         F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
     )
     # A group's tiles are few and heavy. They go to the tasks in turn, where hashing would pile some of them up.
-    tasks = task_count(rows.sparkSession)
     turn = F.hash(*group) + F.col("question_block") * F.col("chunk_blocks") + F.col("chunk_block")
     tiled = tiled.select(*rows.columns, own, other, F.pmod(turn, F.lit(tasks)).cast("int").alias("task"))
     return tiled.repartitionById(tasks, "task").groupBy("task", *group, "question_block", "chunk_block")

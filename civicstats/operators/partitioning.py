@@ -1,9 +1,11 @@
-"""Keeping every core busy in steps that compute much more than they read."""
+"""Fitting the way a step is spread over tasks to the size of its input."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+# An input is small if all its files together are within this multiple of Spark's broadcast threshold.
+SMALL_INPUT_FACTOR = 8
 # Below the lower size a shuffle costs more than it saves. Above the upper one, per core, a scan has enough splits.
 MIN_SPREAD_BYTES = 2**19
 SPLIT_BYTES = 2**22
@@ -15,12 +17,24 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(scans.apply(index).stats().sizeInBytes()) for index in range(scans.size()))
 
 
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The size in bytes up to which Spark broadcasts a join side of its own accord; negative if it never does."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows come from so little data that no hot key among them is worth an extra job to split."""
+    return input_bytes(rows) <= SMALL_INPUT_FACTOR * broadcast_threshold(rows.sparkSession)
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Deal a small input out to all cores, because Spark would read it in a task or two. A large one stays put."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, key) if MIN_SPREAD_BYTES < input_bytes(rows) < cores * SPLIT_BYTES else rows
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks a shuffle should feed: the session's setting, and at least one per core."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def task_count(*inputs: DataFrame) -> int:
+    """How many tasks to give a heavy step: one per core, and up to the shuffle partitions as the inputs grow."""
+    spark = inputs[0].sparkSession
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, min(most, sum(map(input_bytes, inputs)) // SPLIT_BYTES))

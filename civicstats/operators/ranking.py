@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from civicstats.operators.partitioning import is_small
 from civicstats.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -41,11 +42,13 @@ def latest_by_id(rows: DataFrame, key: Sequence[str], unique_id: str) -> DataFra
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Order, rank: str) -> DataFrame:
-    """Number all rows of each group from 1 without bringing a group together in one task.
+    """Number all rows of each group from 1 without bringing a large group together in one task.
 
     The rows are cut into ranges of the order and numbered within their range. A group that runs across
     ranges is then shifted by its rows in the earlier ones.
     """
+    if is_small(rows):
+        return rows.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
     ranged = rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
     # Range bounds come from a sample, so they are pinned before two steps rely on them.
     ranged = materialize(ranged, "ranges").withColumn("_group", F.struct(*group))

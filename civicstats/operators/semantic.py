@@ -91,27 +91,48 @@ def query_metrics(
     the number of published months behind the amount.
     """
     metrics = _resolve(model.of_kind("fact", "metric"), names)
-    categories = [entry for entry in model.of_kind("dimension") if entry.slot in MEMBER_SLOTS]
-    shown = _resolve(categories, dimensions)
-    members, depth = {}, F.lit(0)
+    shown = _resolve([entry for entry in model.of_kind("dimension") if entry.slot in MEMBER_SLOTS], dimensions)
+    breakdowns = {"by_stat_month": F.lit("stat_month" in periods)}
     for slot in MEMBER_SLOTS:
-        kept = [entry.series for entry in shown if entry.slot == slot]
-        members[slot] = F.when(F.col("series").isin(kept), F.col(slot))
-        depth += is_total([entry for entry in categories if entry.slot == slot and entry not in shown]).cast("int")
+        breakdowns[f"by_{slot}"] = F.col("series").isin([entry.series for entry in shown if entry.slot == slot])
+    group = ["org_code", "fact", *({"stat_year"} & set(periods))]
+    amounts = aggregate_cells(fact_cells(rows, metrics).withColumns(breakdowns), model, group)
+    return amounts.select("org_code", F.col("fact").alias("metric"), *periods, *MEMBER_SLOTS, "amount", "months")
 
-    cells = fact_cells(rows, metrics).withColumns({"depth": depth, **members})
+
+def aggregate_cells(cells: DataFrame, model: SemanticModel, group: Sequence[str]) -> DataFrame:
+    """The ``amount`` and ``months`` of fact cells per group, which must include the ``fact``.
+
+    Each cell says in ``by_stat_month``, ``by_member1`` and ``by_member2`` whether that column is kept too;
+    if not, it comes back as null.
+    """
+    kept = {slot: F.when(F.col(f"by_{slot}"), F.col(slot)) for slot in ("stat_month", *MEMBER_SLOTS)}
     # A row's depth is the number of collapsed dimensions it is a total of. The deepest with values wins.
+    depth = F.lit(0)
+    for slot in MEMBER_SLOTS:
+        dimensions = [entry for entry in model.of_kind("dimension") if entry.slot == slot]
+        depth += (~F.col(f"by_{slot}") & is_total(dimensions)).cast("int")
+    cells = cells.withColumns({"depth": depth, "year": F.col("stat_year"), "month": F.col("stat_month"), **kept})
     levels = [F.when(F.col("depth") == level, F.col("fact_value")) for level in range(len(MEMBER_SLOTS), -1, -1)]
-    monthly = cells.groupBy("org_code", "fact", "is_mean", "stat_year", "stat_month", *MEMBER_SLOTS).agg(
+    monthly = cells.groupBy(*group, *kept, "is_mean", "year", "month").agg(
         F.coalesce(*map(F.sum, levels)).alias("total"),
         F.coalesce(*(F.nullif(F.count(level), F.lit(0)) for level in levels)).alias("values"),
     )
     amount = F.when(F.col("is_mean"), F.sum("total") / F.sum("values")).otherwise(F.sum("total"))
-    return (
-        monthly.groupBy("org_code", F.col("fact").alias("metric"), "is_mean", *periods, *MEMBER_SLOTS)
-        .agg(amount.alias("amount"), F.count("total").alias("months"))
-        .drop("is_mean")
-    )
+    amounts = monthly.groupBy(*group, *kept, "is_mean").agg(amount.alias("amount"), F.count("total").alias("months"))
+    return amounts.drop("is_mean")
+
+
+def unlike_dimensions(model: SemanticModel) -> list[Entry]:
+    """The dimensions whose members should not be added up, such as births and deaths.
+
+    They are taken to be those with a closed list of labels and no total.
+    """
+    return [
+        entry
+        for entry in model.of_kind("dimension")
+        if entry.slot in MEMBER_SLOTS and entry.members and entry.total_member is None
+    ]
 
 
 def _resolve(entries: Sequence[Entry], names: Sequence[str]) -> list[Entry]:

@@ -140,19 +140,8 @@ def chunk_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def chunk_search_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest chunks among those that meet a question's file and position filters."""
     questions, changes = _questions_and_changes(spark, data_dir)
-    # A question meets only the chunks of its scope: one file or, under the empty scope, its whole organisation.
     questions = questions.dropna(how="all", subset=["file_filter", "max_chunk_index"])
-    questions = questions.withColumn("scope", F.coalesce(F.concat(F.lit("file:"), "file_filter"), F.lit("")))
-    scopes = F.explode(F.array(F.concat(F.lit("file:"), "file_name"), F.lit(""))).alias("scope")
-    group, hit = ["org_code", "scope"], ["chunk_id", *ATTRIBUTES]
-    offered = _chunk_vectors(changes).select("org_code", scopes, *hit, "features")
-    return best_matches(
-        _vector_questions(questions).select(*group, "question_id", "max_results", "max_chunk_index", "features"),
-        lookup(offered, questions.select(group).distinct(), group, "left_semi", costly=True),
-        tile_grid(questions.select(group), changes.select("org_code", scopes)),
-        hit,
-        cosine_scorer,
-    )
+    return filtered_matches(questions, changes, "file_name")
 
 
 def chunk_search_lexical(spark: SparkSession, data_dir: str, *, limit: int = DEFAULT_RESULTS) -> DataFrame:
@@ -186,6 +175,22 @@ def wanting_results(questions: DataFrame) -> DataFrame:
     return distinct_questions(questions.fillna(DEFAULT_RESULTS, ["max_results"]).where(F.col("max_results") > 0))
 
 
+def filtered_matches(questions: DataFrame, changes: DataFrame, column: str) -> DataFrame:
+    """The ``chunk_id``, one more ``column`` and ``chunk_index`` of the nearest current chunks within the filters."""
+    # A question meets only the chunks of its scope: one file or, under the empty scope, its whole organisation.
+    questions = questions.withColumn("scope", F.coalesce(F.concat(F.lit("file:"), "file_filter"), F.lit("")))
+    scopes = F.explode(F.array(F.concat(F.lit("file:"), "file_name"), F.lit(""))).alias("scope")
+    group, hit = ["org_code", "scope"], ["chunk_id", column, "chunk_index"]
+    offered = _chunk_vectors(changes).select("org_code", scopes, *hit, "features")
+    return best_matches(
+        _vector_questions(questions).select(*group, "question_id", "max_results", "max_chunk_index", "features"),
+        lookup(offered, questions.select(group).distinct(), group, "left_semi", costly=True),
+        tile_grid(questions.select(group), changes.select("org_code", scopes)),
+        hit,
+        cosine_scorer,
+    )
+
+
 def wording_matches(questions: DataFrame, changes: DataFrame, column: str, limit: int) -> DataFrame:
     """The ``chunk_id`` and one more ``column`` of the current chunks closest in bigrams to each question."""
     hit = ["chunk_id", column]

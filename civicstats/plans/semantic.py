@@ -14,11 +14,19 @@ from civicstats.functions.periods import is_month, is_year
 from civicstats.functions.text import quoted
 from civicstats.operators.joins import lookup
 from civicstats.operators.measures import LABEL_SLOTS, SLOTS, roll_up, side_by_side
-from civicstats.operators.semantic import MEMBER_SLOTS, cell_state, fact_cells, is_total, query_metrics, typed_view
+from civicstats.operators.semantic import (
+    MEMBER_SLOTS,
+    cell_state,
+    fact_cells,
+    is_total,
+    query_metrics,
+    typed_view,
+    unlike_dimensions,
+)
 from civicstats.plans import series
 from civicstats.plans.series import ORG_MONTH, ORG_YEAR, monthly_rows, statistics, yearly_rows
 from civicstats.sources.concurrency import for_each
-from civicstats.sources.model import SemanticModel, read_model, text_table
+from civicstats.sources.model import read_model, text_table
 from civicstats.sources.scratch import materialize
 from civicstats.sources.store import Store
 from civicstats.sources.tables import read_table
@@ -90,23 +98,11 @@ def facts_default_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def facts_yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every modelled fact per year, with total rows and their parts never added to each other."""
-    return yearly_facts(read_table(spark, data_dir, "stat_rows"), read_model(spark, data_dir))
-
-
-def yearly_facts(rows: DataFrame, model: SemanticModel) -> DataFrame:
-    """The yearly amount of every fact, broken down only where its labels cannot be added up.
-
-    That is taken to hold for a dimension with a closed list of labels and no total, such as births
-    against deaths or accidents against injuries.
-    """
-    kinds = [
-        entry.entry_name
-        for entry in model.of_kind("dimension")
-        if entry.slot in MEMBER_SLOTS and entry.members and entry.total_member is None
-    ]
+    """Every modelled fact per year, never adding total rows to their parts, nor members of unlike kinds."""
+    model = read_model(spark, data_dir)
     facts = [fact.entry_name for fact in model.of_kind("fact")]
-    return query_metrics(rows.where(is_year()), model, facts, dimensions=kinds)
+    kinds = [dimension.entry_name for dimension in unlike_dimensions(model)]
+    return query_metrics(read_table(spark, data_dir, "stat_rows").where(is_year()), model, facts, dimensions=kinds)
 
 
 def model_metrics_yearly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicstats.operators.joins import broadcast_threshold
-from civicstats.operators.partitioning import input_bytes
+from civicstats.operators.partitioning import broadcast_threshold, input_bytes
 from civicstats.operators.ranking import latest_per_key
 from civicstats.sources.store import Store
 

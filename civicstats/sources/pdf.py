@@ -1,7 +1,7 @@
 """Positioned text from simple PDF files.
 
-A *run reader* is a function from a file's bytes to its runs of text. The one here covers what report
-generators commonly write: plain or deflated pages set in single-byte fonts. It gives nothing for scans,
+A *run reader* is a function from a file's bytes to its runs of text. The one here reads plain or deflated
+pages set in single-byte fonts, and ignores transformations of the page. It gives nothing for scans,
 encrypted files and composite fonts; for those, pass a reader built on a PDF or OCR library.
 """
 

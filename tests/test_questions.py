@@ -5,6 +5,7 @@ import pytest
 
 from civicstats.operators.routing import TOOLS, route
 from civicstats.plans import questions
+from civicstats.plans.answers import answer_questions
 from tests.brute_force import latest
 from tests.support import read_rows, rows_of, tuples, write_table
 
@@ -47,35 +48,56 @@ def test_routing_is_accurate_on_later_questions_without_seeing_their_labels(spar
 
 
 def test_every_question_gets_an_answer(spark, data_dir):
-    answers = rows_of(questions.answer_questions(spark, data_dir))
+    answers = rows_of(answer_questions(spark, data_dir))
     assert {row["question_id"] for row in answers} == {question["question_id"] for question in asked(data_dir)}
     assert {row["kind"] for row in answers} == {"figure", "passage", "none"}
     assert all(row["answer"] for row in answers)
 
 
-def test_answers_come_from_the_organisations_own_figures_and_documents(spark, sample_dir, tmp_path):
-    # The questions, figures and documents are made up for the test.
-    texts = ["２０１９年の路面電車の利用者は？", "路面電車の利用者の推移", "保育所の計画", "2019年の人口", None]
-    write_table(tmp_path, "user_questions", [{"question_id": n, "question": text} for n, text in enumerate(texts)])
-    write_table(tmp_path, "semantic_model", read_rows(sample_dir, "semantic_model"))
+@pytest.fixture(scope="module")
+def answers(spark, sample_dir, tmp_path_factory):
+    """The pieces of the answer to each of a few questions. They, the figures and the documents are made up."""
+    folder = tmp_path_factory.mktemp("answers")
+    texts = ["２０１９年の路面電車の利用者は？", "路面電車の利用者の推移", "人口", "人口を月ごとに", "人口を男女別に", "保育所の計画", "橋", None]
+    roads, childcare = [1.0] * 64, [-1.0] * 64
+    rows = [
+        {"question_id": number, "question": text, "embedding": roads if text == "橋" else None, "max_results": 1}
+        for number, text in enumerate(texts)
+    ]
+    write_table(folder, "user_questions", rows)
+    write_table(folder, "semantic_model", read_rows(sample_dir, "semantic_model"))
     figures = [("A", "tram", str(year), f"{year}-05", "総数", str(year)) for year in range(2018, 2022)] + [
         ("A", "tram", "2019", "2019-05", "定期", "1"),
         ("A", "airport", "2019", "2019-05", "乗客", "9"),
         ("B", "tram", "2019", "2019-05", "総数", "7"),
         ("A", "population", "2019", "2019-05", "総数", "100"),
-        ("A", "population", "2019", "2019-06", "総数", "110"),
+        ("A", "population", "2019", "2019-06", "男", "50"),
+        ("A", "population", "2019", "2019-06", "女", "60"),
     ]
     names = ("org_code", "series", "stat_year", "stat_month", "member1", "value1")
-    write_table(tmp_path, "stat_rows", [dict(zip(names, figure)) for figure in figures])
-    chunks = [(0, "A", "c0", "保育所を増やす。"), (1, "A", "c1", "道路を直す。"), (2, "B", "c2", "保育所の計画")]
-    rows = [dict(zip(("change_id", "org_code", "chunk_id", "chunk_text"), chunk)) for chunk in chunks]
-    answers = questions.answer_questions(spark, write_table(tmp_path, "chunk_changes", rows))
-    assert tuples(answers, "question_id", "kind", "source", "amount") == [
-        (0, "figure", "tram.riders", 2019.0),
-        (1, "figure", "tram.riders", 2019.0),
-        (1, "figure", "tram.riders", 2020.0),
-        (1, "figure", "tram.riders", 2021.0),
-        (2, "passage", "c0", None),
-        (3, "figure", "population.people", 105.0),
-        (4, "none", None, None),
+    write_table(folder, "stat_rows", [dict(zip(names, figure)) for figure in figures])
+    chunks = [(0, "A", "c0", "保育所を増やす。", childcare), (1, "A", "c1", "道路を直す。", roads), (2, "B", "c2", "保育所の計画", roads)]
+    rows = [dict(zip(("change_id", "org_code", "chunk_id", "chunk_text", "embedding"), chunk)) for chunk in chunks]
+    result, pieces = answer_questions(spark, write_table(folder, "chunk_changes", rows)), defaultdict(list)
+    for number, *piece in tuples(result, "question_id", "source", "period", "label", "amount", "answer"):
+        pieces[texts[number]].append(tuple(piece))
+    return pieces
+
+
+def test_a_question_gets_the_year_it_names_or_the_latest_three(answers):
+    assert answers["２０１９年の路面電車の利用者は？"] == [
+        ("tram.riders", "2019", None, 2019.0, "路面電車の利用の「乗車人数【人】」は、2019年に2,019でした。")
     ]
+    assert [piece[1] for piece in answers["路面電車の利用者の推移"]] == ["2019", "2020", "2021"]
+
+
+def test_a_question_gets_the_breakdown_it_names(answers):
+    assert [piece[1:4] for piece in answers["人口"]] == [("2019", None, 105.0)]
+    assert [piece[1:4] for piece in answers["人口を月ごとに"]] == [("2019-05", None, 100.0), ("2019-06", None, 110.0)]
+    assert dict(piece[2:4] for piece in answers["人口を男女別に"]) == {"総数": 100.0, "男": 50.0, "女": 60.0}
+
+
+def test_passages_are_found_by_meaning_or_else_by_wording(answers):
+    assert answers["橋"] == [("c1", None, None, None, "道路を直す。")]
+    assert answers["保育所の計画"] == [("c0", None, None, None, "保育所を増やす。")]
+    assert [piece[0] for piece in answers[None]] == [None]

@@ -13,7 +13,7 @@ from civicstats.plans import comparisons, dashboard, reports
 from tests.support import assert_same_rows, executed_plan, rows_of, run_sql, tuples
 
 REPORTS = {*reports.__all__, *comparisons.__all__, *dashboard.__all__}
-SINGLE_PASS = REPORTS - {"spending_by_category", "dashboard_refresh"}
+SINGLE_PASS = REPORTS - {"dashboard_refresh"}
 
 
 def final_plan(frame):
@@ -54,8 +54,10 @@ def test_a_lookup_salts_a_hot_key_when_it_cannot_broadcast(skewed, configure, ho
     assert max(per_task) < 0.2 * sum(per_task)
 
 
-@pytest.mark.parametrize("name", ["resource_fetch", "model_key_check", "describe_database", "chunk_search"])
-def test_salting_changes_no_result(spark, odd_dir, configure, monkeypatch, name):
+@pytest.mark.parametrize(
+    "name", ["resource_fetch", "model_key_check", "describe_database", "chunk_search", "spending_by_category"]
+)
+def test_splitting_hot_keys_changes_no_result(spark, odd_dir, configure, monkeypatch, name):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(joins, "MIN_ROWS_PER_SALT", 1)
     monkeypatch.setattr(joins, "HOT_FACTOR", 1)
@@ -71,7 +73,7 @@ def test_only_a_small_table_is_broadcast(spark, skewed, configure):
 
 
 def test_a_hot_group_is_numbered_across_tasks(skewed, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = skewed.withColumn("key", F.nullif("key", F.lit(0)))
     order = [F.desc("noise"), F.col("id")]
     expected = rows.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy(*order)))
