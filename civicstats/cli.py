@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 
 from civicstats import plans, streaming
 from civicstats.session import build_session
+from civicstats.sources.http import HttpFetcher
+from civicstats.sources.pdf import text_layer
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -45,13 +47,30 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="a new folder for the result; without it the first rows are shown")
         command.add_argument("--master", help="the Spark master, if not set by spark-submit")
         for parameter in inspect.signature(job).parameters.values():
-            flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
-            if parameter.name == "store_dir":
-                command.add_argument(flag, help="the folder of the tables that the job keeps")
-            elif isinstance(default, bool):
-                command.add_argument(flag, action="store_true")
-            elif isinstance(default, (int, float, str)):
-                command.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
-            elif isinstance(default, tuple) and default:
-                command.add_argument(flag, nargs="+", default=default, help="default: " + " ".join(default))
+            _add_option(command, parameter.name, parameter.default)
     return parser
+
+
+def _add_option(command: argparse.ArgumentParser, name: str, default: object) -> None:
+    """Offer a job's parameter on the command line, unless it takes a Python function."""
+    flag = "--" + name.replace("_", "-")
+    if name == "store_dir":
+        command.add_argument(flag, help="the folder of the tables that the job keeps")
+    elif name == "fetcher":
+        command.add_argument(
+            "--download-from",
+            dest=name,
+            type=lambda hosts: HttpFetcher(hosts.split(",")),
+            metavar="HOST[,HOST]",
+            help="download from these hosts instead of replaying the recorded responses",
+        )
+    elif name == "pdf_readers":
+        command.add_argument(
+            "--read-pdfs", dest=name, action="store_const", const=[text_layer], default=default, help="extract PDF text"
+        )
+    elif isinstance(default, bool):
+        command.add_argument(flag, action="store_true")
+    elif isinstance(default, (int, float, str)):
+        command.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
+    elif isinstance(default, tuple):
+        command.add_argument(flag, nargs="+", default=default, help="default: " + " ".join(default))

@@ -23,7 +23,7 @@ from civicstats.functions.guarded import guarded_text_udf
 from civicstats.functions.json_text import parse_object
 from civicstats.functions.planning import computed_once
 from civicstats.functions.text import is_blank
-from civicstats.operators.joins import lookup
+from civicstats.operators.joins import lookup, never_broadcast
 from civicstats.operators.ranking import latest_per_key
 from civicstats.sources.store import Store
 
@@ -74,9 +74,8 @@ def column_entries(parsed: DataFrame, *keep: str) -> DataFrame:
 def column_proposals(parsed: DataFrame) -> DataFrame:
     """Per object and ``column_key`` the last description given, as ``proposal``, and how many ``entries`` gave one."""
     entries = column_entries(parsed).dropna(subset=["proposed_name", "description"])
-    return entries.groupBy(*COLUMN_KEY).agg(
-        F.max_by("description", "entry_pos").alias("proposal"), F.count("*").alias("entries")
-    )
+    last = F.max_by("description", "entry_pos").alias("proposal")
+    return never_broadcast(entries.groupBy(*COLUMN_KEY).agg(last, F.count("*").alias("entries")))
 
 
 def takes_proposal(comment: str, overwrite: bool) -> Column:
@@ -103,7 +102,7 @@ def describe_objects(
     pending = objects.where("has_gap").select(*tables.columns)
     replies = describer(pending, lookup(columns, pending, "table_id", "left_semi")).select("table_id", "reply")
     status = F.when(~F.col("has_gap"), "skipped").when(F.col("parsed").isNull(), "error").otherwise("ok")
-    described = objects.join(parse_replies(replies), "table_id", "left").withColumn("status", status)
+    described = objects.join(never_broadcast(parse_replies(replies)), "table_id", "left").withColumn("status", status)
     # Replies can be costly and differ from call to call, so everything below works from the stored ones.
     described = store.replace("description_replies", described.select(*tables.columns, "status", "reply", "parsed"))
 
@@ -125,7 +124,7 @@ def describe_objects(
         F.count_if("translated").alias("translated"),
         F.max(F.when(is_own, F.col("comment"))).alias("table_comment"),
     )
-    return described.drop("table_comment", "reply", "parsed").join(outcomes, "table_id")
+    return described.drop("table_comment", "reply", "parsed").join(never_broadcast(outcomes), "table_id")
 
 
 def recorded_describer(replies: DataFrame) -> Describer:
@@ -193,7 +192,8 @@ def _with_entries(objects: DataFrame, columns: DataFrame) -> DataFrame:
     entry = F.struct(F.col("column_name").alias("name"), "description").alias("entry")
     in_order = F.sort_array(F.collect_list(F.struct("ordinal_position", entry)))
     lists = columns.groupBy("table_id").agg(in_order.alias("list"))
-    return objects.join(lists, "table_id", "left").withColumn("entries", F.coalesce("list.entry", F.array()))
+    listed = objects.join(never_broadcast(lists), "table_id", "left")
+    return listed.withColumn("entries", F.coalesce("list.entry", F.array()))
 
 
 def _replies(objects: DataFrame, description: Column, columns: Column) -> DataFrame:

@@ -24,9 +24,9 @@ def lookup(
 ) -> DataFrame:
     """A left, inner or semi join of rows to a table with few rows per key, salting the keys that are hot.
 
-    If either side is small, the join is left to Spark, which broadcasts by measured size. Otherwise one
-    pass over the key columns finds the hot keys; rows that are ``costly`` to compute are stored
-    before that pass. The key columns must have the same types on both sides.
+    If either side is small, the join is left to Spark and its broadcast threshold. Otherwise one pass over
+    the key columns finds the hot keys; rows that are ``costly`` to compute are stored before that pass.
+    The key columns must have the same types on both sides.
     """
     key = [key] if isinstance(key, str) else list(key)
     if is_small(table) or is_small(rows):
@@ -54,6 +54,14 @@ def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> Data
     return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
 
 
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Mark a join side that is full of text, and about as large as the other, to be shuffled.
+
+    Spark goes by the size of compressed files, which for repetitive text can be a hundredth of the real one.
+    """
+    return table.hint("merge")
+
+
 def _bucket(key: list[str]) -> Column:
     return F.pmod(F.xxhash64(*key), F.lit(KEY_BUCKETS)).cast("int")
 

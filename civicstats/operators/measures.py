@@ -11,10 +11,10 @@ from __future__ import annotations
 import operator
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import cache, cached_property, reduce
+from functools import lru_cache, reduce
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicstats.functions.numbers import as_exact, as_real, as_whole, is_number
@@ -24,8 +24,9 @@ LABEL_SLOTS = ("stat_year", "stat_month", "member1", "member2")
 SLOTS = LABEL_SLOTS + VALUE_SLOTS
 
 
-@cache
-def _number_columns() -> dict[str, Column]:
+@lru_cache(maxsize=1)
+def _number_columns(spark: SparkSession) -> dict[str, Column]:
+    """Built once per session, because the expressions live in its JVM."""
     columns = {}
     for slot in VALUE_SLOTS:
         cell = F.col(slot)
@@ -42,7 +43,7 @@ def with_numbers(rows: DataFrame) -> DataFrame:
     Catalyst drops those a query does not use. All four are additive, so sums and means can also be
     taken from a rollup that has summed them under the same names.
     """
-    return rows.withColumns(_number_columns())
+    return rows.withColumns(_number_columns(rows.sparkSession))
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,7 @@ class Measure:
     how: Literal["sum", "mean", "max", "rows"] = "sum"
     default: int | None = None
 
-    @cached_property
+    @property
     def selects(self) -> Column:
         """Whether a row belongs to the figure."""
         condition = F.col("series") == self.series

@@ -19,16 +19,16 @@ def first_rows(rows: DataFrame, group: Sequence[str], order: Order, n: int, rank
     Spark turns the filter into a group limit that runs before the shuffle, so a task sends at most
     ``n`` rows of a hot group. It does so up to ``spark.sql.optimizer.windowGroupLimitThreshold``.
     """
-    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    # A sort is fast while its first column settles the comparisons, so a group of several leads with its hash.
+    partition = [F.xxhash64(*group), *group] if len(group) > 1 else group
+    position = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
     kept = rows.withColumn(rank or "_rank", position).where(F.col(rank or "_rank") <= n)
     return kept if rank else kept.drop("_rank")
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], *version: str) -> DataFrame:
     """For each key, the row that is greatest by the ``version`` columns, nulls being lowest."""
-    # Leading with a hash lets the sort settle most comparisons on its 8-byte prefix.
-    hashed = rows.withColumn("_key_hash", F.xxhash64(*key))
-    return first_rows(hashed, ["_key_hash", *key], [F.desc(column) for column in version], 1).drop("_key_hash")
+    return first_rows(rows, key, [F.desc(column) for column in version], 1)
 
 
 def latest_by_id(rows: DataFrame, key: Sequence[str], unique_id: str) -> DataFrame:

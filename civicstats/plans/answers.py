@@ -9,7 +9,7 @@ from civicstats.functions.json_text import constant
 from civicstats.functions.periods import is_month, is_year
 from civicstats.functions.text import is_blank
 from civicstats.functions.vectors import embedding_problem
-from civicstats.operators.joins import lookup
+from civicstats.operators.joins import lookup, never_broadcast
 from civicstats.operators.questions import mentioned_year, tag_synonyms
 from civicstats.operators.ranking import first_rows
 from civicstats.operators.routing import route, train_router
@@ -55,7 +55,7 @@ def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     found = for_each(spark, branches, lambda name: materialize(branches[name](), name))
     pieces = found["figures"].unionByName(found["passages"], allowMissingColumns=True)
-    answers = questions.select("question_id", "org_code", "tool").join(pieces, "question_id", "left")
+    answers = questions.select("question_id", "org_code", "tool").join(never_broadcast(pieces), "question_id", "left")
     return answers.fillna({"kind": "none", "answer": NOTHING_FOUND})
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from civicstats.functions.text import is_blank
 from civicstats.operators import descriptions
 from civicstats.operators.descriptions import COLUMN_KEY, Describer, Translator, documentable, with_column_key
-from civicstats.operators.joins import lookup
+from civicstats.operators.joins import lookup, never_broadcast
 from civicstats.operators.ranking import latest_per_key
 from civicstats.sources.scratch import materialize
 from civicstats.sources.store import Store
@@ -76,7 +76,7 @@ def catalog_comment_map(spark: SparkSession, data_dir: str) -> DataFrame:
     last_of_key = F.filter("by_key", lambda this, at: ~this.column_key.eqNullSafe(F.get("by_key", at + 1).column_key))
     comments = F.transform(last_of_key, lambda column: column.dropFields("ordinal_position"))
     objects = documentable(tables).fillna("", ["table_comment"])
-    return objects.join(lists, "table_id", "left").select(
+    return objects.join(never_broadcast(lists), "table_id", "left").select(
         "table_id",
         F.concat_ws(".", "org_code", "table_schema", "table_name").alias("full_name"),
         "table_comment",
@@ -126,7 +126,8 @@ def generate_descriptions(
     )
     named = targets.withColumn("name", F.when(is_column, F.col("target_name")).otherwise(""))
     description = F.coalesce("draft", F.format_string("%s is not described yet.", "target_name")).alias("description")
-    return lookup(named, drafts, ["table_id", "target", "name"]).select(*targets.columns, description)
+    drafted = lookup(named, never_broadcast(drafts), ["table_id", "target", "name"])
+    return drafted.select(*targets.columns, description)
 
 
 def validate_descriptions(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
@@ -146,7 +147,7 @@ def validate_descriptions(spark: SparkSession, data_dir: str, *, store_dir: str
         .when(F.col("column_name").isNull(), "unknown_column")
         .otherwise("accepted")
     )
-    checked = lookup(entries, names, COLUMN_KEY, costly=True).select(
+    checked = lookup(entries, never_broadcast(names), COLUMN_KEY, costly=True).select(
         "reply_id",
         "entry_pos",
         "table_id",

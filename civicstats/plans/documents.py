@@ -26,7 +26,7 @@ from civicstats.operators.documents import (
     split_naturally,
 )
 from civicstats.operators.embedding import Embedder, bigram_embedder
-from civicstats.operators.joins import lookup
+from civicstats.operators.joins import lookup, never_broadcast
 from civicstats.operators.nearest import best_matches, tile_grid
 from civicstats.operators.partitioning import spread
 from civicstats.operators.ranking import latest_by_id, latest_per_key
@@ -90,7 +90,8 @@ def document_search_build(
     in_order = F.sort_array(F.collect_list(F.struct("chunk_index", "chunk_id", "chunk_text")))
     fields = ("chunk_id", "chunk_index", "chunk_text")
     listed = F.transform(in_order, lambda chunk: F.struct(*(chunk[name].alias(name) for name in fields)))
-    return parsed.join(index.groupBy("upload_id").agg(listed.alias("chunks")), "upload_id", "left").select(
+    lists = never_broadcast(index.groupBy("upload_id").agg(listed.alias("chunks")))
+    return parsed.join(lists, "upload_id", "left").select(
         *FILE_KEY, "file_name", "status", "total_chars", F.coalesce("chunks", F.array()).alias("chunks")
     )
 
@@ -196,7 +197,7 @@ def search_documents(index: DataFrame, questions: DataFrame, embedder: Embedder)
         cosine_scorer,
     )
     shown = ["file_path", "chunk_id", "chunk_text"]
-    passages = lookup(hits, index.select(*hit, *shown), hit, "inner", costly=True)
+    passages = lookup(hits, never_broadcast(index.select(*hit, *shown)), hit, "inner", costly=True)
     return passages.select("question_id", "hit_rank", *shown, "score")
 
 

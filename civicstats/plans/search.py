@@ -17,7 +17,7 @@ from civicstats.functions.text import squeeze
 from civicstats.functions.vectors import EMBEDDING_SIZE, as_lists, embedding_problem, norm
 from civicstats.operators.cells import Cells, approximate_matches, fit_cells, with_cell
 from civicstats.operators.embedding import Embedder, bigram_embedder, bigram_frequencies
-from civicstats.operators.joins import lookup
+from civicstats.operators.joins import lookup, never_broadcast
 from civicstats.operators.nearest import best_matches, tile_grid
 from civicstats.operators.ranking import first_rows, latest_per_key
 from civicstats.sources.merged import MergedTable
@@ -204,7 +204,8 @@ def wording_matches(questions: DataFrame, changes: DataFrame, column: str, limit
 
 def with_chunk_text(hits: DataFrame, changes: DataFrame) -> DataFrame:
     """Add the file name and text of each hit's ``change_id``. The texts stay out of the search itself."""
-    return lookup(hits, changes.select("change_id", *SHOWN).distinct(), "change_id", "inner", costly=True)
+    texts = never_broadcast(changes.select("change_id", *SHOWN).dropDuplicates(["change_id"]))
+    return lookup(hits, texts, "change_id", "inner", costly=True)
 
 
 def text_index(store: Store) -> DataFrame:

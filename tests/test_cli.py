@@ -11,6 +11,13 @@ def test_a_job_runs_with_its_options_and_writes_its_result(spark, sample_dir, tm
     assert tuples(written) == tuples(dash_waste(spark, sample_dir, start=2018, end=2019))
 
 
+@pytest.mark.parametrize(("options", "status"), [([], "UNSUPPORTED"), (["--read-pdfs"], "OK")])
+def test_pdf_files_are_read_on_request(spark, sample_dir, tmp_path, options, status):
+    cli.main(["document_text_extract", sample_dir, "--output", str(tmp_path / "result"), *options])
+    written = spark.read.parquet(str(tmp_path / "result"))
+    assert set(tuples(written.where("file_path LIKE '%.pdf'"), "status")) == {(status,)}
+
+
 def test_the_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

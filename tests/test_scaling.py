@@ -38,8 +38,9 @@ def test_a_report_is_one_pruned_and_filtered_scan_in_the_jvm(spark, odd_dir, con
     assert "Python" not in plan and "SinglePartition" not in plan
 
 
-def test_a_group_limit_runs_before_the_shuffle(skewed):
-    plan = final_plan(first_rows(skewed, ["key"], ["noise"], 3))
+@pytest.mark.parametrize("group", [["key"], ["key", "parity"]])
+def test_a_group_limit_runs_before_the_shuffle(skewed, group):
+    plan = final_plan(first_rows(skewed.withColumn("parity", F.col("id") % 2), group, ["noise"], 3))
     assert "WindowGroupLimit" in plan.partition("Exchange")[2]
 
 
