@@ -97,7 +97,7 @@ def _into_tiles(rows: DataFrame, grid: DataFrame, tasks: int, own: str, key: lis
 def _search(asked: pa.Table, offered: pa.Table, scorer: Scorer) -> Iterator[tuple[np.ndarray, ...]]:
     """The positions of the questions and chunks of a tile's best matches, with their plain and rounded scores."""
     limits = asked["max_results"].to_numpy()
-    is_filtered = "max_chunk_index" in asked.column_names
+    is_filtered = "max_chunk_index" in asked.column_names and asked["max_chunk_index"].null_count < len(asked)
     if is_filtered:
         # A null limit becomes NaN, which no index exceeds.
         indexes, max_indexes = offered["chunk_index"].to_numpy(), asked["max_chunk_index"].to_numpy()
