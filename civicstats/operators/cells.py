@@ -27,7 +27,7 @@ STABLE_SHARE = 0.99
 
 MAX_CELLS = 32_768
 # Below this many chunks a question is scored against all of them faster than cells could be built.
-MIN_CHUNKS_FOR_CELLS = 8_192
+MIN_CHUNKS_FOR_CELLS = 32_768
 TRAINING_ROWS_PER_CELL = 100
 TRAINING_PASSES = 3
 TRIAL_QUESTIONS = 400
