@@ -24,13 +24,14 @@ def lookup(
 ) -> DataFrame:
     """A left, inner or semi join of rows to a table with few rows per key, salting the keys that are hot.
 
-    If either side is small, the join is left to Spark and its broadcast threshold. Otherwise one pass over
-    the key columns finds the hot keys; rows that are ``costly`` to compute are stored before that pass.
+    If the rows are few, or Spark is going to broadcast the table, the join is left as it is. Otherwise one pass
+    over the key columns finds the hot keys; rows that are ``costly`` to compute are stored before that pass.
     The key columns must have the same types on both sides.
     """
     key = [key] if isinstance(key, str) else list(key)
-    if is_small(table) or is_small(rows):
-        return rows.join(table, key, how)
+    plain = rows.join(table, key, how)
+    if is_small(rows) or _is_broadcast(plain):
+        return plain
     rows = materialize(rows, "lookup") if costly else rows
     hot = _hot_buckets(rows, key)
     if hot is None:
@@ -62,6 +63,14 @@ def never_broadcast(table: DataFrame) -> DataFrame:
     return table.hint("merge")
 
 
+def _is_broadcast(joined: DataFrame) -> bool:
+    """Whether Spark plans the topmost join of a DataFrame as a broadcast. No job is run to find out."""
+    step = joined._jdf.queryExecution().sparkPlan()
+    while step.children().size() == 1:
+        step = step.children().head()
+    return step.nodeName() == "BroadcastHashJoin"
+
+
 def _bucket(key: list[str]) -> Column:
     return F.pmod(F.xxhash64(*key), F.lit(KEY_BUCKETS)).cast("int")
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from civicstats.cli import jobs
 from civicstats.operators import joins
-from civicstats.operators.joins import broadcast_if_small, lookup
+from civicstats.operators.joins import broadcast_if_small, lookup, never_broadcast
 from civicstats.operators.ranking import first_rows, number_rows
 from civicstats.plain_sql import duckdb_sql
 from civicstats.plans import comparisons, dashboard, reports
@@ -55,6 +55,15 @@ def test_a_lookup_salts_a_hot_key_when_it_cannot_broadcast(skewed, configure, ho
     assert max(per_task) < 0.2 * sum(per_task)
 
 
+def test_a_small_table_that_is_not_broadcast_still_has_its_hot_key_salted(spark, skewed, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "8k", "spark.sql.adaptive.enabled": "false"})
+    table = spark.range(500).toDF("key")
+    per_task = lookup(skewed, never_broadcast(table), "key", "inner").rdd.glom().map(len).collect()
+    assert sum(per_task) == 30_000 and max(per_task) < 0.2 * sum(per_task)
+    plan = final_plan(lookup(skewed, table, "key", "inner"))
+    assert "BroadcastHashJoin" in plan and "_salt" not in plan
+
+
 @pytest.mark.parametrize(
     "name", ["resource_fetch", "model_key_check", "describe_database", "chunk_search", "spending_by_category"]
 )
