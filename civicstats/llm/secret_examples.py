@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from random import Random
-from string import ascii_letters, ascii_uppercase, digits
+from string import ascii_letters, ascii_uppercase, digits, punctuation
 from typing import NamedTuple
 
 # Names under which credentials are kept, and names of other settings.
@@ -36,6 +36,11 @@ PROSE = (
     "A secret is never written to the log. See the key figures of the internationalization report, page 12."
 )
 WORD_ENDINGS = ("", "", ",", ".", "!", "!", "?", ";", ":", "'s", "!!", "...", "*", "%")
+# Pieces of source code. Each ~ stands for a name or a value.
+CODE = (
+    "~(~, ~)", "if ~[~] != '~':", '"~", "~",', "~.~('%s: %d\\n' % ~)", 'return "~"', "~ = -~*~", "# ~", "~=~,",
+    "r'\\s+(\\w+)~'", '"%04d-%02d"', "{~: ~}", "~ == '~'", "<~>~</~>", "~/~#~", "~ = ~+1", "~ = 2.0+~-~",
+)
 PATHS = ("", "", "", "notes.md", "page.txt", "settings.yaml", "app.json", ".env", "main.py", "client.js")
 
 _ALPHANUMERIC = ascii_letters + digits
@@ -62,8 +67,9 @@ def make_examples(backgrounds: Sequence[Example], count: int) -> list[Example]:
     for number in range(count):
         is_prose = number % 3 > 0
         example = random.choice(backgrounds) if is_prose else Example("", "", [])
-        for _ in range(random.randint(0, 3) if is_prose else random.randint(3, 10)):
-            example = _insert(example, _secret(random) if random.random() < 0.4 else _look_alike(random), is_prose, random)
+        for _ in range(random.randint(0, 3) if is_prose else random.randint(3, 20)):
+            parts = _secret(random) if random.random() < 0.25 else _look_alike(random)
+            example = _insert(example, parts, is_prose, random)
         examples.append(example._replace(path=random.choice(PATHS)))
     return examples
 
@@ -78,7 +84,9 @@ def _insert(example: Example, parts: tuple[str, str, str], inline: bool, random:
         before = " " + before
     added, first = before + value + after, place + len(before)
     spans = [(start + len(added), end + len(added)) if start >= place else (start, end) for start, end in example.spans]
-    return Example(example.path, text[:place] + added + text[place:], spans + [(first, first + len(value))] * bool(value))
+    if value:
+        spans.append((first, first + len(value)))
+    return Example(example.path, text[:place] + added + text[place:], spans)
 
 
 def _secret(random: Random) -> tuple[str, str, str]:
@@ -94,7 +102,10 @@ def _look_alike(random: Random) -> tuple[str, str, str]:
     kind = random.random()
     if kind < 0.15:
         return random.choice(PLACEHOLDERS).join(_assignment(SECRET_NAMES, random)), "", ""
-    return _plain_value(random).join(_assignment(PLAIN_NAMES, random) if kind < 0.6 else ("", "")), "", ""
+    if kind < 0.4:
+        first, *others = random.choice(CODE).split("~")
+        return first + "".join(random.choice([_name, _plain_value])(random) + part for part in others), "", ""
+    return _plain_value(random).join(_assignment(PLAIN_NAMES, random) if kind < 0.7 else ("", "")), "", ""
 
 
 def _assignment(names: Sequence[str], random: Random) -> tuple[str, str]:
@@ -134,6 +145,13 @@ def _word(random: Random) -> str:
     return "".join(random.choice("bcdfghklmnprstw") + random.choice("aeiou") for _ in range(random.randint(2, 5)))
 
 
+def _name(random: Random) -> str:
+    """An identifier in one of the usual styles, such as ``utf32_be`` or ``ImportError``."""
+    case, joint = random.choice([(str, "_"), (str, ""), (str.upper, "_"), (str.title, "")])
+    parts = (_word(random)[: random.randint(1, 8)] + random.choice(["", "", "", "2", "32", "256"]) for _ in range(4))
+    return joint.join(list(map(case, parts))[: random.randint(1, 4)])
+
+
 def _plain_value(random: Random) -> str:
     words = [_word(random) for _ in range(random.randint(2, 5))]
     numbers = [str(random.randint(0, 255)) for _ in range(4)]
@@ -143,6 +161,9 @@ def _plain_value(random: Random) -> str:
             " ".join(words),
             " ".join(random.choice([word, word.title()]) + random.choice(WORD_ENDINGS) for word in words),
             "".join(words).upper(),
+            _name(random),
+            random.choice(["", words[0], words[0][0]]) + random.choice(punctuation) * random.choice([2, 3, 3, 12, 70]),
+            f"{random.uniform(-1, 1) * 10 ** random.randint(-9, 9):.{random.randint(2, 17)}g}",
             random.choice("_-./").join(words),
             words[0] + "".join(map(str.title, words[1:])) + random.choice(["", "", "2", "64"]),
             f"https://www.example.com/{'/'.join(words)}/{numbers[0]}.html",

@@ -29,9 +29,10 @@ _CASE_OR_DIGIT = 0b111
 
 
 class Featurizer:
-    """Cuts files into tokens, which are words and single symbols. Each line is a chain.
+    """Cuts files into tokens, which are words and single symbols.
 
-    A *stretch* is an unbroken run of words and of the symbols that keys contain, such as ``sk_live_9fQ2``.
+    A secret has no white space, so that ends a chain, while features look at the neighbours in the whole line.
+    A *stretch* is the part of a chain that has only words and the symbols that keys contain, as ``sk_live_9fQ2``.
     """
 
     def __init__(self, cue_text: str):
@@ -47,8 +48,7 @@ class Featurizer:
         tokens = self.coder.split(texts, keep_symbols=True)
         starts, count = tokens.starts, len(tokens.starts)
         line_ends = np.unique(np.append(0, np.searchsorted(starts, np.flatnonzero(tokens.points == ord("\n")))))
-        line_lengths = np.diff(line_ends)
-        behind = np.arange(count) - np.repeat(line_ends[:-1], line_lengths)
+        behind = np.arange(count) - np.repeat(line_ends[:-1], np.diff(line_ends))
         is_glued = starts == np.roll(tokens.ends, 1)
 
         def neighbour(values: np.ndarray, offset: int) -> np.ndarray:
@@ -57,32 +57,37 @@ class Featurizer:
 
         classes = self.classes.take(tokens.points, mode="clip")
         basic = classes & _CASE_OR_DIGIT
-        changes = np.add.reduceat((basic != np.roll(basic, 1)) & (basic * np.roll(basic, 1) > 0), starts, dtype=np.int32)
+        is_change = (basic != np.roll(basic, 1)) & (basic * np.roll(basic, 1) > 0)
+        changes = np.add.reduceat(is_change, starts, dtype=np.int32)
         flags, lengths = np.bitwise_or.reduceat(classes, starts).astype(np.int64), tokens.ends - starts
         sizes = len(LENGTH_STEPS) + 1
         shape, shapes = 1 + flags * sizes + _class_of(lengths, LENGTH_STEPS), 1 + 2 * _FOREIGN * sizes
 
-        opens = ~(is_glued & (flags > 0) & (np.roll(flags, 1) > 0))
-        firsts, stretch = np.flatnonzero(opens), np.cumsum(opens) - 1
-        stretch_lengths = np.add.reduceat(lengths, firsts)
-        unrest = _class_of(np.add.reduceat(changes, firsts) / stretch_lengths, CHANGE_STEPS)
-        outline = 2 * (unrest * sizes + _class_of(stretch_lengths, LENGTH_STEPS))[stretch] + opens
-        outlines = 2 * (len(CHANGE_STEPS) + 1) * sizes
+        def outlined(opens: np.ndarray) -> list[tuple[np.ndarray, int]]:
+            """Features of the run that each token is in: its length and unrest, alone and with its classes."""
+            firsts, run = np.flatnonzero(opens), np.cumsum(opens) - 1
+            run_lengths = np.add.reduceat(lengths, firsts)
+            unrest = _class_of(np.add.reduceat(changes, firsts) / run_lengths, CHANGE_STEPS)
+            outline = 2 * (unrest * sizes + _class_of(run_lengths, LENGTH_STEPS))[run] + opens
+            outlines = 2 * (len(CHANGE_STEPS) + 1) * sizes
+            detailed = np.bitwise_or.reduceat(flags, firsts)[run] * outlines + outline
+            return [(outline, outlines), (detailed, 2 * _FOREIGN * outlines)]
 
         nearest = np.searchsorted(self.cues, tokens.codes)
         word = np.where(self.cues.take(nearest, mode="clip") == tokens.codes, nearest + 2, 1)
         words, spacing = len(self.cues) + 2, 2 * is_glued + np.roll(is_glued, -1)
         features = [
             (shape, shapes),
-            (outline, outlines),
-            (np.bitwise_or.reduceat(flags, firsts)[stretch] * outlines + outline, 2 * _FOREIGN * outlines),
+            *outlined(~is_glued),
+            *outlined(~(is_glued & (flags > 0) & (np.roll(flags, 1) > 0))),
             (spacing, 4),
             (4 * word + spacing, 4 * words),
             *((neighbour(shape, offset), shapes) for offset in (-1, 1)),
             *((neighbour(word, offset), words) for offset in (-4, -3, -2, -1, 1)),
             (_file_kinds(tokens, paths), (len(FILE_KINDS) + 1) * (len(CODE_STEPS) + 1)),
         ]
-        return tokens, Chains([values for values, _ in features], line_lengths), [size for _, size in features]
+        chain_lengths = np.diff(np.flatnonzero(~is_glued), append=count)
+        return tokens, Chains([values for values, _ in features], chain_lengths), [size for _, size in features]
 
 
 def _class_of(values: np.ndarray, steps: Sequence[float]) -> np.ndarray:

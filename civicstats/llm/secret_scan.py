@@ -28,7 +28,8 @@ RULES = (
     ("hex", re.compile(r"([0-9a-f]{24,})"), 24),
 )
 RULE_KINDS = tuple(kind for kind, _, _ in RULES)
-TAGGED = "crf"
+# The kind of the tagger's spans, and the fewest letters and digits that one may have.
+TAGGED, MIN_TAGGED_CHARACTERS = "crf", 5
 MASK = "[SECRET]"
 SAMPLE_DOCUMENTS = 1_500
 # The tagger learns what ordinary text looks like from a passage of this length out of each sampled document.
@@ -89,8 +90,9 @@ def find_secrets(docs: DataFrame, tagger: crf.Crf, path: Column | None = None) -
 
 
 def mask_secrets(docs: DataFrame, tagger: crf.Crf, path: Column | None = None) -> DataFrame:
-    """Replace every secret in ``text`` by ``MASK``. Names of settings, other texts and other columns stay as they are."""
-    return docs.withColumn("text", F.coalesce(_scanned(docs, tagger, path, _masked, "string"), F.col("text").cast("string")))
+    """Replace every secret in ``text`` by ``MASK``. Names of settings, null texts and other columns stay."""
+    masked = _scanned(docs, tagger, path, _masked, "string")
+    return docs.withColumn("text", F.coalesce(masked, F.col("text").cast("string")))
 
 
 def rule_spans(text: str) -> list[Span]:
@@ -113,7 +115,8 @@ def _scanned(
         texts, paths = files.field(0).to_pylist(), files.field(1).to_pylist()
         tagged = _tagged_spans(featurizer(), model(), texts, paths)
         return [
-            result(text, sorted(rule_spans(text) + own, key=lambda span: span.start)) for text, own in zip(texts, tagged)
+            result(text, sorted(rule_spans(text) + own, key=lambda span: span.start))
+            for text, own in zip(texts, tagged)
         ]
 
     return batch_udf(scan, returns)(F.struct(whole_text(), F.lit("") if path is None else F.coalesce(path, F.lit(""))))
@@ -127,7 +130,8 @@ def _tagged_spans(featurizer: Featurizer, tagger: crf.Crf, texts: list[str], pat
     owners = np.searchsorted(tokens.text_starts, starts, "right") - 1
     origins, spans = tokens.text_starts[owners], [[] for _ in texts]
     for owner, start, end in zip(owners, (starts - origins).tolist(), (ends - origins).tolist()):
-        spans[owner].append(Span(TAGGED, start, end, start))
+        if sum(map(str.isalnum, texts[owner][start:end])) >= MIN_TAGGED_CHARACTERS:
+            spans[owner].append(Span(TAGGED, start, end, start))
     return spans
 
 
