@@ -25,7 +25,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         parents = materialize(_parents(edges, seed=len(merges)).coalesce(tasks), "parents")
         merges.append((parents, 2 * count))
         for end in "ab":
-            edges = join_sized(edges, parents.toDF(end, "root"), 2 * count, end).drop(end).withColumnRenamed("root", end)
+            edges = join_sized(edges, parents.toDF(end, "root"), 2 * count, end)
+            edges = edges.drop(end).withColumnRenamed("root", end)
         edges = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
         edges = materialize(edges.coalesce(tasks), "edges")
 

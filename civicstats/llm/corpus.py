@@ -32,7 +32,7 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 
 def join_sized(rows: DataFrame, table: DataFrame, size: int, key: str, how: str = "inner") -> DataFrame:
-    """Join rows to a table of measured ``size``: by broadcast if it is small, else by a shuffle with hot keys salted."""
+    """Join rows to a table of measured ``size``: by broadcast if it is small, else with hot keys salted."""
     return rows.join(F.broadcast(table), key, how) if size <= BROADCAST_SIZE else lookup(rows, table, key, how)
 
 

@@ -78,7 +78,7 @@ def nearest_neighbours(spark: SparkSession, data_dir: str, k: int = 20, query_st
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its personal data replaced, how many values that were, and their kinds.
 
-    The key is the session setting ``spark.civicstats.pseudonym.secret``. Without it a public key is used, with a warning.
+    The key is the setting ``spark.civicstats.pseudonym.secret``. Without it a public key is used, with a warning.
     """
     key = spark.conf.get(KEY_SETTING, TRIAL_KEY)
     if key == TRIAL_KEY:
@@ -122,7 +122,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str = ENCODING_TOKENIZER) -> DataFrame:
     """Encode and decode every document, and return its number of tokens and digests of the ids and the decoded text."""
-    return with_round_trip_digests(bpe.encode(_texts(spark, data_dir), tokenizer_file), tokenizer_file).drop("token_ids")
+    encoded = bpe.encode(_texts(spark, data_dir), tokenizer_file)
+    return with_round_trip_digests(encoded, tokenizer_file).drop("token_ids")
 
 
 def with_round_trip_digests(encoded: DataFrame, tokenizer_file: str) -> DataFrame:

@@ -113,7 +113,13 @@ def license_spans(
     votes = hits.groupBy("row", "template", (F.col("position") - F.col("offset")).alias("diagonal"))
     votes = votes.agg(F.collect_set(F.struct("position", "offset", agrees)).alias("hits"))
     return _verified(_merge_neighbours(votes)).select(
-        "row", "row.doc_id", F.col("template.number").alias("template"), "template.label", "first_word", "end_word", "score"
+        "row",
+        "row.doc_id",
+        F.col("template.number").alias("template"),
+        "template.label",
+        "first_word",
+        "end_word",
+        "score",
     )
 
 

@@ -121,7 +121,9 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 def _stored(blocks: DataFrame) -> DataFrame:
     """Store blocks by rows. A Parquet reader would load thousands of these large rows at once."""
-    shared_folder(blocks.sparkSession)
+    context, folder = blocks.sparkSession.sparkContext, shared_folder(blocks.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
     return blocks.checkpoint()
 
 

@@ -46,7 +46,7 @@ def splitting_rules(tokenizer: str) -> dict:
     options = ["add_prefix_space", "dropout", "continuing_subword_prefix", "ignore_merges"]
     options += ["single_word", "lstrip", "rstrip", "normalized"]
     refused = [name for part in (*steps, model, *spec["added_tokens"]) for name in options if part.get(name)]
-    refused += [part["type"] for part in (model, *cleaning) if part["type"] not in ("BPE", "NFC", "Lowercase", "Replace")]
+    refused += {part["type"] for part in (model, *cleaning)} - {"BPE", "NFC", "Lowercase", "Replace"}
     refused += [token["content"] for token in spec["added_tokens"] if re.fullmatch(patterns[1], token["content"])]
     if refused:
         raise ValueError(f"The tokenizer uses features that are not supported: {refused}")

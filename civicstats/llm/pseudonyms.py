@@ -74,13 +74,15 @@ def pseudonymize(docs: DataFrame, key: str, kinds: Collection[str] = KINDS, rest
         for own in reversed([own for own in formats if own.kind in kinds]):
             rewritten = own.rewrite(value, partial(_feistel, tweak=f"{secret}:{own.kind}", inverse=restore))
             applies = F.when(value.rlike(f"^(?:{own.pattern})$"), own.is_valid(value))
-            result = F.when(applies, F.struct(F.lit(own.kind).alias("kind"), rewritten.alias("value"))).otherwise(result)
+            replaced = F.struct(F.lit(own.kind).alias("kind"), rewritten.alias("value"))
+            result = F.when(applies, replaced).otherwise(result)
         return result
 
     text = F.col("text").cast("string")
     values = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(pattern), 0)).otherwise(F.array())
     found = docs.withColumn("replacements", F.transform(values, replacement))
-    rewritten = F.when(F.size("replacements") > 0, _put_back(text, pattern, F.col("replacements.value"))).otherwise(text)
+    rebuilt = _put_back(text, pattern, F.col("replacements.value"))
+    rewritten = F.when(F.size("replacements") > 0, rebuilt).otherwise(text)
     valid = F.filter("replacements", lambda own: own["kind"].isNotNull())
     return found.withColumns({"text": rewritten, "replacements": valid})
 

@@ -95,7 +95,8 @@ def _weighted_sample(
     # Unlike a random number, a hash is the same when a task is rerun.
     luck = F.pmod(F.xxhash64("place", F.lit(seed)), F.lit(2**52)) / 2**52
     drawn = records.where(luck * spacing < F.col("bytes")).withColumn("range", _range_of(F.col("place"), splitters))
-    drawn = drawn.where(F.get(_constant([(flag,) for flag in overfull], "overfull boolean"), F.col("range"))["overfull"])
+    flags = _constant([(flag,) for flag in overfull], "overfull boolean")
+    drawn = drawn.where(F.get(flags, F.col("range"))["overfull"])
     return sorted(drawn.select("range", "place.*", F.greatest("bytes", F.lit(spacing)).alias("weight")).collect())
 
 

@@ -159,7 +159,8 @@ def _coded(words: Words) -> pa.Array:
     """The word codes and the min-hashes of each text. A text too short for a shingle is hashed as a whole."""
     firsts, shingles = words.grams(COPY_SHINGLE_WORDS)
     factors = 2 * np.arange(COPY_HASHES, dtype=np.uint64) * np.uint64(0x2545F491) + np.uint64(1)
-    texts = zip(np.split(shingles, np.searchsorted(firsts, words.bounds[1:-1])), np.split(words.codes, words.bounds[1:-1]))
+    cuts = words.bounds[1:-1]
+    texts = zip(np.split(shingles, np.searchsorted(firsts, cuts)), np.split(words.codes, cuts))
     marks = np.array([np.outer(own if len(own) else codes.sum(), factors).min(axis=0) for own, codes in texts])
     lists = [list_array(words.codes, words.bounds), list_array(marks.ravel(), COPY_HASHES * np.arange(len(marks) + 1))]
     return pa.StructArray.from_arrays(lists, ["words", "marks"])
@@ -204,7 +205,8 @@ def _dictionaries(codes: np.ndarray, contrasts: np.ndarray, least: float) -> tup
 
 def _held_out_features(examples: DataFrame, trials: list[list[tuple[bytes, bytes]]]) -> tuple[np.ndarray, np.ndarray]:
     """Each example's label, and its features for every setting under the dictionaries that left its fold out."""
-    folds = per_worker(examples.sparkSession, lambda data: [[_Compressors(*pair) for pair in own] for own in data], trials)
+    spark = examples.sparkSession
+    folds = per_worker(spark, lambda data: [[_Compressors(*pair) for pair in own] for own in data], trials)
 
     def measure(words: pa.Scalar, fold: int) -> np.ndarray:
         codes = words.values.to_numpy().view(np.uint64)

@@ -35,14 +35,16 @@ def test_edits_move_votes_to_neighbouring_diagonals_which_are_merged(spark):
         [word for start in range(0, 30, 6) for word in (*words[start + 3 : start + 6], *words[start : start + 3])],
     ]
     spans = license_spans(documents(spark, enumerate(map(" ".join, texts))), [Template("own", " ".join(words), 0.8)])
-    assert tuples(spans, "doc_id", "first_word", "end_word", "score") == [(0, 1, 31, 1), (0, 31, 61, 1), (1, 0, 31, 29 / 31)]
+    expected = [(0, 1, 31, 1), (0, 31, 61, 1), (1, 0, 31, 29 / 31)]
+    assert tuples(spans, "doc_id", "first_word", "end_word", "score") == expected
 
 
 def test_a_reworded_notice_gets_its_label(spark):
     notice = """# Permission is hereby granted, free of charge, to any person or company obtaining a copy
                 # of this software and associated documentation files (the "Software"), to deal in the Software"""
     report = license_report(documents(spark, enumerate([notice, "Licensed under CC BY-NC 4.0.", "a public license"])))
-    assert tuples(report, "doc_id", "base_labels", "labels") == [(0, "", "mit"), (1, "cc-by", "cc-by,cc-by-nc"), (2, "", "")]
+    expected = [(0, "", "mit"), (1, "cc-by", "cc-by,cc-by-nc"), (2, "", "")]
+    assert tuples(report, "doc_id", "base_labels", "labels") == expected
 
 
 def test_odd_rows(spark):

@@ -11,7 +11,7 @@ def test_each_stage_takes_effect_on_odd_rows(spark, sample_dir):
     item, text, long_text = read_rows(sample_dir, "benchmark")[0]["text"], prose(1, 3000), prose(2, 60_000)
     # The insult and the password are made up for the test.
     insult, secret = "you idiot, you stupid worthless clown, moron and loser", "my password = kato1234 here"
-    rows = [(None, long_text), (1, None), (2, ""), (3, text), (3, text), (4, f"{text} ka"), (5, insult), (6, item), (7, secret)]
+    rows = [(None, long_text), (3, text), *enumerate([None, "", text, f"{text} ka", insult, item, secret], 1)]
     docs = with_clashing_columns(documents(spark, rows)).withColumn("n_chars", F.length("text").cast("long"))
     survivors = [[None, 1, 2, 3, 3, 4, 6, 7], [None, 1, 3, 6, 7], [None, 1, 3, 7], [None, 1, 3, 7]]
     kept = docs

@@ -28,7 +28,7 @@ VALID = {
     "02/29/2020": "date",
     "Ann.b+7@mail.example.com": "email",
 }
-NOT_VALID = ["2021-02-29", "1799-12-31", "256.1.1.1", "1.02.3.4", "1.2.3.4.5", "666-45-6789", "x4111111111111111", "12345", "a@b"]
+NOT_VALID = "2021-02-29 1799-12-31 256.1.1.1 1.02.3.4 1.2.3.4.5 666-45-6789 x4111111111111111 12345 a@b".split()
 
 
 def rewritten(spark, texts, key=KEY, **options):
@@ -53,7 +53,8 @@ def test_valid_values_keep_their_format_and_their_links_and_others_stay(spark):
     assert all(new[value] != value and shape(new[value]) == shape(value) for value in VALID)
     assert all(new[value] == value for value in NOT_VALID)
 
-    assert all(passes_luhn(new[value]) == (kind == "card") for value, kind in VALID.items() if kind in ("card", "account"))
+    numbers = {value: kind for value, kind in VALID.items() if kind in ("card", "account")}
+    assert all(passes_luhn(new[value]) == (kind == "card") for value, kind in numbers.items())
     assert new["4111 1111 1111 1111"].replace(" ", "") == new["4111111111111111"]
     assert re.sub(r"\D", "", new["+1 (017) 555-0113"]) == "1" + new["017-555-0113"].replace("-", "")
     assert ip_address(new["192.0.2.55"]) and new["Ann.b+7@mail.example.com"].endswith("@mail.example.com")
@@ -71,7 +72,8 @@ def test_a_whole_domain_is_permuted_differently_under_each_key(spark):
 
 def test_the_key_restores_the_originals(spark):
     random = Random(0)
-    layouts = ["#" * 16, "#" * 13, "###-##-####", "+## ### ### ####", "+###########", "1##.##.#.2##", "19##/0#/2#", "a##@b.org"]
+    layouts = ["#" * 16, "#" * 13, "###-##-####", "+## ### ### ####", "+###########", "1##.##.#.2##"]
+    layouts += ["19##/0#/2#", "a##@b.org"]
     texts = [re.sub("#", lambda _: random.choice("0123456789"), " and ".join(layouts)) for _ in range(150)]
     texts += [str(date(1800, 1, 1) + timedelta(days)) + "T10:00" for days in (0, 1, 36_524, 146_096)]
     hidden = [row["text"] for row in rewritten(spark, texts)]

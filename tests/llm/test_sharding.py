@@ -24,7 +24,8 @@ def shard_bytes(sharded):
 @pytest.fixture
 def skewed(spark):
     """Texts of very different sizes, a third of which are copies of one."""
-    text = F.when(F.col("id") % 3 == 0, F.lit("copy" * 50)).otherwise(F.repeat(F.col("id").cast("string"), F.col("id") % 97))
+    unique = F.repeat(F.col("id").cast("string"), F.col("id") % 97)
+    text = F.when(F.col("id") % 3 == 0, F.lit("copy" * 50)).otherwise(unique)
     return spark.range(30_000).select(F.col("id").alias("doc_id"), text.alias("text"))
 
 
@@ -43,7 +44,8 @@ def test_ranges_that_a_poor_sample_leaves_overfull_are_subdivided(skewed, monkey
 
 
 def test_shards_and_slots_follow_a_given_key_whatever_the_partitioning(skewed):
-    places = [tuples(assign_shards(rows, 5, -F.col("doc_id")), "shard", "slot", "doc_id") for rows in (skewed, skewed.repartition(3))]
+    results = (assign_shards(rows, 5, -F.col("doc_id")) for rows in (skewed, skewed.repartition(3)))
+    places = [tuples(sharded, "shard", "slot", "doc_id") for sharded in results]
     assert places[0] == places[1] and [doc_id for _, _, doc_id in places[0]] == list(range(29_999, -1, -1))
 
 
@@ -52,7 +54,8 @@ def test_odd_rows_survive_writing(spark, tmp_path):
     docs = with_clashing_columns(documents(spark, rows))
     write_shards(assign_shards(docs, 16), str(tmp_path / "shards"))
     written = spark.read.parquet(str(tmp_path / "shards"))
-    assert sorted(written.columns) == sorted(docs.columns) and set(tuples(written, "range", "place")) == {("extra",) * 2}
+    assert sorted(written.columns) == sorted(docs.columns)
+    assert set(tuples(written, "range", "place")) == {("extra", "extra")}
     expected = Counter((doc_id, text, len((text or "").encode()) + 1) for doc_id, text in rows)
     assert Counter(tuples(written, "doc_id", "text", "size")) == expected
     assert_gapless(tuples(written, "shard", "slot"))

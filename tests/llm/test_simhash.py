@@ -40,7 +40,8 @@ def test_the_grid_join_finds_exactly_the_close_pairs(spark, max_distance, segmen
         values |= {centre ^ sum(1 << bit for bit in random.sample(bits, random.randint(0, 4))) for _ in range(30)}
     close = [(a, b) for a, b in combinations(values, 2) if (a ^ b).bit_count() <= max_distance]
     prints = spark.createDataFrame([(signed(value),) for value in values], "fingerprint long")
-    assert tuples(close_pairs(prints, max_distance, segments)) == sorted(tuple(sorted(map(signed, own))) for own in close)
+    expected = sorted(tuple(sorted(map(signed, pair))) for pair in close)
+    assert tuples(close_pairs(prints, max_distance, segments)) == expected
 
 
 @pytest.mark.parametrize("broadcast_size", [corpus.BROADCAST_SIZE, -1])
@@ -54,7 +55,8 @@ def test_chains_and_stars_become_components(spark, monkeypatch, broadcast_size):
 
 def test_sample_documents_match_a_comparison_of_all_pairs(spark, sample_dir):
     prints = {row["doc_id"]: plain_fingerprint(row["text"]) for row in read_rows(sample_dir, "documents")}
-    smallest = plain_components(prints, [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() < 3])
+    links = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 2]
+    smallest = plain_components(prints, links)
     expected = [(doc_id, f"{value:016x}", smallest[doc_id]) for doc_id, value in sorted(prints.items())]
     assert tuples(jobs.simhash_groups(spark, sample_dir)) == expected
 

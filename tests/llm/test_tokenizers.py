@@ -37,9 +37,13 @@ def ids_of(library, text):
     return library.encode(text or "", add_special_tokens=False).ids
 
 
-@given(st.lists(st.integers(0, 2), max_size=40), st.lists(st.tuples(*[st.integers(0, 7)] * 2), max_size=30, unique=True))
+@given(
+    st.lists(st.integers(0, 2), max_size=40),
+    st.lists(st.tuples(st.integers(0, 7), st.integers(0, 7)), max_size=30, unique=True),
+)
 def test_the_tree_always_takes_the_leftmost_pair_of_the_lowest_rank(symbols, pairs):
-    ranks, products, plain = {pair: rank for rank, pair in enumerate(pairs)}, [3 + sum(pair) % 5 for pair in pairs], [*symbols]
+    ranks, products = {pair: rank for rank, pair in enumerate(pairs)}, [3 + sum(pair) % 5 for pair in pairs]
+    plain = list(symbols)
     while ranked := [(ranks[pair], at) for at, pair in enumerate(pairwise(plain)) if pair in ranks]:
         rank, at = min(ranked)
         plain[at : at + 2] = [products[rank]]
@@ -86,7 +90,8 @@ def test_odd_rows_are_encoded_and_decoded(spark, file, library):
 def test_null_unknown_and_broken_ids_are_decoded(spark, file, library):
     lists = [None, [], [64, None, 99_999, -1, 65], [70_000], [127, 64]]
     decoded = bpe.decode(spark.createDataFrame(list(enumerate(lists)), "id int, token_ids array<int>"), file)
-    assert [text for _, text in tuples(decoded, "id", "decoded")] == list(map(library.decode, [[], [], [64, 65], [], [127, 64]]))
+    known = [[], [], [64, 65], [], [127, 64]]
+    assert tuples(decoded, "id", "decoded") == list(enumerate(map(library.decode, known)))
 
 
 def test_empty_table(spark, file):
