@@ -138,7 +138,8 @@ def _key(random: Random) -> str:
 
 def _password(random: Random) -> str:
     memorable = random.choice(["{}{}", "{}_{}", "{}{}!"]).format(_word(random), random.randint(1, 9999))
-    return random.choice([memorable, memorable.title(), _characters(_ALPHANUMERIC + "!#$%*", 8, 20, random)])
+    generated = random.choice(_ALPHANUMERIC) + _characters(_ALPHANUMERIC + "!#$%*", 7, 19, random)
+    return random.choice([memorable, memorable.title(), generated, generated])
 
 
 def _word(random: Random) -> str:

@@ -80,6 +80,7 @@ class Featurizer:
             (shape, shapes),
             *outlined(~is_glued),
             *outlined(~(is_glued & (flags > 0) & (np.roll(flags, 1) > 0))),
+            (word, words),
             (spacing, 4),
             (4 * word + spacing, 4 * words),
             *((neighbour(shape, offset), shapes) for offset in (-1, 1)),

@@ -22,7 +22,7 @@ AWKWARD_TEXTS = (
     "", " ", "\n\n", "a", "Hello,  World!\tIt's 2024; we'll SEE what'S  \n there…  ", "ΟΔΥΣΣΕΥΣ İstanbul STRAẞE ǅ",
     "é Å Å ́ 한글 한", "路面電車の乗客は１２３人、½ Ⅳ ²", "👩‍👩‍👧 🙂x 𝒜𝓑 𠮷野家 \U00011f04\U0001e4d0",
     "a\x00b\x1c\x1fc\x85d\xa0e᠎​ f　g﻿", "x<|endoftext|>y <|startoftext|> <|ENDOFTEXT|><|endoftext|>",
-    "''s 'll'd' 't", "\U0010ffff\U000e0001ꟋᲉ", "aaaaaaa bbbbbbbb abababab", "ab" * 20_000, "!" * 5_000 + " " * 5_000,
+    "''s 'll'd' 't", "\U0010ffff\U000e0001ꟋᲉ", "aaaaaaa bbbbbbbb abababab", "to" * 20_000, "!" * 5_000 + " " * 5_000,
 )
 
 
