@@ -9,15 +9,16 @@ from __future__ import annotations
 
 import json
 from array import array
+from base64 import b64encode
 from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicstats.functions.json_text import constant
 from civicstats.llm.corpus import whole_text
 from civicstats.llm.pretokens import BYTE_CHARACTERS, PreTokenizer, read_tokenizer, splitting_rules
 from civicstats.llm.workers import BoundedCache, batch_udf, list_array, per_worker
@@ -41,9 +42,13 @@ def decode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
     A byte-level decoder gives the bytes back, with U+FFFD for those that are not UTF-8. A tokenizer without a
     decoder joins its tokens by spaces. Null and unknown ids are skipped, and a null list is empty.
     """
-    decoder = per_worker(rows.sparkSession, _Decoder, *_spellings(json.loads(read_tokenizer(tokenizer_file))))
-    texts = batch_udf(lambda ids: decoder().decode(ids), "string")
-    return rows.withColumn("decoded", texts(F.coalesce(F.col("token_ids").cast("array<int>"), F.array())))
+    spec = json.loads(read_tokenizer(tokenizer_file))
+    # A token may hold part of a character, so the vocabulary travels as bytes, which JSON writes in base 64.
+    encoded = [None if spelling is None else b64encode(spelling).decode() for spelling in _spellings(spec)]
+    vocabulary = constant(encoded, "array<binary>").cast("array<string>")
+    tokens = F.transform(F.col("token_ids").cast("array<int>"), lambda token_id: F.get(vocabulary, token_id))
+    text = F.make_valid_utf8(F.array_join(tokens, "")) if spec["decoder"] else F.array_join(tokens, " ")
+    return rows.withColumn("decoded", F.coalesce(text, F.lit("")))
 
 
 def merge_pairs(symbols: list[int], ranks: Mapping[tuple[int, int], int], products: Sequence[int]) -> list[int]:
@@ -108,22 +113,8 @@ class _Encoder:
         return array("i", merge_pairs(symbols, self.ranks, self.products)).tobytes()
 
 
-class _Decoder:
-    """The bytes of every id, null for ids that are not in use, and what stands between two tokens."""
-
-    def __init__(self, spellings: list[bytes | None], separator: bytes):
-        self.spellings, self.separator = pa.array([*spellings, None], pa.binary()), separator
-
-    def decode(self, lists: pa.Array) -> list[str]:
-        ids, unknown = lists.flatten().fill_null(-1).to_numpy(), len(self.spellings) - 1
-        tokens = self.spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-        bounds = np.append(0, np.cumsum(pc.list_value_length(lists).to_numpy()))
-        bounds -= np.searchsorted(np.flatnonzero(tokens.is_null().to_numpy(zero_copy_only=False)), bounds)
-        joined = pc.binary_join(pa.ListArray.from_arrays(bounds, tokens.drop_null()), self.separator)
-        return [data.decode(errors="replace") for data in joined.to_pylist()]
-
-
-def _spellings(spec: dict) -> tuple[list[bytes | None], bytes]:
+def _spellings(spec: dict) -> list[bytes | None]:
+    """The bytes that each id decodes to, or nothing for an id that is not in use."""
     tokens = {number: token for token, number in spec["model"]["vocab"].items()}
     tokens.update({token["id"]: token["content"] for token in spec["added_tokens"]})
     if spec["decoder"] and spec["decoder"]["type"] != "ByteLevel":
@@ -133,5 +124,4 @@ def _spellings(spec: dict) -> tuple[list[bytes | None], bytes]:
     def spell(token: str) -> bytes:
         return bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode()
 
-    spellings = [spell(tokens[number]) if number in tokens else None for number in range(max(tokens) + 1)]
-    return spellings, b"" if spec["decoder"] else b" "
+    return [spell(tokens[number]) if number in tokens else None for number in range(max(tokens) + 1)]

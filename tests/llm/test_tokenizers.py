@@ -13,7 +13,7 @@ from civicstats.llm.pretokens import BYTE_CHARACTERS, PreTokenizer, read_tokeniz
 from civicstats.llm.token_counts import count_tokens
 from civicstats.llm.workers import BoundedCache
 from tests.llm.samples import AWKWARD_TEXTS, documents, odd_rows, round_trip_digests, with_clashing_columns
-from tests.support import read_rows, tuples
+from tests.support import executed_plan, read_rows, tuples
 
 ROWS = [*odd_rows("Twice told."), *enumerate(AWKWARD_TEXTS, 10)]
 
@@ -90,6 +90,7 @@ def test_odd_rows_are_encoded_and_decoded(spark, file, library):
 def test_null_unknown_and_broken_ids_are_decoded(spark, file, library):
     lists = [None, [], [64, None, 99_999, -1, 65], [70_000], [127, 64]]
     decoded = bpe.decode(spark.createDataFrame(list(enumerate(lists)), "id int, token_ids array<int>"), file)
+    assert "from_json" not in executed_plan(decoded)
     known = [[], [], [64, 65], [], [127, 64]]
     assert tuples(decoded, "id", "decoded") == list(enumerate(map(library.decode, known)))
 
