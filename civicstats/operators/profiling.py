@@ -18,7 +18,6 @@ from civicstats.operators.ranking import first_rows
 
 COLUMN = ("column_pos", "column_name")
 SAMPLE_VALUES = 3
-MAX_SAMPLE_LENGTH = 30
 MAX_CATEGORIES = 30
 USUAL_SHARE = 0.8
 
@@ -72,11 +71,11 @@ def describe_from_counts(counts: DataFrame, table: Sequence[str]) -> DataFrame:
     """Japanese descriptions of tables and their columns, written from the output of :func:`count_cells`.
 
     Each column gets a ``role``: ``period``, ``measure``, ``category``, ``identifier``, ``text`` or
-    ``empty``. Each table gets a row of its own, with ``ordinal_position`` 0 and the role ``table``.
+    ``empty``, and its commonest cells, however long, as examples. Each table gets a row of its own, with
+    ``ordinal_position`` 0 and the role ``table``.
     """
     column = [*table, *COLUMN]
-    short = counts.where(F.length("cell") <= MAX_SAMPLE_LENGTH)
-    samples = top_values(short, column, SAMPLE_VALUES).groupBy(*column).agg(_listing("value_rank", "cell", "samples"))
+    samples = top_values(counts, column, SAMPLE_VALUES).groupBy(*column).agg(_listing("value_rank", "cell", "samples"))
     profiles = profile_columns(counts, column).join(samples, column, "left").withColumn("role", _role())
 
     def named(role: str) -> Column:
@@ -146,7 +145,7 @@ def _column_text() -> Column:
         summary,
         F.when(role == "measure", F.concat(F.lit("単位は"), unit, F.lit("。"))),
         F.when((role == "measure") & (F.col("numeric_share") < 1), "数値として読めない値も含む。"),
-        F.when(~role.isin("period", "measure"), F.concat(F.lit("例は"), "samples", F.lit("。"))),
+        F.concat(F.lit("例は"), "samples", F.lit("。")),
         F.when(F.col("blank_count") > 0, F.format_string("%d行のうち%d行は空欄。", "row_count", "blank_count")),
     )
 

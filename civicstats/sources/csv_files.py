@@ -6,6 +6,7 @@ encoding, and cutting a text into records. Judging files and repairing their row
 
 from __future__ import annotations
 
+import codecs
 import csv
 import io
 from collections.abc import Iterator, Sequence
@@ -156,6 +157,9 @@ def _verdict() -> Column:
 
 def _readings(content: bytes | None, encodings: Sequence[str]) -> Iterator[tuple[str, str]]:
     for encoding in encodings if content is not None else ():
+        # Python's CP932 reads the bytes FE and FF as private-use characters, and so would take UTF-16 for its own.
+        if content.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)) and codecs.lookup(encoding).name == "cp932":
+            continue
         try:
             yield encoding, content.decode(encoding).removeprefix(BYTE_ORDER_MARK)
         except UnicodeDecodeError:

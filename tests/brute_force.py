@@ -13,7 +13,9 @@ _CELL = re.compile(r'(?:"((?:[^"]|"")*)"|((?:[^,\r\n]|\r(?!\n))*))(,|\r?\n|\Z)')
 
 
 def decode(content: bytes | None) -> tuple[str | None, str | None]:
-    for name, codec in (("cp932", "cp932"), ("utf-8", "utf-8-sig")) if content is not None else ():
+    if content is None or content[:2] in (b"\xff\xfe", b"\xfe\xff"):
+        return None, None
+    for name, codec in (("cp932", "cp932"), ("utf-8", "utf-8-sig")):
         try:
             return name, content.decode(codec)
         except UnicodeDecodeError:

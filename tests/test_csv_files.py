@@ -125,14 +125,28 @@ def test_descriptions_state_what_the_rows_show(spark, tmp_path):
     described = profiles.describe_from_table_data(spark, write_table(tmp_path, "portal_downloads", [download]))
     assert tuples(described, "ordinal_position", "role", "description") == [
         (0, "table", "5列、3行の表。対象は2019年から2021年まで。行は「地区」で分かれる。数値として「人数【人】」を収める。"),
-        (1, "period", "「年度」は時期を表す列。2019から2021までを含む。"),
+        (1, "period", "「年度」は時期を表す列。2019から2021までを含む。例は「2019」「2020」「2021」。"),
         (2, "category", "「地区」は区分を表す列。2種類の値がある。例は「北」「南」。"),
-        (3, "measure", "「人数【人】」は数値の列。最小は2.5、最大は1,000。単位は人。3行のうち1行は空欄。"),
+        (3, "measure", "「人数【人】」は数値の列。最小は2.5、最大は1,000。単位は人。例は「1000」「2.5」。3行のうち1行は空欄。"),
         (4, "identifier", "「地区ID」は識別に使う列。2種類の値がある。例は「1」「2」。"),
         (5, "empty", "「備考」は値の入っていない列。3行のうち3行は空欄。"),
     ]
 
 
+def test_the_commonest_value_is_an_example_however_long_it_is(spark, tmp_path):
+    content = "\n".join(["note", "a", "b", "c", "x" * 40, "x" * 40]).encode()
+    download = {"fetch_id": 1, "url": "u", "http_status": 200, "content": content}
+    described = profiles.describe_from_table_data(spark, write_table(tmp_path, "portal_downloads", [download]))
+    assert f"例は「{'x' * 40}」「a」「b」。" in described.where("ordinal_position = 1").first().description
+
+
+@pytest.mark.parametrize("encoding", ["utf-16-le", "utf-16-be"])
+def test_utf16_is_refused_unless_it_is_asked_for(spark, encoding):
+    files = spark.createDataFrame([("\ufeffa,b\n1,2\n".encode(encoding),)], "content binary")
+    assert tuples(csv_files.parse_files(files), "status") == [("ERROR",)]
+    assert tuples(csv_files.decode_files(files, ["cp932", "utf-16"])) == [("utf-16", "a,b\n1,2\n", False)]
+
+
 @given(st.lists(st.lists(st.text(',"\r\n a\\#\0あ😀'), min_size=1)), st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
 def test_written_records_read_back(records, quoting):
     text = io.StringIO()
