@@ -19,7 +19,7 @@ class MergedTable:
 
     ``fold`` reduces rows to one per key. It must give the same result however the rows are split into
     batches, as "the latest version" and "the sum" do. Each batch is folded and appended, reading folds
-    the batches together, and when there are many the table is rewritten as one.
+    the batches together, and when there are many the small recent ones are folded into one.
     """
 
     store: Store
@@ -35,8 +35,7 @@ class MergedTable:
     def merge(self, rows: DataFrame, *, tag: str = "", folded: bool = False) -> None:
         """Merge in a batch, which is ``folded`` if it has one row per key. See ``Store.append`` for the tag."""
         self.store.append(self.name, rows if folded else self.fold(rows), tag=tag)
-        if self.store.is_fragmented(self.name):
-            self.compact()
+        self.store.defragment(self.name, self.fold)
 
     def read(self) -> DataFrame:
         """The current rows. While the later batches are small, only the keys that they touch are shuffled."""

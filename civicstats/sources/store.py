@@ -3,16 +3,18 @@
 Spark's overwrite mode deletes a table before it writes the new one, so a job that dies in between
 leaves nothing to read. Here each write goes to a new folder, ``<table>/<number>-<mode>-<tag>-<id>``,
 and counts only once its marker file is in place. A table is its latest ``replace`` folder plus the
-``append`` folders after it. Nothing is ever deleted; :meth:`Store.stale_folders` lists what may be.
-A table takes one writer at a time.
+``append`` folders after it; a folder of the mode ``from<n>`` takes the place of those from number ``n`` on.
+Nothing is ever deleted; :meth:`Store.stale_folders` lists what may be. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+import math
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +26,7 @@ from civicstats.sources.scratch import scratch_path
 MARKER = "_committed.json"
 MAX_APPENDS = 16
 
-_FOLDER_NAME = re.compile(r"(\d+)-(replace|append)-(\w*)-[0-9a-f]+")
+_FOLDER_NAME = re.compile(r"(\d+)-(replace|append|from\d+)-(\w*)-[0-9a-f]+")
 
 
 class Folder(NamedTuple):
@@ -35,6 +37,13 @@ class Folder(NamedTuple):
     tag: str
     path: str
 
+    @property
+    def first_number(self) -> int:
+        """The number of the earliest write that this folder stands for."""
+        if self.mode == "append":
+            return self.number
+        return 0 if self.mode == "replace" else int(self.mode.removeprefix("from"))
+
 
 class Store:
     """The tables under ``root``, on any file system Spark can reach. Without a root, a new empty store."""
@@ -58,7 +67,7 @@ class Store:
         """Replace several independent tables side by side."""
         return for_each(self.spark, tables, lambda name: self.replace(name, tables[name]))
 
-    def append(self, name: str, rows: DataFrame, *, tag: str = "") -> DataFrame:
+    def append(self, name: str, rows: DataFrame, *, tag: str = "", partition_by: Sequence[str] = ()) -> DataFrame:
         """Add rows and return them as read back.
 
         A write that repeats the ``tag`` of the one before is a replay: what that one stored is returned.
@@ -67,7 +76,7 @@ class Store:
             raise ValueError(f"A tag holds only letters, digits and underscores: {tag!r}")
         if tag and (live := self.live_folders(name)) and live[-1].tag == tag:
             return self.read(name, live[-1:])
-        return self._write(name, rows, "append", tag, (), "parquet")
+        return self._write(name, rows, "append", tag, partition_by, "parquet")
 
     def read(self, name: str, folders: Sequence[Folder] = ()) -> DataFrame:
         """The table as it is now, or some of its folders. Later writes do not change the returned DataFrame."""
@@ -79,20 +88,34 @@ class Store:
             layout = json.loads(bytes(marker.readAllBytes()))
         finally:
             marker.close()
-        return self.spark.read.load(paths, layout["format"], StructType.fromJson(layout["schema"]))
+        # Spark finds partitions under one root only.
+        roots = paths if layout.get("partition_by") else [paths]
+        schema = StructType.fromJson(layout["schema"])
+        return reduce(DataFrame.unionByName, (self.spark.read.load(root, layout["format"], schema) for root in roots))
 
     def has(self, name: str) -> bool:
         """Whether any write of the table has finished."""
         return bool(self.live_folders(name))
 
     def is_fragmented(self, name: str) -> bool:
-        """Whether the table has been appended to so often that it is worth rewriting as one folder."""
+        """Whether the table has been appended to so often that it is worth joining some of its folders."""
         return len(self.live_folders(name)) > MAX_APPENDS
 
-    def defragment(self, name: str) -> None:
-        """Rewrite a fragmented table as one folder with the same rows."""
-        if self.is_fragmented(name):
-            self.replace(name, self.read(name))
+    def defragment(
+        self, name: str, shrink: Callable[[DataFrame], DataFrame] = lambda rows: rows, partition_by: Sequence[str] = ()
+    ) -> None:
+        """Join the latest folders of a fragmented table into one, passing their rows through ``shrink``.
+
+        An earlier folder is left alone while it is over twice as large as all after it. So a row is rewritten a
+        number of times that grows only with the logarithm of the table's size.
+        """
+        if not self.is_fragmented(name):
+            return
+        live = self.live_folders(name)
+        sizes = [self._files.getContentSummary(self._path(folder.path)).getLength() for folder in live]
+        first = next((at for at in range(len(live) - 2) if sizes[at] <= 2 * sum(sizes[at + 1 :])), len(live) - 2)
+        rows = shrink(self.read(name, live[first:]))
+        self._write(name, rows, f"from{live[first].first_number}", live[-1].tag, partition_by, "parquet")
 
     def next_number(self, name: str) -> int:
         """A number above that of every earlier write of the table."""
@@ -110,12 +133,11 @@ class Store:
 
     def live_folders(self, name: str) -> list[Folder]:
         """The folders that make up the table, oldest first."""
-        live = []
+        live, replaced_from = [], math.inf
         for folder in reversed(self._folders(name)):
-            if self._files.exists(self._path(folder.path, MARKER)):
+            if folder.number < replaced_from and self._files.exists(self._path(folder.path, MARKER)):
                 live.append(folder)
-                if folder.mode == "replace":
-                    break
+                replaced_from = folder.first_number
         return live[::-1]
 
     def partition_folders(self, name: str) -> dict[str, str]:
@@ -143,10 +165,11 @@ class Store:
     ) -> DataFrame:
         path = f"{self.root}/{name}/{self.next_number(name):06d}-{mode}-{tag}-{uuid.uuid4().hex[:8]}"
         rows.write.save(path, file_format, partitionBy=list(partition_by) or None)
+        layout = {"format": file_format, "schema": rows.schema.jsonValue(), "partition_by": list(partition_by)}
         draft = self._path(path, MARKER + ".draft")
         marker = self._files.create(draft)
         try:
-            marker.write(json.dumps({"format": file_format, "schema": rows.schema.jsonValue()}).encode())
+            marker.write(json.dumps(layout).encode())
         finally:
             marker.close()
         if not self._files.rename(draft, self._path(path, MARKER)):

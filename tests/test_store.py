@@ -47,6 +47,16 @@ def test_replayed_batches_count_once_also_across_a_compaction(spark, store, sums
     assert len(store.live_folders("sums")) == 2
 
 
+def test_small_batches_are_joined_without_rewriting_a_large_folder(spark, store, sums, monkeypatch):
+    monkeypatch.setattr("civicstats.sources.store.MAX_APPENDS", 2)
+    sums.merge(spark.range(100_000).selectExpr("id AS key", "1 AS amount"))
+    large = store.live_folders("sums")
+    for _ in range(3):
+        sums.merge(spark.range(1).selectExpr("id AS key", "1 AS amount"))
+    assert store.live_folders("sums")[:-1] == large
+    assert tuples(sums.read().where("amount > 1")) == [(0, 4)] and sums.read().count() == 100_000
+
+
 def test_a_small_change_is_folded_only_with_the_keys_it_touches(spark, sums):
     rows = spark.range(50_000).select(F.nullif("id", F.lit(0)).alias("key"), F.lit(1).alias("amount"))
     sums.merge(rows)
