@@ -1,36 +1,33 @@
 """Grouping embeddings into cells by k-means, and searching only the cells near a question.
 
-Every step over the vectors runs in Spark tasks. What leaves the cluster is bounded: the centres, a
-fixed-size sample to start from, and a fixed number of trial questions.
+Every step runs over all vectors, in Spark tasks. What leaves the cluster is a few rows for each cell.
 """
 
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicstats.functions.scoring import SCORE_DECIMALS, cosine_scorer, in_steps
-from civicstats.functions.vectors import as_lists, unit_rows
+from civicstats.functions.vectors import unit_rows
 from civicstats.operators.nearest import best_matches, tile_grid
 from civicstats.operators.ranking import first_rows
 from civicstats.sources.scratch import materialize
 
-SEED_SAMPLE = 2_048
 MAX_PASSES = 100
 STABLE_SHARE = 0.99
-
-MAX_CELLS = 32_768
-# Below this many chunks a question is scored against all of them faster than cells could be built.
-MIN_CHUNKS_FOR_CELLS = 32_768
-TRAINING_ROWS_PER_CELL = 100
-TRAINING_PASSES = 3
-TRIAL_QUESTIONS = 400
+# Cells that only guide a search need not settle as far.
+SEARCH_STABLE_SHARE = 0.85
+# The centres are broadcast, so more cells than this are refused. It takes a trillion chunks to get there.
+BROADCAST_CELLS = 2**20
+BISECTIONS = 16
 
 
 class Cells(NamedTuple):
@@ -41,21 +38,26 @@ class Cells(NamedTuple):
     sizes: np.ndarray
 
 
-def fit_cells(vectors: DataFrame, k: int, max_passes: int = MAX_PASSES) -> Cells | None:
+def fit_cells(
+    vectors: DataFrame, k: int, stable_share: float = STABLE_SHARE, seeds: np.ndarray | None = None
+) -> Cells | None:
     """Run Lloyd's algorithm on the ``embedding`` column, scaled to unit length; ``None`` without rows.
 
-    It stops once moving the anchors to the centres would leave ``STABLE_SHARE`` of the vectors in place.
+    It starts from ``seeds`` or else from ``k`` of the vectors. It stops once moving the anchors to the centres would
+    leave ``stable_share`` of the vectors in place, and warns if that has not happened after ``MAX_PASSES``.
     """
-    sample = _distinct_sample(vectors, max(k, SEED_SAMPLE))
-    if sample is None:
+    if k > BROADCAST_CELLS:
+        raise ValueError(f"At most {BROADCAST_CELLS} cells can be broadcast; pass a smaller k.")
+    seeds = _first_distinct(vectors, F.xxhash64("embedding"), k) if seeds is None else seeds
+    if seeds is None:
         return None
-    cells, _ = _refine(vectors, _seed(sample, k))
-    for _ in range(max_passes - 1):
-        anchors = _refill(cells, sample)
-        refined, moved = _refine(vectors, anchors, cells.anchors)
-        if moved <= (1 - STABLE_SHARE) * cells.sizes.sum() and np.array_equal(refined.sizes > 0, cells.sizes > 0):
-            break
+    cells, _ = _refine(vectors, seeds)
+    for _ in range(MAX_PASSES):
+        refined, moved = _refine(vectors, _next_anchors(vectors, cells), cells.anchors)
+        if moved <= (1 - stable_share) * cells.sizes.sum() and np.array_equal(refined.sizes > 0, cells.sizes > 0):
+            return cells
         cells = refined
+    warnings.warn(f"The cells are not stable after {MAX_PASSES} passes: {moved} vectors still move.", stacklevel=2)
     return cells
 
 
@@ -67,36 +69,38 @@ def with_cell(vectors: DataFrame, cells: Cells) -> DataFrame:
     def place(embeddings: pa.Array) -> pa.Array:
         anchors, centres = shared.value
         points = unit_rows(embeddings)
-        cell = _nearest(points, anchors)[:, 0]
+        cell = _nearest(points, anchors)
         return pa.StructArray.from_arrays([cell, np.linalg.norm(points - centres[cell], axis=1)], ["cell", "distance"])
 
     return vectors.withColumn("placed", place("embedding")).select(*vectors.columns, "placed.*")
 
 
 def approximate_matches(
-    questions: DataFrame, chunks: DataFrame, hit: Sequence[str], limit: int, recall: float, k: int | None = None
+    questions: DataFrame,
+    chunks: DataFrame,
+    hit: Sequence[str],
+    limit: int,
+    recall: float,
+    k: int | None = None,
+    centres: np.ndarray | None = None,
 ) -> DataFrame:
     """About the ``limit`` nearest chunks to each question by ``embedding``, through an inverted file.
 
-    Chunks are split into ``k`` cells, by default the square root of their number, and a question visits
-    its nearest cells (Jégou et al., TPAMI 2011). How many is not fixed but measured: the fewest that
-    find the share ``recall`` of the true neighbours of some trial questions.
+    Chunks are split into ``k`` cells, by default the square root of their number (Jégou et al., TPAMI 2011).
+    Each question visits as many of them as it needs to expect the share ``recall`` of its true neighbours.
+    The ``centres`` of cells that were fitted earlier spare the passes of a new fit.
     """
     # Of chunks with the same vector, no question needs more than ``limit``; the rest would only swell a cell.
     copies = chunks.select(*hit, "embedding", F.xxhash64("embedding").alias("hash"))
     chunks = materialize(first_rows(copies, ["hash", "embedding"], hit, limit).drop("hash"), "vectors")
-    total = chunks.count()
-    if k is None:
-        k = min(math.isqrt(total), MAX_CELLS) if total >= MIN_CHUNKS_FOR_CELLS else 1
-    if min(k, total) <= 1:
+    if not (total := chunks.count()):
         questions, chunks = questions.withColumn("cell", F.lit(0)), chunks.withColumn("cell", F.lit(0))
     else:
-        share = k * TRAINING_ROWS_PER_CELL / total
-        training = materialize(chunks.sample(share, seed=0), "training") if share < 0.5 else chunks
-        cells = fit_cells(training, k, TRAINING_PASSES)
+        cells = fit_cells(chunks, k or math.isqrt(total), SEARCH_STABLE_SHARE, centres)
         chunks = materialize(with_cell(chunks, cells).drop("distance"), "cells")
-        probes = _probes_for_recall(questions, chunks, cells.anchors, limit, recall)
-        questions = questions.withColumn("cell", F.explode(_cells_to_visit(chunks, cells.anchors, probes, limit)))
+        visits = _cells_to_visit(chunks.sparkSession, cells, limit, recall)
+        questions = materialize(questions.select("question_id", "embedding", visits.alias("cell")), "visits")
+        questions = questions.withColumn("cell", F.explode("cell"))
     features = F.col("embedding").alias("features")
     asked = questions.select("cell", "question_id", F.lit(limit).alias("max_results"), features)
     grid = tile_grid(questions.select("cell"), chunks.select("cell"))
@@ -104,52 +108,38 @@ def approximate_matches(
     return hits.withColumn("score", F.round("score", SCORE_DECIMALS))
 
 
-def _nearest(points: np.ndarray, anchors: np.ndarray, n: int = 1) -> np.ndarray:
-    """The positions of each point's ``n`` nearest anchors, in no order."""
+def _nearest(points: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    """The position of each point's nearest anchor."""
     half_squares = (anchors**2).sum(axis=1) / 2
-    nearest = []
-    for step in in_steps(points, len(anchors)):
-        remoteness = half_squares - step @ anchors.T
-        nearest.append(remoteness.argmin(axis=1)[:, None] if n == 1 else remoteness.argpartition(n - 1)[:, :n])
-    return np.concatenate(nearest).astype(np.int32)
+    steps = [(half_squares - step @ anchors.T).argmin(axis=1) for step in in_steps(points, len(anchors))]
+    return np.concatenate(steps).astype(np.int32)
 
 
 def _sums(points: np.ndarray, cell: np.ndarray, k: int) -> np.ndarray:
     return np.stack([np.bincount(cell, column, k) for column in points.T], axis=1)
 
 
-def _distinct_sample(vectors: DataFrame, size: int) -> np.ndarray | None:
-    """Up to ``size`` different unit vectors, chosen by hash, so that copies cannot crowd the others out."""
-    hashed = vectors.select(F.xxhash64("embedding").alias("hash"), "embedding")
-    chosen = F.broadcast(hashed.select("hash").distinct().orderBy("hash").limit(size))
-    rows = hashed.join(chosen, "hash", "left_semi").distinct().toArrow().sort_by("hash")
+def _first_distinct(vectors: DataFrame, order: Column, count: int) -> np.ndarray | None:
+    """Up to ``count`` different unit vectors, the first in an order, so that copies cannot crowd the others out."""
+    keyed = vectors.select(order.alias("order"), F.xxhash64("embedding").alias("hash"), "embedding")
+    chosen = F.broadcast(keyed.groupBy("hash").agg(F.min("order").alias("order")).orderBy("order", "hash").limit(count))
+    rows = keyed.drop("order").join(chosen, "hash", "left_semi").distinct().toArrow().sort_by("hash")
     if not len(rows):
         return None
     points = unit_rows(rows["embedding"])
     return points[np.sort(np.unique(points.round(6), axis=0, return_index=True)[1])]
 
 
-def _seed(sample: np.ndarray, k: int) -> np.ndarray:
-    """Starting anchors: k-means on the sample, which saves most of the passes over the data."""
-    anchors = sample[:k]
-    for _ in range(MAX_PASSES if len(sample) > k else 0):
-        cell = _nearest(sample, anchors)[:, 0]
-        previous, anchors = anchors, _means(_sums(sample, cell, k), np.bincount(cell, minlength=k), anchors)
-        if np.array_equal(previous, anchors):
-            break
-    return anchors
-
-
 def _means(sums: np.ndarray, sizes: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     return np.divide(sums, sizes[:, None], out=anchors.copy(), where=sizes[:, None] > 0)
 
 
-def _refill(cells: Cells, sample: np.ndarray) -> np.ndarray:
-    """The next anchors: the centres, with those of empty cells moved to the worst-served sample vectors."""
+def _next_anchors(vectors: DataFrame, cells: Cells) -> np.ndarray:
+    """The centres, with those of empty cells moved to the vectors that are furthest from their own."""
     anchors, empty = cells.centres.copy(), np.flatnonzero(cells.sizes == 0)
     if len(empty):
-        distances = np.linalg.norm(sample - anchors[_nearest(sample, anchors)[:, 0]], axis=1)
-        anchors[empty] = sample[np.argsort(-distances)[: len(empty)]]
+        furthest = _first_distinct(with_cell(vectors, cells), -F.col("distance"), len(empty))
+        anchors[empty[: len(furthest)]] = furthest
     return anchors
 
 
@@ -163,8 +153,8 @@ def _refine(vectors: DataFrame, anchors: np.ndarray, earlier: np.ndarray | None
         totals = np.zeros((k, width + 2))
         for batch in batches:
             points = unit_rows(batch["embedding"])
-            cell = _nearest(points, current)[:, 0]
-            moved = np.zeros(len(cell)) if before is None else cell != _nearest(points, before)[:, 0]
+            cell = _nearest(points, current)
+            moved = np.zeros(len(cell)) if before is None else cell != _nearest(points, before)
             totals += _sums(np.column_stack([points, np.ones(len(cell)), moved]), cell, k)
         used = np.flatnonzero(totals)
         yield pa.record_batch({"position": used, "total": totals.ravel()[used]})
@@ -177,50 +167,37 @@ def _refine(vectors: DataFrame, anchors: np.ndarray, earlier: np.ndarray | None
     return Cells(anchors, _means(totals[:, :width], sizes, anchors), sizes), int(totals[:, -1].sum())
 
 
-def _probes_for_recall(questions: DataFrame, chunks: DataFrame, anchors: np.ndarray, limit: int, recall: float) -> int:
-    """Search exactly for the trial questions, and see how far down their list of cells the neighbours lie."""
-    trial = questions.orderBy(F.xxhash64("question_id")).limit(TRIAL_QUESTIONS).select("embedding").toArrow()
-    if not len(trial):
-        return 1
-    points = unit_rows(trial["embedding"])
-
-    def best_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = points @ unit_rows(batch["embedding"]).T
-            n = min(limit, len(batch))
-            best = scores.argpartition(-n)[:, -n:]
-            yield pa.record_batch(
-                {
-                    "trial": np.repeat(np.arange(len(points)), n),
-                    "cell": batch["cell"].take(best.ravel()),
-                    "score": np.take_along_axis(scores, best, axis=1).ravel(),
-                }
-            )
-
-    candidates = chunks.select("cell", "embedding").mapInArrow(best_of_batches, "trial bigint, cell int, score double")
-    neighbours = first_rows(candidates, ["trial"], [F.desc("score"), "cell"], limit).toArrow()
-    visit_order = ((anchors**2).sum(axis=1) / 2 - points @ anchors.T).argsort().argsort()
-    depths = visit_order[neighbours["trial"].to_numpy(), neighbours["cell"].to_numpy()]
-    return int(np.quantile(depths, recall, method="higher")) + 1
-
-
-def _cells_to_visit(chunks: DataFrame, anchors: np.ndarray, probes: int, limit: int) -> Column:
-    """A question's nearest cells; more than ``probes`` where those hold fewer than ``limit`` chunks."""
-    counted = chunks.groupBy("cell").count().toArrow().sort_by("cell")
-    used = counted["cell"].to_numpy()
-    shared = chunks.sparkSession.sparkContext.broadcast((used, anchors[used], counted["count"].to_numpy()))
+def _cells_to_visit(spark: SparkSession, cells: Cells, limit: int, recall: float) -> Column:
+    used = np.flatnonzero(cells.sizes).astype(np.int32)
+    shared = spark.sparkContext.broadcast((used, cells.centres[used], cells.sizes[used]))
 
     @F.arrow_udf("array<int>")
     def visit(embeddings: pa.Array) -> pa.Array:
-        cell, anchor, size = shared.value
-        points = unit_rows(embeddings)
-        nearest = _nearest(points, anchor, min(probes, len(cell)))
-        short = np.flatnonzero(size[nearest].sum(axis=1) < limit)
-        if not len(short):
-            return as_lists(cell[nearest])
-        visits = list(cell[nearest])
-        for position, wider in zip(short, _nearest(points[short], anchor, min(max(probes, limit), len(cell)))):
-            visits[position] = cell[wider]
+        cell, centres, sizes = shared.value
+        steps = in_steps(unit_rows(embeddings), len(cell))
+        visits = [cell[own] for step in steps for own in _promising_cells(step, centres, sizes, limit, recall)]
         return pa.array(visits, pa.list_(pa.int32()))
 
     return visit("embedding")
+
+
+def _promising_cells(
+    questions: np.ndarray, centres: np.ndarray, sizes: np.ndarray, limit: int, recall: float
+) -> list[np.ndarray]:
+    """For each question, the cells that are expected to hold the share ``recall`` of its best ``limit`` chunks.
+
+    A cell's scores are taken to follow a logistic law around the score of its centre, as wide as the cell's radius
+    shared out over the dimensions. That gives the score which ``limit`` chunks are expected to exceed, and how
+    many of them lie in each cell. More cells are added where those hold fewer than ``limit`` chunks in all.
+    """
+    # For unit vectors, the mean squared distance from their mean is 1 less its squared length.
+    radii = np.sqrt(np.maximum(1 - (centres**2).sum(axis=1), 1e-4))
+    means, widths = questions @ centres.T, radii * math.sqrt(3 / centres.shape[1]) / math.pi
+    threshold = np.zeros((len(questions), 1))
+    for step in 0.5 ** np.arange(BISECTIONS):
+        chances = (1 + np.tanh((means - threshold) / widths / 2)) / 2
+        threshold += np.where(chances @ sizes > limit, step, -step)[:, None]
+    order = np.argsort((threshold - means) / widths, axis=1)
+    expected = np.cumsum(np.take_along_axis(chances * sizes, order, axis=1), axis=1)
+    is_short = (expected < recall * expected[:, -1:]) | (np.cumsum(sizes[order], axis=1) < limit)
+    return [own[: count + 1] for own, count in zip(order, is_short.sum(axis=1))]

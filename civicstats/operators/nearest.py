@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from civicstats.functions.scoring import NO_MATCH, Scorer, best_of_rows
+from civicstats.functions.scoring import Scorer, best_of_rows
 from civicstats.operators.joins import broadcast_if_small
 from civicstats.operators.partitioning import task_count
 
@@ -97,14 +97,21 @@ def _into_tiles(rows: DataFrame, grid: DataFrame, tasks: int, own: str, key: lis
 def _search(asked: pa.Table, offered: pa.Table, scorer: Scorer) -> Iterator[tuple[np.ndarray, ...]]:
     """The positions of the questions and chunks of a tile's best matches, with their plain and rounded scores."""
     limits = asked["max_results"].to_numpy()
-    is_filtered = "max_chunk_index" in asked.column_names and asked["max_chunk_index"].null_count < len(asked)
-    if is_filtered:
-        # A null limit becomes NaN, which no index exceeds.
-        indexes, max_indexes = offered["chunk_index"].to_numpy(), asked["max_chunk_index"].to_numpy()
-    # A filter may rule out the best chunks, so the scorer must not then leave out any.
-    wanted = len(offered) if is_filtered else limits.max()
-    for rows, columns, scores in scorer(asked["features"], offered["features"], wanted):
-        if is_filtered:
-            scores[indexes[columns] > max_indexes[rows, None]] = NO_MATCH
-        row, column, rounded = best_of_rows(scores, limits[rows])
-        yield rows[row], columns[column], scores[row, column], rounded
+    for questions, chunks in _admissible(asked, offered):
+        features = asked["features"].take(questions), offered["features"].take(chunks)
+        for rows, columns, scores in scorer(*features, limits[questions].max()):
+            row, column, rounded = best_of_rows(scores, limits[questions[rows]])
+            yield questions[rows[row]], chunks[columns[column]], scores[row, column], rounded
+
+
+def _admissible(asked: pa.Table, offered: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The questions whose position filters admit the same chunks, with those chunks. No others are scored."""
+    if "max_chunk_index" not in asked.column_names:
+        yield np.arange(len(asked)), np.arange(len(offered))
+        return
+    indexes = offered["chunk_index"].to_numpy()
+    by_index = np.argsort(indexes)
+    # A null limit becomes NaN, which sorts after every index.
+    admitted = np.searchsorted(indexes[by_index], asked["max_chunk_index"].to_numpy(), "right")
+    for count in np.unique(admitted[admitted > 0]):
+        yield np.flatnonzero(admitted == count), np.sort(by_index[:count])

@@ -1,7 +1,8 @@
 """Building, refreshing and searching the chunk index.
 
 ``chunk_changes`` is a change feed. A chunk's state is its row with the highest ``change_id``, and a
-null text means that it was removed.
+null text means that it was removed. Given a ``store_dir``, the searches read the index that a build, a refresh or
+a stream has stored there, and leave the feed alone.
 """
 
 from __future__ import annotations
@@ -12,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicstats.functions.planning import computed_once
-from civicstats.functions.scoring import bigram_scorer, cosine_scorer
+from civicstats.functions.scoring import Scorer, bigram_scorer, cosine_scorer
 from civicstats.functions.text import squeeze
 from civicstats.functions.vectors import EMBEDDING_SIZE, as_lists, embedding_problem, norm
 from civicstats.operators.cells import Cells, approximate_matches, fit_cells, with_cell
 from civicstats.operators.embedding import Embedder, bigram_embedder, bigram_frequencies
-from civicstats.operators.joins import lookup, never_broadcast
+from civicstats.operators.joins import broadcast_if_small, lookup, never_broadcast
 from civicstats.operators.nearest import best_matches, tile_grid
 from civicstats.operators.ranking import first_rows, latest_per_key
 from civicstats.sources.merged import MergedTable
@@ -30,6 +31,7 @@ __all__ = [
     "chunk_text_embed",
     "search_index_build",
     "search_index_refresh",
+    "search_index_serve",
     "search_index_cells",
     "chunk_search",
     "chunk_search_filtered",
@@ -39,6 +41,7 @@ __all__ = [
 
 CHUNK_KEY = ["org_code", "chunk_id"]
 ATTRIBUTES = ["file_name", "chunk_index"]
+FILTERS = ["file_filter", "max_chunk_index"]
 SHOWN = ["file_name", "chunk_text"]
 DEFAULT_RESULTS = 5
 PREVIEW_LENGTH = 150
@@ -81,10 +84,10 @@ def search_index_build(spark: SparkSession, data_dir: str, *, store_dir: str | N
     usable = chunks.where(F.col("reason").isNull()).withColumn("length", computed_once(norm("embedding")))
     unit = F.transform("embedding", lambda x: (x / F.col("length")).cast("float")).alias("unit_vector")
     tables = {
-        "search_index": usable.select(*CHUNK_KEY, *ATTRIBUTES, "chunk_text", unit),
-        "unusable_chunks": chunks.where(F.col("reason").isNotNull()).drop("chunk_text", "embedding"),
+        "search_index": usable.select(*CHUNK_KEY, *ATTRIBUTES, "chunk_text", unit, "change_id", "embedding"),
+        "unusable_chunks": chunks.where(F.col("reason").isNotNull()).drop("embedding"),
     }
-    return Store(spark, store_dir).replace_all(tables)["search_index"]
+    return Store(spark, store_dir).replace_all(tables)["search_index"].drop("change_id", "embedding")
 
 
 def search_index_refresh(
@@ -107,11 +110,40 @@ def search_index_refresh(
     return refresh_index(store, current_chunks(changes), embedder)
 
 
+def search_index_serve(
+    spark: SparkSession, data_dir: str, *, since: str = "2024-09-01", store_dir: str | None = None
+) -> DataFrame:
+    """Store an index, answer the earlier questions from it, refresh it, and answer the later ones.
+
+    Version 1 holds the changes made before ``since``, and serves the questions asked before then. The refresh
+    writes only the later changes. Further questions can be put to the store with :func:`search_stored_index`.
+    """
+    store, cutoff = Store(spark, store_dir), F.lit(since).cast("timestamp_ntz")
+    questions, changes = read_table(spark, data_dir, "user_questions"), read_table(spark, data_dir, "chunk_changes")
+    states = chunk_states(store)
+
+    def answers(version: int, asked: DataFrame) -> DataFrame:
+        hits = search_stored_index(store, asked).withColumn("index_version", F.lit(version))
+        return hits.select("question_id", "hit_rank", "index_version", "chunk_id", *ATTRIBUTES, "chunk_text", "score")
+
+    store.replace(states.name, states.fold(changes.where(F.col("changed_at") < cutoff)))
+    store.replace("served_hits", answers(1, questions.where(F.col("asked_at") < cutoff)))
+    states.merge(changes.where(F.col("changed_at") >= cutoff))
+    store.append("served_hits", answers(2, questions.where(F.col("asked_at") >= cutoff)))
+    return store.read("served_hits")
+
+
+def search_stored_index(store: Store, questions: DataFrame) -> DataFrame:
+    """Each question's nearest chunks within its filters, with their texts. The stored index is only read."""
+    chunks = stored_chunks(store)
+    return with_chunk_text(meaning_matches(questions, chunks, "change_id"), chunks)
+
+
 def search_index_cells(spark: SparkSession, data_dir: str, *, k: int = 16, store_dir: str | None = None) -> DataFrame:
     """Group all chunks into ``k`` cells of similar meaning, stored as ``cell_centres`` and ``chunk_cells``."""
     store = Store(spark, store_dir)
-    vectors = _chunk_vectors(read_table(spark, data_dir, "chunk_changes")).select(*CHUNK_KEY, "embedding")
-    vectors = materialize(vectors, "vectors")
+    chunks = current_chunks(read_table(spark, data_dir, "chunk_changes"))
+    vectors = materialize(_searchable(chunks).select(*CHUNK_KEY, "embedding"), "vectors")
     nothing = np.zeros((0, EMBEDDING_SIZE))
     cells = fit_cells(vectors, k) or Cells(nothing, nothing, np.zeros(0, np.int64))
     used = np.flatnonzero(cells.sizes).astype(np.int32)
@@ -123,39 +155,60 @@ def search_index_cells(spark: SparkSession, data_dir: str, *, k: int = 16, store
     return store.replace_all(tables)["chunk_cells"]
 
 
-def chunk_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def chunk_search(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """The chunks nearest in meaning to each question, among its own organisation's documents."""
-    questions, changes = _questions_and_changes(spark, data_dir)
-    hit = ["chunk_id", "change_id"]
-    hits = best_matches(
-        _vector_questions(questions).select("org_code", "question_id", "max_results", "features"),
-        _chunk_vectors(changes).select("org_code", *hit, "features"),
-        tile_grid(questions.select("org_code"), changes.select("org_code")),
-        hit,
-        cosine_scorer,
-    )
-    return with_chunk_text(hits, changes).select("question_id", "hit_rank", "chunk_id", *SHOWN, "score")
+    questions, chunks = _questions_and_chunks(spark, data_dir, store_dir)
+    hits = meaning_matches(questions.drop(*FILTERS), chunks, "change_id")
+    versions = chunks if store_dir else read_table(spark, data_dir, "chunk_changes")
+    return with_chunk_text(hits, versions).select("question_id", "hit_rank", "chunk_id", *SHOWN, "score")
 
 
-def chunk_search_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
+def chunk_search_filtered(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """The nearest chunks among those that meet a question's file and position filters."""
-    questions, changes = _questions_and_changes(spark, data_dir)
-    questions = questions.dropna(how="all", subset=["file_filter", "max_chunk_index"])
-    return filtered_matches(questions, changes, "file_name")
+    questions, chunks = _questions_and_chunks(spark, data_dir, store_dir)
+    return meaning_matches(questions.dropna(how="all", subset=FILTERS), chunks, "file_name")
 
 
-def chunk_search_lexical(spark: SparkSession, data_dir: str, *, limit: int = DEFAULT_RESULTS) -> DataFrame:
+def chunk_search_lexical(
+    spark: SparkSession, data_dir: str, *, limit: int = DEFAULT_RESULTS, store_dir: str | None = None
+) -> DataFrame:
     """The chunks closest in wording to each question. It needs no model and suits text without spaces."""
-    return wording_matches(*_questions_and_changes(spark, data_dir), "file_name", limit)
+    questions, chunks = _questions_and_chunks(spark, data_dir, store_dir)
+    return wording_matches(questions.drop(*FILTERS).withColumn("max_results", F.lit(limit)), chunks, "file_name")
 
 
 def chunk_search_approx(
-    spark: SparkSession, data_dir: str, *, limit: int = DEFAULT_RESULTS, recall: float = 0.97, k: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    limit: int = DEFAULT_RESULTS,
+    recall: float = 0.97,
+    k: int | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
-    """Search the documents of all organisations for every question, trading a little recall for speed."""
-    questions, changes = _questions_and_changes(spark, data_dir)
+    """Search the documents of all organisations for every question, trading a little recall for speed.
+
+    If the store has the cells of :func:`search_index_cells` and no ``k`` is given, those are used.
+    """
+    questions, chunks = _questions_and_chunks(spark, data_dir, store_dir)
     questions = distinct_questions(_searchable(questions))
-    return approximate_matches(questions, _chunk_vectors(changes), CHUNK_KEY, limit, recall, k)
+    centres = None
+    if store_dir and k is None and (store := Store(spark, store_dir)).has("cell_centres"):
+        stored = store.read("cell_centres").toArrow()["centre"].to_pylist()
+        centres = np.array(stored) if stored else None
+    return approximate_matches(questions, _searchable(chunks), CHUNK_KEY, limit, recall, k, centres)
+
+
+def chunk_states(store: Store) -> MergedTable:
+    """The stored index that takes changes. Removals stay in it, so that a late older change cannot undo them."""
+    return MergedTable.of_latest(store, "chunk_states", CHUNK_KEY, "change_id")
+
+
+def stored_chunks(store: Store) -> DataFrame:
+    """The current chunks of a store with their embeddings: those of ``chunk_states``, or else of ``search_index``."""
+    if store.has("chunk_states"):
+        return chunk_states(store).read().where(F.col("chunk_text").isNotNull())
+    return store.read("search_index").unionByName(store.read("unusable_chunks"), allowMissingColumns=True)
 
 
 def current_chunks(changes: DataFrame) -> DataFrame:
@@ -175,37 +228,29 @@ def wanting_results(questions: DataFrame) -> DataFrame:
     return distinct_questions(questions.fillna(DEFAULT_RESULTS, ["max_results"]).where(F.col("max_results") > 0))
 
 
-def filtered_matches(questions: DataFrame, changes: DataFrame, column: str) -> DataFrame:
-    """The ``chunk_id``, one more ``column`` and ``chunk_index`` of the nearest current chunks within the filters."""
-    # A question meets only the chunks of its scope: one file or, under the empty scope, its whole organisation.
-    questions = questions.withColumn("scope", F.coalesce(F.concat(F.lit("file:"), "file_filter"), F.lit("")))
-    scopes = F.explode(F.array(F.concat(F.lit("file:"), "file_name"), F.lit(""))).alias("scope")
-    group, hit = ["org_code", "scope"], ["chunk_id", column, "chunk_index"]
-    offered = _chunk_vectors(changes).select("org_code", scopes, *hit, "features")
-    return best_matches(
-        _vector_questions(questions).select(*group, "question_id", "max_results", "max_chunk_index", "features"),
-        lookup(offered, questions.select(group).distinct(), group, "left_semi", costly=True),
-        tile_grid(questions.select(group), changes.select("org_code", scopes)),
-        hit,
-        cosine_scorer,
-    )
+def meaning_matches(questions: DataFrame, chunks: DataFrame, column: str) -> DataFrame:
+    """The ``chunk_id`` and one more ``column`` of each question's ``max_results`` nearest chunks by embedding.
 
+    Questions that have the ``FILTERS`` columns are held to them, and their hits have a ``chunk_index`` too.
+    """
+    return _matches(_searchable(questions), _searchable(chunks), column, cosine_scorer)
 
-def wording_matches(questions: DataFrame, changes: DataFrame, column: str, limit: int) -> DataFrame:
-    """The ``chunk_id`` and one more ``column`` of the current chunks closest in bigrams to each question."""
-    hit = ["chunk_id", column]
-    asked = distinct_questions(questions.where(F.col("question").isNotNull())).select(
-        "org_code", "question_id", F.lit(limit).alias("max_results"), squeeze("question").alias("features")
-    )
-    offered = current_chunks(changes).select("org_code", *hit, squeeze("chunk_text").alias("features"))
-    grid = tile_grid(questions.select("org_code"), changes.select("org_code"))
-    return best_matches(asked, offered, grid, hit, bigram_scorer)
 
+def wording_matches(questions: DataFrame, chunks: DataFrame, column: str) -> DataFrame:
+    """Like :func:`meaning_matches`, but by the bigrams that the ``question`` shares with the ``chunk_text``."""
+    asked = questions.where(F.col("question").isNotNull()).withColumn("features", squeeze("question"))
+    return _matches(asked, chunks.withColumn("features", squeeze("chunk_text")), column, bigram_scorer)
 
-def with_chunk_text(hits: DataFrame, changes: DataFrame) -> DataFrame:
-    """Add the file name and text of each hit's ``change_id``. The texts stay out of the search itself."""
-    texts = never_broadcast(changes.select("change_id", *SHOWN).dropDuplicates(["change_id"]))
-    return lookup(hits, texts, "change_id", "inner", costly=True)
+
+def with_chunk_text(hits: DataFrame, versions: DataFrame) -> DataFrame:
+    """Add the file name and text of each hit's ``change_id``, from the feed or an index.
+
+    The texts stay out of the search itself, and only those of versions that were hit are shuffled.
+    """
+    hits = materialize(hits, "hits")
+    found = broadcast_if_small(hits.select("change_id").distinct())
+    texts = versions.select("change_id", *SHOWN).join(found, "change_id", "left_semi").dropDuplicates(["change_id"])
+    return lookup(hits, never_broadcast(texts), "change_id", "inner")
 
 
 def text_index(store: Store) -> DataFrame:
@@ -252,17 +297,26 @@ def _merge_entries(store: Store, entries: DataFrame) -> None:
     _text_index(store).merge(entries.select(*CHUNK_KEY, *ATTRIBUTES, "chunk_text", "embedding", revision), folded=True)
 
 
-def _questions_and_changes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "user_questions"), read_table(spark, data_dir, "chunk_changes")
+def _questions_and_chunks(spark: SparkSession, data_dir: str, store_dir: str | None) -> tuple[DataFrame, DataFrame]:
+    questions = read_table(spark, data_dir, "user_questions")
+    if store_dir:
+        return questions, stored_chunks(Store(spark, store_dir))
+    return questions, current_chunks(read_table(spark, data_dir, "chunk_changes"))
 
 
 def _searchable(rows: DataFrame) -> DataFrame:
     return rows.where(embedding_problem().isNull()).withColumn("features", F.col("embedding"))
 
 
-def _chunk_vectors(changes: DataFrame) -> DataFrame:
-    return _searchable(current_chunks(changes))
-
-
-def _vector_questions(questions: DataFrame) -> DataFrame:
-    return wanting_results(_searchable(questions))
+def _matches(questions: DataFrame, chunks: DataFrame, column: str, scorer: Scorer) -> DataFrame:
+    group, hit, limits = ["org_code"], ["chunk_id", column], ["max_results"]
+    if "file_filter" in questions.columns:
+        group, hit, limits = [*group, "scope"], [*hit, "chunk_index"], [*limits, "max_chunk_index"]
+        # A question meets only the chunks of its scope: one file or, under the empty scope, its whole organisation.
+        questions = questions.withColumn("scope", F.coalesce(F.concat(F.lit("file:"), "file_filter"), F.lit("")))
+        scopes = F.explode(F.array(F.concat(F.lit("file:"), "file_name"), F.lit(""))).alias("scope")
+        chunks = chunks.select("org_code", scopes, *hit, "features")
+        chunks = lookup(chunks, questions.select(group).distinct(), group, "left_semi", costly=True)
+    asked = wanting_results(questions).select(*group, "question_id", *limits, "features")
+    grid = tile_grid(questions.select(group), chunks.select(group))
+    return best_matches(asked, chunks.select(*group, *hit, "features"), grid, hit, scorer)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from civicstats.functions.splitting import fixed_windows
 from civicstats.operators.documents import FILE_KEY, TEXT_EXTRACTORS, Extractor, chunk_table, extract_text
 from civicstats.operators.embedding import Embedder, bigram_embedder
-from civicstats.operators.joins import lookup
-from civicstats.plans.search import ATTRIBUTES, CHUNK_KEY
+from civicstats.operators.joins import broadcast_if_small, lookup
+from civicstats.plans.search import ATTRIBUTES, CHUNK_KEY, chunk_states, stored_chunks
 from civicstats.sources.merged import MergedTable
 from civicstats.sources.store import Store
 from civicstats.streaming.runner import BATCH_BYTES, start_stream
@@ -49,7 +50,8 @@ def start_document_index(
     def index(uploads: DataFrame, tag: str) -> None:
         known = uploads.select(*FILE_KEY, "upload_id")
         if store.has(FILES):
-            known = known.union(store.read(FILES).select(known.columns))
+            paths = broadcast_if_small(known.select(FILE_KEY))
+            known = known.union(store.read(FILES).join(paths, FILE_KEY, "left_semi").select(known.columns))
         # An upload that a later one has already overtaken is not worth extracting.
         newest = known.groupBy(FILE_KEY).agg(F.max("upload_id").alias("upload_id"))
         texts = store.append(TEXTS, extract_text(uploads.join(newest, "upload_id", "left_semi"), extractors), tag=tag)
@@ -57,15 +59,15 @@ def start_document_index(
         store.append(CHUNKS, chunks.withColumn("embedding", embedder(F.col("chunk_text"))), tag=tag)
         # Only this last write switches readers from a file's old chunks to its new ones.
         _indexed_files(store).merge(texts.drop("full_text"), tag=tag, folded=True)
-        for name in filter(store.is_fragmented, (TEXTS, CHUNKS)):
-            store.replace(name, _of_current_uploads(store, name))
+        for name in (TEXTS, CHUNKS):
+            store.defragment(name, partial(_of_current_uploads, store))
 
     return start_stream(store, data_dir, "staged_documents", index, lag, batch_bytes)
 
 
 def document_index(store: Store) -> DataFrame:
     """The embedded chunks of each file's latest upload."""
-    return _of_current_uploads(store, CHUNKS)
+    return _of_current_uploads(store, store.read(CHUNKS))
 
 
 def search_index_stream(
@@ -74,34 +76,24 @@ def search_index_stream(
     """Apply the chunk changes that have arrived to the stored index, and return the chunks it then holds."""
     store = Store(spark, store_dir)
     start_search_index(store, data_dir, lag=None, batch_bytes=batch_bytes).awaitTermination()
-    return search_index(store).select(*CHUNK_KEY, "change_id", *ATTRIBUTES, "chunk_text", "changed_at")
+    return stored_chunks(store).select(*CHUNK_KEY, "change_id", *ATTRIBUTES, "chunk_text", "changed_at")
 
 
 def start_search_index(
     store: Store, data_dir: str, lag: str | None = REFRESH_LAG, batch_bytes: int = BATCH_BYTES
 ) -> StreamingQuery:
-    """Apply new chunk changes at least once per ``lag``. Read the result with :func:`search_index`."""
+    """Apply new chunk changes at least once per ``lag``. The searches can read the store meanwhile."""
 
     def apply(changes: DataFrame, tag: str) -> None:
-        _chunk_states(store).merge(changes, tag=tag)
+        chunk_states(store).merge(changes, tag=tag)
 
     return start_stream(store, data_dir, "chunk_changes", apply, lag, batch_bytes)
 
 
-def search_index(store: Store) -> DataFrame:
-    """The current chunks with their embeddings."""
-    return _chunk_states(store).read().where(F.col("chunk_text").isNotNull())
-
-
-def _chunk_states(store: Store) -> MergedTable:
-    # Removals stay in the table, so that an older change that comes late cannot bring a chunk back.
-    return MergedTable.of_latest(store, "chunk_states", CHUNK_KEY, "change_id")
-
-
 def _indexed_files(store: Store) -> MergedTable:
     return MergedTable.of_latest(store, FILES, FILE_KEY, "upload_id")
 
 
-def _of_current_uploads(store: Store, name: str) -> DataFrame:
+def _of_current_uploads(store: Store, rows: DataFrame) -> DataFrame:
     current = _indexed_files(store).read().select("upload_id")
-    return lookup(store.read(name), current, "upload_id", "left_semi")
+    return lookup(rows, current, "upload_id", "left_semi")

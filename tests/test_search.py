@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from civicstats.functions import scoring
 from civicstats.functions.vectors import as_lists
+from civicstats.operators import cells as cell_operators
 from civicstats.operators import nearest
 from civicstats.operators.embedding import bigram_embedder
 from civicstats.plain_sql import duckdb_sql
 from civicstats.plans import search
+from civicstats.sources.tables import read_table
 from tests.brute_force import SPACES
-from tests.support import assert_same_rows, rows_of, run_sql, tuples, write_table
+from tests.support import assert_same_rows, read_rows, rows_of, run_sql, tuples, write_table
 
 
 def unit(vectors):
@@ -94,6 +96,34 @@ def test_a_refresh_embeds_only_new_texts_and_survives_a_stop(spark, tmp_path, st
     assert index() == refreshed
 
 
+def test_a_served_index_is_refreshed_and_then_answers_without_the_feed(spark, tmp_path, store):
+    early, late, near, far = datetime(2024, 8, 31), datetime(2024, 9, 1), [1.0] * 64, [1.0] + [0.0] * 63
+    changes = [(1, "a", "old", near, early), (3, "b", "gone", far, early), (4, "a", "new", far, late)]
+    changes += [(5, "b", None, far, late), (2, "b", "overtaken", near, late), (6, "c", "unusable", [0.0] * 64, late)]
+    names = ("change_id", "chunk_id", "chunk_text", "embedding", "changed_at")
+    rows = [dict(zip(names, row), file_name="f", chunk_index=row[0]) for row in changes]
+    write_table(tmp_path, "chunk_changes", rows)
+    asked = [(1, early, None), (2, late, None), (2, late, None), (3, early, 2), (4, late, 2)]
+    rows = [dict(zip(("question_id", "asked_at", "max_chunk_index"), row), embedding=near) for row in asked]
+    folder, shown = write_table(tmp_path, "user_questions", rows), ("question_id", "hit_rank", "chunk_text", "score")
+    served = search.search_index_serve(spark, folder, store_dir=store.root)
+    expected = [(1, 1, "old", 1.0, 1), (1, 2, "gone", 0.125, 1), (2, 1, "new", 0.125, 2), (3, 1, "old", 1.0, 1)]
+    assert tuples(served, *shown, "index_version") == expected
+
+    stored = store.live_folders("chunk_states")
+    later = search.search_stored_index(store, read_table(spark, folder, "user_questions"))
+    assert tuples(later, *shown) == [(1, 1, "new", 0.125), (2, 1, "new", 0.125)]
+    assert store.live_folders("chunk_states") == stored
+
+
+def test_the_searches_read_a_built_index_in_place_of_the_feed(spark, odd_dir, tmp_path, store):
+    search.search_index_build(spark, odd_dir, store_dir=store.root)
+    folder = write_table(tmp_path, "user_questions", read_rows(odd_dir, "user_questions"))
+    for name in ("chunk_search", "chunk_search_filtered", "chunk_search_lexical"):
+        found = getattr(search, name)(spark, folder, store_dir=store.root)
+        assert_same_rows(rows_of(found), run_sql(duckdb_sql(name), odd_dir))
+
+
 def test_text_vectors_are_unit_length_and_reproducible(spark, data_dir, store):
     current = run_sql(duckdb_sql("current_chunks"), data_dir)
     chunks = {(row["org_code"], row["chunk_id"]): row["chunk_text"] for row in current}
@@ -143,13 +173,19 @@ def test_cells_of_few_repeated_or_shapeless_vectors(spark, tmp_path, store, dist
     check_cells(spark, write_vectors(tmp_path, [*vectors, *[vectors[0]] * copies]), store)
 
 
-def check_recall(spark, data_dir, k):
+def test_cells_that_do_not_settle_are_reported(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cell_operators, "MAX_PASSES", 1)
+    with pytest.warns(UserWarning, match="not stable"):
+        search.search_index_cells(spark, write_vectors(tmp_path, np.random.default_rng(1).normal(size=(500, 64))))
+
+
+def check_recall(spark, data_dir, k, **options):
     chunks = searchable(data_dir)
     matrix = np.array(list(chunks.values()))
     usable = run_sql(duckdb_sql("searchable_questions"), data_dir)
     questions = {row["question_id"]: unit(row["embedding"]) for row in usable}
     found, good = defaultdict(list), []
-    for question, *hit in tuples(search.chunk_search_approx(spark, data_dir, k=k)):
+    for question, *hit in tuples(search.chunk_search_approx(spark, data_dir, k=k, **options)):
         found[question].append(hit)
     assert found.keys() == questions.keys()
     for question, hits in found.items():
@@ -171,3 +207,25 @@ def test_approximate_search_finds_most_neighbours(spark, data_dir, k):
 def test_approximate_search_on_few_or_shapeless_vectors(spark, tmp_path, chunks, k):
     random = np.random.default_rng(2)
     check_recall(spark, write_vectors(tmp_path, random.normal(size=(chunks, 64)), random.normal(size=(800, 64))), k)
+
+
+def test_approximate_search_starts_from_stored_cells(spark, sample_dir, store, monkeypatch):
+    search.search_index_build(spark, sample_dir, store_dir=store.root)
+    search.search_index_cells(spark, sample_dir, store_dir=store.root)
+    monkeypatch.delattr(cell_operators, "_first_distinct")
+    check_recall(spark, sample_dir, None, store_dir=store.root)
+
+
+def test_a_question_visits_few_of_many_cells_where_chunks_cluster(spark, tmp_path, monkeypatch):
+    random, visits, match = np.random.default_rng(4), [], cell_operators.best_matches
+    subjects = random.normal(size=(30, 64))
+    chunks, questions = (random.choice(subjects, count) + 0.5 * random.normal(size=(count, 64)) for count in (900, 100))
+
+    def noting_visits(asked, *others):
+        visits.append(asked)
+        return match(asked, *others)
+
+    monkeypatch.setattr(cell_operators, "best_matches", noting_visits)
+    check_recall(spark, write_vectors(tmp_path, chunks, questions), None)
+    cells = [cell for (cell,) in tuples(visits[0], "cell")]
+    assert len(set(cells)) >= 20 and len(cells) < 8 * len(questions)

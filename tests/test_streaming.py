@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from civicstats.plain_sql import duckdb_sql
+from civicstats.plans.search import stored_chunks
 from civicstats.sources import store as store_module
 from civicstats.sources.merged import MergedTable
 from civicstats.sources.raw_tables import RawTables
@@ -67,7 +68,7 @@ def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, odd_dir
 def test_search_index(interrupted, odd_dir, store):
     result = interrupted(indexes.search_index_stream, "chunk_changes", "chunk_states")
     assert_same_rows(rows_of(result), run_sql(duckdb_sql("search_index_stream"), odd_dir))
-    assert "embedding" in indexes.search_index(store).columns
+    assert "embedding" in stored_chunks(store).columns
 
 
 @pytest.mark.parametrize("stop", ["uploaded_texts", "uploaded_chunks", "indexed_files"])
