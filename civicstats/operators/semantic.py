@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicstats.functions.json_text import constant
 from civicstats.functions.numbers import as_real, as_whole, is_number
+from civicstats.functions.periods import is_month
 from civicstats.functions.text import is_blank
-from civicstats.operators.measures import SLOTS
+from civicstats.operators.measures import LABEL_SLOTS, SLOTS
 from civicstats.sources.model import Entry, SemanticModel
 
 MEMBER_SLOTS = ("member1", "member2")
@@ -60,17 +61,51 @@ def is_total(dimensions: Sequence[Entry]) -> Column:
     return total
 
 
-def typed_view(rows: DataFrame, model: SemanticModel, series: str) -> DataFrame:
-    """One series with the model's dimensions and cast facts as named, commented columns."""
-    entries = model.by_series("dimension", "fact").get(series, [])
+def cast_rows(rows: DataFrame, model: SemanticModel) -> DataFrame:
+    """The rows of all modelled series in one layout, with every fact cast once.
+
+    Beside the labels and ``is_total``, a series' fact number ``n`` has its ``value_n`` and, if the cell is neither
+    a number nor blank, that text as ``rejected_n``.
+    """
+    facts, dimensions = model.by_series("fact"), model.of_kind("dimension")
+    labels = [slot for slot in SLOTS if slot in LABEL_SLOTS or any(entry.slot == slot for entry in dimensions)]
     columns = []
+    for number in range(max(map(len, facts.values()), default=1)):
+        entries = [own[number] for own in facts.values() if number < len(own)]
+        in_slot = {slot: [entry.series for entry in entries if entry.slot == slot] for slot in SLOTS}
+        cells = (F.when(F.col("series").isin(names), F.col(slot)) for slot, names in in_slot.items() if names)
+        cell = F.coalesce(*cells, F.lit(None).cast("string"))
+        is_whole = F.col("series").isin([entry.series for entry in entries if entry.data_type == "int"])
+        value = F.when(is_whole, as_whole(cell).cast("double")).otherwise(as_real(cell))
+        rejected = F.when(value.isNull() & ~is_blank(cell), cell)
+        columns += [value.alias(f"value_{number}"), rejected.alias(f"rejected_{number}")]
+    modelled = rows.where(F.col("series").isin(list(model.by_series("dimension", "fact"))))
+    return modelled.select("org_code", "series", *labels, is_total(dimensions).alias("is_total"), *columns)
+
+
+def cast_cells(cast: DataFrame, model: SemanticModel) -> DataFrame:
+    """The :func:`cast_rows` once per fact of their series, with ``fact``, ``fact_value`` and a rejected ``cell``."""
+    facts = model.by_series("fact")
+    records = {name: [{"fact": fact.entry_name, "n": n} for n, fact in enumerate(own)] for name, own in facts.items()}
+
+    def picked(prefix: str) -> Column:
+        return F.get(F.array(*(name for name in cast.columns if name.startswith(prefix))), "n")
+
+    cells = per_series(cast, records, "fact: string, n: int")
+    return cells.withColumns({"fact_value": picked("value_"), "cell": picked("rejected_")})
+
+
+def typed_columns(model: SemanticModel, series: str) -> list[dict]:
+    """The ``name``, ``type`` and ``comment`` of a series' columns, and the ``source`` of each in :func:`cast_rows`."""
+    facts, columns = model.by_series("fact").get(series, []), []
+    entries = model.by_series("dimension", "fact").get(series, [])
     for entry in sorted(entries, key=lambda entry: (*SLOTS, entry.slot).index(entry.slot)):
-        cell = F.col(entry.slot) if entry.slot in SLOTS else F.lit(None).cast("string")
+        source, data_type = entry.slot if entry.slot in SLOTS else "NULL", "string"
         if entry.entry_kind == "fact":
-            cell = as_whole(cell) if entry.data_type == "int" else as_real(cell)
-        columns.append(cell.alias(entry.short_name, metadata={"comment": entry.description or ""}))
-    total = is_total([entry for entry in entries if entry.entry_kind == "dimension"])
-    return rows.where(F.col("series") == series).select("org_code", *columns, total.alias("is_total"))
+            source, data_type = f"value_{facts.index(entry)}", "bigint" if entry.data_type == "int" else "double"
+        comment = entry.description or ""
+        columns.append({"name": entry.short_name, "type": data_type, "comment": comment, "source": source})
+    return columns
 
 
 def query_metrics(
@@ -85,10 +120,11 @@ def query_metrics(
     ``periods`` are the period columns to keep. ``dimensions`` names the category dimensions to break
     down by, such as ``population.sex``; their labels come back in ``member1`` or ``member2``. All other
     categories are collapsed: a month uses its published total rows if they have values, and otherwise
-    its parts. To restrict the result, filter ``rows`` first.
+    its parts. The months of a level, such as population, are averaged, each as often as it was delivered.
+    To restrict the result, filter ``rows`` first.
 
     Returns ``org_code``, ``metric``, the periods, ``member1``, ``member2``, ``amount`` and ``months``,
-    the number of published months behind the amount.
+    the number of valid months behind the amount.
     """
     metrics = _resolve(model.of_kind("fact", "metric"), names)
     shown = _resolve([entry for entry in model.of_kind("dimension") if entry.slot in MEMBER_SLOTS], dimensions)
@@ -112,27 +148,35 @@ def aggregate_cells(cells: DataFrame, model: SemanticModel, group: Sequence[str]
     for slot in MEMBER_SLOTS:
         dimensions = [entry for entry in model.of_kind("dimension") if entry.slot == slot]
         depth += (~F.col(f"by_{slot}") & is_total(dimensions)).cast("int")
-    cells = cells.withColumns({"depth": depth, "year": F.col("stat_year"), "month": F.col("stat_month"), **kept})
-    levels = [F.when(F.col("depth") == level, F.col("fact_value")) for level in range(len(MEMBER_SLOTS), -1, -1)]
-    monthly = cells.groupBy(*group, *kept, "is_mean", "year", "month").agg(
-        F.coalesce(*map(F.sum, levels)).alias("total"),
-        F.coalesce(*(F.nullif(F.count(level), F.lit(0)) for level in levels)).alias("values"),
+    # A metric is a level if the fact that it sums is one.
+    stocks = {(entry.series, entry.slot) for entry in model.entries if entry.is_level}
+    is_level = F.col("fact").isin([entry.entry_name for entry in model.entries if (entry.series, entry.slot) in stocks])
+    line = F.when(is_level, F.struct(*MEMBER_SLOTS))
+    place = {"year": F.col("stat_year"), "month": F.col("stat_month"), "line": line}
+    month = [*group, *kept, "is_mean", "year", "month"]
+    lines = cells.withColumns({"depth": depth, **place, **kept}).groupBy(*month, "depth", "line")
+    # The deliveries of one line of a level are averaged before the lines of a month are added.
+    total = F.when(is_level, F.avg("fact_value")).otherwise(F.sum("fact_value"))
+    lines = lines.agg(total.alias("total"), F.nullif(F.count("fact_value"), F.lit(0)).alias("weight"))
+
+    def deepest(aggregate: Callable[[Column], Column], name: str) -> Column:
+        depths = range(len(MEMBER_SLOTS), -1, -1)
+        return F.coalesce(*(aggregate(F.when(F.col("depth") == own, F.col(name))) for own in depths))
+
+    weight = F.when(is_level, deepest(F.max, "weight")).otherwise(deepest(F.sum, "weight"))
+    monthly = lines.groupBy(month).agg(deepest(F.sum, "total").alias("total"), weight.alias("weight"))
+    amount = (
+        F.when(is_level, F.sum(F.col("total") * F.col("weight")) / F.sum("weight"))
+        .when(F.col("is_mean"), F.sum("total") / F.sum("weight"))
+        .otherwise(F.sum("total"))
     )
-    amount = F.when(F.col("is_mean"), F.sum("total") / F.sum("values")).otherwise(F.sum("total"))
-    amounts = monthly.groupBy(*group, *kept, "is_mean").agg(amount.alias("amount"), F.count("total").alias("months"))
-    return amounts.drop("is_mean")
+    months = F.count_if(F.col("total").isNotNull() & is_month("month"))
+    return monthly.groupBy(*group, *kept, "is_mean").agg(amount.alias("amount"), months.alias("months")).drop("is_mean")
 
 
 def unlike_dimensions(model: SemanticModel) -> list[Entry]:
-    """The dimensions whose members should not be added up, such as births and deaths.
-
-    They are taken to be those with a closed list of labels and no total.
-    """
-    return [
-        entry
-        for entry in model.of_kind("dimension")
-        if entry.slot in MEMBER_SLOTS and entry.members and entry.total_member is None
-    ]
+    """The dimensions whose members must not be added up, such as births and deaths."""
+    return [entry for entry in model.of_kind("dimension") if entry.slot in MEMBER_SLOTS and entry.keep_apart]
 
 
 def _resolve(entries: Sequence[Entry], names: Sequence[str]) -> list[Entry]:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,18 +15,16 @@ from civicstats.operators.joins import lookup
 from civicstats.operators.measures import LABEL_SLOTS, SLOTS, roll_up, side_by_side
 from civicstats.operators.semantic import (
     MEMBER_SLOTS,
-    cell_state,
+    cast_cells,
+    cast_rows,
     fact_cells,
-    is_total,
     query_metrics,
-    typed_view,
+    typed_columns,
     unlike_dimensions,
 )
 from civicstats.plans import series
 from civicstats.plans.series import ORG_MONTH, ORG_YEAR, monthly_rows, statistics, yearly_rows
-from civicstats.sources.concurrency import for_each
-from civicstats.sources.model import read_model, text_table
-from civicstats.sources.scratch import materialize
+from civicstats.sources.model import read_flagged_model, read_model
 from civicstats.sources.store import Store
 from civicstats.sources.tables import read_table
 
@@ -40,32 +37,49 @@ __all__ = [
     "museum_zoo_relationship",
 ]
 
+_LISTING = """array<struct<
+    series: string, table: string, description: string,
+    columns: array<struct<name: string, type: string, comment: string, source: string>>>>"""
+
 
 def semantic_layer_build(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Turn the all-string series into typed tables, and return every fact cell with its value and state.
 
-    Writes ``typed_<series>`` for each modelled series, their descriptions as ``typed_tables``, and the
-    cells that are not numbers as ``rejected_cells``.
+    One pass casts all rows and writes each series to its own partition of ``typed_rows``. ``typed_tables`` holds
+    the tables' descriptions and their columns' names, types and comments, by which :func:`typed_table` reads
+    them. The cells that are not numbers are also set aside as ``rejected_cells``.
     """
-    store = Store(spark, store_dir)
-    model = read_model(spark, data_dir)
-    modelled = list(model.by_series("dimension", "fact"))
-    # One pass sorts the rows into a folder per series, so that each table's write reads only its own.
-    folder = F.array_position(constant(modelled, "array<string>"), F.col("series")).alias("folder")
-    rows = read_table(spark, data_dir, "stat_rows").where(F.col("series").isin(modelled))
-    rows = materialize(rows.select("org_code", "series", *SLOTS, folder), "series", partition_by=["folder"])
-    cells = fact_cells(rows, model.of_kind("fact")).withColumn("cell_state", cell_state(F.col("cell")))
-    labels = ["org_code", "series", *LABEL_SLOTS, "fact"]
+    store, model = Store(spark, store_dir), read_model(spark, data_dir)
+    listing = [
+        {
+            "series": name,
+            "table": f"typed_{quote(name, safe='')}",
+            "description": model.table_description(name),
+            "columns": typed_columns(model, name),
+        }
+        for name in model.by_series("dimension", "fact")
+    ]
+    table = constant({own["series"]: own["table"] for own in listing}, "map<string, string>")[F.col("series")]
+    cast = cast_rows(read_table(spark, data_dir, "stat_rows"), model).withColumn("table", table)
+    cast = store.replace("typed_rows", cast, partition_by=["table"])
 
-    tables = {"rejected_cells": lambda: cells.where(F.col("cell_state") == "rejected").select(*labels, "cell")}
-    listing = []
-    for position, name in enumerate(modelled, 1):
-        table = f"typed_{quote(name, safe='')}"
-        tables[table] = partial(typed_view, rows.where(f"folder = {position}"), model, name)
-        listing.append({"series": name, "table": table, "description": model.table_description(name)})
-    tables["typed_tables"] = partial(text_table, spark, listing, "series", "table", "description")
-    for_each(spark, tables, lambda name: store.replace(name, tables[name]()))
-    return cells.select(*labels, "fact_value", "cell_state", is_total(model.of_kind("dimension")).alias("is_total"))
+    labels = ["org_code", "series", *LABEL_SLOTS, "fact"]
+    has_reject = F.coalesce(*(name for name in cast.columns if name.startswith("rejected_"))).isNotNull()
+    rejected = cast_cells(cast.where(has_reject), model).where(F.col("cell").isNotNull()).select(*labels, "cell")
+    store.replace_all({"rejected_cells": rejected, "typed_tables": spark.tvf.inline(constant(listing, _LISTING))})
+    state = F.when(F.isnotnull("fact_value"), "ok").when(F.isnotnull("cell"), "rejected").otherwise("blank")
+    return cast_cells(cast, model).select(*labels, "fact_value", state.alias("cell_state"), "is_total")
+
+
+def typed_table(store: Store, name: str) -> DataFrame:
+    """One series of a built semantic layer, with the model's dimensions and facts as named, commented columns."""
+    listed = store.read("typed_tables").where(F.col("series") == name).first()
+    if listed is None:
+        raise LookupError(f"No typed table of the series {name!r} in {store.root}")
+    columns = (
+        F.expr(own.source).cast(own.type).alias(own.name, metadata={"comment": own.comment}) for own in listed.columns
+    )
+    return store.read("typed_rows").where(F.col("table") == listed.table).select("org_code", *columns, "is_total")
 
 
 def create_published_views(spark: SparkSession, data_dir: str, org_code: str) -> list[str]:
@@ -98,8 +112,8 @@ def facts_default_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def facts_yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every modelled fact per year, never adding total rows to their parts, nor members of unlike kinds."""
-    model = read_model(spark, data_dir)
+    """Every modelled fact per year, never adding totals to their parts, the months of a level, or unlike members."""
+    model = read_flagged_model(spark, data_dir)
     facts = [fact.entry_name for fact in model.of_kind("fact")]
     kinds = [dimension.entry_name for dimension in unlike_dimensions(model)]
     return query_metrics(read_table(spark, data_dir, "stat_rows").where(is_year()), model, facts, dimensions=kinds)

@@ -6,9 +6,10 @@ query plans, so the statistical rows are never joined or shuffled on their few s
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from civicstats.functions.json_text import constant
 from civicstats.sources.tables import read_table
@@ -31,6 +32,10 @@ class Entry:
     members: list[str | None] | None = None
     synonyms: list[str | None] | None = None
     description: str | None = None
+    # A fact that is a stock, such as population: its months are averaged and never added.
+    is_level: bool | None = None
+    # A dimension whose members have different units or meanings, and are never added to each other.
+    keep_apart: bool | None = None
 
     @property
     def short_name(self) -> str:
@@ -77,13 +82,29 @@ class SemanticModel:
 
 def read_model(spark: SparkSession, data_dir: str) -> SemanticModel:
     """Load the model from the ``semantic_model`` table."""
-    rows = read_table(spark, data_dir, "semantic_model").take(MAX_ENTRIES + 1)
-    if len(rows) > MAX_ENTRIES:
-        raise ValueError(f"The semantic model has more than {MAX_ENTRIES} entries; split it by subject.")
-    return SemanticModel(tuple(Entry(**row.asDict()) for row in rows))
+    return SemanticModel(tuple(Entry(**row.asDict()) for row in _checked_rows(spark, data_dir, "semantic_model")))
+
+
+def read_flagged_model(spark: SparkSession, data_dir: str) -> SemanticModel:
+    """The model with what ``semantic_flags`` says may be added up. A folder without that table flags nothing."""
+    try:
+        flags = {row.entry_name: row.asDict() for row in _checked_rows(spark, data_dir, "semantic_flags")}
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        flags = {}
+    entries = read_model(spark, data_dir).entries
+    return SemanticModel(tuple(replace(entry, **flags.get(entry.entry_name, {})) for entry in entries))
 
 
 def text_table(spark: SparkSession, records: list[dict], *columns: str) -> DataFrame:
     """Texts taken from the model as a table. It may be broadcast, since the model's size was checked."""
     fields = ", ".join(f"{column}: string" for column in columns)
     return spark.tvf.inline(constant(records, f"array<struct<{fields}>>"))
+
+
+def _checked_rows(spark: SparkSession, data_dir: str, table: str) -> list[Row]:
+    rows = read_table(spark, data_dir, table).take(MAX_ENTRIES + 1)
+    if len(rows) > MAX_ENTRIES:
+        raise ValueError(f"The semantic model has more than {MAX_ENTRIES} entries; split it by subject.")
+    return rows

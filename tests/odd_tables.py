@@ -75,6 +75,13 @@ def write_odd_tables(folder: Path, seed: int = 0) -> str:
     tables = {
         "stat_rows": _stat_rows(random),
         "semantic_model": _semantic_model(),
+        "semantic_flags": [
+            {"entry_name": "population.people", "is_level": True},
+            {"entry_name": "vitals.kind", "keep_apart": True},
+            {"entry_name": "vitals.sex", "keep_apart": False},
+            {"entry_name": "tram.riders"},
+            {"entry_name": "unknown", "is_level": True},
+        ],
         "portal_pages": pages,
         "portal_downloads": downloads,
         "table_name_map": [
@@ -179,6 +186,8 @@ def _semantic_model() -> list[dict]:
         entry("second", "verified_query", description="人口 計画"),
         entry("first", "verified_query", description="人口計画"),
         entry("animals", "verified_query", description="ZOO 😀 利用者"),
+        entry("fire_annual", "verified_query", description="火事"),
+        entry("tram_recent", "verified_query", description="路面電車の利用者"),
         entry("short", "verified_query", description="a"),
         entry("silent", "verified_query"),
     ]

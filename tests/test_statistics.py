@@ -12,7 +12,7 @@ from civicstats.plans import comparisons, dashboard, profiles, quality, reports,
 from civicstats.sources import model
 from civicstats.sources.tables import read_table
 from tests.brute_force import number
-from tests.support import assert_same_rows, read_rows, rows_of, run_sql, tuples, write_table
+from tests.support import assert_same_rows, executed_plan, read_rows, rows_of, run_sql, tuples, write_table
 
 
 def write_series(folder, *rows):
@@ -89,13 +89,15 @@ def test_strict_casts_fail_on_marks_but_not_on_blanks(spark, tmp_path):
 def test_the_semantic_layer_has_typed_and_commented_tables(spark, sample_dir, odd_dir, store):
     semantic.semantic_layer_build(spark, odd_dir, store_dir=store.root)
     semantic.semantic_layer_build(spark, sample_dir, store_dir=store.root)
-    tram = store.read("typed_tram")
+    tram = semantic.typed_table(store, "tram")
     expected = f"""
         SELECT org_code, stat_year AS year, stat_month AS month, member1 AS ticket, whole1 AS riders,
                whole2 AS revenue, member1 IS NOT DISTINCT FROM '総数' AS is_total
         FROM ({duckdb_sql("typed_rows")}) WHERE series = 'tram'"""
     assert_same_rows(rows_of(tram), run_sql(expected, sample_dir))
     assert "乗車人数" in tram.schema["riders"].metadata["comment"]
+    assert "typed_tram" in executed_plan(tram).partition("PartitionFilters")[2]
+    assert "value1" not in store.read("typed_rows").columns
     assert store.read("typed_tables").dropna().count() == 14
     rejected = f"SELECT org_code, fact, cell FROM ({duckdb_sql('fact_cells')}) WHERE cell_state = 'rejected'"
     set_aside = store.read("rejected_cells").select("org_code", "fact", "cell")
