@@ -12,6 +12,16 @@ from civicstats.functions.planning import computed_once
 from civicstats.functions.text import bigrams, squeeze
 from civicstats.sources.model import Entry, text_table
 
+# The year before the first of each Japanese era.
+ERA_OFFSETS = {"昭和": 1925, "平成": 1988, "令和": 2018}
+
+_ERA = "|".join(ERA_OFFSETS)
+_YEAR = rf"(?:{_ERA})(?:元|\d{{1,2}})|(?<!\d)(?:19|20)\d\d(?!\d)"
+_PERIOD = (
+    rf"(?i)(?:(?:since|from|until|between) )?({_YEAR})(?:年度?)?(?:\d{{1,2}}月)?"
+    rf"(?: *(?:から|[~〜–-]|to|through|(?<=between .{{4}} )and) *({_YEAR}|\d{{1,2}}年)|から|以降|以後|まで|以前)?"
+)
+
 
 def tag_synonyms(questions: DataFrame, entries: Sequence[Entry]) -> DataFrame:
     """One row per ``question_id`` and entry with a synonym in the question, and the longest such ``synonym``.
@@ -51,10 +61,41 @@ def match_verified(questions: DataFrame, verified: Sequence[Entry]) -> DataFrame
     return scored.groupBy("question_id").agg(best.alias("verified_query"), F.max("similarity").alias("similarity"))
 
 
-def mentioned_year(question: str = "question") -> Column:
-    """The first year from 1900 to 2099 in a question, also in full-width digits; null without one."""
-    narrow = F.translate(question, "０１２３４５６７８９", "0123456789")
-    return F.regexp_substr(narrow, F.lit("(?<![0-9])(?:19|20)[0-9]{2}(?![0-9])"))
+def narrowed(text: str) -> Column:
+    """A text with its full-width letters, digits and signs written as ASCII."""
+    ascii_points = range(0x21, 0x7F)
+    return F.translate(text, "".join(chr(0xFEE0 + point) for point in ascii_points), "".join(map(chr, ascii_points)))
+
+
+def mentioned_periods(question: Column) -> Column:
+    """The ``first`` and ``last`` year of every year, range and open range that a :func:`narrowed` question names.
+
+    Years are those from 1900 to 2099, or of a Japanese era. The end of a range may leave out its era or century.
+    """
+
+    def number(year: Column) -> Column:
+        return F.regexp_extract(F.replace(year, F.lit("元"), F.lit("1")), r"\d+", 0).try_cast("int")
+
+    def offset(year: Column) -> Column:
+        return constant(ERA_OFFSETS, "map<string, int>")[F.regexp_extract(year, _ERA, 0)]
+
+    def period(phrase: Column) -> Column:
+        start, end = F.regexp_extract(phrase, _PERIOD, 1), F.regexp_extract(phrase, _PERIOD, 2)
+        named = number(start) + F.zeroifnull(offset(start))
+        inherited = F.when(number(end) < 100, F.coalesce(offset(start), named - named % 100))
+        other = number(end) + F.coalesce(offset(end), inherited, F.lit(0))
+        is_until, is_since = phrase.rlike("(?i)^until|(まで|以前)$"), phrase.rlike("(?i)^since|^from|(から|以降|以後)$")
+        open_end = F.when(is_until, 0).when(is_since, 9999)
+        ends = named, F.coalesce(other, open_end)
+        return F.struct(F.least(*ends).alias("first"), F.greatest(*ends).alias("last"))
+
+    return F.transform(F.regexp_extract_all(F.coalesce(question, F.lit("")), F.lit(_PERIOD), 0), period)
+
+
+def is_asked_year(periods: str = "periods") -> Column:
+    """Whether ``stat_year`` lies in one of the :func:`mentioned_periods`. A question that names none asks for all."""
+    year = F.col("stat_year").try_cast("int")
+    return (F.size(periods) == 0) | F.exists(periods, lambda period: year.between(period["first"], period["last"]))
 
 
 def _bigram_rows(rows: DataFrame, key: str, text: str, size: str) -> DataFrame:

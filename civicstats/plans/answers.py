@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicstats.functions.json_text import constant
@@ -10,25 +12,48 @@ from civicstats.functions.periods import is_month, is_year
 from civicstats.functions.text import is_blank
 from civicstats.functions.vectors import embedding_problem
 from civicstats.operators.joins import lookup, never_broadcast
-from civicstats.operators.questions import mentioned_year, tag_synonyms
-from civicstats.operators.ranking import first_rows
+from civicstats.operators.questions import is_asked_year, mentioned_periods, narrowed, tag_synonyms
 from civicstats.operators.routing import route, train_router
 from civicstats.operators.semantic import MEMBER_SLOTS, aggregate_cells, fact_cells, unlike_dimensions
 from civicstats.plans.questions import labelled_questions
-from civicstats.plans.search import filtered_matches, with_chunk_text, wording_matches
+from civicstats.plans.search import current_chunks, meaning_matches, with_chunk_text, wording_matches
+from civicstats.plans.verified import MIN_SIMILARITY, verified_figures
 from civicstats.sources.concurrency import for_each
-from civicstats.sources.model import SemanticModel, read_model
+from civicstats.sources.model import SemanticModel, read_flagged_model
 from civicstats.sources.scratch import materialize
 from civicstats.sources.tables import read_table
 
 __all__ = ["answer_questions"]
 
-RECENT_YEARS = 3
-LARGEST_LABELS = 10
-PASSAGES = 3
-# Facts that the model sums although they are a level. A year's answer is their monthly mean.
-STOCKS = ("population.people",)
 NOTHING_FOUND = "該当する統計や文書は見つかりませんでした。"
+# What the figures of the verified reports are called in an answer. A plain amount goes by the name of its query.
+TITLES = {
+    "population_recent": "人口",
+    "population": "人口",
+    "avg_population": "平均人口",
+    "population_change": "人口の前月差",
+    "births": "出生数",
+    "deaths": "死亡数",
+    "tram_recent": "路面電車の乗車人数",
+    "riders": "路面電車の乗車人数",
+    "tram_riders": "路面電車の乗車人数",
+    "total_riders": "路面電車の乗車人数",
+    "pass_riders": "定期の乗車人数",
+    "non_pass_riders": "定期外の乗車人数",
+    "pass_pct": "定期の割合（%）",
+    "revenue": "乗車料収入（円）",
+    "airport_passengers": "空港の乗降客数",
+    "fire_cases": "火災件数",
+    "fire_damage": "火災の損害額（円）",
+    "accidents": "交通事故件数",
+    "road_deaths": "交通事故の死者数",
+    "museum_visitors": "博物館の入館者数",
+    "zoo_visitors": "動物園の入園者数",
+    "tonnes": "ごみの収集量（t）",
+    "waste_tonnes": "ごみの収集量（t）",
+    "yen": "家計の支出（円）",
+    "vacancy_recent": "有効求人倍率",
+}
 
 BREAKDOWNS = ("stat_month", *MEMBER_SLOTS)
 REQUEST = ["org_code", "fact", *(f"by_{slot}" for slot in BREAKDOWNS)]
@@ -37,50 +62,79 @@ REQUEST = ["org_code", "fact", *(f"by_{slot}" for slot in BREAKDOWNS)]
 def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every question from its own organisation's statistics, documents or both.
 
-    The result has one row per piece of an answer. A ``figure`` is a fact that the question names, by month
-    or category if it asks for that, for the year it names or else the latest three. A ``passage`` is one of
-    the nearest chunks; they are given when the question is routed to the documents or names no fact. A
-    question for which neither was found has one row of kind ``none``.
+    The result has one row per piece of an answer. A question that is close to a verified query gets that report's
+    figures. Otherwise a ``figure`` is a fact that the question names, by month or category if it asks for that.
+    Figures cover all years, unless the question names years or ranges of them. A ``passage`` is one of the nearest
+    chunks within the question's filters and ``max_results``; they are given when the question is routed to the
+    documents or gets no figure. A question for which neither was found has one row of kind ``none``.
     """
-    model, questions = read_model(spark, data_dir), labelled_questions(spark, data_dir)
+    model, questions = read_flagged_model(spark, data_dir), labelled_questions(spark, data_dir)
     router = materialize(train_router(questions.where(F.col("tool_label").isNotNull())), "router")
     routed = questions.join(route(questions, router).withColumnRenamed("predicted_tool", "tool"), "question_id")
-    questions = materialize(routed.join(_mentions(questions, model), "question_id", "left"), "questions")
+    questions = materialize(_with_mentions(routed, model), "questions")
 
     rows, changes = read_table(spark, data_dir, "stat_rows"), read_table(spark, data_dir, "chunk_changes")
-    wants_passages = (F.col("tool") == "documents") | F.get("facts", 0).isNull()
     branches = {
-        "figures": lambda: _figures(_requests(questions, model), rows, model),
-        "passages": lambda: _passages(questions.where(wants_passages), changes),
+        "reported": lambda: _reported_figures(questions, model, data_dir),
+        "named": lambda: _named_figures(_requests(questions, model), rows, model),
     }
-    found = for_each(spark, branches, lambda name: materialize(branches[name](), name))
-    pieces = found["figures"].unionByName(found["passages"], allowMissingColumns=True)
+    reported, named = for_each(spark, branches, lambda name: materialize(branches[name](), name)).values()
+    named = named.join(reported.select("question_id").distinct(), "question_id", "left_anti")
+    figures = reported.unionByName(named)
+    answered = figures.select("question_id", F.lit(True).alias("has_figures")).distinct()
+    open_questions = questions.join(answered, "question_id", "left").where("tool = 'documents' OR has_figures IS NULL")
+    passages = _passages(materialize(open_questions, "open"), changes)
+
+    pieces = figures.unionByName(passages, allowMissingColumns=True)
     answers = questions.select("question_id", "org_code", "tool").join(never_broadcast(pieces), "question_id", "left")
     return answers.fillna({"kind": "none", "answer": NOTHING_FOUND})
 
 
-def _mentions(questions: DataFrame, model: SemanticModel) -> DataFrame:
-    """The ``facts`` and ``dimensions`` that each question names, a metric standing for the fact it sums."""
+def _with_mentions(questions: DataFrame, model: SemanticModel) -> DataFrame:
+    """Add the ``facts``, ``dimensions`` and ``periods`` that a question names. A metric stands for the fact it sums."""
     facts = {(fact.series, fact.slot): fact.entry_name for fact in model.of_kind("fact")}
     fact_of = {metric.entry_name: facts.get((metric.series, metric.slot)) for metric in model.of_kind("metric")}
     fact_of |= {fact.entry_name: fact.entry_name for fact in model.of_kind("fact")}
-    fact = constant(fact_of, "map<string, string>")[F.col("entry_name")]
-    tags = tag_synonyms(questions, model.of_kind("dimension", "fact", "metric")).groupBy("question_id")
-    tags = tags.agg(
-        F.collect_set(F.when(fact.isNotNull(), F.struct(fact.alias("fact"), "synonym"))).alias("tags"),
+    fact, text = constant(fact_of, "map<string, string>")[F.col("entry_name")], narrowed("question")
+    tags = tag_synonyms(questions.withColumn("question", text), model.of_kind("dimension", "fact", "metric"))
+    tags = tags.groupBy("question_id").agg(
+        F.collect_set(F.when(fact.isNotNull(), F.struct(fact.alias("fact"), "series", "synonym"))).alias("tags"),
         F.collect_set(F.when(F.col("entry_kind") == "dimension", F.col("entry_name"))).alias("dimensions"),
     )
+    subjects = constant(_subject_words(model), "map<string, array<string>>")
 
     def is_specific(own: Column) -> Column:
         """False for a synonym that matched only as part of a longer one, as "riders" does in "tram riders"."""
         return ~F.exists("tags", lambda other: other.synonym.contains(own.synonym) & (other.synonym != own.synonym))
 
-    specific = F.array_distinct(F.filter("tags", is_specific)["fact"])
-    return tags.select("question_id", specific.alias("facts"), "dimensions")
+    def names_series(own: Column) -> Column:
+        """Whether the question points at the tag's series: by its subject, or by a synonym that no other has."""
+        is_shared = F.exists("tags", lambda other: (other.synonym == own.synonym) & (other.series != own.series))
+        return ~is_shared | F.exists(subjects[own.series], lambda word: F.contains("question", word))
+
+    def is_meant(own: Column) -> Column:
+        """A shared synonym, such as "cases", means the series that the question points at, or all if it has none."""
+        sharing = F.filter("tags", lambda other: other.synonym == own.synonym)["series"]
+        is_claimed = F.arrays_overlap(sharing, "named")
+        return F.array_contains("named", own.series) | ~is_claimed
+
+    tagged = questions.join(tags, "question_id", "left").withColumn("tags", F.filter("tags", is_specific))
+    tagged = tagged.withColumn("named", F.filter("tags", names_series)["series"])
+    meant = F.array_distinct(F.filter("tags", is_meant)["fact"])
+    return tagged.withColumns({"facts": meant, "periods": mentioned_periods(text)}).drop("tags", "named")
+
+
+def _subject(model: SemanticModel, series: str | None) -> str:
+    return (model.table_description(series) or "統計").partition("。")[0]
+
+
+def _subject_words(model: SemanticModel) -> dict[str, list[str]]:
+    """What each series is about: the nouns before the first の of its description, as 火災 in 火災の月報."""
+    return {name: re.findall("[^と]+", _subject(model, name).partition("の")[0]) for name in model.by_series("fact")}
 
 
 def _requests(questions: DataFrame, model: SemanticModel) -> DataFrame:
-    """One row per question and fact, with the ``REQUEST`` columns and the ``asked_year``, ``''`` for the latest."""
+    """One row per question and fact, with the ``REQUEST`` columns and the question's ``periods``."""
     dimensions = model.by_series("dimension")
     shown = F.concat("dimensions", constant([entry.entry_name for entry in unlike_dimensions(model)], "array<string>"))
     breakdowns = {}
@@ -92,60 +146,64 @@ def _requests(questions: DataFrame, model: SemanticModel) -> DataFrame:
         candidates = constant(in_slot, "map<string, array<string>>")[F.col("fact")]
         breakdowns[f"by_{slot}"] = F.arrays_overlap(candidates, shown)
     requests = questions.withColumn("fact", F.explode("facts")).withColumns(breakdowns)
-    return requests.select("question_id", *REQUEST, F.coalesce(mentioned_year(), F.lit("")).alias("asked_year"))
+    return requests.select("question_id", *REQUEST, "periods")
 
 
-def _figures(requests: DataFrame, rows: DataFrame, model: SemanticModel) -> DataFrame:
+def _named_figures(requests: DataFrame, rows: DataFrame, model: SemanticModel) -> DataFrame:
     """Work out each distinct request once, and hand its figures to all the questions that made it."""
-    cells = fact_cells(rows.drop("loaded_at").where(is_year()), model.of_kind("fact"))
+    facts = model.of_kind("fact")
+    cells = fact_cells(rows.drop("loaded_at").where(is_year()), facts)
     cells = lookup(cells, requests.select(REQUEST).distinct(), ["org_code", "fact"], "inner")
     figures = aggregate_cells(cells.where(~F.col("by_stat_month") | is_month()), model, [*REQUEST, "stat_year"])
+    found = lookup(requests, figures, REQUEST, "inner").withColumnRenamed("fact", "source")
+
+    titles = {own.entry_name: f"{_subject(model, own.series)}の「{own.source_name or own.short_name}」" for own in facts}
+    columns = {
+        "measure": F.lit("amount"),
+        "label": F.nullif(F.concat_ws("・", *MEMBER_SLOTS), F.lit("")),
+        "title": constant(titles, "map<string, string>")[F.col("source")],
+        "remark": F.when(F.col("months").between(2, 11), F.format_string("（%dか月分）", "months")),
+    }
+    return _as_figures(found.withColumns(columns))
 
-    amount = F.when(F.col("fact").isin(*STOCKS), F.try_divide("amount", "months")).otherwise(F.col("amount"))
-    figures = figures.withColumns({"amount": amount, "period": F.coalesce("stat_month", "stat_year")})
-    largest = [F.desc("amount"), *MEMBER_SLOTS]
-    figures = first_rows(figures.dropna(subset="amount"), [*REQUEST, "stat_year", "period"], largest, LARGEST_LABELS)
-    age = F.dense_rank().over(Window.partitionBy(REQUEST).orderBy(F.desc("stat_year")))
-    serves = F.when(F.col("age") <= RECENT_YEARS, F.array("stat_year", F.lit(""))).otherwise(F.array("stat_year"))
-    figures = figures.withColumn("age", age).withColumn("asked_year", F.explode(serves))
 
-    found = lookup(requests, figures, [*REQUEST, "asked_year"], "inner")
-    return found.withColumn("label", F.nullif(F.concat_ws("・", *MEMBER_SLOTS), F.lit(""))).select(
-        "question_id",
-        F.lit("figure").alias("kind"),
-        _sentence(model).alias("answer"),
-        F.col("fact").alias("source"),
-        "period",
-        "label",
-        "amount",
-    )
+def _reported_figures(questions: DataFrame, model: SemanticModel, data_dir: str) -> DataFrame:
+    titles = constant(TITLES, "map<string, string>")
+    title = F.coalesce(titles[F.col("measure")], titles[F.col("source")], "measure")
+    found = verified_figures(questions, model, data_dir, MIN_SIMILARITY, "periods")
+    return _as_figures(found.withColumns({"label": F.col("member1"), "title": title, "remark": F.lit("")}))
 
 
-def _sentence(model: SemanticModel) -> Column:
-    titles = {}
-    for fact in model.of_kind("fact"):
-        subject = (model.table_description(fact.series) or "統計").partition("。")[0]
-        titles[fact.entry_name] = f"{subject}の「{fact.source_name or fact.short_name}」"
-    return F.concat_ws(
+def _as_figures(found: DataFrame) -> DataFrame:
+    """The amounts of the years that were asked for, each with a sentence made of its ``title`` and ``remark``."""
+    sentence = F.concat_ws(
         "",
-        constant(titles, "map<string, string>")[F.col("fact")],
+        "title",
         F.concat(F.lit("（"), "label", F.lit("）")),
         F.lit("は、"),
         F.coalesce(F.regexp_replace("stat_month", "-0?(.+)", "年$1月"), F.concat("stat_year", F.lit("年"))),
         F.format_string("に%sでした", F.expr("format_number(amount, '#,##0.##')")),
-        F.when(F.col("months").between(2, 11), F.format_string("（%dか月分）", "months")),
+        "remark",
         F.lit("。"),
     )
+    return found.where(F.col("amount").isNotNull() & is_asked_year()).select(
+        "question_id",
+        F.lit("figure").alias("kind"),
+        sentence.alias("answer"),
+        "source",
+        "measure",
+        F.coalesce("stat_month", "stat_year").alias("period"),
+        "label",
+        "amount",
+    )
 
 
 def _passages(questions: DataFrame, changes: DataFrame) -> DataFrame:
-    """Search by meaning and within the question's filters, or by wording if it has no usable embedding."""
-    # A blank chunk answers nothing, so it is treated as removed.
-    changes = changes.withColumn("chunk_text", F.when(~is_blank("chunk_text"), F.col("chunk_text")))
-    has_vector = embedding_problem().isNull()
-    by_meaning = filtered_matches(questions.where(has_vector).fillna(PASSAGES, ["max_results"]), changes, "change_id")
-    by_wording = wording_matches(questions.where(~has_vector), changes, "change_id", PASSAGES)
-    return with_chunk_text(by_meaning.drop("chunk_index").unionByName(by_wording), changes).select(
+    """Search by meaning, or by wording if a question has no usable embedding. A blank chunk answers nothing."""
+    chunks, has_vector = current_chunks(changes).where(~is_blank("chunk_text")), embedding_problem().isNull()
+    by_meaning = meaning_matches(questions.where(has_vector), chunks, "change_id")
+    by_wording = wording_matches(questions.where(~has_vector), chunks, "change_id")
+    return with_chunk_text(by_meaning.unionByName(by_wording), changes).select(
         "question_id",
         F.lit("passage").alias("kind"),
         F.col("chunk_text").alias("answer"),

@@ -4,10 +4,11 @@ from datetime import datetime
 import pytest
 
 from civicstats.operators.routing import TOOLS, route
-from civicstats.plans import questions
+from civicstats.plain_sql import duckdb_sql
+from civicstats.plans import dashboard, questions, semantic
 from civicstats.plans.answers import answer_questions
 from tests.brute_force import latest
-from tests.support import read_rows, rows_of, tuples, write_table
+from tests.support import read_rows, rows_of, run_sql, tuples, write_table
 
 CUTOFF = datetime(2024, 10, 1)
 
@@ -54,50 +55,129 @@ def test_every_question_gets_an_answer(spark, data_dir):
     assert all(row["answer"] for row in answers)
 
 
+def test_each_verified_question_gets_the_figures_of_its_report(spark, sample_dir, tmp_path):
+    model = read_rows(sample_dir, "semantic_model")
+    verified = [entry for entry in model if entry["entry_kind"] == "verified_query"]
+    texts = enumerate(entry["description"] for entry in verified)
+    rows = [{"question_id": number, "org_code": "90000000", "question": text} for number, text in texts]
+    tables = {"user_questions": rows, "semantic_model": model, "chunk_changes": []}
+    tables["stat_rows"] = [row for row in read_rows(sample_dir, "stat_rows") if row["org_code"] == "90000000"]
+    (folder,) = {write_table(tmp_path, name, rows) for name, rows in tables.items()}
+    reported = [row for row in run_sql(duckdb_sql("question_verified_answers"), folder) if row["amount"] is not None]
+    expected = sorted(
+        (row["source"], row["measure"], row["stat_month"] or row["stat_year"], row["amount"]) for row in reported
+    )
+    found = tuples(answer_questions(spark, folder), "source", "measure", "period", "amount")
+    assert {row[0] for row in found} == {entry["entry_name"] for entry in verified} and len(verified) == 14
+    assert found == [(*row[:3], pytest.approx(row[3])) for row in expected]
+
+
+# The years that each of these questions asks for. They, the figures and the documents below are made up.
+YEARS = {
+    "２０１９年の路面電車の利用者は？": [2019],
+    "路面電車の利用者の推移": range(2011, 2024),
+    "2015年から2020年までの路面電車の利用者の推移": range(2015, 2021),
+    "2016年と2019年の路面電車の利用者を比較して": [2016, 2019],
+    "令和2年の路面電車の利用者": [2020],
+    "平成28年度～30年度と令和元年の路面電車の利用者": range(2016, 2020),
+    "2012年までと2022年以降の路面電車の利用者": [2011, 2012, 2022, 2023],
+    "tram riders between 2012 and 2014, in 2016 and 2018, and since 2023": [2012, 2013, 2014, 2016, 2018, 2023],
+}
+OTHERS = ["人口", "人口を月ごとに", "人口を男女別に", "費目ごとの出費", "2016年と2019年の火災件数を比較して", "件数", None]
+OTHERS += ["路面電車で定期券を使う人は何割ですか", "2019年に路面電車で定期券を使う人は何割ですか"]
+SEARCHES = {
+    "橋": {"embedding": [1.0] * 64, "max_results": 1},
+    "保育所": {},
+    "保育所の数": {"max_results": 4},
+    "保育所の話": {"max_results": 0},
+    "保育所の頭": {"max_chunk_index": 1},
+    "保育所の紙": {"file_filter": "f3"},
+}
+
+
 @pytest.fixture(scope="module")
-def answers(spark, sample_dir, tmp_path_factory):
-    """The pieces of the answer to each of a few questions. They, the figures and the documents are made up."""
+def made_up_dir(sample_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("answers")
-    texts = ["２０１９年の路面電車の利用者は？", "路面電車の利用者の推移", "人口", "人口を月ごとに", "人口を男女別に", "保育所の計画", "橋", None]
-    roads, childcare = [1.0] * 64, [-1.0] * 64
-    rows = [
-        {"question_id": number, "question": text, "embedding": roads if text == "橋" else None, "max_results": 1}
-        for number, text in enumerate(texts)
-    ]
+    texts = enumerate([*YEARS, *OTHERS, *SEARCHES])
+    rows = [{"question_id": number, "question": text, **SEARCHES.get(text, {})} for number, text in texts]
     write_table(folder, "user_questions", rows)
-    write_table(folder, "semantic_model", read_rows(sample_dir, "semantic_model"))
-    figures = [("A", "tram", str(year), f"{year}-05", "総数", str(year)) for year in range(2018, 2022)] + [
-        ("A", "tram", "2019", "2019-05", "定期", "1"),
+    for table in ("semantic_model", "semantic_flags"):
+        write_table(folder, table, read_rows(sample_dir, table))
+    figures = [
+        *(("A", "tram", str(year), f"{year}-05", "総数", str(year)) for year in range(2011, 2024)),
+        *(("A", "spending", str(year), None, f"item {item}", "1") for year in range(2011, 2024) for item in range(15)),
+        *(("A", series, str(year), None, "建物", "3") for year in (2016, 2017, 2019) for series in ("fire", "water")),
+        ("A", "tram", "2019", "2019-05", "定期", "673"),
         ("A", "airport", "2019", "2019-05", "乗客", "9"),
         ("B", "tram", "2019", "2019-05", "総数", "7"),
         ("A", "population", "2019", "2019-05", "総数", "100"),
         ("A", "population", "2019", "2019-06", "男", "50"),
         ("A", "population", "2019", "2019-06", "女", "60"),
+        *[("A", "population", "2020", "2020-01", "総数", "100")] * 2,
+        ("A", "population", "2020", "2020-02", "総数", "130"),
+        ("A", "population", "2020", "not a month", "総数", "110"),
     ]
     names = ("org_code", "series", "stat_year", "stat_month", "member1", "value1")
     write_table(folder, "stat_rows", [dict(zip(names, figure)) for figure in figures])
-    chunks = [(0, "A", "c0", "保育所を増やす。", childcare), (1, "A", "c1", "道路を直す。", roads), (2, "B", "c2", "保育所の計画", roads)]
-    rows = [dict(zip(("change_id", "org_code", "chunk_id", "chunk_text", "embedding"), chunk)) for chunk in chunks]
-    result, pieces = answer_questions(spark, write_table(folder, "chunk_changes", rows)), defaultdict(list)
+    chunks = [(n, "A", f"c{n}", f"f{n}", n, "保育所を増やす。", [-1.0] * 64) for n in range(7)]
+    chunks += [(7, "A", "c7", "f7", 7, "道路を直す。", [1.0] * 64), (8, "B", "c8", "f3", 0, "保育所", [1.0] * 64)]
+    names = ("change_id", "org_code", "chunk_id", "file_name", "chunk_index", "chunk_text", "embedding")
+    return write_table(folder, "chunk_changes", [dict(zip(names, chunk)) for chunk in chunks])
+
+
+@pytest.fixture(scope="module")
+def answers(spark, made_up_dir):
+    """The pieces of the answer to each question."""
+    texts, pieces = [*YEARS, *OTHERS, *SEARCHES], defaultdict(list)
+    result = answer_questions(spark, made_up_dir)
     for number, *piece in tuples(result, "question_id", "source", "period", "label", "amount", "answer"):
         pieces[texts[number]].append(tuple(piece))
     return pieces
 
 
-def test_a_question_gets_the_year_it_names_or_the_latest_three(answers):
-    assert answers["２０１９年の路面電車の利用者は？"] == [
-        ("tram.riders", "2019", None, 2019.0, "路面電車の利用の「乗車人数【人】」は、2019年に2,019でした。")
-    ]
-    assert [piece[1] for piece in answers["路面電車の利用者の推移"]] == ["2019", "2020", "2021"]
+@pytest.mark.parametrize("question", YEARS)
+def test_a_question_gets_the_years_it_names_or_else_all(answers, question):
+    expected = [("tram.riders", str(year), None, year) for year in YEARS[question]]
+    assert [piece[:4] for piece in answers[question]] == expected
+
+
+def test_a_figure_comes_with_a_sentence(answers):
+    assert answers["２０１９年の路面電車の利用者は？"][0][4] == "路面電車の利用の「乗車人数【人】」は、2019年に2,019でした。"
+
+
+def test_a_question_gets_the_whole_breakdown_it_names(answers):
+    months = {"2019-05": 100.0, "2019-06": 110.0, "2020-01": 100.0, "2020-02": 130.0}
+    assert {piece[1]: piece[3] for piece in answers["人口を月ごとに"]} == months
+    assert dict(piece[2:4] for piece in answers["人口を男女別に"] if piece[1] == "2019") == {"総数": 100.0, "男": 50.0, "女": 60.0}
+    assert len({piece[1:3] for piece in answers["費目ごとの出費"]}) == 13 * 15
+
+
+def test_a_level_has_the_same_yearly_figure_everywhere_although_a_month_is_repeated(spark, made_up_dir, answers):
+    assert [piece[1:4] for piece in answers["人口"]] == [("2019", None, 105.0), ("2020", None, 110.0)]
+    totals = semantic.facts_yearly_totals(spark, made_up_dir)
+    totals = totals.where("metric = 'population.people' AND stat_year = '2020'")
+    assert tuples(totals, "amount", "months") == [(110.0, 2)]
+    assert tuples(dashboard.dash_demography(spark, made_up_dir, start=2020), "mean_total") == [(110.0,)]
+
+
+def test_a_shared_synonym_means_the_series_that_the_question_names(answers):
+    assert [piece[:2] for piece in answers["2016年と2019年の火災件数を比較して"]] == [("fire.cases", "2016"), ("fire.cases", "2019")]
+    assert {piece[0] for piece in answers["件数"]} == {"fire.cases", "water.accounts"}
 
 
-def test_a_question_gets_the_breakdown_it_names(answers):
-    assert [piece[1:4] for piece in answers["人口"]] == [("2019", None, 105.0)]
-    assert [piece[1:4] for piece in answers["人口を月ごとに"]] == [("2019-05", None, 100.0), ("2019-06", None, 110.0)]
-    assert dict(piece[2:4] for piece in answers["人口を男女別に"]) == {"総数": 100.0, "男": 50.0, "女": 60.0}
+def test_a_verified_question_gets_a_share_for_all_years_or_the_one_it_names(answers):
+    share = ("tram_pass_share", "2019", None, 33.3, "定期の割合（%）は、2019年に33.3でした。")
+    every_year, one_year = answers["路面電車で定期券を使う人は何割ですか"], answers["2019年に路面電車で定期券を使う人は何割ですか"]
+    assert share in every_year and len(every_year) == 13 * 4 and share in one_year and len(one_year) == 4
 
 
-def test_passages_are_found_by_meaning_or_else_by_wording(answers):
-    assert answers["橋"] == [("c1", None, None, None, "道路を直す。")]
-    assert answers["保育所の計画"] == [("c0", None, None, None, "保育所を増やす。")]
-    assert [piece[0] for piece in answers[None]] == [None]
+def test_passages_are_found_by_meaning_or_else_by_wording_and_within_the_filters(answers):
+    assert {text: [piece[0] for piece in answers[text]] for text in (*SEARCHES, None)} == {
+        "橋": ["c7"],
+        "保育所": ["c0", "c1", "c2", "c3", "c4"],
+        "保育所の数": ["c0", "c1", "c2", "c3"],
+        "保育所の話": [None],
+        "保育所の頭": ["c0", "c1"],
+        "保育所の紙": ["c3"],
+        None: [None],
+    }
