@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from civicstats.functions.numbers import as_exact, as_real
 from civicstats.functions.periods import in_years
 from civicstats.operators.joins import lookup
-from civicstats.operators.measures import Measure, roll_up, side_by_side
+from civicstats.operators.measures import Measure, roll_up, side_by_side, with_numbers
 from civicstats.operators.ranking import first_rows
 from civicstats.plans import series
 from civicstats.plans.series import MONTHS_PER_YEAR, ORG_YEAR, statistics
 from civicstats.sources.concurrency import for_each
 from civicstats.sources.store import Store
+from civicstats.sources.tables import read_table
 
 __all__ = [
     "dashboard_refresh",
@@ -49,7 +50,7 @@ _HEADLINES = (
     series.FIRE_CASES,
     series.ACCIDENTS,
     series.MUSEUM_VISITORS,
-    series.ZOO_OPEN_DAYS,
+    series.ZOO_VISITORS,
     series.ART_MUSEUM_VISITORS,
     series.SPENDING,
     series.WASTE_COLLECTED,
@@ -61,8 +62,12 @@ def dashboard_refresh(
     spark: SparkSession, data_dir: str, *, start: int = START_YEAR, end: int = END_YEAR, store_dir: str | None = None
 ) -> DataFrame:
     """Replace all dashboard datasets for a range of years and return one headline figure per series and year."""
-    store = Store(spark, store_dir)
-    rows = _rows(spark, data_dir, start, end)
+    return write_datasets(Store(spark, store_dir), read_table(spark, data_dir, "stat_rows"), start, end)
+
+
+def write_datasets(store: Store, stat_rows: DataFrame, start: int, end: int) -> DataFrame:
+    """Replace all datasets by those of rows in the layout of ``stat_rows``, and return the stored headline figures."""
+    rows = with_numbers(stat_rows).where(in_years(start, end))
     # Only waste has fractions, and reading a cell as a decimal is the dearest step of the scan.
     tonnes = F.when(F.col("series") == "waste", F.col("value1"))
     rollup = rows.groupBy(*ORG_YEAR, "series", "member1", "member2").agg(
@@ -86,7 +91,7 @@ def dashboard_refresh(
         "dash_waste_top": _waste_top,
         "dash_water": _water,
     }
-    written = for_each(spark, datasets, lambda name: store.replace(name, datasets[name](rollup)))
+    written = for_each(store.spark, datasets, lambda name: store.replace(name, datasets[name](rollup)))
     return written["dash_headlines"]
 
 

@@ -3,6 +3,7 @@ SELECT org_code, stat_year, series,
                    WHEN 'tram' THEN sum(whole1) / 12
                    WHEN 'waste' THEN sum(number1)::DOUBLE
                    WHEN 'water' THEN sum(whole2)
+                   WHEN 'zoo' THEN sum(whole2)
                    ELSE sum(whole1) END AS amount
 FROM $typed_rows
 WHERE on_dashboard
