@@ -148,14 +148,6 @@ def template_describer(objects: DataFrame, columns: DataFrame) -> DataFrame:
     return _replies(_with_entries(objects, drafts), summary, F.col("entries"))
 
 
-def phrase_describer(objects: DataFrame, columns: DataFrame) -> DataFrame:
-    """A describer that keeps to two stock phrases, so that a translation memory can cover most of its output."""
-    drafts = columns.withColumn("description", F.format_string("Holds the published value of %s.", "column_name"))
-    subject = F.lower(F.translate(F.regexp_replace("table_name", r"\A[A-Z][0-9]+_", ""), "_", " "))
-    summary = F.format_string("Figures on %s, one row per period and group.", subject)
-    return _replies(_with_entries(objects, drafts), summary, F.col("entries"))
-
-
 def model_describer(ask: Callable[[str], str]) -> Describer:
     """A describer around a function from one object, as JSON, to its reply. A call that raises fails only it."""
 

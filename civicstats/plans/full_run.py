@@ -1,23 +1,26 @@
-"""The whole portal in one run: ingest it, describe the loaded tables, and run the sample reports."""
+"""The whole portal in one run: from its listing to described tables and sample reports, or to the dashboard."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicstats.operators import descriptions, profiling
+from civicstats.operators.descriptions import Describer
 from civicstats.operators.ranking import first_rows
 from civicstats.plans import files
-from civicstats.plans.ingest import TABLE_KEY, Fetcher, portal_ingest, status_rollup
+from civicstats.plans.dashboard import END_YEAR, START_YEAR, write_datasets
+from civicstats.plans.ingest import TABLE_KEY, Fetcher, portal_ingest, portal_series_rows, status_rollup
 from civicstats.plans.reports import latest_population_rows
 from civicstats.sources.raw_tables import RawTables
 from civicstats.sources.scratch import materialize
 from civicstats.sources.store import Store
 from civicstats.sources.tables import read_table
 
-__all__ = ["portal_full_run"]
+__all__ = ["portal_full_run", "portal_dashboard_build"]
 
 PREVIEW_ROWS = 10
 REPORTS = ("tram", "population", "preview")
@@ -27,26 +30,26 @@ def portal_full_run(
     spark: SparkSession,
     data_dir: str,
     *,
-    run_id: str = "first",
-    use_data: bool = False,
+    describer: Describer | None = None,
     fetcher: Fetcher | None = None,
     store_dir: str | None = None,
 ) -> DataFrame:
     """Ingest, describe and report, and return each loaded table with its comment and its rows in the reports.
 
-    Each finished stage is noted under the ``run_id``. Called again with the same store and id, the run
-    resumes after the last finished stage; a new id starts from the top. Descriptions are stock phrases
-    translated by ``translation_memory``, or with ``use_data`` are written from the tables' rows.
+    Each finished stage is noted in the store. If the last run was stopped, this one resumes after its last
+    finished stage; otherwise it starts from the top and picks up new downloads. Descriptions are written in
+    Japanese from the tables' rows. Those of another ``describer`` are translated by ``translation_memory``.
     """
     store = Store(spark, store_dir)
     raw = RawTables(store, TABLE_KEY)
     stages: dict[str, Callable[[], object]] = {
         "ingest": lambda: portal_ingest(spark, data_dir, fetcher=fetcher, store_dir=store.root),
-        "describe": lambda: _describe(raw, read_table(spark, data_dir, "translation_memory"), use_data),
+        "describe": lambda: _describe(raw, read_table(spark, data_dir, "translation_memory"), describer),
         "report": lambda: _report(raw),
     }
+    run_no = next(number for number in count(1) if not store.has_folder(f"finished_stages/{number}/report"))
     for name, run in stages.items():
-        if not store.has_folder(note := f"finished_stages/{run_id}/{name}"):
+        if not store.has_folder(note := f"finished_stages/{run_no}/{name}"):
             run()
             store.make_folder(note)
 
@@ -59,13 +62,30 @@ def portal_full_run(
     )
     summary = store.read("loaded_tables").join(comments, "table_id")
     counts = [f"{report}_report_rows" for report in REPORTS]
-    for report, count in zip(REPORTS, counts):
-        rows = store.read(f"report_{report}").groupBy(*TABLE_KEY).agg(F.count("*").alias(count))
+    for report, column in zip(REPORTS, counts):
+        rows = store.read(f"report_{report}").groupBy(*TABLE_KEY).agg(F.count("*").alias(column))
         summary = summary.join(rows, list(TABLE_KEY), "left")
     return summary.fillna(0, counts).select(*TABLE_KEY, "row_count", *comments.drop("table_id").columns, *counts)
 
 
-def _describe(raw: RawTables, memory: DataFrame, use_data: bool) -> None:
+def portal_dashboard_build(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: int = START_YEAR,
+    end: int = END_YEAR,
+    fetcher: Fetcher | None = None,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Load the portal, replace all dashboard datasets by those of the stored tables, and return the headlines.
+
+    A file that fails or is missing leaves a gap in its own series only.
+    """
+    store = Store(spark, store_dir)
+    return write_datasets(store, portal_series_rows(spark, data_dir, fetcher=fetcher, store_dir=store.root), start, end)
+
+
+def _describe(raw: RawTables, memory: DataFrame, describer: Describer | None) -> None:
     loaded = raw.store.replace("loaded_tables", raw.directory().withColumn("table_id", F.monotonically_increasing_id()))
     no_comment = F.lit(None).cast("string")
     tables = loaded.select("table_id", *TABLE_KEY).withColumns(
@@ -79,9 +99,8 @@ def _describe(raw: RawTables, memory: DataFrame, use_data: bool) -> None:
         counts = materialize(profiling.count_cells(raw.rows(loaded, with_header=True), ["table_id"]), "cells")
         return descriptions.replies_from_rows(objects, profiling.describe_from_counts(counts, ["table_id"]))
 
-    describer = describe_rows if use_data else descriptions.phrase_describer
     translator = descriptions.memory_translator(memory)
-    descriptions.describe_objects(raw.store, tables, columns, describer, translator, overwrite=True)
+    descriptions.describe_objects(raw.store, tables, columns, describer or describe_rows, translator, overwrite=True)
 
 
 def _report(raw: RawTables) -> None:

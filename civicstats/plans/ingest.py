@@ -23,8 +23,8 @@ from civicstats.operators.redirects import is_on_hosts, resolve_urls
 from civicstats.sources import manifest
 from civicstats.sources.csv_files import ENCODINGS, parse_files, repair_counts
 from civicstats.sources.manifest import LISTING_ORDER, RESOURCE_TEXTS
-from civicstats.sources.model import read_model
-from civicstats.sources.raw_tables import FILE_FACTS, FILE_ID, RawTables
+from civicstats.sources.model import Entry, SemanticModel, read_model
+from civicstats.sources.raw_tables import FILE_FACTS, RawTables
 from civicstats.sources.scratch import materialize
 from civicstats.sources.store import Store
 from civicstats.sources.tables import read_table
@@ -37,6 +37,7 @@ __all__ = [
     "resource_fetch",
     "ingest_summary",
     "portal_series_rows",
+    "loaded_table_read",
 ]
 
 Fetcher = Callable[[DataFrame], DataFrame]
@@ -53,6 +54,13 @@ CATALOG_COLUMNS = (
     "row_count",
     "ingest_message",
 )
+SAMPLE_TABLES = ("S201_TRAM_USE", "S101_RESIDENTS", "WIRELESS_POINTS")
+# The art museum is on the dashboard but not in the semantic model. These are its table and headers.
+ART_MUSEUM = (
+    Entry("art_museum", "table", "art_museum", source_name="S403_GALLERY_ENTRIES"),
+    Entry("art_museum.year", "dimension", "art_museum", "stat_year", "年度"),
+    Entry("art_museum.visitors", "fact", "art_museum", "value1", "入館者総数【人】"),
+)
 
 
 def manifest_resources(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
@@ -143,8 +151,9 @@ def portal_ingest(
             "ingest_message": message.substr(1, MAX_MESSAGE),
         }
     )
-    catalog = store.replace("dataset_catalog", audited.select(*CATALOG_COLUMNS, *FILE_ID, "header", "content_hash"))
+    catalog = store.replace("dataset_catalog", audited.select(*dict.fromkeys([*CATALOG_COLUMNS, *FILE_FACTS])))
     tables.publish(latest_per_key(catalog.where(F.col("ingest_status") == "OK"), TABLE_KEY, *LISTING_ORDER))
+    tables.compact_if_wasteful()
     store.replace("ingest_totals", catalog.agg(*_status_totals(F.lit(1))), file_format="json")
     return catalog.select(*CATALOG_COLUMNS)
 
@@ -180,11 +189,12 @@ def portal_ingest_rerun(spark: SparkSession, data_dir: str, *, store_dir: str |
     def load(fetch_id: str) -> DataFrame:
         seen = history.select("url", F.col(fetch_id).alias("fetch_id"))
         files = tables.load(responses.where(F.col("http_status") == 200), seen)
-        tables.publish_newest(seen.join(files.where(F.col("status") == "OK"), "fetch_id"))
-        return tables.directory()
+        good = seen.join(files.where(F.col("status") == "OK"), "fetch_id")
+        tables.publish_newest(good)
+        return good
 
     before = load("first_id").select("url", F.col("content_hash").alias("hash_before"))
-    after = load("latest_id")
+    load("latest_id")
     outcome = (
         F.when(F.col("fetch_id").isNull(), "absent")
         .when(F.col("fetch_id") != F.col("latest_id"), "kept")
@@ -192,19 +202,19 @@ def portal_ingest_rerun(spark: SparkSession, data_dir: str, *, store_dir: str |
         .when(F.col("hash_before") == F.col("content_hash"), "unchanged")
         .otherwise("replaced")
     )
-    changes = history.join(before, "url", "left").join(after, "url", "left")
+    changes = history.join(before, "url", "left").join(tables.directory(), "url", "left")
     return changes.select("url", outcome.alias("outcome"), "fetch_id", "row_count")
 
 
 def portal_series_rows(
     spark: SparkSession, data_dir: str, *, fetcher: Fetcher | None = None, store_dir: str | None = None
 ) -> DataFrame:
-    """Ingest the portal and stack the tables that the semantic model names in the layout of ``stat_rows``.
+    """Ingest the portal and stack the modelled tables and the art museum's in the layout of ``stat_rows``.
 
     Saved as that table, the result is what the reports and the dashboard run on. Cells are picked by the
     headers that the model gives; a column that a file lacks is null.
     """
-    store, model = Store(spark, store_dir), read_model(spark, data_dir)
+    store, model = Store(spark, store_dir), SemanticModel(read_model(spark, data_dir).entries + ART_MUSEUM)
     portal_ingest(spark, data_dir, fetcher=fetcher, store_dir=store.root)
     layouts = {
         table: [{"series": name, "wanted": [model.header(name, slot) for slot in SLOTS]} for name in names]
@@ -219,6 +229,28 @@ def portal_series_rows(
     return store.replace("stat_rows", rows, partition_by=["series"]).select(rows.columns)
 
 
+def loaded_table_read(
+    spark: SparkSession, data_dir: str, *, names: Sequence[str] = SAMPLE_TABLES, store_dir: str | None = None
+) -> DataFrame:
+    """Load the whole portal, then read some of its tables back by name, for every organisation that has them."""
+    store = Store(spark, store_dir)
+    portal_ingest(spark, data_dir, store_dir=store.root)
+    return read_loaded_tables(store, names)
+
+
+def read_loaded_tables(store: Store, names: Sequence[str], org_code: str | None = None) -> DataFrame:
+    """The ``headers`` and ``cells`` of every record of the named tables, from a store that was loaded earlier.
+
+    No file is fetched or parsed. To have one organisation's table as columns under its own headers, use
+    ``RawTables(store, TABLE_KEY).read(org_code, name)``.
+    """
+    is_wanted = F.col("table_name").isin(list(names))
+    if org_code is not None:
+        is_wanted &= F.col("org_code") == org_code
+    rows = RawTables(store, TABLE_KEY).rows_where(is_wanted)
+    return rows.select(*TABLE_KEY, "row_no", F.col("header").alias("headers"), "cells")
+
+
 def status_rollup(catalog: DataFrame) -> DataFrame:
     """The resources and rows of an audit catalog per organisation and ingest status."""
     return catalog.groupBy("org_code", "ingest_status").agg(

@@ -3,21 +3,22 @@
 A portal has far too many files to give each its own Spark write, so they share three stored tables:
 
 ``raw_rows``
-    the header (row 0) and the repaired records of every loaded file;
+    the header (row 0) and the repaired records of every loaded file, partitioned into buckets;
 ``raw_files``
-    one row per loaded file, with its verdict, header and row count;
+    one row per loaded file, with its verdict, header, row count and bucket;
 ``raw_tables``
     the directory that says which file each table currently is.
 
 Replacing a table changes its directory entry only, after the new rows are safely stored, so a reader
 sees the whole old table or the whole new one. Rows left by a load that died are never referred to.
+A bucket holds the files that one task parsed, so buckets cost no shuffle and are more the larger a load is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicstats.operators.joins import lookup
@@ -29,7 +30,7 @@ from civicstats.sources.store import Store
 
 ROWS, FILES, DIRECTORY = "raw_rows", "raw_files", "raw_tables"
 FILE_ID = ["fetch_id", "load_no"]
-FILE_FACTS = [*FILE_ID, "header", "row_count", "content_hash"]
+FILE_FACTS = [*FILE_ID, "bucket", "header", "row_count", "content_hash"]
 
 
 class RawTables:
@@ -64,9 +65,10 @@ class RawTables:
         rows = repaired_rows(blocks, "fetch_id", verdict, with_header=True).withColumns(
             {"file": F.when(is_header, F.col("file")), "load_no": F.lit(self.store.next_number(ROWS))}
         )
-        rows = self.store.append(ROWS, rows)
+        rows = self.store.append(ROWS, rows.withColumn("bucket", F.spark_partition_id()), partition_by=["bucket"])
         counts = rows.groupBy("fetch_id").agg((F.count("*") - 1).alias("row_count"))
-        self.store.append(FILES, rows.where(is_header).select(*FILE_ID, "file.*").join(counts, "fetch_id"))
+        self.store.append(FILES, rows.where(is_header).select(*FILE_ID, "bucket", "file.*").join(counts, "fetch_id"))
+        self.store.defragment(ROWS, partition_by=["bucket"])
         self.store.defragment(FILES)
         return self.store.read(FILES)
 
@@ -85,9 +87,16 @@ class RawTables:
 
     def rows(self, tables: DataFrame | None = None, with_header: bool = False) -> DataFrame:
         """The ``row_no`` and ``cells`` of all tables, or of some entries of the directory, for work in bulk."""
-        cells = self.store.read(ROWS).where(F.col("row_no") >= (0 if with_header else 1)).drop("file")
+        cells = self.store.read(ROWS).where(F.col("row_no") >= (0 if with_header else 1)).drop("file", "bucket")
         return lookup(cells, self.directory() if tables is None else tables, FILE_ID, "inner")
 
+    def rows_where(self, condition: Column) -> DataFrame:
+        """Like :meth:`rows` for the entries that meet a condition. Only the buckets that hold them are opened."""
+        entries = self.directory().where(condition)
+        buckets = [entry.bucket for entry in entries.select("bucket").distinct().collect()]
+        cells = self.store.read(ROWS).where(F.col("bucket").isin(buckets) & (F.col("row_no") > 0))
+        return lookup(cells.drop("file", "bucket"), entries, FILE_ID, "inner")
+
     def read(self, *name: str) -> DataFrame:
         """One table, with a string column for each of its original headers."""
         matches = self.directory()
@@ -97,12 +106,21 @@ class RawTables:
         if entry is None:
             raise LookupError(f"No raw table {name!r} in {self.store.root}")
         of_file = (F.col("fetch_id") == entry.fetch_id) & (F.col("load_no") == entry.load_no)
-        rows = self.store.read(ROWS).where(of_file & (F.col("row_no") > 0))
+        rows = self.store.read(ROWS).where((F.col("bucket") == entry.bucket) & of_file & (F.col("row_no") > 0))
         return rows.select(*(F.col("cells")[position].alias(header) for position, header in enumerate(entry.header)))
 
     def compact(self) -> None:
-        """Drop the files that no table holds, and sort the rest so that reading a table skips the others."""
+        """Drop the files that no table holds."""
         live = self._directory.compact().select(FILE_ID)
         # The file list goes first: a file that is listed is never parsed again, so its rows must exist.
         self.store.replace(FILES, self.store.read(FILES).join(live, FILE_ID, "left_semi"))
-        self.store.replace(ROWS, self.store.read(ROWS).join(live, FILE_ID, "left_semi").orderBy("fetch_id", "row_no"))
+        rows = lookup(self.store.read(ROWS), live, FILE_ID, "left_semi")
+        self.store.replace(ROWS, rows.hint("rebalance", "bucket"), partition_by=["bucket"])
+
+    def compact_if_wasteful(self) -> None:
+        """Compact once reloads have left more dead rows than live ones, so that it costs no more than they did."""
+        if len(self.store.live_folders(ROWS)) > 1:
+            sides = self.store.read(FILES), self.directory()
+            stored, live = (files.agg(F.sum("row_count")).first()[0] for files in sides)
+            if (stored or 0) > 2 * (live or 0):
+                self.compact()

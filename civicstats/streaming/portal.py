@@ -36,5 +36,6 @@ def start_portal_ingest(
         loaded = load_responses(tables, responses.where(F.col("redirect_to").isNull()))
         tables.publish_newest(store.append("response_log", loaded, tag=tag).where(F.col("failure").isNull()))
         store.defragment("response_log")
+        tables.compact_if_wasteful()
 
     return start_stream(store, data_dir, "portal_downloads", load, interval, batch_bytes)

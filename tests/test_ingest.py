@@ -8,6 +8,7 @@ from urllib.response import addinfourl
 
 import pytest
 
+from civicstats.operators.descriptions import template_describer
 from civicstats.plain_sql import duckdb_sql
 from civicstats.plans import full_run, ingest, reports
 from civicstats.sources.http import HttpFetcher, Response, http_get
@@ -102,7 +103,7 @@ def test_second_load_outcomes(spark, data_dir, store):
 
     rows = tuples(RawTables(store, ["url"]).rows(), "url", "row_no", "cells")
     again = ingest.portal_ingest_rerun(spark, data_dir, store_dir=store.root)
-    assert {outcome for (outcome,) in tuples(again, "outcome")} <= {"unchanged", "kept", "absent"}
+    assert tuples(again) == sorted(expected)
     assert tuples(RawTables(store, ["url"]).rows(), "url", "row_no", "cells") == rows
 
 
@@ -223,12 +224,56 @@ def test_a_full_run_resumes_after_its_last_finished_stage(spark, sample_dir, sto
     for row in summary:
         file = kept[row["org_code"], row["table_name"]]
         assert (row["row_count"], row["described_columns"]) == (len(file.rows), len(file.header))
-        assert row["preview_report_rows"] == min(10, len(file.rows)) and row["table_comment"]
+        assert row["preview_report_rows"] == min(10, len(file.rows))
+        assert row["table_comment"].startswith(f"{len(file.header)}列、{len(file.rows)}行の表。")
         assert bool(row["tram_report_rows"]) == bool("乗車人数【人】" in file.header and file.rows)
-    assert any(row["population_report_rows"] == 24 and row["translated_comments"] for row in summary)
-
-
-def test_a_full_run_can_describe_from_the_rows(spark, odd_dir):
-    run = full_run.portal_full_run(spark, odd_dir, use_data=True)
-    summary = tuples(run, "described_columns", "row_count", "table_comment")
-    assert summary and all(comment.startswith(f"{columns}列、{rows}行の表。") for columns, rows, comment in summary)
+    assert any(row["population_report_rows"] == 24 for row in summary)
+
+
+def test_a_second_full_run_picks_up_new_downloads_and_may_translate(spark, tmp_path, store):
+    def run(day, contents, **options):
+        folder = write_portal(tmp_path / day, ["X_.csv"], contents)
+        phrase = {"source_text": "Table X, with 2 column(s).", "target_text": "二列の表。"}
+        write_table(tmp_path / day, "translation_memory", [phrase])
+        summary = full_run.portal_full_run(spark, folder, store_dir=store.root, **options)
+        return tuples(summary, "row_count", "table_comment", "translated_comments")
+
+    first = (0, b"place\npark\n")
+    assert run("monday", [first]) == [(1, "1列、1行の表。", 0)]
+    assert run("tuesday", [first, (0, b"a,b\n1,2\n3,4\n")], describer=template_describer) == [(2, "二列の表。", 1)]
+
+
+def test_loaded_tables_are_read_by_name_from_their_own_buckets(spark, sample_dir, store):
+    listed = ((resource, file) for resource, file in listed_files(sample_dir) if file and file.status == "OK")
+    kept = {(resource["org_code"], resource["table_name"]): file for resource, file in listed}
+    named = {name: file for name, file in kept.items() if name[1] in ingest.SAMPLE_TABLES}
+    expected = sorted(
+        (*name, row_no, file.header, cells) for name, file in named.items() for row_no, cells in file.rows.items()
+    )
+    assert tuples(ingest.loaded_table_read(spark, sample_dir, store_dir=store.root)) == expected
+
+    org, table = expected[0][:2]
+    own = ingest.read_loaded_tables(store, [table, "ABSENT"], org)
+    assert tuples(own) == [row for row in expected if row[:2] == (org, table)]
+    for read in (own, RawTables(store, ingest.TABLE_KEY).read(org, table)):
+        assert "bucket" in executed_plan(read).partition("PartitionFilters: [")[2].partition("]")[0]
+
+
+def test_replaced_files_are_dropped_once_they_outweigh_the_live_ones(spark, tmp_path, store):
+    contents = [(0, b"a\n1\n2\n3\n"), (0, b"a\n4\n")]
+    for day in (1, 2):
+        ingest.portal_ingest(spark, write_portal(tmp_path / str(day), ["X_.csv"], contents[:day]), store_dir=store.root)
+    assert tuples(store.read("raw_rows"), "cells") == [(["4"],), (["a"],)]
+
+
+def test_the_dashboard_is_built_from_loaded_files_with_the_art_museum(spark, sample_dir, tmp_path, store):
+    gallery = "入館者総数【人】,年度\n10,2020\n10,2020\n7,2014\n".encode("cp932")
+    zoo = "年度,開園日数【日】,入園者総数【人】\n2020,25,900\n2021,26\n".encode("cp932")
+    # The tram file is deliberately not valid in any encoding.
+    folder = write_portal(tmp_path, ["S403_.csv", "S402_.csv", "S201_.csv"], enumerate([gallery, zoo, b"\x81\x20"]))
+    for table in ("semantic_model", "table_name_map"):
+        write_table(tmp_path, table, read_rows(sample_dir, table))
+    headlines = full_run.portal_dashboard_build(spark, folder, store_dir=store.root)
+    expected = [("A", "2020", "art_museum", 20.0), ("A", "2020", "zoo", 900.0), ("A", "2021", "zoo", None)]
+    assert tuples(headlines) == expected
+    assert tuples(store.read("dash_culture")) == [("A", "2020", None, 900, 20), ("A", "2021", None, None, None)]
