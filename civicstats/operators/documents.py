@@ -47,25 +47,38 @@ def extract_text(
     """Each upload's ``file_name``, ``full_text`` and ``status``, using the extractor for its extension.
 
     The status is ``UNSUPPORTED`` without an extractor, ``ERROR`` if it fails, and otherwise ``OK``. Given
-    ``pdf_readers``, the text of a PDF file is the Markdown of :func:`pdf_markdown`.
+    ``pdf_readers``, the text of a PDF file is the Markdown of :func:`pdf_markdown`, and the status is
+    ``PARTIAL`` while some of its pages are unread.
     """
     extension = F.col("extension")
     files = files.withColumn("extension", file_extension())
     # Spark runs a Python extractor on every row, so each is handed only the contents meant for it.
     texts = [extract(F.when(extension == kind, F.col("content"))) for kind, extract in extractors.items()]
     extracted = files.select(*UPLOAD, "extension", F.coalesce(*texts, F.lit(None).cast("string")).alias("full_text"))
+    extracted = extracted.withColumn("unread_pages", F.lit(0))
     if pdf_readers:
         laid_out = pdf_markdown(files.where(extension == "pdf"), pdf_readers)
-        extracted = extracted.where(extension != "pdf").union(laid_out.select(*UPLOAD, F.lit("pdf"), "markdown"))
+        laid_out = laid_out.select(*UPLOAD, F.lit("pdf"), "markdown", "unread_pages")
+        extracted = extracted.where(extension != "pdf").union(laid_out)
     supported = [*extractors, "pdf"] if pdf_readers else list(extractors)
-    status = F.when(~extension.isin(supported), "UNSUPPORTED").when(F.isnull("full_text"), "ERROR").otherwise("OK")
+    status = (
+        F.when(~extension.isin(supported), "UNSUPPORTED")
+        .when(F.isnull("full_text"), "ERROR")
+        .when(F.col("unread_pages") > 0, "PARTIAL")
+        .otherwise("OK")
+    )
     file_name = F.regexp_replace("file_path", _EXTENSION, "").alias("file_name")
     return extracted.select(*UPLOAD, file_name, status.alias("status"), "full_text")
 
 
-def pdf_markdown(files: DataFrame, readers: Sequence[RunReader]) -> DataFrame:
-    """Each uploaded PDF file as ``markdown``, null if none of the readers finds text in it."""
-    return to_markdown(files.select(*UPLOAD, read_runs(F.col("content"), readers).alias("runs")), UPLOAD)
+def pdf_markdown(files: DataFrame, readers: Sequence[RunReader], by_page: bool = False) -> DataFrame:
+    """Each uploaded PDF file, or each ``page_no`` of it, as ``markdown``; null if no reader finds text there."""
+    read = files.select(*UPLOAD, read_runs(F.col("content"), readers).alias("runs"))
+    if not by_page:
+        return to_markdown(read, UPLOAD)
+    runs = read.select(*UPLOAD, F.posexplode_outer("runs").alias("order", "run"))
+    in_order = F.sort_array(F.collect_list(F.struct("order", "run")))["run"].alias("runs")
+    return to_markdown(runs.groupBy(*UPLOAD, F.col("run.page").alias("page_no")).agg(in_order), [*UPLOAD, "page_no"])
 
 
 def split_naturally(text: Column) -> Column:

@@ -16,9 +16,10 @@ PARAGRAPH_GAP = 1.9
 
 
 def to_markdown(documents: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each document's ``markdown`` and its numbers of pages, headings, paragraphs and tables.
+    """Each document's ``markdown`` and its numbers of pages, unread pages, headings, paragraphs and tables.
 
-    ``documents`` has the ``key`` columns and an array of ``runs``. Without runs, the Markdown is null.
+    ``documents`` has the ``key`` columns and an array of ``runs``. A run without text stands for an unread page.
+    Without any text, the Markdown is null.
     """
     lines = _classified(_lines(documents, key), key)
     reading = Window.partitionBy(*key).orderBy("page", F.desc("y"))
@@ -36,11 +37,12 @@ def to_markdown(documents: DataFrame, key: Sequence[str]) -> DataFrame:
     prose = F.concat_ws("", F.when(opens, F.col("marker")), F.array_join("cells", " "))
     lead = F.when(opens, "\n\n").when(kind == "heading", " ").otherwise("\n")
     placed = F.struct("page", -F.col("y"), F.concat(lead, F.when(kind == "table", row).otherwise(prose)).alias("text"))
-    has_text = F.col("page").isNotNull()
+    has_text = F.col("has_text")
     text = F.array_join(F.sort_array(F.collect_list(F.when(has_text, placed)))["text"], "")
     blocks = {f"{name}s": has_text & opens & (kind == name) for name in ("heading", "paragraph", "table")}
     return lines.groupBy(*key).agg(
         F.coalesce(F.max("page"), F.lit(0)).alias("pages"),
+        F.count_if(F.col("page").isNotNull() & ~has_text).alias("unread_pages"),
         *(F.count_if(starts).alias(name) for name, starts in blocks.items()),
         F.nullif(F.substr(text, F.lit(3)), F.lit("")).alias("markdown"),
     )
@@ -60,6 +62,7 @@ def _lines(documents: DataFrame, key: Sequence[str]) -> DataFrame:
     lines = runs.groupBy(*key, F.col("run.page").alias("page"), F.round("run.y").alias("y")).agg(
         F.sort_array(F.collect_list(F.struct("run.x", "order", "run.size", "run.text"))).alias("runs"),
         F.max("run.size").alias("size"),
+        (F.count("run.text") > 0).alias("has_text"),
     )
     return lines.withColumn("cells", F.split(F.array_join(F.transform("runs", spaced), ""), " *\t *")).drop("runs")
 

@@ -5,14 +5,15 @@ A file is an organisation's path at its latest upload. An earlier upload never s
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicstats.functions.planning import computed_once
-from civicstats.functions.scoring import cosine_scorer
+from civicstats.functions.scoring import bigram_scorer, cosine_scorer
 from civicstats.functions.splitting import CHUNK_OVERLAP, CHUNK_SIZE, fixed_windows, natural_pieces
+from civicstats.functions.text import squeeze
 from civicstats.functions.vectors import embedding_problem
 from civicstats.operators.documents import (
     FILE_KEY,
@@ -56,8 +57,8 @@ CREATE_PARSED_DOCUMENTS = """
         file_path STRING COMMENT 'The path under which it was uploaded',
         upload_id BIGINT COMMENT 'The upload that the text comes from',
         file_name STRING COMMENT 'The path without its extension',
-        status STRING COMMENT 'OK, ERROR or UNSUPPORTED',
-        full_text STRING COMMENT 'The whole extracted text; null unless the status is OK',
+        status STRING COMMENT 'OK, PARTIAL, ERROR or UNSUPPORTED',
+        full_text STRING COMMENT 'The whole extracted text; null unless the status is OK or PARTIAL',
         parsed_at TIMESTAMP_NTZ DEFAULT localtimestamp() COMMENT 'When the text was extracted'
     )
     USING parquet
@@ -99,10 +100,24 @@ def document_search_build(
 def document_search(
     spark: SparkSession, data_dir: str, *, embedder: Embedder | None = None, store_dir: str | None = None
 ) -> DataFrame:
-    """Index the uploaded documents, PDF files included, and find the passages nearest to each question's text."""
-    store, embedder = Store(spark, store_dir), embedder or bigram_embedder()
-    document_search_build(spark, data_dir, pdf_readers=[text_layer], embedder=embedder, store_dir=store.root)
-    return search_documents(store.read("document_index"), read_table(spark, data_dir, "user_questions"), embedder)
+    """Index the uploaded documents, PDF files included, and find the passages nearest to each question's text.
+
+    Nearness is the cosine of the texts' bigram counts or, given an ``embedder``, of their vectors. Only uploads
+    that the store's ``passage_index`` lacks are chunked and embedded, so a store must keep to one embedder.
+    """
+    store = Store(spark, store_dir)
+    new = parsed = parsed_documents(store, _current_files(spark, data_dir), TEXT_EXTRACTORS, [text_layer])
+    if is_refresh := store.has("passage_index"):
+        new = parsed.join(store.read("passage_index").select("upload_id").distinct(), "upload_id", "left_anti")
+    chunks = chunk_table(new).hint("rebalance")
+    store.append("passage_index", chunks.withColumn("embedding", embedder(F.col("chunk_text"))) if embedder else chunks)
+
+    def of_current_files(rows: DataFrame) -> DataFrame:
+        return lookup(rows, parsed.select("upload_id"), "upload_id", "left_semi") if is_refresh else rows
+
+    store.defragment("passage_index", of_current_files)
+    questions = read_table(spark, data_dir, "user_questions")
+    return search_documents(of_current_files(store.read("passage_index")), questions, embedder)
 
 
 def staged_file_listing(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
@@ -130,16 +145,23 @@ def document_text_extract(
 
 
 def pdf_layout_extract(
-    spark: SparkSession, data_dir: str, *, reader: RunReader = text_layer, ocr: RunReader | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    reader: RunReader = text_layer,
+    ocr: RunReader | None = None,
+    by_page: bool = False,
 ) -> DataFrame:
     """The text of each current PDF file as Markdown that keeps its headings, paragraphs and tables.
 
-    Files in which the ``reader`` finds no text, such as scans, go to ``ocr`` if the caller has supplied a
-    character recogniser. Those that still give none have the status ``NO_TEXT``.
+    Pages that the ``reader`` cannot read, such as scans, go to ``ocr`` if the caller has supplied a character
+    recogniser. Those that remain are counted as ``unread_pages``; the file is then ``PARTIAL``, or ``NO_TEXT`` if
+    no page was read. With ``by_page`` there is one row, with a status of its own, for each ``page_no``.
     """
     uploads = read_table(spark, data_dir, "staged_documents").where(file_extension() == "pdf")
-    laid_out = pdf_markdown(latest_by_id(uploads, FILE_KEY, "upload_id"), [reader, ocr] if ocr else [reader])
-    return laid_out.withColumn("status", F.when(F.col("markdown").isNull(), "NO_TEXT").otherwise("OK"))
+    laid_out = pdf_markdown(latest_by_id(uploads, FILE_KEY, "upload_id"), [reader, ocr] if ocr else [reader], by_page)
+    status = F.when(F.col("markdown").isNull(), "NO_TEXT").when(F.col("unread_pages") > 0, "PARTIAL").otherwise("OK")
+    return laid_out.withColumn("status", status)
 
 
 def document_rechunk(
@@ -162,7 +184,7 @@ def parsed_documents(
 ) -> DataFrame:
     """Append the text of new files to the catalog table ``parsed_documents``; return each path's current row.
 
-    A file that gave no text before is tried again, since the extractors may have changed.
+    A file that was not read whole before is tried again, since the extractors may have changed.
     """
     spark, name = store.spark, f"{store_database(store)}.parsed_documents"
     store.make_folder("parsed_documents")
@@ -180,21 +202,25 @@ def parsed_documents(
     return parsed if is_first_run else latest_per_key(parsed, FILE_KEY, "upload_id", "parsed_at")
 
 
-def search_documents(index: DataFrame, questions: DataFrame, embedder: Embedder) -> DataFrame:
+def search_documents(index: DataFrame, questions: DataFrame, embedder: Embedder | None = None) -> DataFrame:
     """Each ``question``'s ``max_results`` nearest chunks in its organisation's part of a document index.
 
-    The embedder must be the one that built the index.
+    An embedder must be the one that built the index. Without one, chunks are ranked by their wording.
     """
-    hit = ["upload_id", "chunk_index"]
-    asked = wanting_results(questions).withColumn("features", computed_once(embedder(F.col("question"))))
-    offered = index.withColumnRenamed("embedding", "features")
-    is_usable = embedding_problem("features", size=None).isNull()
+    hit, asked = ["upload_id", "chunk_index"], wanting_results(questions.where(F.col("question").isNotNull()))
+    if embedder is None:
+        asked = asked.withColumn("features", squeeze("question"))
+        offered = index.withColumn("features", squeeze("chunk_text"))
+    else:
+        is_usable = embedding_problem("features", size=None).isNull()
+        asked = asked.withColumn("features", computed_once(embedder(F.col("question")))).where(is_usable)
+        offered = index.withColumnRenamed("embedding", "features").where(is_usable)
     hits = best_matches(
-        asked.where(is_usable).select("org_code", "question_id", "max_results", "features"),
-        offered.where(is_usable).select("org_code", *hit, "features"),
+        asked.select("org_code", "question_id", "max_results", "features"),
+        offered.select("org_code", *hit, "features"),
         tile_grid(questions.select("org_code"), index.select("org_code")),
         hit,
-        cosine_scorer,
+        cosine_scorer if embedder else bigram_scorer,
     )
     shown = ["file_path", "chunk_id", "chunk_text"]
     passages = lookup(hits, never_broadcast(index.select(*hit, *shown)), hit, "inner", costly=True)

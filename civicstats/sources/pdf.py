@@ -1,8 +1,8 @@
 """Positioned text from simple PDF files.
 
-A *run reader* is a function from a file's bytes to its runs of text. The one here reads plain or deflated
-pages set in single-byte fonts, and ignores transformations of the page. It gives nothing for scans,
-encrypted files and composite fonts; for those, pass a reader built on a PDF or OCR library.
+A *run reader* is a function from a file's bytes to its runs of text, with :func:`unread_page` for each page that it
+cannot read. The one here reads plain or deflated pages set in single-byte fonts. Scans, composite fonts and
+transformed pages it reports as unread; for those, pass a reader built on a PDF or OCR library.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ class Run(NamedTuple):
     x: float
     y: float
     size: float
-    text: str
+    text: str | None
 
 
 RunReader = Callable[[bytes], Iterable[Run]]
@@ -41,19 +41,32 @@ _TOKEN = re.compile(
 )
 # Within a TJ array, a shift of this many thousandths of the font size is taken for a space.
 _WORD_SHIFT = -200
+_NO_TRANSFORM = [1, 0, 0, 1, 0, 0]
+# How the two-byte codes of a composite font are shown: in hexadecimal, or with zero bytes.
+_WIDE_CODES = re.compile(rb"<[0-9A-Fa-f]{4,}>|\\000|\x00")
+
+
+def unread_page(page: int) -> Run:
+    """What a reader gives for a page that it knows of but cannot read."""
+    return Run(page, 0.0, 0.0, 0.0, None)
 
 
 def read_runs(content: Column, readers: Sequence[RunReader]) -> Column:
-    """The runs of each file from the first reader that finds any. A reader that raises counts as finding none."""
+    """The runs of each page from the first reader that can read it. A reader that raises counts as reading none."""
 
     def first_reading(data: bytes) -> list[Run]:
+        found, known, done = [], set(), set()
         for reader in readers:
             try:
-                if runs := [Run(*run) for run in reader(data)]:
-                    return runs
+                runs = [Run(*run) for run in reader(data)]
             except Exception:
                 logging.getLogger("civicstats").warning("%r failed on a file", reader, exc_info=True)
-        return []
+                continue
+            found += [run for run in runs if run.text is not None and run.page not in done]
+            known, done = known | {run.page for run in runs}, {run.page for run in found}
+            if done and done == known:
+                break
+        return found + [unread_page(page) for page in sorted(known - done)]
 
     @F.arrow_udf(from_arrow_type(pa.list_(_RUN)))
     def read(contents: pa.Array) -> pa.Array:
@@ -63,13 +76,15 @@ def read_runs(content: Column, readers: Sequence[RunReader]) -> Column:
 
 
 def text_layer(content: bytes) -> Iterator[Run]:
-    """The built-in run reader. Pages are counted in the order in which the file stores their text."""
+    """The built-in run reader. Pages are counted in the order in which the file stores their text or pictures."""
     streams = [_inflated(stream) for stream in _STREAM.findall(content)]
-    if any(b"/Encrypt" in part or b"/Type0" in part for part in (content, *streams)):
+    if b"/Encrypt" in content:
         return
-    pages = (stream for stream in streams if re.search(rb"\bBT\b", stream) and re.search(rb"\sTf\b", stream))
+    has_composite_font = any(b"/Type0" in part for part in (content, *streams))
+    pages = (stream for stream in streams if re.search(rb"\sTf\b|/\w+\s+Do\b", stream))
     for page, stream in enumerate(pages, 1):
-        yield from _page_runs(page, stream)
+        runs = [] if has_composite_font and _WIDE_CODES.search(stream) else list(_page_runs(page, stream))
+        yield from runs if runs and unread_page(page) not in runs else [unread_page(page)]
 
 
 def _inflated(stream: bytes) -> bytes:
@@ -93,7 +108,9 @@ def _page_runs(page: int, stream: bytes) -> Iterator[Run]:
             numbers.append(float(token["number"]))
             shown += b" " if shown and numbers[-1] < _WORD_SHIFT else b""
         elif operator := token["operator"]:
-            if operator == b"BT":
+            if operator == b"cm" and numbers != _NO_TRANSFORM:
+                yield unread_page(page)
+            elif operator == b"BT":
                 x, y, scale = 0.0, 0.0, 1.0
             elif operator == b"Tf":
                 size = numbers[-1]

@@ -1,4 +1,7 @@
+from typing import get_type_hints
+
 import pytest
+from pyspark.sql import DataFrame
 
 from civicstats import cli
 from civicstats.plans.dashboard import dash_waste
@@ -22,3 +25,7 @@ def test_the_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
     assert set(cli.jobs()) <= set(capsys.readouterr().out.split())
+
+
+def test_the_annotations_of_every_job_can_be_resolved():
+    assert all(get_type_hints(job)["return"] is DataFrame for job in cli.jobs().values())

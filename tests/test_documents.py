@@ -1,5 +1,6 @@
+import math
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
@@ -11,14 +12,14 @@ from pyspark.sql import functions as F
 
 from civicstats.functions.guarded import guarded_text_udf
 from civicstats.functions.splitting import fixed_windows, piece_bounds
-from civicstats.operators.documents import TEXT_EXTRACTORS, UPLOAD, chunk_table
-from civicstats.operators.embedding import bigram_embedder
+from civicstats.operators.documents import TEXT_EXTRACTORS, UPLOAD, chunk_table, extract_text
 from civicstats.plain_sql import duckdb_sql
 from civicstats.plans import documents
+from civicstats.sources.pdf import text_layer
 from civicstats.sources.spark_catalog import store_database
 from civicstats.sources.stage import land_files, list_staged
 from civicstats.sources.tables import read_table
-from tests.brute_force import check_pieces
+from tests.brute_force import SPACES, check_pieces
 from tests.support import assert_same_rows, read_rows, rows_of, run_sql, tuples, write_table
 
 FRAGMENTS = ["x", "語", "😀", " ", "\n", "\r\n", "\n\n", "\n# ", "#", "。", ". ", "\t", "\N{IDEOGRAPHIC SPACE}"]
@@ -129,18 +130,40 @@ def test_a_rebuild_extracts_only_what_it_has_no_text_for(spark, tmp_path, store)
     assert tuples(store.read("document_index"), "embedding") == [([35.0],), ([40.0],), ([40.0],)]
 
 
-def test_searching_the_built_index_finds_the_nearest_chunks(spark, data_dir, store):
+def bigram_counts(text):
+    letters = [letter for letter in (text or "").lower() if letter not in SPACES]
+    counts = Counter(zip(letters, letters[1:]))
+    return counts, math.hypot(*counts.values())
+
+
+def test_the_search_ranks_passages_by_their_wording(spark, data_dir, store):
     found = tuples(documents.document_search(spark, data_dir, store_dir=store.root), "question_id", "hit_rank", "score")
-    index = defaultdict(list)
-    for org, vector in tuples(store.read("document_index"), "org_code", "embedding"):
-        index[org] += [vector] if any(vector) else []
+    index, expected = defaultdict(list), []
+    for org, text in tuples(store.read("passage_index"), "org_code", "chunk_text"):
+        index[org].append(bigram_counts(text))
     questions = read_table(spark, data_dir, "user_questions").dropDuplicates(["question_id"]).fillna(5, ["max_results"])
-    questions = questions.withColumn("vector", bigram_embedder()(F.col("question")))
-    expected = []
-    for question_id, org, limit, vector in tuples(questions, "question_id", "org_code", "max_results", "vector"):
-        scores = sorted(np.array(index[org]) @ vector, reverse=True) if index[org] and any(vector) else []
+    for question_id, org, limit, text in tuples(questions, "question_id", "org_code", "max_results", "question"):
+        asked, length = bigram_counts(text)
+        products = ((sum(count * counts[pair] for pair, count in asked.items()), own) for counts, own in index[org])
+        scores = sorted((product / length / own for product, own in products if product), reverse=True)
         expected += [(question_id, rank, score) for rank, score in enumerate(scores, 1) if rank <= limit]
-    assert expected and np.allclose(found, expected, atol=1e-6)
+    assert expected and np.allclose(found, expected, atol=1e-8)
+
+
+def test_a_second_search_embeds_only_new_uploads(spark, tmp_path, store):
+    def search(run):
+        hits = documents.document_search(
+            spark, str(tmp_path), embedder=lambda text: F.array(F.lit(run).cast("float")), store_dir=store.root
+        )
+        return tuples(hits, "chunk_text")
+
+    # The question is made up for the test.
+    write_table(tmp_path, "user_questions", [{"question_id": 1, "question": "anything"}])
+    write_uploads(tmp_path, (1, "kept.md", b"k" * 40), (2, "edited.md", b"e" * 40))
+    assert search(1) == [("e" * 40,), ("k" * 40,)]
+    write_uploads(tmp_path, (3, "edited.md", b"n" * 40), part=1)
+    assert search(2) == [("k" * 40,), ("n" * 40,)]
+    assert tuples(store.read("passage_index"), "upload_id", "embedding") == [(1, [1.0]), (2, [1.0]), (3, [2.0])]
 
 
 def test_a_question_is_answered_from_a_pdf(spark, tmp_path):
@@ -175,12 +198,30 @@ def test_pdf_layout_becomes_markdown(spark, tmp_path):
         "Another paragraph.\n\n| Ward | Visits |\n|---|---|\n| North | 1\\|2 |"
     )
     found = tuples(documents.pdf_layout_extract(spark, folder).drop("org_code", "file_path"))
-    nothing = (0, 0, 0, 0, None, "NO_TEXT")
-    assert found == [(1, 2, 2, 3, 1, markdown, "OK"), (2, *nothing), (3, *nothing)]
+    nothing = (0, 0, 0, 0, 0, None, "NO_TEXT")
+    assert found == [(1, 2, 0, 2, 3, 1, markdown, "OK"), (2, *nothing), (3, *nothing)]
     recognised = documents.pdf_layout_extract(spark, folder, ocr=lambda content: [(1, 0.0, 0.0, 10.0, "seen")])
     assert tuples(recognised, "upload_id", "markdown") == [(1, markdown), (2, "seen"), (3, "seen")]
 
 
+def test_a_mixed_pdf_keeps_its_readable_pages_and_sends_the_others_to_the_recogniser(spark, tmp_path):
+    plain, scan = b"1 0 0 1 0 0 cm BT /F1 9 Tf (5 cm of snow) Tj ET", b"q 600 0 0 800 0 0 cm /Im1 Do Q"
+    composite, moved = b"BT /F2 9 Tf <00450046> Tj ET", b"1 0 0 1 50 700 cm BT /F1 9 Tf (moved) Tj ET"
+    folder = write_uploads(tmp_path, (1, "mixed.pdf", pdf(plain, scan, composite, moved) + b"/Subtype /Type0"))
+    outcome = "pages", "unread_pages", "status", "markdown"
+    assert tuples(documents.pdf_layout_extract(spark, folder), *outcome) == [(4, 3, "PARTIAL", "5 cm of snow")]
+    extracted = extract_text(read_table(spark, folder, "staged_documents"), pdf_readers=[text_layer])
+    assert tuples(extracted, "status", "full_text") == [("PARTIAL", "5 cm of snow")]
+
+    def recogniser(*pages):
+        return lambda content: [(page, 0.0, 0.0, 9.0, f"seen {page}") for page in pages]
+
+    whole = documents.pdf_layout_extract(spark, folder, ocr=recogniser(1, 2, 3, 4))
+    assert tuples(whole, *outcome) == [(4, 0, "OK", "5 cm of snow\n\nseen 2\n\nseen 3\n\nseen 4")]
+    pages = documents.pdf_layout_extract(spark, folder, ocr=recogniser(2), by_page=True)
+    assert tuples(pages, "page_no", "status") == [(1, "OK"), (2, "OK"), (3, "NO_TEXT"), (4, "NO_TEXT")]
+
+
 def test_the_sample_pdfs_lose_no_line(spark, sample_dir):
     contents = {row["upload_id"]: row["content"].decode("latin-1") for row in read_rows(sample_dir, "staged_documents")}
     found = tuples(documents.pdf_layout_extract(spark, sample_dir), "upload_id", "markdown")
