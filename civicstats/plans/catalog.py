@@ -198,14 +198,14 @@ def merge_comments(spark: SparkSession, data_dir: str, *, store_dir: str | None
         return F.coalesce(taken, "old_comment")
 
     proposed = lookup(with_column_key(existing), proposals, COLUMN_KEY)
-    proposed = proposed.withColumnRenamed("column_comment", "old_comment")
-    filled = proposed.withColumn("column_comment", merged(False)).select(*columns.columns, "old_comment", "proposal")
-    return store.replace("column_comments", filled).select(
+    proposed = materialize(proposed.withColumnRenamed("column_comment", "old_comment"), "proposed")
+    store.replace("column_comments", proposed.withColumn("column_comment", merged(False)).select(columns.columns))
+    return proposed.select(
         "table_id",
         "ordinal_position",
         "column_name",
         "old_comment",
-        F.col("column_comment").alias("filled_comment"),
+        merged(False).alias("filled_comment"),
         merged(True).alias("overwritten_comment"),
     )
 

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 import re
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from civicstats.functions.json_text import constant
@@ -15,14 +19,17 @@ from civicstats.functions.text import quoted
 from civicstats.operators import descriptions, profiling
 from civicstats.operators.descriptions import Describer, Translator
 from civicstats.operators.measures import SLOTS
-from civicstats.sources.model import read_model
-from civicstats.sources.spark_catalog import apply_comments, catalog_metadata, store_database
+from civicstats.sources.concurrency import for_each
+from civicstats.sources.model import MAX_ENTRIES, SemanticModel, read_model, text_table
+from civicstats.sources.spark_catalog import SCHEMA_SEPARATOR, apply_comments, catalog_metadata, store_database
 from civicstats.sources.store import Store
 from civicstats.sources.tables import read_table
 
-__all__ = ["catalog_comments_apply"]
+__all__ = ["catalog_comments_apply", "document_database"]
 
 TABLES_PER_JOB = 50
+SERIES_COLUMNS = ("org_code", *SLOTS)
+POSITION = ["table_id", "ordinal_position"]
 
 
 def catalog_comments_apply(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
@@ -30,53 +37,45 @@ def catalog_comments_apply(spark: SparkSession, data_dir: str, *, store_dir: str
 
     Comments that the catalog refuses are listed in ``comment_problems``.
     """
-    store = Store(spark, store_dir)
-    model = read_model(spark, data_dir)
-    field_entries = model.by_series("dimension", "fact")
+    store, model = Store(spark, store_dir), read_model(spark, data_dir)
+    database = store_database(store)
     rows = read_table(spark, data_dir, "stat_rows")
-    database, saved = save_series_tables(store, rows, list(model.by_series("table")))
-
-    comments = []
-    for table, name in saved.items():
-        texts = {None: model.table_description(name)}
-        for entry in field_entries.get(name, []):
-            if entry.slot in ("org_code", *SLOTS):
-                texts.setdefault(entry.slot, entry.description)
-        comments += [(table, column, text) for column, text in texts.items() if text]
-    store.replace("comment_problems", apply_comments(spark, database, comments))
-
-    tables, columns = catalog_metadata(spark, database)
-    own = tables.select("table_id", F.lit(0).alias("ordinal_position"), F.col("table_comment").alias("column_comment"))
-    reported = columns.unionByName(own, allowMissingColumns=True).join(tables, "table_id")
-    return reported.where(F.col("table_name").isin(list(saved))).select(
-        constant(saved, "map<string, string>")[F.col("table_name")].alias("series"),
-        "ordinal_position",
-        "column_name",
-        F.col("column_comment").alias("comment_text"),
-    )
+    saved = save_series_tables(store, database, rows, list(model.by_series("table")))
+    comments = _model_comments(spark, model, database, saved, "table", "dimension", "fact")
+    store.replace("comment_problems", apply_comments(comments))
+    reported = _reported_comments(spark, database, saved)
+    return reported.select("series", "ordinal_position", "column_name", "comment_text")
 
 
-def save_series_tables(store: Store, rows: DataFrame, names: list[str]) -> tuple[str, dict[str, str]]:
-    """Save each named series that has rows as a catalog table; return the database and each table's series.
+def document_database(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
+    """Publish every series in a new database, fill in its blank comments from the rows, and read them all back.
 
-    One write lays out a folder per series, and the tables are then declared over those folders.
+    A series is a table in the schema ``raw``, whose fact columns start with the model's descriptions, and a view
+    in ``reporting``. Each object and table column is returned with whether its comment was ``kept`` or ``filled``,
+    and the ``evidence`` for it: the row count or the commonest cell. The work is done by :func:`document_catalog`.
     """
-    tables = {name: _table_name(name) for name in names}
-    home = constant(tables, "map<string, string>")[F.col("series")].alias("table")
-    rows = rows.where(F.col("series").isin(names)).select("org_code", *SLOTS, home)
-    store.replace("series_rows", rows, partition_by=["table"])
-    spark, database, folders = store.spark, store_database(store), store.partition_folders("series_rows")
-    columns = ", ".join(f"{column} STRING" for column in ("org_code", *SLOTS))
-    for table, folder in folders.items():
-        name = quoted(database, table)
-        if spark.catalog.tableExists(name):
-            spark.sql(f"ALTER TABLE {name} SET LOCATION :path", {"path": folder})
-        else:
-            spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION :path", {"path": folder})
-    return database, {table: name for name, table in tables.items() if table in folders}
+    store, rows = Store(spark, store_dir), read_table(spark, data_dir, "stat_rows")
+    names = [row.series for row in rows.select("series").distinct().take(MAX_ENTRIES + 1)]
+    if len(names) > MAX_ENTRIES:
+        raise ValueError(f"There are more than {MAX_ENTRIES} series, too many to give each a table.")
+    version = f"_{store.next_number('series_rows')}"
+    database = store_database(store, version)
+    raw, reporting = (store_database(store, version + SCHEMA_SEPARATOR + schema) for schema in ("raw", "reporting"))
+    saved = save_series_tables(store, raw, rows, names)
+    view = "CREATE VIEW {} AS SELECT * FROM {}"
+    for_each(spark, saved, lambda table: spark.sql(view.format(quoted(reporting, table), quoted(raw, table))))
+    apply_comments(_model_comments(spark, read_model(spark, data_dir), raw, saved, "fact"))
+
+    document_catalog(spark, database, use_data=True, store_dir=store.root)
+    action = F.when(F.col("updated"), "filled").otherwise("kept").alias("action")
+    reported = _reported_comments(spark, database, saved).withColumnRenamed("table_schema", "schema_name")
+    reported = reported.join(store.read("comments").select(*POSITION, action), POSITION)
+    return reported.join(store.read("evidence"), POSITION, "left").select(
+        "schema_name", "series", "ordinal_position", "column_name", "action", "evidence", "comment_text"
+    )
 
 
-def document_database(
+def document_catalog(
     spark: SparkSession,
     database: str,
     *,
@@ -86,43 +85,130 @@ def document_database(
     translator: Translator = descriptions.no_translator,
     store_dir: str | None = None,
 ) -> DataFrame:
-    """Describe the tables and views of a database in the Spark catalog, and set the comments on them.
+    """Describe the tables and views in all schemas of a database of the Spark catalog, and set the comments.
 
-    Without a describer, the descriptions are drafted from names, or with ``use_data`` from the rows.
-    Returns one outcome per object, with the number of comments that the catalog ``refused``.
+    Only objects with a blank comment are described, unless ``overwrite`` is set. Without a describer, descriptions
+    are drafted from names, or with ``use_data`` from the rows, of which the store then keeps the ``evidence``.
+    An object that cannot be read or commented has the status ``error`` and stops no other; a column that was
+    invented or refused counts among its ``warnings``. Returns one outcome per object, and writes their totals as
+    the JSON ``documentation_totals``.
     """
     store = Store(spark, store_dir)
-    describer = describer or (partial(_describe_rows, database) if use_data else descriptions.template_describer)
+    describer = describer or (partial(_describe_rows, store) if use_data else descriptions.template_describer)
     tables, columns = catalog_metadata(spark, database)
-    outcomes = descriptions.describe_objects(store, tables, columns, describer, translator, overwrite)
-    changes = store.read("comments").where("updated").join(tables, "table_id")
-    problems = apply_comments(spark, database, changes.select("table_name", "column_name", "comment").toLocalIterator())
-    refused = store.replace("comment_problems", problems).groupBy("table_name").agg(F.count("*").alias("refused"))
-    return (
-        outcomes.join(refused, "table_name", "left")
-        .fillna(0, ["refused"])
-        .select("table_name", "status", "tbl_updated", "cols_updated", "warnings", "refused", "table_comment")
+    described = descriptions.describe_objects(store, tables.drop("failure"), columns, describer, translator, overwrite)
+    problems = apply_comments(store.read("comments").where("updated").join(tables, "table_id"))
+    refused = store.replace("comment_problems", problems).groupBy("full_name")
+    refused = refused.agg(F.count_if(F.isnull("column_name")).alias("own"), F.count("column_name").alias("columns"))
+
+    own, columns = F.zeroifnull("own"), F.zeroifnull("columns")
+    counts = described.select("table_id", "status", "tbl_updated", "cols_updated", "warnings")
+    outcomes = tables.join(counts, "table_id", "left").join(refused, "full_name", "left")
+    outcomes = outcomes.select(
+        "table_schema",
+        "table_name",
+        F.when(F.isnull("status") | (own > 0), "error").otherwise(F.col("status")).alias("status"),
+        (F.zeroifnull("tbl_updated") - own).alias("tbl_updated"),
+        (F.zeroifnull("cols_updated") - columns).alias("cols_updated"),
+        (F.zeroifnull("warnings") + columns).alias("warnings"),
     )
+    outcomes = store.replace("documentation_outcomes", outcomes)
+    totals = outcomes.agg(
+        F.count("*").alias("total"),
+        F.count_if(F.col("status") != "skipped").alias("processed"),
+        F.count_if(F.col("status") == "skipped").alias("skipped"),
+        F.count_if(F.col("status") == "error").alias("errors"),
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in ("tbl_updated", "cols_updated", "warnings")),
+    )
+    store.replace("documentation_totals", totals, file_format="json")
+    return outcomes
 
 
-def _describe_rows(database: str, objects: DataFrame, columns: DataFrame) -> DataFrame:
-    """A describer that profiles the rows of catalog tables, many tables to a job."""
-    spark, scratch = objects.sparkSession, Store(objects.sparkSession)
+def save_series_tables(store: Store, namespace: str, rows: DataFrame, names: list[str]) -> dict[str, str]:
+    """Save each named series that has rows as a catalog table, and return each table's series.
 
-    def as_cells(table_id: int, name: str) -> DataFrame:
-        rows = spark.table(quoted(database, name))
-        cells = F.array(*(F.col(quoted(column)).cast("string") for column in rows.columns))
-        return rows.select(F.lit(table_id).cast("long"), F.lit(rows.columns), F.lit(1), cells)
+    One write lays out a folder per series, and the tables are then declared over those folders.
+    """
+    tables = {name: _table_name(name) for name in names}
+    home = constant(tables, "map<string, string>")[F.col("series")].alias("table")
+    rows = rows.where(F.col("series").isin(names)).select(*SERIES_COLUMNS, home)
+    store.replace("series_rows", rows, partition_by=["table"])
+    spark, folders = store.spark, store.partition_folders("series_rows")
+    columns = ", ".join(f"{column} STRING" for column in SERIES_COLUMNS)
 
-    def count(rows: DataFrame) -> None:
-        scratch.append("cells", profiling.count_cells(rows.toDF("table_id", "header", "row_no", "cells"), ["table_id"]))
+    def declare(table: str) -> None:
+        name = quoted(namespace, table)
+        if spark.catalog.tableExists(name):
+            spark.sql(f"ALTER TABLE {name} SET LOCATION :path", {"path": folders[table]})
+        else:
+            spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION :path", {"path": folders[table]})
 
-    header = F.sort_array(F.collect_list(F.struct("ordinal_position", "column_name")))["column_name"]
-    count(columns.groupBy("table_id").agg(header, F.lit(0), header))
-    tables = objects.select("table_id", "table_name").toLocalIterator()
-    while batch := [as_cells(*table) for table in islice(tables, TABLES_PER_JOB)]:
-        count(reduce(DataFrame.union, batch))
-    return descriptions.replies_from_rows(objects, profiling.describe_from_counts(scratch.read("cells"), ["table_id"]))
+    for_each(spark, folders, declare)
+    return {table: name for name, table in tables.items() if table in folders}
+
+
+def _model_comments(
+    spark: SparkSession, model: SemanticModel, namespace: str, saved: Mapping[str, str], *kinds: str
+) -> DataFrame:
+    """The descriptions of the model's entries of some kinds, as comments for the saved tables. The first name wins."""
+    entries, comments = model.by_series(*kinds), []
+    for table, name in saved.items():
+        texts = {}
+        for entry in entries.get(name, []):
+            if entry.entry_kind == "table" or entry.slot in SERIES_COLUMNS:
+                texts.setdefault(None if entry.entry_kind == "table" else entry.slot, entry.description)
+        full_name = quoted(namespace, table)
+        comments += [
+            {"full_name": full_name, "column_name": column, "comment": text} for column, text in texts.items() if text
+        ]
+    return text_table(spark, comments, "full_name", "column_name", "comment")
+
+
+def _reported_comments(spark: SparkSession, database: str, saved: Mapping[str, str]) -> DataFrame:
+    """The ``comment_text`` that the catalog has for each saved series, at ``ordinal_position`` 0, and its columns."""
+    tables, columns = catalog_metadata(spark, database)
+    own = tables.select("table_id", F.lit(0).alias("ordinal_position"), F.col("table_comment").alias("column_comment"))
+    reported = columns.unionByName(own, allowMissingColumns=True).join(tables, "table_id")
+    series = constant(dict(saved), "map<string, string>")[F.col("table_name")]
+    return reported.withColumns({"series": series, "comment_text": F.col("column_comment")}).dropna(subset="series")
+
+
+def _describe_rows(store: Store, objects: DataFrame, columns: DataFrame) -> DataFrame:
+    """A describer that profiles the rows of catalog objects, many to a job. One that cannot be read gets no reply."""
+    spark, scratch = store.spark, Store(store.spark)
+    no_cells = spark.createDataFrame([], "table_id bigint, header array<string>, row_no int, cells array<string>")
+
+    def as_cells(own: Row) -> DataFrame:
+        rows = spark.table(own.full_name)
+        table_id, header = F.lit(own.table_id).cast("long"), constant(rows.columns, "array<string>")
+        cells = F.expr(f"array({', '.join(f'string({quoted(column)})' for column in rows.columns)})")
+        first = spark.range(1, numPartitions=1).select(table_id, header, F.lit(0), header)
+        return first.union(rows.select(table_id, header, F.lit(1), cells))
+
+    def count(batch: Sequence[Row]) -> None:
+        try:
+            rows = reduce(DataFrame.union, map(as_cells, batch), no_cells)
+            scratch.append("cells", profiling.count_cells(rows, ["table_id"]))
+        except (PySparkException, Py4JJavaError):
+            if len(batch) > 1:
+                count(batch[: len(batch) // 2])
+                count(batch[len(batch) // 2 :])
+            else:
+                logging.getLogger("civicstats").warning("Could not read %s", batch, exc_info=True)
+
+    pending = objects.select("table_id", "full_name").toLocalIterator()
+    while batch := list(islice(pending, TABLES_PER_JOB)):
+        count(batch)
+    counts = scratch.read("cells") if scratch.has("cells") else profiling.count_cells(no_cells, ["table_id"])
+
+    sizes = counts.where("column_pos = 0").groupBy("table_id").agg(F.lit(0), F.sum("frequency").cast("string"))
+    commonest = profiling.top_values(counts, ["table_id", "column_pos"], 1)
+    commonest = commonest.select("table_id", F.col("column_pos") + 1, "cell")
+    evidence = store.replace("evidence", sizes.union(commonest).toDF(*POSITION, "evidence"))
+    read = objects.join(evidence, "table_id", "left_semi")
+    commentable = columns.select(POSITION).union(objects.select("table_id", F.lit(0)))
+    described = profiling.describe_from_counts(counts, ["table_id"]).join(commentable, POSITION, "left_semi")
+    return descriptions.replies_from_rows(read, described)
 
 
 def _table_name(series: str) -> str:

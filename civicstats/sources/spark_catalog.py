@@ -1,69 +1,156 @@
 """Tables and comments in the Spark catalog.
 
-The catalog takes one statement per table or column, so these functions loop over metadata. They never
-bring table rows out of the cluster.
+The catalog is reached through the session, one object at a time. So objects are streamed in batches of bounded size
+and handled several at once, all comments of a table's columns are set in one call, and what is learned goes
+straight to the shared folder. Table rows never leave the cluster.
+
+A *database* here has *schemas*. It is either a catalog, whose namespaces are its schemas, or the name that some
+namespaces of the current catalog share: ``sales`` has the namespaces ``sales`` and ``sales__<schema>``.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Sequence
+import json
+from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from civicstats.functions.text import quoted
+from civicstats.sources.concurrency import for_each
 from civicstats.sources.store import Store
-from civicstats.sources.tables import SCHEMAS
 
-PROBLEM_SCHEMA = "table_name string, column_name string, level string, message string"
+SCHEMA_SEPARATOR = "__"
+OBJECTS_PER_BATCH = 500
+
+_OBJECT = """
+    table_schema string, table_name string, full_name string, table_type string, table_comment string,
+    columns array<struct<column_name: string, column_comment: string>>, failure string"""
+_PROBLEM = "full_name string, column_name string, level string, message string"
+
 
+def store_database(store: Store, suffix: str = "") -> str:
+    """The name of a namespace whose tables live in the store; it is created if the catalog lacks it."""
+    name = f"civicstats_{hashlib.sha256(store.root.encode()).hexdigest()[:16]}{suffix}"
+    store.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION :path", {"path": f"{store.root}/catalog{suffix}"})
+    return name
 
-def store_database(store: Store) -> str:
-    """The name of the database whose tables live in the store; it is created if the catalog lacks it."""
-    database = "civicstats_" + hashlib.sha256(store.root.encode()).hexdigest()[:16]
-    store.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :path", {"path": f"{store.root}/catalog"})
-    return database
+
+def schemas_of(spark: SparkSession, database: str) -> dict[str, str]:
+    """The quoted namespace of each schema of a database."""
+    if database in (catalog.name for catalog in spark.catalog.listCatalogs()):
+        names = (row.namespace.strip("`") for row in spark.sql(f"SHOW NAMESPACES IN {quoted(database)}").collect())
+        return {name: quoted(database, name) for name in names}
+    prefix = database.lower() + SCHEMA_SEPARATOR
+    names = [namespace.name for namespace in spark.catalog.listDatabases(f"{database}|{prefix}*")]
+    if not names:
+        raise LookupError(f"No database {database!r} in the catalog")
+    return {name.removeprefix(prefix): quoted(name) for name in names}
 
 
 def catalog_metadata(spark: SparkSession, database: str) -> tuple[DataFrame, DataFrame]:
-    """A database's tables and views and their columns, laid out like ``catalog_tables`` and ``catalog_columns``."""
-    tables, columns = [], []
-    for table_id, table in enumerate(spark.catalog.listTables(quoted(database))):
-        if not table.isTemporary:
-            kind = "VIEW" if table.tableType == "VIEW" else "BASE TABLE"
-            tables.append((table_id, table.catalog, database, table.name, kind, table.description))
-            for position, field in enumerate(spark.table(quoted(database, table.name)).schema, 1):
-                columns.append((table_id, position, field.name, field.metadata.get("comment")))
-    return _frame(spark, tables, SCHEMAS["catalog_tables"]), _frame(spark, columns, SCHEMAS["catalog_columns"])
-
-
-def apply_comments(spark: SparkSession, database: str, comments: Iterable[tuple[str, str | None, str]]) -> DataFrame:
-    """Set comments given as table, column (``None`` for the table itself) and text; return the problems.
-
-    A table that cannot be commented is an ``error`` and a column a ``warning``, as the columns of views
-    are. Neither stops the others.
+    """The tables and views of all schemas, and the tables' columns, like ``catalog_tables`` and ``catalog_columns``.
+
+    An object also has its quoted ``full_name``, and the ``failure`` that kept it from being read, if any. The
+    columns of views are left out, since they take no comments.
     """
-    problems = []
-    for table, column, text in comments:
-        name = quoted(database, table)
+
+    def listed() -> Iterator[Row]:
+        for schema, namespace in schemas_of(spark, database).items():
+            for table in spark.sql(f"SHOW TABLES IN {namespace}").where("NOT isTemporary").toLocalIterator():
+                yield Row(schema=schema, name=table.tableName, full_name=f"{namespace}.{quoted(table.tableName)}")
+
+    def examine(found: Row) -> list[tuple]:
         try:
-            if column is not None:
-                statement = f"ALTER TABLE {name} ALTER COLUMN {quoted(column)} COMMENT :text"
-            elif spark.catalog.getTable(name).tableType == "VIEW":
-                statement = f"ALTER VIEW {name} SET TBLPROPERTIES ('comment' = :text)"
-            else:
-                statement = f"COMMENT ON TABLE {name} IS :text"
-            spark.sql(statement, {"text": text})
+            table, fields = spark.catalog.getTable(found.full_name), spark.table(found.full_name).schema
         except PySparkException as error:
-            problems.append((table, column, "error" if column is None else "warning", str(error)))
-    return _frame(spark, problems, PROBLEM_SCHEMA)
+            return [(*found, None, None, [], str(error))]
+        if table.tableType == "VIEW":
+            return [(*found, "VIEW", table.description, [], None)]
+        columns = [(field.name, field.metadata.get("comment")) for field in fields]
+        return [(*found, "BASE TABLE", table.description, columns, None)]
+
+    objects = _for_each_object(spark, listed(), examine, _OBJECT).withColumn("table_id", F.xxhash64("full_name"))
+    columns = objects.select("table_id", F.posexplode("columns"))
+    return objects.drop("columns"), columns.select("table_id", (F.col("pos") + 1).alias("ordinal_position"), "col.*")
+
+
+def apply_comments(comments: DataFrame) -> DataFrame:
+    """Set each ``comment`` on the ``column_name`` of a ``full_name``, or with a null column on the object itself.
+
+    Returns the problems. An object that cannot be commented is an ``error`` and a column a ``warning``. Neither
+    stops the others.
+    """
+    spark = comments.sparkSession
+
+    def apply(table: Row) -> list[tuple]:
+        name, texts = table.full_name, dict(table.comments)
+        problems = []
+        if None in texts and (failure := _failure_of(_comment_object, spark, name, texts.pop(None))):
+            problems.append((name, None, "error", failure))
+        if texts and _failure_of(_comment_columns, spark, name, texts):
+            failures = {column: _failure_of(_comment_columns, spark, name, {column: texts[column]}) for column in texts}
+            problems += [(name, column, "warning", failure) for column, failure in failures.items() if failure]
+        return problems
+
+    tables = comments.groupBy("full_name").agg(F.collect_list(F.struct("column_name", "comment")).alias("comments"))
+    return _for_each_object(spark, tables.toLocalIterator(), apply, _PROBLEM)
+
+
+def _for_each_object(
+    spark: SparkSession, objects: Iterator[Row], handle: Callable[[Row], Sequence[tuple]], ddl: str
+) -> DataFrame:
+    """The rows that ``handle`` gives for each object. Only one batch of objects is held at a time."""
+    results, schema = Store(spark), StructType.fromDDL(ddl)
+    while True:
+        batch = {own.full_name: own for own in islice(objects, OBJECTS_PER_BATCH)}
+        handled = for_each(spark, batch, lambda name: handle(batch[name]))
+        rows = [dict(zip(schema.names, row)) for own in handled.values() for row in own]
+        table = pa.Table.from_pylist(rows, to_arrow_schema(schema))
+        results.append("rows", spark.createDataFrame(table, schema).coalesce(1))
+        if len(batch) < OBJECTS_PER_BATCH:
+            return results.read("rows")
+
+
+def _failure_of(action: Callable[..., None], *arguments: object) -> str | None:
+    try:
+        action(*arguments)
+    except PySparkException as error:
+        return str(error)
+    return None
+
+
+def _comment_object(spark: SparkSession, name: str, text: str) -> None:
+    if spark.catalog.getTable(name).tableType == "VIEW":
+        spark.sql(f"ALTER VIEW {name} SET TBLPROPERTIES ('comment' = :text)", {"text": text})
+    else:
+        spark.sql(f"COMMENT ON TABLE {name} IS :text", {"text": text})
+
+
+def _comment_columns(spark: SparkSession, name: str, texts: dict[str, str]) -> None:
+    changes = ", ".join(f"{quoted(column)} COMMENT :text{number}" for number, column in enumerate(texts))
+    values = {f"text{number}": text for number, text in enumerate(texts.values())}
+    try:
+        spark.sql(f"ALTER TABLE {name} ALTER COLUMN {changes}", values)
+    except PySparkException as error:
+        if len(texts) == 1 or error.getCondition() != "UNSUPPORTED_FEATURE.TABLE_OPERATION":
+            raise
+        _comment_columns_of_session_table(spark, name, texts)
 
 
-def _frame(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:
-    schema = StructType.fromDDL(ddl)
-    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
-    return spark.createDataFrame(table, schema)
+def _comment_columns_of_session_table(spark: SparkSession, name: str, texts: dict[str, str]) -> None:
+    """Spark's own catalog takes one column per statement, but a whole new schema in one call."""
+    state = spark._jsparkSession.sessionState()
+    table = state.sqlParser().parseTableIdentifier(name)
+    stored = state.catalog().getTableRawMetadata(table).dataSchema()
+    schema = StructType.fromJson(json.loads(stored.json()))
+    for column, text in texts.items():
+        schema[column].metadata["comment"] = text
+    state.catalog().alterTableDataSchema(table, spark._jsparkSession.parseDataType(schema.json()))
+    spark.catalog.refreshTable(name)

@@ -8,7 +8,7 @@ from civicstats.plain_sql import duckdb_sql
 from civicstats.plans import catalog, live_catalog
 from civicstats.sources.spark_catalog import apply_comments, store_database
 from tests.brute_force import SPACES
-from tests.support import read_rows, run_sql, tuples, write_table
+from tests.support import read_rows, rows_of, run_sql, tuples, write_table
 
 
 @pytest.fixture
@@ -117,6 +117,7 @@ def test_the_comment_store_ends_with_the_gaps_filled(spark, odd_dir, store):
     merged = catalog.merge_comments(spark, odd_dir, store_dir=store.root)
     key = ("table_id", "ordinal_position")
     assert tuples(store.read("column_comments"), *key, "column_comment") == tuples(merged, *key, "filled_comment")
+    assert store.read("column_comments").columns == [*key, "column_name", "column_comment"]
 
 
 def test_model_comments_are_read_back_from_the_catalog(spark, data_dir, store):
@@ -145,28 +146,69 @@ def test_saving_the_series_again_replaces_their_rows(spark, tmp_path, store):
         assert tuples(spark.table(f"{store_database(store)}.zoo"), "value1") == [(value,)]
 
 
+def comments(spark, database, *rows):
+    named = [(f"{database}.{table}", column, text) for table, column, text in rows]
+    return spark.createDataFrame(named, "full_name string, column_name string, comment string")
+
+
 def test_a_refused_comment_stops_no_other(spark, store):
     database = store_database(store)
     spark.range(1).write.saveAsTable(f"{database}.numbers")
-    comments = [("missing", None, "x"), ("numbers", "missing", "x"), ("numbers", "id", "it's")]
-    problems = apply_comments(spark, database, comments)
-    assert tuples(problems, "table_name", "level") == [("missing", "error"), ("numbers", "warning")]
+    wanted = comments(spark, database, ("missing", None, "x"), ("numbers", "missing", "x"), ("numbers", "id", "it's"))
+    assert tuples(apply_comments(wanted), "column_name", "level") == [(None, "error"), ("missing", "warning")]
     assert spark.catalog.listColumns(f"{database}.numbers")[0].description == "it's"
 
 
-def test_documenting_a_database_of_the_spark_catalog(spark, store):
-    database = store_database(store)
+def test_all_columns_of_a_table_are_commented_at_once(spark, store, monkeypatch):
+    database, names = store_database(store), [f"c{number}" for number in range(40)]
+    spark.sql(f"CREATE TABLE {database}.wide ({' INT, '.join(names)} INT) USING parquet")
+    statements, run = [], spark.sql
+    monkeypatch.setattr(spark, "sql", lambda text, *values: statements.append(text) or run(text, *values))
+    assert tuples(apply_comments(comments(spark, database, *(("wide", name, f"about {name}") for name in names)))) == []
+    assert len(statements) == 1
+    fields = spark.table(f"{database}.wide").schema
+    assert [field.metadata["comment"] for field in fields] == [f"about {name}" for name in names]
+
+
+def test_documenting_all_schemas_of_a_database_in_the_spark_catalog(spark, store):
+    database, views = store_database(store), store_database(store, "__views")
     spark.sql(f"CREATE TABLE {database}.`2024` USING parquet AS SELECT '2020' AS `年度`, id AS `人数【人】` FROM range(3)")
     spark.sql(f"CREATE TABLE {database}.unused (a STRING COMMENT 'kept', b STRING) USING parquet")
-    spark.sql(f"CREATE VIEW {database}.years AS SELECT `年度` FROM {database}.`2024`")
-    outcomes = live_catalog.document_database(spark, database, use_data=True)
-    counts = ("table_name", "tbl_updated", "cols_updated", "refused")
-    assert tuples(outcomes, *counts) == [("2024", 1, 2, 0), ("unused", 1, 1, 0), ("years", 1, 1, 1)]
-    assert spark.catalog.getTable(f"{database}.years").description.startswith("1列、3行の表。")
+    spark.sql(f"CREATE VIEW {views}.years AS SELECT `年度` FROM {database}.`2024`")
+    spark.sql(f"CREATE VIEW {views}.zero AS SELECT raise_error('unreadable') IS NULL AS x FROM {database}.`2024`")
+    outcomes = live_catalog.document_catalog(spark, database, use_data=True, store_dir=store.root)
+    assert tuples(outcomes, "table_name", "status", "tbl_updated", "cols_updated", "warnings") == [
+        ("2024", "ok", 1, 2, 0),
+        ("unused", "ok", 1, 1, 0),
+        ("years", "ok", 1, 0, 0),
+        ("zero", "error", 0, 0, 0),
+    ]
+    assert tuples(store.read("documentation_totals")) == [(4, 4, 0, 1, 3, 3, 0)]
+    assert spark.catalog.getTable(f"{views}.years").description.startswith("1列、3行の表。")
     assert "最小は0、最大は2。" in spark.catalog.listColumns(f"{database}.`2024`")[1].description
     assert spark.catalog.listColumns(f"{database}.unused")[0].description == "kept"
 
-    again = live_catalog.document_database(spark, database)
-    assert dict(tuples(again, "table_name", "status")) == {"2024": "skipped", "unused": "skipped", "years": "ok"}
-    live_catalog.document_database(spark, database, overwrite=True)
+    spark.sql(f"DROP VIEW {views}.zero")
+    assert tuples(live_catalog.document_catalog(spark, database, use_data=True), "status") == [("skipped",)] * 3
+    live_catalog.document_catalog(spark, database, overwrite=True)
     assert spark.catalog.listColumns(f"{database}.unused")[0].description == "Column a holds a value as published."
+
+
+def test_published_series_are_documented_from_their_rows(spark, tmp_path):
+    fact = {"entry_name": "zoo.days", "entry_kind": "fact", "series": "Zoo/1", "slot": "value1", "description": "it's"}
+    blank = {**fact, "entry_name": "zoo.blank", "slot": "value2", "description": " "}
+    write_table(tmp_path, "semantic_model", [fact, blank])
+    footnote = " '\\\"${x}\n" * 20
+    cells = [(footnote, "b", "1"), (footnote, "a", "1"), ("2020", " ", "2")]
+    rows = [{"series": "Zoo/1", "stat_year": year, "member1": member, "value1": value} for year, member, value in cells]
+    found = rows_of(live_catalog.document_database(spark, write_table(tmp_path, "stat_rows", rows)))
+    assert sorted((row["schema_name"], row["ordinal_position"], row["action"], row["evidence"]) for row in found) == [
+        *(("raw", position, "filled", own) for position, own in enumerate(["3", "A", footnote, None, "a", None])),
+        ("raw", 6, "kept", "1"),
+        ("raw", 7, "filled", None),
+        ("raw", 8, "filled", None),
+        ("reporting", 0, "filled", "3"),
+    ]
+    for row in found:
+        parts = ["it's"] if row["action"] == "kept" else [row["column_name"] or "の表", row["evidence"] or ""]
+        assert row["series"] == "Zoo/1" and all(part in row["comment_text"] for part in parts)
