@@ -2,18 +2,19 @@
 
 A text has as many tokens as its pre-tokens have together. The lengths of frequent pre-tokens come from a compact
 hash table that is broadcast. The others are encoded by the worker that meets them, which caches what it encoded.
-No pre-token is ever shuffled.
+No pre-token is ever shuffled: to fill the table, each task hands on one summary of bounded size.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from civicstats.llm.corpus import whole_text
@@ -22,29 +23,37 @@ from civicstats.llm.workers import BoundedCache, batch_udf, per_worker
 
 # A slot is a 64-bit hash and a one-byte length, so the table has 4.5 MiB.
 TABLE_SLOTS = 2**19
-SAMPLE_DOCUMENTS = 10_000
-# Each of these tasks offers its commonest pre-tokens for the table.
-SAMPLE_TASKS, OFFERS_PER_TASK = 8, 2**16
+# A task offers this many of its commonest pre-tokens, and forgets the others whenever it has counted too many.
+OFFERS_PER_TASK, COUNTERS_PER_TASK = 2**16, 2**19
 # A pre-token of this many characters has at most 252 tokens, which fits a byte.
 MAX_TABLE_CHARACTERS = 63
 
+_OFFER = np.dtype([("hash", "<u8"), ("length", "u1"), ("uses", "<i8")])
 
-def count_tokens(docs: DataFrame, tokenizer_file: str, sample_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
+
+class LengthTable(NamedTuple):
+    """The first tier: for each slot, the hash of a pre-token and its number of tokens."""
+
+    hashes: np.ndarray
+    lengths: np.ndarray
+
+
+def count_tokens(docs: DataFrame, tokenizer_file: str, table: LengthTable | None = None) -> DataFrame:
     """Add ``n_tokens``: the length of the text under a byte-level BPE tokenizer, with no special tokens added.
 
-    About ``sample_documents`` documents decide which pre-tokens are in the table. That changes only the speed;
-    every text is counted whole and exactly. Null and empty texts have no tokens, a special token's string counts
-    as one, repeated rows are each counted, and a column named ``n_tokens`` is replaced.
+    Without a ``table``, a first pass takes the :func:`frequent_lengths` of all the documents. Any table for the same
+    tokenizer gives the same exact counts, so one from an earlier corpus saves that pass. Null and empty texts have
+    no tokens, long ones are counted whole, and a special token's string counts as one. Repeated rows are each
+    counted, and a column named ``n_tokens`` is replaced.
     """
-    tokenizer = read_tokenizer(tokenizer_file)
-    encoder = per_worker(docs.sparkSession, _Encoder, tokenizer, splitting_rules(tokenizer))
-    table = docs.sparkSession.sparkContext.broadcast(_frequent_lengths(docs, encoder, sample_documents))
+    encoder = _worker_encoder(docs.sparkSession, tokenizer_file)
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(table or frequent_lengths(docs, tokenizer_file)))
 
     def count(text: str) -> int:
-        (keys, lengths), pieces = table.value, encoder().pre_tokenizer.split(text)
+        (known, lengths), pieces = shared.value, encoder().pre_tokenizer.split(text)
         hashes = _hashes(pieces)
         slots = hashes % TABLE_SLOTS
-        is_known = keys[slots] == hashes
+        is_known = known[slots] == hashes
         misses = map(pieces.__getitem__, np.flatnonzero(~is_known).tolist())
         return int(lengths[slots[is_known]].sum()) + sum(map(encoder().cached.__getitem__, misses))
 
@@ -52,43 +61,56 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, sample_documents: int = S
     return docs.withColumn("n_tokens", counts(whole_text()))
 
 
+def frequent_lengths(docs: DataFrame, tokenizer_file: str) -> LengthTable:
+    """A table of the documents' frequent pre-tokens. Of those that want the same slot, the commonest gets it."""
+    encoder = _worker_encoder(docs.sparkSession, tokenizer_file)
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = Counter()
+        for text in (text.as_py() for batch in batches for text in batch["text"]):
+            counts.update(encoder().pre_tokenizer.split(text))
+            if len(counts) > COUNTERS_PER_TASK:
+                counts = Counter(dict(counts.most_common(OFFERS_PER_TASK)))
+        pieces = [piece for piece, _ in counts.most_common(OFFERS_PER_TASK) if len(piece) <= MAX_TABLE_CHARACTERS]
+        lengths, uses = map(encoder().cached.__getitem__, pieces), map(counts.get, pieces)
+        offers = np.fromiter(zip(_hashes(pieces), lengths, uses), _OFFER)
+        yield pa.record_batch({"offers": [offers.tobytes()]})
+
+    summaries = docs.select(whole_text().alias("text")).mapInArrow(summarise, "offers binary")
+    offers = np.frombuffer(summaries.rdd.keys().treeAggregate(b"", _merged, _merged, depth=3), _OFFER)
+    slots, winners = np.unique(offers["hash"] % TABLE_SLOTS, return_index=True)
+    table = LengthTable(np.zeros(TABLE_SLOTS, np.uint64), np.zeros(TABLE_SLOTS, np.uint8))
+    table.hashes[slots], table.lengths[slots] = offers["hash"][winners], offers["length"][winners]
+    return table
+
+
 class _Encoder:
     """The second tier: a worker's tokenizer, and the lengths that it has worked out."""
 
     def __init__(self, tokenizer: str, rules: dict):
         self.pre_tokenizer = PreTokenizer(rules)
         self.model = Tokenizer.from_str(tokenizer).model
-        self.cached = BoundedCache(self.length)
+        self.cached = BoundedCache(self._length)
 
-    def length(self, piece: str) -> int:
+    def _length(self, piece: str) -> int:
         if piece in self.pre_tokenizer.special:
             return 1
         return len(self.model.tokenize(piece.encode().decode("latin-1").translate(BYTE_CHARACTERS)))
 
 
+def _worker_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[], _Encoder]:
+    tokenizer = read_tokenizer(tokenizer_file)
+    return per_worker(spark, _Encoder, tokenizer, splitting_rules(tokenizer))
+
+
 def _hashes(pieces: Sequence[str]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, pieces)), np.uint64, len(pieces))
 
 
-def _frequent_lengths(
-    docs: DataFrame, encoder: Callable[[], _Encoder], sample_documents: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The first tier: a hash and a length for each slot. Of the pre-tokens that want a slot, the commonest gets it."""
-
-    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = Counter()
-        for text in (text.as_py() for batch in batches for text in batch["text"]):
-            counts.update(encoder().pre_tokenizer.split(text))
-        pieces = [piece for piece, _ in counts.most_common(OFFERS_PER_TASK) if len(piece) <= MAX_TABLE_CHARACTERS]
-        lengths, uses = (np.fromiter(map(value, pieces), np.int64) for value in (encoder().length, counts.get))
-        yield pa.record_batch({"hash": _hashes(pieces).view(np.int64), "length": lengths, "uses": uses})
-
-    share = min(sample_documents / max(docs.count(), 1), 1.0)
-    sample = docs.select(whole_text().alias("text")).sample(share, seed=0).repartition(SAMPLE_TASKS)
-    offers = sample.mapInArrow(offer, "hash long, length long, uses long").toArrow()
-    offers = offers.group_by(["hash", "length"]).aggregate([("uses", "sum")]).sort_by([("uses_sum", "descending")])
-    hashes = offers["hash"].to_numpy().view(np.uint64)
-    slots, winners = np.unique(hashes % TABLE_SLOTS, return_index=True)
-    keys, lengths = np.zeros(TABLE_SLOTS, np.uint64), np.zeros(TABLE_SLOTS, np.uint8)
-    keys[slots], lengths[slots] = hashes[winners], offers["length"].to_numpy()[winners]
-    return keys, lengths
+def _merged(summary: bytes, other: bytes) -> bytes:
+    """The offers of two summaries with their uses added up: the commonest first, and no more than there are slots."""
+    offers = np.frombuffer(summary + other, _OFFER)
+    _, firsts, which = np.unique(offers["hash"], return_index=True, return_inverse=True)
+    merged = offers[firsts]
+    merged["uses"] = np.bincount(which, offers["uses"])
+    return merged[np.argsort(-merged["uses"], kind="stable")[:TABLE_SLOTS]].tobytes()

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from civicstats.llm import bpe, jobs
 from civicstats.llm.pretokens import BYTE_CHARACTERS, PreTokenizer, read_tokenizer, splitting_rules
-from civicstats.llm.token_counts import count_tokens
+from civicstats.llm.token_counts import count_tokens, frequent_lengths
 from civicstats.llm.workers import BoundedCache
 from tests.llm.samples import AWKWARD_TEXTS, documents, odd_rows, round_trip_digests, with_clashing_columns
 from tests.support import executed_plan, read_rows, tuples
@@ -71,9 +71,18 @@ def test_a_full_cache_keeps_its_oldest_entries():
     assert "0" in cache and len(cache) < 100
 
 
-@pytest.mark.parametrize("sample_documents", [0, 1000])
-def test_counts_of_odd_rows_do_not_depend_on_the_table(spark, file, library, sample_documents):
-    counted = count_tokens(with_clashing_columns(documents(spark, ROWS)), file, sample_documents)
+def test_frequent_pre_tokens_are_answered_by_the_table(spark):
+    docs = documents(spark, [(1, " kato kato miren"), (2, " kato")])
+    table = frequent_lengths(docs, jobs.COUNTING_TOKENIZER)
+    assert sum(table.lengths > 0) == 2
+    table.lengths[:] = 100
+    assert tuples(count_tokens(docs, jobs.COUNTING_TOKENIZER, table), "n_tokens") == [(100,), (300,)]
+
+
+@pytest.mark.parametrize("table_is_empty", [False, True])
+def test_counts_of_odd_rows_do_not_depend_on_the_table(spark, file, library, table_is_empty):
+    table = frequent_lengths(documents(spark, []), file) if table_is_empty else None
+    counted = count_tokens(with_clashing_columns(documents(spark, ROWS)), file, table)
     expected = [(doc_id, len(ids_of(library, text))) for doc_id, text in ROWS]
     assert sorted(tuples(counted, "doc_id", "n_tokens"), key=repr) == sorted(expected, key=repr)
 
