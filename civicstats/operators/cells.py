@@ -12,10 +12,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civicstats.functions.scoring import SCORE_DECIMALS, cosine_scorer, in_steps
+from civicstats.functions.scoring import ANGLE_MARGIN, SCORE_DECIMALS, SCORE_SCALE, cosine_scorer, in_steps
 from civicstats.functions.vectors import unit_rows
 from civicstats.operators.nearest import best_matches, tile_grid
 from civicstats.operators.ranking import first_rows
@@ -108,6 +108,55 @@ def approximate_matches(
     return hits.withColumn("score", F.round("score", SCORE_DECIMALS))
 
 
+def pruned_matches(
+    questions: DataFrame, chunks: DataFrame, grid: DataFrame, hit: Sequence[str], centres: np.ndarray
+) -> DataFrame:
+    """What ``best_matches`` gives by cosine, but with the large groups of the ``grid`` tiled by cells.
+
+    A question first searches the cell of its nearest centre. Its last hit there shows how far away a result can be,
+    and it is then sent only to the cells that come that close. The others are skipped before any shuffle.
+    """
+    group = grid.drop("question_blocks", "chunk_blocks").columns
+    anchors = centres / np.linalg.norm(centres, axis=1, keepdims=True)
+
+    def placed(rows: DataFrame) -> DataFrame:
+        """Add ``cell`` and ``distance``. A group that fits one tile stays together, as cell -1."""
+        sized = rows.join(grid, group, "left").withColumn("embedding", F.col("features"))
+        cell = F.when(F.isnull("chunk_blocks"), -1).otherwise(F.col("cell")).alias("cell")
+        located = with_cell(sized, Cells(anchors, anchors, np.ones(len(anchors))))
+        return materialize(located.select(*rows.columns, cell, "distance"), "cells")
+
+    def search(asked: DataFrame) -> DataFrame:
+        tiles = tile_grid(asked.select(*group, "cell"), chunks.select(*group, "cell"))
+        return best_matches(asked, chunks, tiles, hit, cosine_scorer)
+
+    questions, chunks = placed(questions), placed(chunks)
+    near = materialize(search(questions), "hits")
+    last = near.select("question_id", F.col("hit_rank").alias("max_results"), F.col("score").alias("floor"))
+    onward = questions.where(F.col("cell") >= 0).join(last, ["question_id", "max_results"], "left")
+    far = search(onward.withColumn("cell", F.explode(_cells_in_reach(chunks, anchors))))
+    hits = near.union(far).join(questions.select("question_id", "max_results"), "question_id")
+    order = Window.partitionBy("question_id").orderBy(F.floor(F.col("score") * SCORE_SCALE + 0.5).desc(), *hit)
+    return hits.withColumn("hit_rank", F.row_number().over(order)).where("hit_rank <= max_results").select(near.columns)
+
+
+def _cells_in_reach(chunks: DataFrame, anchors: np.ndarray) -> Column:
+    """The cells, other than a question's own, that the triangle inequality allows a score of its ``floor``."""
+    widest = chunks.where(F.col("cell") >= 0).groupBy("cell").agg(F.max("distance").alias("chord")).toArrow()
+    used, radii = widest["cell"].to_numpy(), 2 * np.arcsin(np.minimum(widest["chord"].to_numpy() / 2, 1))
+    shared = chunks.sparkSession.sparkContext.broadcast((used, anchors[used], radii + ANGLE_MARGIN))
+
+    @F.arrow_udf("array<int>")
+    def reach(vectors: pa.Array, floors: pa.Array, homes: pa.Array) -> pa.Array:
+        cell, anchor, radius = shared.value
+        limits, visits = np.arccos(floors.to_numpy().clip(-1, 1)), []
+        for point, limit, home in zip(unit_rows(vectors), limits, homes.to_numpy()):
+            visits.append(cell[(np.arccos((anchor @ point).clip(-1, 1)) - radius <= limit) & (cell != home)])
+        return pa.array(visits, pa.list_(pa.int32()))
+
+    return reach("features", F.coalesce("floor", F.lit(-1.0)), "cell")
+
+
 def _nearest(points: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     """The position of each point's nearest anchor."""
     half_squares = (anchors**2).sum(axis=1) / 2

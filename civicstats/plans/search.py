@@ -2,21 +2,24 @@
 
 ``chunk_changes`` is a change feed. A chunk's state is its row with the highest ``change_id``, and a
 null text means that it was removed. Given a ``store_dir``, the searches read the index that a build, a refresh or
-a stream has stored there, and leave the feed alone.
+a stream has stored there, and leave the feed alone. If the store also has cells, they skip those far from a question.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicstats.functions.planning import computed_once
-from civicstats.functions.scoring import Scorer, bigram_scorer, cosine_scorer
+from civicstats.functions.scoring import bigram_scorer, cosine_scorer
 from civicstats.functions.text import squeeze
 from civicstats.functions.vectors import EMBEDDING_SIZE, as_lists, embedding_problem, norm
-from civicstats.operators.cells import Cells, approximate_matches, fit_cells, with_cell
+from civicstats.operators.cells import Cells, approximate_matches, fit_cells, pruned_matches, with_cell
 from civicstats.operators.embedding import Embedder, bigram_embedder, bigram_frequencies
 from civicstats.operators.joins import broadcast_if_small, lookup, never_broadcast
 from civicstats.operators.nearest import best_matches, tile_grid
@@ -136,7 +139,8 @@ def search_index_serve(
 def search_stored_index(store: Store, questions: DataFrame) -> DataFrame:
     """Each question's nearest chunks within its filters, with their texts. The stored index is only read."""
     chunks = stored_chunks(store)
-    return with_chunk_text(meaning_matches(questions, chunks, "change_id"), chunks)
+    hits = meaning_matches(questions, chunks, "change_id", _stored_centres(store.spark, store.root))
+    return with_chunk_text(hits, chunks)
 
 
 def search_index_cells(spark: SparkSession, data_dir: str, *, k: int = 16, store_dir: str | None = None) -> DataFrame:
@@ -158,7 +162,7 @@ def search_index_cells(spark: SparkSession, data_dir: str, *, k: int = 16, store
 def chunk_search(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """The chunks nearest in meaning to each question, among its own organisation's documents."""
     questions, chunks = _questions_and_chunks(spark, data_dir, store_dir)
-    hits = meaning_matches(questions.drop(*FILTERS), chunks, "change_id")
+    hits = meaning_matches(questions.drop(*FILTERS), chunks, "change_id", _stored_centres(spark, store_dir))
     versions = chunks if store_dir else read_table(spark, data_dir, "chunk_changes")
     return with_chunk_text(hits, versions).select("question_id", "hit_rank", "chunk_id", *SHOWN, "score")
 
@@ -166,7 +170,8 @@ def chunk_search(spark: SparkSession, data_dir: str, *, store_dir: str | None =
 def chunk_search_filtered(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """The nearest chunks among those that meet a question's file and position filters."""
     questions, chunks = _questions_and_chunks(spark, data_dir, store_dir)
-    return meaning_matches(questions.dropna(how="all", subset=FILTERS), chunks, "file_name")
+    questions = questions.dropna(how="all", subset=FILTERS)
+    return meaning_matches(questions, chunks, "file_name", _stored_centres(spark, store_dir))
 
 
 def chunk_search_lexical(
@@ -192,10 +197,7 @@ def chunk_search_approx(
     """
     questions, chunks = _questions_and_chunks(spark, data_dir, store_dir)
     questions = distinct_questions(_searchable(questions))
-    centres = None
-    if store_dir and k is None and (store := Store(spark, store_dir)).has("cell_centres"):
-        stored = store.read("cell_centres").toArrow()["centre"].to_pylist()
-        centres = np.array(stored) if stored else None
+    centres = None if k else _stored_centres(spark, store_dir)
     return approximate_matches(questions, _searchable(chunks), CHUNK_KEY, limit, recall, k, centres)
 
 
@@ -228,18 +230,33 @@ def wanting_results(questions: DataFrame) -> DataFrame:
     return distinct_questions(questions.fillna(DEFAULT_RESULTS, ["max_results"]).where(F.col("max_results") > 0))
 
 
-def meaning_matches(questions: DataFrame, chunks: DataFrame, column: str) -> DataFrame:
+def meaning_matches(
+    questions: DataFrame, chunks: DataFrame, column: str, centres: np.ndarray | None = None
+) -> DataFrame:
     """The ``chunk_id`` and one more ``column`` of each question's ``max_results`` nearest chunks by embedding.
 
     Questions that have the ``FILTERS`` columns are held to them, and their hits have a ``chunk_index`` too.
+    The ``centres`` of cells save work in large organisations and change no result.
     """
-    return _matches(_searchable(questions), _searchable(chunks), column, cosine_scorer)
+    search = partial(best_matches, scorer=cosine_scorer)
+    if centres is not None:
+        search = partial(pruned_matches, centres=centres)
+    return _matches(wanting_results(_searchable(questions)), _searchable(chunks), column, search)
 
 
 def wording_matches(questions: DataFrame, chunks: DataFrame, column: str) -> DataFrame:
-    """Like :func:`meaning_matches`, but by the bigrams that the ``question`` shares with the ``chunk_text``."""
-    asked = questions.where(F.col("question").isNotNull()).withColumn("features", squeeze("question"))
-    return _matches(asked, chunks.withColumn("features", squeeze("chunk_text")), column, bigram_scorer)
+    """Like :func:`meaning_matches`, but by the bigrams that the ``question`` shares with the ``chunk_text``.
+
+    A text that many ask with the same settings is searched for once, and its hits are then handed to them all.
+    """
+    asked = wanting_results(questions.dropna(subset="question")).withColumn("features", squeeze("question"))
+    request = ["org_code", "features", "max_results", *(name for name in FILTERS if name in questions.columns)]
+    asked = asked.withColumn("request", F.sha2(F.to_json(F.struct(request)), 256))
+    requests = asked.select(F.col("request").alias("question_id"), *request).distinct()
+    offered = chunks.withColumn("features", squeeze("chunk_text"))
+    hits = _matches(requests, offered, column, partial(best_matches, scorer=bigram_scorer))
+    hits = hits.withColumnRenamed("question_id", "request")
+    return lookup(asked.select("question_id", "request"), hits, "request", "inner").drop("request")
 
 
 def with_chunk_text(hits: DataFrame, versions: DataFrame) -> DataFrame:
@@ -304,11 +321,19 @@ def _questions_and_chunks(spark: SparkSession, data_dir: str, store_dir: str | N
     return questions, current_chunks(read_table(spark, data_dir, "chunk_changes"))
 
 
+def _stored_centres(spark: SparkSession, store_dir: str | None) -> np.ndarray | None:
+    """The centres that :func:`search_index_cells` has left in a store, if any. It has checked their number."""
+    if not store_dir or not (store := Store(spark, store_dir)).has("cell_centres"):
+        return None
+    centres = [centre for centre in store.read("cell_centres").toArrow()["centre"].to_pylist() if any(centre)]
+    return np.array(centres) if centres else None
+
+
 def _searchable(rows: DataFrame) -> DataFrame:
     return rows.where(embedding_problem().isNull()).withColumn("features", F.col("embedding"))
 
 
-def _matches(questions: DataFrame, chunks: DataFrame, column: str, scorer: Scorer) -> DataFrame:
+def _matches(questions: DataFrame, chunks: DataFrame, column: str, search: Callable[..., DataFrame]) -> DataFrame:
     group, hit, limits = ["org_code"], ["chunk_id", column], ["max_results"]
     if "file_filter" in questions.columns:
         group, hit, limits = [*group, "scope"], [*hit, "chunk_index"], [*limits, "max_chunk_index"]
@@ -317,6 +342,6 @@ def _matches(questions: DataFrame, chunks: DataFrame, column: str, scorer: Score
         scopes = F.explode(F.array(F.concat(F.lit("file:"), "file_name"), F.lit(""))).alias("scope")
         chunks = chunks.select("org_code", scopes, *hit, "features")
         chunks = lookup(chunks, questions.select(group).distinct(), group, "left_semi", costly=True)
-    asked = wanting_results(questions).select(*group, "question_id", *limits, "features")
+    asked = questions.select(*group, "question_id", *limits, "features")
     grid = tile_grid(questions.select(group), chunks.select(group))
-    return best_matches(asked, chunks.select(*group, *hit, "features"), grid, hit, scorer)
+    return search(asked, chunks.select(*group, *hit, "features"), grid, hit)

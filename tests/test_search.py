@@ -37,6 +37,27 @@ def write_vectors(folder, chunks, questions=()):
     return write_table(folder, "chunk_changes", rows)
 
 
+def write_clustered_vectors(folder):
+    """900 chunks and 100 questions on 30 subjects. Returns the folder and the subjects."""
+    random = np.random.default_rng(4)
+    subjects = random.normal(size=(30, 64))
+    sides = (random.choice(subjects, count) + 0.5 * random.normal(size=(count, 64)) for count in (900, 100))
+    return write_vectors(folder, *sides), subjects
+
+
+@pytest.fixture
+def visits(monkeypatch):
+    """For each search by cells, its questions with the cells that they were sent to."""
+    noted, match = [], cell_operators.best_matches
+
+    def noting(asked, *others):
+        noted.append(asked)
+        return match(asked, *others)
+
+    monkeypatch.setattr(cell_operators, "best_matches", noting)
+    return noted
+
+
 @pytest.mark.parametrize("name", ["chunk_search", "chunk_search_filtered", "chunk_search_lexical"])
 def test_cutting_a_group_into_tiles_changes_no_result(spark, odd_dir, monkeypatch, name):
     monkeypatch.setattr(nearest, "MAX_BLOCK_ROWS", 7)
@@ -124,6 +145,25 @@ def test_the_searches_read_a_built_index_in_place_of_the_feed(spark, odd_dir, tm
         assert_same_rows(rows_of(found), run_sql(duckdb_sql(name), odd_dir))
 
 
+def test_tiling_by_stored_cells_changes_no_result(spark, odd_dir, store, monkeypatch):
+    monkeypatch.setattr(nearest, "MAX_BLOCK_ROWS", 20)
+    search.search_index_build(spark, odd_dir, store_dir=store.root)
+    search.search_index_cells(spark, odd_dir, k=4, store_dir=store.root)
+    for name in ("chunk_search", "chunk_search_filtered"):
+        found = getattr(search, name)(spark, odd_dir, store_dir=store.root)
+        assert_same_rows(rows_of(found), run_sql(duckdb_sql(name), odd_dir))
+
+
+def test_distant_cells_are_skipped_before_the_shuffle(spark, tmp_path, monkeypatch, visits):
+    monkeypatch.setattr(nearest, "MAX_BLOCK_ROWS", 100)
+    folder, subjects = write_clustered_vectors(tmp_path)
+    questions, chunks = (read_table(spark, folder, name) for name in ("user_questions", "chunk_changes"))
+    found = search.meaning_matches(questions.drop(*search.FILTERS), chunks, "chunk_text", subjects)
+    expected = run_sql(f"SELECT * EXCLUDE (file_name) FROM ({duckdb_sql('chunk_search')})", folder)
+    assert_same_rows(rows_of(found), expected)
+    assert sum(asked.count() for asked in visits) < 2 * questions.count()
+
+
 def test_text_vectors_are_unit_length_and_reproducible(spark, data_dir, store):
     current = run_sql(duckdb_sql("current_chunks"), data_dir)
     chunks = {(row["org_code"], row["chunk_id"]): row["chunk_text"] for row in current}
@@ -199,8 +239,9 @@ def check_recall(spark, data_dir, k, **options):
 
 
 @pytest.mark.parametrize("k", [None, 40])
-def test_approximate_search_finds_most_neighbours(spark, data_dir, k):
+def test_approximate_search_finds_most_neighbours(spark, data_dir, visits, k):
     check_recall(spark, data_dir, k)
+    assert visits[0].select("cell").distinct().count() > 2
 
 
 @pytest.mark.parametrize(("chunks", "k"), [(3, 2), (2_500, 10)])
@@ -216,16 +257,7 @@ def test_approximate_search_starts_from_stored_cells(spark, sample_dir, store, m
     check_recall(spark, sample_dir, None, store_dir=store.root)
 
 
-def test_a_question_visits_few_of_many_cells_where_chunks_cluster(spark, tmp_path, monkeypatch):
-    random, visits, match = np.random.default_rng(4), [], cell_operators.best_matches
-    subjects = random.normal(size=(30, 64))
-    chunks, questions = (random.choice(subjects, count) + 0.5 * random.normal(size=(count, 64)) for count in (900, 100))
-
-    def noting_visits(asked, *others):
-        visits.append(asked)
-        return match(asked, *others)
-
-    monkeypatch.setattr(cell_operators, "best_matches", noting_visits)
-    check_recall(spark, write_vectors(tmp_path, chunks, questions), None)
+def test_a_question_visits_few_of_many_cells_where_chunks_cluster(spark, tmp_path, visits):
+    check_recall(spark, write_clustered_vectors(tmp_path)[0], None)
     cells = [cell for (cell,) in tuples(visits[0], "cell")]
-    assert len(set(cells)) >= 20 and len(cells) < 8 * len(questions)
+    assert len(set(cells)) >= 20 and len(cells) < 800
