@@ -6,7 +6,7 @@ import argparse
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -15,8 +15,10 @@ from civicstats.session import build_session
 from civicstats.sources.http import HttpFetcher
 from civicstats.sources.pdf import text_layer
 
+Job = Callable[..., DataFrame]
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+
+def jobs() -> dict[str, Job]:
     """Every job by name: the functions that the modules of ``plans`` and ``streaming`` list in ``__all__``."""
     found = {}
     for package in (plans, streaming):
@@ -26,10 +28,11 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and write its result as Parquet or show its first rows."""
-    options = vars(_parser().parse_args(arguments))
-    job, master, output = jobs()[options.pop("job")], options.pop("master"), options.pop("output")
+def main(arguments: Sequence[str] | None = None, available: Mapping[str, Job] | None = None) -> None:
+    """Run one of the ``available`` jobs, by default of all, and write its result as Parquet or show its first rows."""
+    available = available or jobs()
+    options = vars(_parser(available).parse_args(arguments))
+    job, master, output = available[options.pop("job")], options.pop("master"), options.pop("output")
     result = job(build_session(master), **options)
     if output:
         result.write.parquet(output)
@@ -37,10 +40,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(available: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("civicstats", description="Spark jobs for a municipal open-data portal.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in available.items():
         text = inspect.getdoc(job).replace("%", "%%")
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("data_dir", help="the folder of the input tables")

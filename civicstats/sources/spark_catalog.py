@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator, Sequence
 from itertools import islice
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -69,7 +70,7 @@ def catalog_metadata(spark: SparkSession, database: str) -> tuple[DataFrame, Dat
     def examine(found: Row) -> list[tuple]:
         try:
             table, fields = spark.catalog.getTable(found.full_name), spark.table(found.full_name).schema
-        except PySparkException as error:
+        except (PySparkException, Py4JJavaError) as error:
             return [(*found, None, None, [], str(error))]
         if table.tableType == "VIEW":
             return [(*found, "VIEW", table.description, [], None)]
@@ -121,7 +122,7 @@ def _for_each_object(
 def _failure_of(action: Callable[..., None], *arguments: object) -> str | None:
     try:
         action(*arguments)
-    except PySparkException as error:
+    except (PySparkException, Py4JJavaError) as error:
         return str(error)
     return None
 
