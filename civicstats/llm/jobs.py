@@ -24,6 +24,19 @@ from civicstats.llm.token_counts import count_tokens
 from civicstats.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from civicstats.operators.partitioning import spread
 
+__all__ = [
+    "benchmark_contamination",
+    "toxicity_scores",
+    "simhash_groups",
+    "byte_balanced_shards",
+    "nearest_neighbours",
+    "pseudonymized_documents",
+    "license_labels",
+    "token_counts",
+    "secret_findings",
+    "bpe_round_trip",
+]
+
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 ENCODING_TOKENIZER = "word_bpe_49k.json"
 KEY_SETTING = "spark.civicstats.pseudonym.secret"
