@@ -16,7 +16,7 @@ from civicstats.operators.questions import is_asked_year, mentioned_periods, nar
 from civicstats.operators.routing import route, train_router
 from civicstats.operators.semantic import MEMBER_SLOTS, aggregate_cells, fact_cells, unlike_dimensions
 from civicstats.plans.questions import labelled_questions
-from civicstats.plans.search import current_chunks, meaning_matches, with_chunk_text, wording_matches
+from civicstats.plans.search import ChunkSource, current_chunks, meaning_matches, with_chunk_text, wording_matches
 from civicstats.plans.verified import MIN_SIMILARITY, verified_figures
 from civicstats.sources.concurrency import for_each
 from civicstats.sources.model import SemanticModel, read_flagged_model
@@ -200,10 +200,11 @@ def _as_figures(found: DataFrame) -> DataFrame:
 
 def _passages(questions: DataFrame, changes: DataFrame) -> DataFrame:
     """Search by meaning, or by wording if a question has no usable embedding. A blank chunk answers nothing."""
-    chunks, has_vector = current_chunks(changes).where(~is_blank("chunk_text")), embedding_problem().isNull()
-    by_meaning = meaning_matches(questions.where(has_vector), chunks, "change_id")
-    by_wording = wording_matches(questions.where(~has_vector), chunks, "change_id")
-    return with_chunk_text(by_meaning.unionByName(by_wording), changes).select(
+    source = ChunkSource(current_chunks(changes).where(~is_blank("chunk_text")), changes)
+    has_vector = embedding_problem().isNull()
+    by_meaning = meaning_matches(questions.where(has_vector), source, "change_id")
+    by_wording = wording_matches(questions.where(~has_vector), source, "change_id")
+    return with_chunk_text(by_meaning.unionByName(by_wording), source).select(
         "question_id",
         F.lit("passage").alias("kind"),
         F.col("chunk_text").alias("answer"),

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +51,32 @@ DEFAULT_RESULTS = 5
 PREVIEW_LENGTH = 150
 
 
+class ChunkSource(NamedTuple):
+    """What a search reads: the ``current`` chunks, and the ``centres`` of their cells if there are any.
+
+    ``versions`` are the rows as they are stored, old ones included. Sizes and texts are taken from them, since that
+    needs no shuffle.
+    """
+
+    current: DataFrame
+    versions: DataFrame
+    centres: np.ndarray | None = None
+
+    @classmethod
+    def of_feed(cls, changes: DataFrame) -> ChunkSource:
+        """The chunks that a change feed ends with."""
+        return cls(current_chunks(changes), changes)
+
+    @classmethod
+    def of_store(cls, store: Store) -> ChunkSource:
+        """A stored index, with the cells that :func:`search_index_cells` has left beside it."""
+        chunks, centres = stored_chunks(store), []
+        if store.has("cell_centres"):
+            centres = [centre for centre in store.read("cell_centres").toArrow()["centre"].to_pylist() if any(centre)]
+        versions = store.read("chunk_states") if store.has("chunk_states") else chunks
+        return cls(chunks, versions, np.array(centres) if centres else None)
+
+
 def chunk_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each organisation's number of chunks and files, their lengths, and a preview of its first chunk."""
     measured = {"chars": F.length("chunk_text"), "preview": F.substring("chunk_text", 1, PREVIEW_LENGTH)}
@@ -138,9 +165,8 @@ def search_index_serve(
 
 def search_stored_index(store: Store, questions: DataFrame) -> DataFrame:
     """Each question's nearest chunks within its filters, with their texts. The stored index is only read."""
-    chunks = stored_chunks(store)
-    hits = meaning_matches(questions, chunks, "change_id", _stored_centres(store.spark, store.root))
-    return with_chunk_text(hits, chunks)
+    source = ChunkSource.of_store(store)
+    return with_chunk_text(meaning_matches(questions, source, "change_id"), source)
 
 
 def search_index_cells(spark: SparkSession, data_dir: str, *, k: int = 16, store_dir: str | None = None) -> DataFrame:
@@ -161,25 +187,23 @@ def search_index_cells(spark: SparkSession, data_dir: str, *, k: int = 16, store
 
 def chunk_search(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """The chunks nearest in meaning to each question, among its own organisation's documents."""
-    questions, chunks = _questions_and_chunks(spark, data_dir, store_dir)
-    hits = meaning_matches(questions.drop(*FILTERS), chunks, "change_id", _stored_centres(spark, store_dir))
-    versions = chunks if store_dir else read_table(spark, data_dir, "chunk_changes")
-    return with_chunk_text(hits, versions).select("question_id", "hit_rank", "chunk_id", *SHOWN, "score")
+    questions, source = _questions_and_source(spark, data_dir, store_dir)
+    hits = with_chunk_text(meaning_matches(questions.drop(*FILTERS), source, "change_id"), source)
+    return hits.select("question_id", "hit_rank", "chunk_id", *SHOWN, "score")
 
 
 def chunk_search_filtered(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """The nearest chunks among those that meet a question's file and position filters."""
-    questions, chunks = _questions_and_chunks(spark, data_dir, store_dir)
-    questions = questions.dropna(how="all", subset=FILTERS)
-    return meaning_matches(questions, chunks, "file_name", _stored_centres(spark, store_dir))
+    questions, source = _questions_and_source(spark, data_dir, store_dir)
+    return meaning_matches(questions.dropna(how="all", subset=FILTERS), source, "file_name")
 
 
 def chunk_search_lexical(
     spark: SparkSession, data_dir: str, *, limit: int = DEFAULT_RESULTS, store_dir: str | None = None
 ) -> DataFrame:
     """The chunks closest in wording to each question. It needs no model and suits text without spaces."""
-    questions, chunks = _questions_and_chunks(spark, data_dir, store_dir)
-    return wording_matches(questions.drop(*FILTERS).withColumn("max_results", F.lit(limit)), chunks, "file_name")
+    questions, source = _questions_and_source(spark, data_dir, store_dir)
+    return wording_matches(questions.drop(*FILTERS).withColumn("max_results", F.lit(limit)), source, "file_name")
 
 
 def chunk_search_approx(
@@ -195,10 +219,9 @@ def chunk_search_approx(
 
     If the store has the cells of :func:`search_index_cells` and no ``k`` is given, those are used.
     """
-    questions, chunks = _questions_and_chunks(spark, data_dir, store_dir)
-    questions = distinct_questions(_searchable(questions))
-    centres = None if k else _stored_centres(spark, store_dir)
-    return approximate_matches(questions, _searchable(chunks), CHUNK_KEY, limit, recall, k, centres)
+    questions, source = _questions_and_source(spark, data_dir, store_dir)
+    questions, chunks = distinct_questions(_searchable(questions)), _searchable(source.current)
+    return approximate_matches(questions, chunks, CHUNK_KEY, limit, recall, k, None if k else source.centres)
 
 
 def chunk_states(store: Store) -> MergedTable:
@@ -230,21 +253,20 @@ def wanting_results(questions: DataFrame) -> DataFrame:
     return distinct_questions(questions.fillna(DEFAULT_RESULTS, ["max_results"]).where(F.col("max_results") > 0))
 
 
-def meaning_matches(
-    questions: DataFrame, chunks: DataFrame, column: str, centres: np.ndarray | None = None
-) -> DataFrame:
+def meaning_matches(questions: DataFrame, source: ChunkSource, column: str) -> DataFrame:
     """The ``chunk_id`` and one more ``column`` of each question's ``max_results`` nearest chunks by embedding.
 
     Questions that have the ``FILTERS`` columns are held to them, and their hits have a ``chunk_index`` too.
-    The ``centres`` of cells save work in large organisations and change no result.
+    The source's cells save work in large organisations and change no result.
     """
     search = partial(best_matches, scorer=cosine_scorer)
-    if centres is not None:
-        search = partial(pruned_matches, centres=centres)
-    return _matches(wanting_results(_searchable(questions)), _searchable(chunks), column, search)
+    if source.centres is not None:
+        search = partial(pruned_matches, centres=source.centres)
+    source = source._replace(current=_searchable(source.current))
+    return _matches(wanting_results(_searchable(questions)), questions, source, column, search)
 
 
-def wording_matches(questions: DataFrame, chunks: DataFrame, column: str) -> DataFrame:
+def wording_matches(questions: DataFrame, source: ChunkSource, column: str) -> DataFrame:
     """Like :func:`meaning_matches`, but by the bigrams that the ``question`` shares with the ``chunk_text``.
 
     A text that many ask with the same settings is searched for once, and its hits are then handed to them all.
@@ -253,21 +275,21 @@ def wording_matches(questions: DataFrame, chunks: DataFrame, column: str) -> Dat
     request = ["org_code", "features", "max_results", *(name for name in FILTERS if name in questions.columns)]
     asked = asked.withColumn("request", F.sha2(F.to_json(F.struct(request)), 256))
     requests = asked.select(F.col("request").alias("question_id"), *request).distinct()
-    offered = chunks.withColumn("features", squeeze("chunk_text"))
-    hits = _matches(requests, offered, column, partial(best_matches, scorer=bigram_scorer))
+    source = source._replace(current=source.current.withColumn("features", squeeze("chunk_text")))
+    hits = _matches(requests, requests, source, column, partial(best_matches, scorer=bigram_scorer))
     hits = hits.withColumnRenamed("question_id", "request")
     return lookup(asked.select("question_id", "request"), hits, "request", "inner").drop("request")
 
 
-def with_chunk_text(hits: DataFrame, versions: DataFrame) -> DataFrame:
-    """Add the file name and text of each hit's ``change_id``, from the feed or an index.
+def with_chunk_text(hits: DataFrame, source: ChunkSource) -> DataFrame:
+    """Add the file name and text of each hit's ``change_id``.
 
     The texts stay out of the search itself, and only those of versions that were hit are shuffled.
     """
     hits = materialize(hits, "hits")
     found = broadcast_if_small(hits.select("change_id").distinct())
-    texts = versions.select("change_id", *SHOWN).join(found, "change_id", "left_semi").dropDuplicates(["change_id"])
-    return lookup(hits, never_broadcast(texts), "change_id", "inner")
+    texts = source.versions.select("change_id", *SHOWN).join(found, "change_id", "left_semi")
+    return lookup(hits, never_broadcast(texts.dropDuplicates(["change_id"])), "change_id", "inner")
 
 
 def text_index(store: Store) -> DataFrame:
@@ -314,34 +336,32 @@ def _merge_entries(store: Store, entries: DataFrame) -> None:
     _text_index(store).merge(entries.select(*CHUNK_KEY, *ATTRIBUTES, "chunk_text", "embedding", revision), folded=True)
 
 
-def _questions_and_chunks(spark: SparkSession, data_dir: str, store_dir: str | None) -> tuple[DataFrame, DataFrame]:
+def _questions_and_source(spark: SparkSession, data_dir: str, store_dir: str | None) -> tuple[DataFrame, ChunkSource]:
     questions = read_table(spark, data_dir, "user_questions")
     if store_dir:
-        return questions, stored_chunks(Store(spark, store_dir))
-    return questions, current_chunks(read_table(spark, data_dir, "chunk_changes"))
-
-
-def _stored_centres(spark: SparkSession, store_dir: str | None) -> np.ndarray | None:
-    """The centres that :func:`search_index_cells` has left in a store, if any. It has checked their number."""
-    if not store_dir or not (store := Store(spark, store_dir)).has("cell_centres"):
-        return None
-    centres = [centre for centre in store.read("cell_centres").toArrow()["centre"].to_pylist() if any(centre)]
-    return np.array(centres) if centres else None
+        return questions, ChunkSource.of_store(Store(spark, store_dir))
+    return questions, ChunkSource.of_feed(read_table(spark, data_dir, "chunk_changes"))
 
 
 def _searchable(rows: DataFrame) -> DataFrame:
     return rows.where(embedding_problem().isNull()).withColumn("features", F.col("embedding"))
 
 
-def _matches(questions: DataFrame, chunks: DataFrame, column: str, search: Callable[..., DataFrame]) -> DataFrame:
+def _matches(
+    asked: DataFrame, counted: DataFrame, source: ChunkSource, column: str, search: Callable[..., DataFrame]
+) -> DataFrame:
+    """Search for the ``asked`` questions, in tiles that are sized by the cheaper superset ``counted``."""
     group, hit, limits = ["org_code"], ["chunk_id", column], ["max_results"]
-    if "file_filter" in questions.columns:
+    chunks, versions = source.current, source.versions
+    if "file_filter" in asked.columns:
         group, hit, limits = [*group, "scope"], [*hit, "chunk_index"], [*limits, "max_chunk_index"]
         # A question meets only the chunks of its scope: one file or, under the empty scope, its whole organisation.
-        questions = questions.withColumn("scope", F.coalesce(F.concat(F.lit("file:"), "file_filter"), F.lit("")))
-        scopes = F.explode(F.array(F.concat(F.lit("file:"), "file_name"), F.lit(""))).alias("scope")
-        chunks = chunks.select("org_code", scopes, *hit, "features")
-        chunks = lookup(chunks, questions.select(group).distinct(), group, "left_semi", costly=True)
-    asked = questions.select(*group, "question_id", *limits, "features")
-    grid = tile_grid(questions.select(group), chunks.select(group))
+        scope = F.coalesce(F.concat(F.lit("file:"), "file_filter"), F.lit(""))
+        scopes = F.explode(F.array(F.concat(F.lit("file:"), "file_name"), F.lit("")))
+        asked, counted = asked.withColumn("scope", scope), counted.withColumn("scope", scope)
+        chunks, versions = chunks.withColumn("scope", scopes), versions.withColumn("scope", scopes)
+        wanted = counted.select(group).distinct()
+        chunks = lookup(chunks.select(*group, *hit, "features"), wanted, group, "left_semi", costly=True)
+    grid = tile_grid(counted.select(group), versions.select(group))
+    asked = asked.select(*group, "question_id", *limits, "features")
     return search(asked, chunks.select(*group, *hit, "features"), grid, hit)

@@ -158,7 +158,8 @@ def test_distant_cells_are_skipped_before_the_shuffle(spark, tmp_path, monkeypat
     monkeypatch.setattr(nearest, "MAX_BLOCK_ROWS", 100)
     folder, subjects = write_clustered_vectors(tmp_path)
     questions, chunks = (read_table(spark, folder, name) for name in ("user_questions", "chunk_changes"))
-    found = search.meaning_matches(questions.drop(*search.FILTERS), chunks, "chunk_text", subjects)
+    source = search.ChunkSource(chunks, chunks, subjects)
+    found = search.meaning_matches(questions.drop(*search.FILTERS), source, "chunk_text")
     expected = run_sql(f"SELECT * EXCLUDE (file_name) FROM ({duckdb_sql('chunk_search')})", folder)
     assert_same_rows(rows_of(found), expected)
     assert sum(asked.count() for asked in visits) < 2 * questions.count()
