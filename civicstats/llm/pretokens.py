@@ -52,7 +52,9 @@ def splitting_rules(tokenizer: str) -> dict:
         raise ValueError(f"The tokenizer uses features that are not supported: {refused}")
     for step in cleaning:
         if step["type"] == "Replace":
-            step["pattern"] = _translate(_pattern(step), CODE_POINTS)
+            # Replacing a lone space by a space changes nothing, and that is nearly every match.
+            is_squeeze = (_pattern(step), step["content"]) == (r"\s+", " ")
+            step["pattern"] = _translate(r"\s(?:\s+|(?<! ))" if is_squeeze else _pattern(step), CODE_POINTS)
     special = {token["content"]: token["id"] for token in spec["added_tokens"]}
     return {"special": special, "cleaning": cleaning, "patterns": patterns}
 
@@ -94,7 +96,9 @@ def _normalizer(step: dict) -> Callable[[str], str]:
     if step["type"] == "Replace":
         return partial(re.compile(step["pattern"]).sub, step["content"].replace("\\", r"\\"))
     if step["type"] == "Lowercase":
-        return normalizers.Lowercase().normalize_str
+        # Beyond Latin-1, Python may know other letters than the library, and it has a rule for a final sigma.
+        lower = normalizers.Lowercase().normalize_str
+        return lambda text: text.lower() if len(text.encode("latin-1", "ignore")) == len(text) else lower(text)
     compose = normalizers.NFC().normalize_str
     return lambda text: text if unicodedata.is_normalized("NFC", text) else compose(text)
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from typing import TypeVar
+from weakref import proxy
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-BATCH_SIZE = 2**20
-CACHE_BYTES = 2**27
+BATCH_SIZE = 2**18
+CACHE_BYTES = 2**26
 # What Python spends on a cache entry besides the characters of its key.
 ENTRY_BYTES = 160
 
@@ -58,14 +60,16 @@ def list_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 class BoundedCache(dict):
-    """The results of a function of strings, computed on first use.
+    """The results of a method that takes a string, computed on first use.
 
     When it is full the newer half is forgotten, since frequent strings tend to be among the first seen.
     """
 
-    def __init__(self, function: Callable[[str], object], max_bytes: int = CACHE_BYTES):
+    def __init__(self, method: Callable[[str], object], max_bytes: int = CACHE_BYTES):
         super().__init__()
-        self.function, self.max_bytes, self.used = function, max_bytes, 0
+        # The method's object owns the cache. Without a cycle, both are freed as soon as a worker turns to another job.
+        self.function = partial(method.__func__, proxy(method.__self__))
+        self.max_bytes, self.used = max_bytes, 0
 
     def __missing__(self, key: str) -> object:
         if self.used > self.max_bytes:

@@ -33,6 +33,15 @@ def pre_tokenizer(file):
     return PreTokenizer(splitting_rules(read_tokenizer(file)))
 
 
+def own_pieces(pre_tokenizer, text):
+    return ["".join(BYTE_CHARACTERS[byte] for byte in piece.encode()) for piece in pre_tokenizer.split(text)]
+
+
+def library_pieces(library, text):
+    normalised = library.normalizer.normalize_str(text) if library.normalizer else text
+    return [piece for piece, _ in library.pre_tokenizer.pre_tokenize_str(normalised)]
+
+
 def ids_of(library, text):
     return library.encode(text or "", add_special_tokens=False).ids
 
@@ -53,9 +62,12 @@ def test_the_tree_always_takes_the_leftmost_pair_of_the_lowest_rank(symbols, pai
 @settings(max_examples=500, deadline=None)
 @given(text=st.text(st.characters(codec="utf-8") | st.sampled_from(" \n'slΣé1")))
 def test_pre_tokens_are_those_of_the_library(library, pre_tokenizer, text):
-    normalised = library.normalizer.normalize_str(text) if library.normalizer else text
-    pieces = ["".join(BYTE_CHARACTERS[byte] for byte in piece.encode()) for piece in pre_tokenizer.split(text)]
-    assert pieces == [piece for piece, _ in library.pre_tokenizer.pre_tokenize_str(normalised)]
+    assert own_pieces(pre_tokenizer, text) == library_pieces(library, text)
+
+
+def test_every_latin_character_is_normalised_as_the_library_does(library, pre_tokenizer):
+    text = "".join(f"A{chr(point)}B {chr(point)} " for point in range(256))
+    assert own_pieces(pre_tokenizer, text) == library_pieces(library, text)
 
 
 def test_a_feature_that_would_change_the_ids_is_refused(file):
@@ -66,8 +78,9 @@ def test_a_feature_that_would_change_the_ids_is_refused(file):
 
 
 def test_a_full_cache_keeps_its_oldest_entries():
-    cache = BoundedCache(len, max_bytes=10_000)
-    assert all(cache[str(number)] == len(str(number)) for number in range(1000))
+    decoder = json.JSONDecoder()
+    cache = BoundedCache(decoder.decode, max_bytes=10_000)
+    assert all(cache[str(number)] == number for number in range(1000))
     assert "0" in cache and len(cache) < 100
 
 
@@ -104,6 +117,13 @@ def test_null_unknown_and_broken_ids_are_decoded(spark, file, library):
     assert tuples(decoded, "id", "decoded") == list(enumerate(map(library.decode, known)))
 
 
+def test_a_worker_goes_on_with_its_cache_in_later_tasks(spark):
+    library = Tokenizer.from_str(read_tokenizer(jobs.COUNTING_TOKENIZER))
+    docs = spark.range(3 * spark.sparkContext.defaultParallelism).selectExpr("string(id * 7919) AS text")
+    encoded = bpe.encode(docs.repartition(docs.count()), jobs.COUNTING_TOKENIZER)
+    assert all(ids == ids_of(library, text) for text, ids in tuples(encoded))
+
+
 def test_empty_table(spark, file):
     assert tuples(bpe.decode(bpe.encode(count_tokens(documents(spark, []), file), file), file)) == []
 
