@@ -1,4 +1,5 @@
 import re
+from collections import Counter
 from itertools import combinations
 from random import Random
 
@@ -73,5 +74,14 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns and [row[0] for row in tuples(kept, "doc_id")] == [None, 1, 4, 4, 5, 6, 8]
 
 
+def test_a_third_of_the_rows_being_copies_overloads_no_task(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(corpus, "BROADCAST_SIZE", -1)
+    docs = spark.range(9_000).selectExpr("id AS doc_id", "if(id % 3 = 0, 'copy', string(id)) AS text")
+    rows = tuples(near_duplicate_groups(docs).selectExpr("doc_id", "component_id", "spark_partition_id() AS task"))
+    assert [row[:2] for row in rows] == [(doc_id, doc_id if doc_id % 3 else 0) for doc_id in range(9_000)]
+    assert max(Counter(task for *_, task in rows).values()) < 0.2 * len(rows)
+
+
 def test_empty_table(spark):
     assert tuples(drop_near_duplicates(documents(spark, []))) == []
