@@ -14,7 +14,14 @@ from civicstats.sources.model import Entry, text_table
 
 # The year before the first of each Japanese era.
 ERA_OFFSETS = {"昭和": 1925, "平成": 1988, "令和": 2018}
-
+# The numbers from one to ten, in Japanese and in English.
+NUMERALS = {
+    word: number
+    for words in ("一二三四五六七八九十", "one two three four five six seven eight nine ten".split())
+    for number, word in enumerate(words, 1)
+}
+
+_RECENT = rf"(?:直近|最近|過去|ここ|\blast|\bpast)の? *([1-9]\d?|{'|'.join(NUMERALS)}) *(?:[かヶ]?年|years?)"
 _ERA = "|".join(ERA_OFFSETS)
 _YEAR = rf"(?:{_ERA})(?:元|\d{{1,2}})|(?<!\d)(?:19|20)\d\d(?!\d)"
 _PERIOD = (
@@ -92,6 +99,12 @@ def mentioned_periods(question: Column) -> Column:
     return F.transform(F.regexp_extract_all(F.coalesce(question, F.lit("")), F.lit(_PERIOD), 0), period)
 
 
+def recent_years(question: Column) -> Column:
+    """How many of the latest years a :func:`narrowed` question asks for, as in "the last two years"; else null."""
+    count = F.regexp_extract(F.lower(question), _RECENT, 1)
+    return F.coalesce(count.try_cast("int"), constant(NUMERALS, "map<string, int>")[count])
+
+
 def is_asked_year(periods: str = "periods") -> Column:
     """Whether ``stat_year`` lies in one of the :func:`mentioned_periods`. A question that names none asks for all."""
     year = F.col("stat_year").try_cast("int")

@@ -12,7 +12,7 @@ from civicstats.functions.periods import is_month, is_year
 from civicstats.functions.text import is_blank
 from civicstats.functions.vectors import embedding_problem
 from civicstats.operators.joins import lookup, never_broadcast
-from civicstats.operators.questions import is_asked_year, mentioned_periods, narrowed, tag_synonyms
+from civicstats.operators.questions import is_asked_year, mentioned_periods, narrowed, recent_years, tag_synonyms
 from civicstats.operators.routing import route, train_router
 from civicstats.operators.semantic import MEMBER_SLOTS, aggregate_cells, fact_cells, unlike_dimensions
 from civicstats.plans.questions import labelled_questions
@@ -64,9 +64,10 @@ def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The result has one row per piece of an answer. A question that is close to a verified query gets that report's
     figures. Otherwise a ``figure`` is a fact that the question names, by month or category if it asks for that.
-    Figures cover all years, unless the question names years or ranges of them. A ``passage`` is one of the nearest
-    chunks within the question's filters and ``max_results``; they are given when the question is routed to the
-    documents or gets no figure. A question for which neither was found has one row of kind ``none``.
+    Figures cover all years, unless the question names years or ranges of them. "The last three years" of a fact
+    end with its latest figure, whereas a report keeps its own span. A ``passage`` is one of the nearest chunks
+    within the question's filters and ``max_results``; they are given when the question is routed to the documents
+    or gets no figure. A question for which neither was found has one row of kind ``none``.
     """
     model, questions = read_flagged_model(spark, data_dir), labelled_questions(spark, data_dir)
     router = materialize(train_router(questions.where(F.col("tool_label").isNotNull())), "router")
@@ -134,7 +135,7 @@ def _subject_words(model: SemanticModel) -> dict[str, list[str]]:
 
 
 def _requests(questions: DataFrame, model: SemanticModel) -> DataFrame:
-    """One row per question and fact, with the ``REQUEST`` columns and the question's ``periods``."""
+    """One row per question and fact, with the ``REQUEST`` columns, its ``periods`` and its ``recent_years``."""
     dimensions = model.by_series("dimension")
     shown = F.concat("dimensions", constant([entry.entry_name for entry in unlike_dimensions(model)], "array<string>"))
     breakdowns = {}
@@ -146,7 +147,8 @@ def _requests(questions: DataFrame, model: SemanticModel) -> DataFrame:
         candidates = constant(in_slot, "map<string, array<string>>")[F.col("fact")]
         breakdowns[f"by_{slot}"] = F.arrays_overlap(candidates, shown)
     requests = questions.withColumn("fact", F.explode("facts")).withColumns(breakdowns)
-    return requests.select("question_id", *REQUEST, "periods")
+    recent = F.when(F.size("periods") == 0, recent_years(narrowed("question")))
+    return requests.select("question_id", *REQUEST, "periods", recent.alias("recent_years"))
 
 
 def _named_figures(requests: DataFrame, rows: DataFrame, model: SemanticModel) -> DataFrame:
@@ -155,7 +157,11 @@ def _named_figures(requests: DataFrame, rows: DataFrame, model: SemanticModel) -
     cells = fact_cells(rows.drop("loaded_at").where(is_year()), facts)
     cells = lookup(cells, requests.select(REQUEST).distinct(), ["org_code", "fact"], "inner")
     figures = aggregate_cells(cells.where(~F.col("by_stat_month") | is_month()), model, [*REQUEST, "stat_year"])
-    found = lookup(requests, figures, REQUEST, "inner").withColumnRenamed("fact", "source")
+    figures, year = materialize(figures.where("amount IS NOT NULL"), "figures"), F.col("stat_year").try_cast("int")
+    latest = figures.groupBy(REQUEST).agg(F.max(year).alias("latest_year"))
+    found = lookup(lookup(requests, latest, REQUEST, "inner"), figures, REQUEST, "inner")
+    is_recent = F.col("recent_years").isNull() | (year > F.col("latest_year") - F.col("recent_years"))
+    found = found.where(is_recent).withColumnRenamed("fact", "source")
 
     titles = {own.entry_name: f"{_subject(model, own.series)}の「{own.source_name or own.short_name}」" for own in facts}
     columns = {

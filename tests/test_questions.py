@@ -82,6 +82,9 @@ YEARS = {
     "平成28年度～30年度と令和元年の路面電車の利用者": range(2016, 2020),
     "2012年までと2022年以降の路面電車の利用者": [2011, 2012, 2022, 2023],
     "tram riders between 2012 and 2014, in 2016 and 2018, and since 2023": [2012, 2013, 2014, 2016, 2018, 2023],
+    "過去５年間の路面電車の利用者": range(2019, 2024),
+    "ここ三年の路面電車の利用者": [2021, 2022, 2023],
+    "tram riders in the last two years": [2022, 2023],
 }
 OTHERS = ["人口", "人口を月ごとに", "人口を男女別に", "費目ごとの出費", "2016年と2019年の火災件数を比較して", "件数", None]
 OTHERS += ["路面電車で定期券を使う人は何割ですか", "2019年に路面電車で定期券を使う人は何割ですか"]
