@@ -1,8 +1,8 @@
 """Approximate search for the largest inner products, in inverted lists that are read by an adaptive dimension scan.
 
-The index is a table of blocks, each with part of one list. Queries are packed by the lists they probe and joined to
-those blocks in two waves. The nearest lists give each query a score to beat, with which the scan of the other lists
-abandons most candidates after a few dimensions.
+The index is a table of blocks, each with part of one list, and the blocks of a few lists share a *shelf*. A query
+travels once to each shelf on which it probes a list, and is joined to the blocks in two waves. The nearest lists give
+it a score to beat, with which the scan of the other lists abandons most candidates after a few dimensions.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ SAMPLE_SIZE = 50_000
 MIN_SAMPLES_PER_LIST = 16
 CLUSTERING_PASSES = 10
 BLOCK_ROWS = 2048
+LISTS_PER_SHELF = 8
 PACK_QUERIES = 512
 CALIBRATION_QUERIES = 500
 TARGET_RECALL = 0.97
@@ -34,6 +35,7 @@ FIRST_WAVE_SHARE = 1 / 8
 MERGE_HITS = 2**19
 
 _HITS = "query_id long, vec_id long, score double"
+_PACKS = "shelf long, list_ids array<long>, query_ids binary, queries binary, floors binary, probed binary"
 
 
 class VectorIndex(NamedTuple):
@@ -67,18 +69,18 @@ def build_index(vectors: DataFrame, max_k: int, sample_size: int = SAMPLE_SIZE)
     listed = rows.withColumn("list_id", nearest("vector"))
     counted = dict(listed.groupBy("list_id").count().collect())
     sizes = np.array([counted.get(list_id, 0) for list_id in range(len(centres))])
-    salts = _salts(sizes)
-    parts = np.maximum(salts, -(-sizes // BLOCK_ROWS))
+    shelves = shelve(sizes)
+    parts = np.maximum([len(own) for own in shelves], -(-sizes // BLOCK_ROWS))
 
     def pack(group: pa.Table) -> pa.Table:
         ids, matrix = _fold_copies(group["id"].to_numpy(), _matrix(group["vector"], dimensions), max_k + 1)
         list_id, part = group["list_id"][0].as_py(), group["part"][0].as_py()
         fields = {name: [value.tobytes()] for name, value in rotate(ids, matrix, shared.value[1])._asdict().items()}
-        return pa.table({"list_id": [list_id], "salt": [part % salts[list_id]], **fields})
+        return pa.table({"list_id": [list_id], "shelf": [shelves[list_id].take(part, mode="wrap")], **fields})
 
     part = F.pmod(F.xxhash64("id"), F.get(F.lit(parts), F.col("list_id")))
     groups = listed.withColumn("part", part).groupBy("list_id", "part")
-    blocks = groups.applyInArrow(pack, "list_id long, salt long, ids binary, vectors binary, columns binary")
+    blocks = groups.applyInArrow(pack, "list_id long, shelf long, ids binary, vectors binary, columns binary")
     return VectorIndex(_stored(blocks), rotation, centres, sizes, max_k)
 
 
@@ -113,6 +115,13 @@ def search_index(
     return _ranked(near.drop("rank").unionByName(far), k)
 
 
+def shelve(sizes: np.ndarray) -> list[np.ndarray]:
+    """The shelves of each list. A large list is dealt over several, in pieces of at most twice the mean size."""
+    pieces = sizes * len(sizes) // max(2 * sizes.sum(), 1) + 1
+    count = math.ceil(pieces.sum() / LISTS_PER_SHELF)
+    return [np.arange(end - own, end) % count for own, end in zip(pieces, np.cumsum(pieces))]
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.selectExpr("bigint(vec_id) AS id", "cast(embedding AS array<double>) AS vector")
     is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
@@ -156,11 +165,6 @@ def _nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([np.argmax(piece @ centres.T, axis=1) for piece in pieces])
 
 
-def _salts(sizes: np.ndarray) -> np.ndarray:
-    """Over how many join keys each list is spread, so that none has much more than twice the rows of a mean list."""
-    return sizes * len(sizes) // max(2 * sizes.sum(), 1) + 1
-
-
 def _fold_copies(ids: np.ndarray, vectors: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     distinct, copy_of = np.unique(vectors, axis=0, return_inverse=True)
     copy_of, ids = np.unique(np.column_stack([copy_of.ravel(), ids]), axis=0).T
@@ -202,11 +206,15 @@ def _probes_needed(index: VectorIndex, asking: DataFrame, k: int, skip_own: bool
 
 
 def _pack_queries(index: VectorIndex, asking: DataFrame, probes: int, k: int, is_first: bool) -> DataFrame:
-    """One row for each list and pack of queries that probe it in this wave."""
-    shared = asking.sparkSession.sparkContext.broadcast((index.centres, index.sizes, _salts(index.sizes)))
+    """One row for each shelf and pack of queries, with the ``list_ids`` there and which query has ``probed`` which."""
+    contents: dict[int, set[int]] = {}
+    for list_id, shelves in enumerate(shelve(index.sizes)):
+        for shelf in shelves.tolist():
+            contents.setdefault(shelf, set()).add(list_id)
+    shared = asking.sparkSession.sparkContext.broadcast((index.centres, index.sizes, contents))
 
     def packs(batch: pa.RecordBatch) -> Iterator[dict]:
-        centres, sizes, salts = shared.value
+        centres, sizes, lists_on = shared.value
         vectors = _matrix(batch["vector"], centres.shape[1])
         fields = {"query_ids": batch["id"].to_numpy(), "queries": vectors, "floors": batch["floor"].to_numpy()}
         lists, depth = np.argsort(-vectors @ centres.T, axis=1, kind="stable"), np.arange(len(centres))
@@ -214,16 +222,20 @@ def _pack_queries(index: VectorIndex, asking: DataFrame, probes: int, k: int, is
         is_near = (depth < probes * FIRST_WAVE_SHARE) | (np.cumsum(sizes[lists], axis=1) - sizes[lists] <= k)
         probed = np.zeros(lists.shape, bool)
         np.put_along_axis(probed, lists, is_near if is_first else ~is_near & (depth < probes), axis=1)
-        for list_id in np.flatnonzero(probed.any(axis=0)):
-            pack = {name: [values[probed[:, list_id]].tobytes()] for name, values in fields.items()}
-            yield from ({"list_id": [list_id], "salt": [salt], **pack} for salt in range(salts[list_id]))
+        wanted = set(np.flatnonzero(probed.any(axis=0)).tolist())
+        for shelf, own in lists_on.items():
+            if list_ids := sorted(own & wanted):
+                marks = probed[:, list_ids]
+                visits = marks.any(axis=1)
+                pack = {name: [values[visits].tobytes()] for name, values in {**fields, "probed": marks}.items()}
+                yield {"shelf": [shelf], "list_ids": [list_ids], **pack}
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), PACK_QUERIES):
                 yield from map(pa.record_batch, packs(batch.slice(start, PACK_QUERIES)))
 
-    return asking.mapInArrow(deal, "list_id long, salt long, query_ids binary, queries binary, floors binary")
+    return asking.mapInArrow(deal, _PACKS)
 
 
 def _scan_lists(index: VectorIndex, packs: DataFrame, critical: list[float], k: int, skip_own: bool) -> DataFrame:
@@ -235,8 +247,11 @@ def _scan_lists(index: VectorIndex, packs: DataFrame, critical: list[float], k:
         for row in _rows(batches):
             ids, vectors = _unpack(row["ids"], row["vectors"])
             block = Block(ids, vectors, np.frombuffer(row["columns"]).reshape(len(critical), len(ids), COLUMN_WIDTH))
-            queries = rotate(*_unpack(row["query_ids"], row["queries"]), rotation.value)
-            found.append(scan(queries, np.frombuffer(row["floors"]), block, critical, k, skip_own))
+            query_ids, asking = _unpack(row["query_ids"], row["queries"])
+            probed = np.frombuffer(row["probed"], bool).reshape(len(query_ids), -1)
+            here = probed[:, row["list_ids"].index(row["list_id"])]
+            queries = rotate(query_ids[here], asking[here], rotation.value)
+            found.append(scan(queries, np.frombuffer(row["floors"])[here], block, critical, k, skip_own))
             waiting += len(found[-1].score) + 1
             if waiting > MERGE_HITS:
                 yield pa.record_batch(best_hits(found, k)._asdict())
@@ -244,7 +259,8 @@ def _scan_lists(index: VectorIndex, packs: DataFrame, critical: list[float], k:
         if found:
             yield pa.record_batch(best_hits(found, k)._asdict())
 
-    return packs.join(index.blocks.hint("merge"), ["list_id", "salt"]).mapInArrow(scan_all, _HITS)
+    joined = packs.join(index.blocks.hint("merge"), "shelf")
+    return joined.where(F.array_contains("list_ids", F.col("list_id"))).mapInArrow(scan_all, _HITS)
 
 
 def _ranked(hits: DataFrame, k: int) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 
 from civicstats.llm import jobs
 from civicstats.llm.dimension_scan import critical_shares, rotate, survivors
-from civicstats.llm.neighbours import build_index, search_index
+from civicstats.llm.neighbours import LISTS_PER_SHELF, build_index, search_index, shelve
 from tests.llm.samples import with_clashing_columns
 from tests.support import read_rows, tuples
 
@@ -37,6 +37,15 @@ def test_most_candidates_are_abandoned_early_and_few_neighbours():
     assert len(asking) < 0.25 * scores.size and np.sum(scores[asking, offered] >= floors[asking]) >= 0.98 * 50 * 20
 
 
+def test_shelves_are_few_and_even_although_one_list_holds_a_third_of_the_rows():
+    sizes = np.array([*[100] * 200, 20_000, 0, *[100] * 200])
+    shelves = shelve(sizes)
+    pieces = [len(own) for own in shelves]
+    loads = np.bincount(np.concatenate(shelves), np.repeat(sizes / pieces, pieces))
+    assert len(loads) < 1.5 * len(sizes) / LISTS_PER_SHELF and loads.max() < 1.5 * loads.mean()
+    assert loads.sum() == pytest.approx(sizes.sum())
+
+
 def test_recall_with_unequal_lengths_and_a_hot_vector(spark):
     random = np.random.default_rng(2)
     vectors = random.standard_normal((12, 40))[random.integers(12, size=3000)] + random.standard_normal((3000, 40))
