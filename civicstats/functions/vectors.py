@@ -24,14 +24,32 @@ def embedding_problem(vector: str = "embedding", size: int | None = EMBEDDING_SI
     )
 
 
+def dot(left: str, right: str) -> Column:
+    """The inner product of two vectors, in double precision."""
+    products = F.zip_with(left, right, lambda x, y: x.cast("double") * y)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+
 def norm(vector: str) -> Column:
     """The Euclidean length of a vector, in double precision."""
     return F.sqrt(F.aggregate(F.col(vector).cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x))
 
 
+def unit_vector(vector: str) -> Column:
+    """A usable vector scaled to length 1, in single precision."""
+    # Going through an array works the length out once, and not for every number.
+    scaled = F.transform(F.array(norm(vector)), lambda length: F.transform(vector, lambda x: x / length))
+    return scaled[0].cast("array<float>")
+
+
+def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Vectors of one size as the rows of a double-precision matrix."""
+    return pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
+
+
 def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Usable vectors of one size as a double-precision matrix whose rows have length 1."""
-    matrix = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
+    matrix = as_matrix(vectors)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 

@@ -17,6 +17,7 @@ KEY_BUCKETS = 2**16
 # A bucket is hot above this multiple of the mean, and is then dealt out in shares of that size.
 HOT_FACTOR = 4
 MIN_ROWS_PER_SALT = 200
+PUSHED_VALUES = 100
 
 
 def lookup(
@@ -55,6 +56,15 @@ def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> Data
     return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
 
 
+def among(wanted: DataFrame, column: str) -> Column:
+    """A condition that holds at least where a column has one of the ``wanted`` values, to go before a join on it.
+
+    If those are few they are spelt out, so that a scan of sorted Parquet files skips the rest. Null wants everything.
+    """
+    values = [row[0] for row in wanted.select(column).distinct().limit(PUSHED_VALUES + 1).collect()]
+    return F.lit(True) if len(values) > PUSHED_VALUES or None in values else F.col(column).isin(values)
+
+
 def never_broadcast(table: DataFrame) -> DataFrame:
     """Mark a join side that is full of text, and about as large as the other, to be shuffled.
 

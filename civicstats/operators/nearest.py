@@ -9,12 +9,14 @@ question's tiles are then merged. The result is exact.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -25,6 +27,10 @@ from civicstats.operators.partitioning import task_count
 MIN_BLOCK_ROWS = 2_000
 MAX_BLOCK_ROWS = 50_000
 
+# Takes a tile's questions, and its chunks in the order that breaks ties. Yields the positions of some questions and of
+# their best chunks, with the plain and the rounded scores.
+TileSearch = Callable[[pa.Table, pa.Table], Iterator[tuple[np.ndarray, ...]]]
+
 
 def tile_grid(question_groups: DataFrame, chunk_groups: DataFrame) -> DataFrame:
     """The number of question and chunk blocks of the groups that need more than one tile.
@@ -56,6 +62,13 @@ def best_matches(
     Questions with a ``max_chunk_index`` match only chunks whose ``chunk_index`` is at most that.
     Adds ``hit_rank`` and ``score``.
     """
+    return search_tiles(questions, chunks, grid, hit, partial(_search, scorer=scorer))
+
+
+def search_tiles(
+    questions: DataFrame, chunks: DataFrame, grid: DataFrame, hit: Sequence[str], search: TileSearch
+) -> DataFrame:
+    """Run a ``search`` in every tile, and merge what it finds into each question's ``max_results`` best."""
     hit = list(hit)
     schema = StructType([*questions.select("question_id", "max_results").schema, *chunks.select(hit).schema])
     schema = schema.add("score", "double").add("rounded", "long").toNullable()
@@ -63,23 +76,30 @@ def best_matches(
 
     def search_tile(asked: pa.Table, offered: pa.Table) -> pa.Table:
         offered = offered.sort_by([(name, "ascending") for name in hit])
-        found = list(_search(asked, offered, scorer)) if len(asked) and len(offered) else []
+        found = list(search(asked, offered)) if len(asked) and len(offered) else []
         if not found:
             return arrow_schema.empty_table()
         question, chunk, score, rounded = map(np.concatenate, zip(*found))
         columns = asked.select(["question_id", "max_results"]).take(question).columns
         return pa.table([*columns, *offered.select(hit).take(chunk).columns, score, rounded], schema=arrow_schema)
 
-    tasks = task_count(questions, chunks)
-    question_tiles = _into_tiles(questions, grid, tasks, "question_block", ["question_id"], "chunk_block")
-    chunk_tiles = _into_tiles(chunks, grid, tasks, "chunk_block", hit, "question_block")
-    hits = question_tiles.cogroup(chunk_tiles).applyInArrow(search_tile, schema)
+    hits = in_tiles(questions, chunks, grid, ["question_id"], hit).applyInArrow(search_tile, schema)
     rank = F.row_number().over(Window.partitionBy("question_id").orderBy(F.desc("rounded"), *hit))
     ranked = hits.withColumn("hit_rank", rank).where(F.col("hit_rank") <= F.col("max_results"))
     return ranked.select("question_id", "hit_rank", *hit, "score")
 
 
-def _into_tiles(rows: DataFrame, grid: DataFrame, tasks: int, own: str, key: list[str], other: str) -> GroupedData:
+def in_tiles(
+    questions: DataFrame, chunks: DataFrame, grid: DataFrame, question_key: Sequence[str], chunk_key: Sequence[str]
+) -> PandasCogroupedOps:
+    """Both sides cogrouped so that each question meets each chunk of its group in exactly one tile."""
+    # Named anew, the questions' columns can be told from the chunks' even if both come from one table.
+    questions, tasks = questions.toDF(*questions.columns), task_count(questions, chunks)
+    question_tiles = _into_tiles(questions, grid, tasks, "question_block", question_key, "chunk_block")
+    return question_tiles.cogroup(_into_tiles(chunks, grid, tasks, "chunk_block", chunk_key, "question_block"))
+
+
+def _into_tiles(rows: DataFrame, grid: DataFrame, tasks: int, own: str, key: Sequence[str], other: str) -> GroupedData:
     """Put each row in one block of its ``own`` side, and repeat it for every block of the ``other``."""
     group = grid.drop("question_blocks", "chunk_blocks").columns
     sized = rows.join(grid, group, "left").fillna(1, ["question_blocks", "chunk_blocks"])
@@ -95,7 +115,6 @@ def _into_tiles(rows: DataFrame, grid: DataFrame, tasks: int, own: str, key: lis
 
 
 def _search(asked: pa.Table, offered: pa.Table, scorer: Scorer) -> Iterator[tuple[np.ndarray, ...]]:
-    """The positions of the questions and chunks of a tile's best matches, with their plain and rounded scores."""
     limits = asked["max_results"].to_numpy()
     for questions, chunks in _admissible(asked, offered):
         features = asked["features"].take(questions), offered["features"].take(chunks)

@@ -41,14 +41,14 @@ def latest_by_id(rows: DataFrame, key: Sequence[str], unique_id: str) -> DataFra
     return rows.join(winners, unique_id, "left_semi")
 
 
-def number_rows(rows: DataFrame, group: Sequence[str], order: Order, rank: str) -> DataFrame:
+def number_rows(rows: DataFrame, group: Sequence[str], order: Order, rank: str, data_type: str = "int") -> DataFrame:
     """Number all rows of each group from 1 without bringing a large group together in one task.
 
     The rows are cut into ranges of the order and numbered within their range. A group that runs across
     ranges is then shifted by its rows in the earlier ones.
     """
     if is_small(rows):
-        return rows.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+        return rows.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast(data_type))
     ranged = rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
     # Range bounds come from a sample, so they are pinned before two steps rely on them.
     ranged = materialize(ranged, "ranges").withColumn("_group", F.struct(*group))
@@ -61,5 +61,5 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Order, rank: str)
     position = F.row_number().over(Window.partitionBy("_range", *group).orderBy(*order))
     # Only the first group of a range can have begun earlier: one shift per shuffle partition at most.
     return ranged.join(F.broadcast(shifts), ["_group", "_range"], "left").select(
-        *rows.columns, (position + F.coalesce("_shift", F.lit(0))).cast("int").alias(rank)
+        *rows.columns, (position + F.coalesce("_shift", F.lit(0))).cast(data_type).alias(rank)
     )

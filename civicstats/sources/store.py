@@ -13,7 +13,8 @@ import json
 import math
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from typing import NamedTuple
 
@@ -78,6 +79,21 @@ class Store:
             return self.read(name, live[-1:])
         return self._write(name, rows, "append", tag, partition_by, "parquet")
 
+    @contextmanager
+    def writing(self, name: str, mode: str, tag: str = "", layout: Mapping | None = None) -> Iterator[Folder]:
+        """A new folder for the caller to fill. It counts only if the block ends without an error."""
+        number = self.next_number(name)
+        folder = Folder(number, mode, tag, f"{self.root}/{name}/{number:06d}-{mode}-{tag}-{uuid.uuid4().hex[:8]}")
+        yield folder
+        draft = self._path(folder.path, MARKER + ".draft")
+        marker = self._files.create(draft)
+        try:
+            marker.write(json.dumps(layout or {}).encode())
+        finally:
+            marker.close()
+        if not self._files.rename(draft, self._path(folder.path, MARKER)):
+            raise OSError(f"Could not commit {folder.path}")
+
     def read(self, name: str, folders: Sequence[Folder] = ()) -> DataFrame:
         """The table as it is now, or some of its folders. Later writes do not change the returned DataFrame."""
         paths = [folder.path for folder in folders or self.live_folders(name)]
@@ -163,15 +179,7 @@ class Store:
     def _write(
         self, name: str, rows: DataFrame, mode: str, tag: str, partition_by: Sequence[str], file_format: str
     ) -> DataFrame:
-        path = f"{self.root}/{name}/{self.next_number(name):06d}-{mode}-{tag}-{uuid.uuid4().hex[:8]}"
-        rows.write.save(path, file_format, partitionBy=list(partition_by) or None)
         layout = {"format": file_format, "schema": rows.schema.jsonValue(), "partition_by": list(partition_by)}
-        draft = self._path(path, MARKER + ".draft")
-        marker = self._files.create(draft)
-        try:
-            marker.write(json.dumps(layout).encode())
-        finally:
-            marker.close()
-        if not self._files.rename(draft, self._path(path, MARKER)):
-            raise OSError(f"Could not commit {path}")
-        return self.spark.read.load(path, file_format, rows.schema)
+        with self.writing(name, mode, tag, layout) as folder:
+            rows.write.save(folder.path, file_format, partitionBy=list(partition_by) or None)
+        return self.spark.read.load(folder.path, file_format, rows.schema)

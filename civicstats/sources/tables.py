@@ -33,6 +33,7 @@ SCHEMAS = {
     "staged_documents": """
         upload_id bigint, org_code string, file_path string, uploaded_at timestamp_ntz, content binary""",
     "documents": "doc_id bigint, text string",
+    "pages": "page_id bigint, url string, html string",
     "chunk_changes": """
         change_id bigint, org_code string, chunk_id string, file_name string, chunk_index int,
         chunk_text string, embedding array<float>, changed_at timestamp_ntz""",
@@ -50,7 +51,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int) -> DataFrame:
     """Read an input table as a stream of its files, in batches of about ``batch_bytes``."""
     # The file source takes a plain path for a folder. A pattern matches a single file as well.
-    folder = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", str(data_dir))
+    folder = escape_glob(data_dir)
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # By default, a file a week older than the newest one seen is passed over.
     return reader.option("maxFileAge", "36500d").parquet(f"{folder}/{{{name}.parquet}}")
+
+
+def escape_glob(path: str) -> str:
+    """A path as a pattern that matches only itself."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", str(path))

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pytest
 
@@ -81,17 +82,19 @@ def configure(spark):
 
 @pytest.fixture
 def crash_before(monkeypatch):
-    """A function that makes the next write of a stored table fail, as if the job were killed there."""
+    """A function that makes the next write of a stored table fail before it counts, as if the job were killed."""
 
     def arm(table: str) -> None:
-        write = Store._write
+        writing = Store.writing
 
+        @contextmanager
         def crash(self, name, *arguments):
-            if name != table:
-                return write(self, name, *arguments)
-            monkeypatch.setattr(Store, "_write", write)
-            raise RuntimeError("stopped midway")
+            with writing(self, name, *arguments) as folder:
+                yield folder
+                if name == table:
+                    monkeypatch.setattr(Store, "writing", writing)
+                    raise RuntimeError("stopped midway")
 
-        monkeypatch.setattr(Store, "_write", crash)
+        monkeypatch.setattr(Store, "writing", crash)
 
     return arm
