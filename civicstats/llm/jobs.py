@@ -1,7 +1,8 @@
 """Each operator applied to the whole tables of a folder, with the settings that are used in production.
 
-The tables are ``documents`` (doc_id, text), ``labels`` (doc_id, toxic), ``benchmark`` (item_id, text) and
-``embeddings`` (vec_id, embedding), each as ``<data_dir>/<name>.parquet``.
+The tables are ``documents`` (doc_id, text, source, lang, n_chars), ``labels`` (doc_id, toxic), ``benchmark`` (item_id,
+text), ``embeddings`` (vec_id, embedding, label) and ``pages`` (page_id, url, html), each as
+``<data_dir>/<name>.parquet``.
 """
 
 from __future__ import annotations
@@ -14,14 +15,18 @@ from pyspark.sql import functions as F
 from civicstats.llm import bpe
 from civicstats.llm.corpus import whole_text
 from civicstats.llm.decontamination import contamination_report
+from civicstats.llm.hard_negatives import mine_hard_negatives
 from civicstats.llm.licenses import license_report
+from civicstats.llm.merkle import build_manifest, with_proofs, write_manifest
 from civicstats.llm.neighbours import build_index, search_index
 from civicstats.llm.pseudonyms import pseudonymize
 from civicstats.llm.secret_scan import RULE_KINDS, find_secrets, train_tagger
+from civicstats.llm.segmentation import learn_lexicon
 from civicstats.llm.sharding import assign_shards
 from civicstats.llm.simhash import near_duplicate_groups
 from civicstats.llm.token_counts import count_tokens
 from civicstats.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from civicstats.llm.url_filter import UNWANTED_WORDS, judge_urls_by_topic, rule_table
 from civicstats.operators.partitioning import spread
 
 __all__ = [
@@ -35,12 +40,18 @@ __all__ = [
     "token_counts",
     "secret_findings",
     "bpe_round_trip",
+    "hard_negatives",
+    "manifest_proofs",
+    "url_verdicts",
 ]
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 ENCODING_TOKENIZER = "word_bpe_49k.json"
 KEY_SETTING = "spark.civicstats.pseudonym.secret"
 TRIAL_KEY = "for trials only"
+BLOCKED_ADDRESSES, ALLOWED_ADDRESSES = ("net/", "example.com/de/"), ("example.net/en/", "org/fr/")
+# Scripts, styles, comments, tags and character references: what a reader of a page does not see as words.
+MARKUP = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*+>|&\w++;"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -139,6 +150,37 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str = ENC
     return with_round_trip_digests(encoded, tokenizer_file).drop("token_ids")
 
 
+def hard_negatives(spark: SparkSession, data_dir: str, anchor_step: int = 100) -> DataFrame:
+    """Five hard negatives for each of five positives, for every embedding whose id is a multiple of ``anchor_step``."""
+    return mine_hard_negatives(read_corpus_table(spark, data_dir, "embeddings"), F.col("vec_id") % anchor_step == 0)
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Seal the documents in a Merkle manifest, written to ``store_dir`` if given, and return every one's proof."""
+    manifest = build_manifest(read_corpus_table(spark, data_dir))
+    if store_dir:
+        write_manifest(manifest, store_dir)
+    root = F.lit(manifest.root).cast("string").alias("root")
+    return with_proofs(manifest, manifest.entries).select("doc_id", "leaf", "subroot", root, "proof")
+
+
+def url_verdicts(
+    spark: SparkSession,
+    data_dir: str,
+    block: tuple[str, ...] = BLOCKED_ADDRESSES,
+    allow: tuple[str, ...] = ALLOWED_ADDRESSES,
+) -> DataFrame:
+    """Whether each page is allowed or blocked: by the longest rule that fits, or else by the words of its address.
+
+    The words that names are split into are those of the pages' own texts.
+    """
+    pages = read_corpus_table(spark, data_dir, "pages")
+    texts = spread(pages, "page_id").select(F.regexp_replace(whole_text("html"), MARKUP, " ").alias("text"))
+    rules = rule_table(spark, [*(("block", rule) for rule in block), *(("allow", rule) for rule in allow)])
+    judged = judge_urls_by_topic(pages.select("page_id", "url"), rules, learn_lexicon(texts, UNWANTED_WORDS))
+    return judged.drop("url").withColumn("host_words", F.array_join("host_words", " "))
+
+
 def with_round_trip_digests(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """``doc_id`` and ``token_ids``, with the number of the ids and the SHA-256 of them and of their decoded text."""
     return bpe.decode(encoded.select("doc_id", "token_ids"), tokenizer_file).select(
