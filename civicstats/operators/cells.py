@@ -15,9 +15,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from civicstats.functions.clustering import group_sums, nearest
 from civicstats.functions.scoring import ANGLE_MARGIN, SCORE_DECIMALS, SCORE_SCALE, cosine_scorer, in_steps
 from civicstats.functions.vectors import unit_rows
-from civicstats.operators.nearest import best_matches, tile_grid
+from civicstats.operators.joins import lookup
+from civicstats.operators.nearest import MAX_BLOCK_ROWS, best_matches, tile_grid
 from civicstats.operators.ranking import first_rows
 from civicstats.sources.scratch import materialize
 
@@ -28,6 +30,9 @@ SEARCH_STABLE_SHARE = 0.85
 # The centres are broadcast, so more cells than this are refused. It takes a trillion chunks to get there.
 BROADCAST_CELLS = 2**20
 BISECTIONS = 16
+# The most anchors of an index's small cells that are broadcast. Beyond that they are only joined.
+BROADCAST_ANCHORS = 2**16
+MIN_SHELVES, MAX_SHELVES = 32, 2**12
 
 
 class Cells(NamedTuple):
@@ -69,7 +74,7 @@ def with_cell(vectors: DataFrame, cells: Cells) -> DataFrame:
     def place(embeddings: pa.Array) -> pa.Array:
         anchors, centres = shared.value
         points = unit_rows(embeddings)
-        cell = _nearest(points, anchors)
+        cell = nearest(points, anchors)
         return pa.StructArray.from_arrays([cell, np.linalg.norm(points - centres[cell], axis=1)], ["cell", "distance"])
 
     return vectors.withColumn("placed", place("embedding")).select(*vectors.columns, "placed.*")
@@ -98,7 +103,7 @@ def approximate_matches(
     else:
         cells = fit_cells(chunks, k or math.isqrt(total), SEARCH_STABLE_SHARE, centres)
         chunks = materialize(with_cell(chunks, cells).drop("distance"), "cells")
-        visits = _cells_to_visit(chunks.sparkSession, cells, limit, recall)
+        visits = cells_to_visit(chunks.sparkSession, cells, limit, recall)
         questions = materialize(questions.select("question_id", "embedding", visits.alias("cell")), "visits")
         questions = questions.withColumn("cell", F.explode("cell"))
     features = F.col("embedding").alias("features")
@@ -109,63 +114,79 @@ def approximate_matches(
 
 
 def pruned_matches(
-    questions: DataFrame, chunks: DataFrame, grid: DataFrame, hit: Sequence[str], centres: np.ndarray
+    questions: DataFrame, chunks: DataFrame, grid: DataFrame, hit: Sequence[str], cells: DataFrame
 ) -> DataFrame:
-    """What ``best_matches`` gives by cosine, but with the large groups of the ``grid`` tiled by cells.
+    """What ``best_matches`` gives by cosine, but with the large groups of the ``grid`` tiled by their stored cells.
 
-    A question first searches the cell of its nearest centre. Its last hit there shows how far away a result can be,
-    and it is then sent only to the cells that come that close. The others are skipped before any shuffle.
+    Chunks have a ``cell`` and a ``distance`` from its ``anchor`` in ``cells``, so none is placed or written again.
+    Neighbouring cells share a *shelf*. A question first searches the shelf of its nearest anchor. Its last hit there
+    shows how far away a result can be, and it is then sent only to the shelves with a cell that comes that close.
     """
     group = grid.drop("question_blocks", "chunk_blocks").columns
-    anchors = centres / np.linalg.norm(centres, axis=1, keepdims=True)
+    shelving = None if grid.isEmpty() else _shelve(chunks.join(grid, group, "left_semi"), cells)
+    if shelving is None:
+        return best_matches(questions, chunks.drop("cell", "distance"), grid, hit, cosine_scorer)
+    shelves, home, in_reach = shelving
 
-    def placed(rows: DataFrame) -> DataFrame:
-        """Add ``cell`` and ``distance``. A group that fits one tile stays together, as cell -1."""
-        sized = rows.join(grid, group, "left").withColumn("embedding", F.col("features"))
-        cell = F.when(F.isnull("chunk_blocks"), -1).otherwise(F.col("cell")).alias("cell")
-        located = with_cell(sized, Cells(anchors, anchors, np.ones(len(anchors))))
-        return materialize(located.select(*rows.columns, cell, "distance"), "cells")
+    def shelved(rows: DataFrame) -> DataFrame:
+        """A group that fits one tile stays together, on shelf -1."""
+        shelf = F.when(F.isnull("chunk_blocks"), -1).otherwise(F.col("shelf"))
+        return rows.join(grid, group, "left").withColumn("shelf", shelf).select(rows.columns)
 
     def search(asked: DataFrame) -> DataFrame:
-        tiles = tile_grid(asked.select(*group, "cell"), chunks.select(*group, "cell"))
+        tiles = tile_grid(asked.select(*group, "shelf"), chunks.select(*group, "shelf"))
         return best_matches(asked, chunks, tiles, hit, cosine_scorer)
 
-    questions, chunks = placed(questions), placed(chunks)
+    questions = materialize(shelved(questions.withColumn("shelf", home)), "questions")
+    chunks = shelved(lookup(chunks, shelves, "cell").drop("cell", "distance"))
     near = materialize(search(questions), "hits")
     last = near.select("question_id", F.col("hit_rank").alias("max_results"), F.col("score").alias("floor"))
-    onward = questions.where(F.col("cell") >= 0).join(last, ["question_id", "max_results"], "left")
-    far = search(onward.withColumn("cell", F.explode(_cells_in_reach(chunks, anchors))))
+    onward = questions.where(F.col("shelf") >= 0).join(last, ["question_id", "max_results"], "left")
+    far = search(onward.withColumn("shelf", F.explode(in_reach)))
     hits = near.union(far).join(questions.select("question_id", "max_results"), "question_id")
     order = Window.partitionBy("question_id").orderBy(F.floor(F.col("score") * SCORE_SCALE + 0.5).desc(), *hit)
     return hits.withColumn("hit_rank", F.row_number().over(order)).where("hit_rank <= max_results").select(near.columns)
 
 
-def _cells_in_reach(chunks: DataFrame, anchors: np.ndarray) -> Column:
-    """The cells, other than a question's own, that the triangle inequality allows a score of its ``floor``."""
-    widest = chunks.where(F.col("cell") >= 0).groupBy("cell").agg(F.max("distance").alias("chord")).toArrow()
-    used, radii = widest["cell"].to_numpy(), 2 * np.arcsin(np.minimum(widest["chord"].to_numpy() / 2, 1))
-    shared = chunks.sparkSession.sparkContext.broadcast((used, anchors[used], radii + ANGLE_MARGIN))
+def _shelve(chunks: DataFrame, cells: DataFrame) -> tuple[DataFrame, Column, Column] | None:
+    """The ``shelf`` of each ``cell`` that has chunks, a question's own shelf, and the others within its reach.
+
+    Reach is judged by a ball around each cell or, if the cells are too many to broadcast, around each shelf.
+    """
+    balls = chunks.groupBy("cell").agg(F.max("distance").alias("chord"), F.count("*").alias("chunks"))
+    balls = materialize(balls.join(cells.withColumnRenamed("anchor", "embedding"), "cell"), "balls")
+    count, total = balls.agg(F.count("*"), F.sum("chunks")).first()
+    if not count:
+        return None
+    centres = fit_cells(balls, min(max(total // MAX_BLOCK_ROWS, MIN_SHELVES), MAX_SHELVES), SEARCH_STABLE_SHARE).anchors
+    centres = np.where(centres.any(axis=1, keepdims=True), centres, 1)
+    centres /= np.linalg.norm(centres, axis=1, keepdims=True)
+    balls = with_cell(balls.withColumnRenamed("cell", "own"), Cells(centres, centres, np.ones(len(centres))))
+    balls = materialize(balls, "shelves")
+    if count <= BROADCAST_ANCHORS:
+        bounds = balls.select("cell", "chord", "embedding").toArrow()
+        anchors = unit_rows(bounds["embedding"])
+    else:
+        bounds = balls.groupBy("cell").agg(F.max(F.col("distance") + F.col("chord")).alias("chord")).toArrow()
+        anchors = centres[bounds["cell"].to_numpy()]
+    radii = 2 * np.arcsin(np.minimum(bounds["chord"].to_numpy() / 2, 1)) + ANGLE_MARGIN
+    shared = chunks.sparkSession.sparkContext.broadcast((bounds["cell"].to_numpy(), anchors, radii))
+
+    @F.arrow_udf("int")
+    def home(vectors: pa.Array) -> pa.Array:
+        shelf, anchor, _ = shared.value
+        return pa.array(shelf[nearest(unit_rows(vectors), anchor)])
 
     @F.arrow_udf("array<int>")
     def reach(vectors: pa.Array, floors: pa.Array, homes: pa.Array) -> pa.Array:
-        cell, anchor, radius = shared.value
-        limits, visits = np.arccos(floors.to_numpy().clip(-1, 1)), []
-        for point, limit, home in zip(unit_rows(vectors), limits, homes.to_numpy()):
-            visits.append(cell[(np.arccos((anchor @ point).clip(-1, 1)) - radius <= limit) & (cell != home)])
+        """The shelves, other than a question's own, that the triangle inequality allows a score of its floor."""
+        (shelf, anchor, radius), visits = shared.value, []
+        for point, limit, own in zip(unit_rows(vectors), np.arccos(floors.to_numpy().clip(-1, 1)), homes.to_numpy()):
+            visits.append(np.setdiff1d(shelf[np.arccos((anchor @ point).clip(-1, 1)) - radius <= limit], own))
         return pa.array(visits, pa.list_(pa.int32()))
 
-    return reach("features", F.coalesce("floor", F.lit(-1.0)), "cell")
-
-
-def _nearest(points: np.ndarray, anchors: np.ndarray) -> np.ndarray:
-    """The position of each point's nearest anchor."""
-    half_squares = (anchors**2).sum(axis=1) / 2
-    steps = [(half_squares - step @ anchors.T).argmin(axis=1) for step in in_steps(points, len(anchors))]
-    return np.concatenate(steps).astype(np.int32)
-
-
-def _sums(points: np.ndarray, cell: np.ndarray, k: int) -> np.ndarray:
-    return np.stack([np.bincount(cell, column, k) for column in points.T], axis=1)
+    shelves = balls.selectExpr("own AS cell", "cell AS shelf")
+    return shelves, home("features"), reach("features", F.coalesce("floor", F.lit(-1.0)), "shelf")
 
 
 def _first_distinct(vectors: DataFrame, order: Column, count: int) -> np.ndarray | None:
@@ -202,9 +223,9 @@ def _refine(vectors: DataFrame, anchors: np.ndarray, earlier: np.ndarray | None
         totals = np.zeros((k, width + 2))
         for batch in batches:
             points = unit_rows(batch["embedding"])
-            cell = _nearest(points, current)
-            moved = np.zeros(len(cell)) if before is None else cell != _nearest(points, before)
-            totals += _sums(np.column_stack([points, np.ones(len(cell)), moved]), cell, k)
+            cell = nearest(points, current)
+            moved = np.zeros(len(cell)) if before is None else cell != nearest(points, before)
+            totals += group_sums(np.column_stack([points, np.ones(len(cell)), moved]), cell, k)
         used = np.flatnonzero(totals)
         yield pa.record_batch({"position": used, "total": totals.ravel()[used]})
 
@@ -216,7 +237,8 @@ def _refine(vectors: DataFrame, anchors: np.ndarray, earlier: np.ndarray | None
     return Cells(anchors, _means(totals[:, :width], sizes, anchors), sizes), int(totals[:, -1].sum())
 
 
-def _cells_to_visit(spark: SparkSession, cells: Cells, limit: int, recall: float) -> Column:
+def cells_to_visit(spark: SparkSession, cells: Cells, limit: int, recall: float) -> Column:
+    """The cells in which a question's ``embedding`` can expect the share ``recall`` of its ``limit`` neighbours."""
     used = np.flatnonzero(cells.sizes).astype(np.int32)
     shared = spark.sparkContext.broadcast((used, cells.centres[used], cells.sizes[used]))
 

@@ -2,7 +2,7 @@
 
 ``chunk_changes`` is a change feed. A chunk's state is its row with the highest ``change_id``, and a
 null text means that it was removed. Given a ``store_dir``, the searches read the index that a build, a refresh or
-a stream has stored there, and leave the feed alone. If the store also has cells, they skip those far from a question.
+a stream has stored there, and leave the feed alone. See :mod:`civicstats.sources.chunk_index`.
 """
 
 from __future__ import annotations
@@ -16,16 +16,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicstats.functions.planning import computed_once
 from civicstats.functions.scoring import bigram_scorer, cosine_scorer
 from civicstats.functions.text import squeeze
-from civicstats.functions.vectors import EMBEDDING_SIZE, as_lists, embedding_problem, norm
+from civicstats.functions.vectors import EMBEDDING_SIZE, as_lists, embedding_problem, unit_vector
 from civicstats.operators.cells import Cells, approximate_matches, fit_cells, pruned_matches, with_cell
 from civicstats.operators.embedding import Embedder, bigram_embedder, bigram_frequencies
 from civicstats.operators.joins import broadcast_if_small, lookup, never_broadcast
 from civicstats.operators.nearest import best_matches, tile_grid
+from civicstats.operators.postings import Postings, search_postings
 from civicstats.operators.ranking import first_rows, latest_per_key
-from civicstats.sources.merged import MergedTable
+from civicstats.sources.chunk_index import ATTRIBUTES, CHUNK_KEY, ChunkIndex, asked_scope, own_scopes
 from civicstats.sources.scratch import materialize
 from civicstats.sources.store import Store
 from civicstats.sources.tables import read_table
@@ -43,8 +43,6 @@ __all__ = [
     "chunk_search_approx",
 ]
 
-CHUNK_KEY = ["org_code", "chunk_id"]
-ATTRIBUTES = ["file_name", "chunk_index"]
 FILTERS = ["file_filter", "max_chunk_index"]
 SHOWN = ["file_name", "chunk_text"]
 DEFAULT_RESULTS = 5
@@ -52,7 +50,7 @@ PREVIEW_LENGTH = 150
 
 
 class ChunkSource(NamedTuple):
-    """What a search reads: the ``current`` chunks, and the ``centres`` of their cells if there are any.
+    """What a search reads: the ``current`` chunks and, if they come from an index, its ``cells`` and ``postings``.
 
     ``versions`` are the rows as they are stored, old ones included. Sizes and texts are taken from them, since that
     needs no shuffle.
@@ -60,7 +58,8 @@ class ChunkSource(NamedTuple):
 
     current: DataFrame
     versions: DataFrame
-    centres: np.ndarray | None = None
+    cells: DataFrame | None = None
+    postings: Postings | None = None
 
     @classmethod
     def of_feed(cls, changes: DataFrame) -> ChunkSource:
@@ -68,13 +67,13 @@ class ChunkSource(NamedTuple):
         return cls(current_chunks(changes), changes)
 
     @classmethod
-    def of_store(cls, store: Store) -> ChunkSource:
-        """A stored index, with the cells that :func:`search_index_cells` has left beside it."""
-        chunks, centres = stored_chunks(store), []
-        if store.has("cell_centres"):
-            centres = [centre for centre in store.read("cell_centres").toArrow()["centre"].to_pylist() if any(centre)]
-        versions = store.read("chunk_states") if store.has("chunk_states") else chunks
-        return cls(chunks, versions, np.array(centres) if centres else None)
+    def of_store(cls, store: Store, questions: DataFrame | None = None) -> ChunkSource:
+        """A stored index, or the part of it that some questions can reach."""
+        index = ChunkIndex.open(store)
+        if not index.revisions:
+            raise LookupError(f"No chunk index in {store.root}")
+        versions = index.versions(questions)
+        return cls(index.chunks(versions), versions, index.cells(), index.postings())
 
 
 def chunk_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,17 +106,18 @@ def chunk_text_embed(
     return store.replace("chunk_vectors", vectors).drop(*ATTRIBUTES)
 
 
-def search_index_build(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Replace ``search_index`` by the chunks with their unit vectors; ``unusable_chunks`` lists the rest."""
-    changes = read_table(spark, data_dir, "chunk_changes")
-    chunks = current_chunks(changes.withColumn("reason", embedding_problem()))
-    usable = chunks.where(F.col("reason").isNull()).withColumn("length", computed_once(norm("embedding")))
-    unit = F.transform("embedding", lambda x: (x / F.col("length")).cast("float")).alias("unit_vector")
-    tables = {
-        "search_index": usable.select(*CHUNK_KEY, *ATTRIBUTES, "chunk_text", unit, "change_id", "embedding"),
-        "unusable_chunks": chunks.where(F.col("reason").isNotNull()).drop("embedding"),
-    }
-    return Store(spark, store_dir).replace_all(tables)["search_index"].drop("change_id", "embedding")
+def search_index_build(
+    spark: SparkSession, data_dir: str, *, wording: bool = False, store_dir: str | None = None
+) -> DataFrame:
+    """Replace the stored index, and return its chunks with their unit vectors; ``unusable_chunks`` lists the rest.
+
+    With ``wording`` the index also keeps postings for the search by wording.
+    """
+    store = Store(spark, store_dir)
+    chunks = ChunkIndex.build(store, read_table(spark, data_dir, "chunk_changes"), wording=wording).chunks()
+    shown = [*CHUNK_KEY, *ATTRIBUTES, "chunk_text"]
+    store.replace("unusable_chunks", chunks.where("cell IS NULL").select(*shown, embedding_problem().alias("reason")))
+    return chunks.dropna(subset="cell").select(*shown, unit_vector("embedding").alias("unit_vector"))
 
 
 def search_index_refresh(
@@ -128,16 +128,26 @@ def search_index_refresh(
     embedder: Embedder | None = None,
     store_dir: str | None = None,
 ) -> DataFrame:
-    """Bring the stored ``text_index`` up to date, and tell for each chunk whether and how it changed.
+    """Bring the stored index up to date, and tell for each chunk whether and how its text changed.
 
-    A store without an index first gets the one of the changes made before ``since``.
+    A store without an index first gets the one of the changes made before ``since``. The index keeps the feed's
+    embeddings, or those that an ``embedder`` makes of the new and edited texts; only vectors of 64 are searched.
     """
-    store, embedder = Store(spark, store_dir), embedder or bigram_embedder()
-    changes = read_table(spark, data_dir, "chunk_changes")
-    if not store.has("text_index"):
-        earlier = current_chunks(changes.where(F.col("changed_at") < F.lit(since).cast("timestamp_ntz")))
-        _merge_entries(store, _embedded(earlier, embedder))
-    return refresh_index(store, current_chunks(changes), embedder)
+    store, changes = Store(spark, store_dir), read_table(spark, data_dir, "chunk_changes")
+    before = ChunkIndex.open(store)
+    if not before.revisions:
+        before = before.apply(changes.where(is_before("changed_at", since)), embedder)
+    described = F.struct(*ATTRIBUTES, "chunk_text")
+    old = before.chunks().select(*CHUNK_KEY, described.alias("old"))
+    new = before.apply(changes, embedder).chunks().select(*CHUNK_KEY, described.alias("new"))
+    action = (
+        F.when(F.col("old").isNull(), "added")
+        .when(F.col("new").isNull(), "removed")
+        .when(F.col("old.chunk_text") != F.col("new.chunk_text"), "changed")
+        .otherwise("kept")
+    )
+    compared = new.join(old, CHUNK_KEY, "full").withColumn("shown", F.coalesce("new", "old"))
+    return compared.select(*CHUNK_KEY, action.alias("action"), "shown.*")
 
 
 def search_index_serve(
@@ -148,32 +158,34 @@ def search_index_serve(
     Version 1 holds the changes made before ``since``, and serves the questions asked before then. The refresh
     writes only the later changes. Further questions can be put to the store with :func:`search_stored_index`.
     """
-    store, cutoff = Store(spark, store_dir), F.lit(since).cast("timestamp_ntz")
+    store = Store(spark, store_dir)
     questions, changes = read_table(spark, data_dir, "user_questions"), read_table(spark, data_dir, "chunk_changes")
-    states = chunk_states(store)
 
     def answers(version: int, asked: DataFrame) -> DataFrame:
         hits = search_stored_index(store, asked).withColumn("index_version", F.lit(version))
         return hits.select("question_id", "hit_rank", "index_version", "chunk_id", *ATTRIBUTES, "chunk_text", "score")
 
-    store.replace(states.name, states.fold(changes.where(F.col("changed_at") < cutoff)))
-    store.replace("served_hits", answers(1, questions.where(F.col("asked_at") < cutoff)))
-    states.merge(changes.where(F.col("changed_at") >= cutoff))
-    store.append("served_hits", answers(2, questions.where(F.col("asked_at") >= cutoff)))
+    index = ChunkIndex.build(store, changes.where(is_before("changed_at", since)))
+    store.replace("served_hits", answers(1, questions.where(is_before("asked_at", since))))
+    index.apply(changes.where(~is_before("changed_at", since)))
+    store.append("served_hits", answers(2, questions.where(~is_before("asked_at", since))))
     return store.read("served_hits")
 
 
-def search_stored_index(store: Store, questions: DataFrame) -> DataFrame:
-    """Each question's nearest chunks within its filters, with their texts. The stored index is only read."""
-    source = ChunkSource.of_store(store)
-    return with_chunk_text(meaning_matches(questions, source, "change_id"), source)
+def search_stored_index(store: Store, questions: DataFrame, by_wording: bool = False) -> DataFrame:
+    """Each question's nearest chunks within its filters, by meaning or ``by_wording``, with their texts.
+
+    The stored index is only read, and only the data files of it that the questions can reach.
+    """
+    source = ChunkSource.of_store(store, questions)
+    return with_chunk_text((wording_matches if by_wording else meaning_matches)(questions, source, "change_id"), source)
 
 
 def search_index_cells(spark: SparkSession, data_dir: str, *, k: int = 16, store_dir: str | None = None) -> DataFrame:
     """Group all chunks into ``k`` cells of similar meaning, stored as ``cell_centres`` and ``chunk_cells``."""
     store = Store(spark, store_dir)
     chunks = current_chunks(read_table(spark, data_dir, "chunk_changes"))
-    vectors = materialize(_searchable(chunks).select(*CHUNK_KEY, "embedding"), "vectors")
+    vectors = materialize(searchable(chunks).select(*CHUNK_KEY, "embedding"), "vectors")
     nothing = np.zeros((0, EMBEDDING_SIZE))
     cells = fit_cells(vectors, k) or Cells(nothing, nothing, np.zeros(0, np.int64))
     used = np.flatnonzero(cells.sizes).astype(np.int32)
@@ -187,23 +199,27 @@ def search_index_cells(spark: SparkSession, data_dir: str, *, k: int = 16, store
 
 def chunk_search(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """The chunks nearest in meaning to each question, among its own organisation's documents."""
-    questions, source = _questions_and_source(spark, data_dir, store_dir)
-    hits = with_chunk_text(meaning_matches(questions.drop(*FILTERS), source, "change_id"), source)
+    questions = read_table(spark, data_dir, "user_questions").drop(*FILTERS)
+    source = _source(spark, data_dir, store_dir, questions)
+    hits = with_chunk_text(meaning_matches(questions, source, "change_id"), source)
     return hits.select("question_id", "hit_rank", "chunk_id", *SHOWN, "score")
 
 
 def chunk_search_filtered(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """The nearest chunks among those that meet a question's file and position filters."""
-    questions, source = _questions_and_source(spark, data_dir, store_dir)
-    return meaning_matches(questions.dropna(how="all", subset=FILTERS), source, "file_name")
+    questions = read_table(spark, data_dir, "user_questions").dropna(how="all", subset=FILTERS)
+    return meaning_matches(questions, _source(spark, data_dir, store_dir, questions), "file_name")
 
 
 def chunk_search_lexical(
     spark: SparkSession, data_dir: str, *, limit: int = DEFAULT_RESULTS, store_dir: str | None = None
 ) -> DataFrame:
-    """The chunks closest in wording to each question. It needs no model and suits text without spaces."""
-    questions, source = _questions_and_source(spark, data_dir, store_dir)
-    return wording_matches(questions.drop(*FILTERS).withColumn("max_results", F.lit(limit)), source, "file_name")
+    """The chunks closest in wording to each question. It needs no model and suits text without spaces.
+
+    If the stored index keeps postings, no chunk's text is read.
+    """
+    questions = read_table(spark, data_dir, "user_questions").drop(*FILTERS).withColumn("max_results", F.lit(limit))
+    return wording_matches(questions, _source(spark, data_dir, store_dir, questions), "file_name")
 
 
 def chunk_search_approx(
@@ -219,21 +235,21 @@ def chunk_search_approx(
 
     If the store has the cells of :func:`search_index_cells` and no ``k`` is given, those are used.
     """
-    questions, source = _questions_and_source(spark, data_dir, store_dir)
-    questions, chunks = distinct_questions(_searchable(questions)), _searchable(source.current)
-    return approximate_matches(questions, chunks, CHUNK_KEY, limit, recall, k, None if k else source.centres)
+    questions, centres = distinct_questions(searchable(read_table(spark, data_dir, "user_questions"))), []
+    if store_dir and not k and (store := Store(spark, store_dir)).has("cell_centres"):
+        centres = [centre for centre in store.read("cell_centres").toArrow()["centre"].to_pylist() if any(centre)]
+    chunks = searchable(_source(spark, data_dir, store_dir).current)
+    return approximate_matches(questions, chunks, CHUNK_KEY, limit, recall, k, np.array(centres) if centres else None)
 
 
-def chunk_states(store: Store) -> MergedTable:
-    """The stored index that takes changes. Removals stay in it, so that a late older change cannot undo them."""
-    return MergedTable.of_latest(store, "chunk_states", CHUNK_KEY, "change_id")
+def is_before(column: str, moment: str) -> Column:
+    """Whether a timestamp lies before a date or time that is given as text."""
+    return F.col(column) < F.lit(moment).cast("timestamp_ntz")
 
 
-def stored_chunks(store: Store) -> DataFrame:
-    """The current chunks of a store with their embeddings: those of ``chunk_states``, or else of ``search_index``."""
-    if store.has("chunk_states"):
-        return chunk_states(store).read().where(F.col("chunk_text").isNotNull())
-    return store.read("search_index").unionByName(store.read("unusable_chunks"), allowMissingColumns=True)
+def searchable(rows: DataFrame) -> DataFrame:
+    """The rows with a usable ``embedding``, which they also get as ``features``."""
+    return rows.where(embedding_problem().isNull()).withColumn("features", F.col("embedding"))
 
 
 def current_chunks(changes: DataFrame) -> DataFrame:
@@ -259,11 +275,11 @@ def meaning_matches(questions: DataFrame, source: ChunkSource, column: str) -> D
     Questions that have the ``FILTERS`` columns are held to them, and their hits have a ``chunk_index`` too.
     The source's cells save work in large organisations and change no result.
     """
-    search = partial(best_matches, scorer=cosine_scorer)
-    if source.centres is not None:
-        search = partial(pruned_matches, centres=source.centres)
-    source = source._replace(current=_searchable(source.current))
-    return _matches(wanting_results(_searchable(questions)), questions, source, column, search)
+    search, carried = partial(best_matches, scorer=cosine_scorer), ["features"]
+    if source.cells is not None:
+        search, carried = partial(pruned_matches, cells=source.cells), [*carried, "cell", "distance"]
+    source = source._replace(current=searchable(source.current))
+    return _matches(wanting_results(searchable(questions)), questions, source, column, search, carried)
 
 
 def wording_matches(questions: DataFrame, source: ChunkSource, column: str) -> DataFrame:
@@ -275,8 +291,12 @@ def wording_matches(questions: DataFrame, source: ChunkSource, column: str) -> D
     request = ["org_code", "features", "max_results", *(name for name in FILTERS if name in questions.columns)]
     asked = asked.withColumn("request", F.sha2(F.to_json(F.struct(request)), 256))
     requests = asked.select(F.col("request").alias("question_id"), *request).distinct()
-    source = source._replace(current=source.current.withColumn("features", squeeze("chunk_text")))
-    hits = _matches(requests, requests, source, column, partial(best_matches, scorer=bigram_scorer))
+    if source.postings is None:
+        source = source._replace(current=source.current.withColumn("features", squeeze("chunk_text")))
+        hits = _matches(requests, requests, source, column, partial(best_matches, scorer=bigram_scorer), ["features"])
+    else:
+        hit = ["chunk_id", column, *["chunk_index"] * ("file_filter" in request)]
+        hits = search_postings(materialize(requests, "requests"), source.postings, source.current, hit)
     hits = hits.withColumnRenamed("question_id", "request")
     return lookup(asked.select("question_id", "request"), hits, "request", "inner").drop("request")
 
@@ -292,76 +312,31 @@ def with_chunk_text(hits: DataFrame, source: ChunkSource) -> DataFrame:
     return lookup(hits, never_broadcast(texts.dropDuplicates(["change_id"])), "change_id", "inner")
 
 
-def text_index(store: Store) -> DataFrame:
-    """The chunks of the stored ``text_index`` with their embeddings."""
-    return _text_index(store).read().where(F.col("chunk_text").isNotNull()).drop("revision")
-
-
-def refresh_index(store: Store, chunks: DataFrame, embedder: Embedder) -> DataFrame:
-    """Merge the difference between ``chunks`` and the stored ``text_index`` into it; return each chunk's action.
-
-    Only new and edited texts are embedded. Only what differs is written, in one step that happens whole or
-    not at all.
-    """
-    described, index = [*ATTRIBUTES, "chunk_text"], text_index(store)
-    old = index.select(*CHUNK_KEY, F.struct(described).alias("old"))
-    action = (
-        F.when(F.col("old").isNull(), "added")
-        .when(F.col("new").isNull(), "removed")
-        .when(F.col("old.chunk_text") != F.col("new.chunk_text"), "changed")
-        .otherwise("kept")
-    )
-    compared = chunks.select(*CHUNK_KEY, F.struct(described).alias("new")).join(old, CHUNK_KEY, "full")
-    compared = compared.withColumn("action", action)
-    differing = compared.where(~F.col("old").eqNullSafe(F.col("new"))).select(*CHUNK_KEY, "new.*", "action")
-    differing = materialize(differing, "differences")
-
-    embedded = _embedded(differing.where(F.col("action").isin("added", "changed")), embedder)
-    moved = differing.where(F.col("action") == "kept").join(index.select(*CHUNK_KEY, "embedding"), CHUNK_KEY)
-    removed = differing.where(F.col("action") == "removed")
-    _merge_entries(store, embedded.unionByName(moved).unionByName(removed, allowMissingColumns=True))
-    return compared.withColumn("shown", F.coalesce("new", "old")).select(*CHUNK_KEY, "action", "shown.*")
-
-
-def _text_index(store: Store) -> MergedTable:
-    return MergedTable.of_latest(store, "text_index", CHUNK_KEY, "revision")
-
-
-def _embedded(chunks: DataFrame, embedder: Embedder) -> DataFrame:
-    return chunks.withColumn("embedding", embedder(F.col("chunk_text")))
-
-
-def _merge_entries(store: Store, entries: DataFrame) -> None:
-    revision = F.lit(store.next_number("text_index")).alias("revision")
-    _text_index(store).merge(entries.select(*CHUNK_KEY, *ATTRIBUTES, "chunk_text", "embedding", revision), folded=True)
-
-
-def _questions_and_source(spark: SparkSession, data_dir: str, store_dir: str | None) -> tuple[DataFrame, ChunkSource]:
-    questions = read_table(spark, data_dir, "user_questions")
+def _source(
+    spark: SparkSession, data_dir: str, store_dir: str | None, questions: DataFrame | None = None
+) -> ChunkSource:
     if store_dir:
-        return questions, ChunkSource.of_store(Store(spark, store_dir))
-    return questions, ChunkSource.of_feed(read_table(spark, data_dir, "chunk_changes"))
-
-
-def _searchable(rows: DataFrame) -> DataFrame:
-    return rows.where(embedding_problem().isNull()).withColumn("features", F.col("embedding"))
+        return ChunkSource.of_store(Store(spark, store_dir), questions)
+    return ChunkSource.of_feed(read_table(spark, data_dir, "chunk_changes"))
 
 
 def _matches(
-    asked: DataFrame, counted: DataFrame, source: ChunkSource, column: str, search: Callable[..., DataFrame]
+    asked: DataFrame,
+    counted: DataFrame,
+    source: ChunkSource,
+    column: str,
+    search: Callable[..., DataFrame],
+    carried: list[str],
 ) -> DataFrame:
     """Search for the ``asked`` questions, in tiles that are sized by the cheaper superset ``counted``."""
     group, hit, limits = ["org_code"], ["chunk_id", column], ["max_results"]
     chunks, versions = source.current, source.versions
     if "file_filter" in asked.columns:
         group, hit, limits = [*group, "scope"], [*hit, "chunk_index"], [*limits, "max_chunk_index"]
-        # A question meets only the chunks of its scope: one file or, under the empty scope, its whole organisation.
-        scope = F.coalesce(F.concat(F.lit("file:"), "file_filter"), F.lit(""))
-        scopes = F.explode(F.array(F.concat(F.lit("file:"), "file_name"), F.lit("")))
-        asked, counted = asked.withColumn("scope", scope), counted.withColumn("scope", scope)
-        chunks, versions = chunks.withColumn("scope", scopes), versions.withColumn("scope", scopes)
+        asked, counted = asked.withColumn("scope", asked_scope()), counted.withColumn("scope", asked_scope())
+        chunks, versions = chunks.withColumn("scope", own_scopes()), versions.withColumn("scope", own_scopes())
         wanted = counted.select(group).distinct()
-        chunks = lookup(chunks.select(*group, *hit, "features"), wanted, group, "left_semi", costly=True)
+        chunks = lookup(chunks.select(*group, *hit, *carried), wanted, group, "left_semi", costly=source.cells is None)
     grid = tile_grid(counted.select(group), versions.select(group))
     asked = asked.select(*group, "question_id", *limits, "features")
-    return search(asked, chunks.select(*group, *hit, "features"), grid, hit)
+    return search(asked, chunks.select(*group, *hit, *carried), grid, hit)

@@ -15,6 +15,11 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 partitions Spark otherwise reports only an average block size, which hides skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A stream's state has an entry for every file, so it is kept on disk, and only its changes are checkpointed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A job of many small steps, or a stream that repeats them, outgrows the default of 100 compiled classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # With a writer per series open at once, a write that is partitioned by series needs no sort.

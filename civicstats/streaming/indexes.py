@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,16 +14,21 @@ from pyspark.sql.streaming import StreamingQuery
 from civicstats.functions.splitting import fixed_windows
 from civicstats.operators.documents import FILE_KEY, TEXT_EXTRACTORS, Extractor, chunk_table, extract_text
 from civicstats.operators.embedding import Embedder, bigram_embedder
-from civicstats.operators.joins import broadcast_if_small, lookup
-from civicstats.plans.search import ATTRIBUTES, CHUNK_KEY, chunk_states, stored_chunks
+from civicstats.operators.joins import lookup
+from civicstats.plans.search import is_before
+from civicstats.sources.chunk_index import ATTRIBUTES, CHUNK_KEY, ChunkIndex
 from civicstats.sources.merged import MergedTable
+from civicstats.sources.scratch import materialize
 from civicstats.sources.store import Store
+from civicstats.sources.tables import SCHEMAS, escape_glob, read_table
 from civicstats.streaming.runner import BATCH_BYTES, start_stream
+from civicstats.streaming.state import advancing_rows
 
-__all__ = ["document_index_stream", "search_index_stream"]
+__all__ = ["document_index_stream", "search_index_stream", "search_index_upkeep"]
 
 REFRESH_LAG = "1 day"
 TEXTS, CHUNKS, FILES = "uploaded_texts", "uploaded_chunks", "indexed_files"
+VERSIONS = "index_versions"
 
 
 def document_index_stream(
@@ -44,17 +51,24 @@ def start_document_index(
     extractors: Mapping[str, Extractor] = TEXT_EXTRACTORS,
     embedder: Embedder | None = None,
 ) -> StreamingQuery:
-    """Extract, chunk and embed new uploads at least once per ``lag``. Read the result with :func:`document_index`."""
+    """Extract, chunk and embed new uploads at least once per ``lag``. Read the result with :func:`document_index`.
+
+    Spark's state store knows each path's latest upload, so late and repeated ones are dropped before their contents
+    are read, and a batch never scans the list of indexed files.
+    """
     embedder = embedder or bigram_embedder()
 
-    def index(uploads: DataFrame, tag: str) -> None:
-        known = uploads.select(*FILE_KEY, "upload_id")
-        if store.has(FILES):
-            paths = broadcast_if_small(known.select(FILE_KEY))
-            known = known.union(store.read(FILES).join(paths, FILE_KEY, "left_semi").select(known.columns))
-        # An upload that a later one has already overtaken is not worth extracting.
-        newest = known.groupBy(FILE_KEY).agg(F.max("upload_id").alias("upload_id"))
-        texts = store.append(TEXTS, extract_text(uploads.join(newest, "upload_id", "left_semi"), extractors), tag=tag)
+    def newest(uploads: DataFrame) -> DataFrame:
+        origin = F.col("_metadata.file_path").alias("origin")
+        return advancing_rows(uploads.select(*FILE_KEY, "upload_id", origin), FILE_KEY, "upload_id")
+
+    def index(winners: DataFrame, tag: str) -> None:
+        winners = materialize(winners.select("upload_id", "origin"), "uploads")
+        # These are some of the batch's input files, whose names the driver holds anyway.
+        origins = [unquote(row.origin) for row in winners.select("origin").distinct().collect()]
+        uploads = winners.sparkSession.read.schema(SCHEMAS["staged_documents"]).parquet(*map(escape_glob, origins))
+        uploads = uploads.withColumn("origin", F.col("_metadata.file_path")).join(winners, winners.columns, "left_semi")
+        texts = store.append(TEXTS, extract_text(uploads.dropDuplicates(["upload_id"]), extractors), tag=tag)
         chunks = chunk_table(texts, fixed_windows).hint("rebalance")
         store.append(CHUNKS, chunks.withColumn("embedding", embedder(F.col("chunk_text"))), tag=tag)
         # Only this last write switches readers from a file's old chunks to its new ones.
@@ -62,7 +76,7 @@ def start_document_index(
         for name in (TEXTS, CHUNKS):
             store.defragment(name, partial(_of_current_uploads, store))
 
-    return start_stream(store, data_dir, "staged_documents", index, lag, batch_bytes)
+    return start_stream(store, data_dir, "staged_documents", index, lag, batch_bytes, newest)
 
 
 def document_index(store: Store) -> DataFrame:
@@ -76,18 +90,56 @@ def search_index_stream(
     """Apply the chunk changes that have arrived to the stored index, and return the chunks it then holds."""
     store = Store(spark, store_dir)
     start_search_index(store, data_dir, lag=None, batch_bytes=batch_bytes).awaitTermination()
-    return stored_chunks(store).select(*CHUNK_KEY, "change_id", *ATTRIBUTES, "chunk_text", "changed_at")
+    return ChunkIndex.open(store).chunks().select(*CHUNK_KEY, "change_id", *ATTRIBUTES, "chunk_text", "changed_at")
+
+
+def search_index_upkeep(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    built_before: str = "2024-03-01",
+    refreshed_before: str = "2024-10-01",
+    wording: bool = False,
+    batch_bytes: int = BATCH_BYTES,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Keep one index in step with its feed through a build, a refresh and a stream, and list its cells after each.
+
+    Version 1 is built from the changes before ``built_before``, version 2 adds those before ``refreshed_before``,
+    and version 3 streams in the rest. A version lists the chunks with a usable embedding. A ``cell`` holds 50 to 200
+    different vectors, and a chunk changes it only with its vector, a split or a merge. A run that was stopped resumes
+    after its last listed version, and ``chunk_search`` can read the store all the while.
+    """
+    store, changes = Store(spark, store_dir), read_table(spark, data_dir, "chunk_changes")
+    is_built, is_refreshed = is_before("changed_at", built_before), is_before("changed_at", refreshed_before)
+    steps = (
+        lambda: ChunkIndex.build(store, changes.where(is_built), wording=wording),
+        lambda: ChunkIndex.open(store).apply(changes.where(is_refreshed & ~is_built)),
+        lambda: start_search_index(store, data_dir, None, batch_bytes, refreshed_before).awaitTermination(),
+    )
+    done = len(store.live_folders(VERSIONS))
+    for version, step in enumerate(steps[done:], done + 1):
+        step()
+        placed = ChunkIndex.open(store).chunks().dropna(subset="cell").withColumn("index_version", F.lit(version))
+        store.append(VERSIONS, placed.select("index_version", *CHUNK_KEY, "change_id", *ATTRIBUTES, "cell"))
+    return store.read(VERSIONS)
 
 
 def start_search_index(
-    store: Store, data_dir: str, lag: str | None = REFRESH_LAG, batch_bytes: int = BATCH_BYTES
+    store: Store, data_dir: str, lag: str | None = REFRESH_LAG, batch_bytes: int = BATCH_BYTES, since: str | None = None
 ) -> StreamingQuery:
-    """Apply new chunk changes at least once per ``lag``. The searches can read the store meanwhile."""
+    """Apply new chunk changes, or those made ``since`` a date, at least once per ``lag``.
+
+    The searches can read the store meanwhile.
+    """
 
-    def apply(changes: DataFrame, tag: str) -> None:
-        chunk_states(store).merge(changes, tag=tag)
+    def apply(changes: DataFrame, _: str) -> None:
+        index = ChunkIndex.open(store).apply(changes.where(~is_before("changed_at", since)) if since else changes)
+        if index.is_worth_compacting():
+            index.compact()
 
-    return start_stream(store, data_dir, "chunk_changes", apply, lag, batch_bytes)
+    name = f"chunk_changes-{re.sub('[^0-9]', '', since)}" if since else None
+    return start_stream(store, data_dir, "chunk_changes", apply, lag, batch_bytes, name=name)
 
 
 def _indexed_files(store: Store) -> MergedTable:

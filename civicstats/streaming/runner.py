@@ -20,13 +20,16 @@ def start_stream(
     apply_batch: Callable[[DataFrame, str], None],
     interval: str | None,
     batch_bytes: int = BATCH_BYTES,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    name: str | None = None,
 ) -> StreamingQuery:
-    """Feed an input table to ``apply_batch`` every ``interval``, or without one until none of it is left.
+    """Feed an input table through ``prepare`` to ``apply_batch`` every ``interval``, or else until none is left.
 
     After a crash Spark hands over the last batch again. It then comes with the same tag, by which the
-    store knows the writes that it already has. The checkpoint lies in the store so that the two stay together.
+    store knows the writes that it already has. The checkpoint lies in the store so that the two stay together,
+    under the ``name`` of the stream or else of the table.
     """
-    writer = stream_table(store.spark, data_dir, table, batch_bytes).writeStream
+    writer = prepare(stream_table(store.spark, data_dir, table, batch_bytes)).writeStream
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    writer = writer.option("checkpointLocation", f"{store.root}/checkpoints/{table}")
+    writer = writer.option("checkpointLocation", f"{store.root}/checkpoints/{name or table}")
     return writer.foreachBatch(lambda batch, number: apply_batch(batch, f"batch{number}")).start()

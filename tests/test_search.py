@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from civicstats.functions import scoring
 from civicstats.functions.vectors import as_lists
+from civicstats.operators import cell_upkeep, nearest
 from civicstats.operators import cells as cell_operators
-from civicstats.operators import nearest
 from civicstats.operators.embedding import bigram_embedder
 from civicstats.plain_sql import duckdb_sql
 from civicstats.plans import search
+from civicstats.sources.chunk_index import ChunkIndex
 from civicstats.sources.tables import read_table
 from tests.brute_force import SPACES
 from tests.support import assert_same_rows, read_rows, rows_of, run_sql, tuples, write_table
@@ -38,11 +39,11 @@ def write_vectors(folder, chunks, questions=()):
 
 
 def write_clustered_vectors(folder):
-    """900 chunks and 100 questions on 30 subjects. Returns the folder and the subjects."""
+    """900 chunks and 100 questions on 30 subjects."""
     random = np.random.default_rng(4)
     subjects = random.normal(size=(30, 64))
     sides = (random.choice(subjects, count) + 0.5 * random.normal(size=(count, 64)) for count in (900, 100))
-    return write_vectors(folder, *sides), subjects
+    return write_vectors(folder, *sides)
 
 
 @pytest.fixture
@@ -101,10 +102,10 @@ def test_a_refresh_embeds_only_new_texts_and_survives_a_stop(spark, tmp_path, st
         )
 
     def index():
-        return tuples(search.text_index(store), "chunk_id", "chunk_text", "chunk_index", "embedding")
+        return tuples(ChunkIndex.open(store).chunks(), "chunk_id", "chunk_text", "chunk_index", "embedding")
 
     refresh(changes[:4], 1)
-    crash_before("text_index")
+    crash_before("chunk_index")
     with pytest.raises(RuntimeError):
         refresh(changes, 2)
     assert index() == sorted((*chunk, [1]) for chunk in before)
@@ -131,10 +132,10 @@ def test_a_served_index_is_refreshed_and_then_answers_without_the_feed(spark, tm
     expected = [(1, 1, "old", 1.0, 1), (1, 2, "gone", 0.125, 1), (2, 1, "new", 0.125, 2), (3, 1, "old", 1.0, 1)]
     assert tuples(served, *shown, "index_version") == expected
 
-    stored = store.live_folders("chunk_states")
+    stored = store.live_folders("chunk_index")
     later = search.search_stored_index(store, read_table(spark, folder, "user_questions"))
     assert tuples(later, *shown) == [(1, 1, "new", 0.125), (2, 1, "new", 0.125)]
-    assert store.live_folders("chunk_states") == stored
+    assert store.live_folders("chunk_index") == stored
 
 
 def test_the_searches_read_a_built_index_in_place_of_the_feed(spark, odd_dir, tmp_path, store):
@@ -147,22 +148,26 @@ def test_the_searches_read_a_built_index_in_place_of_the_feed(spark, odd_dir, tm
 
 def test_tiling_by_stored_cells_changes_no_result(spark, odd_dir, store, monkeypatch):
     monkeypatch.setattr(nearest, "MAX_BLOCK_ROWS", 20)
+    monkeypatch.setattr(cell_upkeep, "FRESH_SIZES", (3, 8))
     search.search_index_build(spark, odd_dir, store_dir=store.root)
-    search.search_index_cells(spark, odd_dir, k=4, store_dir=store.root)
-    for name in ("chunk_search", "chunk_search_filtered"):
+    assert ChunkIndex.open(store).cells().count() >= 4
+    for name, anchors in (("chunk_search", 2**16), ("chunk_search_filtered", 1)):
+        monkeypatch.setattr(cell_operators, "BROADCAST_ANCHORS", anchors)
+        monkeypatch.setattr(cell_operators, "MIN_SHELVES", 3)
         found = getattr(search, name)(spark, odd_dir, store_dir=store.root)
         assert_same_rows(rows_of(found), run_sql(duckdb_sql(name), odd_dir))
 
 
-def test_distant_cells_are_skipped_before_the_shuffle(spark, tmp_path, monkeypatch, visits):
-    monkeypatch.setattr(nearest, "MAX_BLOCK_ROWS", 100)
-    folder, subjects = write_clustered_vectors(tmp_path)
-    questions, chunks = (read_table(spark, folder, name) for name in ("user_questions", "chunk_changes"))
-    source = search.ChunkSource(chunks, chunks, subjects)
-    found = search.meaning_matches(questions.drop(*search.FILTERS), source, "chunk_text")
-    expected = run_sql(f"SELECT * EXCLUDE (file_name) FROM ({duckdb_sql('chunk_search')})", folder)
-    assert_same_rows(rows_of(found), expected)
-    assert sum(asked.count() for asked in visits) < 2 * questions.count()
+def test_distant_cells_are_skipped_before_the_shuffle(spark, tmp_path, store, monkeypatch, visits):
+    monkeypatch.setattr(nearest, "MAX_BLOCK_ROWS", 1_000)
+    random = np.random.default_rng(4)
+    subjects = random.normal(size=(20, 64))
+    sides = (subjects.repeat(count, 0) + 0.3 * random.normal(size=(20 * count, 64)) for count in (110, 5))
+    folder = write_vectors(tmp_path, *sides)
+    search.search_index_build(spark, folder, store_dir=store.root)
+    found = search.chunk_search(spark, folder, store_dir=store.root)
+    assert_same_rows(rows_of(found), run_sql(duckdb_sql("chunk_search"), folder))
+    assert 100 <= sum(asked.count() for asked in visits) < 200
 
 
 def test_text_vectors_are_unit_length_and_reproducible(spark, data_dir, store):
@@ -221,12 +226,16 @@ def test_cells_that_do_not_settle_are_reported(spark, tmp_path, monkeypatch):
 
 
 def check_recall(spark, data_dir, k, **options):
+    check_hits(search.chunk_search_approx(spark, data_dir, k=k, **options), data_dir)
+
+
+def check_hits(result, data_dir):
     chunks = searchable(data_dir)
     matrix = np.array(list(chunks.values()))
     usable = run_sql(duckdb_sql("searchable_questions"), data_dir)
     questions = {row["question_id"]: unit(row["embedding"]) for row in usable}
     found, good = defaultdict(list), []
-    for question, *hit in tuples(search.chunk_search_approx(spark, data_dir, k=k, **options)):
+    for question, *hit in tuples(result):
         found[question].append(hit)
     assert found.keys() == questions.keys()
     for question, hits in found.items():
@@ -259,6 +268,6 @@ def test_approximate_search_starts_from_stored_cells(spark, sample_dir, store, m
 
 
 def test_a_question_visits_few_of_many_cells_where_chunks_cluster(spark, tmp_path, visits):
-    check_recall(spark, write_clustered_vectors(tmp_path)[0], None)
+    check_recall(spark, write_clustered_vectors(tmp_path), None)
     cells = [cell for (cell,) in tuples(visits[0], "cell")]
     assert len(set(cells)) >= 20 and len(cells) < 800

@@ -6,8 +6,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from civicstats.plain_sql import duckdb_sql
-from civicstats.plans.search import stored_chunks
+from civicstats.plans.search import chunk_search
 from civicstats.sources import store as store_module
+from civicstats.sources.chunk_index import ChunkIndex
 from civicstats.sources.merged import MergedTable
 from civicstats.sources.raw_tables import RawTables
 from civicstats.streaming import indexes, portal, totals
@@ -66,9 +67,11 @@ def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, odd_dir
 
 
 def test_search_index(interrupted, odd_dir, store):
-    result = interrupted(indexes.search_index_stream, "chunk_changes", "chunk_states")
+    result = interrupted(indexes.search_index_stream, "chunk_changes", "chunk_index")
     assert_same_rows(rows_of(result), run_sql(duckdb_sql("search_index_stream"), odd_dir))
-    assert "embedding" in stored_chunks(store).columns
+    found = chunk_search(store.spark, odd_dir, store_dir=store.root)
+    assert_same_rows(rows_of(found), run_sql(duckdb_sql("chunk_search"), odd_dir))
+    assert len(ChunkIndex.open(store).revisions) < DELIVERIES
 
 
 @pytest.mark.parametrize("stop", ["uploaded_texts", "uploaded_chunks", "indexed_files"])
@@ -107,3 +110,20 @@ def test_a_running_stream_picks_up_later_uploads(spark, tmp_path, store):
         assert tuples(indexes.document_index(store), "chunk_text") == [("y" * 40,)]
     finally:
         query.stop()
+
+
+def test_late_and_repeated_uploads_are_dropped_without_a_look_at_the_index(spark, tmp_path, store, monkeypatch):
+    def deliver(part, *uploads):
+        rows = [{"upload_id": number, "file_path": path, "content": b"%d " % number * 20} for number, path in uploads]
+        folder = write_table(tmp_path, "staged_documents", rows, part)
+        indexes.start_document_index(store, folder, lag=None).awaitTermination()
+
+    deliver(0, (5, "a.md"), (2, "a.md"), (3, "b.md"), (3, "b.md"))
+    with monkeypatch.context() as patch:
+        patch.delattr(store_module.Store, "read")
+        deliver(1, (4, "a.md"), (5, "a.md"))
+        deliver(2, (1, "a.md"), (6, "b.md"), (7, "c.md"))
+    assert tuples(store.read("uploaded_texts"), "upload_id") == [(3,), (5,), (6,), (7,)]
+    assert tuples(indexes.document_index(store), "file_path", "upload_id") == [("a.md", 5), ("b.md", 6), ("c.md", 7)]
+    state = spark.read.format("statestore").load(f"{store.root}/checkpoints/staged_documents")
+    assert tuples(state, "key.file_path", "value.groupState.version") == [("a.md", 5), ("b.md", 6), ("c.md", 7)]
