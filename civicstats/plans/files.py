@@ -15,11 +15,20 @@ from civicstats.operators.ranking import first_rows, latest_by_id
 from civicstats.plans import series
 from civicstats.sources import csv_files
 from civicstats.sources.csv_files import ENCODINGS, parse_files
+from civicstats.sources.csv_ranges import load_ranges
 from civicstats.sources.raw_tables import FILE_ID, RawTables
+from civicstats.sources.stage import scan_files
 from civicstats.sources.store import Store
 from civicstats.sources.tables import read_table
 
-__all__ = ["csv_decode", "csv_rows_repaired", "csv_repair_audit", "population_files_load", "tram_report_from_files"]
+__all__ = [
+    "csv_decode",
+    "csv_rows_repaired",
+    "csv_repair_audit",
+    "csv_ranges_load",
+    "population_files_load",
+    "tram_report_from_files",
+]
 
 # The headers under which publishers deliver two of the series, and the columns they become.
 POPULATION_HEADERS = {"年次": "stat_year", "月次": "stat_month", "性別": "member1", "人数【人】": "value1"}
@@ -49,6 +58,26 @@ def csv_repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_files.repair_counts(parse_files(spread(_successful(spark, data_dir), "fetch_id")), "fetch_id")
 
 
+def csv_ranges_load(
+    spark: SparkSession, data_dir: str, *, range_bytes: int = 4_096, landed: str = "", store_dir: str | None = None
+) -> DataFrame:
+    """Load CSV files in independent byte ranges, so that many workers share a file, quoted line breaks and all.
+
+    The files are the successful downloads or, given a ``landed`` folder, its ``*.csv`` files of any size, whose
+    ``fetch_id`` is a hash of their path; for those, ranges of some megabytes are best. Each range in which a record
+    starts is stored in ``range_rows`` with its ``loaded_rows``, which together are those of ``csv_rows_repaired``.
+    ``range_files`` has every file's encoding, or why it failed.
+    """
+    store, files = Store(spark, store_dir), _successful(spark, data_dir).withColumnRenamed("fetch_id", "file_id")
+    if landed:
+        files = scan_files(spark, landed, "*.[cC][sS][vV]").selectExpr("xxhash64(path) AS file_id", "path", "length")
+    outcomes, ranges = load_ranges(files, range_bytes)
+    outcomes = outcomes.join(files, "file_id") if landed else outcomes
+    tables = {"range_files": outcomes, "range_rows": ranges}
+    tables = {name: rows.withColumnRenamed("file_id", "fetch_id") for name, rows in tables.items()}
+    return store.replace_all(tables)["range_rows"]
+
+
 def population_files_load(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Gather all publishers' current population files into one typed table, ``population``."""
     files = current_downloads(spark, data_dir).select("fetch_id", "org_code", "content")

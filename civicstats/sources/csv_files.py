@@ -99,11 +99,8 @@ def repaired_rows(blocks: DataFrame, *keep: Column | str, with_header: bool = Fa
     ).select(*kept, "first_row", "width", F.posexplode("all").alias("offset", "record"))
     row_no = F.col("first_row") + F.col("offset") - 1
     is_data = (F.col("offset") > 0) & ~is_blank_record("record")
-    padding = F.array_repeat(F.lit(""), F.col("width") - F.size("record"))
-    fitted = F.slice(F.concat("record", padding), 1, F.col("width"))
-    cells = F.when(F.size("record") == F.col("width"), F.col("record")).otherwise(fitted)
     records = records.where(is_data | (row_no == 0) if with_header else is_data)
-    return records.select(*kept, row_no.alias("row_no"), cells.alias("cells"))
+    return records.select(*kept, row_no.alias("row_no"), fitted(F.col("record"), F.col("width")).alias("cells"))
 
 
 def repair_counts(blocks: DataFrame, file_id: str) -> DataFrame:
@@ -128,7 +125,18 @@ def repair_counts(blocks: DataFrame, file_id: str) -> DataFrame:
     )
 
 
-def is_blank_record(cells: str) -> Column:
+def fitted(cells: Column, width: Column) -> Column:
+    """A record's cells cut to a width, or padded to it with ``''``."""
+    padded = F.concat(cells, F.array_repeat(F.lit(""), width - F.size(cells)))
+    return F.when(F.size(cells) == width, cells).otherwise(F.slice(padded, 1, width))
+
+
+def is_mistakable(content: bytes, encoding: str) -> bool:
+    """Whether a file starts as UTF-16. Python's CP932 would read its bytes FE and FF as private-use characters."""
+    return content.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)) and codecs.lookup(encoding).name == "cp932"
+
+
+def is_blank_record(cells: Column | str) -> Column:
     """Whether all cells of a record are empty or white space. The first cell usually settles it."""
     return is_blank(F.get(cells, 0)) & is_blank(F.concat_ws("", cells))
 
@@ -157,8 +165,7 @@ def _verdict() -> Column:
 
 def _readings(content: bytes | None, encodings: Sequence[str]) -> Iterator[tuple[str, str]]:
     for encoding in encodings if content is not None else ():
-        # Python's CP932 reads the bytes FE and FF as private-use characters, and so would take UTF-16 for its own.
-        if content.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)) and codecs.lookup(encoding).name == "cp932":
+        if is_mistakable(content, encoding):
             continue
         try:
             yield encoding, content.decode(encoding).removeprefix(BYTE_ORDER_MARK)

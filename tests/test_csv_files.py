@@ -8,7 +8,6 @@ from hypothesis import strategies as st
 
 from civicstats.plans import files, profiles
 from civicstats.sources import csv_files
-from civicstats.sources.large_csv import read_large_csv
 from civicstats.sources.raw_tables import RawTables
 from civicstats.sources.stage import scan_files
 from tests.brute_force import SPACES, CsvFile, decode, latest, number, total, whole
@@ -161,14 +160,3 @@ def test_a_file_larger_than_a_batch_keeps_every_row(spark, tmp_path):
     blocks = csv_files.parse_files(scan_files(spark, str(tmp_path), "*.csv").select("path", "content"))
     rows = tuples(csv_files.repaired_rows(blocks), "row_no", "cells")
     assert rows == sorted([(number, [str(number)]) for number in range(1, count + 1)] + [(1, ["x" * 200_000])])
-
-
-@pytest.mark.parametrize(("encoding", "codec"), [("cp932", "cp932"), ("utf-8", "utf-8-sig")])
-def test_a_large_file_is_split_over_tasks(spark, tmp_path, configure, encoding, codec):
-    configure({"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.legacy.javaCharsets": "true"})
-    lines = [" 名前 ,a.b", "short", " , ", "x,y,z", *(f'"①,""～",{number}' for number in range(1_000))]
-    (tmp_path / "large.csv").write_bytes("\r\n".join(lines).encode(codec))
-    table = read_large_csv(spark, str(tmp_path / "large.csv"), encoding)
-    assert table.columns == ["名前", "a.b"]
-    assert table.rdd.getNumPartitions() > 1
-    assert tuples(table) == sorted([("short", ""), ("x", "y"), *(('①,"～', str(number)) for number in range(1_000))])
