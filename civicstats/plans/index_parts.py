@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicstats.functions.periods import is_before
 from civicstats.functions.vectors import EMBEDDING_SIZE, dot, norm
 from civicstats.operators.joins import lookup
 from civicstats.operators.partitioning import input_bytes
 from civicstats.operators.postings import entries
 from civicstats.operators.quantization import Codebook, compressed_matches, restored_vector, train_codebook, with_codes
 from civicstats.plans import search
-from civicstats.plans.search import DEFAULT_RESULTS, ChunkSource, distinct_questions, is_before, searchable
+from civicstats.plans.search import DEFAULT_RESULTS, ChunkSource, distinct_questions, searchable
 from civicstats.sources.chunk_index import CHUNK_KEY, ChunkIndex
 from civicstats.sources.scratch import materialize
 from civicstats.sources.store import Store

@@ -5,17 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicstats.functions.periods import is_before
+from civicstats.functions.text import is_blank
 from civicstats.operators import profiling
 from civicstats.operators.joins import lookup
 from civicstats.operators.measures import SLOTS, VALUE_SLOTS
 from civicstats.operators.partitioning import spread
 from civicstats.operators.ranking import first_rows
 from civicstats.operators.semantic import per_series
+from civicstats.operators.summaries import frequent_values, summarize
 from civicstats.plans.files import current_downloads
 from civicstats.plans.series import statistics
 from civicstats.sources.csv_files import parse_files, repaired_rows
 from civicstats.sources.model import read_model
 from civicstats.sources.scratch import materialize
+from civicstats.sources.store import Store
 from civicstats.sources.tables import read_table
 
 __all__ = [
@@ -25,10 +29,12 @@ __all__ = [
     "describe_from_table_data",
     "column_top_values",
     "column_profile_approx",
+    "column_profile_refresh",
 ]
 
 TABLE = ["org_code", "series"]
 AUDIT_TABLE = "DATASET_CATALOG"
+SUMMARIES = "column_summaries"
 
 # 2^14 registers estimate a distinct count within 0.8% (one standard error).
 DISTINCT_SKETCH_BITS = 14
@@ -93,6 +99,40 @@ def column_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.select("series", F.inline("slots")).where(F.col("cells") > 0)
 
 
+def column_profile_refresh(
+    spark: SparkSession, data_dir: str, *, since: str = "2020-01-01", store_dir: str | None = None
+) -> DataFrame:
+    """The values that fill over a thousandth of each series' columns, kept current from small stored summaries.
+
+    Version 1 covers the rows loaded before ``since``, and version 2 adds the rest as a second load. ``estimate`` is
+    what the version's summary says, and is at most a thousandth of the column's ``cells`` below the exact
+    ``frequency``. Blank cells are ignored.
+    """
+    store, rows = Store(spark, store_dir), read_table(spark, data_dir, "stat_rows")
+    earlier, later = rows.where(is_before("loaded_at", since)), rows.where(~is_before("loaded_at", since))
+    first = frequent_values(summarize_load(store, "first", earlier), _filled_cells(earlier))
+    second = frequent_values(summarize_load(store, "second", later), _filled_cells(rows))
+    return first.select(F.lit(1).alias("profile_version"), "*").union(second.select(F.lit(2), "*"))
+
+
+def summarize_load(store: Store, load: str, rows: DataFrame) -> DataFrame:
+    """Merge the statistical rows of a named load into ``column_summaries``, and return the summary as of that load.
+
+    No earlier rows are read. The name is committed with the summary, so a load that comes again is not counted twice.
+    """
+    if not load:
+        raise ValueError("A load needs a name by which it can be recognised.")
+    versions = store.live_folders(SUMMARIES)
+    if known := [version for version in versions if version.tag == load]:
+        return store.read(SUMMARIES, known)
+    latest = store.read(SUMMARIES, versions[-1:]) if versions else None
+    return store.append(SUMMARIES, summarize(_filled_cells(rows), latest), tag=load)
+
+
+def _filled_cells(rows: DataFrame) -> DataFrame:
+    return rows.unpivot("series", SLOTS, "column_name", "cell_text").where(~is_blank("cell_text"))
+
+
 def _sketched(slot: str) -> Column:
     value = f"{slot}_real"
     quantiles = F.percentile_approx(value, [0.5, 0.95], QUANTILE_ACCURACY)

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicstats.functions.periods import is_before
 from civicstats.functions.scoring import bigram_scorer, cosine_scorer
 from civicstats.functions.text import squeeze
 from civicstats.functions.vectors import EMBEDDING_SIZE, as_lists, embedding_problem, unit_vector
@@ -242,11 +243,6 @@ def chunk_search_approx(
     return approximate_matches(questions, chunks, CHUNK_KEY, limit, recall, k, np.array(centres) if centres else None)
 
 
-def is_before(column: str, moment: str) -> Column:
-    """Whether a timestamp lies before a date or time that is given as text."""
-    return F.col(column) < F.lit(moment).cast("timestamp_ntz")
-
-
 def searchable(rows: DataFrame) -> DataFrame:
     """The rows with a usable ``embedding``, which they also get as ``features``."""
     return rows.where(embedding_problem().isNull()).withColumn("features", F.col("embedding"))

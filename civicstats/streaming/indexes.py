@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from civicstats.functions.periods import is_before
 from civicstats.functions.splitting import fixed_windows
 from civicstats.operators.documents import FILE_KEY, TEXT_EXTRACTORS, Extractor, chunk_table, extract_text
 from civicstats.operators.embedding import Embedder, bigram_embedder
 from civicstats.operators.joins import lookup
-from civicstats.plans.search import is_before
 from civicstats.sources.chunk_index import ATTRIBUTES, CHUNK_KEY, ChunkIndex
 from civicstats.sources.merged import MergedTable
 from civicstats.sources.scratch import materialize
