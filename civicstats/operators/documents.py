@@ -12,6 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicstats.functions.html_blocks import as_markdown, html_blocks
 from civicstats.functions.splitting import natural_pieces
 from civicstats.operators.layout import to_markdown
 from civicstats.sources.pdf import RunReader, read_runs
@@ -33,6 +34,12 @@ def utf8_text(content: Column) -> Column:
     return F.try_validate_utf8(body.cast("string"))
 
 
+def html_text(content: Column) -> Column:
+    """An extractor for HTML in UTF-8: Markdown without scripts and without what is marked up as navigation."""
+    page = utf8_text(content)
+    return F.when(page.isNotNull(), as_markdown(html_blocks(page)))
+
+
 TEXT_EXTRACTORS: Mapping[str, Extractor] = {"md": utf8_text, "txt": utf8_text}
 
 
