@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import unicodedata
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from civicstats.functions.guarded import guarded_text_udf
+
 # The characters with the Unicode White_Space property, which is what ``(?U)\s`` matches on the JVM.
 WHITE_SPACE = "\t\n\v\f\r \x85\xa0" + "".join(
     map(chr, [0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
@@ -30,6 +35,11 @@ def squeeze(text: Column | str) -> Column:
     return F.regexp_replace(F.lower(text), r"(?U)\s+", "")
 
 
+def normalized(text: Column | str) -> Column:
+    """A text in Unicode NFKC, which Spark has no built-in for, and in lower case. Null becomes ``''``."""
+    return F.lower(F.coalesce(guarded_text_udf(partial(unicodedata.normalize, "NFKC"))(text), F.lit("")))
+
+
 def bigrams(text: Column | str) -> Column:
     """All pairs of adjacent code points. They stand in for words in Japanese, which has no spaces."""
     return F.regexp_extract_all(text, F.lit(r"(?s)(?=(..))."), 1)

@@ -1,33 +1,18 @@
-"""Reading free-text questions: the model fields they mention, and the verified query they resemble."""
+"""Reading free-text questions: the fields and members they mention, and the verified query they resemble."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicstats.functions.json_text import constant
-from civicstats.functions.planning import computed_once
-from civicstats.functions.text import bigrams, squeeze
-from civicstats.sources.model import Entry, text_table
-
-# The year before the first of each Japanese era.
-ERA_OFFSETS = {"昭和": 1925, "平成": 1988, "令和": 2018}
-# The numbers from one to ten, in Japanese and in English.
-NUMERALS = {
-    word: number
-    for words in ("一二三四五六七八九十", "one two three four five six seven eight nine ten".split())
-    for number, word in enumerate(words, 1)
-}
-
-_RECENT = rf"(?:直近|最近|過去|ここ|\blast|\bpast)の? *([1-9]\d?|{'|'.join(NUMERALS)}) *(?:[かヶ]?年|years?)"
-_ERA = "|".join(ERA_OFFSETS)
-_YEAR = rf"(?:{_ERA})(?:元|\d{{1,2}})|(?<!\d)(?:19|20)\d\d(?!\d)"
-_PERIOD = (
-    rf"(?i)(?:(?:since|from|until|between) )?({_YEAR})(?:年度?)?(?:\d{{1,2}}月)?"
-    rf"(?: *(?:から|[~〜–-]|to|through|(?<=between .{{4}} )and) *({_YEAR}|\d{{1,2}}年)|から|以降|以後|まで|以前)?"
-)
+from civicstats.functions.text import bigrams, is_blank, squeeze
+from civicstats.operators.joins import lookup
+from civicstats.operators.phrases import find_phrases
+from civicstats.operators.semantic import MEMBER_SLOTS, per_series, slot_cell
+from civicstats.sources.model import Entry, SemanticModel, text_table
+from civicstats.sources.scratch import materialize
 
 
 def tag_synonyms(questions: DataFrame, entries: Sequence[Entry]) -> DataFrame:
@@ -37,18 +22,43 @@ def tag_synonyms(questions: DataFrame, entries: Sequence[Entry]) -> DataFrame:
     """
     fields = ("entry_name", "entry_kind", "series")
     records = [
-        {**{field: getattr(entry, field) for field in fields}, "synonym": synonym, "needle": synonym.lower()}
+        {**{field: getattr(entry, field) for field in fields}, "synonym": synonym, "phrase": synonym.lower()}
         for entry in entries
         for synonym in entry.synonyms or ()
         if synonym
     ]
-    synonyms = text_table(questions.sparkSession, records, *fields, "synonym", "needle")
-    # A synonym that several entries share is looked for only once.
-    needles = constant(sorted({record["needle"] for record in records}), "array<string>")
-    texts = questions.select("question_id", computed_once(F.lower("question")).alias("text"))
-    found = texts.select("question_id", F.explode(F.filter(needles, F.col("text").contains)).alias("needle"))
+    synonyms = text_table(questions.sparkSession, records, *fields, "synonym", "phrase")
+    found = find_phrases(questions.withColumn("text", F.lower("question")), synonyms, "question_id")
     longest = F.min(F.struct(-F.length("synonym"), "synonym"))["synonym"].alias("synonym")
-    return found.join(F.broadcast(synonyms), "needle").groupBy("question_id", *fields).agg(longest)
+    return lookup(found, synonyms, "phrase", "inner").groupBy("question_id", *fields).agg(longest)
+
+
+def published_members(rows: DataFrame, model: SemanticModel) -> DataFrame:
+    """Every ``member`` that is not blank and that an organisation publishes in a category ``dimension``."""
+    records = {
+        series: [{"dimension": entry.entry_name, "slot": entry.slot} for entry in entries if entry.slot in MEMBER_SLOTS]
+        for series, entries in model.by_series("dimension").items()
+    }
+    lines = per_series(rows.select("org_code", "series", *MEMBER_SLOTS), records, "dimension: string, slot: string")
+    members = lines.select("org_code", "dimension", slot_cell(MEMBER_SLOTS).alias("member")).distinct()
+    return members.where(~is_blank("member"))
+
+
+def tag_members(questions: DataFrame, members: DataFrame) -> DataFrame:
+    """One row per ``question_id`` and each of its organisation's members that it names, ignoring case.
+
+    ``first_pos`` is where the member first occurs. It ``stands_alone`` unless it always lies within a longer one.
+    """
+    members = materialize(members.withColumn("phrase", F.lower("member")), "members")
+    texts = questions.withColumn("text", F.lower("question"))
+    found = find_phrases(texts, members, "question_id", ["org_code"]).repartition("question_id").distinct()
+    end = F.col("position") + F.length("phrase")
+    earlier = Window.partitionBy("question_id").orderBy("position", -end).rowsBetween(Window.unboundedPreceding, -1)
+    found = found.withColumn("is_free", end > F.zeroifnull(F.max(end).over(earlier)))
+    found = found.groupBy("question_id", "org_code", "phrase")
+    found = found.agg(F.min("position").alias("first_pos"), F.max("is_free").alias("stands_alone"))
+    named = lookup(found, members, ["org_code", "phrase"], "inner", costly=True)
+    return named.select("question_id", "dimension", "member", "first_pos", "stands_alone")
 
 
 def match_verified(questions: DataFrame, verified: Sequence[Entry]) -> DataFrame:
@@ -68,49 +78,6 @@ def match_verified(questions: DataFrame, verified: Sequence[Entry]) -> DataFrame
     return scored.groupBy("question_id").agg(best.alias("verified_query"), F.max("similarity").alias("similarity"))
 
 
-def narrowed(text: str) -> Column:
-    """A text with its full-width letters, digits and signs written as ASCII."""
-    ascii_points = range(0x21, 0x7F)
-    return F.translate(text, "".join(chr(0xFEE0 + point) for point in ascii_points), "".join(map(chr, ascii_points)))
-
-
-def mentioned_periods(question: Column) -> Column:
-    """The ``first`` and ``last`` year of every year, range and open range that a :func:`narrowed` question names.
-
-    Years are those from 1900 to 2099, or of a Japanese era. The end of a range may leave out its era or century.
-    """
-
-    def number(year: Column) -> Column:
-        return F.regexp_extract(F.replace(year, F.lit("元"), F.lit("1")), r"\d+", 0).try_cast("int")
-
-    def offset(year: Column) -> Column:
-        return constant(ERA_OFFSETS, "map<string, int>")[F.regexp_extract(year, _ERA, 0)]
-
-    def period(phrase: Column) -> Column:
-        start, end = F.regexp_extract(phrase, _PERIOD, 1), F.regexp_extract(phrase, _PERIOD, 2)
-        named = number(start) + F.zeroifnull(offset(start))
-        inherited = F.when(number(end) < 100, F.coalesce(offset(start), named - named % 100))
-        other = number(end) + F.coalesce(offset(end), inherited, F.lit(0))
-        is_until, is_since = phrase.rlike("(?i)^until|(まで|以前)$"), phrase.rlike("(?i)^since|^from|(から|以降|以後)$")
-        open_end = F.when(is_until, 0).when(is_since, 9999)
-        ends = named, F.coalesce(other, open_end)
-        return F.struct(F.least(*ends).alias("first"), F.greatest(*ends).alias("last"))
-
-    return F.transform(F.regexp_extract_all(F.coalesce(question, F.lit("")), F.lit(_PERIOD), 0), period)
-
-
-def recent_years(question: Column) -> Column:
-    """How many of the latest years a :func:`narrowed` question asks for, as in "the last two years"; else null."""
-    count = F.regexp_extract(F.lower(question), _RECENT, 1)
-    return F.coalesce(count.try_cast("int"), constant(NUMERALS, "map<string, int>")[count])
-
-
-def is_asked_year(periods: str = "periods") -> Column:
-    """Whether ``stat_year`` lies in one of the :func:`mentioned_periods`. A question that names none asks for all."""
-    year = F.col("stat_year").try_cast("int")
-    return (F.size(periods) == 0) | F.exists(periods, lambda period: year.between(period["first"], period["last"]))
-
-
 def _bigram_rows(rows: DataFrame, key: str, text: str, size: str) -> DataFrame:
     sets = rows.select(key, F.array_distinct(bigrams(squeeze(text))).alias("bigrams"))
     return sets.select(key, F.size("bigrams").alias(size), F.explode_outer("bigrams").alias("bigram"))

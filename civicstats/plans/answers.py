@@ -4,23 +4,25 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from civicstats.functions.asked_periods import is_asked_period, mentioned_periods, names_a_month, recent_years
 from civicstats.functions.json_text import constant
-from civicstats.functions.periods import is_month, is_year
-from civicstats.functions.text import is_blank
+from civicstats.functions.periods import is_month, is_year, month_number
+from civicstats.functions.text import is_blank, normalized
 from civicstats.functions.vectors import embedding_problem
 from civicstats.operators.joins import lookup, never_broadcast
-from civicstats.operators.questions import is_asked_year, mentioned_periods, narrowed, recent_years, tag_synonyms
+from civicstats.operators.questions import tag_synonyms
 from civicstats.operators.routing import route, train_router
 from civicstats.operators.semantic import MEMBER_SLOTS, aggregate_cells, fact_cells, unlike_dimensions
 from civicstats.plans.questions import labelled_questions
 from civicstats.plans.search import ChunkSource, current_chunks, meaning_matches, with_chunk_text, wording_matches
-from civicstats.plans.verified import MIN_SIMILARITY, verified_figures
+from civicstats.plans.series import MONTHS_PER_YEAR, RECENT_MONTHS
+from civicstats.plans.verified import MONTHLY, OWN, REPORTS, WHOLE, asking_for_reports, verified_figures
 from civicstats.sources.concurrency import for_each
 from civicstats.sources.model import SemanticModel, read_flagged_model
-from civicstats.sources.scratch import materialize
+from civicstats.sources.scratch import materialize, scratch_path
 from civicstats.sources.tables import read_table
 
 __all__ = ["answer_questions"]
@@ -64,40 +66,78 @@ def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The result has one row per piece of an answer. A question that is close to a verified query gets that report's
     figures. Otherwise a ``figure`` is a fact that the question names, by month or category if it asks for that.
-    Figures cover all years, unless the question names years or ranges of them. "The last three years" of a fact
-    end with its latest figure, whereas a report keeps its own span. A ``passage`` is one of the nearest chunks
-    within the question's filters and ``max_results``; they are given when the question is routed to the documents
-    or gets no figure. A question for which neither was found has one row of kind ``none``.
+    A question that names years, months or ranges of them gets all figures of just those, even beyond a report's own
+    span, and "the last three years" end with the latest figure. A ``passage`` is one of the nearest chunks within
+    the question's filters and ``max_results``; they are given when the question is routed to the documents or gets
+    no figure. A question for which neither was found has one row of kind ``none``.
     """
-    model, questions = read_flagged_model(spark, data_dir), labelled_questions(spark, data_dir)
-    router = materialize(train_router(questions.where(F.col("tool_label").isNotNull())), "router")
-    routed = questions.join(route(questions, router).withColumnRenamed("predicted_tool", "tool"), "question_id")
-    questions = materialize(_with_mentions(routed, model), "questions")
-
-    rows, changes = read_table(spark, data_dir, "stat_rows"), read_table(spark, data_dir, "chunk_changes")
-    branches = {
-        "reported": lambda: _reported_figures(questions, model, data_dir),
-        "named": lambda: _named_figures(_requests(questions, model), rows, model),
+    return answers_to(labelled_questions(spark, data_dir), data_dir)
+
+
+def answers_to(questions: DataFrame, data_dir: str) -> DataFrame:
+    """What :func:`answer_questions` gives for some distinct questions. No answer depends on which others are asked."""
+    spark = questions.sparkSession
+    model = read_flagged_model(spark, data_dir)
+    labelled = labelled_questions(spark, data_dir).dropna(subset="tool_label")
+    texts = materialize(_with_periods(questions.withColumn("text", normalized("question"))), "questions")
+    steps = {
+        "tools": lambda: route(texts, materialize(train_router(labelled), "router")),
+        "matches": lambda: _with_span(asking_for_reports(texts, model)),
+        "requests": lambda: _requests(_with_mentions(texts, model), model),
     }
-    reported, named = for_each(spark, branches, lambda name: materialize(branches[name](), name)).values()
-    named = named.join(reported.select("question_id").distinct(), "question_id", "left_anti")
+    tools, asking, requests = for_each(spark, steps, lambda name: materialize(steps[name](), name)).values()
+
+    asked_dir = _asked_statistics(asking, requests, model, data_dir)
+    reported = materialize(_reported_figures(asking, asked_dir), "reported")
+    requests = requests.join(reported, "question_id", "left_anti")
+    named = materialize(_named_figures(requests, read_table(spark, asked_dir, "stat_rows"), model), "named")
     figures = reported.unionByName(named)
+
+    routed = texts.join(tools.withColumnRenamed("predicted_tool", "tool"), "question_id")
     answered = figures.select("question_id", F.lit(True).alias("has_figures")).distinct()
-    open_questions = questions.join(answered, "question_id", "left").where("tool = 'documents' OR has_figures IS NULL")
-    passages = _passages(materialize(open_questions, "open"), changes)
+    open_questions = routed.join(answered, "question_id", "left").where("tool = 'documents' OR has_figures IS NULL")
+    passages = _passages(materialize(open_questions, "open"), read_table(spark, data_dir, "chunk_changes"))
 
     pieces = figures.unionByName(passages, allowMissingColumns=True)
-    answers = questions.select("question_id", "org_code", "tool").join(never_broadcast(pieces), "question_id", "left")
+    answers = routed.select("question_id", "org_code", "tool").join(never_broadcast(pieces), "question_id", "left")
     return answers.fillna({"kind": "none", "answer": NOTHING_FOUND})
 
 
+def _with_periods(questions: DataFrame) -> DataFrame:
+    """Add the ``periods`` that a question's ``text`` names or, without any, how many ``recent_years`` it wants."""
+    dated = questions.withColumn("periods", mentioned_periods(F.col("text")))
+    return dated.withColumn("recent_years", F.when(F.size("periods") == 0, recent_years(F.col("text"))))
+
+
+def _with_span(asking: DataFrame) -> DataFrame:
+    """The questions that a report answers, with the ``span`` in which it is needed."""
+    is_monthly = F.col("source").isin([name for name, report in REPORTS.items() if report.limits])
+    # The monthly reports are themselves defined as "the last two years".
+    recent = F.when(~is_monthly | (F.col("recent_years") * MONTHS_PER_YEAR != RECENT_MONTHS), F.col("recent_years"))
+    names_a_span = (F.size("periods") > 0) | recent.isNotNull()
+    span = F.when(is_monthly & names_a_span, WHOLE).when(names_a_month(), MONTHLY).otherwise(OWN).alias("span")
+    return asking.select("question_id", "org_code", "source", "periods", recent.alias("recent_years"), span)
+
+
+def _asked_statistics(asking: DataFrame, requests: DataFrame, model: SemanticModel, data_dir: str) -> str:
+    """Scan ``stat_rows`` once, and return a folder that has just the series which each organisation was asked about."""
+    spark, lists = asking.sparkSession, "map<string, array<string>>"
+    of_report = constant({name: report.series for name, report in REPORTS.items()}, lists)[F.col("source")]
+    of_fact = constant({fact.entry_name: [fact.series] for fact in model.of_kind("fact")}, lists)[F.col("fact")]
+    wanted = asking.select("org_code", F.explode(of_report)).union(requests.select("org_code", F.explode(of_fact)))
+    wanted = wanted.toDF("org_code", "series").distinct()
+    rows, folder = read_table(spark, data_dir, "stat_rows").drop("loaded_at"), scratch_path(spark, "asked")
+    lookup(rows, wanted, wanted.columns, "left_semi").write.parquet(f"{folder}/stat_rows.parquet", partitionBy="series")
+    return folder
+
+
 def _with_mentions(questions: DataFrame, model: SemanticModel) -> DataFrame:
-    """Add the ``facts``, ``dimensions`` and ``periods`` that a question names. A metric stands for the fact it sums."""
+    """Add the ``facts`` and ``dimensions`` that a question names. A metric stands for the fact it sums."""
     facts = {(fact.series, fact.slot): fact.entry_name for fact in model.of_kind("fact")}
     fact_of = {metric.entry_name: facts.get((metric.series, metric.slot)) for metric in model.of_kind("metric")}
     fact_of |= {fact.entry_name: fact.entry_name for fact in model.of_kind("fact")}
-    fact, text = constant(fact_of, "map<string, string>")[F.col("entry_name")], narrowed("question")
-    tags = tag_synonyms(questions.withColumn("question", text), model.of_kind("dimension", "fact", "metric"))
+    fact = constant(fact_of, "map<string, string>")[F.col("entry_name")]
+    tags = tag_synonyms(questions.withColumn("question", F.col("text")), model.of_kind("dimension", "fact", "metric"))
     tags = tags.groupBy("question_id").agg(
         F.collect_set(F.when(fact.isNotNull(), F.struct(fact.alias("fact"), "series", "synonym"))).alias("tags"),
         F.collect_set(F.when(F.col("entry_kind") == "dimension", F.col("entry_name"))).alias("dimensions"),
@@ -122,7 +162,7 @@ def _with_mentions(questions: DataFrame, model: SemanticModel) -> DataFrame:
     tagged = questions.join(tags, "question_id", "left").withColumn("tags", F.filter("tags", is_specific))
     tagged = tagged.withColumn("named", F.filter("tags", names_series)["series"])
     meant = F.array_distinct(F.filter("tags", is_meant)["fact"])
-    return tagged.withColumns({"facts": meant, "periods": mentioned_periods(text)}).drop("tags", "named")
+    return tagged.withColumn("facts", meant).drop("tags", "named")
 
 
 def _subject(model: SemanticModel, series: str | None) -> str:
@@ -146,9 +186,10 @@ def _requests(questions: DataFrame, model: SemanticModel) -> DataFrame:
         }
         candidates = constant(in_slot, "map<string, array<string>>")[F.col("fact")]
         breakdowns[f"by_{slot}"] = F.arrays_overlap(candidates, shown)
+        if slot == "stat_month":
+            breakdowns["by_stat_month"] |= names_a_month() & (F.size(candidates) > 0)
     requests = questions.withColumn("fact", F.explode("facts")).withColumns(breakdowns)
-    recent = F.when(F.size("periods") == 0, recent_years(narrowed("question")))
-    return requests.select("question_id", *REQUEST, "periods", recent.alias("recent_years"))
+    return requests.select("question_id", *REQUEST, "periods", "recent_years")
 
 
 def _named_figures(requests: DataFrame, rows: DataFrame, model: SemanticModel) -> DataFrame:
@@ -157,11 +198,8 @@ def _named_figures(requests: DataFrame, rows: DataFrame, model: SemanticModel) -
     cells = fact_cells(rows.drop("loaded_at").where(is_year()), facts)
     cells = lookup(cells, requests.select(REQUEST).distinct(), ["org_code", "fact"], "inner")
     figures = aggregate_cells(cells.where(~F.col("by_stat_month") | is_month()), model, [*REQUEST, "stat_year"])
-    figures, year = materialize(figures.where("amount IS NOT NULL"), "figures"), F.col("stat_year").try_cast("int")
-    latest = figures.groupBy(REQUEST).agg(F.max(year).alias("latest_year"))
-    found = lookup(lookup(requests, latest, REQUEST, "inner"), figures, REQUEST, "inner")
-    is_recent = F.col("recent_years").isNull() | (year > F.col("latest_year") - F.col("recent_years"))
-    found = found.where(is_recent).withColumnRenamed("fact", "source")
+    figures = materialize(figures.where("amount IS NOT NULL"), "figures")
+    found = lookup(requests, figures, REQUEST, "inner").withColumnRenamed("fact", "source")
 
     titles = {own.entry_name: f"{_subject(model, own.series)}の「{own.source_name or own.short_name}」" for own in facts}
     columns = {
@@ -173,15 +211,15 @@ def _named_figures(requests: DataFrame, rows: DataFrame, model: SemanticModel) -
     return _as_figures(found.withColumns(columns))
 
 
-def _reported_figures(questions: DataFrame, model: SemanticModel, data_dir: str) -> DataFrame:
+def _reported_figures(asking: DataFrame, data_dir: str) -> DataFrame:
     titles = constant(TITLES, "map<string, string>")
     title = F.coalesce(titles[F.col("measure")], titles[F.col("source")], "measure")
-    found = verified_figures(questions, model, data_dir, MIN_SIMILARITY, "periods")
+    found = verified_figures(asking, data_dir)
     return _as_figures(found.withColumns({"label": F.col("member1"), "title": title, "remark": F.lit("")}))
 
 
 def _as_figures(found: DataFrame) -> DataFrame:
-    """The amounts of the years that were asked for, each with a sentence made of its ``title`` and ``remark``."""
+    """The amounts of the periods that were asked for, each with a sentence made of its ``title`` and ``remark``."""
     sentence = F.concat_ws(
         "",
         "title",
@@ -192,13 +230,19 @@ def _as_figures(found: DataFrame) -> DataFrame:
         "remark",
         F.lit("。"),
     )
-    return found.where(F.col("amount").isNotNull() & is_asked_year()).select(
+    # A question has one answer's worth of rows, so the window is as small as that.
+    month = F.coalesce(month_number(), F.col("stat_year").cast("int") * MONTHS_PER_YEAR)
+    age = F.max(month).over(Window.partitionBy("question_id", "source")) - month
+    asked = found.where(F.col("amount").isNotNull() & is_asked_period()).withColumn("age", age)
+    return asked.where(f"recent_years IS NULL OR age < recent_years * {MONTHS_PER_YEAR}").select(
         "question_id",
         F.lit("figure").alias("kind"),
         sentence.alias("answer"),
         "source",
         "measure",
         F.coalesce("stat_month", "stat_year").alias("period"),
+        "stat_year",
+        "stat_month",
         "label",
         "amount",
     )

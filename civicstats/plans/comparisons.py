@@ -61,11 +61,11 @@ def museum_zoo_monthly(spark: SparkSession, data_dir: str, *, months: int = RECE
     return latest_months(visitors, months)
 
 
-def museum_zoo_annual(spark: SparkSession, data_dir: str) -> DataFrame:
+def museum_zoo_annual(spark: SparkSession, data_dir: str, *, by_month: bool = False) -> DataFrame:
     """Museum and zoo visitors per fiscal year, over the months that the museum reports."""
     rows = monthly_rows(spark, data_dir, "museum", "zoo")
     visitors = {"museum_visitors": series.MUSEUM_VISITORS, "zoo_visitors": series.ZOO_VISITORS}
-    return sum_years(side_by_side(rows, ORG_MONTH, anchor="museum", **visitors), *visitors)
+    return sum_years(side_by_side(rows, ORG_MONTH, anchor="museum", **visitors), *visitors, by_month=by_month)
 
 
 def museum_zoo_annual_row_joined(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +102,7 @@ def tram_vs_airport_row_joined(spark: SparkSession, data_dir: str, *, months: in
     return latest_months(monthly.select(*ORG_MONTH, *_TRAVEL), months)
 
 
-def fire_vs_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
+def fire_vs_accidents(spark: SparkSession, data_dir: str, *, by_month: bool = False) -> DataFrame:
     """Fires, fire damage, road accidents and road deaths per year, over the months with fire figures.
 
     A month's fires are its published total, or the sum of all kinds where it has no total row.
@@ -122,7 +122,7 @@ def fire_vs_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
         "fire_cases": F.when(has_total, F.col("fire_cases")).otherwise(F.col("summed_cases")),
         "fire_damage": F.when(has_total, F.col("fire_damage")).otherwise(F.col("summed_damage")),
     }
-    return sum_years(monthly.withColumns(fires), *_SAFETY)
+    return sum_years(monthly.withColumns(fires), *_SAFETY, by_month=by_month)
 
 
 def fire_vs_accidents_row_joined(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +131,7 @@ def fire_vs_accidents_row_joined(spark: SparkSession, data_dir: str) -> DataFram
     return sum_years(row_joined(rows, ORG_MONTH, anchor="fire", **_SAFETY), *_SAFETY)
 
 
-def population_vs_waste(spark: SparkSession, data_dir: str) -> DataFrame:
+def population_vs_waste(spark: SparkSession, data_dir: str, *, by_month: bool = False) -> DataFrame:
     """Average population and waste collected per calendar year.
 
     Waste is published by fiscal year, so the two are matched on the month alone; matching the year
@@ -144,7 +144,10 @@ def population_vs_waste(spark: SparkSession, data_dir: str) -> DataFrame:
     aligned = monthly.repartition("org_code").withColumn(
         "tonnes", F.sum("tonnes").over(Window.partitionBy("org_code", "stat_month"))
     )
-    return _yearly_population_and_waste(aligned.where(F.col("population_rows") > 0))
+    aligned = aligned.where(F.col("population_rows") > 0)
+    if by_month:
+        return aligned.selectExpr(*ORG_MONTH, "double(people) AS avg_population", "tonnes AS waste_tonnes")
+    return _yearly_population_and_waste(aligned)
 
 
 def population_vs_waste_row_joined(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from civicstats.functions.periods import in_years, is_month
 from civicstats.operators.measures import roll_up, selected_rows, side_by_side
 from civicstats.operators.ranking import first_rows, number_rows
 from civicstats.plans import series
-from civicstats.plans.series import ORG_MONTH, ORG_YEAR, RECENT_MONTHS, monthly_rows, yearly_rows
+from civicstats.plans.series import ORG_MONTH, RECENT_MONTHS, monthly_rows, rows_and_grain
 from civicstats.sources.tables import read_table
 
 __all__ = [
@@ -64,20 +64,19 @@ def population_one_year(spark: SparkSession, data_dir: str, *, year: int = 2023,
     return first_rows(people, ["org_code"], order, limit, "row_no").select("org_code", "row_no", *cells)
 
 
-def tram_annual(spark: SparkSession, data_dir: str) -> DataFrame:
+def tram_annual(spark: SparkSession, data_dir: str, *, by_month: bool = False) -> DataFrame:
     """Tram riders and fare revenue per fiscal year, from the published total rows."""
-    rows = yearly_rows(spark, data_dir, "tram")
-    return roll_up(rows, ORG_YEAR, riders=series.TRAM_RIDERS, revenue=series.TRAM_REVENUE)
+    rows, grain = rows_and_grain(spark, data_dir, by_month, "tram")
+    return roll_up(rows, grain, riders=series.TRAM_RIDERS, revenue=series.TRAM_REVENUE)
 
 
-def tram_pass_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def tram_pass_share(spark: SparkSession, data_dir: str, *, by_month: bool = False) -> DataFrame:
     """Pass, non-pass and total tram riders per fiscal year, and the percentage who hold a pass.
 
     The divisor is the published total, not the sum of the parts, so the share can exceed 100.
     """
     riders = side_by_side(
-        yearly_rows(spark, data_dir, "tram"),
-        ORG_YEAR,
+        *rows_and_grain(spark, data_dir, by_month, "tram"),
         pass_riders=replace(series.PASS_RIDERS, default=0),
         non_pass_riders=replace(series.NON_PASS_RIDERS, default=0),
         total_riders=replace(series.TRAM_RIDERS, default=0),
@@ -85,10 +84,10 @@ def tram_pass_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return riders.withColumn("pass_pct", percent(F.col("pass_riders"), F.col("total_riders")))
 
 
-def fire_annual(spark: SparkSession, data_dir: str) -> DataFrame:
+def fire_annual(spark: SparkSession, data_dir: str, *, by_month: bool = False) -> DataFrame:
     """Fire cases and damage per year over all kinds of fire, with or without published total rows."""
-    rows = yearly_rows(spark, data_dir, "fire")
-    return roll_up(rows, ORG_YEAR, fire_cases=series.FIRE_CASES, fire_damage=series.FIRE_DAMAGE)
+    rows, grain = rows_and_grain(spark, data_dir, by_month, "fire")
+    return roll_up(rows, grain, fire_cases=series.FIRE_CASES, fire_damage=series.FIRE_DAMAGE)
 
 
 def waste_recent(spark: SparkSession, data_dir: str, *, months: int = RECENT_MONTHS) -> DataFrame:
@@ -97,11 +96,11 @@ def waste_recent(spark: SparkSession, data_dir: str, *, months: int = RECENT_MON
     return series.latest_months(tonnes, months)
 
 
-def spending_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def spending_by_category(spark: SparkSession, data_dir: str, *, by_month: bool = False) -> DataFrame:
     """Household spending per year and major category, ranked from the largest."""
-    by = [*ORG_YEAR, F.col("member1").alias("category")]
-    spending = roll_up(yearly_rows(spark, data_dir, "spending"), by, yen=series.SPENDING)
-    return number_rows(spending, ORG_YEAR, [F.desc("yen"), F.asc_nulls_last("category")], "spend_rank")
+    rows, grain = rows_and_grain(spark, data_dir, by_month, "spending")
+    spending = roll_up(rows, [*grain, F.col("member1").alias("category")], yen=series.SPENDING)
+    return number_rows(spending, grain, [F.desc("yen"), F.asc_nulls_last("category")], "spend_rank")
 
 
 def spending_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,6 +85,14 @@ def latest_months(monthly: DataFrame, months: int, rank: str | None = None) -> D
     return first_rows(monthly, ["org_code"], [F.desc("stat_year"), F.desc("stat_month")], months, rank)
 
 
-def sum_years(monthly: DataFrame, *figures: str) -> DataFrame:
-    """Add monthly figures up to each organisation's years."""
+def rows_and_grain(spark: SparkSession, data_dir: str, by_month: bool, name: str) -> tuple[DataFrame, tuple[str, ...]]:
+    """The rows of a series and the columns to group them by, for a yearly report or the same one ``by_month``."""
+    rows, grain = (monthly_rows, ORG_MONTH) if by_month else (yearly_rows, ORG_YEAR)
+    return rows(spark, data_dir, name), grain
+
+
+def sum_years(monthly: DataFrame, *figures: str, by_month: bool = False) -> DataFrame:
+    """Add monthly figures up to each organisation's years, or leave them ``by_month``."""
+    if by_month:
+        return monthly.select(*ORG_MONTH, *figures)
     return monthly.groupBy(*ORG_YEAR).agg(*(F.sum(figure).alias(figure) for figure in figures))

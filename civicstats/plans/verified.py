@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from civicstats.functions.json_text import constant
 from civicstats.operators.joins import lookup
 from civicstats.operators.questions import match_verified
 from civicstats.plans import comparisons, reports
@@ -21,22 +22,41 @@ from civicstats.sources.tables import read_table
 __all__ = ["question_verified_answers"]
 
 MIN_SIMILARITY = 0.65
-# A verified query is named after its report, except that three of them are each one series of the same report.
-REPORTS = (
-    reports.recent_indicators,
-    reports.tram_annual,
-    reports.tram_pass_share,
-    reports.fire_annual,
-    reports.waste_recent,
-    reports.spending_by_category,
-    comparisons.museum_zoo_monthly,
-    comparisons.museum_zoo_annual,
-    comparisons.population_vitals,
-    comparisons.tram_vs_airport,
-    comparisons.fire_vs_accidents,
-    comparisons.population_vs_waste,
-)
-RECENT_INDICATORS = {"population": "population_recent", "tram": "tram_recent", "jobs": "vacancy_recent"}
+# The spans in which a report is given: as it is defined, over all its periods, or over all and month by month.
+OWN, WHOLE, MONTHLY = "own", "whole", "monthly"
+NO_LIMIT = 2**31 - 2
+
+
+class Report(NamedTuple):
+    """A job and the ``series`` that it reads. A monthly one has an option that ``limits`` it to its latest months."""
+
+    job: Callable[..., DataFrame]
+    series: list[str]
+    limits: str | None = None
+
+    def run(self, spark: SparkSession, data_dir: str, span: str) -> DataFrame:
+        """The report in one of the spans."""
+        lifted = {self.limits: NO_LIMIT} if self.limits else {"by_month": span == MONTHLY}
+        rows = self.job(spark, data_dir, **({} if span == OWN else lifted))
+        return rows.where(F.col("series").isin(self.series)) if "series" in rows.columns else rows
+
+
+REPORTS = {
+    "population_recent": Report(reports.recent_indicators, ["population"], "limit"),
+    "tram_recent": Report(reports.recent_indicators, ["tram"], "limit"),
+    "vacancy_recent": Report(reports.recent_indicators, ["jobs"], "limit"),
+    "tram_annual": Report(reports.tram_annual, ["tram"]),
+    "tram_pass_share": Report(reports.tram_pass_share, ["tram"]),
+    "fire_annual": Report(reports.fire_annual, ["fire"]),
+    "waste_recent": Report(reports.waste_recent, ["waste"], "months"),
+    "spending_by_category": Report(reports.spending_by_category, ["spending"]),
+    "museum_zoo_monthly": Report(comparisons.museum_zoo_monthly, ["museum", "zoo"], "months"),
+    "museum_zoo_annual": Report(comparisons.museum_zoo_annual, ["museum", "zoo"]),
+    "population_vitals": Report(comparisons.population_vitals, ["population", "vitals"], "months"),
+    "tram_vs_airport": Report(comparisons.tram_vs_airport, ["tram", "airport"], "months"),
+    "fire_vs_accidents": Report(comparisons.fire_vs_accidents, ["fire", "accidents"]),
+    "population_vs_waste": Report(comparisons.population_vs_waste, ["population", "waste"]),
+}
 RANKS = ("recency", "spend_rank")
 
 
@@ -48,27 +68,32 @@ def question_verified_answers(
     There is one row per question, report row and figure. The report is given whole, whatever else the question says.
     """
     questions = distinct_questions(read_table(spark, data_dir, "user_questions"))
-    answers = verified_figures(questions, read_model(spark, data_dir), data_dir, min_similarity)
+    asking = asking_for_reports(questions, read_model(spark, data_dir), min_similarity)
+    asking = materialize(asking.select("question_id", "org_code", "source", F.lit(OWN).alias("span")), "matches")
+    answers = verified_figures(asking, data_dir)
     return answers.select(
         "question_id", "source", "measure", "stat_year", "stat_month", "member1", "answer_rank", "amount"
     )
 
 
-def verified_figures(
-    questions: DataFrame, model: SemanticModel, data_dir: str, min_similarity: float = MIN_SIMILARITY, *keep: str
-) -> DataFrame:
-    """The figures for distinct questions, with their ``keep`` columns. Each report that is asked for runs once."""
-    verified = model.of_kind("verified_query")
-    matches = match_verified(questions, verified).where(F.col("similarity") >= min_similarity)
-    asking = questions.join(matches, "question_id").withColumnRenamed("verified_query", "source")
-    asking = materialize(asking.select("question_id", "org_code", "source", *keep), "matches")
-    # There are no more of these names than the model has entries.
-    names = {row.source for row in asking.select("source").distinct().collect()}
-    # The first report always runs, so that there is a layout even if nothing is asked for.
-    wanted = {report.__name__: report for report in REPORTS if report.__name__ in names or report is REPORTS[0]}
-    spark = questions.sparkSession
-    figures = for_each(spark, wanted, lambda name: _long_form(wanted[name](spark, data_dir), name))
-    return lookup(asking, reduce(DataFrame.union, figures.values()), ["org_code", "source"], "inner")
+def asking_for_reports(questions: DataFrame, model: SemanticModel, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """The questions that are close to the verified query of one of the ``REPORTS``, which is their ``source``."""
+    matches = match_verified(questions, model.of_kind("verified_query")).withColumnRenamed("verified_query", "source")
+    is_answered = (F.col("similarity") >= min_similarity) & F.col("source").isin(list(REPORTS))
+    return questions.join(matches.where(is_answered), "question_id")
+
+
+def verified_figures(asking: DataFrame, data_dir: str) -> DataFrame:
+    """Give each question the figures of its ``source`` in its ``span``. Each that is asked for is worked out once."""
+    spark = asking.sparkSession
+    # There are at most three spans of each report. One always runs, so that there is a layout without questions.
+    wanted = [tuple(row) for row in asking.select("source", "span").distinct().collect()] or [("tram_annual", OWN)]
+
+    def figures(name: str, span: str) -> DataFrame:
+        return _long_form(REPORTS[name].run(spark, data_dir, span), name).withColumn("span", F.lit(span))
+
+    planned = for_each(spark, wanted, lambda own: figures(*own))
+    return lookup(asking, reduce(DataFrame.union, planned.values()), ["org_code", "source", "span"], "inner")
 
 
 def _long_form(report: DataFrame, name: str) -> DataFrame:
@@ -79,11 +104,9 @@ def _long_form(report: DataFrame, name: str) -> DataFrame:
 
     figures = [own.name for own in report.schema if isinstance(own.dataType, NumericType) and own.name not in RANKS]
     pairs = (F.struct(F.lit(own).alias("measure"), F.col(own).cast("double").alias("amount")) for own in figures)
-    is_stacked = "series" in report.columns
-    source = constant(RECENT_INDICATORS, "map<string, string>")[F.col("series")] if is_stacked else F.lit(name)
     return report.select(
         "org_code",
-        source.alias("source"),
+        F.lit(name).alias("source"),
         "stat_year",
         optional("string", "stat_month").alias("stat_month"),
         optional("string", "category").alias("member1"),

@@ -11,10 +11,10 @@ from pyspark.sql import SparkSession
 
 CONCURRENT_JOBS = 8
 
-Result = TypeVar("Result")
+Name, Result = TypeVar("Name"), TypeVar("Result")
 
 
-def for_each(spark: SparkSession, names: Iterable[str], job: Callable[[str], Result]) -> dict[str, Result]:
+def for_each(spark: SparkSession, names: Iterable[Name], job: Callable[[Name], Result]) -> dict[Name, Result]:
     """Run ``job`` for every name, in the caller's job group. The first failure is raised once all have ended."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         running = {name: pool.submit(inheritable_thread_target(spark)(job), name) for name in names}
