@@ -174,7 +174,7 @@ def _semantic_model() -> list[dict]:
         entry("tram.lost", "fact", "tram", "value9", data_type="int", source_name="ID"),
         entry("tram.nowhere", "fact", "tram"),
         entry("vitals.kind", "dimension", "vitals", "member1", members=["出生", "死亡"]),
-        entry("vitals.sex", "dimension", "vitals", "member2", total_member="総数"),
+        entry("vitals.sex", "dimension", "vitals", "member2", total_member="総数", source_name="性別"),
         entry("vitals.people", "fact", "vitals", "value1", data_type="int"),
         entry(
             "zoo.mean", "fact", "zoo", "value3", data_type="float", default_agg="avg", synonyms=["zoo", "Zoo", "利用者"]
@@ -347,4 +347,5 @@ def _questions(random: Random) -> list[dict]:
         }
         for number in range(150)
     ]
-    return questions + random.sample(questions, 20)
+    naming_members = {**questions[0], "question_id": 150, "org_code": ORGS[0], "question": "定期外と男女の総数"}
+    return [*questions, *random.sample(questions, 20), naming_members]
