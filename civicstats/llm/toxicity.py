@@ -27,7 +27,6 @@ from civicstats.sources.scratch import materialize
 
 MAX_EXAMPLES = 5_000
 WINDOW_WORDS = 16
-MAX_DICTIONARY_WORDS = 20_000
 FOLDS = 5
 # Cross-validation picks one of each: the G statistic that admits a word, and the bytes that make a gain count.
 CONTRASTS = (4, 8, 12, 18, 30, 60)
@@ -167,7 +166,7 @@ def _coded(words: Words) -> pa.Array:
 
 
 def _word_contrasts(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The most telling words, and their contrasts with each fold left out in turn and then with none."""
+    """All the examples' telling words, and their contrasts with each fold left out in turn and then with none."""
     sizes = examples.groupBy("toxic", "fold").count().collect()
 
     def contrast_without(fold: int) -> Column:
@@ -178,7 +177,8 @@ def _word_contrasts(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     words = examples.select("toxic", "fold", F.explode(F.array_distinct("words")).alias("code"))
     words = words.groupBy("code").agg(F.array(*map(contrast_without, range(FOLDS + 1))).alias("contrasts"))
     strength = F.greatest(F.array_max("contrasts"), -F.array_min("contrasts"))
-    best = words.where(strength >= min(CONTRASTS)).orderBy(-strength, "code").limit(MAX_DICTIONARY_WORDS).toArrow()
+    best = words.where(strength >= min(CONTRASTS)).withColumn("strength", strength).toArrow()
+    best = best.sort_by([("strength", "descending"), ("code", "ascending")])
     return best["code"].to_numpy(), np.array(best["contrasts"].to_pylist()).reshape(-1, FOLDS + 1)
 
 

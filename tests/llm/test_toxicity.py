@@ -1,10 +1,12 @@
+import math
 import zlib
 from random import Random
 
 import pytest
 
-from civicstats.llm import jobs
+from civicstats.llm import jobs, toxicity
 from civicstats.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
+from civicstats.llm.words import WordCoder
 from tests.llm.samples import documents, prose, with_clashing_columns
 from tests.support import read_rows, rows_of, tuples
 
@@ -40,6 +42,18 @@ def test_unseen_texts_are_classified(spark, model):
     assert sum((score >= 0.5) == doc_id % 2 for doc_id, score in scores) >= 196
 
 
+def test_scores_equal_compressing_one_window_at_a_time(spark, model):
+    texts = [text_of(seed, seed % 2) for seed in range(6000, 6020)]
+    words, sides, expected = WordCoder().split(texts), toxicity._Compressors(model.toxic, model.ordinary), []
+    for first, end in zip(words.bounds, words.bounds[1:]):
+        windows = [words.codes[at : min(at + 16, end)].tobytes().ljust(8 * 19, b"\0") for at in range(first, end, 16)]
+        gains = [len(sides.ordinary.compress(window)) - len(sides.toxic.compress(window)) for window in windows]
+        evidence = math.log1p(sum(gain for gain in gains if gain >= model.min_gain) / model.min_gain)
+        expected.append(1 / (1 + math.exp(-math.sumprod(model.weights, (1, evidence, math.log(len(windows)))))))
+    scores = tuples(score_toxicity(documents(spark, enumerate(texts)), model), "doc_id", "score")
+    assert [score for _, score in scores] == pytest.approx(expected)
+
+
 def test_odd_rows(spark, model):
     insult, long_text = text_of(7000, True), prose(1, 100_000)
     clean = [(1, None), (2, ""), (3, "?!"), (4, "kato"), (5, long_text)]
@@ -66,3 +80,11 @@ def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     pairs = [(row["predicted"], truth[row["doc_id"]]) for row in rows if row["held_out"] and row["doc_id"] in truth]
     assert sum(predicted == label for predicted, label in pairs) / len(pairs) > 0.92
     assert pairs.count((1, 1)) > pairs.count((0, 1))
+
+
+def test_flipping_the_held_out_labels_changes_no_score(spark, sample_dir, tmp_path):
+    flipped = "if(crc32(string(doc_id)) % 5 = 0, 1 - toxic, toxic) AS toxic"
+    jobs.read_corpus_table(spark, sample_dir).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = jobs.read_corpus_table(spark, sample_dir, "labels")
+    labels.selectExpr("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    assert tuples(jobs.toxicity_scores(spark, str(tmp_path))) == tuples(jobs.toxicity_scores(spark, sample_dir))
