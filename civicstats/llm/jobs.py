@@ -18,7 +18,7 @@ from civicstats.llm.decontamination import contamination_report
 from civicstats.llm.hard_negatives import mine_hard_negatives
 from civicstats.llm.licenses import license_report
 from civicstats.llm.merkle import build_manifest, with_proofs, write_manifest
-from civicstats.llm.neighbours import build_index, search_index
+from civicstats.llm.neighbours import find_neighbours
 from civicstats.llm.pseudonyms import pseudonymize
 from civicstats.llm.secret_scan import RULE_KINDS, find_secrets, train_tagger
 from civicstats.llm.segmentation import learn_lexicon
@@ -93,10 +93,12 @@ def byte_balanced_shards(spark: SparkSession, data_dir: str, shards: int = 16) -
     return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
 
 
-def nearest_neighbours(spark: SparkSession, data_dir: str, k: int = 20, query_step: int = 20) -> DataFrame:
+def nearest_neighbours(
+    spark: SparkSession, data_dir: str, k: int = 20, query_step: int = 20, exact: bool = False
+) -> DataFrame:
     """The ``k`` largest inner products among all embeddings, for each whose id is a multiple of ``query_step``."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
-    return search_index(build_index(vectors, k), vectors.where(F.col("vec_id") % query_step == 0), k)
+    return find_neighbours(vectors, vectors.where(F.col("vec_id") % query_step == 0), k, exact)
 
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:

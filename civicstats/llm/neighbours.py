@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -48,21 +49,37 @@ class VectorIndex(NamedTuple):
     max_k: int
 
 
-def build_index(vectors: DataFrame, max_k: int, sample_size: int = SAMPLE_SIZE) -> VectorIndex:
+def find_neighbours(vectors: DataFrame, queries: DataFrame, k: int, exact: bool = False) -> DataFrame:
+    """Index the vectors and search them. Each length has an index of its own, which the queries of that length search.
+
+    See :func:`build_index` and :func:`search_index`. Without vectors or without queries there are no rows.
+    """
+    # There are fewer different lengths than the longest vector has numbers.
+    lengths = [row[0] for row in _usable(queries).select(F.size("vector")).distinct().collect()] or [1]
+    of_length = [F.size("embedding") == length for length in sorted(lengths)]
+    found = (search_index(build_index(vectors.where(own), k), queries.where(own), k, exact=exact) for own in of_length)
+    return reduce(DataFrame.union, found)
+
+
+def build_index(
+    vectors: DataFrame, max_k: int, sample_size: int = SAMPLE_SIZE, lists: int | None = None
+) -> VectorIndex:
     """Index every row of ``vec_id`` and ``embedding`` for searches of up to ``max_k`` neighbours.
 
-    The centres of the lists are fitted on at most ``sample_size`` vectors. A row takes no part if its id is null,
-    or its vector is null, zero, not of the commonest length, or has a null or non-finite component. Repeated rows
-    count once, and other columns are ignored. Large lists are split into blocks, and a block stores the copies of a
-    vector only under their ``max_k + 1`` smallest ids, as ties keep the others out of every result.
+    The centres of the ``lists``, by default the square root of the rows, are fitted on at most ``sample_size`` vectors.
+    Each needs ``MIN_SAMPLES_PER_LIST`` of those, so more lists than that allows need a larger sample. A row takes no
+    part if its id is null, or its vector is null, zero, or has a null or non-finite component. Vectors of several
+    lengths are an error. Repeated rows count once, other columns are ignored, and an empty table gives an empty
+    index. Large lists are split into blocks, and a block stores the copies of a vector only under their ``max_k + 1``
+    smallest ids, as ties keep the others out of every result.
     """
-    rows = _usable(vectors)
-    commonest = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    dimensions, count = commonest or (1, 0)
-    rows = rows.where(F.size("vector") == dimensions)
+    rows, length = _usable(vectors), F.size("vector")
+    count, shortest, dimensions = rows.agg(F.count("*"), F.min(length), F.coalesce(F.max(length), F.lit(1))).first()
+    if count and shortest != dimensions:
+        raise ValueError(f"An index takes vectors of one length, but these have from {shortest} to {dimensions}.")
     random = np.random.default_rng(0)
     rotation = np.linalg.qr(random.standard_normal((dimensions, dimensions)))[0]
-    centres = _cluster(_sample(rows, count, sample_size, dimensions)[1], math.isqrt(count), random)
+    centres = _cluster(_sample(rows, count, sample_size, dimensions)[1], lists or math.isqrt(count), random)
     shared = vectors.sparkSession.sparkContext.broadcast((centres, rotation))
 
     nearest = batch_udf(lambda own: _nearest_centres(_matrix(own, dimensions), shared.value[0]), "int")
@@ -91,20 +108,26 @@ def search_index(
     skip_own: bool = True,
     target_recall: float = TARGET_RECALL,
     significance: float = SIGNIFICANCE,
+    calibration_queries: int = CALIBRATION_QUERIES,
+    exact: bool = False,
 ) -> DataFrame:
     """The ``k`` nearest found for each query, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Queries are read like indexed rows; of several vectors under one id, the greatest asks. The score is the exact
     inner product, and ties go to the smaller id. With ``skip_own`` a query does not find its own id. As many lists
-    are probed as hold ``target_recall`` of the true neighbours of ``CALIBRATION_QUERIES`` of the queries, which are
+    are probed as hold ``target_recall`` of the true neighbours of ``calibration_queries`` of the queries, which are
     searched by brute force. ``significance`` is the chance that one test abandons a candidate on the threshold.
+    An ``exact`` search probes every list, and abandons only what a partial distance rules out for certain.
     """
     if not 1 <= k <= index.max_k:
         raise ValueError(f"k must be from 1 to {index.max_k} for this index.")
-    asking = _usable(queries).where(F.size("vector") == len(index.rotation))
+    asking = _usable(queries).where(F.lit(bool(index.sizes.any())))
     asking = materialize(asking.groupBy("id").agg(F.max("vector").alias("vector")), "queries")
-    probes = _probes_needed(index, asking, k, skip_own, target_recall)
-    critical = critical_shares(len(index.rotation), significance)
+    if not asking.where(F.size("vector") != len(index.rotation)).isEmpty():
+        raise ValueError(f"The queries of this index must have {len(index.rotation)} numbers.")
+    critical = [1.0 if exact else share for share in critical_shares(len(index.rotation), significance)]
+    probes = len(index.sizes)
+    probes = probes if exact else _probes_needed(index, asking, k, skip_own, target_recall, calibration_queries)
 
     def wave(rows: DataFrame, is_first: bool) -> DataFrame:
         return _scan_lists(index, _pack_queries(index, rows, probes, k, is_first), critical, k, skip_own)
@@ -180,9 +203,11 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
 
 
-def _probes_needed(index: VectorIndex, asking: DataFrame, k: int, skip_own: bool, target_recall: float) -> int:
+def _probes_needed(
+    index: VectorIndex, asking: DataFrame, k: int, skip_own: bool, target_recall: float, sample_size: int
+) -> int:
     """Measure recall against brute force: how far down their lists do a sample's true neighbours lie?"""
-    ids, sample = _sample(asking, asking.count(), CALIBRATION_QUERIES, len(index.rotation))
+    ids, sample = _sample(asking, asking.count(), sample_size, len(index.rotation))
     depths = np.argsort(np.argsort(-sample @ index.centres.T, axis=1, kind="stable"), axis=1) + 1
     shared = asking.sparkSession.sparkContext.broadcast((ids, sample, depths))
 

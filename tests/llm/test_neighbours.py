@@ -5,7 +5,7 @@ import pytest
 
 from civicstats.llm import jobs
 from civicstats.llm.dimension_scan import critical_shares, rotate, survivors
-from civicstats.llm.neighbours import LISTS_PER_SHELF, build_index, search_index, shelve
+from civicstats.llm.neighbours import LISTS_PER_SHELF, build_index, find_neighbours, search_index, shelve
 from tests.llm.samples import with_clashing_columns
 from tests.support import read_rows, tuples
 
@@ -62,8 +62,24 @@ def test_recall_on_the_sample(spark, sample_dir):
     assert recall(tuples(jobs.nearest_neighbours(spark, sample_dir)), vectors, range(0, len(rows), 20), 20) >= 0.93
 
 
+def test_an_exact_search_equals_brute_force(spark):
+    vectors = np.random.default_rng(3).standard_normal((1500, 48))
+    rows = embeddings(spark, enumerate(vectors.tolist()))
+    result = tuples(search_index(build_index(rows, 10, lists=20), rows.where("vec_id % 10 = 0"), 10, exact=True))
+    assert recall(result, vectors, range(0, 1500, 10), 10) == 1
+
+
+def test_every_length_is_searched_and_an_index_refuses_a_mixture(spark):
+    rows = embeddings(spark, enumerate([[1.0, 0.0], [2.0, 1.0], [3.0, 1.0], [1.0, 1.0, 1.0], [1.0, 2.0, 3.0]]))
+    assert tuples(find_neighbours(rows, rows.where("vec_id % 3 = 0"), 1)) == [(0, 1, 2, 3.0), (3, 1, 4, 6.0)]
+    with pytest.raises(ValueError, match="one length"):
+        build_index(rows, 1)
+    with pytest.raises(ValueError, match="must have 2 numbers"):
+        search_index(build_index(rows.where("vec_id < 3"), 1), rows, 1)
+
+
 def test_odd_rows(spark):
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0, 2.0, 3.0]]
+    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     usable = [(1, [1.0, 0.0]), (3, [2.0, 1.0]), (3, [2.0, 1.0]), (2, [2.0, -1.0]), (4, [-1.0, 0.0]), (4, [-5.0, 0.0])]
     rows = with_clashing_columns(embeddings(spark, [*usable, (None, [9.0, 9.0]), *enumerate(unusable, 10)]))
     index, queries = build_index(rows, 5), rows.where("vec_id = 1 OR vec_id >= 10")
