@@ -8,7 +8,9 @@ built-in functions, with no shuffle.
 
 from __future__ import annotations
 
+import calendar
 import hashlib
+import re
 from collections.abc import Callable, Collection
 from functools import partial
 from typing import NamedTuple
@@ -16,25 +18,39 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicstats.functions.json_text import constant
+
 ROUNDS = 10
 KINDS = ("email", "card", "account", "ssn", "phone", "ip", "date")
-# Dates move within one 400-year cycle of the calendar, which has 189 × 773 days.
-FIRST_DATE, DATE_RADICES = "1800-01-01", (189, 773)
-# The layouts of dates, as Spark's datetime patterns and as regular expressions.
+# A date keeps the classes of its year, month and day. So it fits any layout that the original did, and can be read
+# with day and month swapped only if that could.
+YEAR_CLASSES = (range(1800, 1900), range(1900, 2100), range(2100, 2200))
+MONTH_CLASSES = (range(1, 10), range(10, 13))
+DAY_CLASSES = (range(1, 10), range(10, 13), range(13, 32))
+# The layouts of dates by the order of year, month and day, as they are tried.
 DATE_LAYOUTS = {
-    "yyyy-MM-dd": r"\d{4}-\d\d-\d\d",
-    "yyyy/MM/dd": r"\d{4}/\d\d/\d\d",
-    "dd.MM.yyyy": r"\d\d\.\d\d\.\d{4}",
-    "MM/dd/yyyy": r"\d\d/\d\d/\d{4}",
-    "yyyy年M月d": r"\d{4}年[1-9]\d?月[1-9]\d?",
+    "ymd": r"\d{4}[-]\d\d[-]\d\d|\d{4}[/]\d\d?[/]\d\d?|\d{4}年\d\d?月\d\d?",
+    "mdy": r"\d\d?[/]\d\d?[/]\d{4}",
+    "dmy": r"\d\d?[/]\d\d?[/]\d{4}|\d\d?[.]\d\d?[.]\d{4}",
 }
+# The first day of each Japanese era.
+ERAS = {"明治": 18680101, "大正": 19120730, "昭和": 19261225, "平成": 19890108, "令和": 20190501}
+# Country codes, and the fewest digits that follow them in a phone number.
+NATIONAL_DIGITS = {"[17]": 10, "[3][3]": 9, r"\d\d": 8, r"\d{3}": 7}
+# The digits with which the numbers of the card networks begin.
+NETWORK_DIGITS = "3456"
+DIGITS = "0123456789"
+WIDE_FORMS = {own: chr(ord(own) + 0xFEE0) for own in DIGITS + "+()./-"} | {" ": "\N{IDEOGRAPHIC SPACE}"}
+
+# More groups of four than a card has. The last one may not be the year of a date.
+_GROUPS = r"\d{4}(?:(?:[ ]\d{4}){4,}|(?:[-]\d{4}){4,})(?![/年]\d)"
 
 # A keyed permutation, as a function of an array of symbols and an array of their radices.
 Permutation = Callable[[Column, Column], Column]
 
 
 class Format(NamedTuple):
-    """One way of writing one kind of value."""
+    """One way of writing one kind of value. The pattern has its signs in brackets, for :func:`_either_width`."""
 
     kind: str
     pattern: str
@@ -48,42 +64,51 @@ def pseudonymize(docs: DataFrame, key: str, kinds: Collection[str] = KINDS, rest
     ======= ================================================= ==========================================
     Kind    Is valid if                                       Keeps
     ======= ================================================= ==========================================
-    card    13 to 19 digits pass the Luhn check               a right check digit
-    account 16 digits fail it                                 a wrong one
+    card    13 to 19 digits pass the Luhn check               the first digit, and a right check digit
+    account 16 digits fail it                                 the first digit, and a wrong one
     ssn     area, group and serial number could be issued     that
-    phone   it has 10 to 15 digits                            the country code
+    phone   it has 10 digits or more                          the country code
     ip      four octets are at most 255, without leading zero the length of each octet
-    date    it is in the calendar, from 1800 to 2199          the layout
+    date    it is in the calendar, from 1800 to 2199          the layout, and the classes of its parts
     email   it has a local part and a domain                  the domain, and where letters and digits are
     ======= ================================================= ==========================================
 
-    Values that are not valid stay as they are. With ``restore`` and the same key and kinds, the originals come back.
+    Values that are not valid stay as they are, and numbers may be written in full width. Other numbers beside a value
+    are left out of it: a phone number ends at the first space after its country's digits, and in a longer row of
+    groups the Luhn check tells which are a card. With ``restore`` and the same key and kinds the originals come back,
+    unless such a row can be read in two ways, and but for the spelling of an era's year.
+
     A null text stays null and an empty one empty, both without replacements. Long texts are read whole, repeated
-    rows are each rewritten, and other columns are kept, but for one named ``replacements``. Query plans show a
-    digest of the key, which is as good as the key, so guard the event logs like it.
+    rows are each rewritten, an empty table stays empty, and other columns are kept, but for one named
+    ``replacements``. Query plans show a digest of the key, which is as good as the key, so guard the event logs too.
     """
     if not key or not set(kinds) <= set(KINDS):
         raise ValueError(f"A key is needed, and the kinds must be among {KINDS}.")
     secret, formats = hashlib.sha256(key.encode()).hexdigest(), _formats()
     email, *numbers = dict.fromkeys(own.pattern for own in formats)
-    number = rf"(?=[\d+(])(?<!\d[.-])(?:{'|'.join(numbers)})(?:(?=T\d\d:)|(?![0-9A-Za-z]|[.-]\d))"
-    pattern = rf"(?<![0-9A-Za-z])(?:{email}|{number})"
+    numbers, eras = "|".join([_GROUPS, *numbers]), "".join(era[0] for era in ERAS)
+    number = _either_width(rf"(?<!\d)(?<!\d[.-])(?:{numbers})(?:(?=T\d\d:)|(?![A-Za-z]|[.-]?\d))")
+    pattern = rf"(?:(?<![0-9A-Za-z])|(?=[{eras}]))(?:{email}|(?=[0-9０-９+＋(（{eras}]){number})"
 
-    def replacement(value: Column) -> Column:
-        result = F.struct(F.lit(None).cast("string").alias("kind"), value.alias("value"))
+    def replacement(written: Column, value: Column) -> Column:
+        result = F.struct(F.lit(None).cast("string").alias("kind"), written.alias("value"))
         for own in reversed([own for own in formats if own.kind in kinds]):
             rewritten = own.rewrite(value, partial(_feistel, tweak=f"{secret}:{own.kind}", inverse=restore))
             applies = F.when(value.rlike(f"^(?:{own.pattern})$"), own.is_valid(value))
-            replaced = F.struct(F.lit(own.kind).alias("kind"), rewritten.alias("value"))
+            replaced = F.struct(F.lit(own.kind).alias("kind"), _as_wide_as(written, rewritten).alias("value"))
             result = F.when(applies, replaced).otherwise(result)
         return result
 
+    def pieces(match: Column) -> Column:
+        parts = F.when(match.rlike(_either_width(f"^{_GROUPS}$")), _around_cards(match)).otherwise(F.array(match))
+        return F.transform(parts, lambda part: _let(_narrowed(part), lambda value: replacement(part, value)))
+
     text = F.col("text").cast("string")
-    values = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(pattern), 0)).otherwise(F.array())
-    found = docs.withColumn("replacements", F.transform(values, replacement))
-    rebuilt = _put_back(text, pattern, F.col("replacements.value"))
+    values = F.when(text.rlike("[0-9０-９@]"), F.regexp_extract_all(text, F.lit(pattern), 0)).otherwise(F.array())
+    found = docs.withColumn("replacements", F.transform(values, pieces))
+    rebuilt = _put_back(text, pattern, F.transform("replacements", lambda own: F.array_join(own["value"], "")))
     rewritten = F.when(F.size("replacements") > 0, rebuilt).otherwise(text)
-    valid = F.filter("replacements", lambda own: own["kind"].isNotNull())
+    valid = F.filter(F.flatten("replacements"), lambda own: own["kind"].isNotNull())
     return found.withColumns({"text": rewritten, "replacements": valid})
 
 
@@ -91,25 +116,83 @@ def _formats() -> list[Format]:
     """The formats in the order in which they are tried, e-mail addresses first."""
     email = r"[0-9A-Za-z][0-9A-Za-z._+-]{0,63}+@[0-9A-Za-z-]{1,63}+(?:\.[0-9A-Za-z-]{1,63}+){1,8}"
     card = r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"
+    countries = "|".join(rf"{code}[ .-]\d(?:[ .-]?\d){{{count - 1}}}" for code, count in NATIONAL_DIGITS.items())
     phone = (
-        r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\) ?\d{3,4}[ .-]\d{4}|(?:\+\d{1,3}[ .-])?\d{2,4}[.-]\d{2,4}[.-]\d{4}"
-        r"|\+\d{1,3}(?:[ -]\d{1,8}){1,5}|\+\d{10,15}"
+        rf"(?:[+]\d{{1,3}}[ .-]?)?[(]\d{{2,4}}[)][ ]?(?!{card})\d{{3,4}}[ .-]\d{{4}}"
+        rf"|[+](?!\d+[ ](?:{card}))(?:{countries})(?:[.-]?\d){{0,5}}"
+        r"|[+]\d{10,15}|\d{2,4}[.-]\d{2,4}[.-]\d{4}"
     )
+    era_date = rf"(?:{'|'.join(ERAS)})(?:元|\d\d?)年\d\d?月\d\d?"
     dates = (
-        Format("date", pattern, partial(_is_date, layout=layout), partial(_date, layout=layout))
-        for layout, pattern in DATE_LAYOUTS.items()
+        Format("date", pattern, partial(_is_date, order=order), partial(_date, order=order))
+        for order, pattern in DATE_LAYOUTS.items()
     )
     return [
         Format("email", email, lambda value: value.rlike(r"\.[A-Za-z]{2,}$"), _email),
         Format("card", card, lambda value: _luhn(_digits(value)) == 0, _card),
         Format("account", card, lambda value: (_luhn(_digits(value)) != 0) & (F.size(_digits(value)) == 16), _card),
-        Format("ssn", r"\d{3}-\d\d-\d{4}", lambda value: ~value.rlike("^(000|666|9)|-00-|-0000"), _ssn),
+        Format("ssn", r"\d{3}[-]\d\d[-]\d{4}", lambda value: ~value.rlike("^(000|666|9)|-00-|-0000"), _ssn),
         *dates,
-        Format("phone", phone, lambda value: F.size(_digits(value)).between(10, 15), _phone),
-        Format("ip", r"\d{1,3}(?:\.\d{1,3}){3}", _is_ip, _ip),
+        Format("date", era_date, lambda value: _is_date(_without_era(value), "ymd", YEAR_CLASSES[1][0]), _era_date),
+        Format("phone", phone, lambda value: F.size(_digits(value)) >= 10, _phone),
+        Format("ip", r"\d{1,3}(?:[.]\d{1,3}){3}", _is_ip, _ip),
     ]
 
 
+def _either_width(pattern: str) -> str:
+    """A pattern whose digits, and whose signs in brackets, also match their full-width forms."""
+
+    def widened(signs: re.Match) -> str:
+        return "[" + "".join(WIDE_FORMS.get(sign, "") for sign in signs[1]) + signs[1] + "]"
+
+    return re.sub(r"\[([^]A-Za-z]+)]", widened, pattern).replace(r"\d", "[0-9０-９]")
+
+
+def _narrowed(value: Column) -> Column:
+    return F.translate(value, "".join(WIDE_FORMS.values()), "".join(WIDE_FORMS))
+
+
+def _as_wide_as(original: Column, value: Column) -> Column:
+    """A value with its digits in full width if the original has any such, and likewise each sign."""
+    digits = F.when(original.rlike("[０-９]"), DIGITS.translate(str.maketrans(WIDE_FORMS))).otherwise("")
+    wide = F.concat(digits, F.regexp_replace(original, f"[^{''.join(WIDE_FORMS.values())}]", ""))
+    return F.call_function("translate", value, _narrowed(wide), wide)
+
+
+def _around_cards(row: Column) -> Column:
+    """A row of groups of four digits, cut before and after each card in it. Those of the networks are preferred."""
+
+    def cut(groups: Column) -> Column:
+        def window(first: Column) -> Column:
+            return F.substring(F.array_join(F.slice(groups, first, 4), ""), 1, 19)
+
+        def between(first: Column, end: Column) -> Column:
+            rest = F.substr(F.array_join(F.slice(groups, first, end - first), ""), F.lit(20))
+            return F.array(window(first), rest)
+
+        def pieces(firsts: Column) -> Column:
+            ends = F.array_append(firsts, F.size(groups) + 1)
+            cards = F.flatten(F.zip_with(firsts, F.slice(ends, 2, F.size(firsts)), between))
+            # Group by group, what stands beside the cards cannot be taken for a number of its own.
+            parted = F.transform(cards, lambda own, at: F.when(at % 2 == 0, F.array(own)).otherwise(_fives(own)))
+            return F.concat(F.slice(groups, 1, ends[0] - 1), F.flatten(parted))
+
+        def apart(taken: Column, first: Column) -> Column:
+            return F.when(first < F.try_element_at(taken, F.lit(-1)) + 4, taken).otherwise(F.array_append(taken, first))
+
+        starts = F.sequence(F.lit(1), F.size(groups) - 3)
+        valid = F.filter(starts, lambda at: _luhn(_digits(_narrowed(window(at)))) == 0)
+        issued = F.filter(valid, lambda at: _narrowed(window(at)).rlike(f"^[{NETWORK_DIGITS}]"))
+        chosen = F.when(F.size(issued) > 0, issued).otherwise(valid)
+        return _let(F.aggregate(chosen, F.array().cast("array<int>"), apart), pieces)
+
+    return _let(_fives(row), cut)
+
+
+def _fives(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(".{1,5}"), 0)
+
+
 def _feistel(symbols: Column, radices: Column, tweak: str, inverse: bool) -> Column:
     """Permute symbols within their radices. Even and odd places are the two halves, which take turns.
 
@@ -160,8 +243,9 @@ def _card(value: Column, permute: Permutation) -> Column:
     def with_check_digit(body: Column) -> Column:
         return F.array_append(body, F.pmod(_luhn(_digits(value)) - _luhn(F.array_append(body, 0)), F.lit(10)))
 
-    length = F.size(_digits(value)) - 1
-    body = permute(F.slice(_digits(value), 1, length), F.array_repeat(F.lit(10), length))
+    length = F.size(_digits(value)) - 2
+    body = permute(F.slice(_digits(value), 2, length), F.array_repeat(F.lit(10), length))
+    body = F.array_prepend(body, _digits(value)[0])
     return _put_back(value, r"\d", _let(body, with_check_digit))
 
 
@@ -210,17 +294,56 @@ def _within_classes(numbers: Column, classes: list[tuple[int, int]], permute: Pe
     return F.zip_with(symbols, lows, lambda own, low: own + low)
 
 
-def _day_number(value: Column, layout: str) -> Column:
-    """Days since the first date, or null if the calendar has no such day."""
-    year, month, day = (_numbers(value)[sorted("yMd", key=layout.index).index(field)] for field in "yMd")
-    return F.datediff(F.format_string("%04d-%02d-%02d", year, month, day).try_cast("date"), F.lit(FIRST_DATE))
+def _date_parts(value: Column, order: str) -> list[Column]:
+    return [_numbers(value)[order.index(part)] for part in "ymd"]
+
+
+def _is_date(value: Column, order: str, first_year: int = YEAR_CLASSES[0][0]) -> Column:
+    date = F.format_string("%04d-%02d-%02d", *_date_parts(value, order)).try_cast("date")
+    return F.year(date).between(first_year, YEAR_CLASSES[-1][-1])
+
+
+def _date(value: Column, permute: Permutation, order: str) -> Column:
+    """Permute the year and the day of the year within their classes. The leap day is a class with years of its own."""
+    year, month, day = _date_parts(value, order)
+    days = [
+        [100 * own + number for own in months for number in numbers if number <= calendar.mdays[own]]
+        for months in MONTH_CLASSES
+        for numbers in DAY_CLASSES
+    ]
+
+    def class_of(number: Column, classes: list[list[int]]) -> Column:
+        return F.filter(constant(classes, "array<array<int>>"), lambda own: F.array_contains(own, number))[0]
+
+    def moved(parts: Column) -> Column:
+        leap_years = class_of(parts[0], [list(filter(calendar.isleap, own)) for own in YEAR_CLASSES])
+        years = F.when(parts[1] == 229, leap_years).otherwise(class_of(parts[0], list(map(list, YEAR_CLASSES))))
+        classes = F.array(years, class_of(parts[1], [*days, [229]]))
+        symbols = F.zip_with(classes, parts, lambda own, number: F.array_position(own, number) - 1)
+        return F.zip_with(classes, permute(symbols, F.transform(classes, lambda own: F.size(own))), lambda a, b: a[b])
+
+    def written(new: Column) -> Column:
+        parts = {"y": new[0], "m": F.floor(new[1] / 100), "d": new[1] % 100}
+        numbers, olds = F.array(*(parts[part] for part in order)), F.regexp_extract_all(value, F.lit(r"\d+"), 0)
+        return _put_back(value, r"\d+", F.zip_with(numbers, olds, lambda own, old: F.lpad(own, F.length(old), "0")))
+
+    return _let(_let(F.array(year, 100 * month + day), moved), written)
 
 
-def _is_date(value: Column, layout: str) -> Column:
-    return _day_number(value, layout).between(0, DATE_RADICES[0] * DATE_RADICES[1] - 1)
+def _without_era(value: Column) -> Column:
+    """A date such as 令和元年5月1 as 2019年5月1."""
+    offsets = constant({era: first // 10_000 - 1 for era, first in ERAS.items()}, "map<string, int>")
+    year = offsets[F.substring(value, 1, 2)] + _numbers(F.replace(value, F.lit("元"), F.lit("1")))[0]
+    return F.concat(year.cast("string"), F.regexp_extract(value, "年.*", 0))
 
 
-def _date(value: Column, permute: Permutation, layout: str) -> Column:
-    day, low = _day_number(value, layout), DATE_RADICES[1]
-    symbols = permute(F.array(F.floor(day / low), day % low), F.lit(list(DATE_RADICES)))
-    return F.date_format(F.date_add(F.lit(FIRST_DATE), _let(symbols, lambda new: new[0] * low + new[1])), layout)
+def _era_date(value: Column, permute: Permutation) -> Column:
+    def with_era(date: Column) -> Column:
+        year, month, day = _date_parts(date, "ymd")
+        named = (
+            F.when(10_000 * year + 100 * month + day >= first, F.format_string(f"{era}%d", year - first // 10_000 + 1))
+            for era, first in reversed(ERAS.items())
+        )
+        return F.concat(F.regexp_replace(F.coalesce(*named), r"(?<!\d)1$", "元"), F.regexp_extract(date, "年.*", 0))
+
+    return _let(_let(_without_era(value), lambda date: _date(date, permute, "ymd")), with_era)

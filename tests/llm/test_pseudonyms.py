@@ -2,10 +2,12 @@
 
 import re
 from datetime import date, datetime, timedelta
+from hashlib import sha256
 from ipaddress import ip_address
 from random import Random
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from civicstats.llm import jobs
 from civicstats.llm.pseudonyms import pseudonymize
@@ -44,6 +46,56 @@ def passes_luhn(text):
     return (sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])) % 10 == 0
 
 
+def plain_permutation(numbers, classes, kind):
+    """The Feistel network under the trial key, on numbers that each stay within one of the ranges."""
+    ranges = [next(own for own in classes if number in own) for number in numbers]
+    state, secret = list(map(range.index, ranges, numbers)), sha256(jobs.TRIAL_KEY.encode()).hexdigest()
+    for turn in range(10):
+        stream = sha256(f"{secret}:{kind}:{turn}:{list(map(len, ranges))}:{state[1 - turn % 2 :: 2]}".encode())
+        for place in range(turn % 2, len(state), 2):
+            shift = xxh64_intdigest(place.to_bytes(4, "little"), xxh64_intdigest(stream.hexdigest().encode(), 42))
+            state[place] = (state[place] + shift - (shift >> 63 << 64)) % len(ranges[place])
+    return [own[symbol] for own, symbol in zip(ranges, state)]
+
+
+def plain_pseudonym(found):
+    """The pseudonym of a value in one of the four layouts of the sample documents."""
+    value, digits = found[0], [int(digit) for digit in re.findall("[0-9]", found[0])]
+    if "@" in value:
+        points = [ord(own) for own in value[:-1] if own.isalnum()]
+        new = map(chr, plain_permutation(points, [range(48, 58), range(65, 91), range(97, 123)], "email"))
+        return re.sub("[0-9A-Za-z]", lambda _: next(new), value)
+    if "." in value:
+        octets = plain_permutation(list(map(int, value.split("."))), [range(10), range(10, 100), range(100, 256)], "ip")
+        return ".".join(map(str, octets))
+    if "(" in value:
+        return "({}{}{}) {}{}{}-{}{}{}{}".format(*plain_permutation(digits, [range(10)], "phone"))
+    body = plain_permutation(digits[1:-1], [range(10)], "card" if passes_luhn(value) else "account")
+    bodies = value[:-1], value[0] + "".join(map(str, body))
+    old, new = (next(digit for digit in range(10) if passes_luhn(f"{own}{digit}")) for own in bodies)
+    return f"{bodies[1]}{(new + digits[-1] - old) % 10}"
+
+
+def test_a_value_has_one_pseudonym_whatever_stands_beside_it_and_however_it_is_written(spark):
+    values = ["+1 202 555 0113", "4111 1111 1111 1111", "+81 90 1234 5678", "1980-12-25", "1980-02-09", "096-555-0100"]
+    frames = ["{0} {1}", "tel {0} 20500 Washington", "{0} 24 hours a day", "in 2020 {1}", "{2} 12 {1} {1} 2026 123"]
+    frames += ["1999 2000 2001 2002 {1} {3}", "(12) {1}", "+44 {1} {5}", "{1} {0} {2} 7"]
+    others = ["25/12/1980", "1980/2/9", "1980年02月09日", "昭和55年2月9日生", "０９６－５５５－０１００", "０９６-５５５-０１００"]
+    texts = [*values, *(frame.format(*values) for frame in frames), *others]
+    hidden = [row["text"] for row in rewritten(spark, texts)]
+    new = hidden[: len(values)]
+    assert not set(new) & set(values) and hidden[len(values) : -len(others)] == [own.format(*new) for own in frames]
+
+    december, february = map(date.fromisoformat, new[3:5])
+    wide = new[5].translate({point: point + 0xFEE0 for point in range(0x21, 0x7F)})
+    day_first, bare, padded, in_era, *phones = hidden[-len(others) :]
+    assert day_first == f"{december:%d/%m/%Y}" and bare == f"{february.year}/{february.month}/{february.day}"
+    assert padded == f"{february:%Y年%m月%d日}" and phones == [wide, wide.replace("－", "-")]
+    offset = {"明治": 1867, "大正": 1911, "昭和": 1925, "平成": 1988, "令和": 2018}[in_era[:2]]
+    assert in_era[2:] == f"{february.year - offset}年{february.month}月{february.day}日生"
+    assert [row["text"] for row in rewritten(spark, hidden[-len(others) :], restore=True)] == others
+
+
 def test_valid_values_keep_their_format_and_their_links_and_others_stay(spark):
     values = [*VALID, "2020年2月29日", *NOT_VALID]
     rows = rewritten(spark, [*(f"é {value}." for value in values), ", ".join(values)])
@@ -98,4 +150,5 @@ def test_sample_documents_lose_their_personal_data_and_nothing_else(spark, sampl
     for row in rows_of(result):
         values = personal.findall(originals[row["doc_id"]].lower())
         assert row["n_replaced"] == len(values) and not any(value in row["text"] for value in values)
-        assert values or row["text"] == originals[row["doc_id"]]
+        layouts = r"(?ai)\b\d{16}\b|\(\d{3}\) \d{3}-\d{4}|\d+(?:\.\d+){3}|[0-9a-z][\w.]*@(?=mail)"
+        assert row["text"] == re.sub(layouts, plain_pseudonym, originals[row["doc_id"]])
