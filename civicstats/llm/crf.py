@@ -1,11 +1,13 @@
 """A linear-chain conditional random field with the tags outside, begin and inside (Lafferty and others, 2001).
 
-Many chains are handled at once. Their tokens are laid out by position, longest chain first, so that one NumPy step
-advances every chain that is still running.
+Many chains are handled at once. For training, their tokens are laid out by position, longest chain first, so that one
+NumPy step advances every chain that is still running. For decoding, they are laid end to end and cut into equal blocks,
+so that one endless line costs no more per token than many short ones.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -48,21 +50,34 @@ def fit(batches: Sequence[tuple[Chains, np.ndarray]], feature_sizes: Sequence[in
 
 
 def viterbi(model: Crf, chains: Chains) -> np.ndarray:
-    """The tag of every token on the best path through its chain. A chain starts as if after an outside tag."""
-    order, steps = _by_position(chains.lengths)
-    best = _emissions(model, chains)[order].astype(np.float64)
-    came_from = np.zeros(best.shape, np.int8)
-    best[: len(chains.lengths)] += model.transitions[OUTSIDE]
-    for before, here in steps:
-        paths = best[before, :, None] + model.transitions
-        came_from[here] = paths.argmax(axis=1)
-        best[here] += paths.max(axis=1)
-    tags = best.argmax(axis=1)
-    for before, here in reversed(steps):
-        tags[before] = came_from[np.arange(here.start, here.stop), tags[here]]
-    in_text_order = np.empty_like(tags)
-    in_text_order[order] = tags
-    return in_text_order
+    """The tag of every token on the best path through its chain. A chain starts as if after an outside tag.
+
+    All blocks are decoded side by side, once for each tag that could come before them. Max-plus products then join
+    their best scores into the exact best path.
+    """
+    count = int(chains.lengths.sum())
+    width = math.isqrt(count // 16) + 1
+    blocks = count // width + 1
+    # The padding forms chains of its own, and so changes no other.
+    emitted, opens = np.zeros((blocks * width, len(TAGS)), np.float32), np.arange(blocks * width) >= count
+    emitted[:count], opens[np.cumsum(chains.lengths) - chains.lengths] = _emissions(model, chains), True
+    emitted, opens = emitted.reshape(blocks, width, -1).transpose(1, 2, 0), opens.reshape(blocks, width).T
+
+    # The axes are the tag before a block, the tag now, and the block.
+    best = np.where(np.eye(len(TAGS)), 0, -np.inf)[:, :, None]
+    came_from = np.empty((width, len(TAGS), len(TAGS), blocks), np.int8)
+    for step in range(width):
+        moves = np.where(opens[step], model.transitions[OUTSIDE, :, None], model.transitions[:, :, None])
+        paths = best[:, :, None] + moves
+        best = paths.max(axis=1)
+        came_from[step] = (paths[:, OUTSIDE] < best) * (BEGIN + (paths[:, BEGIN] < best).view(np.int8))
+        best += emitted[step]
+
+    borders = _best_borders(best.transpose(2, 0, 1))
+    tags, tag, block = np.empty((width, blocks), np.int8), borders[1:], np.arange(blocks)
+    for step in reversed(range(width)):
+        tags[step], tag = tag, came_from[step, borders[:-1], tag, block]
+    return tags.T.ravel()[:count]
 
 
 def gradients(model: Crf, chains: Chains, tags: np.ndarray) -> list[np.ndarray]:
@@ -91,6 +106,19 @@ def gradients(model: Crf, chains: Chains, tags: np.ndarray) -> list[np.ndarray]:
     return [*by_feature, transitions]
 
 
+def _best_borders(blocks: np.ndarray) -> np.ndarray:
+    """The tags before, between and after some blocks, given each one's best score from a tag before to a last tag."""
+    scores, choices = np.where(np.arange(len(TAGS)) == OUTSIDE, 0, -np.inf), []
+    for block in blocks:
+        paths = scores[:, None] + block
+        scores = paths.max(axis=0)
+        choices.append(paths.argmax(axis=0))
+    borders = [scores.argmax()]
+    for choice in reversed(choices):
+        borders.append(choice[borders[-1]])
+    return np.array(borders[::-1])
+
+
 def _emissions(model: Crf, chains: Chains) -> np.ndarray:
     return sum(weights.take(values, axis=0) for weights, values in zip(model.weights, chains.features))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import re
 import uuid
 from collections.abc import Sequence
 from random import Random
@@ -11,24 +13,34 @@ from typing import NamedTuple
 # Names under which credentials are kept, and names of other settings.
 SECRET_NAMES = (
     "password", "passwd", "pwd", "passphrase", "secret", "client_secret", "secret_key", "token", "access_token",
-    "auth_token", "api_key", "apikey", "private_key", "access_key", "credentials", "db_password", "db_pass",
+    "auth_token", "api_key", "apikey", "private_key", "access_key", "credentials", "db_password", "db_pass", "pw",
+    "passwort", "contraseña", "mot de passe",
 )
 PLAIN_NAMES = (
     "name", "user", "host", "port", "url", "path", "version", "id", "title", "email", "phone", "date", "type", "class",
-    "timeout", "region", "key_name", "token_count", "password_hint", "max_tokens",
+    "timeout", "region", "key_name", "token_count", "password_hint", "max_tokens", "message", "label",
 )
 # How a setting is written. The value stands between the two parts.
 ASSIGNMENTS = (
     ('{} = "', '"'), ("{} = '", "'"), ("{}=", ""), ("{} = ", ""), ("{}: ", ""), ('"{}": "', '",'),
     ("export {}=", ""), ("--{} ", ""), ("<{0}>", "</{0}>"), ('{} := "', '"'), ("'{}' => '", "',"), ("the {} is ", ""),
 )
-# Other places where credentials stand.
+# Other places where credentials stand. Each ~ stands for a word.
 CARRIERS = (
-    ("Authorization: Bearer ", ""), ("Authorization: Basic ", ""), ("https://admin:", "@db.example.com/main"),
-    ("https://api.example.com/v1/items?key=", "&page=2"),
+    ("Authorization: Bearer ", ""), ("Authorization: Basic ", ""), ("curl -u ~:", " https://~.example.com"),
+    ("~://~:", "@~.example.com/~"), ("~://~:", "@~/~"), ("~://~:", "@~:5432"), ("~=~;Password=", ";~=~"),
+    ("https://api.example.com/v1/items?key=", "&page=2"), ("パスワードは", "です。"), ("初期パスワードは「", "」です"),
+    ("パスワード：", ""), ("トークンは", "を使ってください。"), ("認証キーは", "になります"),
+)
+# Places like those, where other values stand.
+PLAIN_CARRIERS = (
+    ("型番は", "です。"), ("資料は「", "」です"), ("受付番号：", ""), ("様式は", "を使ってください。"), ("~://", "@~/~"),
+    ("パスワードは", "文字以上にしてください。"), ("mailto:", "@~.example.org"),
 )
 # Prefixes by which services mark their keys.
 KEY_PREFIXES = ("", "", "", "ghp_", "glpat-", "sk-", "sk_live_", "xoxb-", "hf_", "npm_")
+# The signs in passwords, and those that people write in place of letters.
+PASSWORD_SIGNS, LOOK_ALIKE_SIGNS = "!#$%*^&@-", {"a": "@", "e": "3", "i": "1", "o": "0", "s": "$"}
 # What stands where a credential is only referred to.
 PLACEHOLDERS = ("", "null", "None", "true", "${DB_PASSWORD}", "<your key>", "********", "[SECRET]", 'getenv("KEY")')
 PROSE = (
@@ -56,21 +68,20 @@ class Example(NamedTuple):
 
 def cue_text() -> str:
     """All the words that the examples put around values on purpose."""
-    frames = (part for frame in (*ASSIGNMENTS, *CARRIERS) for part in frame)
+    frames = (part for frame in (*ASSIGNMENTS, *CARRIERS, *PLAIN_CARRIERS) for part in frame)
     return " ".join([*SECRET_NAMES, *PLAIN_NAMES, *KEY_PREFIXES, *PLACEHOLDERS, *frames])
 
 
-def make_examples(backgrounds: Sequence[Example], count: int) -> list[Example]:
-    """Files of settings, and background texts with a few credentials and look-alikes put between their words."""
-    random, examples = Random(0), []
-    backgrounds = [Example("", PROSE, [])] * (len(backgrounds) // 20 + 1) + list(backgrounds)
-    for number in range(count):
-        is_prose = number % 3 > 0
-        example = random.choice(backgrounds) if is_prose else Example("", "", [])
-        for _ in range(random.randint(0, 3) if is_prose else random.randint(3, 20)):
+def make_examples(backgrounds: Sequence[Example], count: int, seed: int = 0) -> list[Example]:
+    """Every background with credentials and look-alikes put between its words, and ``count`` files of settings."""
+    random, examples = Random(seed), []
+    for example in [*backgrounds, *[Example("", PROSE, [])] * (count // 10), *[Example("", "", [])] * count]:
+        is_prose = bool(example.text)
+        for _ in range(random.randint(0, math.isqrt(len(example.text) // 16)) if is_prose else random.randint(3, 20)):
             parts = _secret(random) if random.random() < 0.25 else _look_alike(random)
             example = _insert(example, parts, is_prose, random)
         examples.append(example._replace(path=random.choice(PATHS)))
+    random.shuffle(examples)
     return examples
 
 
@@ -94,8 +105,9 @@ def _secret(random: Random) -> tuple[str, str, str]:
     kind = random.random()
     if kind < 0.25:
         return "", _key(random), random.choice(["", "", ".", ","])
-    before, after = random.choice(CARRIERS) if kind < 0.4 else _assignment(SECRET_NAMES, random)
-    return before, random.choice([_key, _password, _password, _hex])(random), after
+    before, after = _carrier(CARRIERS, random) if kind < 0.5 else _assignment(SECRET_NAMES, random)
+    makers = [_key, _password, _password, _password, _hex, *[_phrase] * after.startswith(("'", '"'))]
+    return before, random.choice(makers)(random), after
 
 
 def _look_alike(random: Random) -> tuple[str, str, str]:
@@ -105,7 +117,14 @@ def _look_alike(random: Random) -> tuple[str, str, str]:
     if kind < 0.4:
         first, *others = random.choice(CODE).split("~")
         return first + "".join(random.choice([_name, _plain_value])(random) + part for part in others), "", ""
-    return _plain_value(random).join(_assignment(PLAIN_NAMES, random) if kind < 0.7 else ("", "")), "", ""
+    if kind < 0.48:
+        return random.choice([_name, _plain_value])(random).join(_carrier(PLAIN_CARRIERS, random)), "", ""
+    names = PLAIN_NAMES if random.random() < 0.7 else [_name(random)]
+    return _plain_value(random).join(_assignment(names, random) if kind < 0.78 else ("", "")), "", ""
+
+
+def _carrier(carriers: Sequence[tuple[str, str]], random: Random) -> list[str]:
+    return [re.sub("~", lambda _: _word(random)[: random.randint(2, 9)], part) for part in random.choice(carriers)]
 
 
 def _assignment(names: Sequence[str], random: Random) -> tuple[str, str]:
@@ -137,9 +156,16 @@ def _key(random: Random) -> str:
 
 
 def _password(random: Random) -> str:
-    memorable = random.choice(["{}{}", "{}_{}", "{}{}!"]).format(_word(random), random.randint(1, 9999))
-    generated = random.choice(_ALPHANUMERIC) + _characters(_ALPHANUMERIC + "!#$%*", 7, 19, random)
-    return random.choice([memorable, memorable.title(), generated, generated])
+    layout = random.choice(["{0}{1}", "{0}_{1}", "{0}{1}!", "{0}{1}{2}", "{0}{3}{1}", "{0}{3}{2}{1}"])
+    number, sign = random.randint(1, 10 ** random.randint(1, 4)), random.choice(PASSWORD_SIGNS)
+    memorable = layout.format(_word(random), number, _word(random), sign)
+    disguised = "".join(random.choice([own, LOOK_ALIKE_SIGNS.get(own, own)]) for own in memorable)
+    generated = random.choice(_ALPHANUMERIC) + _characters(_ALPHANUMERIC + PASSWORD_SIGNS, 7, 19, random)
+    return random.choice([memorable, memorable.title(), disguised, generated, generated])
+
+
+def _phrase(random: Random) -> str:
+    return " ".join(_word(random)[: random.randint(3, 9)] for _ in range(random.randint(3, 6)))
 
 
 def _word(random: Random) -> str:

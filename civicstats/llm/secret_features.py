@@ -17,6 +17,7 @@ LENGTH_STEPS = (2, 4, 6, 8, 12, 16, 20, 24, 32, 37)
 CHANGE_STEPS = (0.05, 0.15, 0.25, 0.35, 0.45)
 CODE_STEPS = (0.02, 0.1, 0.2)
 CODE_SYMBOLS = "=:;{}[]()<>\"'_$"
+ASSIGNING_SIGNS, QUOTES = "=:>", "\"'"
 # File endings of prose, of settings and of source code.
 FILE_KINDS = (
     ("md", "txt", "rst", "html"),
@@ -31,8 +32,8 @@ _CASE_OR_DIGIT = 0b111
 class Featurizer:
     """Cuts files into tokens, which are words and single symbols.
 
-    A secret has no white space, so that ends a chain, while features look at the neighbours in the whole line.
-    A *stretch* is the part of a chain that has only words and the symbols that keys contain, as ``sk_live_9fQ2``.
+    Each line is a chain. A token is also described by its run of tokens without white space, by the part of that which
+    has only words and the symbols that keys contain, as ``sk_live_9fQ2``, and by the setting in whose value it stands.
     """
 
     def __init__(self, cue_text: str):
@@ -85,10 +86,36 @@ class Featurizer:
             (4 * word + spacing, 4 * words),
             *((neighbour(shape, offset), shapes) for offset in (-1, 1)),
             *((neighbour(word, offset), words) for offset in (-4, -3, -2, -1, 1)),
+            *((names, words) for names in _setting_names(tokens, word, behind, is_glued)),
             (_file_kinds(tokens, paths), (len(FILE_KINDS) + 1) * (len(CODE_STEPS) + 1)),
         ]
-        chain_lengths = np.diff(np.flatnonzero(~is_glued), append=count)
-        return tokens, Chains([values for values, _ in features], chain_lengths), [size for _, size in features]
+        return tokens, Chains([values for values, _ in features], np.diff(line_ends)), [size for _, size in features]
+
+
+def _setting_names(tokens: Words, word: np.ndarray, behind: np.ndarray, is_glued: np.ndarray) -> list[np.ndarray]:
+    """For the tokens of a value, the last ``word`` of its name: once for values in quotes, and once for bare ones."""
+    first, count = tokens.points[tokens.starts], len(word)
+    is_sign, is_quote = _is_one_of(first, ASSIGNING_SIGNS), _is_one_of(first, QUOTES)
+    values = np.flatnonzero(np.roll(is_sign, 1) & ~is_sign & (behind > 1))
+    names = values - 2
+    for _ in range(2):
+        names -= (is_sign | is_quote)[names] & (behind[names] > 0)
+
+    def following(is_end: np.ndarray) -> np.ndarray:
+        ends = np.append(np.flatnonzero(is_end), count)
+        return ends[np.searchsorted(ends, values, "right")]
+
+    def spread(is_chosen: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        latest = np.cumsum(np.bincount(starts[is_chosen], minlength=count))
+        return np.append(0, word[names[is_chosen]])[latest] * (np.arange(count) < np.append(0, ends[is_chosen])[latest])
+
+    closing = sum((first[values] == ord(quote)) * following(first == ord(quote)) for quote in QUOTES)
+    is_closed = is_quote[values] & (closing < following(behind == 0))
+    return [spread(is_closed, values + 1, closing), spread(~is_quote[values], values, following(~is_glued))]
+
+
+def _is_one_of(points: np.ndarray, characters: str) -> np.ndarray:
+    return np.logical_or.reduce([points == ord(character) for character in characters])
 
 
 def _class_of(values: np.ndarray, steps: Sequence[float]) -> np.ndarray:

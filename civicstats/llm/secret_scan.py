@@ -28,13 +28,12 @@ RULES = (
     ("hex", re.compile(r"([0-9a-f]{24,})"), 24),
 )
 RULE_KINDS = tuple(kind for kind, _, _ in RULES)
-# The kind of the tagger's spans, and the fewest letters and digits that one may have.
-TAGGED, MIN_TAGGED_CHARACTERS = "crf", 5
+# The kind of the tagger's spans.
+TAGGED = "crf"
 MASK = "[SECRET]"
-SAMPLE_DOCUMENTS = 1_500
-# The tagger learns what ordinary text looks like from a passage of this length out of each sampled document.
-PASSAGE_CHARACTERS = 500
-TRAINING_FILES, FILES_PER_BATCH = 3_000, 250
+SAMPLE_DOCUMENTS, SETTINGS_FILES = 400, 1_500
+# Each step of training sees about this many characters, with long lines in pieces of about this many tokens.
+BATCH_CHARACTERS, PIECE_TOKENS = 100_000, 32
 
 
 class Span(NamedTuple):
@@ -47,27 +46,25 @@ class Span(NamedTuple):
 
 
 def train_tagger(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> crf.Crf:
-    """Train on made-up credentials and look-alikes, set into passages of at most ``sample_documents`` documents.
+    """Train on made-up credentials and look-alikes, set into the whole texts of at most ``sample_documents`` rows.
 
-    What the rules find in those passages is labelled as secret too. Without documents, built-in prose is used.
+    What the rules find in those texts is labelled as secret too. Without documents, built-in prose is used.
     """
-    luck = F.xxhash64("doc_id", "text")
-    drawn = docs.select("doc_id", whole_text().alias("text"))
-    drawn = drawn.where(F.pmod(luck, F.lit(max(docs.count(), 1))) < sample_documents)
-    start = F.pmod(F.hash("text"), F.greatest(F.length("text") - PASSAGE_CHARACTERS, F.lit(1))) + 1
-    passages = drawn.select(luck.alias("luck"), F.col("text").substr(start, F.lit(PASSAGE_CHARACTERS)).alias("text"))
+    drawn = docs.select(F.xxhash64("doc_id", "text").alias("luck"), whole_text().alias("text"))
+    drawn = drawn.where(F.pmod("luck", F.lit(max(docs.count(), 1))) < sample_documents)
     backgrounds = [
         Example("", text, [(span.secret_start, span.end) for span in rule_spans(text)])
-        for _, text in passages.orderBy("luck").limit(sample_documents).collect()
+        for _, text in drawn.orderBy("luck").limit(sample_documents).collect()
     ]
-    return fit_tagger(make_examples(backgrounds, TRAINING_FILES))
+    return fit_tagger(make_examples(backgrounds, SETTINGS_FILES))
 
 
 def fit_tagger(examples: Sequence[Example]) -> crf.Crf:
-    """Train on files whose secrets are known."""
+    """Train on all tokens of files whose secrets are known."""
     featurizer, batches, sizes = Featurizer(cue_text()), [], []
-    for first in range(0, len(examples), FILES_PER_BATCH):
-        paths, texts, spans = zip(*examples[first : first + FILES_PER_BATCH])
+    count = min(sum(len(example.text) for example in examples) // BATCH_CHARACTERS + 1, len(examples))
+    for first in range(count):
+        paths, texts, spans = zip(*examples[first::count])
         tokens, chains, sizes = featurizer.describe(texts, paths)
         tags = np.full(len(tokens.starts), crf.OUTSIDE)
         for origin, own in zip(tokens.text_starts, spans):
@@ -75,7 +72,10 @@ def fit_tagger(examples: Sequence[Example]) -> crf.Crf:
                 begin = np.searchsorted(tokens.ends, origin + start, "right")
                 tags[begin : np.searchsorted(tokens.starts, origin + end)] = crf.INSIDE
                 tags[begin] = crf.BEGIN
-        batches.append((chains, tags))
+        # A chain starts as if after an outside tag, so a line can be cut after one. Short chains train faster.
+        cuts = np.arange(PIECE_TOKENS, len(tags), PIECE_TOKENS)
+        ends = np.union1d(np.cumsum(chains.lengths), cuts[tags[cuts - 1] == crf.OUTSIDE])
+        batches.append((crf.Chains([own.astype(np.int16) for own in chains.features], np.diff(ends, prepend=0)), tags))
     return crf.fit(batches, sizes)
 
 
@@ -83,7 +83,7 @@ def find_secrets(docs: DataFrame, tagger: crf.Crf, path: Column | None = None) -
     """Add ``secrets``, an array of :class:`Span`, ordered by start and then as in ``RULES`` with ``crf`` last.
 
     ``path`` is the name of each document's file, if there is one. Null and empty texts have no secrets, long ones
-    are read whole, repeated rows are each scanned, and a column named ``secrets`` is replaced.
+    are read whole, repeated rows are each scanned, an empty table stays empty, and a ``secrets`` column is replaced.
     """
     returns = "array<struct<kind string, start int, end int, secret_start int>>"
     return docs.withColumn("secrets", _scanned(docs, tagger, path, lambda _, spans: spans, returns))
@@ -130,8 +130,7 @@ def _tagged_spans(featurizer: Featurizer, tagger: crf.Crf, texts: list[str], pat
     owners = np.searchsorted(tokens.text_starts, starts, "right") - 1
     origins, spans = tokens.text_starts[owners], [[] for _ in texts]
     for owner, start, end in zip(owners, (starts - origins).tolist(), (ends - origins).tolist()):
-        if sum(map(str.isalnum, texts[owner][start:end])) >= MIN_TAGGED_CHARACTERS:
-            spans[owner].append(Span(TAGGED, start, end, start))
+        spans[owner].append(Span(TAGGED, start, end, start))
     return spans
 
 
