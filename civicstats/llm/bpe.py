@@ -28,7 +28,7 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add ``token_ids``, as the ``tokenizers`` library gives them with no special tokens added and nothing cut off.
 
     Null and empty texts have no ids, long ones are encoded whole, and a special token's string becomes its id.
-    Repeated rows are each encoded, and a column named ``token_ids`` is replaced.
+    Repeated rows are each encoded, an empty table stays empty, and a column named ``token_ids`` is replaced.
     """
     tokenizer = read_tokenizer(tokenizer_file)
     encoder = per_worker(docs.sparkSession, _Encoder, tokenizer, splitting_rules(tokenizer))

@@ -100,7 +100,8 @@ def license_spans(
     ``template`` is a position in ``templates``. ``first_word`` and ``end_word`` count words from 0, end exclusive.
     The score is the number of words that agree, in order, over the length of the template or of the span,
     whichever is greater. The case of A to Z is ignored. Null and empty texts have no spans, long ones are read
-    whole, null ids are carried along, repeated rows count once, and other columns are ignored.
+    whole, null ids are carried along, repeated rows count once, and other columns are ignored. An empty table gives
+    no rows.
     """
     lengths = [len(re.findall(WORD, template.text)) for template in templates]
     if not lengths or not all(lengths) or sum(lengths) > MAX_TEMPLATE_WORDS:

@@ -37,7 +37,8 @@ def assign_shards(
     lowest. By default it is a hash of the text, which mixes sources and puts copies side by side; a key too heavy
     for a range is parted by ``doc_id``. A shard misses its share of the bytes by at most about
     ``2 / ranges_per_shard`` of it plus one record. A very long text is one record, and so are rows that are equal
-    in key and id, which take neighbouring slots. With few rows, shards may stay empty.
+    in key and id, which take neighbouring slots. With few rows, shards may stay empty, and an empty table gives
+    no rows.
     """
     if not 1 <= shards <= MAX_RANGES or ranges_per_shard < 1:
         raise ValueError(f"shards must be from 1 to {MAX_RANGES}, and ranges_per_shard must be positive.")

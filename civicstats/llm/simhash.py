@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicstats.llm.components import connected_components
-from civicstats.llm.corpus import filter_by_keys, join_sized, keyed_texts
+from civicstats.llm.corpus import filter_by_keys, join_sized, keyed_texts, row_key
 from civicstats.llm.workers import batch_udf
 from civicstats.sources.scratch import materialize
 
@@ -65,7 +65,7 @@ def near_duplicate_groups(
     Returns ``row``, ``doc_id``, ``fingerprint``, ``component_id`` (the group's smallest id), ``component_size`` and
     ``is_first``, which marks the document with that id. Null and blank texts have the fingerprint 0 and so form a
     group; long texts are read whole. Null ids come last, repeated rows get equal results, and other columns are
-    ignored. Equal fingerprints enter the join once, so copies never form pairs.
+    ignored. Equal fingerprints enter the join once, so copies never form pairs. An empty table gives no rows.
     """
     prints = keyed_texts(docs).select("row", fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
     prints = materialize(prints, "fingerprints")
@@ -94,7 +94,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row, with all its columns, for each of the :func:`near_duplicate_groups`: that with the smallest id.
 
-    Of several rows with that id and the same text, any one stays.
+    Of several rows with that id and the same text, the least as JSON stays. An empty table stays empty.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance, segments).where("component_size > 1")
     surplus = groups.groupBy("row", "is_first").count().where("NOT is_first OR count > 1")
@@ -102,7 +102,8 @@ def drop_near_duplicates(
     kept, repeated = filter_by_keys(docs, surplus, "left_anti"), surplus.where("is_first")
     if repeated.isEmpty():
         return kept
-    return kept.union(filter_by_keys(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
+    least = F.min_by(F.struct("*"), F.to_json(F.struct("*"))).alias("least")
+    return kept.union(filter_by_keys(docs, repeated, "left_semi").groupBy(row_key()).agg(least).select("least.*"))
 
 
 def _field(name: str, shift: int | str, width: int) -> str:

@@ -44,7 +44,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, table: LengthTable | None
     Without a ``table``, a first pass takes the :func:`frequent_lengths` of all the documents. Any table for the same
     tokenizer gives the same exact counts, so one from an earlier corpus saves that pass. Null and empty texts have
     no tokens, long ones are counted whole, and a special token's string counts as one. Repeated rows are each
-    counted, and a column named ``n_tokens`` is replaced.
+    counted, an empty table stays empty, and a column named ``n_tokens`` is replaced.
     """
     encoder = _worker_encoder(docs.sparkSession, tokenizer_file)
     shared = docs.sparkSession.sparkContext.broadcast(tuple(table or frequent_lengths(docs, tokenizer_file)))
