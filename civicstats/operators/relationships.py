@@ -15,6 +15,8 @@ from civicstats.operators.measures import LABEL_SLOTS
 from civicstats.operators.semantic import per_series
 from civicstats.sources.model import SemanticModel
 
+_SERIES = "left_series: string, right_series: string"
+
 
 class Relationship(NamedTuple):
     """Two series, the headers that they share, and the slots in which each keeps those."""
@@ -46,24 +48,28 @@ def measure_relationships(rows: DataFrame, relationships: Sequence[Relationship]
     A record is a distinct combination of a series' labels, and null matches nothing. All joins are measured in one
     scan from the number of records per key, so no pair of records is formed.
     """
-    uses = defaultdict(list)
+    # Most series join on the same few headers. Records are counted and shuffled once for each such set of headers.
+    by_headers, uses = defaultdict(list), defaultdict(dict)
     for number, own in enumerate(relationships):
-        uses[own.left_series, own.left_slots].append({"relationship": number, "is_left": True})
-        uses[own.right_series, own.right_slots].append({"relationship": number, "is_left": False})
-    # A series joins most others on the same few slots, and is counted once for each such choice.
-    choices = defaultdict(list)
-    for number, (series, slots) in enumerate(uses):
-        choices[series].append({"choice": number, "slots": [LABEL_SLOTS.index(slot) for slot in slots]})
+        by_headers[own.join_columns].append({"relationship": number, **own._asdict()})
+        headers = list(by_headers).index(own.join_columns)
+        for series, slots in ((own.left_series, own.left_slots), (own.right_series, own.right_slots)):
+            uses[series][headers] = {"headers": headers, "slots": list(map(LABEL_SLOTS.index, slots))}
 
     records = rows.select("org_code", "series", *LABEL_SLOTS).distinct()
-    key = F.transform("slots", lambda slot: F.array(*LABEL_SLOTS)[slot]).alias("key")
-    counts = per_series(records, choices, "choice: int, slots: array<int>").groupBy("org_code", "choice", key).count()
-    used = constant(list(uses.values()), "array<array<struct<relationship: int, is_left: boolean>>>")[F.col("choice")]
-    sides = {"left": F.col("is_left"), "right": ~F.col("is_left")}
-    keys = counts.select("*", F.inline(used)).groupBy("org_code", "relationship", "key")
-    keys = keys.agg(*(F.sum(F.when(is_own, F.col("count")).otherwise(0)).alias(side) for side, is_own in sides.items()))
+    used = per_series(records, {name: [*own.values()] for name, own in uses.items()}, "headers: int, slots: array<int>")
+    cells = (F.array(*LABEL_SLOTS)[F.get("slots", place)] for place in range(max(map(len, by_headers), default=1)))
+    key = F.slice(F.array(*cells), 1, F.size("slots")).alias("key")
+    keys, group = used.groupBy("org_code", "headers", key, "series").count(), ["org_code", "headers", "key"]
+    # Lists are collected by sorting, which is fast while the first column settles the comparisons.
+    keys = keys.groupBy(F.xxhash64(*group), *group)
+    keys = keys.agg(F.map_from_entries(F.collect_list(F.struct("series", "count"))).alias("counts"))
+    keys = keys.withColumn("has_null", F.size(F.array_compact("key")) < F.size("key"))
+    joins = constant([*by_headers.values()], f"array<array<struct<relationship: int, {_SERIES}>>>")[F.col("headers")]
+    sides = {side: F.zeroifnull(F.col("counts")[F.col(f"{side}_series")]) for side in ("left", "right")}
+    keys = keys.select("org_code", "has_null", "counts", F.inline(joins)).withColumns(sides)
 
-    pairs = F.when(F.exists("key", lambda cell: cell.isNull()), 0).otherwise(F.col("left") * F.col("right"))
+    pairs = F.when(F.col("has_null"), 0).otherwise(F.col("left") * F.col("right"))
     matched = {side: F.when(pairs > 0, F.col(side)).otherwise(0) for side in sides}
     ends = (F.when(F.max(own) > 1, "many").otherwise("one") for own in matched.values())
     measured = keys.groupBy("org_code", "relationship").agg(
@@ -72,7 +78,7 @@ def measure_relationships(rows: DataFrame, relationships: Sequence[Relationship]
         F.sum(pairs).alias("joined_rows"),
         F.when(F.sum(pairs) > 0, F.concat_ws("_to_", *ends)).otherwise("none").alias("cardinality"),
     )
-    fields = "left_series: string, right_series: string, join_columns: array<string>"
+    fields = f"{_SERIES}, join_columns: array<string>"
     named = constant([own._asdict() for own in relationships], f"array<struct<{fields}>>")[F.col("relationship")]
     both = measured.where("left_records > 0 AND right_records > 0").withColumn("relationship", named)
     return both.select("org_code", "relationship.*", *measured.columns[2:])

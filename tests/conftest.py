@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         # On tables this small, the JVM's optimising compiler costs more time than it saves.
         "spark.driver.extraJavaOptions": "-XX:+UseSerialGC -Xms3g -XX:ReservedCodeCacheSize=1g -XX:TieredStopAtLevel=1",
+        # Every task and broadcast would otherwise clear a page of tens of megabytes for its few rows.
+        "spark.buffer.pageSize": "1m",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
