@@ -58,17 +58,19 @@ def start_document_index(
     """
     embedder = embedder or bigram_embedder()
 
+    def located(uploads: DataFrame) -> DataFrame:
+        return uploads.selectExpr("*", "_metadata.file_path AS origin", "_metadata.row_index")
+
     def newest(uploads: DataFrame) -> DataFrame:
-        origin = F.col("_metadata.file_path").alias("origin")
-        return advancing_rows(uploads.select(*FILE_KEY, "upload_id", origin), FILE_KEY, "upload_id")
+        return advancing_rows(located(uploads).drop("content", "uploaded_at"), FILE_KEY, "upload_id")
 
     def index(winners: DataFrame, tag: str) -> None:
-        winners = materialize(winners.select("upload_id", "origin"), "uploads")
+        winners = materialize(winners.select("origin", "row_index"), "uploads")
         # These are some of the batch's input files, whose names the driver holds anyway.
         origins = [unquote(row.origin) for row in winners.select("origin").distinct().collect()]
         uploads = winners.sparkSession.read.schema(SCHEMAS["staged_documents"]).parquet(*map(escape_glob, origins))
-        uploads = uploads.withColumn("origin", F.col("_metadata.file_path")).join(winners, winners.columns, "left_semi")
-        texts = store.append(TEXTS, extract_text(uploads.dropDuplicates(["upload_id"]), extractors), tag=tag)
+        uploads = located(uploads).join(winners, winners.columns, "left_semi")
+        texts = store.append(TEXTS, extract_text(uploads, extractors), tag=tag)
         chunks = chunk_table(texts, fixed_windows).hint("rebalance")
         store.append(CHUNKS, chunks.withColumn("embedding", embedder(F.col("chunk_text"))), tag=tag)
         # Only this last write switches readers from a file's old chunks to its new ones.
