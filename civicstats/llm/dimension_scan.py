@@ -15,6 +15,8 @@ import numpy as np
 COLUMN_WIDTH = 16
 # The most vector components that are gathered at once.
 MAX_CELLS = 2**22
+# While more than this share of the pairs is alive, a matrix product is cheaper than gathering them.
+DENSE_SHARE = 1 / 8
 
 
 class Block(NamedTuple):
@@ -78,13 +80,12 @@ def survivors(queries: Block, floors: np.ndarray, block: Block, critical: list[f
     lengths = np.add.outer(_squares(queries.vectors), _squares(block.vectors))
     # The margin keeps rounding from rejecting a candidate that ties with the floor.
     allowed = (lengths * (1 + 1e-9) - 2 * floors[:, None]).ravel()
-    asking, offered = np.divmod(np.arange(lengths.size), len(block.ids))
-    partial = np.zeros(lengths.size)
+    pairs, partial = np.arange(lengths.size), np.zeros(lengths.size)
     for query_columns, columns, share in zip(queries.columns, block.columns, critical):
-        partial += _squares(query_columns.take(asking, axis=0) - columns.take(offered, axis=0))
+        partial += _squared_distances(query_columns, columns, pairs)
         alive = np.flatnonzero(partial <= share * allowed)
-        asking, offered, partial, allowed = asking[alive], offered[alive], partial[alive], allowed[alive]
-    return asking, offered
+        pairs, partial, allowed = pairs[alive], partial[alive], allowed[alive]
+    return np.divmod(pairs, len(block.ids))
 
 
 def best_hits(parts: list[Hits], k: int) -> Hits:
@@ -98,5 +99,13 @@ def best_hits(parts: list[Hits], k: int) -> Hits:
     return Hits(query_id[order], vec_id[order], score[order])
 
 
+def _squared_distances(queries: np.ndarray, candidates: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """The squared distances within one column block, for pairs that are numbered query by query."""
+    if len(pairs) > DENSE_SHARE * len(queries) * len(candidates):
+        return (np.add.outer(_squares(queries), _squares(candidates)) - 2 * queries @ candidates.T).take(pairs)
+    asking, offered = np.divmod(pairs, len(candidates))
+    return _squares(queries.take(asking, axis=0) - candidates.take(offered, axis=0))
+
+
 def _squares(rows: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", rows, rows)
