@@ -1,7 +1,7 @@
 """Approximate search for the largest inner products, in inverted lists that are read by an adaptive dimension scan.
 
 The index is a table of blocks, each with part of one list, and the blocks of a few lists share a *shelf*. A query
-travels once to each shelf on which it probes a list, and is joined to the blocks in two waves. The nearest lists give
+travels once to each shelf on which it probes a list, and meets the blocks there, in two waves. The nearest lists give
 it a score to beat, with which the scan of the other lists abandons most candidates after a few dimensions.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +27,8 @@ SAMPLE_SIZE = 50_000
 MIN_SAMPLES_PER_LIST = 16
 CLUSTERING_PASSES = 10
 BLOCK_ROWS = 2048
-LISTS_PER_SHELF = 8
+# A task holds one shelf, which has about this many pieces of lists, of at most this many vectors each.
+LISTS_PER_SHELF, PIECE_ROWS = 8, 4 * BLOCK_ROWS
 PACK_QUERIES = 512
 CALIBRATION_QUERIES = 500
 TARGET_RECALL = 0.97
@@ -140,7 +142,7 @@ def search_index(
 
 def shelve(sizes: np.ndarray) -> list[np.ndarray]:
     """The shelves of each list. A large list is dealt over several, in pieces of at most twice the mean size."""
-    pieces = sizes * len(sizes) // max(2 * sizes.sum(), 1) + 1
+    pieces = np.maximum(sizes * len(sizes) // max(2 * sizes.sum(), 1), sizes // PIECE_ROWS) + 1
     count = math.ceil(pieces.sum() / LISTS_PER_SHELF)
     return [np.arange(end - own, end) % count for own, end in zip(pieces, np.cumsum(pieces))]
 
@@ -266,26 +268,37 @@ def _pack_queries(index: VectorIndex, asking: DataFrame, probes: int, k: int, is
 def _scan_lists(index: VectorIndex, packs: DataFrame, critical: list[float], k: int, skip_own: bool) -> DataFrame:
     rotation = packs.sparkSession.sparkContext.broadcast(index.rotation)
 
+    def scan_shelf(rows: Iterable[dict]) -> Iterator[Hits]:
+        """The shelf's blocks come first and are kept. Its packs of queries then stream past them."""
+        blocks: dict[int, list[Block]] = {}
+        for row in rows:
+            if row["list_id"] is not None:
+                ids, vectors = _unpack(row["ids"], row["vectors"])
+                columns = np.frombuffer(row["columns"]).reshape(len(critical), len(ids), COLUMN_WIDTH)
+                blocks.setdefault(row["list_id"], []).append(Block(ids, vectors, columns))
+                continue
+            pack = rotate(*_unpack(row["query_ids"], row["queries"]), rotation.value)
+            floors, probed = np.frombuffer(row["floors"]), np.frombuffer(row["probed"], bool).reshape(len(pack.ids), -1)
+            for list_id, here in zip(row["list_ids"], probed.T):
+                queries = Block(pack.ids[here], pack.vectors[here], pack.columns[:, here])
+                yield from (scan(queries, floors[here], own, critical, k, skip_own) for own in blocks.get(list_id, ()))
+
     def scan_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[Hits] = []
         waiting = 0
-        for row in _rows(batches):
-            ids, vectors = _unpack(row["ids"], row["vectors"])
-            block = Block(ids, vectors, np.frombuffer(row["columns"]).reshape(len(critical), len(ids), COLUMN_WIDTH))
-            query_ids, asking = _unpack(row["query_ids"], row["queries"])
-            probed = np.frombuffer(row["probed"], bool).reshape(len(query_ids), -1)
-            here = probed[:, row["list_ids"].index(row["list_id"])]
-            queries = rotate(query_ids[here], asking[here], rotation.value)
-            found.append(scan(queries, np.frombuffer(row["floors"])[here], block, critical, k, skip_own))
-            waiting += len(found[-1].score) + 1
-            if waiting > MERGE_HITS:
-                yield pa.record_batch(best_hits(found, k)._asdict())
-                found, waiting = [], 0
+        for _, rows in groupby(_rows(batches), lambda row: row["shelf"]):
+            for hits in scan_shelf(rows):
+                found.append(hits)
+                waiting += len(hits.score) + 1
+                if waiting > MERGE_HITS:
+                    yield pa.record_batch(best_hits(found, k)._asdict())
+                    found, waiting = [], 0
         if found:
             yield pa.record_batch(best_hits(found, k)._asdict())
 
-    joined = packs.join(index.blocks.hint("merge"), "shelf")
-    return joined.where(F.array_contains("list_ids", F.col("list_id"))).mapInArrow(scan_all, _HITS)
+    # A join would copy every block for every pack, and every pack for every block, on the way to Python.
+    shelved = index.blocks.unionByName(packs, allowMissingColumns=True).repartition("shelf")
+    return shelved.sortWithinPartitions("shelf", F.isnull("list_id")).mapInArrow(scan_all, _HITS)
 
 
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
