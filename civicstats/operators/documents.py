@@ -93,6 +93,11 @@ def split_naturally(text: Column) -> Column:
     return natural_pieces(text)["pieces"]
 
 
+def chunk_name() -> Column:
+    """A chunk's id in a chunk table, made of its ``file_name`` and ``chunk_index``."""
+    return F.format_string("%s_%04d", "file_name", "chunk_index")
+
+
 def chunk_table(
     parsed: DataFrame, splitter: Splitter = split_naturally, min_length: int = MIN_CHUNK_LENGTH
 ) -> DataFrame:
@@ -101,9 +106,8 @@ def chunk_table(
     Pieces are numbered before the short ones are dropped, so an id does not depend on that limit.
     """
     pieces = F.posexplode(splitter(F.col("full_text"))).alias("chunk_index", "chunk_text")
-    chunk_id = F.format_string("%s_%04d", "file_name", "chunk_index").alias("chunk_id")
     return (
         parsed.select(*UPLOAD, "file_name", pieces)
         .where(F.length(F.trim("chunk_text")) > min_length)
-        .select(*UPLOAD, "chunk_index", "file_name", chunk_id, "chunk_text")
+        .select(*UPLOAD, "chunk_index", "file_name", chunk_name().alias("chunk_id"), "chunk_text")
     )

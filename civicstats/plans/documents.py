@@ -6,15 +6,12 @@ A file is an organisation's path at its latest upload. An earlier upload never s
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicstats.functions.planning import computed_once
-from civicstats.functions.scoring import bigram_scorer, cosine_scorer
 from civicstats.functions.splitting import CHUNK_OVERLAP, CHUNK_SIZE, fixed_windows, natural_pieces
-from civicstats.functions.text import squeeze
-from civicstats.functions.vectors import embedding_problem
 from civicstats.operators.documents import (
     FILE_KEY,
     TEXT_EXTRACTORS,
@@ -27,11 +24,11 @@ from civicstats.operators.documents import (
     split_naturally,
 )
 from civicstats.operators.embedding import Embedder, bigram_embedder
-from civicstats.operators.joins import lookup, never_broadcast
-from civicstats.operators.nearest import best_matches, tile_grid
+from civicstats.operators.joins import never_broadcast
 from civicstats.operators.partitioning import spread
 from civicstats.operators.ranking import latest_by_id, latest_per_key
-from civicstats.plans.search import wanting_results
+from civicstats.plans.search import FILTERS, ChunkSource, embedded_matches, with_chunk_text, wording_matches
+from civicstats.sources.indexed_files import IndexedFiles, as_file_chunks
 from civicstats.sources.pdf import RunReader, text_layer
 from civicstats.sources.spark_catalog import store_database
 from civicstats.sources.stage import land_files, list_staged
@@ -102,22 +99,14 @@ def document_search(
 ) -> DataFrame:
     """Index the uploaded documents, PDF files included, and find the passages nearest to each question's text.
 
-    Nearness is the cosine of the texts' bigram counts or, given an ``embedder``, of their vectors. Only uploads
-    that the store's ``passage_index`` lacks are chunked and embedded, so a store must keep to one embedder.
+    Nearness is the cosine of the texts' bigram counts or, given an ``embedder``, of their vectors. The store's chunk
+    index takes in only the chunks that new uploads change, so a store must keep to one embedder.
     """
     store = Store(spark, store_dir)
-    new = parsed = parsed_documents(store, _current_files(spark, data_dir), TEXT_EXTRACTORS, [text_layer])
-    if is_refresh := store.has("passage_index"):
-        new = parsed.join(store.read("passage_index").select("upload_id").distinct(), "upload_id", "left_anti")
-    chunks = chunk_table(new).hint("rebalance")
-    store.append("passage_index", chunks.withColumn("embedding", embedder(F.col("chunk_text"))) if embedder else chunks)
-
-    def of_current_files(rows: DataFrame) -> DataFrame:
-        return lookup(rows, parsed.select("upload_id"), "upload_id", "left_semi") if is_refresh else rows
-
-    store.defragment("passage_index", of_current_files)
-    questions = read_table(spark, data_dir, "user_questions")
-    return search_documents(of_current_files(store.read("passage_index")), questions, embedder)
+    indexed = IndexedFiles(store, embedder=embedder, wording=embedder is None)
+    parsed = parsed_documents(store, _current_files(spark, data_dir), TEXT_EXTRACTORS, [text_layer])
+    indexed.apply(indexed.pending(parsed))
+    return search_documents(store, read_table(spark, data_dir, "user_questions").drop(*FILTERS), embedder)
 
 
 def staged_file_listing(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
@@ -202,29 +191,15 @@ def parsed_documents(
     return parsed if is_first_run else latest_per_key(parsed, FILE_KEY, "upload_id", "parsed_at")
 
 
-def search_documents(index: DataFrame, questions: DataFrame, embedder: Embedder | None = None) -> DataFrame:
-    """Each ``question``'s ``max_results`` nearest chunks in its organisation's part of a document index.
+def search_documents(store: Store, questions: DataFrame, embedder: Embedder | None = None) -> DataFrame:
+    """Each ``question``'s ``max_results`` nearest chunks, within any filters, among its organisation's indexed files.
 
     An embedder must be the one that built the index. Without one, chunks are ranked by their wording.
     """
-    hit, asked = ["upload_id", "chunk_index"], wanting_results(questions.where(F.col("question").isNotNull()))
-    if embedder is None:
-        asked = asked.withColumn("features", squeeze("question"))
-        offered = index.withColumn("features", squeeze("chunk_text"))
-    else:
-        is_usable = embedding_problem("features", size=None).isNull()
-        asked = asked.withColumn("features", computed_once(embedder(F.col("question")))).where(is_usable)
-        offered = index.withColumnRenamed("embedding", "features").where(is_usable)
-    hits = best_matches(
-        asked.select("org_code", "question_id", "max_results", "features"),
-        offered.select("org_code", *hit, "features"),
-        tile_grid(questions.select("org_code"), index.select("org_code")),
-        hit,
-        cosine_scorer if embedder else bigram_scorer,
-    )
-    shown = ["file_path", "chunk_id", "chunk_text"]
-    passages = lookup(hits, never_broadcast(index.select(*hit, *shown)), hit, "inner", costly=True)
-    return passages.select("question_id", "hit_rank", *shown, "score")
+    source = ChunkSource.of_store(store, questions)
+    search = partial(embedded_matches, embedder=embedder) if embedder else wording_matches
+    passages = as_file_chunks(with_chunk_text(search(questions, source, "change_id"), source))
+    return passages.select("question_id", "hit_rank", "file_path", "chunk_id", "chunk_text", "score")
 
 
 def _current_files(spark: SparkSession, data_dir: str) -> DataFrame:

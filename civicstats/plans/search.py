@@ -17,16 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicstats.functions.periods import is_before
+from civicstats.functions.planning import computed_once
 from civicstats.functions.scoring import bigram_scorer, cosine_scorer
 from civicstats.functions.text import squeeze
 from civicstats.functions.vectors import EMBEDDING_SIZE, as_lists, embedding_problem, unit_vector
 from civicstats.operators.cells import Cells, approximate_matches, fit_cells, pruned_matches, with_cell
 from civicstats.operators.embedding import Embedder, bigram_embedder, bigram_frequencies
+from civicstats.operators.fusion import fuse_rankings
 from civicstats.operators.joins import broadcast_if_small, lookup, never_broadcast
 from civicstats.operators.nearest import best_matches, tile_grid
 from civicstats.operators.postings import Postings, search_postings
 from civicstats.operators.ranking import first_rows, latest_per_key
 from civicstats.sources.chunk_index import ATTRIBUTES, CHUNK_KEY, ChunkIndex, asked_scope, own_scopes
+from civicstats.sources.concurrency import for_each
 from civicstats.sources.scratch import materialize
 from civicstats.sources.store import Store
 from civicstats.sources.tables import read_table
@@ -41,12 +44,14 @@ __all__ = [
     "chunk_search",
     "chunk_search_filtered",
     "chunk_search_lexical",
+    "chunk_search_hybrid",
     "chunk_search_approx",
 ]
 
 FILTERS = ["file_filter", "max_chunk_index"]
 SHOWN = ["file_name", "chunk_text"]
 DEFAULT_RESULTS = 5
+FUSION_DEPTH = 20
 PREVIEW_LENGTH = 150
 
 
@@ -223,6 +228,27 @@ def chunk_search_lexical(
     return wording_matches(questions, _source(spark, data_dir, store_dir, questions), "file_name")
 
 
+def chunk_search_hybrid(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    depth: int = FUSION_DEPTH,
+    wording_weight: float = 1.0,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """The best chunks for each question by meaning and wording together, within its filters.
+
+    Embeddings miss exact names and numbers, and wording misses paraphrases. So each search lists its first ``depth``
+    chunks, or ``max_results`` if that is more, and their ranks are fused. A question or a chunk without a usable
+    embedding takes part by its wording alone. ``meaning_rank`` and ``wording_rank`` tell where a hit came from.
+    """
+    questions = read_table(spark, data_dir, "user_questions")
+    source = _source(spark, data_dir, store_dir, questions)
+    hits = with_chunk_text(hybrid_matches(questions, source, depth, wording_weight), source)
+    shown = "chunk_id", *ATTRIBUTES, "chunk_text", "meaning_rank", "wording_rank", "score"
+    return hits.select("question_id", "hit_rank", *shown)
+
+
 def chunk_search_approx(
     spark: SparkSession,
     data_dir: str,
@@ -297,6 +323,29 @@ def wording_matches(questions: DataFrame, source: ChunkSource, column: str) -> D
     return lookup(asked.select("question_id", "request"), hits, "request", "inner").drop("request")
 
 
+def embedded_matches(questions: DataFrame, source: ChunkSource, column: str, embedder: Embedder) -> DataFrame:
+    """Like :func:`meaning_matches`, but by what the chunks' ``embedder`` makes of the ``question``, at any size."""
+    is_usable = embedding_problem("features", size=None).isNull()
+    asked = wanting_results(questions.dropna(subset="question"))
+    asked = asked.withColumn("features", computed_once(embedder(F.col("question")))).where(is_usable)
+    source = source._replace(current=source.current.withColumn("features", F.col("embedding")).where(is_usable))
+    return _matches(asked, questions, source, column, partial(best_matches, scorer=cosine_scorer), ["features"])
+
+
+def hybrid_matches(
+    questions: DataFrame, source: ChunkSource, depth: int = FUSION_DEPTH, wording_weight: float = 1.0
+) -> DataFrame:
+    """Each question's ``max_results`` best chunks after its first ``depth`` by meaning and by wording are fused."""
+    limits = wanting_results(questions.select("question_id", "max_results"))
+    deeper = questions.fillna(DEFAULT_RESULTS, ["max_results"]).where(F.col("max_results") > 0)
+    deeper = deeper.withColumn("max_results", F.greatest("max_results", F.lit(depth)))
+    searches = {"meaning": meaning_matches, "wording": wording_matches}
+    rankings = for_each(questions.sparkSession, searches, lambda name: searches[name](deeper, source, "change_id"))
+    hit = rankings["meaning"].drop("question_id", "hit_rank", "score").columns
+    fused = fuse_rankings(rankings, hit, {"wording": wording_weight}).join(limits, "question_id")
+    return fused.where(F.col("hit_rank") <= F.col("max_results")).drop("max_results")
+
+
 def with_chunk_text(hits: DataFrame, source: ChunkSource) -> DataFrame:
     """Add the file name and text of each hit's ``change_id``.
 

@@ -1,18 +1,4 @@
-WITH asked AS (
-    SELECT *, sqrt(sum(n * n) OVER (PARTITION BY question_id)) AS size FROM $question_bigrams
-), offered AS (
-    SELECT org_code, chunk_id, file_name, bigram, count(*) AS n,
-           sqrt(sum(count(*) * count(*)) OVER (PARTITION BY org_code, chunk_id)) AS size
-    FROM (
-        SELECT org_code, chunk_id, file_name, unnest([wording[i:i + 1] FOR i IN range(1, length(wording))]) AS bigram
-        FROM (SELECT *, regexp_replace(lower(chunk_text), '[\t-\r\x{85}\p{Z}]', '', 'g') AS wording
-              FROM $current_chunks)
-    )
-    GROUP BY org_code, chunk_id, file_name, bigram
-)
-SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY round(score, 9) DESC, chunk_id)::INTEGER AS hit_rank
-FROM (
-    SELECT question_id, chunk_id, file_name, sum(asked.n * offered.n) / any_value(asked.size * offered.size) AS score
-    FROM asked JOIN offered USING (org_code, bigram) GROUP BY ALL
-)
+SELECT question_id, chunk_id, file_name, score,
+       row_number() OVER (PARTITION BY question_id ORDER BY round(score, 9) DESC, chunk_id)::INTEGER AS hit_rank
+FROM $wording_pairs
 QUALIFY hit_rank <= 5

@@ -122,7 +122,9 @@ class ChunkIndex:
         is_named, scope, last = among(questions, "org_code"), F.lit(""), F.lit(_LAST_INDEX)
         if "file_filter" in questions.columns:
             is_named &= among(questions.select(F.col("file_filter").alias("file_name")), "file_name")
-            scope, last = asked_scope(), F.coalesce("max_chunk_index", last)
+            scope = asked_scope()
+        if "max_chunk_index" in questions.columns:
+            last = F.coalesce("max_chunk_index", last)
         reach = questions.groupBy("org_code", scope.alias("scope")).agg(F.max(last).alias("last_index"))
         zones = lookup(self._part("zones").where(is_named).withColumn("scope", own_scopes()), reach, reach.columns[:2])
         reached = zones.where(F.coalesce("first_index", "last_index") <= F.col("last_index"))

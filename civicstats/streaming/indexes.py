@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
-from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from civicstats.functions.periods import is_before
 from civicstats.functions.splitting import fixed_windows
-from civicstats.operators.documents import FILE_KEY, TEXT_EXTRACTORS, Extractor, chunk_table, extract_text
+from civicstats.operators.documents import FILE_KEY, TEXT_EXTRACTORS, UPLOAD, Extractor, extract_text
 from civicstats.operators.embedding import Embedder, bigram_embedder
 from civicstats.operators.joins import lookup
 from civicstats.sources.chunk_index import ATTRIBUTES, CHUNK_KEY, ChunkIndex
-from civicstats.sources.merged import MergedTable
+from civicstats.sources.indexed_files import IndexedFiles, as_file_chunks
 from civicstats.sources.scratch import materialize
 from civicstats.sources.store import Store
 from civicstats.sources.tables import SCHEMAS, escape_glob, read_table
@@ -27,8 +26,7 @@ from civicstats.streaming.state import advancing_rows
 __all__ = ["document_index_stream", "search_index_stream", "search_index_upkeep"]
 
 REFRESH_LAG = "1 day"
-TEXTS, CHUNKS, FILES = "uploaded_texts", "uploaded_chunks", "indexed_files"
-VERSIONS = "index_versions"
+TEXTS, VERSIONS = "uploaded_texts", "index_versions"
 
 
 def document_index_stream(
@@ -37,9 +35,9 @@ def document_index_stream(
     """Index the uploads that have arrived, and return each file with what the index holds of it."""
     store = Store(spark, store_dir)
     start_document_index(store, data_dir, lag=None, batch_bytes=batch_bytes).awaitTermination()
-    sizes = store.read(CHUNKS).groupBy("upload_id")
+    sizes = IndexedFiles(store).chunks().groupBy(FILE_KEY)
     sizes = sizes.agg(F.count("*").alias("chunk_count"), F.sum(F.length("chunk_text")).alias("indexed_chars"))
-    files = _indexed_files(store).read().join(sizes, "upload_id", "left").fillna(0, ["chunk_count", "indexed_chars"])
+    files = IndexedFiles(store).files().join(sizes, FILE_KEY, "left").fillna(0, ["chunk_count", "indexed_chars"])
     return files.select(*FILE_KEY, "upload_id", "status", "chunk_count", "indexed_chars")
 
 
@@ -50,13 +48,14 @@ def start_document_index(
     batch_bytes: int = BATCH_BYTES,
     extractors: Mapping[str, Extractor] = TEXT_EXTRACTORS,
     embedder: Embedder | None = None,
+    wording: bool = False,
 ) -> StreamingQuery:
-    """Extract, chunk and embed new uploads at least once per ``lag``. Read the result with :func:`document_index`.
+    """Bring new uploads into the store's chunk index at least once per ``lag``. Searches can read it meanwhile.
 
     Spark's state store knows each path's latest upload, so late and repeated ones are dropped before their contents
     are read, and a batch never scans the list of indexed files.
     """
-    embedder = embedder or bigram_embedder()
+    indexed = IndexedFiles(store, fixed_windows, embedder or bigram_embedder(), wording)
 
     def located(uploads: DataFrame) -> DataFrame:
         return uploads.selectExpr("*", "_metadata.file_path AS origin", "_metadata.row_index")
@@ -70,20 +69,17 @@ def start_document_index(
         origins = [unquote(row.origin) for row in winners.select("origin").distinct().collect()]
         uploads = winners.sparkSession.read.schema(SCHEMAS["staged_documents"]).parquet(*map(escape_glob, origins))
         uploads = located(uploads).join(winners, winners.columns, "left_semi")
-        texts = store.append(TEXTS, extract_text(uploads, extractors), tag=tag)
-        chunks = chunk_table(texts, fixed_windows).hint("rebalance")
-        store.append(CHUNKS, chunks.withColumn("embedding", embedder(F.col("chunk_text"))), tag=tag)
-        # Only this last write switches readers from a file's old chunks to its new ones.
-        _indexed_files(store).merge(texts.drop("full_text"), tag=tag, folded=True)
-        for name in (TEXTS, CHUNKS):
-            store.defragment(name, partial(_of_current_uploads, store))
+        indexed.apply(store.append(TEXTS, extract_text(uploads, extractors), tag=tag), tag)
+        store.defragment(TEXTS, lambda texts: texts.join(indexed.files(), "upload_id", "left_semi"))
 
     return start_stream(store, data_dir, "staged_documents", index, lag, batch_bytes, newest)
 
 
 def document_index(store: Store) -> DataFrame:
     """The embedded chunks of each file's latest upload."""
-    return _of_current_uploads(store, store.read(CHUNKS))
+    indexed = IndexedFiles(store)
+    chunks = as_file_chunks(indexed.chunks()).select(*FILE_KEY, *ATTRIBUTES, "chunk_id", "chunk_text", "embedding")
+    return lookup(chunks, indexed.files().select(UPLOAD), FILE_KEY)
 
 
 def search_index_stream(
@@ -142,12 +138,3 @@ def start_search_index(
 
     name = f"chunk_changes-{re.sub('[^0-9]', '', since)}" if since else None
     return start_stream(store, data_dir, "chunk_changes", apply, lag, batch_bytes, name=name)
-
-
-def _indexed_files(store: Store) -> MergedTable:
-    return MergedTable.of_latest(store, FILES, FILE_KEY, "upload_id")
-
-
-def _of_current_uploads(store: Store, rows: DataFrame) -> DataFrame:
-    current = _indexed_files(store).read().select("upload_id")
-    return lookup(rows, current, "upload_id", "left_semi")

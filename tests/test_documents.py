@@ -15,10 +15,12 @@ from civicstats.functions.splitting import fixed_windows, piece_bounds
 from civicstats.operators.documents import TEXT_EXTRACTORS, UPLOAD, chunk_table, extract_text
 from civicstats.plain_sql import duckdb_sql
 from civicstats.plans import documents
+from civicstats.sources.chunk_index import ChunkIndex
 from civicstats.sources.pdf import text_layer
 from civicstats.sources.spark_catalog import store_database
 from civicstats.sources.stage import land_files, list_staged
 from civicstats.sources.tables import read_table
+from civicstats.streaming.indexes import document_index
 from tests.brute_force import SPACES, check_pieces
 from tests.support import assert_same_rows, read_rows, rows_of, run_sql, tuples, write_table
 
@@ -139,7 +141,7 @@ def bigram_counts(text):
 def test_the_search_ranks_passages_by_their_wording(spark, data_dir, store):
     found = tuples(documents.document_search(spark, data_dir, store_dir=store.root), "question_id", "hit_rank", "score")
     index, expected = defaultdict(list), []
-    for org, text in tuples(store.read("passage_index"), "org_code", "chunk_text"):
+    for org, text in tuples(document_index(store), "org_code", "chunk_text"):
         index[org].append(bigram_counts(text))
     questions = read_table(spark, data_dir, "user_questions").dropDuplicates(["question_id"]).fillna(5, ["max_results"])
     for question_id, org, limit, text in tuples(questions, "question_id", "org_code", "max_results", "question"):
@@ -163,7 +165,9 @@ def test_a_second_search_embeds_only_new_uploads(spark, tmp_path, store):
     assert search(1) == [("e" * 40,), ("k" * 40,)]
     write_uploads(tmp_path, (3, "edited.md", b"n" * 40), part=1)
     assert search(2) == [("k" * 40,), ("n" * 40,)]
-    assert tuples(store.read("passage_index"), "upload_id", "embedding") == [(1, [1.0]), (2, [1.0]), (3, [2.0])]
+    stored = tuples(ChunkIndex.open(store).versions(), "chunk_text", "embedding")
+    assert stored == [("e" * 40, [1.0]), ("k" * 40, [1.0]), ("n" * 40, [2.0])]
+    assert tuples(document_index(store), "upload_id", "embedding") == [(1, [1.0]), (3, [2.0])]
 
 
 def test_a_question_is_answered_from_a_pdf(spark, tmp_path):

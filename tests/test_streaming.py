@@ -74,7 +74,7 @@ def test_search_index(interrupted, odd_dir, store):
     assert len(ChunkIndex.open(store).revisions) < DELIVERIES
 
 
-@pytest.mark.parametrize("stop", ["uploaded_texts", "uploaded_chunks", "indexed_files"])
+@pytest.mark.parametrize("stop", ["uploaded_texts", "chunk_index", "indexed_files"])
 def test_document_index(interrupted, odd_dir, store, stop):
     result = interrupted(indexes.document_index_stream, "staged_documents", stop)
     assert_same_rows(rows_of(result), run_sql(duckdb_sql("document_index_stream"), odd_dir))
