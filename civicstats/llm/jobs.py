@@ -17,7 +17,7 @@ from civicstats.llm.corpus import whole_text
 from civicstats.llm.decontamination import contamination_report
 from civicstats.llm.hard_negatives import mine_hard_negatives
 from civicstats.llm.licenses import license_report
-from civicstats.llm.merkle import build_manifest, with_proofs, write_manifest
+from civicstats.llm.merkle import build_manifest, extend_manifest, read_manifest, with_proofs, write_manifest
 from civicstats.llm.neighbours import find_neighbours
 from civicstats.llm.pseudonyms import pseudonymize
 from civicstats.llm.secret_scan import RULE_KINDS, find_secrets, train_tagger
@@ -157,9 +157,13 @@ def hard_negatives(spark: SparkSession, data_dir: str, anchor_step: int = 100) -
     return mine_hard_negatives(read_corpus_table(spark, data_dir, "embeddings"), F.col("vec_id") % anchor_step == 0)
 
 
-def manifest_proofs(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Seal the documents in a Merkle manifest, written to ``store_dir`` if given, and return every one's proof."""
-    manifest = build_manifest(read_corpus_table(spark, data_dir))
+def manifest_proofs(spark: SparkSession, data_dir: str, store_dir: str | None = None, extends: str = "") -> DataFrame:
+    """Seal the documents in a Merkle manifest, written to ``store_dir`` if given, and return every one's proof.
+
+    If ``extends`` names the folder of an earlier manifest, the new one holds that one's documents as well.
+    """
+    docs = read_corpus_table(spark, data_dir)
+    manifest = extend_manifest(read_manifest(spark, extends), docs) if extends else build_manifest(docs)
     if store_dir:
         write_manifest(manifest, store_dir)
     root = F.lit(manifest.root).cast("string").alias("root")

@@ -4,6 +4,7 @@ Each source has a tree over its documents, and a top tree joins their subroots.
 order in which they are completed, so a parent directly follows its last child. Builders take aligned stretches of a
 bounded length, however large a source is, and write their parts of the log independently. No pointer is stored: the
 :func:`position` of any node follows from the sizes of the subtrees before it, and proofs fetch siblings by it.
+A position does not depend on what follows, so later documents are appended without building the log again.
 
 Digests are SHA-256 as lower-case hexadecimal text, and a parent is the digest of its children's texts in a row.
 """
@@ -37,6 +38,7 @@ _NODE = pa.schema(
     [*((name, pa.int64()) for name in ("tree", "size", "level", "index", "position")), ("digest", pa.string())]
 )
 _PROOF = "array<struct<place int, siblings array<string>>>"
+_ORDER = ["doc_id", "leaf"]
 _TABLES = ("entries", "trees", "log")
 
 
@@ -67,21 +69,62 @@ def build_manifest(docs: DataFrame, fields: Sequence[str] = FIELDS, fan_out: int
     """
     if not 2 <= fan_out <= BUILDER_NODES:
         raise ValueError(f"fan_out must be from 2 to {BUILDER_NODES}.")
-    # As a struct, the null source is a key like any other.
-    origin = F.struct(F.col("source").cast("string").alias("source")).alias("origin")
-    leaves = materialize(docs.select(F.col("doc_id").cast("long"), origin, leaf_digest(fields).alias("leaf")), "leaves")
-    sizes = materialize(leaves.groupBy("origin").agg(F.count("*").alias("size"), F.lit(0).alias("all")), "sources")
-    sizes = materialize(_numbered(sizes, "all", ["origin"], "tree").drop("all"), "trees")
-    sources, largest = sizes.agg(F.count("*"), F.coalesce(F.max("size"), F.lit(0))).first()
-    entries = join_sized(_numbered(leaves, "origin", ["doc_id", "leaf"], "index"), sizes, sources, "origin")
+    leaves = _leaves(docs, fields)
+    sizes, sources, largest = _numbered_trees(leaves.groupBy("origin").agg(F.count("*").alias("size")))
+    entries = join_sized(_numbered(leaves, "origin", _ORDER, "index"), sizes, sources, "origin")
     entries = materialize(entries.drop("origin"), "entries")
-
     log = _append_log(entries.withColumnRenamed("leaf", "digest"), largest, fan_out)
-    subroots = _roots(log, fan_out).selectExpr("tree", "digest AS subroot")
-    trees = materialize(sizes.join(subroots, "tree").select("tree", "origin.source", "size", "subroot"), "subroots")
-    top = _append_log(_in_top_tree(trees, sources).withColumnRenamed("subroot", "digest"), sources, fan_out)
-    root = _roots(top, fan_out).first()
-    return Manifest(entries, trees, log.union(top), root and root.digest, sources, largest, fan_out, list(fields))
+    return Manifest(entries, *_with_top_tree(sizes, log, sources, fan_out), sources, largest, fan_out, list(fields))
+
+
+def extend_manifest(manifest: Manifest, docs: DataFrame) -> Manifest:
+    """What :func:`build_manifest` gives for the sealed documents and some more. No sealed text is needed.
+
+    A tree's log stands up to the builder that gets its first new leaf. So documents with higher ids than the sealed
+    ones reopen one builder per tier, and a source without new documents none. A lower id moves the leaves after it.
+    """
+    leaves, fan_out = _leaves(docs, manifest.fields), manifest.fan_out
+    added = leaves.groupBy("origin").agg(F.count("*").alias("added"), F.min(F.struct(*_ORDER)).alias("first"))
+    sizes = manifest.trees.select(_origin(), F.col("tree").alias("sealed"), "size").join(added, "origin", "full")
+    sizes, sources, largest = _numbered_trees(sizes.withColumn("size", F.zeroifnull("size") + F.zeroifnull("added")))
+
+    def renumbered(rows: DataFrame, trees: DataFrame) -> DataFrame:
+        return join_sized(rows.withColumnRenamed("tree", "sealed").drop("size"), trees, sources, "sealed")
+
+    sealed = renumbered(manifest.entries, sizes)
+    stays = F.col("first").isNull() | (F.struct(*_ORDER) <= F.col("first"))
+    kept = sealed.where(stays).groupBy("tree").agg(F.count("*").alias("kept"))
+    sizes = materialize(sizes.join(kept, "tree", "left").fillna(0, ["kept"]), "kept")
+    later = materialize(sealed.where(~stays).select(leaves.columns).union(leaves), "later")
+    later = join_sized(_numbered(later, "origin", _ORDER, "index"), sizes, sources, "origin")
+    later = later.withColumn("index", F.col("index") + F.col("kept")).select(manifest.entries.columns)
+    later = materialize(later, "entries")
+
+    log = _append_log(later.withColumnRenamed("leaf", "digest"), largest, fan_out, renumbered(manifest.log, sizes))
+    trees, log, root = _with_top_tree(sizes, log, sources, fan_out)
+    entries = sealed.where(stays).select(later.columns).union(later)
+    return manifest._replace(entries=entries, trees=trees, log=log, root=root, sources=sources, largest=largest)
+
+
+def compare_manifests(before: Manifest, after: Manifest) -> DataFrame:
+    """Each ``source`` and ``doc_id`` whose rows differ, and the ``change``: ``added``, ``removed`` or ``edited``.
+
+    Sources with equal subroots are passed over, and no text is needed. A further copy of a row counts as added, and a
+    row that went to another source as removed from one and added to the other.
+    """
+    if list(before.fields) != list(after.fields):
+        raise ValueError("The manifests must seal the same fields.")
+    old, new = (own.trees.select(_origin(), "subroot", "tree") for own in (before, after))
+
+    def differing(manifest: Manifest, trees: DataFrame, others: DataFrame, sign: int) -> DataFrame:
+        trees = trees.join(others.drop("tree"), ["origin", "subroot"], "left_anti")
+        entries = join_sized(manifest.entries, trees, manifest.sources, "tree")
+        return entries.select("origin.source", *_ORDER, F.lit(sign).alias("sign"))
+
+    leaves = differing(before, old, new, -1).union(differing(after, new, old, 1))
+    leaves = leaves.groupBy("source", *_ORDER).agg(F.sum("sign").alias("gain")).where("gain != 0")
+    change = F.when(F.min("gain") > 0, "added").when(F.max("gain") < 0, "removed").otherwise("edited")
+    return leaves.groupBy("source", "doc_id").agg(change.alias("change"))
 
 
 def with_proofs(manifest: Manifest, entries: DataFrame) -> DataFrame:
@@ -157,8 +200,40 @@ def position(level: Column, last_leaf: Column, largest: int, fan_out: int) -> Co
     return level + sum(_quotient(last_leaf, fan_out**height) for height in range(_height(largest, fan_out)))
 
 
-def _append_log(leaves: DataFrame, largest: int, fan_out: int) -> DataFrame:
-    """The logs of trees whose leaves are given by ``tree``, ``size``, ``index`` and ``digest``."""
+def _origin() -> Column:
+    """The ``source`` as a struct, in which null is a key like any other."""
+    return F.struct(F.col("source").cast("string").alias("source")).alias("origin")
+
+
+def _leaves(docs: DataFrame, fields: Sequence[str]) -> DataFrame:
+    leaves = docs.select(F.col("doc_id").cast("long"), _origin(), leaf_digest(fields).alias("leaf"))
+    return materialize(leaves, "leaves")
+
+
+def _numbered_trees(sizes: DataFrame) -> tuple[DataFrame, int, int]:
+    """Each ``origin`` with the number of its ``tree``; how many there are; and the largest ``size``."""
+    sizes = materialize(sizes.withColumn("all", F.lit(0)), "sources")
+    sizes = materialize(_numbered(sizes, "all", ["origin"], "tree").drop("all"), "trees")
+    return sizes, *sizes.agg(F.count("*"), F.coalesce(F.max("size"), F.lit(0))).first()
+
+
+def _with_top_tree(
+    sizes: DataFrame, log: DataFrame, sources: int, fan_out: int
+) -> tuple[DataFrame, DataFrame, str | None]:
+    """The trees with their subroots, their logs together with that of the top tree, and its root."""
+    subroots = _roots(log, fan_out).selectExpr("tree", "digest AS subroot")
+    trees = materialize(sizes.join(subroots, "tree").select("tree", "origin.source", "size", "subroot"), "subroots")
+    top = _append_log(_in_top_tree(trees, sources).withColumnRenamed("subroot", "digest"), sources, fan_out)
+    root = _roots(top, fan_out).first()
+    return trees, log.union(top), root and root.digest
+
+
+def _append_log(leaves: DataFrame, largest: int, fan_out: int, sealed: DataFrame | None = None) -> DataFrame:
+    """The logs of trees whose leaves are given by ``tree``, ``size``, ``index`` and ``digest``.
+
+    Given the nodes of ``sealed`` logs, with each tree's new size and how many of its first leaves are ``kept``, the
+    leaves are just those that follow.
+    """
     levels = _height(BUILDER_NODES + 1, fan_out) - 1
 
     def build(stretch: pa.Table) -> pa.Table:
@@ -169,12 +244,26 @@ def _append_log(leaves: DataFrame, largest: int, fan_out: int) -> DataFrame:
     nodes = leaves.withColumns({"level": bottom, "position": position(bottom, F.col("index"), largest, fan_out)})
     nodes, parts = nodes.select(_NODE.names), []
     for top in range(levels, max(_height(largest, fan_out), 1) + levels, levels):
+        if sealed is not None:
+            standing, reopened = _of_tier(sealed, top - levels, top, fan_out)
+            parts.append(standing)
+            nodes = nodes.union(reopened)
         builders = nodes.withColumn("stretch", _quotient(F.col("index"), fan_out**levels)).groupBy("tree", "stretch")
         parts.append(materialize(builders.applyInArrow(build, nodes.schema.toNullable()), "log"))
         nodes = parts[-1].where((F.col("level") == top) & (F.col("size") > fan_out**top))
     return reduce(DataFrame.union, parts)
 
 
+def _of_tier(sealed: DataFrame, base: int, top: int, fan_out: int) -> tuple[DataFrame, DataFrame]:
+    """The sealed nodes that a tier's finished builders wrote, and those that its reopened builders start from."""
+    level, index, kept = F.col("level"), F.col("index"), F.col("kept")
+    per_builder = F.get(F.lit([fan_out ** (top - own) for own in range(base, top + 1)]), (level - base).cast("int"))
+    is_finished = (kept == F.col("size")) | (_quotient(index, per_builder) < _quotient(kept, fan_out**top))
+    standing = sealed.where(level.between(base + 1 if base else 0, top) & is_finished)
+    reopened = sealed.where((level == base) & ~is_finished & (index < _quotient(kept, fan_out**base)))
+    return standing.select(_NODE.names), reopened.select(_NODE.names)
+
+
 def _in_completion_order(nodes: Iterable[tuple], levels: int, fan_out: int) -> Iterator[tuple]:
     """What a builder appends: the given nodes if they are leaves, each followed by the parents that it completes."""
     runs = defaultdict(list)

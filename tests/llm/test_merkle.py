@@ -1,7 +1,10 @@
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
 from civicstats.llm import jobs, merkle
+from civicstats.sources.scratch import materialize
 from tests.llm import plain_merkle
 from tests.llm.samples import odd_rows, with_clashing_columns
 from tests.support import executed_plan, read_rows, tuples
@@ -19,6 +22,13 @@ def all_proofs(manifest):
     return tuples(merkle.with_proofs(manifest, manifest.entries).withColumn("root", F.lit(manifest.root)), *SHOWN)
 
 
+def record_logs(written, rows, label):
+    stored = materialize(rows, label)
+    if label == "log":
+        written.append(stored)
+    return stored
+
+
 def postorder(nodes, fan_out):
     """The digests of a tree in the order of a recursive walk. Each node is given as the walk of its subtree."""
     if len(nodes) == 1:
@@ -58,6 +68,36 @@ def test_several_tiers_of_builders_write_one_gapless_postorder_log(spark, monkey
         assert [row[1:] for row in log if row[0] == tree] == list(enumerate(postorder(leaves, 3)))
 
 
+def test_an_extended_manifest_equals_one_built_at_once_and_reopens_few_builders(spark, monkeypatch):
+    monkeypatch.setattr(merkle, "BUILDER_NODES", 9)
+    sealed = corpus({None: 1, "full": 81, "hot": 100, "inside": 30, "nine": 9, "quiet": 10, "start": 4})
+    ids = {"": [5], "full": [2_000], "hot": range(3_000, 3_150), "nine": [4_000], "start": [None], None: [5_000]}
+    added = [(doc_id, source, "en", 0, "New") for source, own in ids.items() for doc_id in own] + [sealed[190]]
+    before = merkle.build_manifest(spark.createDataFrame(sealed, SCHEMA), fan_out=3)
+    written = []
+    monkeypatch.setattr(merkle, "materialize", partial(record_logs, written))
+    after = merkle.extend_manifest(before, spark.createDataFrame(added, SCHEMA))
+
+    assert sorted(map(repr, all_proofs(after))) == sorted(map(repr, plain_merkle.proofs(sealed + added, 3)))
+    log, entries = tuples(after.log, "tree", "position", "digest"), tuples(after.entries, "tree", "index", "leaf")
+    for tree in range(after.sources):
+        leaves = [[leaf] for own, _, leaf in entries if own == tree]
+        assert [row[1:] for row in log if row[0] == tree] == list(enumerate(postorder(leaves, 3)))
+    rebuilt = written[0].where("level = 0").join(after.trees, "tree").groupBy("source").count()
+    assert dict(tuples(rebuilt)) == {None: 2, "": 1, "full": 1, "hot": 151, "inside": 13, "nine": 1, "start": 5}
+    assert set(tuples(merkle.compare_manifests(before, after))) == {(row[1], row[0], "added") for row in added}
+
+
+def test_empty_manifests_and_batches_and_the_differences_of_two_versions(spark):
+    rows, nothing = corpus({None: 3, "same": 2}), spark.createDataFrame([], SCHEMA)
+    before = merkle.extend_manifest(merkle.build_manifest(nothing), spark.createDataFrame(rows, SCHEMA))
+    assert before.root == merkle.extend_manifest(before, nothing).root == plain_merkle.proofs(rows)[0][3]
+    after = merkle.build_manifest(spark.createDataFrame([(*rows[1][:4], "Edited"), *rows[2:], rows[2]], SCHEMA))
+    expected = [(None, 986, "added"), (None, 993, "edited"), (None, 1_000, "removed")]
+    assert tuples(merkle.compare_manifests(before, after)) == expected
+    assert tuples(merkle.compare_manifests(after, after)) == []
+
+
 def test_nulls_repeats_long_texts_and_other_columns(spark):
     rows = [(doc_id, "s", None, None, text) for doc_id, text in odd_rows("Ünï")] + [(4, "s", "", 0, "-"), (None,) * 5]
     docs = with_clashing_columns(spark.createDataFrame(rows, SCHEMA)).withColumns({"leaf": F.lit(1), "tree": F.lit(2)})
