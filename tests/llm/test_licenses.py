@@ -1,9 +1,10 @@
 import re
+from random import Random
 
 import pytest
 
 from civicstats.llm import jobs
-from civicstats.llm.licenses import Template, license_report, license_spans
+from civicstats.llm.licenses import MAX_DRIFT, Template, license_report, license_spans
 from tests.llm.samples import documents, odd_rows, prose, with_clashing_columns
 from tests.support import executed_plan, read_rows, tuples
 
@@ -24,6 +25,45 @@ def plain_report(doc_id, text):
     return doc_id, len(words), len(places), min(starts, default=None), max(starts, default=None), labels
 
 
+def plain_spans(words, template, min_score):
+    """Diagonal voting by comparing every gram of the text with every gram of the template, without hashes."""
+    size, drift, runs = min(len(template), 3), min(len(template) * (1 - min_score), MAX_DRIFT), []
+    places = ((at, offset) for at in range(len(words)) for offset in range(len(template) - size + 1))
+    hits = [(at, offset) for at, offset in places if words[at : at + size] == template[offset : offset + size]]
+    for diagonal in sorted({at - offset for at, offset in hits}):
+        if not runs or diagonal - runs[-1][-1] > drift:
+            runs.append([])
+        runs[-1].append(diagonal)
+    for run in runs:
+        votes, agreed, text_end, template_end = [hit for hit in hits if hit[0] - hit[1] in run], 0, 0, 0
+        for at, offset in votes:
+            if (gained := min(size, at + size - text_end, offset + size - template_end)) > 0:
+                agreed, text_end, template_end = agreed + gained, at + size, offset + size
+        if (score := agreed / max(len(template), text_end - votes[0][0])) >= min_score:
+            yield votes[0][0], text_end, score
+
+
+def test_voting_equals_a_comparison_of_all_grams_on_randomly_edited_notices(spark):
+    random, vocabulary, texts = Random(0), [f"w{number}" for number in range(12)], []
+    shapes = (1, 1.0), (2, 1.0), (4, 1.0), (12, 0.5), (25, 0.7), (60, 0.6)
+    templates = [(random.choices(vocabulary, k=length), min_score) for length, min_score in shapes]
+    for _ in range(150):
+        words = [word for template, _ in random.choices(templates, k=3) for word in template]
+        for at in random.choices(range(len(words)), k=random.randrange(8)):
+            words[at : at + random.randrange(3)] = random.choices(vocabulary, k=random.randrange(3))
+        texts.append(words)
+    expected = [
+        (doc_id, number, *span)
+        for doc_id, words in enumerate(texts)
+        for number, template in enumerate(templates)
+        for span in plain_spans(words, *template)
+    ]
+    notices = [Template("own", " ".join(words), min_score) for words, min_score in templates]
+    spans = license_spans(documents(spark, enumerate(map(" ".join, texts))), notices)
+    assert tuples(spans, "doc_id", "template", "first_word", "end_word", "score") == sorted(expected)
+    assert sum(score < 1 for *_, score in expected) > 50 and "Python" not in executed_plan(spans)
+
+
 def test_edits_move_votes_to_neighbouring_diagonals_which_are_merged(spark):
     words = [f"w{number}" for number in range(30)]
     texts = [

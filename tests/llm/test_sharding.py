@@ -1,5 +1,6 @@
 import zlib
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -49,6 +50,22 @@ def test_shards_and_slots_follow_a_given_key_whatever_the_partitioning(skewed):
     assert places[0] == places[1] and [doc_id for _, _, doc_id in places[0]] == list(range(29_999, -1, -1))
 
 
+def test_shards_end_where_an_exact_prefix_sum_of_the_sorted_rows_would_cut(skewed):
+    placed = tuples(assign_shards(skewed, 7, F.col("doc_id") % 11), "shard", "slot", "doc_id")
+    ordered = sorted((doc_id % 11, doc_id, len(text.encode()) + 1) for doc_id, text in tuples(skewed))
+    assert [row[2] for row in placed] == [row[1] for row in ordered]
+    sizes = [size for *_, size in ordered]
+    share = sum(sizes) / 7
+    slack = 2 * share / sharding.RANGES_PER_SHARD + max(sizes)
+    for (shard, *_), end in zip(placed, accumulate(sizes)):
+        assert shard * share - slack <= end <= (shard + 1) * share + slack
+
+
+def test_a_null_text_has_the_size_and_checksum_of_an_empty_one(spark, tmp_path):
+    documents(spark, [(1, None), (2, "")]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert tuples(jobs.byte_balanced_shards(spark, str(tmp_path)), "size", "text_crc32") == [(1, 0), (1, 0)]
+
+
 def test_odd_rows_survive_writing(spark, tmp_path):
     rows = odd_rows("é")
     docs = with_clashing_columns(documents(spark, rows))
