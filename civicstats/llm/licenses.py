@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicstats.llm.corpus import keyed_texts
+from civicstats.sources.scratch import materialize
 
 GRAM_WORDS = 3
 # Diagonals this close are neighbours. A short template allows only as many edits as its score does.
@@ -103,25 +104,7 @@ def license_spans(
     whole, null ids are carried along, repeated rows count once, and other columns are ignored. An empty table gives
     no rows.
     """
-    lengths = [len(re.findall(WORD, template.text)) for template in templates]
-    if not lengths or not all(lengths) or sum(lengths) > MAX_TEMPLATE_WORDS:
-        raise ValueError(f"Each template needs a word, and together they may have {MAX_TEMPLATE_WORDS}.")
-    sizes = sorted({min(length, gram_words) for length in lengths})
-    grams = _template_grams(docs.sparkSession, templates, gram_words)
-    hits = _text_grams(docs, sizes).join(F.broadcast(grams), "hash")
-
-    agrees = (F.slice("words", 1, F.col("template.gram_size")) == F.col("gram")).alias("agrees")
-    votes = hits.groupBy("row", "template", (F.col("position") - F.col("offset")).alias("diagonal"))
-    votes = votes.agg(F.collect_set(F.struct("position", "offset", agrees)).alias("hits"))
-    return _verified(_merge_neighbours(votes)).select(
-        "row",
-        "row.doc_id",
-        F.col("template.number").alias("template"),
-        "template.label",
-        "first_word",
-        "end_word",
-        "score",
-    )
+    return _spans(_scan(docs, templates, gram_words))
 
 
 def license_report(
@@ -135,7 +118,8 @@ def license_report(
     """
     is_base = F.col("template") < len(phrases)
     base_start, base_label = F.when(is_base, F.col("first_word")), F.when(is_base, F.col("label"))
-    spans = license_spans(docs, (*phrases, *notices)).groupBy("row")
+    scanned = materialize(_scan(docs, (*phrases, *notices), GRAM_WORDS), "license-hits")
+    spans = _spans(scanned).groupBy("row")
     found = spans.agg(
         F.count_if(is_base).alias("n_base"),
         F.min(base_start).alias("first_word"),
@@ -144,11 +128,38 @@ def license_report(
         F.array_join(F.sort_array(F.collect_set("label")), ",").alias("labels"),
         F.max("score").alias("score"),
     )
-    counted = keyed_texts(docs).select("row", F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"))
+    counted = scanned.where("offset IS NULL").select("row", F.col("position").alias("n_words"))
     report = counted.join(found, "row", "left").select("row.doc_id", "n_words", *found.columns[1:])
     return report.fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})
 
 
+def _scan(docs: DataFrame, templates: Sequence[Template], gram_words: int) -> DataFrame:
+    """Every hit of a template's gram, and one row without an ``offset`` at the ``position`` where each text ends."""
+    lengths = [len(re.findall(WORD, template.text)) for template in templates]
+    if not lengths or not all(lengths) or sum(lengths) > MAX_TEMPLATE_WORDS:
+        raise ValueError(f"Each template needs a word, and together they may have {MAX_TEMPLATE_WORDS}.")
+    sizes = sorted({min(length, gram_words) for length in lengths})
+    grams = _template_grams(docs.sparkSession, templates, gram_words)
+    hits = _text_grams(docs, sizes).join(F.broadcast(grams), "hash", "left").where("offset IS NOT NULL OR is_end")
+    agrees = (F.slice("words", 1, F.col("template.gram_size")) == F.col("gram")).alias("agrees")
+    return hits.select("row", "template", "position", "offset", agrees)
+
+
+def _spans(scanned: DataFrame) -> DataFrame:
+    diagonal = (F.col("position") - F.col("offset")).alias("diagonal")
+    votes = scanned.where("offset IS NOT NULL").groupBy("row", "template", diagonal)
+    votes = votes.agg(F.collect_set(F.struct("position", "offset", "agrees")).alias("hits"))
+    return _verified(_merge_neighbours(votes)).select(
+        "row",
+        "row.doc_id",
+        F.col("template.number").alias("template"),
+        "template.label",
+        "first_word",
+        "end_word",
+        "score",
+    )
+
+
 def _words(text: str) -> Column:
     return F.regexp_extract_all(F.translate(text, ascii_uppercase, ascii_lowercase), F.lit(WORD), 0)
 
@@ -166,15 +177,20 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template], gram_wor
 
 
 def _text_grams(docs: DataFrame, sizes: list[int]) -> DataFrame:
-    """For every ``position`` of every text, the ``words`` from there on and the ``hash`` of each gram size."""
+    """For every ``position`` of every text, the ``words`` from there on and the ``hash`` of each gram size.
+
+    The position after the last word has no hashes. One of its rows ``is_end``.
+    """
+    ended = F.concat(_words("text"), F.array(F.lit(None).cast("string")))
     # A generator of its own makes Spark work out the key and the words once per text, and not once per word.
-    texts = keyed_texts(docs).select(F.inline_outer(F.array(F.struct("row", _words("text").alias("words")))))
+    texts = keyed_texts(docs).select(F.inline_outer(F.array(F.struct("row", ended.alias("words")))))
     shifted = [F.slice("words", skip + 1, F.size("words")).alias(f"word{skip}") for skip in range(sizes[-1])]
     places = texts.select("row", F.posexplode_outer(F.arrays_zip(*shifted)).alias("position", "ahead"))
     words = [F.col(f"ahead.word{skip}") for skip in range(sizes[-1])]
     hashes = F.array(*(F.when(words[size - 1].isNotNull(), F.xxhash64(*words[:size])) for size in sizes))
-    grams = places.select("*", F.explode_outer(hashes).alias("hash"))
-    return grams.select("row", F.col("position").cast("long"), F.array(*words).alias("words"), "hash")
+    grams = places.select("*", F.posexplode_outer(hashes).alias("size_number", "hash"))
+    is_end = (words[0].isNull() & (F.col("size_number") == 0)).alias("is_end")
+    return grams.select("row", F.col("position").cast("long"), F.array(*words).alias("words"), "hash", is_end)
 
 
 def _merge_neighbours(votes: DataFrame) -> DataFrame:
