@@ -44,8 +44,20 @@ class Featurizer:
         for bit, members in enumerate(CHARACTER_CLASSES):
             self.classes[list(members.encode())] |= 1 << bit
 
-    def describe(self, texts: Sequence[str], paths: Sequence[str]) -> tuple[Words, Chains, list[int]]:
-        """The tokens, their features, and how many values each feature can take."""
+    def code_share(self, text: str) -> float:
+        """The share of a whole text's tokens that are symbols of program code, counted a window at a time."""
+        symbols = count = 0
+        for tokens, own, *_ in self.coder.windows([text], keep_symbols=True):
+            symbols, count = symbols + np.searchsorted(_code_symbols(tokens), own), count + own
+        return symbols / max(count, 1)
+
+    def describe(
+        self, texts: Sequence[str], paths: Sequence[str], code_share: float | None = None
+    ) -> tuple[Words, Chains, list[int]]:
+        """The tokens, their features, and how many values each feature can take.
+
+        For parts of one file, give the ``code_share`` of the whole.
+        """
         tokens = self.coder.split(texts, keep_symbols=True)
         starts, count = tokens.starts, len(tokens.starts)
         line_ends = np.unique(np.append(0, np.searchsorted(starts, np.flatnonzero(tokens.points == ord("\n")))))
@@ -87,7 +99,7 @@ class Featurizer:
             *((neighbour(shape, offset), shapes) for offset in (-1, 1)),
             *((neighbour(word, offset), words) for offset in (-4, -3, -2, -1, 1)),
             *((names, words) for names in _setting_names(tokens, word, behind, is_glued)),
-            (_file_kinds(tokens, paths), (len(FILE_KINDS) + 1) * (len(CODE_STEPS) + 1)),
+            (_file_kinds(tokens, paths, code_share), (len(FILE_KINDS) + 1) * (len(CODE_STEPS) + 1)),
         ]
         return tokens, Chains([values for values, _ in features], np.diff(line_ends)), [size for _, size in features]
 
@@ -122,11 +134,17 @@ def _class_of(values: np.ndarray, steps: Sequence[float]) -> np.ndarray:
     return sum((values >= step).view(np.uint8) for step in steps).astype(np.int64)
 
 
-def _file_kinds(tokens: Words, paths: Sequence[str]) -> np.ndarray:
+def _code_symbols(tokens: Words) -> np.ndarray:
+    return np.flatnonzero(np.isin(tokens.points[tokens.starts], list(CODE_SYMBOLS.encode())))
+
+
+def _file_kinds(tokens: Words, paths: Sequence[str], code_share: float | None) -> np.ndarray:
     """For each token, its file's kind of ending together with how much the file looks like code."""
     counts = np.diff(tokens.bounds)
-    symbols = np.flatnonzero(np.isin(tokens.points[tokens.starts], list(CODE_SYMBOLS.encode())))
-    code_share = np.diff(np.searchsorted(symbols, tokens.bounds)) / np.maximum(counts, 1)
+    if code_share is None:
+        shares = np.diff(np.searchsorted(_code_symbols(tokens), tokens.bounds)) / np.maximum(counts, 1)
+    else:
+        shares = np.full(len(paths), code_share)
     kind_of = {ending: kind for kind, endings in enumerate(FILE_KINDS, 1) for ending in endings}
     kinds = np.array([kind_of.get(path.rpartition(".")[2].lower(), 0) for path in paths])
-    return np.repeat(kinds * (len(CODE_STEPS) + 1) + _class_of(code_share, CODE_STEPS), counts)
+    return np.repeat(kinds * (len(CODE_STEPS) + 1) + _class_of(shares, CODE_STEPS), counts)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +20,7 @@ from civicstats.llm import crf
 from civicstats.llm.corpus import whole_text
 from civicstats.llm.secret_examples import Example, cue_text, make_examples
 from civicstats.llm.secret_features import Featurizer
+from civicstats.llm.words import WINDOW_CHARACTERS
 from civicstats.llm.workers import batch_udf, per_worker
 
 # The fixed rules: a kind, a pattern whose last group is the secret, and the fewest characters that this may have.
@@ -34,6 +36,8 @@ MASK = "[SECRET]"
 SAMPLE_DOCUMENTS, SETTINGS_FILES = 400, 1_500
 # Each step of training sees about this many characters, with long lines in pieces of about this many tokens.
 BATCH_CHARACTERS, PIECE_TOKENS = 100_000, 32
+# Each window of a long text is tagged together with this many characters on either side.
+CONTEXT_CHARACTERS = 2**13
 
 
 class Span(NamedTuple):
@@ -84,6 +88,9 @@ def find_secrets(docs: DataFrame, tagger: crf.Crf, path: Column | None = None) -
 
     ``path`` is the name of each document's file, if there is one. Null and empty texts have no secrets, long ones
     are read whole, repeated rows are each scanned, an empty table stays empty, and a ``secrets`` column is replaced.
+
+    A long text is tagged in overlapping windows. Lines of up to ``CONTEXT_CHARACTERS`` get the same tags as without
+    them, and a token of a longer line is judged with at least that much of it on either side.
     """
     returns = "array<struct<kind string, start int, end int, secret_start int>>"
     return docs.withColumn("secrets", _scanned(docs, tagger, path, lambda _, spans: spans, returns))
@@ -123,7 +130,34 @@ def _scanned(
 
 
 def _tagged_spans(featurizer: Featurizer, tagger: crf.Crf, texts: list[str], paths: list[str]) -> list[list[Span]]:
-    tokens, chains, _ = featurizer.describe(texts, paths)
+    spans = []
+    for is_long, files in groupby(zip(texts, paths), lambda file: len(file[0]) > WINDOW_CHARACTERS):
+        if is_long:
+            spans += [_decoded_in_windows(featurizer, tagger, *file) for file in files]
+        else:
+            spans += _decoded(featurizer, tagger, *zip(*files))
+    return spans
+
+
+def _decoded_in_windows(featurizer: Featurizer, tagger: crf.Crf, text: str, path: str) -> list[Span]:
+    """The spans that reach into each window. One that lies across a cut is seen from both sides, and joined."""
+    code_share, spans = featurizer.code_share(text), []
+    for cut in range(0, len(text), WINDOW_CHARACTERS):
+        origin, next_cut = max(cut - CONTEXT_CHARACTERS, 0), cut + WINDOW_CHARACTERS
+        (found,) = _decoded(featurizer, tagger, [text[origin : next_cut + CONTEXT_CHARACTERS]], [path], code_share)
+        for start, end in ((origin + span.start, origin + span.end) for span in found):
+            if start < next_cut and end > cut:
+                while spans and start < spans[-1].end:
+                    earlier = spans.pop()
+                    start, end = min(start, earlier.start), max(end, earlier.end)
+                spans.append(Span(TAGGED, start, end, start))
+    return spans
+
+
+def _decoded(
+    featurizer: Featurizer, tagger: crf.Crf, texts: Sequence[str], paths: Sequence[str], code_share: float | None = None
+) -> list[list[Span]]:
+    tokens, chains, _ = featurizer.describe(texts, paths, code_share)
     tags = crf.viterbi(tagger, chains)
     starts = tokens.starts[tags == crf.BEGIN]
     ends = tokens.ends[(tags != crf.OUTSIDE) & (np.roll(tags, -1) != crf.INSIDE)]

@@ -8,6 +8,8 @@ the few pairs it offers are then compared exactly.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from itertools import islice, repeat
 
 import numpy as np
@@ -25,6 +27,10 @@ MAX_DISTANCE = 2
 # With 32 segments, two unrelated fingerprints come within two steps of each other once in 5e10 pairs.
 SEGMENTS = 32
 HASH_SEED = 42
+# A long text is split into words this many bytes at a time, up to the next white space.
+WINDOW_BYTES = 2**18
+
+_WORD_END = re.compile(rb"\s|\Z")
 
 
 def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -64,8 +70,9 @@ def near_duplicate_groups(
 
     Returns ``row``, ``doc_id``, ``fingerprint``, ``component_id`` (the group's smallest id), ``component_size`` and
     ``is_first``, which marks the document with that id. Null and blank texts have the fingerprint 0 and so form a
-    group; long texts are read whole. Null ids come last, repeated rows get equal results, and other columns are
-    ignored. Equal fingerprints enter the join once, so copies never form pairs. An empty table gives no rows.
+    group; long texts are read whole, a window at a time. Null ids come last, repeated rows get equal results, and
+    other columns are ignored. Equal fingerprints enter the join once, so copies never form pairs. An empty table
+    gives no rows.
     """
     prints = keyed_texts(docs).select("row", fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
     prints = materialize(prints, "fingerprints")
@@ -123,8 +130,21 @@ def _cells_around(points: DataFrame, radius: int, width: int) -> DataFrame:
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shingles = zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words)))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED)), "<u8")
-    ones = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-    return int.from_bytes(np.packbits(2 * ones > len(hashes)).tobytes(), "little", signed=True)
+    ones, count = np.zeros(64, np.uint32), 0
+    for shingles in _shingle_windows(text, shingle_words):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED)), "<u8")
+        ones += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+        count += len(hashes)
+    return int.from_bytes(np.packbits(2 * ones > count).tobytes(), "little", signed=True)
+
+
+def _shingle_windows(text: bytes, shingle_words: int) -> Iterator[Iterator[tuple[bytes, ...]]]:
+    """Every shingle once. The last words of a window are carried over to begin the next one's shingles."""
+    words, start, count = [], 0, 0
+    while start < len(text):
+        end = _WORD_END.search(text, start + WINDOW_BYTES).end()
+        new = text[start:end].lower().split()
+        words, start, count = words[max(len(words) - shingle_words + 1, 0) :] + new, end, count + len(new)
+        yield zip(*(islice(words, skip, None) for skip in range(shingle_words)))
+    if 0 < count < shingle_words:
+        yield iter([tuple(words)])

@@ -70,8 +70,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_E
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1, which depends on the text alone. A column of that name is replaced.
 
-    Every window of a text is read, however long it is. Null and empty texts score like a text without any gain,
-    and repeated rows each get their score.
+    Every window of a text is read, and those of a long one a stretch at a time. Null and empty texts score like a
+    text without any gain, repeated rows each get their score, and an empty table stays empty.
     """
     return docs.withColumn("score", _score(docs, model))
 
@@ -96,8 +96,8 @@ class _Compressors:
             for content in (toxic, ordinary)
         )
 
-    def features(self, codes: np.ndarray, bounds: np.ndarray, min_gains: Sequence[int]) -> np.ndarray:
-        """What the curve is applied to, by text and threshold."""
+    def tallies(self, codes: np.ndarray, bounds: np.ndarray, min_gains: Sequence[int]) -> np.ndarray:
+        """Each text's number of windows, then its sum of gains for each threshold. Those of its stretches add up."""
         lengths = np.diff(bounds)
         counts = -(-lengths // WINDOW_WORDS)
         places = np.arange(len(codes)) + np.repeat((np.cumsum(counts) - counts) * WINDOW_WORDS - bounds[:-1], lengths)
@@ -109,15 +109,20 @@ class _Compressors:
             np.fromiter(map(len, map(side.compress, blocks)), np.int64) for side in (self.toxic, self.ordinary)
         )
         gains, owners = ordinary - toxic, np.repeat(np.arange(len(counts)), counts)
-        features = np.ones((len(counts), len(min_gains), len(PRIOR_WEIGHTS)))
-        for index, least in enumerate(min_gains):
-            features[:, index, 1] = np.log1p(np.bincount(owners, gains * (gains >= least), len(counts)) / least)
-        features[:, :, 2] = np.log(np.maximum(counts, 1))[:, None]
-        return features
+        sums = (np.bincount(owners, gains * (gains >= least), len(counts)) for least in min_gains)
+        return np.column_stack([counts, *sums])
 
 
-def _split(coder: WordCoder, texts: pa.Array) -> Words:
-    return coder.split([text.casefold() for text in texts.to_pylist()])
+def _features(tallies: np.ndarray, min_gains: Sequence[int]) -> np.ndarray:
+    """What the curve is applied to, by text and threshold."""
+    features = np.ones((len(tallies), len(min_gains), len(PRIOR_WEIGHTS)))
+    features[:, :, 1] = np.log1p(tallies[:, 1:] / min_gains)
+    features[:, :, 2] = np.log(np.maximum(tallies[:, :1], 1))
+    return features
+
+
+def _folded(texts: pa.Array) -> list[str]:
+    return [text.casefold() for text in texts.to_pylist()]
 
 
 def _score(docs: DataFrame, model: ToxicityModel) -> Column:
@@ -126,9 +131,11 @@ def _score(docs: DataFrame, model: ToxicityModel) -> Column:
     min_gain, weights = model.min_gain, np.array(model.weights)
 
     def score(texts: pa.Array) -> np.ndarray:
-        words = _split(coder(), texts)
-        features = compressors().features(words.codes, words.bounds, [min_gain])[:, 0]
-        return _logistic((features * weights).sum(axis=1))
+        tallies = np.zeros((len(texts), 2))
+        for words, own, first, *_ in coder().windows(_folded(texts), multiple=WINDOW_WORDS):
+            found = compressors().tallies(words.codes[:own], words.bounds.clip(max=own), [min_gain])
+            tallies[first : first + len(found)] += found
+        return _logistic((_features(tallies, [min_gain])[:, 0] * weights).sum(axis=1))
 
     return batch_udf(score, "double")(whole_text())
 
@@ -144,7 +151,8 @@ def _draw_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> tup
     drawn = join_sized(docs.select("doc_id", "text"), ordinary.union(toxic), 2 * max_examples, "doc_id")
 
     coder = per_worker(docs.sparkSession, WordCoder)
-    code = batch_udf(lambda texts: _coded(_split(coder(), texts)), "struct<words array<long>, marks array<long>>")
+    returns = "struct<words array<long>, marks array<long>>"
+    code = batch_udf(lambda texts: _coded(coder().split(_folded(texts))), returns)
     coded = spread(drawn, "doc_id").select(row_key().alias("row"), "toxic", code(whole_text()).alias("coded"))
     coded = materialize(coded.select("row", "toxic", "coded.*"), "examples")
     marks = coded.select("row", "toxic", F.posexplode("marks"))
@@ -210,7 +218,8 @@ def _held_out_features(examples: DataFrame, trials: list[list[tuple[bytes, bytes
 
     def measure(words: pa.Scalar, fold: int) -> np.ndarray:
         codes = words.values.to_numpy().view(np.uint64)
-        return np.ravel([trial.features(codes, np.array([0, len(codes)]), MIN_GAINS) for trial in folds()[fold]])
+        tallies = [trial.tallies(codes, np.array([0, len(codes)]), MIN_GAINS) for trial in folds()[fold]]
+        return _features(np.concatenate(tallies), MIN_GAINS).ravel()
 
     features = batch_udf(lambda rows: list(map(measure, rows.field(0), rows.field(1).to_pylist())), "array<double>")
     rows = sorted(examples.select("toxic", features(F.struct("words", "fold"))).collect())

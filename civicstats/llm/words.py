@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +14,8 @@ SPACE, SYMBOL, LETTER, SYLLABLE = range(4)
 CODE_POINTS = 0x40000
 # Kana and ideographs. They are written without spaces, so each counts as a word.
 UNSPACED_RANGES = ((0x3040, 0x3100), (0x3400, 0xA000), (0xF900, 0xFB00), (0x20000, CODE_POINTS))
+# A longer text is worked on in windows of this many characters, since each character takes tens of bytes meanwhile.
+WINDOW_CHARACTERS = 2**18
 
 _BASE = 0x9E3779B97F4A7C15
 
@@ -38,6 +41,17 @@ class Words(NamedTuple):
         return firsts, span_hashes(self.codes, firsts, firsts + length)
 
 
+class Window(NamedTuple):
+    """The words of some short texts, or of a stretch of a long one. Those from ``own`` on belong to the next window."""
+
+    words: Words
+    own: int
+    first_text: int
+    # Where the stretch begins in its text.
+    first_point: int = 0
+    first_word: int = 0
+
+
 class WordCoder:
     """Finds words, which are runs of letters, marks and digits. Codes ignore letter case."""
 
@@ -60,6 +74,37 @@ class WordCoder:
         text_starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
         return Words(points, text_starts, starts, ends, codes, np.searchsorted(starts, text_starts))
 
+    def windows(
+        self, texts: Sequence[str], overlap: int = 0, multiple: int = 1, keep_symbols: bool = False
+    ) -> Iterator[Window]:
+        """The same words as :meth:`split` gives, in order, with each long text taken a stretch at a time.
+
+        Unless it ends its text, a stretch owns a whole ``multiple`` of words and also sees the next ``overlap``. It
+        is widened only where it would own none, as within an enormous word.
+        """
+        for is_long, run in groupby(enumerate(texts), lambda numbered: len(numbered[1]) > WINDOW_CHARACTERS):
+            if is_long:
+                for number, text in run:
+                    yield from self._stretches(number, text, overlap, multiple, keep_symbols)
+            else:
+                numbers, short = zip(*run)
+                words = self.split(short, keep_symbols)
+                yield Window(words, len(words.codes), numbers[0])
+
+    def _stretches(self, number: int, text: str, overlap: int, multiple: int, keep_symbols: bool) -> Iterator[Window]:
+        point, word, size = 0, 0, WINDOW_CHARACTERS
+        while point + size < len(text):
+            words = self.split([text[point : point + size]], keep_symbols)
+            # The last word may have been cut short.
+            own = (len(words.codes) - 1 - overlap) // multiple * multiple
+            if own <= 0:
+                size *= 2
+                continue
+            yield Window(words, own, number, point, word)
+            point, word, size = point + int(words.starts[own]), word + own, WINDOW_CHARACTERS
+        words = self.split([text[point:]], keep_symbols)
+        yield Window(words, len(words.codes), number, point, word)
+
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A polynomial hash of each ``values[start:end]``, taken from prefix sums and then mixed."""
