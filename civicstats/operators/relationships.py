@@ -30,11 +30,7 @@ class Relationship(NamedTuple):
 
 def implied_relationships(model: SemanticModel) -> list[Relationship]:
     """Every two series that share a dimension's header. If a series uses one twice, its first entry by name counts."""
-    slots: dict[str, dict[str, str]] = defaultdict(dict)
-    for series, dimensions in model.by_series("dimension").items():
-        for entry in dimensions:
-            if entry.source_name is not None and entry.slot in LABEL_SLOTS:
-                slots[series].setdefault(entry.source_name, entry.slot)
+    slots = model.slots_by_header(LABEL_SLOTS)
     return [
         Relationship(*pair, shared, *(tuple(slots[series][name] for name in shared) for series in pair))
         for pair in combinations(sorted(slots), 2)

@@ -148,9 +148,7 @@ def aggregate_cells(cells: DataFrame, model: SemanticModel, group: Sequence[str]
     for slot in MEMBER_SLOTS:
         dimensions = [entry for entry in model.of_kind("dimension") if entry.slot == slot]
         depth += (~F.col(f"by_{slot}") & is_total(dimensions)).cast("int")
-    # A metric is a level if the fact that it sums is one.
-    stocks = {(entry.series, entry.slot) for entry in model.entries if entry.is_level}
-    is_level = F.col("fact").isin([entry.entry_name for entry in model.entries if (entry.series, entry.slot) in stocks])
+    is_level = F.col("fact").isin(level_names(model))
     line = F.when(is_level, F.struct(*MEMBER_SLOTS))
     place = {"year": F.col("stat_year"), "month": F.col("stat_month"), "line": line}
     month = [*group, *kept, "is_mean", "year", "month"]
@@ -174,6 +172,12 @@ def aggregate_cells(cells: DataFrame, model: SemanticModel, group: Sequence[str]
     return monthly.groupBy(*group, *kept, "is_mean").agg(amount.alias("amount"), months.alias("months")).drop("is_mean")
 
 
+def level_names(model: SemanticModel) -> list[str]:
+    """The entries whose months are averaged and never added. A metric is a level if the fact that it sums is one."""
+    stocks = {(entry.series, entry.slot) for entry in model.entries if entry.is_level}
+    return [entry.entry_name for entry in model.entries if (entry.series, entry.slot) in stocks]
+
+
 def unlike_dimensions(model: SemanticModel) -> list[Entry]:
     """The dimensions whose members must not be added up, such as births and deaths."""
     return [entry for entry in model.of_kind("dimension") if entry.slot in MEMBER_SLOTS and entry.keep_apart]

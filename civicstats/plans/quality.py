@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicstats.functions.json_text import constant
-from civicstats.operators.joins import lookup
-from civicstats.operators.measures import Measure, row_joined
+from civicstats.operators.keys import key_verdicts
+from civicstats.operators.measures import LABEL_SLOTS, Measure, row_joined
 from civicstats.operators.semantic import MEMBER_SLOTS, cell_state, fact_cells, per_series, slot_cell
 from civicstats.plans import series
 from civicstats.plans.series import ORG_MONTH, ORG_YEAR, monthly_rows
+from civicstats.sources.keys import implied_keys, read_keys
 from civicstats.sources.model import read_model
 from civicstats.sources.tables import read_table
 
@@ -20,6 +21,7 @@ __all__ = [
     "semantic_model_validate",
     "cast_rejects",
     "model_key_check",
+    "model_integrity",
     "member_check",
     "totals_vs_parts",
     "join_fanout_audit",
@@ -90,20 +92,31 @@ def cast_rejects(spark: SparkSession, data_dir: str, *, strict: bool = False) ->
 
 
 def model_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Museum and zoo keys that occur more than once, and museum keys whose month has no zoo row."""
-    rows = read_table(spark, data_dir, "stat_rows")
-    is_museum = F.col("series") == "museum"
-    keys = (
-        rows.where(F.col("series").isin("museum", "zoo"))
-        .groupBy("series", *ORG_MONTH, *(F.when(is_museum, F.col(slot)).alias(slot) for slot in MEMBER_SLOTS))
-        .agg(F.count("*").alias("row_count"))
-    )
-    zoo_months = rows.where(F.col("series") == "zoo").select(*ORG_MONTH, F.lit(True).alias("has_zoo")).distinct()
-    problems = F.array(
-        F.when(F.col("row_count") > 1, "duplicate"), F.when(is_museum & F.col("has_zoo").isNull(), "orphan")
+    """Values of the declared keys that occur more than once, and those that refer to a row which does not exist.
+
+    A key with several references is an ``orphan`` once for each parent that lacks it.
+    """
+    verdicts = key_verdicts(read_table(spark, data_dir, "stat_rows"), read_keys(spark, data_dir))
+    return verdicts.where("problem IS NOT NULL").drop("is_conflicting", "parent_series")
+
+
+def model_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each publisher keeps every key and reference that the model's dimensions imply.
+
+    A null ``parent_series`` stands for the series' own key, whose ``broken_keys`` have several rows; those of a
+    reference have no parent. ``conflicting_keys`` are the broken ones whose rows disagree, which dropping copies would
+    not mend. ``example`` gives the labels of one broken key as JSON, the least as text.
+    """
+    verdicts = key_verdicts(read_table(spark, data_dir, "stat_rows"), implied_keys(read_model(spark, data_dir)))
+    is_broken = F.col("problem").isNotNull()
+    return verdicts.groupBy("org_code", "series", "parent_series").agg(
+        F.count("*").alias("key_count"),
+        F.sum("row_count").alias("row_count"),
+        F.count("problem").alias("broken_keys"),
+        F.sum(F.when(is_broken, F.col("row_count")).otherwise(0)).alias("broken_rows"),
+        F.count_if(is_broken & F.col("is_conflicting")).alias("conflicting_keys"),
+        F.min(F.when(is_broken, F.to_json(F.struct(*LABEL_SLOTS)))).alias("example"),
     )
-    checked = lookup(keys, zoo_months, ORG_MONTH).select(F.explode(problems).alias("problem"), *keys.columns)
-    return checked.where(F.col("problem").isNotNull())
 
 
 def member_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from civicstats.functions.json_text import constant
 from civicstats.functions.periods import is_month, is_year
 from civicstats.functions.text import quoted
-from civicstats.operators.joins import lookup
+from civicstats.operators.keys import related_amounts, with_parent
 from civicstats.operators.measures import LABEL_SLOTS, SLOTS, roll_up, side_by_side
 from civicstats.operators.semantic import (
     MEMBER_SLOTS,
@@ -24,6 +24,7 @@ from civicstats.operators.semantic import (
 )
 from civicstats.plans import series
 from civicstats.plans.series import ORG_MONTH, ORG_YEAR, monthly_rows, statistics, yearly_rows
+from civicstats.sources.keys import implied_keys, read_keys
 from civicstats.sources.model import read_flagged_model, read_model
 from civicstats.sources.store import Store
 from civicstats.sources.tables import read_table
@@ -35,6 +36,7 @@ __all__ = [
     "model_metrics_yearly",
     "filtered_metrics_monthly",
     "museum_zoo_relationship",
+    "related_fact_ratios",
 ]
 
 _LISTING = """array<struct<
@@ -147,17 +149,32 @@ def filtered_metrics_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def museum_zoo_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every museum row with its month's zoo figures. A repeated zoo month never multiplies museum rows."""
-    museum = monthly_rows(spark, data_dir, "museum").select(
+    """Every museum row with the zoo figures that it refers to. A repeated zoo key never multiplies museum rows."""
+    joined = with_parent(
+        monthly_rows(spark, data_dir, "museum"),
+        monthly_rows(spark, data_dir, "zoo"),
+        read_keys(spark, data_dir),
+        "museum",
+        "zoo",
+        zoo_open_days=replace(series.ZOO_OPEN_DAYS, how="max"),
+        zoo_visitors=replace(series.ZOO_VISITORS, how="max"),
+    )
+    return joined.select(
         *ORG_MONTH,
         F.col("member1").alias("exhibit_class"),
         F.col("member2").alias("age_group"),
         F.col("value1_whole").alias("museum_visitors"),
+        "zoo_open_days",
+        "zoo_visitors",
     )
-    zoo = roll_up(
-        monthly_rows(spark, data_dir, "zoo"),
-        ORG_MONTH,
-        zoo_open_days=replace(series.ZOO_OPEN_DAYS, how="max"),
-        zoo_visitors=replace(series.ZOO_VISITORS, how="max"),
-    )
-    return lookup(museum, zoo, ORG_MONTH, "inner")
+
+
+def related_fact_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fact per unit of each fact that the model relates it to, such as riders per kilometre, by year.
+
+    The relationships follow from the model's dimensions. Both amounts cover just the periods that both series report,
+    so a gap in either leaves the ``ratio`` true. It is null if the parent's amount is 0.
+    """
+    model = read_flagged_model(spark, data_dir)
+    amounts = related_amounts(read_table(spark, data_dir, "stat_rows").where(is_year()), model, implied_keys(model))
+    return amounts.withColumn("ratio", F.try_divide("amount", "parent_amount"))

@@ -6,6 +6,7 @@ query plans, so the statistical rows are never joined or shuffled on their few s
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
@@ -71,6 +72,15 @@ class SemanticModel:
         fields = self.of_kind("dimension", "fact")
         return next((entry.source_name for entry in fields if (entry.series, entry.slot) == (series, slot)), None)
 
+    def slots_by_header(self, among: Collection[str]) -> dict[str, dict[str, str]]:
+        """For each series, the slot of each dimension's header. Of two with one header, the first by name counts."""
+        slots: dict[str, dict[str, str]] = {}
+        for series, dimensions in self.by_series("dimension").items():
+            for entry in dimensions:
+                if entry.source_name is not None and entry.slot in among:
+                    slots.setdefault(series, {}).setdefault(entry.source_name, entry.slot)
+        return slots
+
     def series_by_table(self) -> dict[str, list[str]]:
         """For each warehouse table that the model names, the series it holds."""
         held: dict[str, set[str]] = {}
@@ -87,14 +97,19 @@ def read_model(spark: SparkSession, data_dir: str) -> SemanticModel:
 
 def read_flagged_model(spark: SparkSession, data_dir: str) -> SemanticModel:
     """The model with what ``semantic_flags`` says may be added up. A folder without that table flags nothing."""
+    flags = {row.entry_name: row.asDict() for row in optional_rows(spark, data_dir, "semantic_flags")}
+    entries = read_model(spark, data_dir).entries
+    return SemanticModel(tuple(replace(entry, **flags.get(entry.entry_name, {})) for entry in entries))
+
+
+def optional_rows(spark: SparkSession, data_dir: str, table: str) -> list[Row]:
+    """The rows of a table that adds to the model, or none if the folder lacks it."""
     try:
-        flags = {row.entry_name: row.asDict() for row in _checked_rows(spark, data_dir, "semantic_flags")}
+        return _checked_rows(spark, data_dir, table)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        flags = {}
-    entries = read_model(spark, data_dir).entries
-    return SemanticModel(tuple(replace(entry, **flags.get(entry.entry_name, {})) for entry in entries))
+        return []
 
 
 def text_table(spark: SparkSession, records: list[dict], *columns: str) -> DataFrame:

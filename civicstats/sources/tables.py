@@ -19,6 +19,7 @@ SCHEMAS = {
         data_type string, default_agg string, total_member string, members array<string>,
         synonyms array<string>, description string""",
     "semantic_flags": "entry_name string, is_level boolean, keep_apart boolean",
+    "semantic_keys": "series string, slots array<string>, parent_series string",
     "portal_pages": "page_id bigint, org_code string, fetched_at timestamp_ntz, body string",
     "portal_downloads": """
         fetch_id bigint, org_code string, url string, fetched_at timestamp_ntz, http_status int,

@@ -173,6 +173,7 @@ def _semantic_model() -> list[dict]:
         entry("tram.riders", "fact", "tram", "value1", data_type="int", synonyms=["利用者", "路面電車の利用者"]),
         entry("tram.lost", "fact", "tram", "value9", data_type="int", source_name="ID"),
         entry("tram.nowhere", "fact", "tram"),
+        entry("vitals.year", "dimension", "vitals", "stat_year", source_name="id"),
         entry("vitals.kind", "dimension", "vitals", "member1", members=["出生", "死亡"]),
         entry("vitals.sex", "dimension", "vitals", "member2", total_member="総数", source_name="性別"),
         entry("vitals.people", "fact", "vitals", "value1", data_type="int"),
