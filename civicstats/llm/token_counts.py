@@ -2,11 +2,13 @@
 
 A text has as many tokens as its pre-tokens have together. The lengths of frequent pre-tokens come from a compact
 hash table that is broadcast. The others are encoded by the worker that meets them, which caches what it encoded.
-No pre-token is ever shuffled: to fill the table, each task hands on one summary of bounded size.
+No pre-token is ever shuffled. The table is filled from the tokenizer's vocabulary or, for texts unlike those that the
+tokenizer was made for, from one summary of bounded size that each task hands on.
 """
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
@@ -15,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, decoders
 
 from civicstats.llm.corpus import whole_text
 from civicstats.llm.pretokens import BYTE_CHARACTERS, PreTokenizer, read_tokenizer, splitting_rules
@@ -41,13 +43,13 @@ class LengthTable(NamedTuple):
 def count_tokens(docs: DataFrame, tokenizer_file: str, table: LengthTable | None = None) -> DataFrame:
     """Add ``n_tokens``: the length of the text under a byte-level BPE tokenizer, with no special tokens added.
 
-    Without a ``table``, a first pass takes the :func:`frequent_lengths` of all the documents. Any table for the same
-    tokenizer gives the same exact counts, so one from an earlier corpus saves that pass. Null and empty texts have
-    no tokens, long ones are counted whole, and a special token's string counts as one. Repeated rows are each
+    The texts are read once. The ``table`` is by default the :func:`vocabulary_lengths`; any other for the same
+    tokenizer, such as the :func:`frequent_lengths` of a corpus, gives the same exact counts. Null and empty texts
+    have no tokens, long ones are counted whole, and a special token's string counts as one. Repeated rows are each
     counted, an empty table stays empty, and a column named ``n_tokens`` is replaced.
     """
     encoder = _worker_encoder(docs.sparkSession, tokenizer_file)
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(table or frequent_lengths(docs, tokenizer_file)))
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(table or vocabulary_lengths(tokenizer_file)))
 
     def count(text: str) -> int:
         (known, lengths), pieces = shared.value, encoder().pre_tokenizer.split(text)
@@ -61,6 +63,20 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, table: LengthTable | None
     return docs.withColumn("n_tokens", counts(whole_text()))
 
 
+def vocabulary_lengths(tokenizer_file: str) -> LengthTable:
+    """A table of the vocabulary's entries, which are the strings most frequent in the tokenizer's own training.
+
+    Of those that want the same slot, the one merged first gets it.
+    """
+    tokenizer = read_tokenizer(tokenizer_file)
+    encoder, vocabulary = _Encoder(tokenizer, splitting_rules(tokenizer)), json.loads(tokenizer)["model"]["vocab"]
+    decoder = decoders.ByteLevel()
+    pieces = (decoder.decode([entry]) for entry in sorted(vocabulary, key=vocabulary.get))
+    pieces = [piece for piece in pieces if len(piece) <= MAX_TABLE_CHARACTERS]
+    # The merges need not turn an entry's text back into that one token, so each is encoded.
+    return _table(_hashes(pieces), np.fromiter(map(encoder.cached.__getitem__, pieces), np.uint8))
+
+
 def frequent_lengths(docs: DataFrame, tokenizer_file: str) -> LengthTable:
     """A table of the documents' frequent pre-tokens. Of those that want the same slot, the commonest gets it."""
     encoder = _worker_encoder(docs.sparkSession, tokenizer_file)
@@ -78,10 +94,7 @@ def frequent_lengths(docs: DataFrame, tokenizer_file: str) -> LengthTable:
 
     summaries = docs.select(whole_text().alias("text")).mapInArrow(summarise, "offers binary")
     offers = np.frombuffer(summaries.rdd.keys().treeAggregate(b"", _merged, _merged, depth=3), _OFFER)
-    slots, winners = np.unique(offers["hash"] % TABLE_SLOTS, return_index=True)
-    table = LengthTable(np.zeros(TABLE_SLOTS, np.uint64), np.zeros(TABLE_SLOTS, np.uint8))
-    table.hashes[slots], table.lengths[slots] = offers["hash"][winners], offers["length"][winners]
-    return table
+    return _table(offers["hash"], offers["length"])
 
 
 class _Encoder:
@@ -107,6 +120,14 @@ def _hashes(pieces: Sequence[str]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, pieces)), np.uint64, len(pieces))
 
 
+def _table(hashes: np.ndarray, lengths: np.ndarray) -> LengthTable:
+    """Each slot goes to the first hash that wants it."""
+    slots, winners = np.unique(hashes % TABLE_SLOTS, return_index=True)
+    table = LengthTable(np.zeros(TABLE_SLOTS, np.uint64), np.zeros(TABLE_SLOTS, np.uint8))
+    table.hashes[slots], table.lengths[slots] = hashes[winners], lengths[winners]
+    return table
+
+
 def _merged(summary: bytes, other: bytes) -> bytes:
     """The offers of two summaries with their uses added up: the commonest first, and no more than there are slots."""
     offers = np.frombuffer(summary + other, _OFFER)

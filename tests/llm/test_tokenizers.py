@@ -4,13 +4,14 @@ import json
 from itertools import pairwise
 
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from civicstats.llm import bpe, jobs
 from civicstats.llm.pretokens import BYTE_CHARACTERS, PreTokenizer, read_tokenizer, splitting_rules
-from civicstats.llm.token_counts import count_tokens, frequent_lengths
+from civicstats.llm.token_counts import TABLE_SLOTS, count_tokens, frequent_lengths, vocabulary_lengths
 from civicstats.llm.workers import BoundedCache
 from tests.llm.samples import AWKWARD_TEXTS, documents, odd_rows, round_trip_digests, with_clashing_columns
 from tests.support import executed_plan, read_rows, tuples
@@ -70,6 +71,20 @@ def test_every_latin_character_is_normalised_as_the_library_does(library, pre_to
     assert own_pieces(pre_tokenizer, text) == library_pieces(library, text)
 
 
+def test_the_vocabulary_fills_the_table_with_true_lengths(file, library, pre_tokenizer):
+    table = vocabulary_lengths(file)
+    for piece in pre_tokenizer.split("the house of the people"):
+        digest = xxhash.xxh3_64_intdigest(piece.encode())
+        slot = digest % TABLE_SLOTS
+        assert (table.hashes[slot], table.lengths[slot]) == (digest, len(ids_of(library, piece)))
+    assert (table.hashes != 0).sum() > 0.75 * library.get_vocab_size()
+
+
+def test_counting_reads_nothing_ahead_and_shuffles_nothing(spark, file):
+    unreadable = spark.range(1).selectExpr("id AS doc_id", "string(raise_error('read too early')) AS text")
+    assert "Exchange" not in executed_plan(count_tokens(unreadable, file))
+
+
 def test_a_feature_that_would_change_the_ids_is_refused(file):
     spec = json.loads(read_tokenizer(file))
     spec["model"]["dropout"] = 0.1
