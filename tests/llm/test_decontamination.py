@@ -71,14 +71,18 @@ def test_the_seed_join_loses_no_pair_even_with_boilerplate(spark, monkeypatch, b
         item = random.choice(items)
         for start in random.choices(range(0, len(item), 3), k=3):
             text += item[start : start + random.randint(3, 10)]
-    expected = []
+    expected, beyond_instruction = [], []
     for (doc_id, text), (item_id, item) in product(enumerate(texts), enumerate(items)):
         covered = [start + word for start, _, length in plain_tiles(item, text, 4) for word in range(length)]
-        if 2 * len(covered) >= len(item) and 2 * sum(word >= 6 for word in covered) >= len(item) - 6:
+        if 2 * len(covered) >= len(item):
             expected.append((doc_id, item_id, len(covered) / len(item)))
+            if 2 * sum(word >= 6 for word in covered) >= len(item) - 6:
+                beyond_instruction.append(expected[-1])
     docs = documents(spark, enumerate(map(" ".join, texts)))
     pairs = contaminated_pairs(docs, benchmark(spark, *map(" ".join, items)))
     assert tuples(pairs, "doc_id", "item_id", "coverage") == expected != []
+    pairs = contaminated_pairs(docs, benchmark(spark, *map(" ".join, items)), instruction_above=8)
+    assert tuples(pairs, "doc_id", "item_id", "coverage") == beyond_instruction != []
 
 
 def test_a_shared_instruction_neither_condemns_a_document_nor_pairs_it_with_items(spark, monkeypatch):
@@ -88,15 +92,30 @@ def test_a_shared_instruction_neither_condemns_a_document_nor_pairs_it_with_item
     texts = [f"{ITEM} {tasks[7]}", f"{tasks[8]} and {ITEM}", *(f"{prose(seed, 30)} {ITEM}" for seed in range(150))]
     items = benchmark(spark, *(f"{ITEM} {task}" for task in tasks))
     pairs = contaminated_pairs(documents(spark, enumerate(texts)), items)
-    assert tuples(pairs, "doc_id", "item_id", "coverage") == [(0, 7, 1.0), (1, 8, 1.0)]
-    assert stored["candidates"].count() == 2
+    every_pair = [(*pair, 1.0 if pair in [(0, 7), (1, 8)] else 24 / 34) for pair in product(range(152), range(150))]
+    assert tuples(pairs, "doc_id", "item_id", "coverage") == every_pair
+    assert stored["candidates"].count() == len(every_pair)
+    # The instruction pairs nothing once it is declared as one, or falls short of the threshold by itself.
+    for options in ({"instruction_above": 8}, {"min_coverage": 0.75}):
+        stored.clear()
+        pairs = contaminated_pairs(documents(spark, enumerate(texts)), items, **options)
+        assert tuples(pairs, "doc_id", "item_id", "coverage") == [(0, 7, 1.0), (1, 8, 1.0)]
+        assert stored["candidates"].count() == 2
+
+
+@pytest.mark.parametrize("variants", [8, 9])
+def test_a_leaked_question_is_found_however_many_variants_the_benchmark_has(spark, variants):
+    items = benchmark(spark, *(f"{ITEM} ending{number}" for number in range(variants)))
+    report = contamination_report(documents(spark, [(1, f"{ITEM} otherwise")]), items)
+    assert tuples(report, "contaminated", "n_items", "coverage") == [(True, variants, 24 / 25)]
 
 
 def test_short_items_and_items_without_own_words_are_found_whole(spark):
     items = ["Seven times eight", "a b c d e f g h", *(f"a b c d e f g h own{number}" for number in range(9))]
     texts = ["so, SEVEN times eight?", "seven times nine", "x a b c d e f g h x", "a b c d e f g", "", f"{ITEM}!"]
     pairs = contaminated_pairs(documents(spark, enumerate(texts)), benchmark(spark, *items, *[ITEM] * 10))
-    assert tuples(pairs, "doc_id", "item_id") == [(0, 0), (2, 1), *((5, copy) for copy in range(11, 21))]
+    shared = product((2, 3), range(1, 11))
+    assert tuples(pairs, "doc_id", "item_id") == [(0, 0), *shared, *((5, copy) for copy in range(11, 21))]
 
 
 def test_odd_rows(spark):
