@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # An input is small if all its files together are within this multiple of Spark's broadcast threshold.
 SMALL_INPUT_FACTOR = 8
@@ -10,6 +14,13 @@ SMALL_INPUT_FACTOR = 8
 MIN_SPREAD_BYTES = 2**19
 SPLIT_BYTES = 2**22
 
+# So many narrow rows can be grouped, sorted and joined several times over in one task without spilling.
+ROWS_PER_TASK = 250_000
+# No task is handed rows that must stay together and are more than this multiple of its share.
+MAX_SHARES = 8
+SIZE_BUCKETS = 2**16
+TASK = "_task"
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of all the files that a DataFrame reads. No job is run to find it."""
@@ -38,3 +49,36 @@ def task_count(*inputs: DataFrame) -> int:
     spark = inputs[0].sparkSession
     most = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(spark.sparkContext.defaultParallelism, min(most, sum(map(input_bytes, inputs)) // SPLIT_BYTES))
+
+
+def tasks_for(spark: SparkSession, size: int, per_task: int) -> int:
+    """How many tasks keep every core busy and give none more than its share of some work."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(size / per_task))
+
+
+def co_locate(rows: DataFrame, group: str, *unit: Column | str) -> DataFrame:
+    """Shuffle rows once into tasks of bounded size, so that those which agree in ``group`` and ``unit`` meet.
+
+    This is for keys that are nearly unique, where grouping before the shuffle fills the memory and saves nothing.
+    Groupings, windows and joins that have the :func:`task_key` among their keys then need no further shuffle. A small
+    group stays whole, which compresses best, and a large one is dealt out by its units. One pass over the key columns
+    finds the sizes. If one task could take all the rows, or a unit would swamp its task, they are returned as they are,
+    for Spark to group in two steps.
+    """
+    whole, part = F.xxhash64(group), F.xxhash64(group, *unit)
+    group_bucket, unit_bucket = (F.pmod(own, F.lit(SIZE_BUCKETS)) for own in (whole, part))
+    buckets = rows.select(F.explode(F.array(group_bucket, unit_bucket + SIZE_BUCKETS)).alias("bucket"))
+    counted, sizes = buckets.groupBy("bucket").count().toArrow(), np.zeros(2 * SIZE_BUCKETS, np.int64)
+    sizes[counted["bucket"].to_numpy()] = counted["count"].to_numpy()
+    groups, units = np.split(sizes, 2)
+    if units.sum() <= ROWS_PER_TASK or units.max() - units.mean() > MAX_SHARES * ROWS_PER_TASK:
+        return rows
+    is_large = group_bucket.isin(np.flatnonzero(groups > ROWS_PER_TASK / 4).tolist())
+    tasks = tasks_for(rows.sparkSession, int(units.sum()), ROWS_PER_TASK)
+    task = F.pmod(F.when(is_large, part).otherwise(whole), F.lit(tasks)).cast("int")
+    return rows.withColumn(TASK, task).repartitionById(tasks, TASK)
+
+
+def task_key(rows: DataFrame) -> list[str]:
+    """The column that :func:`co_locate` has added to the rows, if it has."""
+    return [TASK] if TASK in rows.columns else []

@@ -12,6 +12,7 @@ from civicstats.functions.numbers import as_real, as_whole, is_number
 from civicstats.functions.periods import is_month
 from civicstats.functions.text import is_blank
 from civicstats.operators.measures import LABEL_SLOTS, SLOTS
+from civicstats.operators.partitioning import task_key
 from civicstats.sources.model import Entry, SemanticModel
 
 MEMBER_SLOTS = ("member1", "member2")
@@ -140,7 +141,7 @@ def aggregate_cells(cells: DataFrame, model: SemanticModel, group: Sequence[str]
     """The ``amount`` and ``months`` of fact cells per group, which must include the ``fact``.
 
     Each cell says in ``by_stat_month``, ``by_member1`` and ``by_member2`` whether that column is kept too;
-    if not, it comes back as null.
+    if not, it comes back as null. Cells that were co-located by month are added up to months where they lie.
     """
     kept = {slot: F.when(F.col(f"by_{slot}"), F.col(slot)) for slot in ("stat_month", *MEMBER_SLOTS)}
     # A row's depth is the number of collapsed dimensions it is a total of. The deepest with values wins.
@@ -151,7 +152,7 @@ def aggregate_cells(cells: DataFrame, model: SemanticModel, group: Sequence[str]
     is_level = F.col("fact").isin(level_names(model))
     line = F.when(is_level, F.struct(*MEMBER_SLOTS))
     place = {"year": F.col("stat_year"), "month": F.col("stat_month"), "line": line}
-    month = [*group, *kept, "is_mean", "year", "month"]
+    month = [*dict.fromkeys([*group, *task_key(cells)]), *kept, "is_mean", "year", "month"]
     lines = cells.withColumns({"depth": depth, **place, **kept}).groupBy(*month, "depth", "line")
     # The deliveries of one line of a level are averaged before the lines of a month are added.
     total = F.when(is_level, F.avg("fact_value")).otherwise(F.sum("fact_value"))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,13 +15,14 @@ from civicstats.functions.periods import is_month, is_year, month_number
 from civicstats.functions.text import is_blank, normalized
 from civicstats.functions.vectors import embedding_problem
 from civicstats.operators.joins import lookup, never_broadcast
+from civicstats.operators.partitioning import co_locate
 from civicstats.operators.questions import tag_synonyms
 from civicstats.operators.routing import route, train_router
 from civicstats.operators.semantic import MEMBER_SLOTS, aggregate_cells, fact_cells, unlike_dimensions
 from civicstats.plans.questions import labelled_questions
 from civicstats.plans.search import ChunkSource, current_chunks, meaning_matches, with_chunk_text, wording_matches
 from civicstats.plans.series import MONTHS_PER_YEAR, RECENT_MONTHS
-from civicstats.plans.verified import MONTHLY, OWN, REPORTS, WHOLE, asking_for_reports, verified_figures
+from civicstats.plans.verified import MONTHLY, OWN, REPORT_KEY, REPORTS, WHOLE, asking_for_reports, report_figures
 from civicstats.sources.concurrency import for_each
 from civicstats.sources.model import SemanticModel, read_flagged_model
 from civicstats.sources.scratch import materialize, scratch_path
@@ -61,6 +64,23 @@ BREAKDOWNS = ("stat_month", *MEMBER_SLOTS)
 REQUEST = ["org_code", "fact", *(f"by_{slot}" for slot in BREAKDOWNS)]
 
 
+class _Shared(NamedTuple):
+    """The ``figures`` that questions share, and the periods of them that are ``asked`` for by each, under one ``key``.
+
+    An organisation's answers number its questions times its members, so they are never stored, sorted or shuffled.
+    """
+
+    figures: DataFrame
+    asked: DataFrame
+    key: list[str]
+
+    def answers(self, tools: DataFrame) -> DataFrame:
+        """Each figure once for every question that asks for it."""
+        asked = never_broadcast(self.asked.join(tools, "question_id"))
+        handed_out = lookup(self.figures, asked, self.key, "inner")
+        return handed_out.select("question_id", "org_code", "tool", F.lit("figure").alias("kind"), "piece.*")
+
+
 def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every question from its own organisation's statistics, documents or both.
 
@@ -88,19 +108,22 @@ def answers_to(questions: DataFrame, data_dir: str) -> DataFrame:
     tools, asking, requests = for_each(spark, steps, lambda name: materialize(steps[name](), name)).values()
 
     asked_dir = _asked_statistics(asking, requests, model, data_dir)
-    reported = materialize(_reported_figures(asking, asked_dir), "reported")
-    requests = requests.join(reported, "question_id", "left_anti")
-    named = materialize(_named_figures(requests, read_table(spark, asked_dir, "stat_rows"), model), "named")
-    figures = reported.unionByName(named)
-
-    routed = texts.join(tools.withColumnRenamed("predicted_tool", "tool"), "question_id")
-    answered = figures.select("question_id", F.lit(True).alias("has_figures")).distinct()
-    open_questions = routed.join(answered, "question_id", "left").where("tool = 'documents' OR has_figures IS NULL")
+    reported = _reported_figures(asking, asked_dir)
+    requests = requests.join(reported.asked.select("question_id").distinct(), "question_id", "left_anti")
+    named = _named_figures(materialize(requests, "requests"), read_table(spark, asked_dir, "stat_rows"), model)
+
+    tools = tools.withColumnRenamed("predicted_tool", "tool")
+    answered = reported.asked.select("question_id").union(named.asked.select("question_id")).distinct()
+    answered = answered.withColumn("has_figures", F.lit(True))
+    routed = texts.join(tools, "question_id").join(answered, "question_id", "left")
+    open_questions = routed.where("tool = 'documents' OR has_figures IS NULL")
     passages = _passages(materialize(open_questions, "open"), read_table(spark, data_dir, "chunk_changes"))
 
-    pieces = figures.unionByName(passages, allowMissingColumns=True)
-    answers = routed.select("question_id", "org_code", "tool").join(never_broadcast(pieces), "question_id", "left")
-    return answers.fillna({"kind": "none", "answer": NOTHING_FOUND})
+    others = routed.select("question_id", "org_code", "tool", "has_figures")
+    others = others.join(never_broadcast(passages), "question_id", "left")
+    others = others.where("kind IS NOT NULL OR has_figures IS NULL").drop("has_figures")
+    pieces = reported.answers(tools), named.answers(tools), others.fillna({"kind": "none", "answer": NOTHING_FOUND})
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), pieces)
 
 
 def _with_periods(questions: DataFrame) -> DataFrame:
@@ -192,34 +215,48 @@ def _requests(questions: DataFrame, model: SemanticModel) -> DataFrame:
     return requests.select("question_id", *REQUEST, "periods", "recent_years")
 
 
-def _named_figures(requests: DataFrame, rows: DataFrame, model: SemanticModel) -> DataFrame:
-    """Work out each distinct request once, and hand its figures to all the questions that made it."""
+def _named_figures(requests: DataFrame, rows: DataFrame, model: SemanticModel) -> _Shared:
+    """Work out each distinct request once, for all the questions that made it."""
     facts = model.of_kind("fact")
     cells = fact_cells(rows.drop("loaded_at").where(is_year()), facts)
     cells = lookup(cells, requests.select(REQUEST).distinct(), ["org_code", "fact"], "inner")
-    figures = aggregate_cells(cells.where(~F.col("by_stat_month") | is_month()), model, [*REQUEST, "stat_year"])
-    figures = materialize(figures.where("amount IS NOT NULL"), "figures")
-    found = lookup(requests, figures, REQUEST, "inner").withColumnRenamed("fact", "source")
+    cells = co_locate(cells.where(~F.col("by_stat_month") | is_month()), *REQUEST, "stat_year", "stat_month")
+    figures = aggregate_cells(cells, model, [*REQUEST, "stat_year"])
 
     titles = {own.entry_name: f"{_subject(model, own.series)}の「{own.source_name or own.short_name}」" for own in facts}
     columns = {
+        "source": F.col("fact"),
         "measure": F.lit("amount"),
         "label": F.nullif(F.concat_ws("・", *MEMBER_SLOTS), F.lit("")),
-        "title": constant(titles, "map<string, string>")[F.col("source")],
+        "title": constant(titles, "map<string, string>")[F.col("fact")],
         "remark": F.when(F.col("months").between(2, 11), F.format_string("（%dか月分）", "months")),
     }
-    return _as_figures(found.withColumns(columns))
+    return _share(figures.withColumns(columns), requests, REQUEST)
 
 
-def _reported_figures(asking: DataFrame, data_dir: str) -> DataFrame:
+def _reported_figures(asking: DataFrame, data_dir: str) -> _Shared:
     titles = constant(TITLES, "map<string, string>")
     title = F.coalesce(titles[F.col("measure")], titles[F.col("source")], "measure")
-    found = verified_figures(asking, data_dir)
-    return _as_figures(found.withColumns({"label": F.col("member1"), "title": title, "remark": F.lit("")}))
+    columns = {"label": F.col("member1"), "title": title, "remark": F.lit("")}
+    return _share(report_figures(asking, data_dir).withColumns(columns), asking, REPORT_KEY)
+
+
+def _share(figures: DataFrame, questions: DataFrame, key: list[str]) -> _Shared:
+    """Store the figures that have an amount, and pick each question's periods among those that its ``key`` has."""
+    # Unlike its fields, a struct matches in a join when the month is null.
+    dated = F.struct("stat_year", "stat_month").alias("dated")
+    figures = materialize(figures.where("amount IS NOT NULL").select(*key, dated, _piece()), "figures")
+    offered = materialize(figures.select(*key, "dated").distinct(), "periods")
+    found = lookup(questions, never_broadcast(offered), key, "inner").select("*", "dated.*").where(is_asked_period())
+    # A question has one row for each period here, however many members there are.
+    month = F.coalesce(month_number(), F.col("stat_year").cast("int") * MONTHS_PER_YEAR)
+    found = found.withColumn("age", F.max(month).over(Window.partitionBy("question_id", *key)) - month)
+    asked = found.where(f"recent_years IS NULL OR age < recent_years * {MONTHS_PER_YEAR}")
+    return _Shared(figures, materialize(asked.select("question_id", *key, "dated"), "wanted"), [*key, "dated"])
 
 
-def _as_figures(found: DataFrame) -> DataFrame:
-    """The amounts of the periods that were asked for, each with a sentence made of its ``title`` and ``remark``."""
+def _piece() -> Column:
+    """A figure as a ``piece`` of an answer, with a sentence made of its ``title`` and ``remark``."""
     sentence = F.concat_ws(
         "",
         "title",
@@ -230,13 +267,7 @@ def _as_figures(found: DataFrame) -> DataFrame:
         "remark",
         F.lit("。"),
     )
-    # A question has one answer's worth of rows, so the window is as small as that.
-    month = F.coalesce(month_number(), F.col("stat_year").cast("int") * MONTHS_PER_YEAR)
-    age = F.max(month).over(Window.partitionBy("question_id", "source")) - month
-    asked = found.where(F.col("amount").isNotNull() & is_asked_period()).withColumn("age", age)
-    return asked.where(f"recent_years IS NULL OR age < recent_years * {MONTHS_PER_YEAR}").select(
-        "question_id",
-        F.lit("figure").alias("kind"),
+    return F.struct(
         sentence.alias("answer"),
         "source",
         "measure",
@@ -245,7 +276,7 @@ def _as_figures(found: DataFrame) -> DataFrame:
         "stat_month",
         "label",
         "amount",
-    )
+    ).alias("piece")
 
 
 def _passages(questions: DataFrame, changes: DataFrame) -> DataFrame:

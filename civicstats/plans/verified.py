@@ -58,6 +58,7 @@ REPORTS = {
     "population_vs_waste": Report(comparisons.population_vs_waste, ["population", "waste"]),
 }
 RANKS = ("recency", "spend_rank")
+REPORT_KEY = ["org_code", "source", "span"]
 
 
 def question_verified_answers(
@@ -85,6 +86,11 @@ def asking_for_reports(questions: DataFrame, model: SemanticModel, min_similarit
 
 def verified_figures(asking: DataFrame, data_dir: str) -> DataFrame:
     """Give each question the figures of its ``source`` in its ``span``. Each that is asked for is worked out once."""
+    return lookup(asking, report_figures(asking, data_dir), REPORT_KEY, "inner")
+
+
+def report_figures(asking: DataFrame, data_dir: str) -> DataFrame:
+    """Every organisation's figures of the reports and spans that some question asks for, by ``REPORT_KEY``."""
     spark = asking.sparkSession
     # There are at most three spans of each report. One always runs, so that there is a layout without questions.
     wanted = [tuple(row) for row in asking.select("source", "span").distinct().collect()] or [("tram_annual", OWN)]
@@ -93,7 +99,7 @@ def verified_figures(asking: DataFrame, data_dir: str) -> DataFrame:
         return _long_form(REPORTS[name].run(spark, data_dir, span), name).withColumn("span", F.lit(span))
 
     planned = for_each(spark, wanted, lambda own: figures(*own))
-    return lookup(asking, reduce(DataFrame.union, planned.values()), ["org_code", "source", "span"], "inner")
+    return reduce(DataFrame.union, planned.values())
 
 
 def _long_form(report: DataFrame, name: str) -> DataFrame:

@@ -4,9 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from civicstats.session import tuned
+
+# Each open writer buffers one row group.
+OPEN_WRITERS, ROW_GROUP_BYTES = 32, 2**24
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may fall back on a temporary one."""
@@ -33,3 +39,12 @@ def materialize(rows: DataFrame, label: str, partition_by: list[str] | None = No
     path = scratch_path(rows.sparkSession, label)
     rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def write_partitioned(rows: DataFrame, path: str, columns: Sequence[str], file_format: str = "parquet") -> None:
+    """Write a folder for each value of some columns, streaming the rows into them in any session.
+
+    By default a task would first sort all its rows. Here it sorts only if it meets more than ``OPEN_WRITERS`` values.
+    """
+    with tuned(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_WRITERS)):
+        rows.write.option("parquet.block.size", ROW_GROUP_BYTES).save(path, file_format, partitionBy=list(columns))
