@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -43,13 +44,9 @@ def natural_pieces(text: Column, size: int = CHUNK_SIZE, overlap: int = CHUNK_OV
     """A struct of the ``pieces`` that :func:`piece_bounds` finds and their ``starts``; both empty for null."""
     _check(size, overlap)
 
-    def split(value: str | None) -> tuple[list[str], list[int]]:
-        bounds = list(piece_bounds(value or "", size, overlap))
-        return [value[start:end] for start, end in bounds], [start for start, _ in bounds]
-
     @F.arrow_udf(from_arrow_type(_PIECES))
     def split_texts(texts: pa.Array) -> pa.Array:
-        return pa.array([split(value) for value in texts.to_pylist()], _PIECES)
+        return _split_batch(texts, size, overlap)
 
     return split_texts(text)
 
@@ -80,6 +77,22 @@ def piece_bounds(text: str, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP
     yield start, last
 
 
+def _split_batch(texts: pa.Array, size: int, overlap: int) -> pa.Array:
+    """Pieces go straight into the buffers of the result, so that only one text at a time is a Python string."""
+    letters, ends, starts, counts = bytearray(), array("i", [0]), array("i"), array("i", [0])
+    for value in texts:
+        text = value.as_py() or ""
+        for start, end in piece_bounds(text, size, overlap):
+            letters += text[start:end].encode()
+            ends.append(len(letters))
+            starts.append(start)
+        counts.append(len(starts))
+    pieces = pa.StringArray.from_buffers(len(starts), pa.py_buffer(ends), pa.py_buffer(letters))
+    offsets = pa.array(counts, pa.int32())
+    lists = [pa.ListArray.from_arrays(offsets, own) for own in (pieces, pa.array(starts, pa.int32()))]
+    return pa.StructArray.from_arrays(lists, fields=list(_PIECES))
+
+
 def _best_cut(text: str, fresh: int, limit: int) -> int:
     """Where to end a piece whose new text begins at ``fresh`` and that may reach ``limit``."""
     # The stronger of two kinds of break wins only if it leaves a piece of some length.

@@ -66,16 +66,24 @@ def best_matches(
 
 
 def search_tiles(
-    questions: DataFrame, chunks: DataFrame, grid: DataFrame, hit: Sequence[str], search: TileSearch
+    questions: DataFrame,
+    chunks: DataFrame,
+    grid: DataFrame,
+    hit: Sequence[str],
+    search: TileSearch,
+    presort: bool = True,
 ) -> DataFrame:
-    """Run a ``search`` in every tile, and merge what it finds into each question's ``max_results`` best."""
+    """Run a ``search`` in every tile, and merge what it finds into each question's ``max_results`` best.
+
+    Sorting a tile's chunks copies them. A search that breaks ties by ``hit`` itself can do without the ``presort``.
+    """
     hit = list(hit)
     schema = StructType([*questions.select("question_id", "max_results").schema, *chunks.select(hit).schema])
     schema = schema.add("score", "double").add("rounded", "long").toNullable()
     arrow_schema = to_arrow_schema(schema)
 
     def search_tile(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        offered = offered.sort_by([(name, "ascending") for name in hit])
+        offered = offered.sort_by([(name, "ascending") for name in hit]) if presort else offered
         found = list(search(asked, offered)) if len(asked) and len(offered) else []
         if not found:
             return arrow_schema.empty_table()

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -77,13 +78,15 @@ def search_postings(questions: DataFrame, postings: Postings, chunks: DataFrame,
     asked = questions.select("org_code", F.explode(bigrams("features")).alias("bigram")).distinct()
     in_scope = among(asked, "org_code")
     lists = lookup(postings.lists.where(in_scope & among(asked, "bigram")), asked, ["org_code", "bigram"], "left_semi")
+    lists = lists.selectExpr(*SEGMENT, "bigram", "max_weight", "entries.text_id AS ids", "entries.weight AS weights")
     members = postings.members.where(in_scope).drop("characters")
     segments = members.select(SEGMENT).distinct()
     described = chunks.select(*dict.fromkeys(["text_id", *hit, "file_name", "chunk_index"]))
     offered = lists.unionByName(members.join(described, "text_id"), allowMissingColumns=True)
     visiting = lookup(questions, segments, "org_code", "inner")
     # A segment counts as a single row, so that it is never cut into blocks.
-    return search_tiles(visiting, offered, tile_grid(visiting.select(SEGMENT), segments), hit, _search_segment)
+    grid = tile_grid(visiting.select(SEGMENT), segments)
+    return search_tiles(visiting, offered, grid, hit, partial(_search_segment, hit=hit), presort=False)
 
 
 def _with_segment(texts: DataFrame, revision: int) -> DataFrame:
@@ -98,13 +101,14 @@ def _lists(postings: DataFrame) -> DataFrame:
     return postings.groupBy(*SEGMENT, "bigram").agg(F.max("weight").alias("max_weight"), listed.alias("entries"))
 
 
-def _search_segment(asked: pa.Table, offered: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+def _search_segment(asked: pa.Table, offered: pa.Table, hit: Sequence[str]) -> Iterator[tuple[np.ndarray, ...]]:
     """Search one tile. Its ``offered`` rows are the segment's chunks, and its lists, which have no ``text_id``."""
     rows = pc.sort_indices(offered["text_id"]).to_numpy()[: offered["bigram"].null_count].astype(np.int64)
     if not len(rows):
         return
     chunks = offered.select(["text_id", "file_name", "chunk_index"]).take(rows)
-    lists = _open_lists(offered.filter(offered["bigram"].is_valid()), chunks["text_id"].to_numpy())
+    in_hit_order = pc.sort_indices(offered.select(hit).take(rows), [(name, "ascending") for name in hit])
+    precedence, lists = np.argsort(in_hit_order.to_numpy()), _open_lists(offered, chunks["text_id"].to_numpy())
     for number, question in enumerate(asked.to_pylist()):
         text, limit = question["features"], question["max_results"]
         counts = Counter(text[at : at + 2] for at in range(len(text) - 1))
@@ -112,20 +116,28 @@ def _search_segment(asked: pa.Table, offered: pa.Table) -> Iterator[tuple[np.nda
         terms = [Term(count / length, *lists[bigram]) for bigram, count in counts.items() if bigram in lists]
         found, scores, _ = contenders(terms, _admitted(chunks, question), limit)
         if len(found):
-            order = np.argsort(rows[found])
+            order = np.argsort(precedence[found])
             _, best, rounded = best_of_rows(scores[None, order], np.array([limit]))
             yield np.full(len(best), number), rows[found[order[best]]], scores[order[best]], rounded
 
 
-def _open_lists(lists: pa.Table, text_ids: np.ndarray) -> dict[str, tuple[np.ndarray, np.ndarray, float]]:
-    """Each bigram's list as positions among the rising ``text_ids``, without the entries of other texts."""
-    packed = lists["entries"].combine_chunks()
-    ids, weights = (pc.struct_field(packed.flatten(), name).to_numpy() for name in ("text_id", "weight"))
-    positions = np.searchsorted(text_ids, ids)
-    is_current = text_ids.take(positions, mode="clip") == ids
-    cuts = np.searchsorted(pc.list_parent_indices(packed).to_numpy()[is_current], np.arange(1, len(lists)))
-    opened = zip(*(np.split(own[is_current], cuts) for own in (positions, weights)), lists["max_weight"].to_pylist())
-    return {bigram: own for bigram, own in zip(lists["bigram"].to_pylist(), opened) if len(own[0])}
+def _open_lists(offered: pa.Table, text_ids: np.ndarray) -> dict[str, tuple[np.ndarray, np.ndarray, float]]:
+    """Each bigram's list as positions among the rising ``text_ids``, without the entries of other texts.
+
+    The lists are read one by one where they lie, so the segment is never copied as a whole.
+    """
+    opened = {}
+    for bigram, ids, weights, bound in zip(*offered.select(["bigram", "ids", "weights", "max_weight"]).columns):
+        if not bigram.is_valid:
+            continue
+        ids, weights = ids.values.to_numpy(), weights.values.to_numpy()
+        positions = np.searchsorted(text_ids, ids)
+        is_current = text_ids.take(positions, mode="clip") == ids
+        if not is_current.all():
+            positions, weights = positions[is_current], weights[is_current]
+        if len(positions):
+            opened[bigram.as_py()] = positions, weights, bound.as_py()
+    return opened
 
 
 def _admitted(chunks: pa.Table, question: dict) -> np.ndarray:

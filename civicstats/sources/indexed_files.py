@@ -16,6 +16,7 @@ from civicstats.operators.documents import FILE_KEY, UPLOAD, Splitter, chunk_nam
 from civicstats.operators.embedding import Embedder
 from civicstats.operators.joins import lookup, never_broadcast
 from civicstats.operators.ranking import latest_per_key, number_rows
+from civicstats.session import tuned
 from civicstats.sources.chunk_index import ATTRIBUTES, CHUNK_KEY, NAME, ChunkIndex
 from civicstats.sources.merged import MergedTable
 from civicstats.sources.scratch import materialize
@@ -24,6 +25,8 @@ from civicstats.sources.store import Store
 FILES = "indexed_files"
 # A change's id is the number of its revision, followed by this many bits for its place among that revision's changes.
 CHANGE_BITS = 40
+# Whole files are handed to a splitter in batches of about this size.
+SPLIT_BATCH_BYTES = 2**22
 
 _POSITION = r"#[0-9]+\z"
 
@@ -81,7 +84,8 @@ class IndexedFiles:
         held = lookup(held.withColumn("file_path", file_path()), files.select(FILE_KEY), FILE_KEY, "left_semi")
         chunk_id = F.format_string("%s#%04d", "file_path", "chunk_index")
         changes = _differences(held, chunk_table(texts, self.splitter).withColumn("chunk_id", chunk_id))
-        changes = materialize(changes.withColumn("revision", F.lit(self.store.next_number(NAME))), "differences")
+        with tuned(self.store.spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(SPLIT_BATCH_BYTES)):
+            changes = materialize(changes.withColumn("revision", F.lit(self.store.next_number(NAME))), "differences")
         index = index.apply(materialize(self._with_vectors(_numbered(changes), held), "changes"))
         if not files.isEmpty():
             self._files().merge(files, tag=tag, folded=True)

@@ -1,12 +1,16 @@
 """What a task holds, and how often rows are shuffled, does not grow with the tables."""
 
 import re
+import tracemalloc
 from datetime import datetime
 from itertools import product
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from civicstats.operators import partitioning
+from civicstats.functions import splitting
+from civicstats.operators import partitioning, postings
 from civicstats.plans import answers
 from tests.support import executed_plan, tuples, write_table
 
@@ -61,3 +65,31 @@ def test_figures_are_multiplied_by_their_questions_only_on_the_way_out(spark, fo
     found = tuples(answers.answer_questions(spark, folder), "question_id", "period", "label", "amount")
     assert found == sorted(product(range(30), ("2019", "2020"), (f"item {item}" for item in range(20)), [24.0]))
     assert max(table.count() for table in stored) == 30 * 2
+
+
+def peak_bytes(work):
+    """The most that Python and NumPy hold at once while ``work`` runs for the second time."""
+    work()
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_splitting_a_batch_holds_little_more_than_its_pieces():
+    text = "市電の乗客は増えた。" * 500
+    texts, bounds = pa.array([None, *[text] * 200]), list(splitting.piece_bounds(text))
+    expected = {"pieces": [text[start:end] for start, end in bounds], "starts": [start for start, _ in bounds]}
+    assert splitting._split_batch(texts, 500, 50).to_pylist() == [{"pieces": [], "starts": []}, *[expected] * 200]
+    assert peak_bytes(lambda: splitting._split_batch(texts, 500, 50)) < 1.5 * texts.nbytes
+
+
+def test_the_lists_of_a_segment_are_opened_without_copying_them():
+    ids = np.arange(2_000)
+    listed = {"ids": ids, "weights": ids / 2_000, "max_weight": 1.0}
+    lists = pa.Table.from_pylist([{"bigram": f"{number:02d}", **listed} for number in range(100)])
+    assert peak_bytes(lambda: postings._open_lists(lists, ids)) < 0.6 * lists.nbytes
+    positions, weights, _ = postings._open_lists(lists, np.array([500, 1_000, 5_000]))["07"]
+    assert (positions.tolist(), weights.tolist()) == ([0, 1], [0.25, 0.5])
