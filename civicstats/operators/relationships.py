@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from civicstats.functions.json_text import constant
 from civicstats.operators.measures import LABEL_SLOTS
-from civicstats.operators.semantic import per_series
+from civicstats.operators.partitioning import task_key
+from civicstats.operators.semantic import months_together, per_series
 from civicstats.sources.model import SemanticModel
 
 _SERIES = "left_series: string, right_series: string"
@@ -41,9 +42,20 @@ def implied_relationships(model: SemanticModel) -> list[Relationship]:
 def measure_relationships(rows: DataFrame, relationships: Sequence[Relationship]) -> DataFrame:
     """How each join would match and multiply records, for every organisation that publishes both its series.
 
-    A record is a distinct combination of a series' labels, and null matches nothing. All joins are measured in one
-    scan from the number of records per key, so no pair of records is formed.
+    A record is a distinct combination of a series' labels, and null matches nothing. Joins are measured from the number
+    of records per key, so no pair of records is formed. Those on the month have nearly as many keys as records, and
+    are measured in the task that has the month. For the others, only each task's counts are shuffled again.
     """
+    records = months_together(rows.select("org_code", "series", *LABEL_SLOTS)).distinct()
+    monthly, others = [], []
+    for own in relationships:
+        is_monthly = ("stat_month", "stat_month") in zip(own.left_slots, own.right_slots)
+        (monthly if is_monthly else others).append(own)
+    return _measure(records, monthly, task_key(records)).union(_measure(records, others, []))
+
+
+def _measure(records: DataFrame, relationships: Sequence[Relationship], within: Sequence[str]) -> DataFrame:
+    """Measure some joins whose partners always agree in the columns ``within``."""
     # Most series join on the same few headers. Records are counted and shuffled once for each such set of headers.
     by_headers, uses = defaultdict(list), defaultdict(dict)
     for number, own in enumerate(relationships):
@@ -52,11 +64,11 @@ def measure_relationships(rows: DataFrame, relationships: Sequence[Relationship]
         for series, slots in ((own.left_series, own.left_slots), (own.right_series, own.right_slots)):
             uses[series][headers] = {"headers": headers, "slots": list(map(LABEL_SLOTS.index, slots))}
 
-    records = rows.select("org_code", "series", *LABEL_SLOTS).distinct()
     used = per_series(records, {name: [*own.values()] for name, own in uses.items()}, "headers: int, slots: array<int>")
     cells = (F.array(*LABEL_SLOTS)[F.get("slots", place)] for place in range(max(map(len, by_headers), default=1)))
     key = F.slice(F.array(*cells), 1, F.size("slots")).alias("key")
-    keys, group = used.groupBy("org_code", "headers", key, "series").count(), ["org_code", "headers", "key"]
+    group = ["org_code", "headers", "key", *within]
+    keys = used.select("*", key).groupBy(*group, "series").count()
     # Lists are collected by sorting, which is fast while the first column settles the comparisons.
     keys = keys.groupBy(F.xxhash64(*group), *group)
     keys = keys.agg(F.map_from_entries(F.collect_list(F.struct("series", "count"))).alias("counts"))

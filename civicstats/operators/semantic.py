@@ -12,7 +12,7 @@ from civicstats.functions.numbers import as_real, as_whole, is_number
 from civicstats.functions.periods import is_month
 from civicstats.functions.text import is_blank
 from civicstats.operators.measures import LABEL_SLOTS, SLOTS
-from civicstats.operators.partitioning import task_key
+from civicstats.operators.partitioning import co_locate, task_key
 from civicstats.sources.model import Entry, SemanticModel
 
 MEMBER_SLOTS = ("member1", "member2")
@@ -24,6 +24,12 @@ def per_series(rows: DataFrame, records: Mapping[str, list[dict]], fields: str)
     return rows.where(F.col("series").isin(list(records))).select("*", F.inline(by_series[F.col("series")]))
 
 
+def months_together(rows: DataFrame) -> DataFrame:
+    """Co-locate the rows of each organisation and month, of all series. Those without a month go by their labels."""
+    undated = (F.when(F.isnull("stat_month"), F.col(slot)) for slot in ("stat_year", *MEMBER_SLOTS))
+    return co_locate(rows, "org_code", "stat_month", *undated)
+
+
 def slot_cell(slots: Collection[str | None]) -> Column:
     """The cell of the column that the ``slot`` column names; null unless that is one of ``slots``."""
     cases = " ".join(f"WHEN '{name}' THEN {name}" for name in SLOTS if name in slots)

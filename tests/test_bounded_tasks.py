@@ -10,8 +10,10 @@ import pyarrow as pa
 import pytest
 
 from civicstats.functions import splitting
-from civicstats.operators import partitioning, postings
+from civicstats.operators import partitioning, postings, relationships
 from civicstats.plans import answers
+from civicstats.sources.model import read_model
+from civicstats.sources.tables import read_table
 from tests.support import executed_plan, tuples, write_table
 
 
@@ -93,3 +95,10 @@ def test_the_lists_of_a_segment_are_opened_without_copying_them():
     assert peak_bytes(lambda: postings._open_lists(lists, ids)) < 0.6 * lists.nbytes
     positions, weights, _ = postings._open_lists(lists, np.array([500, 1_000, 5_000]))["07"]
     assert (positions.tolist(), weights.tolist()) == ([0, 1], [0.25, 0.5])
+
+
+def test_joins_on_the_month_are_measured_without_shuffling_their_keys(spark, folder):
+    implied = relationships.implied_relationships(read_model(spark, folder))
+    measured = relationships.measure_relationships(read_table(spark, folder, "stat_rows"), implied)
+    assert tuples(measured, "left_records", "right_matched", "cardinality") == [(24, 480, "one_to_many")]
+    assert shuffles(measured) == 2
