@@ -32,7 +32,7 @@ MAX_BLOCK_ROWS = 50_000
 TileSearch = Callable[[pa.Table, pa.Table], Iterator[tuple[np.ndarray, ...]]]
 
 
-def tile_grid(question_groups: DataFrame, chunk_groups: DataFrame) -> DataFrame:
+def tile_grid(question_groups: DataFrame, chunk_groups: DataFrame, max_rows: int | None = None) -> DataFrame:
     """The number of question and chunk blocks of the groups that need more than one tile.
 
     Each side is given as just its group columns. Surplus rows do no harm, so the sizes can be taken
@@ -42,8 +42,8 @@ def tile_grid(question_groups: DataFrame, chunk_groups: DataFrame) -> DataFrame:
     side = math.isqrt(2 * question_groups.sparkSession.sparkContext.defaultParallelism)
 
     def blocks(is_counted: Column) -> Column:
-        rows = F.count_if(is_counted)
-        return F.greatest(F.ceil(rows / MAX_BLOCK_ROWS), F.least(F.ceil(rows / MIN_BLOCK_ROWS), F.lit(side)))
+        rows, most = F.count_if(is_counted), max_rows or MAX_BLOCK_ROWS
+        return F.greatest(F.ceil(rows / most), F.least(F.ceil(rows / MIN_BLOCK_ROWS), F.lit(side)))
 
     both = question_groups.withColumn("asks", F.lit(True)).union(chunk_groups.withColumn("asks", F.lit(False)))
     sizes = both.groupBy(question_groups.columns).agg(

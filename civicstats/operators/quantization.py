@@ -18,11 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicstats.functions.clustering import k_means, nearest
-from civicstats.functions.scoring import SCORE_DECIMALS, Blocks, in_steps
+from civicstats.functions.json_text import constant
+from civicstats.functions.scoring import SCORE_DECIMALS, SCORE_SCALE, in_steps
 from civicstats.functions.vectors import as_lists, as_matrix, dot, norm, unit_rows, unit_vector
 from civicstats.operators.cells import Cells, cells_to_visit
-from civicstats.operators.joins import among, broadcast_if_small, lookup
-from civicstats.operators.nearest import best_matches, tile_grid
+from civicstats.operators.joins import among, broadcast_if_small
+from civicstats.operators.nearest import search_tiles, tile_grid
+from civicstats.operators.partitioning import tasks_for
 from civicstats.operators.ranking import first_rows
 from civicstats.sources.scratch import materialize
 
@@ -31,8 +33,11 @@ SLICES, WORDS = 14, 256
 MAX_CELLS = 768
 SAMPLE_VECTORS = 50_000
 SHORTLIST_FACTOR = 8
+# A task shortlists from one shelf of codes, or scores exactly, for one pack of questions.
+SHELF_CODES, PACK_QUESTIONS = 250_000, 20_000
 
 _CELL = np.dtype(">u2")
+_VACANT = np.iinfo(np.int64).max
 
 
 class Codebook(NamedTuple):
@@ -61,6 +66,37 @@ class Codebook(NamedTuple):
         return self.centres[digits["cell"]] + np.hstack([own[word] for own, word in zip(self.words, digits["words"].T)])
 
 
+class _Line(NamedTuple):
+    """The rows of all cells in one line, with similar cells side by side, cut into ``parts`` of equal ``length``."""
+
+    starts: Column
+    sizes: Column
+    parts: int
+    length: int
+
+    @classmethod
+    def of(cls, centres: np.ndarray, sizes: np.ndarray, parts: int) -> _Line:
+        """Each cell is followed by the nearest that is still left."""
+        starts, left, cell = np.zeros_like(sizes), np.arange(1, len(sizes)), 0
+        while len(left):
+            following = left[np.linalg.norm(centres[left] - centres[cell], axis=1).argmin()]
+            starts[following] = starts[cell] + sizes[cell]
+            cell, left = following, left[left != following]
+        columns = (constant(own.tolist(), "array<bigint>") for own in (starts, sizes.clip(min=1)))
+        return cls(*columns, parts, int(sizes.sum()) // parts + 1)
+
+    def part_of(self, cell: Column, row_id: str) -> Column:
+        """The part in which a row lies."""
+        return self._part(self.starts[cell] + F.pmod(F.xxhash64(row_id), self.sizes[cell]))
+
+    def parts_of(self, cell: Column) -> Column:
+        """All the parts that have rows of a cell."""
+        return F.sequence(self._part(self.starts[cell]), self._part(self.starts[cell] + self.sizes[cell] - 1))
+
+    def _part(self, place: Column) -> Column:
+        return F.floor(place / self.length).cast("int")
+
+
 def train_codebook(
     vectors: DataFrame, slices: int = SLICES, max_cells: int = MAX_CELLS, sample_size: int = SAMPLE_VECTORS
 ) -> DataFrame:
@@ -127,37 +163,73 @@ def compressed_matches(
 
     ``codes`` and ``vectors`` are matched by ``change_id``, and the latter have the ``hit`` columns. A question visits
     the cells in which it can expect the share ``recall`` of its neighbours, and shortlists ``shortlist_factor`` times
-    as many chunks as it wants. Only the vectors on a shortlist are shuffled.
+    as many chunks as it wants. Similar cells share a *shelf*, to which a question travels once and from which it brings
+    one shortlist. Similar questions share a *pack*, to which a vector that any of them has listed travels once.
     """
     spark, visits = questions.sparkSession, F.array().cast("array<int>")
-    counted, shared = codes.groupBy("cell").count().toArrow(), spark.sparkContext.broadcast(codebook)
-    if len(counted):
-        sizes = np.bincount(counted["cell"].to_numpy(), counted["count"].to_numpy(), len(codebook.centres))
-        visits = cells_to_visit(spark, Cells(codebook.centres, codebook.centres, sizes), limit, recall)
-    questions = questions.select("question_id", F.col("embedding").alias("features"), visits.alias("cell"))
-    questions = materialize(questions, "visits")
-    asked = questions.withColumn("cell", F.explode("cell")).withColumn("max_results", F.lit(limit * shortlist_factor))
-    codes = codes.where(among(asked, "cell")).select("cell", "change_id", F.col("vector_code").alias("features"))
-
-    def by_codes(question_vectors: pa.ChunkedArray, chunk_codes: pa.ChunkedArray, _: int) -> Blocks:
-        points, restored = unit_rows(question_vectors), shared.value.restore(chunk_codes.to_pylist())
-        # The true vectors have length 1, and restoring that too removes a part of the error.
-        restored /= np.linalg.norm(restored, axis=1, keepdims=True).clip(min=1e-9)
-        for rows in in_steps(np.arange(len(points)), len(restored)):
-            yield rows, np.arange(len(restored)), points[rows] @ restored.T
-
-    grid = tile_grid(asked.select("cell"), codes.select("cell"))
-    shortlists = best_matches(asked, codes, grid, ["change_id"], by_codes).select("question_id", "change_id")
-    shortlists = materialize(shortlists, "shortlists")
-    listed = broadcast_if_small(shortlists.select("change_id").distinct())
-    vectors = vectors.select("change_id", *hit, "embedding").join(listed, "change_id", "left_semi")
-    pairs = lookup(shortlists, vectors.dropDuplicates(["change_id"]), "change_id", "inner")
-    score = F.round(dot("features", "embedding") / norm("features") / norm("embedding"), SCORE_DECIMALS)
-    scored = pairs.join(questions, "question_id").select("question_id", *hit, score.alias("score"))
+    centres, shared = codebook.centres if codebook else np.zeros((1, 1)), spark.sparkContext.broadcast(codebook)
+    sizes = _cell_sizes(codes, F.col("cell"), len(centres))
+    if sizes.any():
+        visits = cells_to_visit(spark, Cells(centres, centres, sizes.astype(np.float64)), limit, recall)
+    questions = questions.select("question_id", F.col("embedding").alias("features"), visits.alias("cells"))
+    questions, home = materialize(questions, "visits"), F.get("cells", 0)
+    askers = _cell_sizes(questions, home, len(centres))
+    shelves = _Line.of(centres, sizes, int(sizes.sum()) // SHELF_CODES + 1)
+    packs = _Line.of(centres, askers, tasks_for(spark, int(askers.sum()), PACK_QUESTIONS))
+
+    visited = F.array_distinct(F.flatten(F.transform("cells", shelves.parts_of)))
+    asked = questions.withColumn("shelf", F.explode(visited)).withColumn("max_results", F.lit(limit * shortlist_factor))
+    codes = codes.where(among(questions.select(F.explode("cells").alias("cell")), "cell"))
+    codes = codes.select("cell", "change_id", "vector_code", shelves.part_of(F.col("cell"), "change_id").alias("shelf"))
+    # A shelf counts as a single row, so that it is never cut into blocks.
+    every_shelf = spark.range(shelves.parts, numPartitions=1).select(F.col("id").cast("int"))
+    grid = tile_grid(asked.select("shelf"), every_shelf, packs.length)
+    found = search_tiles(asked, codes, grid, ["change_id"], lambda *tile: _search_shelf(*tile, shared.value))
+
+    packed = questions.select("question_id", "features", packs.part_of(home, "question_id").alias("pack"))
+    shortlists = found.groupBy("question_id").agg(F.collect_list("change_id").alias("listed"))
+    shortlists = materialize(shortlists.join(packed, "question_id"), "shortlists").repartitionById(packs.parts, "pack")
+    pairs = shortlists.withColumn("question_norm", norm("features")).withColumn("change_id", F.explode("listed"))
+    listed = pairs.select("pack", "change_id").distinct().groupBy("change_id").agg(F.collect_list("pack").alias("pack"))
+    listed = broadcast_if_small(materialize(listed, "listed"))
+    vectors = vectors.select("change_id", *hit, "embedding").join(listed, "change_id")
+    vectors = vectors.withColumn("pack", F.explode("pack")).repartitionById(packs.parts, "pack")
+    vectors = vectors.dropDuplicates(["change_id", "pack"]).withColumn("chunk_norm", norm("embedding"))
+    # Hashing the vectors lets the pairs, which carry the question's vector, stream past without being sorted.
+    pairs = pairs.join(vectors.hint("shuffle_hash"), ["change_id", "pack"])
+    score = F.round(dot("features", "embedding") / F.col("question_norm") / F.col("chunk_norm"), SCORE_DECIMALS)
+    scored = pairs.select("question_id", *hit, score.alias("score"))
     best = first_rows(scored, ["question_id"], [F.desc("score"), *hit], limit, "hit_rank")
     return best.select("question_id", "hit_rank", *hit, "score")
 
 
+def _cell_sizes(rows: DataFrame, cell: Column, cells: int) -> np.ndarray:
+    counted, sizes = rows.groupBy(cell.alias("cell")).count().dropna().toArrow(), np.zeros(cells, np.int64)
+    sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
+    return sizes
+
+
+def _search_shelf(asked: pa.Table, offered: pa.Table, codebook: Codebook) -> Iterator[tuple[np.ndarray, ...]]:
+    """Each question's best codes in those cells of a shelf that it visits."""
+    points, visits, wanted = unit_rows(asked["features"]), asked["cells"].combine_chunks(), asked["max_results"][0]
+    visitors, visited = pc.list_parent_indices(visits).to_numpy(), visits.flatten().to_numpy()
+    cells, best = offered["cell"].to_numpy(), np.full((len(points), max(wanted.as_py(), 1)), _VACANT)
+    for cell in np.intersect1d(visited, cells):
+        for chunks in in_steps(np.flatnonzero(cells == cell), points.shape[1]):
+            restored = codebook.restore(offered["vector_code"].take(chunks).to_pylist())
+            # The true vectors have length 1, and restoring that too removes a part of the error.
+            restored /= np.linalg.norm(restored, axis=1, keepdims=True).clip(min=1e-9)
+            for rows in in_steps(visitors[visited == cell], len(chunks) + best.shape[1]):
+                rounded = np.floor(points[rows] @ restored.T * SCORE_SCALE + 0.5).astype(np.int64)
+                # One integer orders the codes by falling score, and then by their position.
+                ranks = np.hstack([best[rows], chunks - rounded * 2**32])
+                ranks.partition(best.shape[1] - 1)
+                best[rows] = ranks[:, : best.shape[1]]
+    is_taken = best < _VACANT
+    negated, chunks = np.divmod(best[is_taken], 2**32)
+    yield np.nonzero(is_taken)[0], chunks, -negated / SCORE_SCALE, -negated
+
+
 def _fit_books(points: DataFrame, books: int, words: int) -> DataFrame:
     """At most so many ``words`` for each ``book``, by k-means over its ``numbers`` in the order of their ``key``."""
 

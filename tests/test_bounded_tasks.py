@@ -10,9 +10,10 @@ import pyarrow as pa
 import pytest
 
 from civicstats.functions import splitting
-from civicstats.operators import partitioning, postings, relationships
+from civicstats.operators import nearest, partitioning, postings, quantization, relationships
 from civicstats.plans import answers
 from civicstats.sources.model import read_model
+from civicstats.sources.scratch import materialize
 from civicstats.sources.tables import read_table
 from tests.support import executed_plan, tuples, write_table
 
@@ -59,7 +60,7 @@ def test_co_locating_cuts_only_large_groups_and_never_swamps_a_task(spark, monke
 
 
 def test_figures_are_multiplied_by_their_questions_only_on_the_way_out(spark, folder, tmp_path, monkeypatch):
-    stored, materialize = [], answers.materialize
+    stored = []
     monkeypatch.setattr(answers, "materialize", lambda *own: stored.append(materialize(*own)) or stored[-1])
     asked = {"org_code": "1", "question": "spending by item", "tool_label": "statistics"}
     write_table(tmp_path, "user_questions", [{"question_id": number, **asked} for number in range(30)])
@@ -102,3 +103,21 @@ def test_joins_on_the_month_are_measured_without_shuffling_their_keys(spark, fol
     measured = relationships.measure_relationships(read_table(spark, folder, "stat_rows"), implied)
     assert tuples(measured, "left_records", "right_matched", "cardinality") == [(24, 480, "one_to_many")]
     assert shuffles(measured) == 2
+
+
+def test_a_question_travels_once_per_shelf_and_shelves_change_no_hit(spark, monkeypatch):
+    points = np.random.default_rng(1).normal(size=(450, 64)).tolist()
+    vectors = spark.createDataFrame(enumerate(points[50:]), "change_id long, embedding array<float>")
+    vectors = vectors.selectExpr("*", "string(change_id) AS chunk_id")
+    questions = spark.createDataFrame(enumerate(points[:50]), "question_id long, embedding array<float>")
+    codebook = quantization.Codebook.of_table(quantization.train_codebook(vectors))
+    codes, sent, in_tiles = materialize(quantization.with_codes(vectors, codebook), "codes"), [], nearest.in_tiles
+    monkeypatch.setattr(nearest, "in_tiles", lambda *own: sent.append(own[0].count()) or in_tiles(*own))
+
+    def hits():
+        return tuples(quantization.compressed_matches(questions, codes, codebook, vectors, ["chunk_id"], 3, 0.9))
+
+    on_one_shelf = hits()
+    assert sent == [50] and len(on_one_shelf) == 150
+    monkeypatch.setattr(quantization, "SHELF_CODES", 15)
+    assert hits() == on_one_shelf
