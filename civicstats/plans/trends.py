@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from civicstats.functions.numbers import as_exact
 from civicstats.functions.periods import is_month, month_number
 from civicstats.operators.measures import LABEL_SLOTS, VALUE_SLOTS
+from civicstats.operators.partitioning import co_locate, task_key
 from civicstats.plans.series import LINE, MONTHS_PER_YEAR, statistics
 from civicstats.sources.merged import MergedTable
 from civicstats.sources.store import Store
@@ -88,8 +89,11 @@ def series_corrections_upsert(
 
 
 def _newest_rows(rows: DataFrame) -> DataFrame:
+    rows = co_locate(rows, *LINE)
+    # Led by the line's hash, the sort is fast and leaves a line's rows side by side, where they compress well.
+    keys = rows.groupBy(F.xxhash64(*LINE), *ROW_KEY, *task_key(rows))
     # The values break ties between rows loaded together, so the order of arrival never matters.
-    newest = rows.groupBy(F.xxhash64(*ROW_KEY), *ROW_KEY).agg(
+    newest = keys.agg(
         F.max(F.struct("loaded_at", *VALUE_SLOTS)).alias("newest"), F.min("first_loaded_at").alias("first_loaded_at")
     )
     return newest.select(*ROW_KEY, "newest.*", "first_loaded_at")

@@ -11,7 +11,7 @@ import pytest
 
 from civicstats.functions import splitting
 from civicstats.operators import nearest, partitioning, postings, quantization, relationships
-from civicstats.plans import answers
+from civicstats.plans import answers, trends
 from civicstats.sources.model import read_model
 from civicstats.sources.scratch import materialize
 from civicstats.sources.tables import read_table
@@ -121,3 +121,9 @@ def test_a_question_travels_once_per_shelf_and_shelves_change_no_hit(spark, monk
     assert sent == [50] and len(on_one_shelf) == 150
     monkeypatch.setattr(quantization, "SHELF_CODES", 15)
     assert hits() == on_one_shelf
+
+
+def test_corrections_are_folded_without_sorting_whole_files(spark, folder):
+    merged = trends.series_corrections_upsert(spark, folder)
+    assert tuples(merged.groupBy("action").count()) == [("inserted", 252), ("untouched", 252)]
+    assert shuffles(merged) == 1 and "Sort" not in final_plan(merged).partition("Exchange")[2]
