@@ -1,7 +1,8 @@
 """Testing the model's keys against the rows, and joining series along its references without multiplying any.
 
 The number of scans and shuffles does not depend on how many keys there are: each row finds the declarations of its
-series in a constant, and all references are followed in one join.
+series in a constant, and all references are followed in one join. Where they all go by the month, the rows are
+shuffled once by it, and are grouped and joined where they then lie.
 """
 
 from __future__ import annotations
@@ -12,13 +13,15 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicstats.operators.joins import lookup
+from civicstats.operators.joins import lookup, never_broadcast
 from civicstats.operators.measures import LABEL_SLOTS, VALUE_SLOTS, Measure, roll_up
+from civicstats.operators.partitioning import task_key
 from civicstats.operators.semantic import (
     MEMBER_SLOTS,
     aggregate_cells,
     fact_cells,
     level_names,
+    months_together,
     per_series,
     unlike_dimensions,
 )
@@ -76,23 +79,39 @@ def related_amounts(rows: DataFrame, model: SemanticModel, keys: ModelKeys) -> D
     def kept(series: str, slots: Sequence[str]) -> int:
         return _grain([slot for slot in _BREAKDOWNS if slot in slots or (series, slot) in apart])
 
+    related = sorted({series for own in keys.references for series in (own.series, own.parent_series)})
+    rows = _beside_parents(rows.where(F.col("series").isin(related)), keys)
     # References at the same grain share their amounts, which are dealt out to them only once they are aggregated.
     wanted = [(series, kept(series, slots), parent) for series, slots, parent in keys.references]
     children = _keyed(_amounts(rows, model, (own[:2] for own in wanted)), keys.references)
     is_wanted = F.concat_ws("/", "series", "grain", "parent_series").isin(["/".join(map(str, own)) for own in wanted])
     grains = ((own.parent_series, _grain(keys.primary[own.parent_series])) for own in keys.references)
     parents = _as_parents(_amounts(rows, model, grains), keys)
-    parents = parents.selectExpr(*_PARENT_KEY, "stat_year", "fact AS parent_fact", "amount AS parent_amount")
+    key = [*_PARENT_KEY, "stat_year", *task_key(rows)]
+    parents = parents.selectExpr(*key, "fact AS parent_fact", "amount AS parent_amount")
 
     def yearly(fact: str, amount: str) -> Column:
         return F.when(F.col(fact).isin(averaged), F.avg(amount)).otherwise(F.sum(amount)).alias(amount)
 
-    paired = lookup(children.where(is_wanted), parents, [*_PARENT_KEY, "stat_year"], "inner", costly=True)
+    paired = _follow(children.where(is_wanted), parents, key, "inner", costly=True)
     return paired.groupBy("org_code", "fact", "parent_fact", "stat_year", *MEMBER_SLOTS).agg(
         yearly("fact", "amount"), yearly("parent_fact", "parent_amount"), F.count("*").alias("periods")
     )
 
 
+def _beside_parents(rows: DataFrame, keys: ModelKeys) -> DataFrame:
+    """Co-locate rows with those that they refer to, if every reference leads from a month to the same month."""
+    joined = (zip(own.slots, keys.primary[own.parent_series]) for own in keys.references)
+    return months_together(rows) if all(("stat_month", "stat_month") in slots for slots in joined) else rows
+
+
+def _follow(children: DataFrame, parents: DataFrame, key: Sequence[str], how: str, costly: bool = False) -> DataFrame:
+    """Join rows to their parents: in place if they are co-located, and else with their hot keys salted."""
+    if task_key(children):
+        return children.join(never_broadcast(parents), list(key), how)
+    return lookup(children, parents, key, how, costly)
+
+
 def _keyed(rows: DataFrame, uses: Iterable[tuple[str, Sequence[str], str | None]]) -> DataFrame:
     """Each row once per use of its series, with that use's ``parent_series`` and the ``key`` in its slots."""
     records = defaultdict(list)
@@ -122,5 +141,5 @@ def _amounts(rows: DataFrame, model: SemanticModel, grains: Iterable[tuple[str,
         records[series].append({"grain": grain})
     cells = fact_cells(per_series(rows, records, "grain: int"), model.of_kind("fact"))
     breakdowns = {f"by_{slot}": F.getbit("grain", F.lit(bit)) == 1 for bit, slot in enumerate(_BREAKDOWNS)}
-    group = ["org_code", "series", "fact", "grain", "stat_year"]
+    group = ["org_code", "series", "fact", "grain", "stat_year", *task_key(rows)]
     return aggregate_cells(cells.withColumns(breakdowns), model, group).where("amount IS NOT NULL")

@@ -11,7 +11,7 @@ import pytest
 
 from civicstats.functions import splitting
 from civicstats.operators import nearest, partitioning, postings, quantization, relationships
-from civicstats.plans import answers, trends
+from civicstats.plans import answers, semantic, trends
 from civicstats.sources.model import read_model
 from civicstats.sources.scratch import materialize
 from civicstats.sources.tables import read_table
@@ -127,3 +127,9 @@ def test_corrections_are_folded_without_sorting_whole_files(spark, folder):
     merged = trends.series_corrections_upsert(spark, folder)
     assert tuples(merged.groupBy("action").count()) == [("inserted", 252), ("untouched", 252)]
     assert shuffles(merged) == 1 and "Sort" not in final_plan(merged).partition("Exchange")[2]
+
+
+def test_related_facts_are_added_up_and_joined_after_one_shuffle_of_each_side(spark, folder):
+    ratios = semantic.related_fact_ratios(spark, folder)
+    assert tuples(ratios, "stat_year", "periods", "ratio") == [("2019", 12, 20.0), ("2020", 12, 20.0)]
+    assert shuffles(ratios) == 3
