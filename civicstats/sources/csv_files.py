@@ -10,12 +10,14 @@ import codecs
 import csv
 import io
 from collections.abc import Iterator, Sequence
-from itertools import islice
+from itertools import islice, pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from civicstats.functions.text import is_blank, strip
@@ -26,8 +28,10 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 BLOCK_RECORDS = 2_000
 BATCH_RECORDS = 50_000
+# So many bytes are decoded at a time: several small files, or a stretch of a large one.
+DECODE_BYTES = 2**20
 
-_DECODED = pa.struct([("encoding", pa.string()), ("file_text", pa.string()), ("ambiguous", pa.bool_())])
+_DECODED = pa.schema([("encoding", pa.string()), ("file_text", pa.string()), ("ambiguous", pa.bool_())])
 _CELLS = pa.list_(pa.string())
 _BLOCK = pa.schema(
     [("encoding", pa.string()), ("header", _CELLS), ("first_row", pa.int64()), ("records", pa.list_(_CELLS))]
@@ -41,18 +45,13 @@ def decode_files(files: DataFrame, encodings: Sequence[str] = ENCODINGS) -> Data
 
     ``ambiguous`` marks files that a later encoding also accepts but reads differently.
     """
+    carried = files.drop("content").schema
 
-    def describe(content: bytes | None) -> tuple[str | None, str | None, bool]:
-        readings = _readings(content, encodings)
-        encoding, text = next(readings, (None, None))
-        return encoding, text, any(other != text for _, other in readings)
-
-    @F.arrow_udf(from_arrow_type(_DECODED))
-    def decode(contents: pa.Array) -> pa.Array:
-        return pa.array([describe(content.as_py()) for content in contents], _DECODED)
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _decoded(batch, encodings)
 
-    carried = [name for name in files.columns if name != "content"]
-    return files.select(*carried, decode("content").alias("decoded")).select(*carried, "decoded.*")
+    return files.mapInArrow(decode, StructType([*carried, *from_arrow_schema(_DECODED)]))
 
 
 def parse_files(files: DataFrame, encodings: Sequence[str] = ENCODINGS, mentioning: Sequence[str] = ()) -> DataFrame:
@@ -163,6 +162,47 @@ def _verdict() -> Column:
     )
 
 
+def _decoded(batch: pa.RecordBatch, encodings: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """A batch's files in small portions. A large file is a portion of its own, so that its text is never copied."""
+    sizes = pc.binary_length(batch["content"]).fill_null(0).to_numpy()
+    is_last = (np.diff(np.cumsum(sizes) // DECODE_BYTES, append=-1) != 0) | (sizes > DECODE_BYTES)
+    for start, end in pairwise([0, *np.flatnonzero(is_last) + 1]):
+        portion = batch.slice(start, end - start)
+        names, texts, flags = zip(*(_describe(content, encodings) for content in portion["content"]))
+        text = pa.concat_arrays(texts) if len(texts) > 1 else texts[0]
+        carried, decoded = portion.drop_columns("content"), [pa.array(names, pa.string()), text, pa.array(flags)]
+        yield pa.RecordBatch.from_arrays(carried.columns + decoded, carried.schema.names + _DECODED.names)
+
+
+def _describe(content: pa.BinaryScalar, encodings: Sequence[str]) -> tuple[str | None, pa.Array, bool]:
+    """A file's encoding, its text as an array of one, and whether a later encoding reads it differently."""
+    tried = ((name, _as_utf8(content.as_buffer(), name)) for name in encodings if content.is_valid)
+    readings = (reading for reading in tried if reading[1] is not None)
+    encoding, text = next(readings, (None, None))
+    if text is None:
+        return None, pa.nulls(1, pa.string()), False
+    buffers = map(pa.py_buffer, (np.array([0, len(text)], np.int32), text))
+    return encoding, pa.StringArray.from_buffers(1, *buffers), any(other != text for _, other in readings)
+
+
+def _as_utf8(content: pa.Buffer, encoding: str) -> bytearray | None:
+    """A file's text without its byte-order mark, if the encoding fits. It is never a Python string as a whole."""
+    start, name, text = content[:4].to_pybytes(), codecs.lookup(encoding).name, bytearray()
+    if is_mistakable(start, encoding):
+        return None
+    # In stretches, these two are read only after a byte-order mark, or if they are told the order.
+    if name in ("utf-16", "utf-32"):
+        marks = tuple(BYTE_ORDER_MARK.encode(f"{name}-{order}") for order in ("le", "be"))
+        encoding = name if start.startswith(marks) else f"{name}-le"
+    stretches = (content[at : at + DECODE_BYTES].to_pybytes() for at in range(0, len(content), DECODE_BYTES))
+    try:
+        for number, stretch in enumerate(codecs.iterdecode(stretches, encoding)):
+            text += (stretch if number else stretch.removeprefix(BYTE_ORDER_MARK)).encode()
+    except UnicodeDecodeError:
+        return None
+    return text
+
+
 def _readings(content: bytes | None, encodings: Sequence[str]) -> Iterator[tuple[str, str]]:
     for encoding in encodings if content is not None else ():
         if is_mistakable(content, encoding):

@@ -12,6 +12,7 @@ import pytest
 from civicstats.functions import splitting
 from civicstats.operators import nearest, partitioning, postings, quantization, relationships
 from civicstats.plans import answers, semantic, trends
+from civicstats.sources import csv_files
 from civicstats.sources.model import read_model
 from civicstats.sources.scratch import materialize
 from civicstats.sources.tables import read_table
@@ -133,3 +134,13 @@ def test_related_facts_are_added_up_and_joined_after_one_shuffle_of_each_side(sp
     ratios = semantic.related_fact_ratios(spark, folder)
     assert tuples(ratios, "stat_year", "periods", "ratio") == [("2019", 12, 20.0), ("2020", 12, 20.0)]
     assert shuffles(ratios) == 3
+
+
+@pytest.mark.parametrize("encoding", ["cp932", "utf-8-sig", "utf-16", "utf-16-le"])
+def test_decoding_holds_little_more_than_the_text_of_one_file(monkeypatch, encoding):
+    monkeypatch.setattr(csv_files, "DECODE_BYTES", 1_001)
+    texts = ["年度,人数【人】\r\n" * lines for lines in (1, 2, 30_000, 3, 1)]
+    batch = pa.record_batch({"content": [*(text.encode(encoding) for text in texts), b"", None]})
+    tried = ["utf-16"] if "16" in encoding else csv_files.ENCODINGS
+    assert pa.Table.from_batches(csv_files._decoded(batch, tried))["file_text"].to_pylist() == [*texts, "", None]
+    assert peak_bytes(lambda: sum(map(len, csv_files._decoded(batch, tried)))) < 1.3 * len(texts[2].encode())
