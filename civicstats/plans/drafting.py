@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from civicstats.functions.numbers import is_number
 from civicstats.functions.text import is_blank
 from civicstats.operators.joins import lookup
-from civicstats.operators.partitioning import spread
+from civicstats.operators.partitioning import co_locate, spread, task_key
 from civicstats.plans import series
 from civicstats.plans.files import current_downloads
 from civicstats.sources.csv_files import parse_files, repaired_rows
@@ -83,7 +83,8 @@ def _files_with_repeated_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The files in which records agree at all the positions in ``key``, with the number of such ``repeats``."""
     records = lookup(rows.where(F.col("row_no") > 0), keys, "fetch_id", "inner")
     values = F.transform("key", lambda position: F.get("cells", position)).alias("values")
-    repeated = records.select("fetch_id", values).groupBy("fetch_id", "values").count().where(F.col("count") > 1)
+    records = co_locate(records.select("fetch_id", values), "fetch_id", "values")
+    repeated = records.groupBy("fetch_id", "values", *task_key(records)).count().where(F.col("count") > 1)
     return repeated.groupBy("fetch_id").agg(F.count("*").alias("repeats"))
 
 

@@ -11,7 +11,7 @@ import pytest
 
 from civicstats.functions import splitting
 from civicstats.operators import nearest, partitioning, postings, quantization, relationships
-from civicstats.plans import answers, semantic, trends
+from civicstats.plans import answers, drafting, semantic, trends
 from civicstats.sources import csv_files
 from civicstats.sources.model import read_model
 from civicstats.sources.scratch import materialize
@@ -144,3 +144,12 @@ def test_decoding_holds_little_more_than_the_text_of_one_file(monkeypatch, encod
     tried = ["utf-16"] if "16" in encoding else csv_files.ENCODINGS
     assert pa.Table.from_batches(csv_files._decoded(batch, tried))["file_text"].to_pylist() == [*texts, "", None]
     assert peak_bytes(lambda: sum(map(len, csv_files._decoded(batch, tried)))) < 1.3 * len(texts[2].encode())
+
+
+def test_the_keys_of_a_large_file_are_dealt_out_before_they_are_counted(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 100, raising=False)
+    rows = spark.range(1, 1_001).selectExpr("id % 2 AS fetch_id", "id AS row_no", "array(string(id % 998)) AS cells")
+    keys = spark.range(2).selectExpr("id AS fetch_id", "array(0) AS key")
+    repeating = drafting._files_with_repeated_keys(rows.where("row_no != 1"), keys)
+    assert tuples(repeating) == [(0, 1)]
+    assert "Aggregate" not in re.split(r"\bExchange ", final_plan(repeating))[-1]
