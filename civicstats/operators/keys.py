@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from civicstats.operators.joins import lookup, never_broadcast
 from civicstats.operators.measures import LABEL_SLOTS, VALUE_SLOTS, Measure, roll_up
-from civicstats.operators.partitioning import task_key
+from civicstats.operators.partitioning import TASK, task_key
 from civicstats.operators.semantic import (
     MEMBER_SLOTS,
     aggregate_cells,
@@ -54,16 +54,19 @@ def key_verdicts(rows: DataFrame, keys: ModelKeys) -> DataFrame:
         return F.when(F.col("series").isin(users), F.col(slot)).alias(slot)
 
     labelled = rows.where(F.col("series").isin(list(keys.primary)))
+    labelled = _beside_parents(labelled.select("series", "org_code", *map(label, LABEL_SLOTS), *VALUE_SLOTS), keys)
     # A hash passes over nulls, so it is told where they stand.
     values = F.xxhash64(*VALUE_SLOTS, *map(F.isnull, VALUE_SLOTS))
-    counted = labelled.groupBy("series", "org_code", *map(label, LABEL_SLOTS))
+    counted = labelled.groupBy("series", "org_code", *LABEL_SLOTS, *task_key(labelled))
     counted = counted.agg(F.count("*").alias("row_count"), (F.min(values) < F.max(values)).alias("is_conflicting"))
 
     tested = _keyed(counted, [*((series, slots, None) for series, slots in keys.primary.items()), *keys.references])
-    present = _as_parents(rows, keys).select(*_PARENT_KEY, F.lit(True).alias("has_parent")).distinct()
+    key = [*_PARENT_KEY, *task_key(labelled)]
+    present = _as_parents(labelled, keys).select(*key, F.lit(True).alias("has_parent")).distinct()
     problem = F.when(F.col("parent_series").isNull(), F.when(F.col("row_count") > 1, "duplicate"))
     problem = problem.when(F.col("has_parent").isNull(), "orphan")
-    return lookup(tested, present, _PARENT_KEY).select(problem.alias("problem"), *counted.columns, "parent_series")
+    verdicts = _follow(tested, present, key, "left").select(problem.alias("problem"), *counted.columns, "parent_series")
+    return verdicts.drop(TASK)
 
 
 def related_amounts(rows: DataFrame, model: SemanticModel, keys: ModelKeys) -> DataFrame:

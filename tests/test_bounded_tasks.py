@@ -11,7 +11,7 @@ import pytest
 
 from civicstats.functions import splitting
 from civicstats.operators import nearest, partitioning, postings, quantization, relationships
-from civicstats.plans import answers, drafting, semantic, trends
+from civicstats.plans import answers, drafting, quality, semantic, trends
 from civicstats.sources import csv_files
 from civicstats.sources.model import read_model
 from civicstats.sources.scratch import materialize
@@ -153,3 +153,10 @@ def test_the_keys_of_a_large_file_are_dealt_out_before_they_are_counted(spark, m
     repeating = drafting._files_with_repeated_keys(rows.where("row_no != 1"), keys)
     assert tuples(repeating) == [(0, 1)]
     assert "Aggregate" not in re.split(r"\bExchange ", final_plan(repeating))[-1]
+
+
+def test_keys_are_tested_without_shuffling_them_once_per_reference(spark, folder, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    audit = quality.model_integrity(spark, folder)
+    assert tuples(audit, "series", "key_count", "broken_keys") == [("households", 24, 0), *[("spending", 480, 0)] * 2]
+    assert shuffles(audit) == 3
