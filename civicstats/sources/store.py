@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from civicstats.sources.concurrency import for_each
-from civicstats.sources.scratch import scratch_path
+from civicstats.sources.scratch import scratch_path, write_partitioned
 
 MARKER = "_committed.json"
 MAX_APPENDS = 16
@@ -181,5 +181,8 @@ class Store:
     ) -> DataFrame:
         layout = {"format": file_format, "schema": rows.schema.jsonValue(), "partition_by": list(partition_by)}
         with self.writing(name, mode, tag, layout) as folder:
-            rows.write.save(folder.path, file_format, partitionBy=list(partition_by) or None)
+            if partition_by:
+                write_partitioned(rows, folder.path, partition_by, file_format)
+            else:
+                rows.write.save(folder.path, file_format)
         return self.spark.read.load(folder.path, file_format, rows.schema)

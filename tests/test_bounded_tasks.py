@@ -8,6 +8,7 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from civicstats.functions import splitting
 from civicstats.operators import nearest, partitioning, postings, quantization, relationships
@@ -160,3 +161,24 @@ def test_keys_are_tested_without_shuffling_them_once_per_reference(spark, folder
     audit = quality.model_integrity(spark, folder)
     assert tuples(audit, "series", "key_count", "broken_keys") == [("households", 24, 0), *[("spending", 480, 0)] * 2]
     assert shuffles(audit) == 3
+
+
+@pytest.fixture
+def open_writers(spark, configure, monkeypatch):
+    """How many files each partitioned write may keep open, in a session that would sort the rows instead."""
+    setting, seen, save = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.save
+    configure({setting: "0"})
+
+    def watched(self, *arguments, **options):
+        if options.get("partitionBy"):
+            seen.append(int(spark.conf.get(setting)))
+        save(self, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", watched)
+    yield seen
+    assert spark.conf.get(setting) == "0"
+
+
+def test_typed_tables_are_written_without_sorting_the_rows(spark, folder, open_writers):
+    assert semantic.semantic_layer_build(spark, folder).count() == 504
+    assert min(open_writers) >= 2
