@@ -12,10 +12,11 @@ from pyspark.sql import DataFrameWriter
 
 from civicstats.functions import splitting
 from civicstats.operators import nearest, partitioning, postings, quantization, relationships
-from civicstats.plans import answers, drafting, quality, semantic, trends
+from civicstats.plans import answers, drafting, live_catalog, quality, semantic, trends
 from civicstats.sources import csv_files
 from civicstats.sources.model import read_model
 from civicstats.sources.scratch import materialize
+from civicstats.sources.spark_catalog import store_database
 from civicstats.sources.tables import read_table
 from tests.support import executed_plan, tuples, write_table
 
@@ -182,3 +183,10 @@ def open_writers(spark, configure, monkeypatch):
 def test_typed_tables_are_written_without_sorting_the_rows(spark, folder, open_writers):
     assert semantic.semantic_layer_build(spark, folder).count() == 504
     assert min(open_writers) >= 2
+
+
+def test_the_tables_of_a_database_are_written_without_sorting_the_rows(spark, folder, store, open_writers):
+    rows, database = read_table(spark, folder, "stat_rows"), store_database(store)
+    saved = live_catalog.save_series_tables(store, database, rows, ["households", "spending"])
+    assert [spark.table(f"{database}.{table}").count() for table in saved] == [24, 480]
+    assert min(open_writers) >= 2
