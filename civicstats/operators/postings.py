@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicstats.functions.max_score import Term, contenders
@@ -24,9 +24,10 @@ from civicstats.functions.scoring import best_of_rows
 from civicstats.functions.text import bigrams, squeeze
 from civicstats.operators.joins import among, lookup
 from civicstats.operators.nearest import search_tiles, tile_grid
-from civicstats.operators.partitioning import task_count
+from civicstats.operators.partitioning import tasks_for
 
 SEGMENT_CHARACTERS = 2**22
+TASK_CHARACTERS = 2**21
 SEGMENT = ["org_code", "segment"]
 
 MEMBERS_SCHEMA = "org_code string, segment bigint, text_id bigint, characters int"
@@ -50,11 +51,9 @@ def build_postings(texts: DataFrame, revision: int) -> Postings:
     """New segments for some ``chunk_text`` by ``org_code`` and ``text_id``. Only the texts are shuffled, and once."""
     texts = texts.select("org_code", "text_id", "chunk_text", F.length("chunk_text").alias("characters"))
     texts = _with_segment(texts, revision)
-    dealt = texts.repartition(task_count(texts), *SEGMENT)
-    dealt = dealt.withColumn("bigram", F.explode(bigrams(squeeze("chunk_text"))))
-    counts = dealt.groupBy(*SEGMENT, "text_id", "bigram").agg(F.count("*").alias("occurrences"))
-    length = F.sqrt(F.sum(F.pow("occurrences", 2)).over(Window.partitionBy("text_id", *SEGMENT)))
-    return Postings(texts.drop("chunk_text"), _lists(counts.withColumn("weight", F.col("occurrences") / length)))
+    characters = texts.agg(F.zeroifnull(F.sum("characters"))).first()[0]
+    dealt = texts.repartition(tasks_for(texts.sparkSession, characters, TASK_CHARACTERS), *SEGMENT)
+    return Postings(texts.drop("chunk_text"), _lists(_counted_bigrams(dealt)))
 
 
 def merge_postings(postings: Postings, current: DataFrame, revision: int) -> Postings:
@@ -96,6 +95,20 @@ def _with_segment(texts: DataFrame, revision: int) -> DataFrame:
     return sized.withColumn("segment", part + (revision << 32)).drop("parts")
 
 
+def _counted_bigrams(texts: DataFrame) -> DataFrame:
+    """Each distinct ``bigram`` of each text. They are counted within the row, as runs of its sorted bigrams."""
+    texts = texts.select(*SEGMENT, "text_id", F.sort_array(bigrams(squeeze("chunk_text"))).alias("pairs"))
+    ends = F.transform("pairs", lambda pair, at: F.when(~pair.eqNullSafe(F.get("pairs", at + 1)), at + 1))
+    counts = F.transform("ends", lambda end, run: (end - F.zeroifnull(F.get("ends", run - 1))).cast("long"))
+    length = F.sqrt(F.aggregate("counts", F.lit(0.0), lambda total, count: total + count * count))
+    runs = texts.withColumn("ends", F.array_compact(ends)).withColumn("counts", counts)
+    counted = F.arrays_zip(F.transform("ends", lambda end: F.get("pairs", end - 1)), "counts")
+    runs = runs.select(*SEGMENT, "text_id", length.alias("length"), counted.alias("counted"))
+    # For a plain inline, Catalyst would add a filter on the size that works all of this out again.
+    rows = runs.select(*SEGMENT, "text_id", "length", F.inline_outer("counted").alias("bigram", "occurrences"))
+    return rows.dropna(subset="bigram").withColumn("weight", F.col("occurrences") / F.col("length"))
+
+
 def _lists(postings: DataFrame) -> DataFrame:
     listed = F.sort_array(F.collect_list(F.struct("text_id", "occurrences", "weight")))
     return postings.groupBy(*SEGMENT, "bigram").agg(F.max("weight").alias("max_weight"), listed.alias("entries"))

@@ -190,3 +190,13 @@ def test_the_tables_of_a_database_are_written_without_sorting_the_rows(spark, fo
     saved = live_catalog.save_series_tables(store, database, rows, ["households", "spending"])
     assert [spark.table(f"{database}.{table}").count() for table in saved] == [24, 480]
     assert min(open_writers) >= 2
+
+
+def test_postings_are_built_in_tasks_sized_by_their_texts(spark, monkeypatch):
+    monkeypatch.setattr(postings, "TASK_CHARACTERS", 6, raising=False)
+    count = 3 * spark.sparkContext.defaultParallelism
+    texts = spark.range(count).selectExpr("string(id) AS org_code", "id AS text_id", "'aaaA b' AS chunk_text")
+    lists = postings.build_postings(texts, 1).lists
+    assert "Window" not in final_plan(lists) and lists.rdd.getNumPartitions() == count
+    found = tuples(lists.selectExpr("bigram", "inline(entries)").drop("text_id").distinct())
+    assert found == [("aa", 3, 3 / 10**0.5), ("ab", 1, 1 / 10**0.5)]
