@@ -24,13 +24,10 @@ def series_period_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Amounts are summed as decimals of four places, so that equal months differ by exactly 0.
     """
-    monthly = (
-        read_table(spark, data_dir, "stat_rows")
-        .where(is_month())
-        .groupBy(*LINE, "stat_month")
-        .agg(F.sum(as_exact(F.col("value1"), 4)).alias("total"))
-    )
-    months = Window.partitionBy(F.xxhash64(*LINE), *LINE).orderBy("stat_month")
+    rows = co_locate(read_table(spark, data_dir, "stat_rows"), *LINE).where(is_month())
+    line = [*LINE, *task_key(rows)]
+    monthly = rows.groupBy(*line, "stat_month").agg(F.sum(as_exact(F.col("value1"), 4)).alias("total"))
+    months = Window.partitionBy(F.xxhash64(*LINE), *line).orderBy("stat_month")
     return monthly.select(
         *LINE,
         "stat_month",

@@ -10,15 +10,17 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from civicstats.cli import jobs
 from civicstats.functions import splitting
 from civicstats.operators import nearest, partitioning, postings, quantization, relationships
+from civicstats.plain_sql import duckdb_sql
 from civicstats.plans import answers, drafting, live_catalog, quality, semantic, trends
 from civicstats.sources import csv_files
 from civicstats.sources.model import read_model
 from civicstats.sources.scratch import materialize
 from civicstats.sources.spark_catalog import store_database
 from civicstats.sources.tables import read_table
-from tests.support import executed_plan, tuples, write_table
+from tests.support import assert_same_rows, executed_plan, rows_of, run_sql, tuples, write_table
 
 
 def final_plan(frame):
@@ -200,3 +202,24 @@ def test_postings_are_built_in_tasks_sized_by_their_texts(spark, monkeypatch):
     assert "Window" not in final_plan(lists) and lists.rdd.getNumPartitions() == count
     found = tuples(lists.selectExpr("bigram", "inline(entries)").drop("text_id").distinct())
     assert found == [("aa", 3, 3 / 10**0.5), ("ab", 1, 1 / 10**0.5)]
+
+
+def test_monthly_changes_take_one_shuffle(spark, folder):
+    changes = trends.series_period_change(spark, folder)
+    assert tuples(changes.groupBy("amount_change").count()) == [(None, 21), (0.0, 21 * 23)]
+    assert shuffles(changes) == 1
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "model_integrity",
+        "model_relationships",
+        "related_fact_ratios",
+        "series_corrections_upsert",
+        "series_period_change",
+    ],
+)
+def test_co_locating_changes_no_result(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", read_table(spark, odd_dir, "stat_rows").count() // 10)
+    assert_same_rows(rows_of(jobs()[name](spark, odd_dir)), run_sql(duckdb_sql(name), odd_dir))
