@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicstats.session import tuned
+from civicstats.sources.scratch import materialize
+
 # An input is small if all its files together are within this multiple of Spark's broadcast threshold.
 SMALL_INPUT_FACTOR = 8
 # Below the lower size a shuffle costs more than it saves. Above the upper one, per core, a scan has enough splits.
@@ -21,11 +26,14 @@ MAX_SHARES = 8
 SIZE_BUCKETS = 2**16
 TASK = "_task"
 
+# So many compressed bytes of short cells take a few hundred megabytes once they are sorted or hashed.
+SMALL_TASK_BYTES = 2**23
+MAX_SHUFFLE_PARTITIONS = 2**15
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of all the files that a DataFrame reads. No job is run to find it."""
-    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(scans.apply(index).stats().sizeInBytes()) for index in range(scans.size()))
+    return sum(_scan_sizes(rows))
 
 
 def broadcast_threshold(spark: SparkSession) -> int:
@@ -56,6 +64,41 @@ def tasks_for(spark: SparkSession, size: int, per_task: int) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(size / per_task))
 
 
+@contextmanager
+def small_tasks(rows: DataFrame) -> Iterator[None]:
+    """Run the block's jobs over these rows in more tasks as their files grow, instead of in larger ones.
+
+    Spark sizes tasks by compressed bytes, and short cells swell twentyfold in a sort or a hash table. So file splits
+    and shuffle reads are held to ``SMALL_TASK_BYTES``, and there are enough shuffle partitions to allow that. Settings
+    that already give smaller tasks stay, and so do all settings if the rows are few or of unknown size.
+    """
+    spark = rows.sparkSession
+    size = sum(own for own in _scan_sizes(rows) if own < spark._jconf.defaultSizeInBytes())
+    if size <= SMALL_TASK_BYTES:
+        yield
+        return
+
+    def lowered(key: str) -> tuple[str, str]:
+        current = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(key))
+        return key, str(min(current, SMALL_TASK_BYTES))
+
+    # A shuffle compresses worse than Parquet does. Adaptive execution joins the partitions that turn out small.
+    needed = min(math.ceil(2 * size / SMALL_TASK_BYTES), MAX_SHUFFLE_PARTITIONS)
+    partitions = max(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    with (
+        tuned(spark, *lowered("spark.sql.files.maxPartitionBytes")),
+        tuned(spark, *lowered("spark.sql.adaptive.advisoryPartitionSizeInBytes")),
+        tuned(spark, "spark.sql.shuffle.partitions", str(partitions)),
+    ):
+        yield
+
+
+def materialize_in_small_tasks(rows: DataFrame, label: str) -> DataFrame:
+    """Compute rows under :func:`small_tasks`, and return them as read back from the shared folder."""
+    with small_tasks(rows):
+        return materialize(rows, label)
+
+
 def co_locate(rows: DataFrame, group: str, *unit: Column | str) -> DataFrame:
     """Shuffle rows once into tasks of bounded size, so that those which agree in ``group`` and ``unit`` meet.
 
@@ -82,3 +125,8 @@ def co_locate(rows: DataFrame, group: str, *unit: Column | str) -> DataFrame:
 def task_key(rows: DataFrame) -> list[str]:
     """The column that :func:`co_locate` has added to the rows, if it has."""
     return [TASK] if TASK in rows.columns else []
+
+
+def _scan_sizes(rows: DataFrame) -> list[int]:
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [int(scans.apply(index).stats().sizeInBytes()) for index in range(scans.size())]

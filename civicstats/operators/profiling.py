@@ -1,7 +1,8 @@
 """Column profiles of many tables at once, as evidence for describing them.
 
 Tables are taken in long form, one row per cell. Cells are first counted per distinct text, so that a
-value filling a whole column crosses the shuffle once per task and each text is examined only once.
+value filling a whole column crosses the shuffle once per task and each text is examined only once. A task
+hashes or sorts all the distinct texts that it is given, so large tables are profiled in small tasks.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from civicstats.functions.numbers import as_real
 from civicstats.functions.periods import is_month, is_year
 from civicstats.functions.text import is_blank
+from civicstats.operators.partitioning import materialize_in_small_tasks
 from civicstats.operators.ranking import first_rows
 
 COLUMN = ("column_pos", "column_name")
@@ -76,7 +78,8 @@ def describe_from_counts(counts: DataFrame, table: Sequence[str]) -> DataFrame:
     """
     column = [*table, *COLUMN]
     samples = top_values(counts, column, SAMPLE_VALUES).groupBy(*column).agg(_listing("value_rank", "cell", "samples"))
-    profiles = profile_columns(counts, column).join(samples, column, "left").withColumn("role", _role())
+    profiles = profile_columns(counts, column).join(samples, column, "left")
+    profiles = materialize_in_small_tasks(profiles, "profiles").withColumn("role", _role())
 
     def named(role: str) -> Column:
         return _listing("column_pos", F.when(F.col("role") == role, F.col("column_name")), role)

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from civicstats.operators import descriptions, profiling
 from civicstats.operators.descriptions import Describer
+from civicstats.operators.partitioning import materialize_in_small_tasks
 from civicstats.operators.ranking import first_rows
 from civicstats.plans import files
 from civicstats.plans.dashboard import END_YEAR, START_YEAR, write_datasets
 from civicstats.plans.ingest import TABLE_KEY, Fetcher, portal_ingest, portal_series_rows, status_rollup
 from civicstats.plans.reports import latest_population_rows
 from civicstats.sources.raw_tables import RawTables
-from civicstats.sources.scratch import materialize
 from civicstats.sources.store import Store
 from civicstats.sources.tables import read_table
 
@@ -96,7 +96,8 @@ def _describe(raw: RawTables, memory: DataFrame, describer: Describer | None) ->
     )
 
     def describe_rows(objects: DataFrame, _: DataFrame) -> DataFrame:
-        counts = materialize(profiling.count_cells(raw.rows(loaded, with_header=True), ["table_id"]), "cells")
+        counts = profiling.count_cells(raw.rows(loaded, with_header=True), ["table_id"])
+        counts = materialize_in_small_tasks(counts, "cells")
         return descriptions.replies_from_rows(objects, profiling.describe_from_counts(counts, ["table_id"]))
 
     translator = descriptions.memory_translator(memory)

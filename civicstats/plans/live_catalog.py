@@ -19,8 +19,10 @@ from civicstats.functions.text import quoted
 from civicstats.operators import descriptions, profiling
 from civicstats.operators.descriptions import Describer, Translator
 from civicstats.operators.measures import SLOTS
+from civicstats.operators.partitioning import small_tasks
 from civicstats.sources.concurrency import for_each
 from civicstats.sources.model import MAX_ENTRIES, SemanticModel, read_model, text_table
+from civicstats.sources.scratch import OPEN_WRITERS
 from civicstats.sources.spark_catalog import SCHEMA_SEPARATOR, apply_comments, catalog_metadata, store_database
 from civicstats.sources.store import Store
 from civicstats.sources.tables import read_table
@@ -132,7 +134,12 @@ def save_series_tables(store: Store, namespace: str, rows: DataFrame, names: lis
     tables = {name: _table_name(name) for name in names}
     home = constant(tables, "map<string, string>")[F.col("series")].alias("table")
     rows = rows.where(F.col("series").isin(names)).select(*SERIES_COLUMNS, home)
-    store.replace("series_rows", rows, partition_by=["table"])
+    if len(names) <= OPEN_WRITERS:
+        store.replace("series_rows", rows, partition_by=["table"])
+    else:
+        # A task that meets so many series sorts its rows. Small tasks bound that, and the shuffle keeps files few.
+        with small_tasks(rows):
+            store.replace("series_rows", rows.hint("rebalance", "table"), partition_by=["table"])
     spark, folders = store.spark, store.partition_folders("series_rows")
     columns = ", ".join(f"{column} STRING" for column in SERIES_COLUMNS)
 
@@ -188,7 +195,8 @@ def _describe_rows(store: Store, objects: DataFrame, columns: DataFrame) -> Data
     def count(batch: Sequence[Row]) -> None:
         try:
             rows = reduce(DataFrame.union, map(as_cells, batch), no_cells)
-            scratch.append("cells", profiling.count_cells(rows, ["table_id"]))
+            with small_tasks(rows):
+                scratch.append("cells", profiling.count_cells(rows, ["table_id"]))
         except (PySparkException, Py4JJavaError):
             if len(batch) > 1:
                 count(batch[: len(batch) // 2])
@@ -204,7 +212,8 @@ def _describe_rows(store: Store, objects: DataFrame, columns: DataFrame) -> Data
     sizes = counts.where("column_pos = 0").groupBy("table_id").agg(F.lit(0), F.sum("frequency").cast("string"))
     commonest = profiling.top_values(counts, ["table_id", "column_pos"], 1)
     commonest = commonest.select("table_id", F.col("column_pos") + 1, "cell")
-    evidence = store.replace("evidence", sizes.union(commonest).toDF(*POSITION, "evidence"))
+    with small_tasks(counts):
+        evidence = store.replace("evidence", sizes.union(commonest).toDF(*POSITION, "evidence"))
     read = objects.join(evidence, "table_id", "left_semi")
     commentable = columns.select(POSITION).union(objects.select("table_id", F.lit(0)))
     described = profiling.describe_from_counts(counts, ["table_id"]).join(commentable, POSITION, "left_semi")

@@ -10,7 +10,7 @@ from civicstats.functions.text import is_blank
 from civicstats.operators import profiling
 from civicstats.operators.joins import lookup
 from civicstats.operators.measures import SLOTS, VALUE_SLOTS
-from civicstats.operators.partitioning import spread
+from civicstats.operators.partitioning import materialize_in_small_tasks, spread
 from civicstats.operators.ranking import first_rows
 from civicstats.operators.semantic import per_series
 from civicstats.operators.summaries import frequent_values, summarize
@@ -18,7 +18,6 @@ from civicstats.plans.files import current_downloads
 from civicstats.plans.series import statistics
 from civicstats.sources.csv_files import parse_files, repaired_rows
 from civicstats.sources.model import read_model
-from civicstats.sources.scratch import materialize
 from civicstats.sources.store import Store
 from civicstats.sources.tables import read_table
 
@@ -69,15 +68,17 @@ def raw_table_preview(spark: SparkSession, data_dir: str, *, limit: int = 10) ->
 def csv_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, blanks, distinct texts, range and numeric share of every column of every current download."""
     column = ["fetch_id", *profiling.COLUMN]
-    return profiling.profile_columns(_download_cells(spark, data_dir, ["fetch_id"]), column).select(
+    profiles = profiling.profile_columns(_download_cells(spark, data_dir, ["fetch_id"]), column).select(
         *column, "row_count", "blank_count", "distinct_count", "min_text", "max_text", "numeric_share"
     )
+    return materialize_in_small_tasks(profiles, "profiles")
 
 
 def describe_from_table_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Japanese descriptions of every current download and its columns, written from all of its rows."""
     table = ["fetch_id", "org_code"]
-    return profiling.describe_from_counts(materialize(_download_cells(spark, data_dir, table), "cells"), table)
+    counts = materialize_in_small_tasks(_download_cells(spark, data_dir, table), "cells")
+    return profiling.describe_from_counts(counts, table)
 
 
 def column_top_values(spark: SparkSession, data_dir: str, *, limit: int = 5) -> DataFrame:

@@ -1,5 +1,6 @@
 """What a task holds, and how often rows are shuffled, does not grow with the tables."""
 
+import hashlib
 import re
 import tracemalloc
 from datetime import datetime
@@ -9,15 +10,17 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from civicstats.cli import jobs
 from civicstats.functions import splitting
-from civicstats.operators import nearest, partitioning, postings, quantization, relationships
+from civicstats.operators import nearest, partitioning, postings, profiling, quantization, relationships
 from civicstats.plain_sql import duckdb_sql
 from civicstats.plans import answers, drafting, live_catalog, quality, semantic, trends
+from civicstats.session import tuned
 from civicstats.sources import csv_files
 from civicstats.sources.model import read_model
-from civicstats.sources.scratch import materialize
+from civicstats.sources.scratch import OPEN_WRITERS, materialize
 from civicstats.sources.spark_catalog import store_database
 from civicstats.sources.tables import read_table
 from tests.support import assert_same_rows, executed_plan, rows_of, run_sql, tuples, write_table
@@ -194,6 +197,66 @@ def test_the_tables_of_a_database_are_written_without_sorting_the_rows(spark, fo
     assert min(open_writers) >= 2
 
 
+TASK_SETTINGS = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+    "spark.sql.shuffle.partitions",
+)
+
+
+@pytest.fixture
+def digests(spark, tmp_path, configure, monkeypatch):
+    """Stored rows of distinct digests, 4,000 for each core. A small task takes 64 kB, which is under 2,000 rows."""
+    monkeypatch.setattr(partitioning, "SMALL_TASK_BYTES", 2**16, raising=False)
+    configure({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+    files, path = 8 * spark.sparkContext.defaultParallelism, str(tmp_path / "digests")
+    spark.range(500 * files, numPartitions=files).selectExpr("md5(string(id)) AS digest").write.parquet(path)
+    earlier = list(map(spark.conf.get, TASK_SETTINGS))
+    yield spark.read.parquet(path)
+    assert list(map(spark.conf.get, TASK_SETTINGS)) == earlier
+
+
+def few_per_task(rows):
+    """The same rows, but a task that meets more than 2,500 of them fails."""
+    position = F.monotonically_increasing_id() % 2**33
+    return rows.where(F.assert_true(position < 2_500, "too many rows in a task").isNull())
+
+
+def test_a_large_table_is_counted_and_profiled_in_small_tasks(spark, store, digests, monkeypatch):
+    count, top, profile = profiling.count_cells, profiling.top_values, profiling.profile_columns
+    monkeypatch.setattr(profiling, "count_cells", lambda rows, table: few_per_task(count(few_per_task(rows), table)))
+    monkeypatch.setattr(profiling, "top_values", lambda counts, *rest: top(few_per_task(counts), *rest))
+    monkeypatch.setattr(profiling, "profile_columns", lambda counts, *rest: profile(few_per_task(counts), *rest))
+    database, size = store_database(store), digests.count()
+    digests.write.saveAsTable(f"{database}.digests", maxRecordsPerFile=500)
+    outcomes = live_catalog.document_catalog(spark, database, use_data=True, store_dir=store.root)
+    assert tuples(outcomes, "status", "tbl_updated", "cols_updated") == [("ok", 1, 1)]
+    smallest = min(hashlib.md5(str(number).encode()).hexdigest() for number in range(size))
+    assert tuples(store.read("evidence"), "ordinal_position", "evidence") == [(0, str(size)), (1, smallest)]
+    comment = spark.catalog.listColumns(f"{database}.digests")[0].description
+    assert f"{size}種類の値がある。例は「{smallest}」" in comment
+
+
+def test_more_series_than_open_files_are_written_in_small_tasks(spark, store, digests, monkeypatch):
+    replace = store.replace
+    monkeypatch.setattr(store, "replace", lambda name, rows, **layout: replace(name, few_per_task(rows), **layout))
+    names = [f"s{number}" for number in range(OPEN_WRITERS + 1)]
+    series = F.concat(F.lit("s"), F.crc32("digest") % len(names))
+    blanks = dict.fromkeys(live_catalog.SERIES_COLUMNS, F.lit(""))
+    rows = digests.withColumns({**blanks, "series": series, "value1": F.col("digest")})
+    assert sorted(live_catalog.save_series_tables(store, store_database(store), rows, names)) == sorted(names)
+    assert tuples(store.read("series_rows"), "table", "value1") == tuples(rows, "series", "digest")
+
+
+def test_small_tasks_leave_smaller_settings_and_small_inputs_alone(spark, digests):
+    earlier = list(map(spark.conf.get, TASK_SETTINGS))
+    with partitioning.small_tasks(spark.createDataFrame([], "id long").union(spark.range(10))):
+        assert list(map(spark.conf.get, TASK_SETTINGS)) == earlier
+    split, read, partitions = TASK_SETTINGS
+    with tuned(spark, split, "1k"), tuned(spark, partitions, "9999"), partitioning.small_tasks(digests):
+        assert list(map(spark.conf.get, (split, read, partitions))) == ["1024", "65536", "9999"]
+
+
 def test_postings_are_built_in_tasks_sized_by_their_texts(spark, monkeypatch):
     monkeypatch.setattr(postings, "TASK_CHARACTERS", 6, raising=False)
     count = 3 * spark.sparkContext.defaultParallelism
