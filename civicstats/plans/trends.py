Fold the rows of series_corrections_upsert from small splits

Symptom: series_corrections_upsert spills to disk on large tables.
Evidence: Beyond 200 shuffle partitions a map task holds all rows of its file split in memory, and short text cells swell many times over. With that shuffle writer forced on, only map tasks spilled, most of all in the last fold, which ran at read time under the caller's split size.
Fix: Run the merges in small splits. A batch too large to broadcast is folded together with the stored rows there, so the result is a plain scan; a small batch is appended as before.
Effect: at 1 GB of input CPU 2261 -> 2089 s, shuffle 5.32 -> 4.14 GB, spill 1.55 -> 0.00 GB, read 2.25 -> 2.73 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 839 -> 109 MB; at 6 GB of input CPU 12194 -> 10090 s, shuffle 31.81 -> 24.89 GB, spill 17.37 -> 0.00 GB, read 13.52 -> 16.34 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 1007 -> 117 MB; with hot keys, at 1 GB of input CPU 1990 -> 1908 s, shuffle 5.25 -> 4.19 GB, spill 0.53 -> 0.00 GB, read 2.20 -> 2.60 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 839 -> 117 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from civicstats.functions.numbers import as_exact
 from civicstats.functions.periods import is_month, month_number
 from civicstats.operators.measures import LABEL_SLOTS, VALUE_SLOTS
-from civicstats.operators.partitioning import co_locate, task_key
+from civicstats.operators.partitioning import co_locate, small_tasks, task_key
 from civicstats.plans.series import LINE, MONTHS_PER_YEAR, statistics
 from civicstats.sources.merged import MergedTable
 from civicstats.sources.store import Store
@@ -59,9 +59,17 @@ def current_rows(store: Store) -> MergedTable:
     return MergedTable(store, "current_rows", ROW_KEY, _newest_rows)
 
 
-def merge_rows(store: Store, rows: DataFrame) -> None:
-    """Merge newly loaded rows and corrections into the current rows. Merging them again changes nothing."""
-    current_rows(store).merge(rows.withColumn("first_loaded_at", F.col("loaded_at")))
+def merge_rows(store: Store, rows: DataFrame, *, for_reading: bool = False) -> None:
+    """Merge newly loaded rows and corrections into the current rows. Merging them again changes nothing.
+
+    ``for_reading`` says that all current rows are read next, so that a large batch is better folded into them at once.
+    """
+    table, rows = current_rows(store), rows.withColumn("first_loaded_at", F.col("loaded_at"))
+    merge = table.merge_for_reading if for_reading else table.merge
+    scanned = store.read(table.name).unionByName(rows) if for_reading and store.has(table.name) else rows
+    # Once a shuffle has over 200 partitions, a task holds all the rows of its split in memory before it writes them.
+    with small_tasks(scanned):
+        merge(rows)
 
 
 def series_corrections_upsert(
@@ -76,7 +84,7 @@ def series_corrections_upsert(
     start = F.lit(since).cast("timestamp_ntz")
     if not store.has("current_rows"):
         merge_rows(store, rows.where(F.col("loaded_at") < start))
-    merge_rows(store, rows.where(F.col("loaded_at") >= start))
+    merge_rows(store, rows.where(F.col("loaded_at") >= start), for_reading=True)
     action = (
         F.when(F.col("first_loaded_at") >= start, "inserted")
         .when(F.col("loaded_at") < start, "untouched")

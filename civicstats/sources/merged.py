@@ -12,6 +12,9 @@ from civicstats.operators.partitioning import broadcast_threshold, input_bytes
 from civicstats.operators.ranking import latest_per_key
 from civicstats.sources.store import Store
 
+# Reading broadcasts one hash for each changed row.
+HASH_BYTES = 8
+
 
 @dataclass(frozen=True)
 class MergedTable:
@@ -37,6 +40,18 @@ class MergedTable:
         self.store.append(self.name, rows if folded else self.fold(rows), tag=tag)
         self.store.defragment(self.name, self.fold)
 
+    def merge_for_reading(self, rows: DataFrame) -> None:
+        """Merge in a batch when the whole table is about to be read.
+
+        After a batch whose keys are too many to broadcast, reading would fold every row, and the batch's for the second
+        time. Such a batch is folded together with the stored rows instead, which leaves a plain scan to the reader.
+        """
+        most = max(broadcast_threshold(self.store.spark), 0) // HASH_BYTES
+        if self.store.has(self.name) and rows.select().offset(most).take(1):
+            self.store.replace(self.name, self.fold(self.store.read(self.name).unionByName(rows)))
+        else:
+            self.merge(rows)
+
     def read(self) -> DataFrame:
         """The current rows. While the later batches are small, only the keys that they touch are shuffled."""
         folders = self.store.live_folders(self.name)

@@ -237,6 +237,36 @@ def test_a_large_table_is_counted_and_profiled_in_small_tasks(spark, store, dige
     assert f"{size}種類の値がある。例は「{smallest}」" in comment
 
 
+def test_many_corrections_are_folded_from_small_splits(spark, store, digests, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    fold = trends._newest_rows
+    monkeypatch.setattr(trends, "_newest_rows", lambda rows: fold(few_per_task(rows)))
+    blanks = dict.fromkeys([*trends.ROW_KEY, "value1", "value2", "value3"], F.lit(""))
+    is_early = F.col("digest") < "8"
+    loaded_at = F.when(is_early, "2019-01-01").otherwise("2021-01-01").cast("timestamp_ntz")
+    rows = digests.withColumns({**blanks, "member1": F.col("digest"), "loaded_at": loaded_at})
+    rows.drop("digest").write.option("maxRecordsPerFile", 500).parquet(str(tmp_path / "stat_rows.parquet"))
+    merged = trends.series_corrections_upsert(spark, str(tmp_path), store_dir=store.root)
+    expected = digests.select("digest", F.when(is_early, "untouched").otherwise("inserted"))
+    assert tuples(merged, "member1", "action") == tuples(expected)
+    assert shuffles(merged) == 0
+
+
+@pytest.mark.parametrize(("threshold", "folders"), [("-1", 1), ("10m", 3)])
+def test_only_many_corrections_rewrite_the_table_and_both_ways_agree(
+    spark, odd_dir, store, configure, crash_before, threshold, folders
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    trends.merge_rows(store, read_table(spark, odd_dir, "stat_rows").where("loaded_at < '2020-01-01'"))
+    crash_before("current_rows")
+    with pytest.raises(RuntimeError, match="stopped midway"):
+        trends.series_corrections_upsert(spark, odd_dir, store_dir=store.root)
+    for _ in range(2):
+        merged = trends.series_corrections_upsert(spark, odd_dir, store_dir=store.root)
+        assert_same_rows(rows_of(merged), run_sql(duckdb_sql("series_corrections_upsert"), odd_dir))
+    assert len(store.live_folders("current_rows")) == folders
+
+
 def test_more_series_than_open_files_are_written_in_small_tasks(spark, store, digests, monkeypatch):
     replace = store.replace
     monkeypatch.setattr(store, "replace", lambda name, rows, **layout: replace(name, few_per_task(rows), **layout))
