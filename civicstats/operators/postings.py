@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from civicstats.functions.max_score import Term, contenders
 from civicstats.functions.scoring import best_of_rows
 from civicstats.functions.text import bigrams, squeeze
-from civicstats.operators.joins import among, lookup
+from civicstats.operators.joins import among, broadcast_if_small, lookup
 from civicstats.operators.nearest import search_tiles, tile_grid
 from civicstats.operators.partitioning import tasks_for
 
@@ -62,9 +62,12 @@ def merge_postings(postings: Postings, current: DataFrame, revision: int) -> Pos
     return Postings(members, _lists(entries(postings, members.select("text_id", "segment"))))
 
 
-def entries(postings: Postings, current: DataFrame) -> DataFrame:
-    """One row for each of the ``current`` texts and each ``bigram`` of it, with its ``occurrences`` and ``weight``."""
-    return postings.lists.select("org_code", "bigram", F.inline("entries")).join(current, "text_id")
+def entries(postings: Postings, current: DataFrame, *carried: str) -> DataFrame:
+    """One row for each of the ``current`` texts and each ``bigram`` of it, with its ``occurrences`` and ``weight``.
+
+    The ``carried`` columns of a list are repeated on each of its rows.
+    """
+    return postings.lists.select("org_code", "bigram", *carried, F.inline("entries")).join(current, "text_id")
 
 
 def search_postings(questions: DataFrame, postings: Postings, chunks: DataFrame, hit: Sequence[str]) -> DataFrame:
@@ -91,7 +94,8 @@ def search_postings(questions: DataFrame, postings: Postings, chunks: DataFrame,
 def _with_segment(texts: DataFrame, revision: int) -> DataFrame:
     parts = texts.groupBy("org_code").agg(F.ceil(F.sum("characters") / SEGMENT_CHARACTERS).alias("parts"))
     part = F.pmod(F.xxhash64("text_id"), F.coalesce("parts", F.lit(1)))
-    sized = lookup(texts, parts.where(F.col("parts") > 1), "org_code")
+    # Fetched once, the few organisations with several segments are not summed up again for each use of the texts.
+    sized = lookup(texts, broadcast_if_small(parts.where(F.col("parts") > 1)), "org_code")
     return sized.withColumn("segment", part + (revision << 32)).drop("parts")
 
 

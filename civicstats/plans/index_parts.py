@@ -41,12 +41,18 @@ def wording_index_build(
     store, changes = Store(spark, store_dir), read_table(spark, data_dir, "chunk_changes")
     index = ChunkIndex.open(store)
     if not index.wording:
-        index = ChunkIndex.build(store, changes.where(is_before("changed_at", since)), wording=True)
+        is_early = is_before("changed_at", since)
+        index = ChunkIndex.build(store, changes.where(is_early), wording=True)
+        # The refresh is spared the changes that it would only find in the index again.
+        changes = changes.where(~is_early | F.expr("changed_at IS NULL OR org_code IS NULL OR chunk_id IS NULL"))
     index = index.apply(changes)
-    postings, term = entries(index.postings(), index.chunks().select("text_id", "chunk_id")), ["org_code", "bigram"]
-    bounds = postings.groupBy(term).agg(F.count("*").alias("chunk_count"), F.max("weight").alias("max_weight"))
-    postings = postings.select(*term, "chunk_id", "occurrences", "weight")
-    return lookup(postings, bounds, term, "inner", costly=True)
+    postings, chunks, term = index.postings(), index.chunks().select("text_id", "chunk_id"), ["org_code", "bigram"]
+    holders = entries(postings, chunks).groupBy(term)
+    bounds = holders.agg(F.count("*").alias("chunk_count"), F.max("weight").alias("max_weight"))
+    # The bounds join whole lists, which are far fewer than their entries. A list's own bound may be a gone text's.
+    bounded = postings._replace(lists=lookup(postings.lists.drop("max_weight"), bounds, term, "inner"))
+    found = entries(bounded, chunks, "chunk_count", "max_weight")
+    return found.select(*term, "chunk_id", "occurrences", "weight", "chunk_count", "max_weight")
 
 
 def wording_index_search(

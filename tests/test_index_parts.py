@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from civicstats.functions.max_score import Term, contenders
-from civicstats.operators import nearest, postings
+from civicstats.operators import joins, nearest, postings
 from civicstats.plain_sql import duckdb_sql
 from civicstats.plans import index_parts, search
 from civicstats.sources.chunk_index import ChunkIndex
@@ -83,6 +83,50 @@ def test_a_refresh_splits_only_new_texts_and_one_question_reads_only_its_lists(s
     assert "In(bigram, [bc,cd,de])" in executed_plan(found) and "EqualTo(org_code,A)" in executed_plan(found)
 
 
+def write_odd_changes(folder):
+    """Made-up changes with repeated rows, empty and removed texts, and nulls in the key and the time."""
+    early, late = datetime(2024, 1, 1), datetime(2024, 10, 1)
+    changes = [
+        *[(1, "A", "kept", "aaab", early)] * 2,
+        (2, "A", "edited", "ab", early),
+        (3, "A", "removed", "aa", early),
+        (4, "A", "empty", "", early),
+        (5, None, "unowned", "aa", early),
+        (6, "B", None, "aa", early),
+        *[(7, "A", "edited", "cd", late)] * 2,
+        (8, "A", "removed", None, late),
+        (9, "A", "undated", "cd", None),
+        (0, "A", "kept", "overtaken", late),
+    ]
+    columns = "change_id", "org_code", "chunk_id", "chunk_text", "changed_at"
+    return write_table(folder, "chunk_changes", [dict(zip(columns, change)) for change in changes])
+
+
+def test_bounds_count_current_texts_without_a_copy_of_the_entries(spark, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    copied, applied, materialize, apply = [], [], joins.materialize, ChunkIndex.apply
+    monkeypatch.setattr(joins, "materialize", lambda *own: copied.extend(own[0].columns) or materialize(*own))
+    monkeypatch.setattr(ChunkIndex, "apply", lambda *own: applied.append(own[1]) or apply(*own))
+    assert tuples(index_parts.wording_index_build(spark, write_odd_changes(tmp_path))) == [
+        ("A", "aa", "kept", 2, 2 / 5**0.5, 1, 2 / 5**0.5),
+        ("A", "ab", "kept", 1, 1 / 5**0.5, 1, 1 / 5**0.5),
+        ("A", "cd", "edited", 1, 1.0, 2, 1.0),
+        ("A", "cd", "undated", 1, 1.0, 2, 1.0),
+        # A chunk without an id matches no stored one, so the refresh stores both it and its entry again.
+        *[("B", "aa", None, 1, 1.0, 4, 1.0)] * 4,
+    ]
+    assert "bigram" not in copied
+    assert applied[-1].where("change_id BETWEEN 1 AND 4").isEmpty()
+
+
+def test_segments_are_sized_once_for_members_and_lists(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(postings, "SEGMENT_CHARACTERS", 5)
+    texts = read_table(spark, write_odd_changes(tmp_path), "chunk_changes").withColumnRenamed("change_id", "text_id")
+    built = postings.build_postings(texts, 1)
+    assert [executed_plan(part).count("FileScan") for part in built] == [1, 1]
+    assert len(set(tuples(built.members.where("org_code = 'A'"), "segment"))) > 1
+
+
 def check_codes(spark, data_dir, store):
     vectors = searchable(data_dir)
     rows = tuples(index_parts.search_index_compress(spark, data_dir, store_dir=store.root))
